@@ -1,0 +1,60 @@
+"""General column expressions: ranking keys, ordered lists and instants."""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Scores that agree in this many decimals are tied, so summation order cannot reorder a list.
+SCORE_DECIMALS = 6
+
+
+def score_key(score: Column | str, decimals: int = SCORE_DECIMALS) -> Column:
+    """A whole number that orders like the score rounded half away from zero.
+
+    ``round`` would order the same way, but builds a decimal object for every value.
+    """
+    scaled = (F.col(score) if isinstance(score, str) else score) * 10.0**decimals
+    nearest = F.rint(scaled)
+    return F.when(F.abs(scaled - nearest) == 0.5, scaled + F.signum(scaled) / 2).otherwise(nearest)
+
+
+def ordered_list(value: str, by: str) -> Column:
+    """Aggregate a group of bounded size into an array of ``value`` in ascending ``by`` order."""
+    return F.sort_array(F.collect_list(F.struct(by, value)))[value]
+
+
+def bucket(count: Column | int, *columns: Column | str) -> Column:
+    """A number below ``count`` that depends only on the columns, so a retried task agrees."""
+    return F.pmod(F.xxhash64(*columns), F.lit(count)).cast("int")
+
+
+def every_bucket(count: Column | int) -> Column:
+    """Repeat a row once for each number below ``count``."""
+    return F.explode(F.sequence(F.lit(0), F.lit(count) - 1))
+
+
+def micros(span: timedelta) -> int:
+    return span // timedelta(microseconds=1)
+
+
+def time_slot(instant: Column | str, length: timedelta) -> Column:
+    """Number of the fixed-length slot since the epoch that holds an instant."""
+    elapsed = F.unix_micros(instant)
+    start = elapsed - F.pmod(elapsed, F.lit(micros(length)))
+    return F.call_function("div", start, F.lit(micros(length)))
+
+
+def utc_day(instant: Column | str) -> Column:
+    """The UTC date of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(time_slot(instant, timedelta(days=1)).cast("int"))
+
+
+def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that each is evaluated once per row.
+
+    The optimizer copies a projected expression into every filter that it pushes down, but it
+    leaves the output of a generator alone.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))

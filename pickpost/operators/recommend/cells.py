@@ -1,0 +1,159 @@
+"""Working on the wide-column store's cells: audits, the zero fill, score cells and merges."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pickpost.operators.joins import spread_small, union_all
+from pickpost.operators.ranking import greatest_row
+from pickpost.sources.catalogue import Catalogue
+from pickpost.sources.ratings import RATING_FAMILY, cell_ratings
+
+# How lists are stored: family "score" has cells score0, score1, ... that hold "item:score".
+SCORE_FAMILY = "score"
+SCORE_QUALIFIER = "score"
+SCORE_SEPARATOR = ":"
+UNRATED = "0"
+
+CELL_KEY = ["user_id", "family", "qualifier"]
+RATING_KEY = ["user_id", "item_id"]
+
+
+def user_keys(cells: DataFrame) -> DataFrame:
+    """The users: everybody with a cell in the rating family, whatever it holds."""
+    return cells.where(F.col("family") == RATING_FAMILY).select("user_id").distinct()
+
+
+def user_profiles(cells: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """Per user: their non-zero ratings, and the catalogue items for which they have no cell."""
+    rating = F.when(F.col("item").isNotNull() & (F.col("rating") != 0), F.col("rating"))
+    per_user = catalogue.locate(cell_ratings(cells)).groupBy("user_id")
+    return per_user.agg(
+        F.count(rating).alias("rated"),
+        (catalogue.size - F.count("item")).alias("missing"),
+        F.avg(rating).alias("mean_rating"),
+        F.min(rating).alias("min_rating"),
+        F.max(rating).alias("max_rating"),
+    )
+
+
+def catalogue_audit(cells: DataFrame, master_lines: DataFrame) -> DataFrame:
+    """Every item of the master or the store, as unlisted, unrated, constant or ok.
+
+    Correlation is undefined for unrated and constant items.
+    """
+    listed = master_lines.where(F.col("line") != "").select(F.col("line").alias("item_id"), "line_id")
+    rating = F.nullif(F.col("rating"), F.lit(0.0))
+    same_for_all = (F.count(rating) == user_keys(cells).count()) & (F.min(rating) == F.max(rating))
+    status = (
+        F.when(F.count("line_id") == 0, "unlisted")
+        .when(F.count(rating) == 0, "unrated")
+        .when(same_for_all, "constant")
+        .otherwise("ok")
+    )
+    per_item = union_all(cell_ratings(cells), listed).groupBy("item_id")
+    return per_item.agg(
+        F.count("line_id").alias("master_lines"),
+        F.count("user_id").alias("cells"),
+        (F.count("user_id") - F.count("rating")).alias("bad_values"),
+        status.alias("status"),
+    )
+
+
+def filled_items(cells: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """Per user, the numbers of the items that are ``filled`` and how many are ``missing``."""
+    catalogue.require_bounded()
+    family = cells.where(F.col("family") == RATING_FAMILY).select("user_id", "qualifier")
+    numbered = spread_small(catalogue.locate(family, "qualifier").drop("qualifier"), "user_id")
+    return numbered.groupBy("user_id").agg(
+        F.collect_list("item").alias("filled"), (catalogue.size - F.count("item")).alias("missing")
+    )
+
+
+def missing_pairs(filled: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """The pairs of user and item without a cell, from :func:`filled_items`.
+
+    Each user's row yields its own complement, so no users-by-items grid is built or shuffled.
+    """
+    every_item = F.slice(F.sequence(F.lit(0), F.lit(catalogue.size)), 1, catalogue.size)
+    gaps = filled.select("user_id", F.explode(F.array_except(every_item, "filled")).alias("item"))
+    return catalogue.label(gaps).select(*RATING_KEY)
+
+
+def zero_cells(pairs: DataFrame) -> DataFrame:
+    """Cells that mark the pairs as unrated. They date from the epoch, so any real write wins."""
+    return pairs.select(
+        "user_id",
+        F.lit(RATING_FAMILY).alias("family"),
+        F.col("item_id").alias("qualifier"),
+        F.lit(UNRATED).alias("value"),
+        F.timestamp_seconds(F.lit(0)).alias("written_at"),
+    )
+
+
+def score_cells(lists: DataFrame) -> DataFrame:
+    """Ranked lists as cells of the score family."""
+    return lists.select(
+        "user_id",
+        F.lit(SCORE_FAMILY).alias("family"),
+        F.concat(F.lit(SCORE_QUALIFIER), (F.col("rank") - 1).cast("string")).alias("qualifier"),
+        F.concat("item_id", F.lit(SCORE_SEPARATOR), F.col("score").cast("string")).alias("value"),
+        F.current_timestamp().alias("written_at"),
+    )
+
+
+def parse_score_cells(cells: DataFrame) -> DataFrame:
+    """The inverse of :func:`score_cells`. Item ids may contain the separator; scores never do."""
+    score = F.substring_index("value", SCORE_SEPARATOR, -1)
+    position = F.substr("qualifier", F.lit(len(SCORE_QUALIFIER) + 1))
+    return cells.where(F.col("family") == SCORE_FAMILY).select(
+        "user_id",
+        "qualifier",
+        (position.try_cast("bigint") + 1).alias("rank"),
+        F.left("value", F.length("value") - F.length(score) - 1).alias("item_id"),
+        score.try_cast("double").alias("score"),
+    )
+
+
+def wide_score_rows(cells: DataFrame, length: int) -> DataFrame:
+    """Score cells as one row per user, with a column for each of the first ``length`` places."""
+    names = [f"{SCORE_QUALIFIER}{position}" for position in range(length)]
+    wanted = cells.where((F.col("family") == SCORE_FAMILY) & F.col("qualifier").isin(names))
+    row = F.map_from_entries(F.collect_list(F.struct("qualifier", "value")))
+    rows = wanted.groupBy("user_id").agg(row.alias("row"))
+    return rows.selectExpr("user_id", *(f"row['{name}'] AS {name}" for name in names))
+
+
+def newer_cells(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The incoming cells that replace or extend the stored ones.
+
+    The latest write wins. Ties go to the stored cell, then to the greatest value.
+    """
+    contested = stored.join(incoming, CELL_KEY, "left_semi").withColumn("stored", F.lit(True))
+    winners = greatest_row(union_all(contested, incoming), CELL_KEY, ["written_at", "stored", "value"])
+    return winners.where(F.isnull("stored")).drop("stored")
+
+
+def winning_puts(stored: DataFrame, puts: DataFrame) -> DataFrame:
+    """The valid puts that change a rating table, each with the rating that it ``replaced``.
+
+    The latest write wins. Ties go to the greatest ``put_id``, and any put beats a rating that has
+    none. A put that is stored already does not win again, so applying a log twice is harmless.
+    """
+    version = F.struct("written_at", "put_id", "rating")
+    contested = stored.join(puts, RATING_KEY, "left_semi").select(*RATING_KEY, version.alias("old"))
+    both = union_all(contested, puts.select(*RATING_KEY, version.alias("new")))
+    latest = both.groupBy(*RATING_KEY).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    winners = latest.where(F.isnull("old") | (F.col("new") > F.col("old")))
+    return winners.select(*RATING_KEY, "new.*", F.col("old.rating").alias("replaced"))
+
+
+def undated_if_blank(ratings: DataFrame) -> DataFrame:
+    """Clear the time of cells without a number: they keep their user, but lose to any put."""
+    return ratings.withColumn("written_at", F.when(F.col("rating").isNotNull(), F.col("written_at")))
+
+
+def with_puts(ratings: DataFrame, puts: DataFrame) -> DataFrame:
+    """Cell ratings as they would be after the valid puts, by the rule of :func:`winning_puts`."""
+    writes = union_all(undated_if_blank(ratings), puts)
+    order = ["written_at", "put_id", "rating"]
+    return greatest_row(writes.select(*RATING_KEY, *order), RATING_KEY, order)

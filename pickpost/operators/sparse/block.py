@@ -1,0 +1,149 @@
+"""Ranking one block of profiles from its neighbourhood, inside a task."""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from pickpost.functions.blocks import from_lists, score_keys
+from pickpost.operators.sparse.background import Shortlist
+from pickpost.operators.sparse.model import Selection
+
+
+def rank_block(
+    items: pa.Table, raters: pa.Table, shortlist: Shortlist, selection: Selection
+) -> pa.Table:
+    """Each ``owner``'s ``picks``, or null if an item that the task cannot see might belong there."""
+    graph = _Neighbourhood(items, raters, shortlist)
+    owners = pc.list_flatten(items["owners"]).combine_chunks().dictionary_encode()
+    order = np.argsort(owners.indices, kind="stable")
+    cuts = np.cumsum(np.bincount(owners.indices))[:-1]
+    rows = np.split(pc.list_parent_indices(items["owners"]).to_numpy()[order], cuts)
+    weights = np.split(_flat(items["weights"])[order], cuts)
+
+    picked, scores, settled = zip(*(graph.rank(*profile, selection) for profile in zip(rows, weights)))
+    entries = pa.StructArray.from_arrays(
+        [graph.ids.take(np.concatenate(picked)), np.concatenate(scores) + 0.0], ["item_id", "score"]
+    )
+    offsets = np.cumsum([0, *map(len, picked)], dtype=np.int32)
+    picks = pa.ListArray.from_arrays(offsets, entries, mask=pa.array(~np.array(settled)))
+    return pa.table({"owner": owners.dictionary, "picks": picks})
+
+
+class _SparseRows:
+    """A sparse matrix whose rows can be added up at the cost of their entries alone."""
+
+    def __init__(self, lengths: np.ndarray, columns: np.ndarray, values: np.ndarray):
+        self.lengths = lengths.astype(np.intp)
+        self.ends = np.cumsum(self.lengths)
+        self.columns = columns.astype(np.intp)
+        self.values = values
+        self._slot = np.zeros(columns.max(initial=0) + 1, np.intp)
+
+    def combine(self, rows: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The columns that the rows touch, and the weighted sum in each."""
+        lengths = self.lengths[rows]
+        steps = np.arange(lengths.sum())
+        at = steps + np.repeat(self.ends[rows] - np.cumsum(lengths), lengths)
+        columns, terms = self.columns[at], self.values[at] * np.repeat(weights, lengths)
+        # Of the terms of one column, one keeps its slot and collects the others.
+        self._slot[columns] = steps
+        slots = self._slot[columns]
+        kept = np.flatnonzero(slots == steps)
+        return columns[kept], np.bincount(slots, terms, len(steps))[kept]
+
+
+class _Neighbourhood:
+    """A block's part of the graph, with its items numbered in id order."""
+
+    def __init__(self, items: pa.Table, raters: pa.Table, shortlist: Shortlist):
+        dimensions = shortlist.rest_box.shape[1]
+        sources = [pc.list_flatten(raters["items"]), items["item_id"], shortlist.items["item_id"]]
+        chunks = [chunk for ids in (*sources, shortlist.rest_first) for chunk in ids.chunks]
+        self.ids = pc.unique(pa.chunked_array(chunks)).sort()
+        reached, self.own, self.listed = (pc.index_in(ids, self.ids).to_numpy() for ids in sources)
+
+        self.factors = np.zeros((len(self.ids), dimensions))
+        self.links = np.zeros(len(self.ids), np.int32)
+        self.factors[reached] = _flat(raters["factors"]).reshape(-1, dimensions)
+        self.links[reached] = _flat(raters["links"])
+        self.factors[self.listed] = from_lists(shortlist.items["factors"], dimensions)
+        self.links[self.listed] = shortlist.items["links"].to_numpy()
+
+        self.rest_box = shortlist.rest_box
+        self.rest_first = pc.index_in(shortlist.rest_first, self.ids).to_numpy()
+        corners = np.vstack([self.factors[self.listed], self.rest_box])
+        self.whole_box = np.sort(corners, axis=0)[[0, -1] if len(corners) else []]
+
+        self.loadings = from_lists(items["loadings"], dimensions)
+        self.via = items["via"].to_numpy()
+        scale = items["scale"].to_numpy()
+        self.only_self = (scale == 0) & items["offered"].to_numpy()
+
+        # Raters who have no offered item share an empty last row.
+        users = pc.index_in(pc.list_flatten(items["raters"]), raters["user_id"].combine_chunks())
+        sizes = _lengths(items["raters"])
+        z = _flat(items["ratings"]) * np.repeat(scale, sizes)
+        self.raters_of = _SparseRows(sizes, users.fill_null(len(raters)).to_numpy(), z)
+        self.items_of = _SparseRows(np.append(_lengths(raters["items"]), 0), reached, _flat(raters["z"]))
+
+    def rank(
+        self, rows: np.ndarray, weights: np.ndarray, selection: Selection
+    ) -> tuple[np.ndarray, np.ndarray, bool]:
+        """A profile's best items, their scores, and whether no unseen item can displace them."""
+        items, sums = self.items_of.combine(*self.raters_of.combine(rows, weights))
+        loadings, via = weights @ self.loadings[rows], np.bitwise_or.reduce(self.via[rows])
+        own, constant = self.own[rows], self.only_self[rows]
+        if constant.any():
+            # A constant item correlates with itself alone, so it scores its own weight.
+            items, sums = _extend(own[constant], weights[constant], items, sums)
+
+        def best(items: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            scores = sums + np.einsum("id,d->i", self.factors.take(items, axis=0), loadings)
+            if selection.skip_own:
+                others = ~np.isin(items, own)
+                items, scores = items[others], scores[others]
+            return _first(items, scores, selection)
+
+        def closed(box: np.ndarray, first_item: int) -> bool:
+            """Whether no item with factors in the box and a number from ``first_item`` gets in."""
+            if not len(box) or (selection.linked_only and not via):
+                return True
+            ceiling = score_keys((box * loadings).max(axis=0).sum())
+            if len(picked) < selection.count:
+                return selection.positive_only and ceiling <= 0
+            return (score_keys(scores[-1]), -picked[-1]) > (ceiling, -first_item)
+
+        picked, scores = best(items, sums)
+        if closed(self.whole_box, 0):
+            return picked, scores, True
+        listed = self.listed[self.links[self.listed] & via != 0] if selection.linked_only else self.listed
+        picked, scores = best(*_extend(items, sums, listed, np.zeros(len(listed))))
+        return picked, scores, closed(self.rest_box, self.rest_first.sum())
+
+
+def _first(items: np.ndarray, scores: np.ndarray, selection: Selection):
+    """The leading items by rounded score and then number, with their scores."""
+    if len(items) > selection.count:
+        cutoff = np.partition(scores, -selection.count)[-selection.count]
+        # Scores that round alike differ by less than this.
+        near = np.flatnonzero(scores >= cutoff - 2e-6)
+        items, scores = items[near], scores[near]
+    keys = score_keys(scores)
+    order = np.lexsort((items, -keys))[: selection.count]
+    if selection.positive_only:
+        order = order[keys[order] > 0]
+    return items[order], scores[order]
+
+
+def _extend(items: np.ndarray, sums: np.ndarray, more: np.ndarray, more_sums: np.ndarray):
+    """Add those of the further items that are not there yet."""
+    new = ~np.isin(more, items)
+    return np.concatenate([items, more[new]]), np.concatenate([sums, more_sums[new]])
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
+
+
+def _lengths(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_value_length(lists).fill_null(0).to_numpy()
