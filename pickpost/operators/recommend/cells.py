@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pickpost import limits
 from pickpost.operators.joins import spread_small, union_all
 from pickpost.operators.ranking import greatest_row
 from pickpost.sources.catalogue import Catalogue
-from pickpost.sources.ratings import RATING_FAMILY, cell_ratings
+from pickpost.sources.ratings import RATING_FAMILY, cell_ratings, rating_family, valid_ratings
 
 # How lists are stored: family "score" has cells score0, score1, ... that hold "item:score".
 SCORE_FAMILY = "score"
@@ -20,7 +21,7 @@ RATING_KEY = ["user_id", "item_id"]
 
 def user_keys(cells: DataFrame) -> DataFrame:
     """The users: everybody with a cell in the rating family, whatever it holds."""
-    return cells.where(F.col("family") == RATING_FAMILY).select("user_id").distinct()
+    return rating_family(cells).select("user_id").distinct()
 
 
 def user_profiles(cells: DataFrame, catalogue: Catalogue) -> DataFrame:
@@ -59,24 +60,41 @@ def catalogue_audit(cells: DataFrame, master_lines: DataFrame) -> DataFrame:
     )
 
 
-def filled_items(cells: DataFrame, catalogue: Catalogue) -> DataFrame:
-    """Per user, the numbers of the items that are ``filled`` and how many are ``missing``."""
-    catalogue.require_bounded()
-    family = cells.where(F.col("family") == RATING_FAMILY).select("user_id", "qualifier")
-    numbered = spread_small(catalogue.locate(family, "qualifier").drop("qualifier"), "user_id")
-    return numbered.groupBy("user_id").agg(
-        F.collect_list("item").alias("filled"), (catalogue.size - F.count("item")).alias("missing")
-    )
+def find_gaps(pairs: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """Describe which items each user of the ``user_id``, ``item_id`` pairs lacks.
 
+    A row stands for a user and the item numbers from ``first`` up to ``end``, of which some are
+    ``filled`` and the others ``missing``. A catalogue of bounded size is a single range.
+    """
+    length = limits.CATALOGUE_ITEMS.of(pairs.sparkSession)
+    first = F.coalesce(F.col("item") - F.col("item") % length, F.lit(0))
+    rows = catalogue.locate(pairs).select("user_id", first.alias("first"), "item")
+    if catalogue.size > length:
+        starts = F.explode(F.sequence(F.lit(0), F.lit(catalogue.size - 1), F.lit(length)))
+        rows = union_all(rows, pairs.select("user_id").distinct().withColumn("first", starts))
+    end = F.least(F.col("first") + length, F.lit(catalogue.size))
+    ranges = spread_small(rows, "user_id").groupBy("user_id", "first")
+    return ranges.agg(
+        end.alias("end"),
+        F.collect_list("item").alias("filled"),
+        (end - F.col("first") - F.count("item")).alias("missing"),
+    ).where("missing > 0")
+
+
+def missing_pairs(gaps: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """List the pairs that :func:`find_gaps` describes.
+
+    Each row yields its own complement, so no users-by-items grid is built or shuffled.
+    """
+    lacking = F.array_except(F.sequence("first", F.col("end") - 1), "filled")
+    return catalogue.label(gaps.withColumn("item", F.explode(lacking))).select(*RATING_KEY)
 
-def missing_pairs(filled: DataFrame, catalogue: Catalogue) -> DataFrame:
-    """The pairs of user and item without a cell, from :func:`filled_items`.
 
-    Each user's row yields its own complement, so no users-by-items grid is built or shuffled.
-    """
-    every_item = F.slice(F.sequence(F.lit(0), F.lit(catalogue.size)), 1, catalogue.size)
-    gaps = filled.select("user_id", F.explode(F.array_except(every_item, "filled")).alias("item"))
-    return catalogue.label(gaps).select(*RATING_KEY)
+def zero_filled(cells: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """A ``rating`` for every user and item, 0 where the store has none."""
+    rated = cell_ratings(cells).withColumn("item_id", F.when(F.isnotnull("rating"), F.col("item_id")))
+    zeros = missing_pairs(find_gaps(rated, catalogue), catalogue).withColumn("rating", F.lit(0.0))
+    return zeros.unionByName(valid_ratings(cells, catalogue).drop("written_at"))
 
 
 def zero_cells(pairs: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Other shapes of the rating matrix: exported, zero-filled, scaled, or as MLlib vectors."""
+"""Other shapes of the rating matrix: exported, scaled to length 1, or as MLlib vectors."""
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from pickpost.functions.columns import with_computed
-from pickpost.operators.joins import union_all
 from pickpost.operators.matrix.ratings import RatingMatrix
-from pickpost.operators.recommend.cells import missing_pairs
 
 
 def sparse_vectors(matrix: RatingMatrix) -> DataFrame:
@@ -21,13 +19,6 @@ def sparse_vectors(matrix: RatingMatrix) -> DataFrame:
     )
 
 
-def zero_filled(matrix: RatingMatrix) -> DataFrame:
-    """A ``rating`` for every user and item, 0 where there is none, without touching the store."""
-    known = matrix.catalogue.label(matrix.cells()).withColumnRenamed("value", "rating")
-    filled = matrix.vectors.select("user_id", F.col("entries.item").alias("filled"))
-    return union_all(missing_pairs(filled, matrix.catalogue).withColumn("rating", F.lit(0.0)), known)
-
-
 def unit_vectors(matrix: RatingMatrix) -> DataFrame:
     """The non-empty vectors scaled to length 1, so that their products are cosines."""
     length = F.aggregate("entries", F.lit(0.0), lambda so_far, entry: F.hypot(so_far, entry["value"]))

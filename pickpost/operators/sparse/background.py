@@ -90,7 +90,7 @@ def split_background(model: SparseModel) -> Background:
             loadings.append((F.col("item_id") == hub).cast("double"))
             via = via + (F.col("item_id") == hub).cast("int") * (1 << dimension)
 
-    described = items.drop("by_hub").withColumns(
+    described = items.withColumns(
         {
             "hub": is_hub,
             "factors": F.array(*factors),
@@ -98,7 +98,7 @@ def split_background(model: SparseModel) -> Background:
             "loadings": F.array(*loadings),
             "via": via,
         }
-    )
+    ).drop("by_hub")
     return Background(described, model.ratings.where(~F.col("user_id").isin(hub_users)), len(factors))
 
 

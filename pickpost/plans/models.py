@@ -1,6 +1,7 @@
 """Jobs that learn a model or a summary from ratings and save it in a new folder."""
 
 import logging
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pickpost.operators.recommend.sketches import daily_rater_sketches
 from pickpost.sources.catalogue import Catalogue
 from pickpost.sources.ratings import valid_puts, valid_ratings
 from pickpost.sources.tables import PUTS, read_table
-from pickpost.storage.files import publish_tables, refuse_existing
+from pickpost.storage.files import publish_tables, publishing, write_table
 from pickpost.storage.layouts import read_cells
 
 log = logging.getLogger(__name__)
@@ -26,17 +27,15 @@ def train_rating_model(
 ) -> DataFrame:
     """Learn to predict stars from the positive ratings before ``cutoff``, and test on the rest.
 
-    Saves the ``model`` and a ``report`` of its error. Returns the held-out ratings with the saved
-    model's ``prediction``.
+    Saves the model's tables, the ``predictions`` that the saved model makes for the held-out
+    ratings, and a ``report`` of their error. Returns the predictions.
     """
-    refuse_existing(spark, output)
-    training, held_out = _split(spark, cells, master, cutoff)
-    fitted = factors.fit_rating_model(training)
-    model = factors.RatingModel(**publish_tables(spark, f"{output}/model", **vars(fitted)))
-    predictions = model.predict(held_out.select("user_id", "item_id", "rating"))
-    predictions = publish_tables(spark, f"{output}/held_out", ratings=predictions)["ratings"]
-    _report(model.errors(predictions), output)
-    return predictions
+    with publishing(spark, output) as folder:
+        training, held_out = _split(spark, cells, master, cutoff)
+        model = _saved(factors.fit_rating_model(training), folder)
+        predictions = model.predict(held_out.select("user_id", "item_id", "rating"))
+        _report(model.errors(write_table(predictions, f"{folder}/predictions")), folder)
+    return spark.read.schema(predictions.schema).parquet(f"{output}/predictions")
 
 
 def train_taste_model(
@@ -44,21 +43,19 @@ def train_taste_model(
 ) -> DataFrame:
     """Learn who rates what from the positive ratings before ``cutoff``, and test on the rest.
 
-    Saves the ``model``, the lists of unseen items that it returns, and a ``report`` of their
-    hits beside those of the most popular items.
+    Saves the model's tables, the ``lists`` of unseen items, and a ``report`` of their hits beside
+    those of the most popular items. Returns the lists.
     """
-    refuse_existing(spark, output)
-    training, held_out = _split(spark, cells, master, cutoff)
-    catalogue, fitted = training.catalogue, factors.fit_taste_model(training)
-    model = factors.TasteModel(**publish_tables(spark, f"{output}/model", **vars(fitted)))
-    lists = as_lists(model.top_unseen(catalogue, list_length), catalogue)
-    lists = publish_tables(spark, f"{output}/unseen", lists=lists)["lists"]
-    methods = {
-        "factors": catalogue.locate(lists),
-        "popularity": popular_unrated(training, training.vectors, list_length),
-    }
-    _report(compare_lists(methods, target_sets(held_out, catalogue), list_length), output)
-    return lists
+    with publishing(spark, output) as folder:
+        training, held_out = _split(spark, cells, master, cutoff)
+        catalogue, model = training.catalogue, _saved(factors.fit_taste_model(training), folder)
+        lists = as_lists(model.top_unseen(catalogue, list_length), catalogue)
+        methods = {
+            "factors": catalogue.locate(write_table(lists, f"{folder}/lists")),
+            "popularity": popular_unrated(training, training.vectors, list_length),
+        }
+        _report(compare_lists(methods, target_sets(held_out, catalogue), list_length), folder)
+    return spark.read.schema(lists.schema).parquet(f"{output}/lists")
 
 
 def segment_users(
@@ -88,7 +85,11 @@ def _split(
     return RatingMatrix.of(stars.where(is_early), catalogue), stars.where(~is_early)
 
 
-def _report(figures: DataFrame, output: str) -> None:
-    stored = publish_tables(figures.sparkSession, f"{output}/report", figures=figures)
-    for row in stored["figures"].collect():
+def _saved[Model](model: Model, folder: str) -> Model:
+    """Write a model's tables, and return the model that reads them back."""
+    return replace(model, **{name: write_table(rows, f"{folder}/{name}") for name, rows in vars(model).items()})
+
+
+def _report(figures: DataFrame, folder: str) -> None:
+    for row in write_table(figures, f"{folder}/report").collect():
         log.info("held-out result: %s", row.asDict())

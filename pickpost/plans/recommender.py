@@ -14,7 +14,7 @@ from pickpost.operators.recommend.similarity import correlation, correlation_tab
 from pickpost.operators.recommend.vectors import sparse_vectors
 from pickpost.operators.sparse import lists as sparse
 from pickpost.sources.catalogue import Catalogue
-from pickpost.sources.ratings import broken_cells, cell_ratings, known_before, valid_ratings
+from pickpost.sources.ratings import broken_cells, cell_ratings, known_before, rating_family, valid_ratings
 from pickpost.sources.tables import read_table
 from pickpost.storage.files import publish_tables
 from pickpost.storage.layouts import cell_store, read_cells
@@ -103,11 +103,11 @@ def export_vectors(spark: SparkSession, cells: str, master: str, output: str) ->
 
 
 def _fill(table: VersionedTable, catalogue: Catalogue) -> int:
-    filled = materialize(store_cells.filled_items(table.read(), catalogue).where("missing > 0"))
-    missing = filled.agg(F.sum("missing")).first()[0] or 0
+    gaps = materialize(store_cells.find_gaps(rating_family(table.read()), catalogue))
+    missing = gaps.agg(F.sum("missing")).first()[0] or 0
     log.info("%d user-item pairs have no cell in %s", missing, table.path)
     if missing:
-        table.append(store_cells.zero_cells(store_cells.missing_pairs(filled, catalogue)))
+        table.append(store_cells.zero_cells(store_cells.missing_pairs(gaps, catalogue)))
     return missing
 
 

@@ -23,6 +23,10 @@ from pickpost.storage import files, layouts
 from pickpost.storage.scratch import materialize
 from pickpost.storage.table import VERSION
 
+# Sums lose precision with all that was ever added to them or taken back. Once that exceeds an
+# item's present sum of squares by this factor, as after correcting an absurd rating, they are redone.
+MAX_TURNOVER = 1e5
+
 
 @dataclass(frozen=True)
 class _Sums:
@@ -35,10 +39,18 @@ class _Sums:
     @classmethod
     def of(cls, ratings: DataFrame, catalogue: Catalogue, sign: int = 1) -> "_Sums":
         matrix = RatingMatrix.of(ratings, catalogue)
-        dots = matrix.partial_cross_products(dot=DOT).withColumn("dot", sign * F.col("dot"))
+        signed = {"dot": sign * F.col("dot"), "turnover": F.abs("dot")}
+        dots = matrix.partial_cross_products(dot=DOT).withColumns(signed)
         counts = matrix.cells().select("item", "value", F.lit(sign).cast("bigint").alias("count"))
         return cls(dots, counts, sign * matrix.users)
 
+    def is_worn(self) -> bool:
+        own = self.dots.where("i = j").selectExpr("i AS item", "turnover")
+        squares = self.counts.selectExpr("item", "count * value * value AS present")
+        per_item = union_all(own, squares).groupBy("item")
+        wear = per_item.agg(F.try_divide(F.sum("turnover"), F.sum("present")).alias("wear"))
+        return not wear.where(F.col("wear") > MAX_TURNOVER).isEmpty()
+
 
 def start_model(spark: SparkSession, cells: str, master: str, folder: str) -> None:
     """Save the state of a refreshable model. Steps that an earlier run finished are skipped."""
@@ -68,6 +80,9 @@ def refresh_model(spark: SparkSession, puts: str, folder: str) -> DataFrame:
         old = _Sums.of(lookup(table.read(summed), changed, ["user_id"]), catalogue, sign=-1)
         new = _Sums.of(lookup(table.read(), changed, ["user_id"]), catalogue)
         sums = _save(folder, table.latest(), sums, old, new)
+    if sums.is_worn():
+        table.compact()
+        sums = _save(folder, table.latest(), _Sums.of(table.read(), catalogue))
 
     per_item = union_all(sums.counts, catalogue.items).groupBy("item")
     moments = over_all_users(per_item.agg(*summarize_counts("value", "count")), sums.users)
@@ -86,7 +101,7 @@ def _summed_version(spark: SparkSession, folder: str) -> int:
 def _load(spark: SparkSession, folder: str, version: int) -> _Sums:
     path = f"{folder}/sums/{version}"
     return _Sums(
-        read_table(spark, f"{path}/dots", "i int, j int, dot double"),
+        read_table(spark, f"{path}/dots", "i int, j int, dot double, turnover double"),
         read_table(spark, f"{path}/counts", "item int, value double, count bigint"),
         read_table(spark, f"{path}/users", "users bigint").first().users,
     )
@@ -98,7 +113,7 @@ def _save(folder: str, version: int, *terms: _Sums) -> _Sums:
     stored = files.publish_tables(
         spark,
         f"{folder}/sums/{version}",
-        dots=dots.groupBy("i", "j").agg(F.sum("dot").alias("dot")),
+        dots=dots.groupBy("i", "j").agg(F.sum("dot").alias("dot"), F.sum("turnover").alias("turnover")),
         counts=merge_counts(*(term.counts for term in terms)),
         users=spark.createDataFrame(pa.table({"users": [users]})),
     )

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickpost.operators.recommend import cells, vectors
+from pickpost.operators.recommend import cells
 from pickpost.plans import loading, recommender
 from pickpost.queries.inputs import Inputs
-from pickpost.sources.ratings import check_wide_rows
+from pickpost.sources.ratings import check_wide_rows, rating_family
 from pickpost.sources.tables import WIDE_ROWS, read_lines, read_table
 from pickpost.storage.layouts import cell_store
 from pickpost.storage.scratch import scratch_path
@@ -66,7 +66,7 @@ def missing_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pairs of user and item for which the store has no cell."""
     inputs = Inputs(spark, sf_dir)
     catalogue = inputs.catalogue()
-    return cells.missing_pairs(cells.filled_items(inputs.cells(), catalogue), catalogue)
+    return cells.missing_pairs(cells.find_gaps(rating_family(inputs.cells()), catalogue), catalogue)
 
 
 def missing_count(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -77,7 +77,8 @@ def missing_count(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def zero_fill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The dense rating matrix that the model describes, as a view over the unchanged store."""
-    return vectors.zero_filled(Inputs(spark, sf_dir).matrix())
+    inputs = Inputs(spark, sf_dir)
+    return cells.zero_filled(inputs.cells(), inputs.catalogue())
 
 
 def zero_fill_store(spark: SparkSession, sf_dir: str) -> DataFrame:

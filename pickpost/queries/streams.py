@@ -46,8 +46,7 @@ def stream_rating_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's sittings: runs of rating writes with pauses of at most 30 minutes."""
     inputs, folder = Inputs(spark, sf_dir), scratch_path(spark, "stream")
     await_all(activity.follow_sessions(spark, inputs.puts_path, inputs.master_path, folder))
-    sessions = activity.session_table(spark, folder).read()
-    return sessions.withColumn("distinct_items", F.size("items").cast("bigint")).drop("items")
+    return activity.read_sessions(spark, folder)
 
 
 def stream_job_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:

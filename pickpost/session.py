@@ -7,6 +7,12 @@ from pyspark.sql import SparkSession
 # Streams remember every write and alert they have seen, which is too much for the JVM heap.
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -17,8 +23,8 @@ SQL_DEFAULTS = {
 
 def build_session(name: str = "pickpost", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. SQL settings given here or to ``spark-submit`` win over the defaults."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    startup = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(name).config(map=startup).getOrCreate()
     given = spark.sparkContext.getConf()
     for key, value in SQL_DEFAULTS.items():
         if not given.contains(key):

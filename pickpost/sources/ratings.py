@@ -14,11 +14,15 @@ from pickpost.sources.status import accepted, first_fault, rejected
 RATING_FAMILY = "evaluation"
 
 
-def cell_ratings(cells: DataFrame) -> DataFrame:
-    """The rating family's cells with their ``item_id``, and a ``rating`` where the text is a number."""
+def rating_family(cells: DataFrame) -> DataFrame:
+    """The cells that are meant as ratings, with their qualifier as ``item_id``."""
     family = cells.where(F.col("family") == RATING_FAMILY)
-    named = family.select("user_id", F.col("qualifier").alias("item_id"), "value", "written_at")
-    return with_computed(named, rating=to_number(F.col("value")))
+    return family.select("user_id", F.col("qualifier").alias("item_id"), "value", "written_at")
+
+
+def cell_ratings(cells: DataFrame) -> DataFrame:
+    """The rating family, with a ``rating`` where a cell's text is a number."""
+    return with_computed(rating_family(cells), rating=to_number(F.col("value")))
 
 
 def known_before(ratings: DataFrame, cutoff: datetime) -> DataFrame:

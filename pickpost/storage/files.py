@@ -84,12 +84,15 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
         move(spark, f"{folder}/output", path)
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table, and return it as stored."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def publish_tables(spark: SparkSession, path: str, **tables: DataFrame) -> dict[str, DataFrame]:
     """Publish Parquet tables together as ``path/<name>``, and return them as stored."""
     with publishing(spark, path) as folder:
         for name, rows in tables.items():
             rows.write.parquet(f"{folder}/{name}")
-    return {
-        name: spark.read.schema(rows.schema).parquet(f"{path}/{name}")
-        for name, rows in tables.items()
-    }
+    return {name: spark.read.schema(rows.schema).parquet(f"{path}/{name}") for name, rows in tables.items()}

@@ -95,9 +95,13 @@ class VersionedTable:
             raise ValueError(f"{self.path} has no keys to upsert by")
         written = self._write(rows, UPSERT, tag)
         if sum(version.kind == UPSERT for version in _live(self.versions())) >= self.compact_after:
-            self._publish(self.read_with_versions(), Version(self.latest() + 1, SNAPSHOT))
+            self.compact()
         return written
 
+    def compact(self) -> None:
+        """Write the current rows as a snapshot, so that reads need no earlier version."""
+        self._publish(self.read_with_versions(), Version(self.latest() + 1, SNAPSHOT))
+
     def _write(self, rows: DataFrame, kind: str, tag: str | None) -> DataFrame:
         version = next((v for v in self.versions() if tag and v.tag == tag), None)
         if version is None:

@@ -58,6 +58,12 @@ def session_table(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, f"{folder}/sessions", schema, ["user_id"])
 
 
+def read_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """The sessions so far, each with its number of ``distinct_items``."""
+    sessions = session_table(spark, folder).read()
+    return sessions.withColumn("distinct_items", F.size("items").cast("bigint")).drop("items")
+
+
 def follow_sessions(
     spark: SparkSession, puts: str, master: str, folder: str, pace: Pace = Pace()
 ) -> StreamingQuery:

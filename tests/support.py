@@ -1,5 +1,7 @@
 """Running SQL over a folder of tables, and comparing results."""
 
+import contextlib
+import io
 from pathlib import Path
 
 import duckdb
@@ -39,6 +41,13 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     assert_same_table(result.toArrow(), run_sql(sql, folder))
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, in its final form if the frame has been collected."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as tuples in a fixed order."""
     return [tuple(row) for row in frame.orderBy(*frame.columns).collect()]
