@@ -40,7 +40,7 @@ def correlation_from_sums(
     catalogue.require_bounded()
     later = F.explode(F.sequence("item", F.lit(catalogue.size - 1)))
     zeros = catalogue.items.select(F.col("item").alias("i"), later.alias("j"), F.lit(0.0).alias("dot"))
-    pairs = dots.unionByName(zeros).groupBy("i", "j").agg(F.sum("dot").alias("dot"))
+    pairs = dots.select(*zeros.columns).union(zeros).groupBy("i", "j").agg(F.sum("dot").alias("dot"))
     comoment = F.col("dot") - F.col("total_i") * F.col("total_j") / max(users, 1)
     value = _within_one(comoment * F.col("scale_i") * F.col("scale_j"))
     cells = _with_both_items(pairs, moments, "total", "scale").withColumn(
