@@ -1 +1 @@
-"""Column expressions, and the array helpers that run inside tasks."""
+"""SQL expressions, DataFrame shorthands, and the array helpers that run inside tasks."""

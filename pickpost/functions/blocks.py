@@ -1,25 +1,42 @@
 """Conversions between Arrow batches of sparse vectors and numpy blocks, used inside tasks."""
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pickpost.functions.columns import SCORE_DECIMALS
+from pickpost.functions.expressions import SCORE_DECIMALS
 
-# Cells of the largest dense block that a task builds from its rows: 32 MiB of doubles.
-BLOCK_CELLS = 4 << 20
+# Cells of the dense blocks that a task builds from its rows: 2 MiB of doubles, which stay in cache.
+BLOCK_CELLS = 1 << 18
 
+# Rows below which a block would no longer repay the cost of a matrix product.
+MIN_BLOCK_ROWS = 64
 
-def row_blocks(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a dense block of ``width`` columns stays within ``BLOCK_CELLS``."""
-    step = max(1, BLOCK_CELLS // max(1, width))
+
+def row_blocks(
+    batches: Iterable[pa.RecordBatch], width: int, cells: int = BLOCK_CELLS
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that a dense block of ``width`` columns has about ``cells`` cells."""
+    step = max(MIN_BLOCK_ROWS, cells // max(1, width))
     for batch in batches:
         for start in range(0, batch.num_rows, step):
             yield batch.slice(start, step)
 
 
+def runs(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Split batches that are sorted by an integer column into one stream per value."""
+
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, starts, lengths = np.unique(batch[column].to_numpy(), return_index=True, return_counts=True)
+            yield from map(batch.slice, starts, lengths)
+
+    return groupby(pieces(), key=lambda piece: piece[column][0].as_py())
+
+
 def unpack(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row numbers, positions and values of all entries of a column of sparse vectors."""
     entries = pc.list_flatten(vectors)
@@ -33,23 +50,43 @@ def unpack(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray,
 def densify(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The ascending positions that the vectors use, and the vectors as a matrix over those."""
     rows, positions, values = unpack(vectors)
-    used = np.bincount(positions) > 0
-    dense = np.zeros((len(vectors), used.sum()))
-    dense[rows, (np.cumsum(used) - 1)[positions]] = values
-    return np.flatnonzero(used), dense
+    used, columns = _renumber(positions)
+    dense = np.zeros((len(vectors), len(used)))
+    dense[rows, columns] = values
+    return used, dense
+
+
+def multiply(vectors: pa.Array, panel: np.ndarray) -> np.ndarray:
+    """The product of a column of sparse vectors with a dense matrix."""
+    positions, values = densify(vectors)
+    return values @ panel[positions]
+
+
+def rated(ratings: np.ndarray) -> np.ndarray:
+    """1 where there is a rating, else 0."""
+    return (ratings != 0).astype(np.float64)
+
+
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """Non-zero rows scaled to length 1, so that their products are cosines."""
+    tamed = matrix / np.abs(matrix).max(axis=1, keepdims=True)
+    return tamed / np.linalg.norm(tamed, axis=1, keepdims=True)
+
+
+def split_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
+    """Consecutive runs of the values as a column of arrays."""
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
 
 
 def pack(keep: np.ndarray, **fields: np.ndarray) -> pa.ListArray:
     """One list of structs per matrix row, from the cells of ``fields`` where ``keep`` is set."""
-    offsets = np.concatenate([[0], np.cumsum(keep.sum(axis=1))]).astype(np.int32)
     entries = pa.StructArray.from_arrays([field[keep] for field in fields.values()], list(fields))
-    return pa.ListArray.from_arrays(offsets, entries)
+    return split_lists(entries, keep.sum(axis=1))
 
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a column of arrays."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+    return split_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
 def from_lists(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -58,19 +95,59 @@ def from_lists(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def score_keys(scores: np.ndarray, decimals: int = SCORE_DECIMALS) -> np.ndarray:
-    """The array form of :func:`pickpost.functions.columns.score_key`."""
+    """The array form of :func:`pickpost.functions.expressions.score_key`."""
     return np.trunc(scores * 10.0**decimals + np.copysign(0.5, scores))
 
 
+def sort_codes(keys: np.ndarray, ties: np.ndarray, tie_bits: int) -> np.ndarray:
+    """Integers that ascend as whole-number keys descend, with ``ties`` in their lowest bits.
+
+    Sorting these is several times faster than a stable sort of indices. A key may be ``-inf``.
+    """
+    limit = 2.0 ** (62 - tie_bits)
+    clipped = np.clip(keys, -limit, limit)
+    if np.count_nonzero(np.abs(clipped) == limit) > np.count_nonzero(np.isinf(keys)):
+        clipped = np.unique(keys, return_inverse=True)[1].reshape(keys.shape)
+    codes = clipped.astype(np.int64, order="C")
+    codes *= -(1 << tie_bits)
+    codes += ties
+    return codes
+
+
 def top_columns(keys: np.ndarray, count: int) -> np.ndarray:
-    """For each row, the columns of its greatest keys, best first. Ties go to the lower column."""
-    rows, width = keys.shape
-    if count >= width:
-        return np.argsort(-keys, axis=1, kind="stable")
-    cutoff = np.partition(keys, width - count, axis=1)[:, [width - count]]
-    above, tied = keys > cutoff, keys == cutoff
-    room = count - above.sum(axis=1, keepdims=True)
-    chosen = above | (tied & (np.cumsum(tied, axis=1, dtype=np.int32) <= room))
-    columns = np.nonzero(chosen)[1].reshape(rows, count)
-    order = np.argsort(-np.take_along_axis(keys, columns, axis=1), axis=1, kind="stable")
-    return np.take_along_axis(columns, order, axis=1)
+    """For each row, the columns of its greatest whole-number keys. Ties go to the lower column."""
+    width = keys.shape[1]
+    codes = sort_codes(keys, np.arange(width), width.bit_length())
+    if width > 8 * count:
+        codes.partition(count, axis=1)
+        codes = codes[:, :count]
+    codes.sort(axis=1)
+    return codes[:, :count] & ((1 << width.bit_length()) - 1)
+
+
+def top_votes(
+    height: int, rows: np.ndarray, items: np.ndarray, votes: np.ndarray, count: int
+) -> dict[str, pa.ListArray]:
+    """Each row's best ``items`` among those with a vote, and their summed ``scores``.
+
+    A vote of ``-inf`` rules an item out.
+    """
+    used, columns = _renumber(items)
+    cells, shape = rows * len(used) + columns, (height, len(used))
+    sums = np.bincount(cells, votes, height * len(used))
+    keys = np.full(len(sums), -np.inf)
+    keys[cells] = score_keys(sums[cells])
+    best = top_columns(keys.reshape(shape), count)
+    picked = best + np.arange(height)[:, None] * len(used)
+    keep = keys[picked] > -np.inf
+    lengths = keep.sum(axis=1)
+    return {
+        "items": split_lists(used[best[keep]].astype(np.int32), lengths),
+        "scores": split_lists(sums[picked[keep]].astype(np.float64), lengths),
+    }
+
+
+def _renumber(positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct positions in ascending order, and each position's place among them."""
+    used = np.bincount(positions) > 0
+    return np.flatnonzero(used), (np.cumsum(used) - 1)[positions]

@@ -1,37 +1,41 @@
-"""Strict conversions of raw text and bytes. Bad input gives null and never fails a job."""
+"""Strict conversions of raw text and bytes, as SQL. Bad input gives null and never fails a job."""
 
 import re
 import string
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pickpost.functions.expressions import is_finite
 
 # What counts as a number or an integer. A bare cast would also take "NaN", "1d" or "0x1p3".
 NUMBER = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 INTEGER = r"\A[+-]?[0-9]{1,18}\z"
 
 
-def split_fields(line: Column, separator: str) -> Column:
+def split_fields(line: str, separator: str) -> str:
     """Split at every separator, quoted or not, and drop trailing empty fields."""
-    return F.split(F.rtrim(line, F.lit(separator)), re.escape(separator))
+    return f"split(trim(TRAILING r'{separator}' FROM {line}), r'{re.escape(separator)}')"
 
 
-def to_integer(text: Column) -> Column:
-    """An optional sign and 1 to 18 ASCII digits as a bigint."""
-    return F.when(text.rlike(INTEGER), text.try_cast("bigint"))
+def is_integer(text: str) -> str:
+    """Whether the text is an optional sign and 1 to 18 ASCII digits, which always fit a bigint."""
+    return f"({text} RLIKE r'{INTEGER}')"
 
 
-def to_number(text: Column) -> Column:
-    """Decimal text, with or without surrounding spaces, as a finite double. ``-0`` gives 0."""
-    value = text.try_cast("double")
-    return F.when((F.abs(value) < float("inf")) & text.rlike(NUMBER), value + 0.0)
+def to_number(text: str) -> str:
+    """Decimal text, with or without surrounding spaces, as a finite double. ``-0`` gives 0.
 
+    Most ratings are a single digit, which needs neither the pattern nor the parser for doubles.
+    """
+    value = f"try_cast({text} AS DOUBLE)"
+    return f"""CASE
+        WHEN octet_length({text}) = 1 AND {text} >= '0' AND {text} <= '9' THEN double(int({text}))
+        WHEN {text} RLIKE r'{NUMBER}' AND {is_finite(value)} THEN {value} + 0D END"""
 
-def decode_utf8(raw: Column) -> Column:
+
+def decode_utf8(raw: str) -> str:
     """Bytes as text, or null where they are not valid UTF-8."""
-    return F.try_validate_utf8(raw.cast("string"))
+    return f"try_validate_utf8(string({raw}))"
 
 
-def ascii_lower(text: Column) -> Column:
+def ascii_lower(text: str) -> str:
     """Lower the case of ASCII letters only."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"

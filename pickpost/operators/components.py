@@ -6,53 +6,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickpost import limits
+from pickpost.functions.frames import aggregate
 from pickpost.operators.joins import lookup
 from pickpost.storage.scratch import materialize
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """For each integer ``node``, the smallest node it is connected to and its component's size.
+    """For each integer ``node``, the smallest node of its ``component`` and the component's ``size``.
 
     ``links`` has the columns ``a`` and ``b``. Every pass merges nodes into a pseudo-randomly
     chosen neighbour and removes a constant share of them, so even a long chain takes a
-    logarithmic number of passes. The last few links are resolved in memory.
+    logarithmic number of passes. Once the links that are left fit in a task, it resolves them.
     """
     links = _distinct_links(links)
     passes: list[DataFrame] = []
     while links.count() > limits.ROWS_PER_TASK.of(links.sparkSession):
         leaders = materialize(_choose_leaders(links, seed=len(passes)))
         passes.append(leaders)
-        for end in ("a", "b"):
-            links = lookup(links, leaders.withColumnRenamed("node", end), [end])
-            links = links.drop(end).withColumnRenamed("leader", end)
-        links = _distinct_links(links)
+        links = lookup(links, leaders.toDF("a", "a_leader"), ["a"])
+        links = lookup(links, leaders.toDF("b", "b_leader"), ["b"])
+        links = _distinct_links(links.selectExpr("a_leader AS a", "b_leader AS b"))
 
-    labels = links.groupBy(F.lit("all")).applyInArrow(_resolve, "node bigint, label bigint")
-    labels = materialize(labels)
-    for leaders in reversed(passes):
-        led = lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
-        labels = materialize(led.select("node", F.coalesce("label", "leader").alias("label")))
-
-    groups = labels.groupBy("label").agg(F.min("node").alias("least"), F.count("*").alias("size"))
-    return nodes.join(lookup(labels, groups, ["label"]), "node", "left").select(
-        "node",
-        F.coalesce("least", "node").alias("component"),
-        F.coalesce("size", F.lit(1)).alias("size"),
+    schema = "node bigint, component bigint, size bigint"
+    linked = links.groupBy(F.lit("all")).applyInArrow(_resolve, schema)
+    if passes:
+        linked = _undo_passes(linked.selectExpr("node", "component AS label"), passes)
+    return nodes.join(linked, "node", "left").selectExpr(
+        "node", "coalesce(component, node) AS component", "coalesce(size, 1) AS size"
     )
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
-    ordered = links.where(F.col("a") != F.col("b")).select(
-        F.least("a", "b").cast("bigint").alias("a"), F.greatest("a", "b").cast("bigint").alias("b")
-    )
+    ordered = links.where("a != b").selectExpr("bigint(least(a, b)) AS a", "bigint(greatest(a, b)) AS b")
     return materialize(ordered.distinct())
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     """Each node's leader: whichever of itself and its neighbours draws the lowest lot."""
-    lots = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab"]
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("lot"))
-    return offers.groupBy("node").agg(F.min("lot")["node"].alias("leader"))
+    lots = ", ".join(f"struct(xxhash64({seed}, {end}) AS draw, {end} AS node)" for end in "ab")
+    offers = links.selectExpr("explode(array(a, b)) AS node", f"least({lots}) AS lot")
+    return aggregate(offers, ["node"], "min(lot).node AS leader")
+
+
+def _undo_passes(labels: DataFrame, passes: list[DataFrame]) -> DataFrame:
+    """Hand each leader's label down to the nodes merged into it, and describe the components."""
+    for leaders in reversed(passes):
+        led = lookup(leaders, labels.toDF("leader", "label"), ["leader"], "left")
+        labels = materialize(led.selectExpr("node", "coalesce(label, leader) AS label"))
+    components = aggregate(labels, ["label"], "min(node) AS component", "count(*) AS size")
+    return lookup(labels, components, ["label"])
 
 
 def _resolve(links: pa.Table) -> pa.Table:
@@ -64,4 +66,4 @@ def _resolve(links: pa.Table) -> pa.Table:
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root != root[root]).any():
             root = root[root]
-    return pa.table({"node": nodes, "label": nodes[root]})
+    return pa.table({"node": nodes, "component": nodes[root], "size": np.bincount(root)[root]})

@@ -2,14 +2,14 @@
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickpost import limits
-from pickpost.functions.columns import bucket, every_bucket
+from pickpost.functions.expressions import bucket, every_bucket, fingerprint
+from pickpost.functions.frames import aggregate, union_all
 
 # At most this many keys are split. Any other key holds under 1/10,000 of the work.
 MAX_HOT_KEYS = 10_000
@@ -29,20 +29,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def small_partitions(spark: SparkSession) -> int:
+    return min(spark.sparkContext.defaultParallelism, MAX_SMALL_TASKS)
+
+
 def spread_small(rows: DataFrame, *keys: str) -> DataFrame:
     """Give a small input one partition per core, before a step that multiplies its rows.
 
     Spark sizes partitions by their bytes and would leave all that work to one or two tasks.
     """
-    if not is_small(rows):
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(min(cores, MAX_SMALL_TASKS), *keys)
-
-
-def union_all(*frames: DataFrame) -> DataFrame:
-    """Stack frames by column name, with nulls where a frame lacks a column."""
-    return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
+    return rows.repartition(small_partitions(rows.sparkSession), *keys) if is_small(rows) else rows
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -50,11 +46,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     Spark broadcasts the table if it measures it as small. Otherwise adaptive execution splits
     the hot partitions, but only if both sides were shuffled for this very join, which a table
-    just grouped by the same keys is not. Joining on the keys' hash as well sees to that.
+    just grouped by the same keys is not. Joining on the keys' hash as well sees to that, and lets
+    the join sort by a number where it would compare text.
     """
-    fingerprint = F.xxhash64(*keys)
-    left, right = rows.withColumn("_key", fingerprint), table.withColumn("_key", fingerprint)
-    return left.join(right, ["_key", *keys], how).drop("_key")
+    return _hashed(rows, keys).join(_hashed(table, keys), ["_key", *keys], how).drop("_key")
 
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,32 +61,42 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     """
     grids = _heavy_key_grids(left, right, keys)
     if grids is None:
-        return left.join(right, list(keys))
-    tiled = [*keys, "_left", "_right"]
+        return lookup(left, right, keys)
+    tiled = ["_key", *keys, "_left", "_right"]
 
     def tile(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_parts, other_parts = (f"coalesce({side}_parts, 1)" for side in (own, other))
         return (
-            rows.withColumn("_key", F.xxhash64(*keys))
+            _hashed(rows, keys)
             .join(F.broadcast(grids), "_key", "left")
-            .fillna(1, ["_left", "_right"])
-            .withColumn(own, bucket(F.col(own), *rows.columns))
-            .withColumn(other, every_bucket(F.col(other)))
-            .drop("_key")
+            .selectExpr(
+                "_key",
+                *rows.columns,
+                f"{bucket(own_parts, *rows.columns)} AS _{own}",
+                f"{every_bucket(other_parts)} AS _{other}",
+            )
             .repartition(shuffle_partitions(rows.sparkSession), *tiled)
         )
 
-    pairs = tile(left, "_left", "_right").join(tile(right, "_right", "_left"), tiled)
-    return pairs.drop("_left", "_right")
+    pairs = tile(left, "left", "right").join(tile(right, "right", "left"), tiled)
+    return pairs.drop("_key", "_left", "_right")
 
 
-def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that picks the rows of keys too large for one task; None without such keys."""
+def hot_key_filter(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> str | None:
+    """A condition that picks the keys too large for one task; None without such keys.
+
+    Each of the rows stands for ``weight`` rows of its key.
+    """
     if is_small(rows):
         return None
-    counts = rows.groupBy(F.xxhash64(*keys).alias("key")).count()
-    hot = counts.where(F.col("count") > limits.ROWS_PER_TASK.of(rows.sparkSession))
-    found = [row.key for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
-    return F.xxhash64(*keys).isin(found) if found else None
+    sizes = aggregate(_hashed(rows, keys), ["_key"], f"sum({weight}) AS size")
+    hot = sizes.where(f"size > {limits.ROWS_PER_TASK.of(rows.sparkSession)}")
+    found = [f"{row['_key']}L" for row in hot.orderBy(F.desc("size")).take(MAX_HOT_KEYS)]
+    return f"{fingerprint(*keys)} IN ({', '.join(found)})" if found else None
+
+
+def _hashed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.selectExpr("*", f"{fingerprint(*keys)} AS _key")
 
 
 def _heavy_key_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -102,16 +107,15 @@ def _heavy_key_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
         return None
     spark = left.sparkSession
     budget = limits.ROWS_PER_TASK.of(spark)
-    key = F.xxhash64(*keys).alias("key")
-    marked = [rows.select(key, F.lit(name).alias("side")) for name, rows in measured.items()]
-    sizes = [F.greatest(F.count_if(F.col("side") == name), F.lit(1.0)).alias(name) for name in sides]
-    pairs = F.col("left") * F.col("right")
-    heavy = union_all(*marked).groupBy("key").agg(*sizes).where(pairs > budget)
+    key = f"{fingerprint(*keys)} AS key"
+    marked = union_all(*(rows.selectExpr(key, f"'{name}' AS side") for name, rows in measured.items()))
+    counts = [f"greatest(count_if(side = '{name}'), 1D) AS {name}_rows" for name in sides]
+    sizes = aggregate(marked, ["key"], *counts).selectExpr("*", "left_rows * right_rows AS pairs")
     grids = []
-    for row in heavy.orderBy(pairs.desc()).take(MAX_HOT_KEYS):
-        tiles = min(math.ceil(row.left * row.right / budget), 4 * shuffle_partitions(spark))
-        parts = min(max(round(math.sqrt(tiles * row.left / row.right)), 1), tiles)
-        grids.append({"_key": row.key, "_left": parts, "_right": math.ceil(tiles / parts)})
+    for row in sizes.where(f"pairs > {budget}").orderBy(F.desc("pairs")).take(MAX_HOT_KEYS):
+        tiles = min(math.ceil(row.pairs / budget), 4 * shuffle_partitions(spark))
+        parts = min(max(round(math.sqrt(tiles * row.left_rows / row.right_rows)), 1), tiles)
+        grids.append({"_key": row.key, "left_parts": parts, "right_parts": math.ceil(tiles / parts)})
     if not grids:
         return None
-    return spark.createDataFrame(pa.Table.from_pylist(grids), "_key bigint, _left int, _right int")
+    return spark.createDataFrame(pa.Table.from_pylist(grids), "_key bigint, left_parts int, right_parts int")

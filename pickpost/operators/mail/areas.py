@@ -3,9 +3,9 @@
 An area is a region and a first-level code. Areas grow with the data, so the sparse model is used.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from pickpost.functions.frames import aggregate
 from pickpost.operators.joins import lookup
 from pickpost.operators.mail.digests import best_jobs
 from pickpost.operators.mail.matching import WILDCARD
@@ -16,27 +16,20 @@ from pickpost.sources.mail import JOB, MEMBER, PLACE
 AREA = PLACE[:2]
 
 # An area's id joins its codes with the lowest bytes there are, so ids order like pairs of codes.
-_NUL, _ESCAPED_NUL, _SEPARATOR = "\x00", "\x00\x01", "\x00\x00"
+_NUL, _ESCAPED_NUL, _SEPARATOR = "chr(0)", "chr(0) || chr(1)", "chr(0) || chr(0)"
+_AREA_ID = f" || {_SEPARATOR} || ".join(f"replace({code}, {_NUL}, {_ESCAPED_NUL})" for code in AREA)
 
 
 def related_areas(searches: DataFrame, count: int = 5) -> DataFrame:
     """For each area, the areas that correlate best with it over all searching members."""
     model = _area_model(searches)
-    pairs = similar_items(model, count)
-    for end in ("item_id", "similar_item_id"):
-        terms = model.items.select("item_id", "scale", "offset")
-        pairs = lookup(pairs, terms.toDF(end, f"{end}_scale", f"{end}_offset"), [end])
+    pairs = similar_items(model, count).toDF("a", "rank", "b", "corr")
+    for end in "ab":
+        terms = model.items.selectExpr(f"item_id AS {end}", f"scale AS scale_{end}", f"offset AS offset_{end}")
+        pairs = lookup(pairs, terms, [end])
     # With ratings of 1, undoing the offsets and scales leaves the number of shared members.
-    shared = (F.col("corr") + F.col("item_id_offset") * F.col("similar_item_id_offset")) / (
-        F.col("item_id_scale") * F.col("similar_item_id_scale")
-    )
-    return pairs.select(
-        *_codes("item_id"),
-        "rank",
-        *_codes("similar_item_id", prefix="related_"),
-        F.rint(shared).cast("bigint").alias("shared_members"),
-        "corr",
-    )
+    shared = "bigint(rint((corr + offset_a * offset_b) / (scale_a * scale_b))) AS shared_members"
+    return pairs.selectExpr(*_codes("a"), "rank", *_codes("b", prefix="related_"), shared, "corr")
 
 
 def suggest_jobs(
@@ -46,32 +39,25 @@ def suggest_jobs(
 
     The area must have a posting, and share a searching member with one of the recipient's.
     """
-    offers = postings.select(_area_id().alias("item_id"), JOB, "kyubo_sort")
+    offers = postings.selectExpr(f"{_AREA_ID} AS item_id", JOB, "kyubo_sort")
     model = _area_model(searches, offered=offers)
-    mailable = recipients.select(F.col(MEMBER).alias("user_id")).distinct()
+    mailable = recipients.selectExpr(f"{MEMBER} AS user_id").distinct()
     profiles = lookup(model.ratings, mailable, ["user_id"]).toDF("owner", "item_id", "weight")
     areas = top_items(model, profiles, Selection(1, skip_own=True, linked_only=True))
-    jobs = offers.groupBy("item_id", JOB).agg(F.max("kyubo_sort").alias("kyubo_sort"))
-    suggestions = lookup(areas, best_jobs(jobs, ["item_id"], count, F.col(JOB)), ["item_id"])
-    return suggestions.select(F.col("owner").alias(MEMBER), *_codes("item_id"), "score", "top_jobs")
+    jobs = aggregate(offers, ["item_id", JOB], "max(kyubo_sort) AS kyubo_sort")
+    suggestions = lookup(areas, best_jobs(jobs, ["item_id"], count), ["item_id"])
+    return suggestions.selectExpr(f"owner AS {MEMBER}", *_codes("item_id"), "score", "top_jobs")
 
 
 def _area_model(searches: DataFrame, offered: DataFrame | None = None) -> SparseModel:
     """A rating of 1 per member and searched area. Members with only wildcards still count."""
-    named = searches.where(F.col(AREA[-1]) != WILDCARD)
-    ratings = named.select(F.col(MEMBER).alias("user_id"), _area_id().alias("item_id")).distinct()
-    members = searches.select(MEMBER).distinct().count()
-    return SparseModel.fit(ratings.withColumn("rating", F.lit(1.0)), members, offered)
+    named = searches.where(f"{AREA[-1]} != '{WILDCARD}'")
+    ratings = named.selectExpr(f"{MEMBER} AS user_id", f"{_AREA_ID} AS item_id", "1D AS rating").distinct()
+    return SparseModel.fit(ratings, searches.select(MEMBER).distinct(), offered)
 
 
-def _area_id() -> Column:
-    escaped = [F.replace(code, F.lit(_NUL), F.lit(_ESCAPED_NUL)) for code in AREA]
-    return F.concat_ws(_SEPARATOR, *escaped)
-
-
-def _codes(area_id: str, prefix: str = "") -> list[Column]:
-    parts = F.split(area_id, _SEPARATOR, len(AREA))
+def _codes(area_id: str, prefix: str = "") -> list[str]:
     return [
-        F.replace(parts[at], F.lit(_ESCAPED_NUL), F.lit(_NUL)).alias(prefix + code)
-        for at, code in enumerate(AREA)
+        f"replace(split_part({area_id}, {_SEPARATOR}, {part}), {_ESCAPED_NUL}, {_NUL}) AS {prefix}{code}"
+        for part, code in enumerate(AREA, start=1)
     ]

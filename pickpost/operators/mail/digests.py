@@ -4,92 +4,114 @@ A digest is the member number, a comma, and one line per entry: the job number,
 business name.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-
-from pickpost.functions.columns import ordered_list, utc_day
-from pickpost.operators.joins import lookup
-from pickpost.operators.mail.matching import (
-    best_first,
-    current_jobs,
-    fit,
-    standing_patterns,
-    weighted_patterns,
-)
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from pickpost import limits
+from pickpost.functions.expressions import ordered_list, utc_day
+from pickpost.functions.frames import aggregate, union_all
+from pickpost.operators.joins import is_small, lookup
+from pickpost.operators.mail.matching import BEST_FIRST, ENTRY_TEXT, current_jobs, fit, standing_patterns
 from pickpost.operators.ranking import top_n
 from pickpost.sources.mail import JOB, MEMBER, PLACE
+from pickpost.storage.scratch import materialize
 
 ENTRY = ("kyubo_sort", JOB, "gyo_name")
 
-# Copies of one entry that are written from a single row.
+# Copies of one entry that are streamed from a single row.
 COPIES_PER_ROW = 1_000
 
-
-def entry_text() -> Column:
-    return F.concat_ws(" ", JOB, "gyo_name")
+_ENTRY_ORDER = ", ".join([*BEST_FIRST, "gyo_name"])
+_SALUTATION = f"concat({MEMBER}, ',')"
 
 
 def digest_entries(recipients: DataFrame, searches: DataFrame, postings: DataFrame) -> DataFrame:
-    """Each member's distinct entries, with the number of ``copies`` that the digest holds.
-
-    Repeated lines and overlapping searches repeat entries. They are counted before the joins
-    and multiplied, so a flood of equal lines costs no more than one.
-    """
-    patterns = weighted_patterns(recipients, searches).where(F.col("weight") > 0)
-    offers = postings.groupBy(*PLACE, *ENTRY).count()
-    matches = fit(patterns, offers, [*ENTRY, "count"]).groupBy(MEMBER, *ENTRY)
-    return matches.agg(F.sum(F.col("weight") * F.col("count")).alias("copies"))
-
-
-def assemble_digests(entries: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """One row per member and ``per`` group, with the number of ``entries`` and the ``digest``.
-
-    A digest has to fit in one value here. :func:`digest_lines` has no such limit.
-    """
-    texts = entries.withColumn("text", _repeated_entry(F.col("copies")))
-    body = F.expr(f"listagg(text, chr(10)) WITHIN GROUP (ORDER BY kyubo_sort DESC, {JOB}, gyo_name)")
-    return texts.groupBy(*per, MEMBER).agg(
-        F.sum("copies").alias("entries"), F.concat(_salutation(), body).alias("digest")
-    )
-
-
-def digest_lines(entries: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """The digests as ``text`` rows for a text sink, each digest unbroken within one partition.
+    """Each member's entries, with the number of ``copies`` that a row stands for.
 
-    Rows are sorted and streamed, never collected, so a digest may be larger than memory.
+    Repeated lines repeat entries. They are counted before the join and multiplied, so a flood of
+    equal lines costs no more than one.
     """
-    digest = Window.partitionBy(*per, MEMBER).orderBy(*best_first(), "gyo_name")
-    written = F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_PER_ROW)))
-    rows = (
-        entries.withColumn("position", F.row_number().over(digest))
-        .withColumn("written", written)
-        .sortWithinPartitions(*per, MEMBER, "position", "written")
-    )
-    opening = F.when((F.col("position") == 1) & (F.col("written") == 0), _salutation())
-    text = _repeated_entry(F.least(F.col("copies") - F.col("written"), F.lit(COPIES_PER_ROW)))
-    return rows.select(*per, F.concat_ws("", opening, text).alias("text"))
-
-
-def best_jobs(jobs: DataFrame, group: Sequence[str], count: int, shown: Column) -> DataFrame:
-    """Per group of distinct jobs: how many ``jobs`` it has, and ``shown`` of its ``top_jobs``."""
-    first = top_n(jobs, group, best_first(), count).withColumn("shown", shown)
-    lists = first.groupBy(*group).agg(ordered_list("shown", by="rank").alias("top_jobs"))
-    sizes = jobs.groupBy(*group).agg(F.count("*").alias("jobs"))
-    return sizes.join(lists.hint("merge"), list(group))
+    offers = aggregate(postings, [*PLACE, *ENTRY], "count(*) AS lines")
+    matches = fit(standing_patterns(recipients, searches), offers, [*ENTRY, "lines"])
+    return matches.selectExpr(MEMBER, *ENTRY, "weight * lines AS copies")
+
+
+def assemble(entries: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """One row per member and ``per`` group, with the number of ``entries`` and the ``digest``."""
+    body = f"listagg({_repeated_entry('copies')}, chr(10)) WITHIN GROUP (ORDER BY {_ENTRY_ORDER})"
+    return aggregate(entries, [*per, MEMBER], "sum(copies) AS entries", f"{_SALUTATION} || {body} AS digest")
+
+
+@dataclass(frozen=True)
+class Digests:
+    """The finished digests of ``ordinary`` size, and the entries of those too long for memory."""
+
+    per: tuple[str, ...]
+    ordinary: DataFrame
+    long_entries: DataFrame | None
+
+    @classmethod
+    def compose(
+        cls, entries: DataFrame, sizes: Callable[[], DataFrame], per: tuple[str, ...] = ()
+    ) -> "Digests":
+        """``sizes`` gives the ``bytes`` of every digest. It is called only for a large input."""
+        key, long_entries = [*per, MEMBER], None
+        if not is_small(entries):
+            limit = limits.DIGEST_BYTES.of(entries.sparkSession)
+            long = materialize(sizes().where(f"bytes > {limit}").select(*key))
+            if not long.isEmpty():
+                entries, long_entries = (lookup(entries, long, key, how) for how in ("anti", "semi"))
+        return cls(per, materialize(assemble(entries, per)), long_entries)
+
+    def rows(self) -> DataFrame:
+        """The result of :func:`assemble`, for which even a long digest must fit in one value."""
+        if self.long_entries is None:
+            return self.ordinary
+        return self.ordinary.union(assemble(self.long_entries, self.per))
+
+    def text(self) -> DataFrame:
+        """``text`` rows for a text sink, each digest unbroken within one partition.
+
+        A long digest is sorted and streamed, never collected, so it may be larger than memory.
+        """
+        lines = self.ordinary.selectExpr(*self.per, MEMBER, "digest AS text")
+        if self.long_entries is not None:
+            lines = union_all(lines, self._long_lines())
+            lines = lines.sortWithinPartitions(*self.per, MEMBER, "position", "written")
+        return lines.select(*self.per, "text")
+
+    def _long_lines(self) -> DataFrame:
+        digest = f"PARTITION BY {', '.join([*self.per, MEMBER])} ORDER BY {_ENTRY_ORDER}"
+        numbered = self.long_entries.selectExpr("*", f"sum(1) OVER ({digest} ROWS UNBOUNDED PRECEDING) AS position")
+        rows = numbered.selectExpr("*", f"explode(sequence(0L, copies - 1, {COPIES_PER_ROW})) AS written")
+        opening = f"if(position = 1 AND written = 0, {_SALUTATION}, '')"
+        text = _repeated_entry(f"least(copies - written, {COPIES_PER_ROW})")
+        return rows.selectExpr(*self.per, MEMBER, "position", "written", f"{opening} || {text} AS text")
+
+
+def best_jobs(jobs: DataFrame, group: Sequence[str], count: int, shown: str = JOB) -> DataFrame:
+    """Per group of distinct jobs, the expression ``shown`` for each of its ``top_jobs``."""
+    first = top_n(jobs, group, BEST_FIRST, count)
+    return aggregate(first, group, f"{ordered_list(shown, by='rank')} AS top_jobs")
+
+
+def count_and_best_jobs(jobs: DataFrame, group: Sequence[str], count: int, shown: str = JOB) -> DataFrame:
+    """:func:`best_jobs`, with the number of all the group's ``jobs``."""
+    sizes = aggregate(jobs, group, "count(*) AS jobs")
+    return sizes.join(best_jobs(jobs, group, count, shown).hint("merge"), list(group))
 
 
 def capped_mails(
     recipients: DataFrame, searches: DataFrame, postings: DataFrame, max_jobs: int = 20
 ) -> DataFrame:
     """One mail per member and usable address, with the best of their distinct current jobs."""
-    addresses = recipients.where(F.col("mail").contains("@")).select(MEMBER, "mail").distinct()
+    addresses = recipients.where("contains(mail, '@')").select(MEMBER, "mail").distinct()
     matches = fit(standing_patterns(addresses, searches), current_jobs(postings), ENTRY)
-    lists = best_jobs(matches.select(MEMBER, *ENTRY).distinct(), [MEMBER], max_jobs, entry_text())
-    return lookup(addresses, lists, [MEMBER]).select(
-        MEMBER, "mail", "jobs", F.array_join("top_jobs", "\n").alias("body")
-    )
+    lists = count_and_best_jobs(matches.select(MEMBER, *ENTRY).distinct(), [MEMBER], max_jobs, ENTRY_TEXT)
+    mails = lookup(addresses, lists.hint("merge"), [MEMBER])
+    return mails.selectExpr(MEMBER, "mail", "jobs", "array_join(top_jobs, chr(10)) AS body")
 
 
 def first_sendings(recipients: DataFrame, searches: DataFrame, postings: DataFrame) -> DataFrame:
@@ -97,24 +119,16 @@ def first_sendings(recipients: DataFrame, searches: DataFrame, postings: DataFra
 
     A line reaches a recipient through a fitting search that was saved by the time it was posted.
     """
-    dated = postings.where(F.col("posted_at").isNotNull()).groupBy(JOB, *PLACE, "posted_at")
-    lines = dated.agg(F.min(F.struct("line_id", "kyubo_sort", "gyo_name")).alias("line"))
-    matches = fit(standing_patterns(recipients, searches), lines, [JOB, "posted_at", "line"])
-    reaching = matches.where(F.isnull("saved_at") | (F.col("saved_at") <= F.col("posted_at")))
-    first = reaching.groupBy(MEMBER, JOB).agg(F.min(F.struct("posted_at", "line")).alias("first"))
-    return first.select(
-        utc_day("first.posted_at").alias("mail_date"),
-        MEMBER,
-        "first.line.kyubo_sort",
-        JOB,
-        "first.line.gyo_name",
+    dated = postings.where("posted_at IS NOT NULL")
+    first_line = "min(struct(posted_at, line_id, kyubo_sort, gyo_name)) AS line"
+    lines = aggregate(dated, [JOB, *PLACE, "posted_at"], first_line)
+    matches = fit(standing_patterns(recipients, searches), lines, [JOB, "line"])
+    reaching = matches.where("saved_at IS NULL OR saved_at <= line.posted_at")
+    return aggregate(reaching, [MEMBER, JOB], "min(line) AS line").selectExpr(
+        f"{utc_day('line.posted_at')} AS mail_date", MEMBER, "line.kyubo_sort", JOB, "line.gyo_name"
     )
 
 
-def _salutation() -> Column:
-    return F.concat(F.col(MEMBER).cast("string"), F.lit(","))
-
-
-def _repeated_entry(copies: Column) -> Column:
-    further = F.repeat(F.concat(F.lit("\n"), entry_text()), (copies - 1).cast("int"))
-    return F.concat(entry_text(), further)
+def _repeated_entry(copies: str) -> str:
+    further = f"repeat(chr(10) || {ENTRY_TEXT}, int({copies} - 1))"
+    return f"if({copies} = 1, {ENTRY_TEXT}, {ENTRY_TEXT} || {further})"

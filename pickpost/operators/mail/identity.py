@@ -1,8 +1,8 @@
 """Finding the member numbers that belong to one person."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from pickpost.functions.frames import aggregate
 from pickpost.functions.text import ascii_lower
 from pickpost.operators.components import connected_components
 from pickpost.operators.joins import lookup
@@ -16,9 +16,9 @@ def identity_groups(recipients: DataFrame) -> DataFrame:
     nobody. The holders of an address are linked to the first of them, not to each other, so a
     widely shared address gives one link per holder.
     """
-    address = ascii_lower(F.trim("mail")).alias("address")
-    holders = recipients.where(F.col("mail").contains("@")).select(address, F.col(MEMBER).alias("a"))
-    shared = holders.groupBy("address").agg(F.min("a").alias("b"), F.max("a").alias("last"))
-    links = lookup(holders, shared.where("b != last"), ["address"]).select("a", "b")
-    members = recipients.select(F.col(MEMBER).alias("node")).distinct()
-    return connected_components(members, links).toDF(MEMBER, "group_id", "group_size")
+    usable = recipients.where("contains(mail, '@')")
+    holders = usable.selectExpr(f"{ascii_lower('trim(mail)')} AS address", f"{MEMBER} AS a")
+    shared = aggregate(holders, ["address"], "min(a) AS b", "max(a) AS last").where("b != last")
+    members = recipients.selectExpr(f"{MEMBER} AS node").distinct()
+    groups = connected_components(members, lookup(holders, shared, ["address"]))
+    return groups.toDF(MEMBER, "group_id", "group_size")

@@ -3,16 +3,21 @@
 A search fits a posting if the region is equal and each of the three finer codes is equal or a
 wildcard in the search. Joining on the region and filtering would compare every search of a
 region with every posting in it. Instead each posting is listed under the at most eight search
-*patterns* that fit it and joined on the whole pattern, so only real matches are ever formed.
+*patterns* that fit it and joined on the pattern, so only real matches are ever formed.
+
+A pattern is the four codes joined by commas. Searches come from comma-separated lines, so their
+codes hold no comma, and two patterns are equal only if all their codes are.
 """
 
 from collections.abc import Sequence
+from itertools import product
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from pickpost.operators.joins import balanced_join, lookup, spread_small
-from pickpost.operators.ranking import greatest_row, running_total
+from pickpost.functions.frames import aggregate, union_all
+from pickpost.operators.joins import balanced_join, hot_key_filter, is_small, lookup
+from pickpost.operators.merges import latest_rows
+from pickpost.operators.ranking import running_total
 from pickpost.sources.mail import JOB, MEMBER, PLACE, SEARCH_FIELDS
 
 # The code that means "any" in a search, and the prefix of search fields next to posting fields.
@@ -20,101 +25,106 @@ WILDCARD = "null"
 SEARCH_PREFIX = "ms_"
 
 REGION, *FINER_CODES = PLACE
-PATTERN = tuple(SEARCH_PREFIX + code for code in PLACE)
 
+# The order of jobs in every list. The sort key is text, so "9" comes before "10".
+BEST_FIRST = ("kyubo_sort DESC", JOB)
 
-def best_first() -> list[Column]:
-    """The order of jobs in every list. The sort key is text, so ``9`` comes before ``10``."""
-    return [F.desc("kyubo_sort"), F.asc(JOB)]
+# The latest line of a job counts. A line without a time is the oldest.
+POSTING_VERSION = ("posted_at", "line_id")
 
+# What a match adds to a digest.
+ENTRY_TEXT = f"concat({JOB}, ' ', gyo_name)"
 
-def prefix_searches(searches: DataFrame) -> DataFrame:
-    """Rename a search's own fields so that they can stand beside a posting's."""
-    return searches.withColumnsRenamed({name: SEARCH_PREFIX + name for name in SEARCH_FIELDS[1:]})
+_ANY = f"'{WILDCARD}'"
 
 
-def with_fitting_patterns(placed: DataFrame) -> DataFrame:
-    """Repeat each row for every distinct pattern that fits its place."""
-    rows = placed.withColumn(SEARCH_PREFIX + REGION, F.col(REGION))
-    for code in FINER_CODES:
-        wildcard = F.lit(WILDCARD)
-        options = F.when(F.col(code) == wildcard, F.array(code)).otherwise(F.array(code, wildcard))
-        rows = rows.withColumn(SEARCH_PREFIX + code, F.explode(options))
-    return rows
+def pattern_of(*codes: str) -> str:
+    return " || ',' || ".join(codes)
 
 
-def with_widenings(patterns: DataFrame) -> DataFrame:
-    """Repeat each row for ``step`` 0 to 3, with that many of its finest codes made wildcards."""
-    rows = patterns.withColumn("step", F.explode(F.lit(list(range(len(PATTERN))))))
-    return rows.withColumns(
-        {
-            code: F.when(F.col("step") >= step, WILDCARD).otherwise(F.col(code))
-            for step, code in enumerate(reversed(PATTERN[1:]), start=1)
-        }
-    )
+def with_pattern(searches: DataFrame, *keep: str) -> DataFrame:
+    """The ``keep`` columns of each search, with its ``pattern``."""
+    return searches.selectExpr(*keep, f"{pattern_of(*PLACE)} AS pattern")
 
 
-def fit(patterns: DataFrame, postings: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Pair rows that hold a pattern with the ``keep`` columns of every posting it fits."""
-    listed = with_fitting_patterns(postings).select(*PATTERN, *keep)
+def with_fitting_patterns(placed: DataFrame, *keep: str) -> DataFrame:
+    """The ``keep`` columns of each row, once for every distinct ``pattern`` that fits its place.
+
+    The bits of ``wildcards`` tell which finer codes the pattern leaves open.
+    """
+    choices = [(f"if({code} = {_ANY}, NULL, {code})", _ANY) for code in FINER_CODES]
+    patterns = ", ".join(pattern_of(REGION, *codes) for codes in product(*choices))
+    listed = placed.selectExpr(*keep, f"posexplode(array({patterns})) AS (wildcards, pattern)")
     # Spark's size estimate misses the eightfold listing, so it must not choose a broadcast.
-    return balanced_join(patterns, listed.hint("merge"), PATTERN)
+    return listed.where("pattern IS NOT NULL").hint("merge")
 
 
-def standing_patterns(recipients: DataFrame, searches: DataFrame) -> DataFrame:
-    """Each recipient's distinct patterns, with the earliest ``saved_at``; null is earliest."""
-    earliest = F.when(F.count_if(F.isnull("saved_at")) == 0, F.min("saved_at"))
-    patterns = prefix_searches(searches).groupBy(MEMBER, *PATTERN).agg(earliest.alias("saved_at"))
-    return lookup(patterns, recipients.select(MEMBER).distinct(), [MEMBER])
+def with_widenings(searches: DataFrame, *keep: str) -> DataFrame:
+    """Each search for ``step`` 0 to 3, with a ``pattern`` that leaves that many finest codes open."""
+    widened = [pattern_of(*PLACE[: len(PLACE) - step], *[_ANY] * step) for step in range(len(PLACE))]
+    return searches.selectExpr(*keep, f"posexplode(array({', '.join(widened)})) AS (step, pattern)")
+
+
+def fit(patterns: DataFrame, postings: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Pair rows that hold a ``pattern`` with the ``keep`` columns of every posting it fits."""
+    return balanced_join(patterns, with_fitting_patterns(postings, *keep), ["pattern"])
 
 
-def weighted_patterns(recipients: DataFrame, searches: DataFrame) -> DataFrame:
-    """Each member's distinct patterns, with the ``weight`` of entries that one posting causes.
+def standing_patterns(recipients: DataFrame, searches: DataFrame) -> DataFrame:
+    """Each recipient's distinct patterns, with the earliest ``saved_at``; null is earliest.
 
-    That is the member's recipient lines times their search lines with the pattern.
+    ``weight`` is the number of entries that one fitting posting causes: the member's recipient
+    lines times their search lines with the pattern.
     """
-    subscriptions = recipients.groupBy(MEMBER).agg(F.count("*").alias("subscriptions"))
-    patterns = prefix_searches(searches).groupBy(MEMBER, *PATTERN).count()
-    weight = F.col("count") * F.coalesce("subscriptions", F.lit(0))
-    return lookup(patterns, subscriptions, [MEMBER], "left").select(
-        MEMBER, *PATTERN, weight.alias("weight")
+    patterns = aggregate(
+        with_pattern(searches, MEMBER, "saved_at"),
+        [MEMBER, "pattern"],
+        "count(*) AS searches",
+        "if(count(saved_at) = count(*), min(saved_at), NULL) AS saved_at",
     )
+    subscribed = lookup(patterns, aggregate(recipients, [MEMBER], "count(*) AS subscriptions"), [MEMBER])
+    return subscribed.selectExpr(MEMBER, "pattern", "saved_at", "searches * subscriptions AS weight")
 
 
 def current_jobs(postings: DataFrame) -> DataFrame:
-    """The latest line of each job. A line without a time is the oldest; ties go to the later line."""
-    return greatest_row(postings, [JOB], ["posted_at", "line_id"])
+    """The latest line of each job."""
+    return latest_rows(postings, [JOB], POSTING_VERSION)
 
 
 def recipient_searches(recipients: DataFrame, searches: DataFrame) -> DataFrame:
-    """Every recipient line with every search line of the same member."""
+    """Every recipient line with every search line of the same member, the search's fields prefixed."""
+    own = [f"{name} AS {SEARCH_PREFIX}{name}" for name in SEARCH_FIELDS[1:]]
     pairs = balanced_join(
         recipients.withColumnRenamed("line_id", "recipient_line_id"),
-        prefix_searches(searches).drop("saved_at").withColumnRenamed("line_id", "search_line_id"),
+        searches.selectExpr("line_id AS search_line_id", *SEARCH_FIELDS),
         [MEMBER],
     )
-    return pairs.select(
-        "recipient_line_id",
-        "search_line_id",
-        MEMBER,
-        "mail",
-        "mail_management_id",
-        *(SEARCH_PREFIX + name for name in SEARCH_FIELDS[1:]),
-    )
+    return pairs.selectExpr("recipient_line_id", "search_line_id", MEMBER, "mail", "mail_management_id", *own)
 
 
-def match_rows(subscribed: DataFrame, postings: DataFrame) -> DataFrame:
-    """Every row of :func:`recipient_searches` with every posting line that its search fits."""
-    line_ids = ["recipient_line_id", "search_line_id", "posting_line_id"]
-    offer = [JOB, "kyubo_sort", *FINER_CODES, "gyo_name"]
-    lines = postings.withColumnRenamed("line_id", "posting_line_id")
-    matches = fit(subscribed, spread_small(lines, "posting_line_id"), ["posting_line_id", *offer])
-    return matches.select(*line_ids, *subscribed.drop(*line_ids).columns, *offer)
+def digest_sizes(recipients: DataFrame, searches: DataFrame, postings: DataFrame) -> DataFrame:
+    """The ``entries`` and ``bytes`` of every member's digest, counted without listing a match."""
+    listed = with_fitting_patterns(postings, f"octet_length({ENTRY_TEXT}) + 1 AS bytes")
+    supply = aggregate(listed, ["pattern"], "count(*) AS entries", "sum(bytes) AS bytes")
+    found = lookup(with_pattern(searches, MEMBER), supply, ["pattern"])
+    both = union_all(found, recipients.select(MEMBER, "mail"))
+    sizes = [f"sum({name}) * count(mail) AS {name}" for name in ("entries", "bytes")]
+    return aggregate(both, [MEMBER], *sizes).where("entries > 0")
 
 
-def rank_matches(matches: DataFrame) -> DataFrame:
-    """Number each member's matches from 1 in digest order."""
-    order = [*best_first(), "gyo_name", "posting_line_id", "search_line_id", "recipient_line_id"]
-    columns = list(matches.columns)
-    columns.insert(columns.index(MEMBER) + 1, "rank")
-    return running_total(matches, [MEMBER], order, F.lit(1), "rank").select(*columns)
+def ranked_matches(recipients: DataFrame, searches: DataFrame, postings: DataFrame) -> DataFrame:
+    """Every match of a recipient, a search and a posting line, numbered per member in digest order."""
+    line_ids = ["recipient_line_id", "search_line_id", "posting_line_id"]
+    offer = [JOB, "kyubo_sort", *FINER_CODES, "gyo_name"]
+    subscribed = recipient_searches(recipients, searches)
+    pattern = pattern_of(*(SEARCH_PREFIX + code for code in PLACE))
+    matches = fit(
+        subscribed.selectExpr("*", f"{pattern} AS pattern"), postings, ["line_id AS posting_line_id", *offer]
+    )
+    is_hot = None
+    if not is_small(matches):
+        is_hot = hot_key_filter(digest_sizes(recipients, searches, postings), [MEMBER], "entries")
+    order = [*BEST_FIRST, "gyo_name", *reversed(line_ids)]
+    ranked = running_total(matches.drop("pattern", "wildcards"), [MEMBER], order, "1", "rank", is_hot)
+    search = [name for name in subscribed.columns if name not in (*line_ids, MEMBER)]
+    return ranked.select(*line_ids, MEMBER, "rank", *search, *offer)

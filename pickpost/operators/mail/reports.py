@@ -6,18 +6,15 @@ They count per pattern and multiply, instead of listing matches and counting tho
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from pickpost.operators.joins import balanced_join, lookup, union_all
-from pickpost.operators.mail.digests import entry_text
+from pickpost.functions.frames import aggregate, union_all
+from pickpost.operators.joins import balanced_join, lookup
 from pickpost.operators.mail.matching import (
     FINER_CODES,
-    PATTERN,
     REGION,
     WILDCARD,
-    prefix_searches,
-    weighted_patterns,
     with_fitting_patterns,
+    with_pattern,
     with_widenings,
 )
 from pickpost.sources.mail import JOB, MEMBER, PLACE
@@ -37,81 +34,76 @@ def posting_reach(recipients: DataFrame, searches: DataFrame, postings: DataFram
     audience of the job's most popular pattern, its anchor, is taken as a number; only the members
     of its other patterns are listed and checked against the anchor.
     """
-    mailable = recipients.select(MEMBER, F.lit(True).alias("mailable")).distinct()
-    holders = prefix_searches(searches).groupBy(MEMBER, F.struct(*PATTERN).alias("pattern")).count()
+    mailable = recipients.selectExpr(MEMBER, "true AS mailable").distinct()
+    holders = aggregate(with_pattern(searches, MEMBER), [MEMBER, "pattern"], "count(*) AS searches")
     holders = materialize(lookup(holders, mailable, [MEMBER], "left"))
-    audience = [F.count("*").alias("members"), F.count("mailable").alias("recipients")]
-    audiences = holders.groupBy("pattern").agg(F.sum("count").alias("searches"), *audience)
+    audience = ["count(*) AS members", "count(mailable) AS recipients"]
+    audiences = aggregate(holders, ["pattern"], "sum(searches) AS searches", *audience)
 
-    listed = with_fitting_patterns(postings).select(JOB, F.struct(*PATTERN).alias("pattern"))
-    reached = materialize(lookup(listed, audiences, ["pattern"]).distinct())
-    largest = F.max(F.struct("members", "recipients", F.col("pattern").alias("anchor")))
-    anchors = reached.groupBy(JOB).agg(F.sum("searches").alias("searches"), largest.alias("largest"))
+    reached = materialize(lookup(with_fitting_patterns(postings, JOB), audiences, ["pattern"]).distinct())
+    largest = "max(struct(members, recipients, pattern AS anchor)) AS largest"
+    anchors = aggregate(reached, [JOB], "sum(searches) AS searches", largest)
     anchors = anchors.select(JOB, "searches", "largest.*")
 
     others = lookup(reached.select(JOB, "pattern"), anchors.select(JOB, "anchor"), [JOB])
-    others = balanced_join(others.where("pattern != anchor"), holders.drop("count"), ["pattern"])
-    in_anchor = holders.select(MEMBER, F.col("pattern").alias("anchor"))
+    others = balanced_join(others.where("pattern != anchor"), holders.drop("searches"), ["pattern"])
+    in_anchor = holders.selectExpr(MEMBER, "pattern AS anchor")
     extra = others.join(in_anchor, [MEMBER, "anchor"], "left_anti").select(JOB, MEMBER, "mailable")
 
-    parts = union_all(postings.select(JOB), anchors, extra.distinct().groupBy(JOB).agg(*audience))
-    totals = [F.sum(name).alias(name) for name in ("searches", "members", "recipients")]
-    return parts.groupBy(JOB).agg(*totals).fillna(0)
+    parts = union_all(postings.select(JOB), anchors, aggregate(extra.distinct(), [JOB], *audience))
+    totals = [f"coalesce(sum({name}), 0) AS {name}" for name in ("searches", "members", "recipients")]
+    return aggregate(parts, [JOB], *totals)
 
 
 def search_hit_counts(searches: DataFrame, postings: DataFrame) -> DataFrame:
     """Distinct jobs per search line, and the least widening of the search that finds any."""
-    lines = prefix_searches(searches).withColumn("saved", F.struct(*PATTERN))
-    supply = with_fitting_patterns(postings).groupBy(*PATTERN).agg(F.countDistinct(JOB).alias("jobs"))
-    widened = with_widenings(lines.select("saved").distinct().select("saved", "saved.*"))
-    hits = lookup(widened, supply, PATTERN).groupBy("saved")
-    least = hits.agg(F.min("step").alias("widen_step"), F.min_by("jobs", "step").alias("found"))
-    return lookup(lines, least, ["saved"], "left").select(
-        F.col("line_id").alias("search_line_id"),
+    supply = aggregate(with_fitting_patterns(postings, JOB), ["pattern"], f"count(DISTINCT {JOB}) AS jobs")
+    saved = with_pattern(searches.select(*PLACE).distinct(), *PLACE)
+    hits = lookup(with_widenings(saved, "pattern AS saved"), supply, ["pattern"])
+    least = aggregate(hits, ["saved"], "min(step) AS widen_step", "min_by(jobs, step) AS found")
+    lines = with_pattern(searches, "line_id", MEMBER)
+    return lookup(lines, least.withColumnRenamed("saved", "pattern"), ["pattern"], "left").selectExpr(
+        "line_id AS search_line_id",
         MEMBER,
-        F.when(F.col("widen_step") == 0, F.col("found")).otherwise(0).alias("jobs"),
+        "if(widen_step = 0, found, 0) AS jobs",
         "widen_step",
-        F.coalesce("found", F.lit(0)).alias("widened_jobs"),
+        "coalesce(found, 0) AS widened_jobs",
     )
 
 
 def member_mail_status(recipients: DataFrame, searches: DataFrame, postings: DataFrame) -> DataFrame:
     """For every member in either file, the first reason why they get no digest, or ``mailed``."""
-    supplied = with_fitting_patterns(postings).select(*PATTERN, F.lit(True).alias("fits"))
-    regions = postings.select(F.col(REGION).alias(PATTERN[0]), F.lit(True).alias("in_region"))
-    lines = lookup(prefix_searches(searches), supplied.distinct(), PATTERN, "left")
-    lines = lookup(lines, regions.distinct(), PATTERN[:1], "left")
-    facts = union_all(
-        recipients.select(MEMBER, F.lit(True).alias("subscriptions")),
-        lines.select(MEMBER, F.lit(True).alias("searches"), "in_region", "fits"),
-    )
-    counts = facts.groupBy(MEMBER).agg(*(F.count(name).alias(name) for name in facts.columns[1:]))
-    status = (
-        F.when(F.col("subscriptions") == 0, "not_recipient")
-        .when(F.col("searches") == 0, "no_search")
-        .when(F.col("in_region") == 0, "no_posting_in_region")
-        .when(F.col("fits") == 0, "no_match")
-        .otherwise("mailed")
-    )
-    return counts.select(MEMBER, "subscriptions", "searches", status.alias("status"))
+    supplied = with_fitting_patterns(postings).distinct()
+    regions = postings.selectExpr(REGION, "true AS in_region").distinct()
+    lines = lookup(with_pattern(searches, MEMBER, REGION), regions, [REGION], "left")
+    lines = lookup(lines, supplied, ["pattern"], "left")
+    status = """CASE
+        WHEN count(mail) = 0 THEN 'not_recipient'
+        WHEN count(pattern) = 0 THEN 'no_search'
+        WHEN count(in_region) = 0 THEN 'no_posting_in_region'
+        WHEN count(wildcards) = 0 THEN 'no_match'
+        ELSE 'mailed' END AS status"""
+    facts = union_all(recipients.select(MEMBER, "mail"), lines)
+    return aggregate(facts, [MEMBER], "count(mail) AS subscriptions", "count(pattern) AS searches", status)
 
 
 def redundant_searches(searches: DataFrame) -> DataFrame:
     """Search lines that a wider or an earlier equal search of the same member covers.
 
     ``covered_by`` is the first covering line that is not itself redundant. A search can only be
-    covered by the patterns that would fit it as a place, so it looks those up and is never
-    compared with the member's other searches.
+    covered by the at most eight patterns that would fit it as a place, so it looks those up and
+    is never compared with the member's other searches. Whatever covers one of them is among them.
     """
     search = [MEMBER, *PLACE]
-    distinct = materialize(searches.groupBy(*search).agg(F.min("line_id").alias("first_line")))
-    wider = prefix_searches(distinct).withColumnRenamed("first_line", "cover")
-    covers = with_fitting_patterns(distinct).join(wider, [MEMBER, *PATTERN])
-    covered = covers.where("cover != first_line").select(F.col("first_line").alias("cover"))
-    needed = covers.join(covered, "cover", "left_anti")
-    best = needed.groupBy(*search).agg(F.min("cover").alias("covered_by"))
+    distinct = aggregate(searches, search, "min(line_id) AS first_line")
+    held = with_pattern(distinct, MEMBER, "first_line")
+    covers = with_fitting_patterns(distinct, *search).join(held, [MEMBER, "pattern"])
+    listed = aggregate(covers, search, "collect_list(struct(wildcards, first_line)) AS covers")
+    is_wider = "other.wildcards != one.wildcards AND other.wildcards & one.wildcards = one.wildcards"
+    widest = f"filter(covers, one -> NOT exists(covers, other -> {is_wider}))"
+    best = listed.selectExpr(*search, f"array_min({widest}.first_line) AS covered_by")
     redundant = lookup(searches, best, search).where("line_id != covered_by")
-    return redundant.select(F.col("line_id").alias("search_line_id"), MEMBER, "covered_by")
+    return redundant.selectExpr("line_id AS search_line_id", MEMBER, "covered_by")
 
 
 def area_supply_demand(searches: DataFrame, postings: DataFrame) -> DataFrame:
@@ -119,58 +111,41 @@ def area_supply_demand(searches: DataFrame, postings: DataFrame) -> DataFrame:
 
     A search counts down to the level above its first wildcard.
     """
-    first_wildcard = F.nullif(F.array_position(F.array(*FINER_CODES), WILDCARD), F.lit(0))
+    depth = f"int(array_position(array({', '.join(FINER_CODES)}, '{WILDCARD}'), '{WILDCARD}'))"
     lines = union_all(
-        postings.select(*PLACE, JOB),
-        searches.select(*PLACE, MEMBER, first_wildcard.cast("int").alias("depth")),
-    )
-    levels = F.sequence(F.lit(0), F.coalesce("depth", F.lit(len(PLACE))))
-    places = lines.withColumn("level", F.explode(levels)).withColumns(
-        {
-            code: F.when(F.col("level") >= level, F.col(code)).otherwise(ROLLED_UP)
-            for level, code in enumerate(PLACE, start=1)
-        }
+        postings.selectExpr(*PLACE, JOB, f"explode(sequence(0, {len(PLACE)})) AS level"),
+        searches.selectExpr(*PLACE, MEMBER, f"explode(sequence(0, {depth})) AS level"),
     )
-    parties = places.groupBy("level", *PLACE, JOB, MEMBER).agg(F.count(MEMBER).alias("lines"))
-    counts = parties.groupBy("level", *PLACE).agg(
-        F.count(JOB).alias("jobs"),
-        F.sum("lines").alias("searches"),
-        F.count(MEMBER).alias("members"),
+    codes = [f"if(level > {above}, {code}, '{ROLLED_UP}') AS {code}" for above, code in enumerate(PLACE)]
+    places = lines.selectExpr("level", *codes, JOB, MEMBER)
+    return aggregate(
+        aggregate(places, places.columns, f"count({MEMBER}) AS lines"),
+        ["level", *PLACE],
+        f"count({JOB}) AS jobs",
+        "sum(lines) AS searches",
+        f"count({MEMBER}) AS members",
+        f"try_divide(count({MEMBER}), count({JOB})) AS members_per_job",
     )
-    return counts.withColumn("members_per_job", F.try_divide("members", "jobs"))
 
 
 def match_funnel(recipients: DataFrame, searches: DataFrame, postings: DataFrame) -> DataFrame:
     """Per searched region, the digest entries that are left after each area code is checked."""
-    demand = weighted_patterns(recipients, searches).groupBy(*PATTERN)
-    demand = with_widenings(demand.agg(F.sum("weight").alias("weight")))
-    supply = with_fitting_patterns(postings).groupBy(*PATTERN).count()
-    entries = F.col("weight") * F.coalesce("count", F.lit(0))
+    subscriptions = aggregate(recipients, [MEMBER], "count(*) AS subscriptions")
+    demand = aggregate(lookup(searches, subscriptions, [MEMBER], "left"), PLACE, "sum(subscriptions) AS weight")
+    supply = aggregate(with_fitting_patterns(postings), ["pattern"], "count(*) AS lines")
+    matched = lookup(with_widenings(demand, REGION, "weight"), supply, ["pattern"], "left")
     stages = [
-        F.sum(F.when(F.col("step") == step, entries)).alias(stage)
+        f"coalesce(sum(weight * lines) FILTER (WHERE step = {step}), 0) AS {stage}"
         for stage, step in FUNNEL_STAGES.items()
     ]
-    matched = lookup(demand, supply, PATTERN, "left")
-    return matched.groupBy(F.col(PATTERN[0]).alias(REGION)).agg(*stages)
-
-
-def digest_sizes(recipients: DataFrame, searches: DataFrame, postings: DataFrame) -> DataFrame:
-    """The ``entries`` and ``bytes`` of every member's digest, without building it."""
-    supply = with_fitting_patterns(postings.withColumn("bytes", F.octet_length(entry_text()) + 1))
-    supply = supply.groupBy(*PATTERN).agg(F.count("*").alias("entries"), F.sum("bytes").alias("bytes"))
-    demand = weighted_patterns(recipients, searches).where(F.col("weight") > 0)
-    sizes = [F.sum(F.col("weight") * F.col(name)).alias(name) for name in ("entries", "bytes")]
-    return lookup(demand, supply, PATTERN).groupBy(MEMBER).agg(*sizes)
-
-
-def digest_size_percentiles(
-    sizes: DataFrame, percentiles: Sequence[int] = (50, 90, 95, 99)
-) -> DataFrame:
-    """Percentiles of :func:`digest_sizes` from mergeable sketches, within 0.01% in rank."""
-    measures = sizes.unpivot(MEMBER, ["entries", "bytes"], "measure", "size").groupBy("measure")
-    estimates = F.percentile_approx("size", [percentile / 100 for percentile in percentiles], 10_000)
-    summary = measures.agg(F.count("*").alias("members"), estimates.alias("estimate"))
-    rows = summary.withColumn("percentile", F.lit(list(percentiles))).select(
-        "measure", "members", F.inline(F.arrays_zip("percentile", "estimate"))
-    )
-    return rows.select("measure", "percentile", "members", "estimate")
+    return aggregate(matched, [REGION], *stages)
+
+
+def digest_size_percentiles(sizes: DataFrame, percentiles: Sequence[int] = (50, 90, 95, 99)) -> DataFrame:
+    """Percentiles of the digests' ``entries`` and ``bytes`` from mergeable sketches, within 0.01% in rank."""
+    measures = sizes.unpivot(MEMBER, ["entries", "bytes"], "measure", "size")
+    shares = ", ".join(f"{percentile} / 100" for percentile in percentiles)
+    estimates = f"percentile_approx(size, array({shares}), 10000) AS estimates"
+    summary = aggregate(measures, ["measure"], "count(*) AS members", estimates)
+    pairs = f"inline(arrays_zip(array({', '.join(map(str, percentiles))}), estimates)) AS (percentile, estimate)"
+    return summary.selectExpr("*", pairs).select("measure", "percentile", "members", "estimate")

@@ -1,21 +1,46 @@
 """A matrix with one row per catalogue item, such as the correlation model."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pickpost import limits
-from pickpost.functions.blocks import densify, from_lists, row_blocks, to_lists
-from pickpost.operators.joins import lookup
-from pickpost.operators.matrix.panels import Panels
+from pickpost.functions.blocks import BLOCK_CELLS, from_lists, multiply, row_blocks, to_lists, unpack
+from pickpost.functions.frames import aggregate
+from pickpost.operators.matrix.panels import ModelPanels, WholeModel
 from pickpost.storage.scratch import materialize
 
-# Takes a block of rows, the first item of a panel, and the panel with one column per item.
-BlockKernel = Callable[[pa.RecordBatch, int, np.ndarray], pa.RecordBatch]
+
+class Block(NamedTuple):
+    """Some ``rows`` inside a task, and a ``panel`` with one column per item from ``first`` on."""
+
+    rows: pa.RecordBatch
+    first: int
+    panel: np.ndarray
+
+    @property
+    def items(self) -> np.ndarray:
+        return np.arange(self.first, self.first + self.panel.shape[1], dtype=np.int32)
+
+    def scores(self) -> np.ndarray:
+        """The product of the rows' ``entries`` with the panel."""
+        return multiply(self.rows["entries"], self.panel)
+
+    def holds(self, column: str = "entries") -> np.ndarray:
+        """Which of the panel's items each row has an entry for."""
+        rows, items, _ = unpack(self.rows[column])
+        mask = np.zeros((len(self.rows), self.panel.shape[1]), bool)
+        inside = (items >= self.first) & (items < self.first + mask.shape[1])
+        mask[rows[inside], items[inside] - self.first] = True
+        return mask
+
+
+# Takes blocks that share one panel.
+BlockKernel = Callable[[Iterator[Block]], Iterator[pa.RecordBatch]]
 
 
 class ItemMatrix:
@@ -26,47 +51,40 @@ class ItemMatrix:
         self.size = size
         self.width = size if width is None else width
         self._height = max(1, limits.PANEL_CELLS.of(cells.sparkSession) // max(1, self.width))
-        panel = F.floor(F.col("i") / self._height).cast("int")
-        self._panels = Panels(self.cells.withColumn("panel", panel), -(-size // self._height))
 
     @classmethod
     def symmetric(cls, upper: DataFrame, size: int) -> "ItemMatrix":
         """Build from the cells with ``i <= j``."""
-        i, j = F.col("i"), F.col("j")
-        ends = F.explode(F.when(i == j, F.array(i)).otherwise(F.array(i, j)))
-        both = upper.select(ends.alias("end"), (i + j).alias("ends"), "value")
-        other = F.col("ends") - F.col("end")
-        return cls(both.select(F.col("end").alias("i"), other.alias("j"), "value"), size)
+        mirrored = "if(i = j, array(struct(i, j)), array(struct(i, j), struct(j AS i, i AS j)))"
+        return cls(upper.selectExpr(f"inline({mirrored})", "value"), size)
 
     @property
     def is_split(self) -> bool:
         """Whether the matrix is too large for one task, so that kernels see a part at a time."""
-        return self._panels.count > 1
+        return self.size > self._height
 
     def prepare(self) -> None:
         """Compute the matrix now, so that it outlives the scratch scope of its first use."""
-        _ = self._panels.shipment
-
-    def materialized(self) -> "ItemMatrix":
-        return ItemMatrix(materialize(self.cells), self.size, self.width)
-
-    def join_to(self, rows: DataFrame) -> DataFrame:
-        """Add the ``value`` of the cell that each row names by ``i`` and ``j``."""
-        if self.is_split:
-            return lookup(rows, self.cells, ["i", "j"])
-        return rows.join(F.broadcast(self.cells), ["i", "j"])
-
-    def apply(self, rows: DataFrame, kernel: BlockKernel, schema: str) -> DataFrame:
-        """Run the kernel on every block of rows with every panel of the matrix."""
+        _ = self._shipment
+
+    def apply(
+        self,
+        rows: DataFrame,
+        kernel: BlockKernel,
+        schema: str,
+        order: Sequence[str] = (),
+        block_cells: int = BLOCK_CELLS,
+    ) -> DataFrame:
+        """Run the kernel on all rows with every panel of the matrix."""
         size, width, height = self.size, self.width, self._height
 
         def task(batches: Iterable[pa.RecordBatch], number: int, cells: pa.Table) -> Iterator:
             first = number * height
             panel = _transposed(cells, first, min(height, size - first), width)
-            for block in row_blocks(batches, max(panel.shape)):
-                yield kernel(block, first, panel)
+            blocks = row_blocks(batches, max(panel.shape), block_cells)
+            return kernel(Block(block, first, panel) for block in blocks)
 
-        return self._panels.apply(rows, task, schema)
+        return self._shipment.apply(rows, task, schema, order)
 
     def times(self, columns: np.ndarray) -> np.ndarray:
         """The product with a few dense columns, for iterative solvers."""
@@ -85,20 +103,19 @@ class ItemMatrix:
         product[rows["i"].to_numpy()] = from_lists(rows["sums"], columns.shape[1])
         return product
 
+    @cached_property
+    def _shipment(self) -> WholeModel | ModelPanels:
+        if self.is_split:
+            return ModelPanels(self.cells, f"int(i DIV {self._height})", -(-self.size // self._height))
+        return WholeModel(self.cells.sparkSession, self.cells.toArrow())
+
     @cached_property
     def _dense(self) -> np.ndarray:
-        return _transposed(self._panels.only, 0, self.size, self.width).T
+        return _transposed(self._shipment.table, 0, self.size, self.width).T
 
     @cached_property
     def _rows(self) -> DataFrame:
-        entries = F.collect_list(F.struct("j", "value")).alias("entries")
-        return materialize(self.cells.groupBy("i").agg(entries))
-
-
-def multiply(vectors: pa.Array, panel: np.ndarray) -> np.ndarray:
-    """The product of a column of sparse vectors with a dense panel."""
-    positions, values = densify(vectors)
-    return values @ panel[positions]
+        return materialize(aggregate(self.cells, ["i"], "collect_list(struct(j, value)) AS entries"))
 
 
 def _transposed(cells: pa.Table, first: int, height: int, width: int) -> np.ndarray:

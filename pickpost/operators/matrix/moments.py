@@ -1,57 +1,60 @@
-"""Per-item statistics over all users, computed from the non-zero ratings alone."""
+"""Per-item statistics over all users, computed from the non-zero ratings alone.
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+An item's *spread* is the sum of squared distances from its mean, with everybody else's rating
+counted as 0, and its *scale* is 1 over the root of that. Both are exactly 0 for a constant item,
+which is told by its extremes and not by a tolerance.
+"""
 
+from dataclasses import dataclass
 
-def summarize(value: str) -> list[Column]:
+import numpy as np
+
+
+def summarize(rating: str) -> list[str]:
     """Aggregates of one item's non-zero ratings; ``scatter`` is taken around their own mean."""
-    rating = F.col(value)
     return [
-        F.count(rating).alias("raters"),
-        F.sum(rating).alias("total"),
-        F.sum(rating * rating).alias("total_sq"),
-        (F.var_pop(rating) * F.count(rating)).alias("scatter"),
-        F.min(rating).alias("low"),
-        F.max(rating).alias("high"),
+        f"count({rating}) AS raters",
+        f"coalesce(sum({rating}), 0) AS total",
+        f"coalesce(sum({rating} * {rating}), 0) AS total_sq",
+        f"if(min({rating}) < max({rating}), var_pop({rating}) * count({rating}), 0) AS scatter",
+        f"coalesce(min({rating}), 0) AS low",
+        f"coalesce(max({rating}), 0) AS high",
     ]
 
 
-def summarize_counts(value: str, count: str) -> list[Column]:
-    """The same aggregates from rows that each stand for ``count`` equal ratings."""
-    rating, copies = F.col(value), F.col(count)
-    raters, total, total_sq = F.sum(copies), F.sum(copies * rating), F.sum(copies * rating * rating)
-    return [
-        raters.alias("raters"),
-        total.alias("total"),
-        total_sq.alias("total_sq"),
-        F.greatest(total_sq - total * total / raters, F.lit(0.0)).alias("scatter"),
-        F.min(rating).alias("low"),
-        F.max(rating).alias("high"),
-    ]
+def spread(users: int | str) -> str:
+    """An expression for the spread, over the columns of :func:`summarize`."""
+    return f"if(raters > 0, scatter + total * total / raters * ({users} - raters) / greatest({users}, 1), 0)"
+
+
+def inverse_root(spreads: np.ndarray) -> np.ndarray:
+    """The scales that belong to the spreads."""
+    return 1 / np.sqrt(np.where(spreads > 0, spreads, np.inf))
 
 
-def over_all_users(summaries: DataFrame, users: int) -> DataFrame:
-    """Add what the summaries amount to once everybody else's rating counts as 0.
+@dataclass(frozen=True)
+class Moments:
+    """The columns of :func:`summarize` for a bounded catalogue, indexed by item number."""
 
-    ``spread`` is the sum of squared distances from the mean and ``scale`` is 1 over its root.
-    Both are exactly 0 for a constant item, which is told by its extremes and not by a tolerance.
-    """
-    raters, total = F.col("raters"), F.col("total")
-    varies = (raters > 0) & ((raters < users) | (F.col("low") < F.col("high")))
-    from_zeros = total * total / raters * (users - raters) / max(users, 1)
-    spread = F.when(varies, F.col("scatter") + from_zeros).otherwise(0.0)
-    scale = F.when(F.col("spread") > 0, 1 / F.sqrt("spread")).otherwise(0.0)
-    return summaries.fillna(0).withColumn("spread", spread).withColumn("scale", scale)
+    users: int
+    raters: np.ndarray
+    total: np.ndarray
+    total_sq: np.ndarray
+    scatter: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
 
+    @property
+    def scale(self) -> np.ndarray:
+        unrated_share = (self.users - self.raters) / max(self.users, 1)
+        return inverse_root(self.scatter + self.total**2 / np.maximum(self.raters, 1) * unrated_share)
 
-def merge_counts(*counts: DataFrame) -> DataFrame:
-    """Add up tables of signed ``count`` values over their other columns, and drop what cancels.
+    @property
+    def common_offset(self) -> np.ndarray:
+        """How far all of an item's ratings lie from 0. Taking it off keeps sums from losing digits."""
+        return np.clip(0, self.low, self.high)
 
-    Ratings that are taken back this way leave no rounding error behind, as a running sum would.
-    """
-    stacked = counts[0]
-    for more in counts[1:]:
-        stacked = stacked.unionByName(more)
-    merged = stacked.groupBy(*stacked.drop("count").columns).agg(F.sum("count").alias("count"))
-    return merged.where(F.col("count") != 0)
+    @property
+    def by_popularity(self) -> np.ndarray:
+        """The items in order of their number of raters, and then of their ids."""
+        return np.argsort(-self.raters, kind="stable")

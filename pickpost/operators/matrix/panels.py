@@ -1,69 +1,80 @@
-"""Bringing a model to every row of a large table, whether or not it fits in one task."""
+"""Two ways to bring a model to every row of a large table: whole, or cut into panels.
 
-from collections.abc import Callable, Iterable, Iterator
-from functools import cached_property
+Both run a kernel so that it sees every row with every part of the model once. With ``order``, the
+rows of each of its calls ascend in those columns.
+"""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from pickpost.functions.columns import bucket, every_bucket
+from pickpost.functions.blocks import runs
+from pickpost.functions.expressions import bucket, every_bucket
+from pickpost.functions.frames import aggregate, union_all
+from pickpost.operators.joins import shuffle_partitions
 from pickpost.storage.scratch import materialize
 
 # Takes batches of rows, the number of a panel and that panel's part of the model.
 Kernel = Callable[[Iterable[pa.RecordBatch], int, pa.Table], Iterator[pa.RecordBatch]]
 
 # Rows that share one shuffled copy of a panel.
-SHARD_ROWS = 16_384
+SHARD_ROWS = 1 << 20
 
 # Lists into which a panel is packed for the shuffle.
 PANEL_CHUNKS = 64
 
 
-class Panels:
-    """A model table whose ``panel`` column cuts it into ``count`` parts of a checked size.
+class WholeModel:
+    """A model that was checked to fit in a task. It is broadcast, and the rows stay where they are."""
+
+    def __init__(self, spark: SparkSession, table: pa.Table):
+        self.table = table
+        self._context = spark.sparkContext
+        self._shared = None
+
+    def apply(self, rows: DataFrame, kernel: Kernel, schema: str, order: Sequence[str] = ()) -> DataFrame:
+        shared = self._shared = self._shared or self._context.broadcast(self.table)
+        ordered = rows.sortWithinPartitions(*order) if order else rows
+        return ordered.mapInArrow(lambda batches: kernel(batches, 0, shared.value), schema)
+
 
-    A single panel is broadcast, and the rows stay where they are. With more panels, shards of
-    the rows meet each panel in a shuffle.
+class ModelPanels:
+    """A model that the ``panel`` expression cuts into ``count`` parts, each of which fits in a task.
+
+    Shards of the rows meet each panel in a shuffle. A task holds the panel and streams the shard.
     """
 
-    def __init__(self, model: DataFrame, count: int):
-        self.model = model
-        self.count = max(1, count)
-
-    @cached_property
-    def only(self) -> pa.Table:
-        """The model itself, if it is a single panel."""
-        if self.count > 1:
-            raise ValueError(f"a model of {self.count} panels cannot be held in one place")
-        return self.model.drop("panel").toArrow()
-
-    def apply(self, rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
-        """Run the kernel so that it sees every row with every panel once."""
-        if self.count == 1:
-            panel = self.shipment
-            return rows.mapInArrow(lambda batches: kernel(batches, 0, panel.value), schema)
-
-        def tile(key: tuple[pa.Scalar, ...], shard: pa.Table, chunks: pa.Table) -> pa.Table:
-            cells = pa.Table.from_struct_array(pc.list_flatten(chunks["cells"]).combine_chunks())
-            batches = shard.drop_columns(["panel", "shard"]).to_batches()
-            results = list(kernel(batches, key[0].as_py(), cells))
-            return pa.Table.from_batches(results) if results else pa.table({})
+    def __init__(self, model: DataFrame, panel: str, count: int):
+        self._count = count
+        self._empty = to_arrow_schema(model.schema).empty_table()
+        cells = model.selectExpr(
+            f"{panel} AS panel", f"{bucket(PANEL_CHUNKS, '*')} AS chunk", "struct(*) AS cell"
+        )
+        self._chunks = materialize(aggregate(cells, ["panel", "chunk"], "collect_list(cell) AS cells"))
+
+    def apply(self, rows: DataFrame, kernel: Kernel, schema: str, order: Sequence[str] = ()) -> DataFrame:
+        count, empty, columns = self._count, self._empty, rows.columns
+
+        def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held = {}
+            for part, pieces in runs(batches, "part"):
+                tile, is_rows = divmod(part, 2)
+                if is_rows:
+                    shard = (piece.select(columns) for piece in pieces)
+                    yield from kernel(shard, tile % count, held.get(tile, empty))
+                else:
+                    cells = pa.concat_arrays([pc.list_flatten(piece["cells"]) for piece in pieces])
+                    held = {tile: pa.Table.from_struct_array(cells)}
 
         shards = rows.count() // SHARD_ROWS + 1
-        sharded = rows.withColumn("shard", bucket(shards, rows.columns[0]))
-        left = sharded.withColumn("panel", every_bucket(self.count)).groupBy("panel", "shard")
-        right = self.shipment.withColumn("shard", every_bucket(shards)).groupBy("panel", "shard")
-        return left.cogroup(right).applyInArrow(tile, schema)
-
-    @cached_property
-    def shipment(self) -> Broadcast | DataFrame:
-        """The model in the form in which it travels to the tasks, made on first use."""
-        if self.count == 1:
-            return self.model.sparkSession.sparkContext.broadcast(self.only)
-        columns = self.model.drop("panel").columns
-        chunks = self.model.groupBy("panel", bucket(PANEL_CHUNKS, *columns))
-        packed = chunks.agg(F.collect_list(F.struct(*columns)).alias("cells"))
-        return materialize(packed.select("panel", "cells"))
+        both = union_all(
+            rows.selectExpr("*", f"{bucket(shards, columns[0])} AS shard", f"{every_bucket(count)} AS panel"),
+            self._chunks.selectExpr("panel", "cells", f"{every_bucket(shards)} AS shard"),
+        )
+        # A tile is one panel and one shard. Its panel sorts just before its rows.
+        parts = both.selectExpr("*", f"2 * (shard * {count}L + panel) + int(cells IS NULL) AS part")
+        tiles = parts.repartition(shuffle_partitions(rows.sparkSession), "panel", "shard")
+        return tiles.sortWithinPartitions("part", *order).mapInArrow(task, schema)

@@ -6,127 +6,114 @@ everybody rated is no hot key. A row cannot outgrow the catalogue, so neither is
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickpost import limits
-from pickpost.functions.blocks import densify, row_blocks
-from pickpost.functions.columns import bucket
+from pickpost.functions.blocks import BLOCK_CELLS, densify, rated, row_blocks, runs
+from pickpost.functions.expressions import bucket
+from pickpost.functions.frames import aggregate
 from pickpost.operators.joins import shuffle_partitions, spread_small
-from pickpost.operators.matrix.moments import over_all_users, summarize
+from pickpost.operators.matrix.moments import Moments, summarize
 from pickpost.sources.catalogue import Catalogue
 from pickpost.storage.scratch import materialize
 
-# Turns a block of users' ratings, given the item numbers of its columns, into the two matrices
-# whose columns are multiplied. Both must be 0 wherever the rating is.
-Factors = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+ENTRIES = "array<struct<item: int, value: double>>"
+
+# Runs in a task on a block of users: the item numbers that it uses, and its ratings of those.
+type PerBlock[Result] = Callable[[np.ndarray, np.ndarray], Result]
+
+# Gives the two matrices whose columns are multiplied. Both must be 0 wherever the rating is.
+type Factors = PerBlock[tuple[np.ndarray, np.ndarray]]
 
 
 class RatingMatrix:
-    """``vectors`` has a ``user_id`` and their non-zero ``entries`` (item, value) in item order."""
+    """``vectors`` has a ``user_id`` and their non-zero ``entries`` (item, value) in item order.
+
+    A new matrix is lazy. Call :meth:`stored` if it will be read more than once.
+    """
 
-    def __init__(self, vectors: DataFrame, catalogue: Catalogue):
+    def __init__(self, vectors: DataFrame, catalogue: Catalogue, width: int | None = None):
         catalogue.require_bounded()
         self.vectors = vectors
         self.catalogue = catalogue
+        self.width = catalogue.size if width is None else width
         self.spark = vectors.sparkSession
 
     @classmethod
-    def of(
-        cls, ratings: DataFrame, catalogue: Catalogue, partitions: int | None = None
-    ) -> "RatingMatrix":
+    def of(cls, ratings: DataFrame, catalogue: Catalogue) -> "RatingMatrix":
         """Build from rows of ``user_id``, ``item_id`` and ``rating``, at most one per pair.
 
         Every user counts, even if all their ratings are 0, null or of unlisted items.
         """
-        numbered = catalogue.locate(ratings.select("user_id", "item_id", "rating"))
-        return cls.pack(numbered.withColumnRenamed("rating", "value"), catalogue, partitions)
+        return cls.pack(catalogue.locate(ratings), catalogue)
 
     @classmethod
-    def pack(
-        cls, cells: DataFrame, catalogue: Catalogue, partitions: int | None = None
-    ) -> "RatingMatrix":
-        """Build from rows of ``user_id``, ``item`` number and ``value``."""
-        catalogue.require_bounded()
-        counts = F.col("item").isNotNull() & (F.col("value") != 0)
-        entries = F.sort_array(F.collect_list(F.when(counts, F.struct("item", "value"))))
-        cells = spread_small(cells.select("user_id", "item", "value"), "user_id")
-        vectors = cells.groupBy("user_id").agg(entries.alias("entries"))
-        if partitions:
-            vectors = vectors.repartition(partitions, "user_id")
-        return cls(materialize(vectors), catalogue)
-
-    @cached_property
-    def users(self) -> int:
-        return self.vectors.count()
-
-    def cells(self) -> DataFrame:
-        """One row of ``user_id``, ``item`` and ``value`` per non-zero rating."""
-        return self.vectors.select("user_id", F.inline("entries"))
-
-    def where(self, keep: Callable[[Column], Column]) -> "RatingMatrix":
-        """Only the ratings that pass, and only the users who have one."""
-        kept = self.vectors.withColumn("entries", F.filter("entries", lambda e: keep(e["value"])))
-        return RatingMatrix(kept.where(F.size("entries") > 0), self.catalogue)
+    def of_positive(cls, ratings: DataFrame, catalogue: Catalogue) -> "RatingMatrix":
+        """Like :meth:`of`, with only the ratings above 0 and only the users who have one."""
+        return cls.pack(catalogue.locate(ratings).where("item IS NOT NULL AND rating > 0"), catalogue)
 
-    @cached_property
-    def _moments(self) -> pa.Table:
-        values = self.cells().unionByName(self.catalogue.items, allowMissingColumns=True)
-        summaries = values.groupBy("item").agg(*summarize("value"))
-        return over_all_users(summaries, self.users).toArrow().sort_by("item")
+    @classmethod
+    def pack(cls, cells: DataFrame, catalogue: Catalogue, value: str = "rating") -> "RatingMatrix":
+        """Build from rows with a ``user_id``, an ``item`` number and an expression for the value."""
+        narrow = spread_small(cells.selectExpr("user_id", "item", f"{value} AS value"), "user_id")
+        entry = "if(item IS NOT NULL AND value != 0, struct(item, value), NULL)"
+        return cls(aggregate(narrow, ["user_id"], f"sort_array(collect_list({entry})) AS entries"), catalogue)
+
+    def stored(self, partitions: int | None = None) -> "RatingMatrix":
+        """The same matrix, computed once into a scratch table."""
+        vectors = self.vectors.repartition(partitions, "user_id") if partitions else self.vectors
+        return RatingMatrix(materialize(vectors), self.catalogue, self.width)
+
+    def with_constant_item(self) -> "RatingMatrix":
+        """Add a last item that everybody rates 1. Its products are the item totals and the user count."""
+        entries = f"array_append(entries, struct({self.width} AS item, 1D AS value)) AS entries"
+        return RatingMatrix(self.vectors.selectExpr("user_id", entries), self.catalogue, self.width + 1)
 
     @cached_property
-    def moments(self) -> DataFrame:
-        """One row per catalogue item, see :mod:`pickpost.operators.matrix.moments`."""
-        return self.spark.createDataFrame(self._moments)
+    def moments(self) -> Moments:
+        cells = self.with_constant_item().vectors.selectExpr("inline(entries)")
+        found = aggregate(cells, ["item"], *summarize("value")).toArrow().to_pandas().set_index("item")
+        per_item = found.reindex(range(self.width), fill_value=0)
+        users = int(found["raters"].get(self.width, 0))
+        return Moments(users, **{name: column.to_numpy() for name, column in per_item.items()})
 
-    def moment(self, name: str) -> np.ndarray:
-        """One column of :attr:`moments`, indexed by item number."""
-        return self._moments[name].to_numpy()
-
-    def map_users(self, compute: Callable, column: str, shared: Any) -> DataFrame:
-        """``vectors`` with one more column, from ``compute(items, ratings, shared)`` per block.
-
-        ``column`` is its name and type. ``shared`` is broadcast: a few numbers per item at most.
-        """
-        width, name = self.catalogue.size, column.split()[0]
-        parameters = self.spark.sparkContext.broadcast(shared)
+    def map_users(self, compute: PerBlock[dict], columns: str) -> DataFrame:
+        """``vectors`` with the further ``columns`` that ``compute`` returns for each block."""
+        width = self.width
 
         def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in row_blocks(batches, width):
-                values = compute(*densify(block["entries"]), parameters.value)
-                yield block.append_column(name, values)
+                added = compute(*densify(block["entries"]))
+                yield pa.record_batch({"user_id": block["user_id"], "entries": block["entries"], **added})
 
-        schema = f"user_id string, entries array<struct<item: int, value: double>>, {column}"
-        return self.vectors.mapInArrow(task, schema)
+        return self.vectors.mapInArrow(task, f"user_id string, entries {ENTRIES}, {columns}")
 
-    def sum_by_item(self, compute: Callable, count: int, shared: Any = None) -> np.ndarray:
-        """Sum ``compute(items, ratings, shared)``, ``count`` numbers per item, over all users."""
-        size = self.catalogue.size
-        parameters = self.spark.sparkContext.broadcast(shared)
+    def sum_by_item(self, compute: PerBlock[np.ndarray], count: int) -> np.ndarray:
+        """Sum what ``compute`` returns, ``count`` numbers for each item of a block, over all blocks."""
+        width = self.width
 
         def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros((size, count))
-            for block in row_blocks(batches, max(size, count)):
+            sums = np.zeros((width, count))
+            for block in row_blocks(batches, max(width, count)):
                 items, ratings = densify(block["entries"])
-                sums[items] += compute(items, ratings, parameters.value)
+                sums[items] += compute(items, ratings)
             filled = np.flatnonzero(sums)
             yield pa.record_batch({"cell": filled, "value": sums.ravel()[filled]})
 
         partial = self.vectors.select("entries").mapInArrow(task, "cell bigint, value double")
-        cells = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-        totals = np.zeros(size * count)
+        cells = aggregate(partial, ["cell"], "sum(value) AS value").toArrow()
+        totals = np.zeros(width * count)
         totals[cells["cell"].to_numpy()] = cells["value"].to_numpy()
-        return totals.reshape(size, count)
+        return totals.reshape(width, count)
 
     def cross_products(self, **measures: Factors) -> DataFrame:
         """For item numbers ``i <= j`` with a common rater, sums of products over all users."""
-        sums = [F.sum(name).alias(name) for name in measures]
-        return self.partial_cross_products(**measures).groupBy("i", "j").agg(*sums)
+        sums = [f"sum({name}) AS {name}" for name in measures]
+        return aggregate(self.partial_cross_products(**measures), ["i", "j"], *sums)
 
     def partial_cross_products(self, **measures: Factors) -> DataFrame:
         """The terms of :meth:`cross_products`: each task's sums over its own users.
@@ -135,53 +122,27 @@ class RatingMatrix:
         sums for all items do not fit in a task, ``i`` is cut into stripes and each user is sent
         to the stripes of their items.
         """
-        size = self.catalogue.size
-        height = max(1, min(size, limits.PANEL_CELLS.of(self.spark) // max(1, size)))
+        width = self.width
+        height = max(1, min(width, limits.PANEL_CELLS.of(self.spark) // max(1, width)))
 
         def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _stripe_products(row_blocks(batches, size), measures, height, size)
+            for stripe, rows in runs(batches, "stripe"):
+                yield _stripe_products(rows, measures, stripe * height, height, width)
 
         schema = ", ".join(["i int", "j int", *(f"{name} double" for name in measures)])
         return self._striped(height).mapInArrow(task, schema)
 
     def _striped(self, height: int) -> DataFrame:
         """``entries`` under each ``stripe`` that they touch, in stripe order within a task."""
-        stripes = -(-self.catalogue.size // height)
-        if stripes <= 1:
-            return self.vectors.select(F.lit(0).alias("stripe"), "entries")
-        touched = F.array_distinct(F.transform("entries", lambda e: F.floor(e["item"] / height)))
-        shard = bucket(shuffle_partitions(self.spark), "user_id")
-        rows = self.vectors.withColumn("stripe", F.explode(touched)).repartition("stripe", shard)
+        if self.width <= height:
+            return self.vectors.selectExpr("0 AS stripe", "entries")
+        touched = f"explode(array_distinct(transform(entries.item, item -> item DIV {height}))) AS stripe"
+        shard = F.expr(bucket(shuffle_partitions(self.spark), "user_id"))
+        rows = self.vectors.selectExpr("*", touched).repartition("stripe", shard)
         return rows.sortWithinPartitions("stripe").select("stripe", "entries")
 
 
-def _stripe_products(
-    blocks: Iterable[pa.RecordBatch], measures: dict[str, Factors], height: int, size: int
-) -> Iterator[pa.RecordBatch]:
-    sums, first = np.zeros((len(measures), height, size)), 0
-
-    def drain() -> pa.RecordBatch:
-        row, j = np.nonzero(np.triu(sums.any(axis=0), first))
-        pairs = {"i": (row + first).astype(np.int32), "j": j.astype(np.int32)}
-        batch = pa.record_batch(pairs | {name: s[row, j] for name, s in zip(measures, sums)})
-        sums.fill(0)
-        return batch
-
-    for block in blocks:
-        runs = np.unique(block["stripe"].to_numpy(), return_index=True, return_counts=True)
-        for stripe, start, length in zip(*runs):
-            if stripe * height != first:
-                yield drain()
-                first = int(stripe) * height
-            items, ratings = densify(block["entries"].slice(start, length))
-            inside = slice(*np.searchsorted(items, [first, first + height]))
-            for total, factors in zip(sums, measures.values()):
-                left, right = factors(items, ratings)
-                total[np.ix_(items[inside] - first, items)] += left[:, inside].T @ right
-    yield drain()
-
-
-def squared(transform: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Factors:
+def squared(transform: PerBlock[np.ndarray]) -> Factors:
     """The measure that multiplies a transformed block with itself."""
 
     def factors(items: np.ndarray, ratings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -191,10 +152,20 @@ def squared(transform: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Factor
     return factors
 
 
-def rated(ratings: np.ndarray) -> np.ndarray:
-    """1 where there is a rating, else 0."""
-    return (ratings != 0).astype(np.float64)
-
-
 DOT = squared(lambda items, ratings: ratings)
 CO_RATERS = squared(lambda items, ratings: rated(ratings))
+
+
+def _stripe_products(
+    batches: Iterable[pa.RecordBatch], measures: dict[str, Callable], first: int, height: int, width: int
+) -> pa.RecordBatch:
+    sums = np.zeros((len(measures), height, width))
+    for block in row_blocks(batches, width, 4 * BLOCK_CELLS):
+        items, ratings = densify(block["entries"])
+        inside = slice(*np.searchsorted(items, [first, first + height]))
+        for total, factors in zip(sums, measures.values()):
+            left, right = factors(items, ratings)
+            total[np.ix_(items[inside] - first, items)] += left[:, inside].T @ right
+    row, j = np.nonzero(np.triu(sums.any(axis=0), first))
+    pairs = {"i": (row + first).astype(np.int32), "j": j.astype(np.int32)}
+    return pa.record_batch(pairs | {name: total[row, j] for name, total in zip(measures, sums)})

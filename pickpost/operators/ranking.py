@@ -1,83 +1,74 @@
-"""Picking, numbering and accumulating rows in order, without giving one task a whole hot group."""
+"""Picking, numbering and accumulating rows in order, without giving one task a whole hot group.
+
+An order is a list of SQL expressions, each ascending unless it ends in `` DESC``.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pickpost.operators.joins import hot_key_filter
+from pickpost.functions.expressions import struct
+from pickpost.functions.frames import aggregate
 from pickpost.storage.scratch import materialize
 
-Order = Sequence[Column | str]
-
-
-def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that is greatest in the ``order`` columns, with nulls lowest.
-
-    The other columns settle remaining ties, so the winner does not depend on row order. This is
-    an aggregate: every task sends on one row per key.
-    """
-    rest = [name for name in rows.columns if name not in (*keys, *order)]
-    best = rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_row"))
-    return best.select(*keys, "_row.*").select(*rows.columns)
-
 
-def top_n(rows: DataFrame, group: Sequence[str], order: Order, count: int) -> DataFrame:
+def top_n(rows: DataFrame, group: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
     """The first rows of each group, with their ``rank`` from 1.
 
     Spark applies such a limit in every task before the shuffle, which defuses hot groups.
     """
-    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    first = rows.withColumn("rank", position).where(F.col("rank") <= count)
-    return first.withColumn("rank", F.col("rank").cast("bigint"))
+    ranked = rows.selectExpr("*", f"bigint(row_number() OVER ({_window(group, order)})) AS rank")
+    return ranked.where(f"rank <= {count}")
 
 
-def numbered(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Number all rows from 0. Tasks number sorted slices, which are then shifted into place."""
+def numbered(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
+    """Number all rows from 0, and count them. Tasks number sorted slices, shifted into place later."""
+    columns = _sort_columns(order)
+    in_order = rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
     slices = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_slice": F.spark_partition_id(), name: F.monotonically_increasing_id()})
+        in_order.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _id")
     )
-    sizes = slices.groupBy("_slice").agg(F.count("*").alias("rows"), F.min(name).alias("first"))
-    shifts, start = [], 0
-    for size in sorted(sizes.collect()):
-        shifts.append((size["_slice"], start - size.first))
-        start += size.rows
-    shift = rows.sparkSession.createDataFrame(shifts, "_slice int, _shift bigint")
-    shifted = slices.join(F.broadcast(shift), "_slice")
-    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_slice", "_shift")
+    sizes = aggregate(slices, ["_slice"], "count(*) AS size", "min(_id) AS first").toArrow().sort_by("_slice")
+    lengths = sizes["size"].to_numpy()
+    shifts = lengths.cumsum() - lengths - sizes["first"].to_numpy()
+    per_slice = rows.sparkSession.createDataFrame(pa.table({"_slice": sizes["_slice"], "_shift": shifts}))
+    shifted = slices.join(F.broadcast(per_slice), "_slice")
+    return shifted.selectExpr(*rows.columns, f"_id + _shift AS {name}"), int(lengths.sum())
 
 
 def running_total(
-    rows: DataFrame, group: Sequence[str], order: Order, weight: Column, name: str
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: str, name: str, is_hot: str | None
 ) -> DataFrame:
     """Add the running sum of ``weight`` in each group; a weight of 1 ranks the rows.
 
-    Groups too large for one task are cut into ordered slices. Each slice is summed on its own
-    and raised by the total of the slices before it.
+    The groups that ``is_hot`` picks, see :func:`pickpost.operators.joins.hot_key_filter`, are cut
+    into ordered slices. Each is summed on its own and raised by the total of the slices before it.
     """
 
-    def so_far(*partition: str) -> Column:
-        window = Window.partitionBy(*partition).orderBy(*order)
-        return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, 0))
+    def so_far(*partition: str) -> str:
+        return f"sum({weight}) OVER ({_window(partition, order)} ROWS UNBOUNDED PRECEDING)"
 
-    is_hot = hot_key_filter(rows, group)
     if is_hot is None:
-        return rows.withColumn(name, so_far(*group))
+        return rows.selectExpr("*", f"{so_far(*group)} AS {name}")
 
-    ranges = rows.where(is_hot).repartitionByRange(*group, *order)
-    slices = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
-    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = rows.where(is_hot).repartitionByRange(*group, *_sort_columns(order))
+    slices = materialize(ranges.selectExpr("*", "spark_partition_id() AS _slice"))
+    slices = slices.selectExpr("*", f"{struct(*group)} AS _group")
     # One row per hot group and one per boundary between slices, so it is safe to broadcast.
-    carried = slices.groupBy("_slice", *group).agg(F.sum(weight).alias("_carried"))
-    carried = carried.withColumn("_carried", F.coalesce(F.sum("_carried").over(earlier), F.lit(0)))
-    same_slice = [F.col(f"a.{key}").eqNullSafe(F.col(f"b.{key}")) for key in ("_slice", *group)]
-    hot = (
-        slices.alias("a")
-        .join(F.broadcast(carried.alias("b")), same_slice)
-        .select("a.*", "_carried")
-        .withColumn(name, so_far("_slice", *group) + F.col("_carried"))
-        .drop("_slice", "_carried")
+    carried = aggregate(slices, ["_group", "_slice"], f"sum({weight}) AS total").selectExpr(
+        "_group", "_slice", "sum(total) OVER (PARTITION BY _group ORDER BY _slice) - total AS _carried"
     )
-    return rows.where(~is_hot).withColumn(name, so_far(*group)).unionByName(hot)
+    hot = slices.join(F.broadcast(carried), ["_group", "_slice"])
+    hot = hot.selectExpr(*rows.columns, f"{so_far('_slice', *group)} + _carried AS {name}")
+    return running_total(rows.where(f"NOT ({is_hot})"), group, order, weight, name, None).union(hot)
+
+
+def _window(partition: Sequence[str], order: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)}"
+
+
+def _sort_columns(order: Sequence[str]) -> list[Column]:
+    columns = [F.expr(term.removesuffix(" DESC")) for term in order]
+    return [column.desc() if term.endswith(" DESC") else column for term, column in zip(order, columns)]

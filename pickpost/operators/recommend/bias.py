@@ -1,50 +1,50 @@
 """The baseline predictor: a mean, plus how generous the user is, plus how good the item is."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from pickpost.concurrency import alongside
+from pickpost.functions.blocks import rated
+from pickpost.functions.expressions import double
 from pickpost.operators.matrix.items import ItemMatrix
-from pickpost.operators.matrix.ratings import RatingMatrix, rated
+from pickpost.operators.matrix.ratings import RatingMatrix, squared
 from pickpost.operators.matrix.solvers import conjugate_gradient
 
 
 def rating_baselines(matrix: RatingMatrix, penalty: float = 5.0) -> DataFrame:
-    """The mean plus the ridge-regression bias of every user and item that has a rating.
+    """The mean plus the ridge-regression bias of every user and item of a matrix of positive ratings.
 
     A user's best bias follows in closed form from the item biases. Substituting it leaves a
     system over the items alone, so the exact solution takes a fixed number of passes over the
     ratings, where alternating updates would take dozens.
     """
-    raters = matrix.moment("raters")
-    mean = matrix.moment("total").sum() / max(1, raters.sum())
+    raters = matrix.moments.raters
+    mean = matrix.moments.total.sum() / max(1, raters.sum())
 
     def user_biases(items: np.ndarray, ratings: np.ndarray, item_biases: np.ndarray) -> np.ndarray:
         present = rated(ratings)
         surplus = ratings.sum(axis=1) - present @ (mean + item_biases[items])
         return surplus / (present.sum(axis=1) + penalty)
 
-    def through_users(items: np.ndarray, ratings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def through_users(items: np.ndarray, ratings: np.ndarray) -> np.ndarray:
         present = rated(ratings)
-        return present, present / (present.sum(axis=1, keepdims=True) + penalty)
+        return present / np.sqrt(present.sum(axis=1, keepdims=True) + penalty)
 
-    def unexplained(items: np.ndarray, ratings: np.ndarray, no_biases: np.ndarray) -> np.ndarray:
-        expected = mean + user_biases(items, ratings, no_biases)
+    def unexplained(items: np.ndarray, ratings: np.ndarray) -> np.ndarray:
+        expected = mean + user_biases(items, ratings, np.zeros(len(raters)))
         return (ratings.sum(axis=0) - expected @ rated(ratings))[:, None]
 
-    coupling = ItemMatrix.symmetric(matrix.cross_products(value=through_users), len(raters))
+    coupling = ItemMatrix.symmetric(matrix.cross_products(value=squared(through_users)), len(raters))
+    with alongside(matrix.spark, coupling.prepare):
+        target = matrix.sum_by_item(unexplained, 1)[:, 0]
     weights = raters + penalty
     biases = conjugate_gradient(
-        lambda vector: weights * vector - coupling.times(vector[:, None])[:, 0],
-        matrix.sum_by_item(unexplained, 1, np.zeros(len(raters)))[:, 0],
-        weights,
+        lambda vector: weights * vector - coupling.times(vector[:, None])[:, 0], target, weights
     )
 
-    users = matrix.map_users(lambda *block: pa.array(user_biases(*block)), "bias double", biases)
-    users = users.select(F.lit("user"), "user_id", F.size("entries").cast("bigint"), "bias")
-    items = pa.table({"item": matrix.moment("item"), "ratings": raters, "bias": biases})
-    items = matrix.catalogue.label(matrix.spark.createDataFrame(items))
-    both = users.union(items.select(F.lit("item"), "item_id", "ratings", "bias"))
-    entities = both.toDF("kind", "entity_id", "ratings", "baseline").where("ratings > 0")
-    return entities.withColumn("baseline", F.col("baseline") + float(mean))
+    users = matrix.map_users(lambda *block: {"bias": user_biases(*block, biases)}, "bias double")
+    items = matrix.catalogue.table_of(ratings=raters, bias=biases).where("ratings > 0")
+    baseline = f"{double(mean)} + bias AS baseline"
+    return users.selectExpr(
+        "'user' AS kind", "user_id AS entity_id", "bigint(size(entries)) AS ratings", baseline
+    ).union(items.selectExpr("'item'", "item_id", "ratings", baseline))

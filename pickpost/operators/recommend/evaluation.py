@@ -1,5 +1,6 @@
 """Judging recommendation lists: what they cover, and whether they foresee later ratings."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 import numpy as np
@@ -7,100 +8,94 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pickpost.functions.columns import every_bucket
-from pickpost.operators.joins import union_all
-from pickpost.operators.matrix.items import ItemMatrix
+from pickpost.functions.frames import aggregate, constant_array, union_all, with_computed
+from pickpost.operators.matrix.items import Block, ItemMatrix
+from pickpost.operators.matrix.moments import Moments
 from pickpost.operators.matrix.ratings import RatingMatrix
-from pickpost.operators.ranking import top_n
-from pickpost.operators.recommend.scoring import LIST_LENGTH, popularity_rank, top_scores
+from pickpost.operators.recommend.lists import LIST_LENGTH, Detail, list_places, top_lists
 from pickpost.operators.recommend.similarity import correlation
 from pickpost.sources.catalogue import Catalogue
-from pickpost.sources.ratings import known_before
-from pickpost.storage.scratch import materialize
+from pickpost.sources.ratings import blank_unless, written_before
+
+# What :func:`with_test_cases` adds to a user, for lists to carry along.
+TEST_CASE = ("user_id", "targets", "popular")
 
 
 def coverage(model: ItemMatrix, matrix: RatingMatrix, count: int = LIST_LENGTH) -> DataFrame:
     """How often and how high each item is listed, and how often for users who rated it already."""
-    picks = union_all(top_scores(model, matrix.vectors, count), matrix.catalogue.items)
-    totals = picks.groupBy("item").agg(
-        F.count("rank").alias("lists"),
-        F.count_if(F.col("rank") <= 10).alias("top10_lists"),
-        F.count_if("rated").alias("already_rated"),
-        F.avg("rank").alias("mean_rank"),
+
+    def is_rated(block: Block, columns: np.ndarray) -> pa.Array:
+        return pa.array(np.take_along_axis(block.holds(), columns, axis=1).ravel())
+
+    lists = top_lists(model, matrix.vectors, count, detail=Detail("boolean", is_rated))
+    picks = list_places(lists).selectExpr("item", "place + 1 AS rank", "details[place] AS rated")
+    totals = aggregate(
+        union_all(picks, matrix.catalogue.items.select("item")),
+        ["item"],
+        "count(rank) AS lists",
+        "count_if(rank <= 10) AS top10_lists",
+        "count_if(rated) AS already_rated",
+        "avg(rank) AS mean_rank",
     )
-    return matrix.catalogue.label(totals).select("item_id", *totals.columns[1:])
+    return matrix.catalogue.label(totals)
 
 
-def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+def list_changes(old: DataFrame, new: DataFrame, catalogue: Catalogue) -> DataFrame:
     """The users and items whose rank differs between two sets of lists; null where unlisted."""
-    both = union_all(old.withColumnRenamed("rank", "old_rank"), new.withColumnRenamed("rank", "new_rank"))
-    ranks = [F.max(name).alias(name) for name in ("old_rank", "new_rank")]
-    return both.groupBy("user_id", "item_id").agg(*ranks).where("old_rank IS DISTINCT FROM new_rank")
+    before, after = old.selectExpr("user_id", "items AS before"), new.selectExpr("user_id", "items AS after")
+    listed = before.join(after, "user_id", "full").selectExpr(
+        "*", "explode(array_union(coalesce(before, after), coalesce(after, before))) AS item"
+    )
+    ranks = listed.selectExpr(
+        "user_id",
+        "item",
+        "nullif(array_position(before, item), 0) AS old_rank",
+        "nullif(array_position(after, item), 0) AS new_rank",
+    )
+    return catalogue.label(ranks.where("old_rank IS DISTINCT FROM new_rank"))
 
 
-def popular_unrated(matrix: RatingMatrix, vectors: DataFrame, count: int) -> DataFrame:
-    """The baseline: for each of the vectors' users, the most rated items that they lack.
+def with_test_cases(
+    vectors: DataFrame, held_out: DataFrame, catalogue: Catalogue, training: Moments, count: int
+) -> DataFrame:
+    """The vectors of users with held-out ratings, with those items as ``targets``.
 
-    A user with n ratings finds them among the first n + ``count`` items.
+    ``popular`` is the baseline: the most rated items that the user lacks. A user with n ratings
+    finds them among the first n + ``count`` items.
     """
-    places = popularity_rank(matrix).astype(np.int32)
-    items = np.arange(len(places), dtype=np.int32)
-    chart = matrix.spark.createDataFrame(pa.table({"place": places, "item": items}))
-    tried = vectors.select(
-        "user_id",
-        F.col("entries.item").alias("own"),
-        every_bucket(F.size("entries") + count).alias("place"),
-    )
-    unrated = tried.join(F.broadcast(chart), "place").where(~F.array_contains("own", F.col("item")))
-    return top_n(unrated, ["user_id"], ["place"], count).select("user_id", "rank", "item")
+    listed = catalogue.locate(held_out).where("item IS NOT NULL")
+    targets = aggregate(listed, ["user_id"], "collect_list(item) AS targets")
+    chart = constant_array(training.by_popularity.tolist(), "int")
+    unrated = F.array_except(F.slice(chart, 1, F.expr(f"size(entries) + {count}")), "entries.item")
+    return vectors.join(targets.hint("merge"), "user_id").withColumn("popular", F.slice(unrated, 1, count))
 
 
-def compare_lists(methods: dict[str, DataFrame], targets: DataFrame, count: int) -> DataFrame:
+def compare_lists(cases: DataFrame, methods: Mapping[str, str], count: int) -> DataFrame:
     """One row per method on how well its lists of ``count`` items hit the users' ``targets``.
 
-    ``targets`` has a ``user_id`` and a non-empty array of item numbers. Means are over its users.
+    ``methods`` names the column that holds each method's lists. Means are over all the cases.
     """
-    spark, users = targets.sparkSession, targets.count()
-    lists = union_all(
-        *(
-            picks.select("user_id", "rank", "item", F.lit(name).alias("method"))
-            for name, picks in methods.items()
-        )
-    )
-    hits = lists.join(targets, "user_id").where(F.array_contains("targets", F.col("item")))
-    per_user = hits.groupBy("method", "user_id").agg(
-        F.count("*").alias("hits"),
-        F.sum(1 / F.size("targets")).alias("recall"),
-        (1 / F.min("rank")).alias("reciprocal_rank"),
-    )
-    names = spark.createDataFrame(pa.table({"method": list(methods)}))
-    totals = union_all(per_user, names).fillna(0).groupBy("method")
-    return totals.agg(
-        F.lit(users).cast("bigint").alias("users"),
-        F.sum("hits").alias("hits"),
-        F.try_divide(F.sum("hits") / count, F.lit(users)).alias("mean_precision"),
-        F.try_divide(F.sum("recall"), F.lit(users)).alias("mean_recall"),
-        F.try_divide(F.sum("reciprocal_rank"), F.lit(users)).alias("mrr"),
-    )
-
-
-def target_sets(ratings: DataFrame, catalogue: Catalogue) -> DataFrame:
-    """The listed items of the ratings, as one array of ``targets`` per user."""
-    catalogue.require_bounded()
-    listed = catalogue.locate(ratings).where(F.col("item").isNotNull())
-    return materialize(listed.groupBy("user_id").agg(F.collect_list("item").alias("targets")))
+    hits = {f"{column}_hits": f"array_intersect({column}, targets)" for column in methods.values()}
+    figures = [
+        f"""struct(
+            '{method}' AS method,
+            count(*) AS users,
+            coalesce(sum(size({column}_hits)), 0) AS hits,
+            avg(size({column}_hits) / {count}) AS mean_precision,
+            avg(size({column}_hits) / size(targets)) AS mean_recall,
+            avg(coalesce(1 / array_position({column}, get({column}_hits, 0)), 0)) AS mrr)"""
+        for method, column in methods.items()
+    ]
+    summary = with_computed(cases, **hits).selectExpr(f"array({', '.join(figures)}) AS figures")
+    return summary.selectExpr("inline(figures)")
 
 
 def holdout_evaluation(
     ratings: DataFrame, catalogue: Catalogue, cutoff: datetime, liked: float = 4, count: int = 10
 ) -> DataFrame:
     """Train on the ratings before ``cutoff`` and test against the items that users liked later."""
-    training = RatingMatrix.of(known_before(ratings, cutoff), catalogue)
-    later = ratings.where((F.col("written_at") >= cutoff) & (F.col("rating") >= liked))
-    targets = target_sets(later, catalogue)
-    tested = training.vectors.join(targets, "user_id", "left_semi")
-    methods = {
-        "correlation": top_scores(correlation(training), tested, count, skip="entries"),
-        "popularity": popular_unrated(training, tested, count),
-    }
-    return compare_lists(methods, targets, count)
+    training = RatingMatrix.of(blank_unless(ratings, written_before(cutoff)), catalogue).stored()
+    later = ratings.where(f"NOT {written_before(cutoff)} AND rating >= {liked}")
+    cases = with_test_cases(training.vectors, later, catalogue, training.moments, count)
+    lists = top_lists(correlation(training), cases, count, exclude=Block.holds, carry=TEST_CASE)
+    return compare_lists(lists, {"correlation": "items", "popularity": "popular"}, count)

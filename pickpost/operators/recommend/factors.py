@@ -1,173 +1,74 @@
-"""Low-rank models: coordinates of the correlation model, rating prediction and taste factors."""
+"""Low-rank views of the ratings: coordinates of the correlation model, and taste factors."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from pickpost.functions.blocks import to_lists
-from pickpost.functions.columns import SCORE_DECIMALS, score_key
-from pickpost.operators.joins import lookup
+from pickpost.functions.blocks import pack, rated, to_lists
+from pickpost.functions.expressions import SCORE_DECIMALS, score_key
 from pickpost.operators.matrix.items import ItemMatrix
-from pickpost.operators.matrix.ratings import CO_RATERS, RatingMatrix, rated, squared
+from pickpost.operators.matrix.ratings import RatingMatrix, squared
 from pickpost.operators.matrix.solvers import leading_eigenpairs
-from pickpost.operators.recommend.scoring import top_scores
+from pickpost.operators.recommend.lists import top_lists
 from pickpost.sources.catalogue import Catalogue
 
-# Pseudo-ratings that pull an item's factors, its bias, and a pair's covariance towards the prior.
-FACTOR_PRIOR = 8.0
-BIAS_PRIOR = 3.0
-COVARIANCE_PRIOR = 30.0
+TASTE_FACTORS = 12
 
 
 def principal_components(model: ItemMatrix, catalogue: Catalogue, count: int = 5) -> DataFrame:
     """The largest eigenvalues of a symmetric model, with every item's ``loading`` on each."""
     values, vectors = leading_eigenpairs(model, count)
-    loadings = _per_item(catalogue, loadings=to_lists(vectors))
-    cells = loadings.select("item_id", F.posexplode("loadings").alias("position", "loading"))
-    eigenvalue = F.lit(values.tolist()).cast("array<double>")[F.col("position")]
-    return cells.select(
-        (F.col("position") + 1).alias("component"), "item_id", eigenvalue.alias("eigenvalue"), "loading"
-    )
+    axes = pack(np.ones(vectors.shape, bool), eigenvalue=np.tile(values, (len(vectors), 1)), loading=vectors)
+    cells = catalogue.table_of(axes=axes).selectExpr("item_id", "posexplode(axes) AS (place, axis)")
+    return cells.selectExpr("place + 1 AS component", "item_id", "axis.*")
 
 
 @dataclass(frozen=True)
-class RatingModel:
-    """Predicts a rating as the mean, plus the item's bias, plus user factors times item factors."""
+class TasteModel:
+    """User and item ``factors`` whose product scores how likely a user is to rate an item.
+
+    ``users`` also keeps the ``entries`` that each user was trained on.
+    """
 
     users: DataFrame
     items: DataFrame
-    scale: DataFrame
-
-    def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add a ``prediction`` within the trained range. Unknown users and items add nothing."""
-        mean, low, high = self.scale.select("mean", "low", "high").first()
-        known = lookup(pairs, self.users.withColumnRenamed("factors", "taste"), ["user_id"], "left")
-        known = lookup(known, self.items, ["item_id"], "left")
-        products = F.zip_with("taste", "factors", lambda user, item: user * item)
-        affinity = F.aggregate(products, F.lit(0.0), lambda total, term: total + term)
-        value = mean + F.coalesce("bias", F.lit(0.0)) + F.coalesce(affinity, F.lit(0.0))
-        prediction = F.greatest(F.least(value, F.lit(high)), F.lit(low))
-        return known.select(*pairs.columns, prediction.alias("prediction"))
-
-    def errors(self, predictions: DataFrame) -> DataFrame:
-        """The root mean squared error of predictions, beside that of always guessing the mean."""
-
-        def rmse(guess: Column) -> Column:
-            return F.sqrt(F.avg((F.col("rating") - guess) ** 2))
-
-        return predictions.agg(
-            F.count("*").alias("ratings"),
-            rmse(F.col("prediction")).alias("rmse"),
-            rmse(F.lit(self.scale.first()["mean"])).alias("baseline_rmse"),
-        )
 
+    @classmethod
+    def fit(cls, matrix: RatingMatrix, rank: int = TASTE_FACTORS) -> "TasteModel":
+        """Truncated SVD of who rated what, damped by the root of each user's and item's activity.
 
-def fit_rating_model(matrix: RatingMatrix, rank: int = 8, passes: int = 4) -> RatingModel:
-    """Probabilistic PCA of the known ratings (Tipping and Bishop, 1999), fitted by EM.
-
-    In a pass, tasks infer their own users' factors and send on a few sums per item. Unlike in
-    alternating least squares, no task gathers the raters of an item, however many there are.
-    """
-    raters, total = matrix.moment("raters"), matrix.moment("total")
-    count = max(1, raters.sum())
-    mean = total.sum() / count
-    noise = max(matrix.moment("total_sq").sum() / count - mean**2, 1e-9) / 2
-    bias = (total - raters * mean) / (raters + BIAS_PRIOR)
-    factors = _spectral_start(matrix, mean + bias, rank)
-    rank = factors.shape[1]
-    terms = rank + 1
-
-    def infer(items, ratings, parameters):
-        """Mean and covariance of each user's factors, given the items' factors and biases."""
-        loads, present = parameters[items, :rank], rated(ratings)
-        outer = (loads[:, :, None] * loads[:, None, :]).reshape(len(items), rank * rank)
-        precision = (present @ outer).reshape(len(ratings), rank, rank) / noise + np.eye(rank)
-        covariance = np.linalg.inv(precision)
-        evidence = ((ratings - mean - parameters[items, rank]) * present) @ loads / noise
-        return np.einsum("uij,uj->ui", covariance, evidence), covariance
-
-    def normal_equations(items, ratings, parameters):
-        taste, covariance = infer(items, ratings, parameters)
-        inputs, present = np.column_stack([taste, np.ones(len(taste))]), rated(ratings)
-        second = inputs[:, :, None] * inputs[:, None, :]
-        second[:, :rank, :rank] += covariance
-        left = present.T @ second.reshape(len(inputs), terms * terms)
-        return np.hstack([left, ((ratings - mean) * present).T @ inputs])
-
-    parameters = np.column_stack([factors, bias])
-    prior = np.array([FACTOR_PRIOR] * rank + [BIAS_PRIOR])
-    for _ in range(passes):
-        sums = matrix.sum_by_item(normal_equations, terms * (terms + 1), parameters)
-        typical = np.append(raters @ parameters[:, :rank] / count, 0.0)
-        left = sums[:, :-terms].reshape(-1, terms, terms) + np.diag(prior)
-        parameters = np.linalg.solve(left, (sums[:, -terms:] + prior * typical)[:, :, None])[:, :, 0]
-
-    users = matrix.map_users(lambda *b: to_lists(infer(*b)[0]), "factors array<double>", parameters)
-    known = np.concatenate([matrix.moment(end)[raters > 0] for end in ("low", "high")] + [[mean]])
-    scale = pa.table({"mean": [mean], "low": [known.min()], "high": [known.max()]})
-    return RatingModel(
-        users.drop("entries"),
-        _per_item(matrix.catalogue, bias=parameters[:, rank], factors=to_lists(parameters[:, :rank])),
-        matrix.spark.createDataFrame(scale),
-    )
+        Without the damping, crawlers and the items that everybody rated would use up the factors.
+        """
+        damping = np.sqrt(np.maximum(matrix.moments.raters, 1))
 
+        def damped(items: np.ndarray, ratings: np.ndarray) -> np.ndarray:
+            present = rated(ratings)
+            return present / damping[items] / np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1))
 
-@dataclass(frozen=True)
-class TasteModel:
-    """User and item ``factors`` whose product scores how likely a user is to rate an item."""
-
-    users: DataFrame
-    items: DataFrame
-
-    def top_unseen(self, catalogue: Catalogue, count: int = 10) -> DataFrame:
-        """Each user's best items outside their training ``entries``, by item number."""
-        cells = catalogue.locate(self.items, name="i").select(
-            "i", F.posexplode("factors").alias("j", "value")
+        products = ItemMatrix.symmetric(matrix.cross_products(value=squared(damped)), len(damping))
+        _, axes = leading_eigenpairs(products, rank, tolerance=1e-6)
+        users = matrix.map_users(
+            lambda items, ratings: {"factors": to_lists(rated(ratings) / damping[items] @ axes[items])},
+            "factors array<double>",
         )
-        rank = self.items.agg(F.max(F.size("factors"))).first()[0] or 0
-        taste = F.transform("factors", lambda value, j: F.struct(j.alias("j"), value.alias("value")))
-        vectors = self.users.select("user_id", F.col("entries").alias("seen"), taste.alias("entries"))
-        picks = top_scores(ItemMatrix(cells, catalogue.size, rank), vectors, count, skip="seen")
-        # Scores are shown as they were ranked, so they never rise along a list.
-        return picks.drop("rated").withColumn("score", score_key("score") / 10**SCORE_DECIMALS + 0.0)
+        return cls(users, matrix.catalogue.table_of(factors=to_lists(axes * damping[:, None])))
+
+    def item_matrix(self, catalogue: Catalogue, rank: int = TASTE_FACTORS) -> ItemMatrix:
+        cells = catalogue.locate(self.items, name="i").selectExpr("i", "posexplode(factors) AS (j, value)")
+        return ItemMatrix(cells, catalogue.size, rank)
 
 
-def fit_taste_model(matrix: RatingMatrix, rank: int = 12) -> TasteModel:
-    """Truncated SVD of who rated what, damped by the root of each user's and item's activity.
+def unseen_lists(
+    item_factors: ItemMatrix, users: DataFrame, count: int, carry: Sequence[str] = ("user_id",)
+) -> DataFrame:
+    """For users of a :class:`TasteModel`, the best items outside their training entries.
 
-    Without the damping, crawlers and the items that everybody rated would use up the factors.
+    Scores are shown rounded as they were ranked, so they never rise along a list.
     """
-    damping = np.sqrt(np.maximum(matrix.moment("raters"), 1))
-
-    def damped(items: np.ndarray, ratings: np.ndarray) -> np.ndarray:
-        present = rated(ratings)
-        return present / damping[items] / np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1))
-
-    products = ItemMatrix.symmetric(matrix.cross_products(value=squared(damped)), len(damping))
-    _, axes = leading_eigenpairs(products, rank, tolerance=1e-6)
-    users = matrix.map_users(
-        lambda items, ratings, projection: to_lists(rated(ratings) @ projection[items]),
-        "factors array<double>",
-        axes / damping[:, None],
-    )
-    items = _per_item(matrix.catalogue, factors=to_lists(axes * damping[:, None]))
-    return TasteModel(users, items)
-
-
-def _spectral_start(matrix: RatingMatrix, centre: np.ndarray, rank: int) -> np.ndarray:
-    """First item factors: the main axes of the covariance of ratings among shared raters."""
-    deviations = squared(lambda items, ratings: (ratings - centre[items]) * rated(ratings))
-    pairs = matrix.cross_products(shared=CO_RATERS, dot=deviations).where("i != j")
-    shrunk = pairs.withColumn("value", F.col("dot") / (F.col("shared") + COVARIANCE_PRIOR))
-    values, axes = leading_eigenpairs(ItemMatrix.symmetric(shrunk, len(centre)), rank, tolerance=1e-6)
-    return axes * np.sqrt(np.maximum(values, 0))
-
-
-def _per_item(catalogue: Catalogue, **columns: np.ndarray | pa.Array) -> DataFrame:
-    """Arrays indexed by item number as a table with item ids."""
-    table = pa.table({"item": np.arange(catalogue.size, dtype=np.int32), **columns})
-    rows = catalogue.items.sparkSession.createDataFrame(table)
-    return catalogue.label(rows).select("item_id", *columns)
+    taste = "transform(factors, (value, j) -> struct(j, value)) AS entries"
+    vectors = users.selectExpr(*carry, "entries AS seen", taste)
+    lists = top_lists(item_factors, vectors, count, exclude=lambda block: block.holds("seen"), carry=carry)
+    rounded = f"transform(scores, score -> {score_key('score')} / 1e{SCORE_DECIMALS} + 0D) AS scores"
+    return lists.selectExpr(*carry, "items", rounded)

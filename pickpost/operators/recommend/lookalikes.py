@@ -1,82 +1,112 @@
 """Users with similar ratings, and recommendations from what they rated."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pickpost.functions.blocks import densify, score_keys, top_columns
-from pickpost.functions.columns import ordered_list, score_key, with_computed
-from pickpost.operators.joins import shuffle_partitions, union_all
+from pickpost.functions.blocks import (
+    densify,
+    row_blocks,
+    split_lists,
+    top_columns,
+    top_votes,
+    unit_rows,
+    unpack,
+)
+from pickpost.functions.frames import aggregate, union_all, with_computed
+from pickpost.operators.joins import lookup
 from pickpost.operators.matrix.ratings import RatingMatrix
-from pickpost.operators.ranking import numbered, top_n
-from pickpost.operators.recommend.vectors import unit_vectors
-from pickpost.storage.scratch import materialize
+from pickpost.operators.recommend.lists import LIST_COLUMNS
 
 # Best-rated items of a user that make up their place in the sort order.
 SIGNATURE_ITEMS = 5
 
 
-def similar_users(
-    matrix: RatingMatrix, count: int = 10, filings: int = 3, window: int = 384
-) -> DataFrame:
-    """Approximate nearest neighbours by cosine; the cosines themselves are exact.
+def similar_users(matrix: RatingMatrix, count: int = 10, filings: int = 3, window: int = 384) -> DataFrame:
+    """Approximate nearest neighbours by the cosine of positive ratings; the cosines are exact.
 
     This is sorted-neighbourhood blocking. Every user is filed under each of their ``filings``
     best-rated items, followed by their other favourites, and searches the ``window`` filings
     around that place. The more users share an item, the more further items the users of a window
     share. Windows have a fixed size, so work is linear even if everybody rated the same item.
     """
-    by_rating = F.sort_array(F.arrays_zip("entries.value", "entries.item"), asc=False)
-    users = with_computed(unit_vectors(matrix), best=F.slice(by_rating["item"], 1, SIGNATURE_ITEMS))
-    filed = users.withColumn("lead", F.explode(F.slice("best", 1, filings))).select(
-        "user_id", "entries", F.array_union(F.array("lead"), "best").alias("signature")
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_nearest(users, count) for users in _windows(batches, window))
+
+    by_rating = "sort_array(arrays_zip(entries.value, entries.item), false).item"
+    users = with_computed(matrix.vectors, best=f"slice({by_rating}, 1, {SIGNATURE_ITEMS})")
+    leads = users.selectExpr("*", f"explode(slice(best, 1, {filings})) AS lead")
+    filed = leads.selectExpr(
+        "array_join(CAST(array_union(array(lead), best) AS array<string>), ' ') AS signature",
+        "entries",
+        "user_id",
     )
-    placed = numbered(filed, ["signature", "entries", "user_id"], "place")
-    total = placed.count()
-    equal_windows = F.floor(F.col("place") * (-(-total // window) / max(total, 1)))
-
-    def nearest(group: pa.Table) -> pa.Table:
-        ids = group["user_id"].to_numpy()
-        group = group.take(np.unique(ids, return_index=True)[1])
-        _, vectors = densify(group["entries"])
-        cosines = np.minimum(vectors @ vectors.T, 1.0)
-        np.fill_diagonal(cosines, 0)
-        others = top_columns(np.where(cosines > 0, score_keys(cosines), -1), count)
-        rows = np.broadcast_to(np.arange(len(others))[:, None], others.shape)
-        found = cosines[rows, others] > 0
-        rows, others = rows[found], others[found]
-        pair = [group["user_id"].take(rows), group["user_id"].take(others), cosines[rows, others]]
-        return pa.table(pair, ["user_id", "neighbour_id", "cosine"])
-
-    partitions = shuffle_partitions(matrix.spark)
-    windows = placed.select(equal_windows.alias("window"), "user_id", "entries")
-    windows = windows.repartition(partitions, "window").groupBy("window")
-    found = windows.applyInArrow(nearest, "user_id string, neighbour_id string, cosine double")
-    pairs = found.repartition(partitions, "user_id").groupBy("user_id", "neighbour_id")
-    pairs = pairs.agg(F.max("cosine").alias("cosine"))
-    ranked = top_n(pairs, ["user_id"], [F.desc("cosine"), "neighbour_id"], count)
-    return ranked.select("user_id", "rank", "neighbour_id", "cosine")
+    in_order = filed.repartitionByRange(*filed.columns).sortWithinPartitions(*filed.columns)
+    schema = "user_id string, found array<struct<cosine: double, id: string>>"
+    found = in_order.drop("signature").mapInArrow(task, schema)
+
+    # A user has one short list per filing, and may have met the same neighbour in several.
+    merged = aggregate(found, ["user_id"], "sort_array(flatten(collect_list(found)), false) AS found")
+    arrays = with_computed(merged, ids="found.id", cosines="found.cosine")
+    best = arrays.selectExpr("*", f"posexplode(slice(array_distinct(ids), 1, {count})) AS (place, id)")
+    cosine = "element_at(cosines, int(array_position(ids, id))) AS cosine"
+    return best.selectExpr("user_id", "place + 1L AS rank", "id AS neighbour_id", cosine)
 
 
 def recommend_from_users(matrix: RatingMatrix, neighbours: DataFrame, count: int = 10) -> DataFrame:
-    """Per user: their ``neighbours``, and the unrated ``item_ids`` that those rated best.
+    """Per user: their few ``neighbours``, and the unrated ``item_ids`` that those rated best.
 
-    An item scores the sum of each neighbour's cosine times their rating of it.
+    An item scores the sum of each neighbour's cosine times their positive rating of it.
     """
-    neighbours = materialize(neighbours.select("user_id", "neighbour_id", "cosine"))
-    borrowed = neighbours.join(matrix.vectors.toDF("neighbour_id", "entries"), "neighbour_id")
-    vectors = union_all(borrowed, matrix.vectors)
-    vectors = vectors.repartition(shuffle_partitions(matrix.spark), "user_id")
-    terms = vectors.select("user_id", "cosine", F.inline("entries"))
-    sums = terms.groupBy("user_id", "item").agg(
-        F.sum(F.col("cosine") * F.col("value")).alias("score"),
-        F.bool_or(F.isnull("cosine")).alias("rated"),
+    width = matrix.width
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in row_blocks(batches, width):
+            voters = pc.list_flatten(block["voters"])
+            voter, items, ratings = unpack(voters.field("entries"))
+            users = pc.list_parent_indices(block["voters"]).to_numpy()[voter]
+            votes = voters.field("weight").to_numpy()[voter] * ratings
+            lists = top_votes(len(block), users, items, votes, count)
+            yield pa.record_batch({"user_id": block["user_id"], "neighbours": block["neighbours"], **lists})
+
+    borrowed = lookup(neighbours, matrix.vectors.toDF("neighbour_id", "entries"), ["neighbour_id"])
+    circles = aggregate(
+        union_all(borrowed, matrix.vectors),
+        ["user_id"],
+        "sort_array(collect_list(neighbour_id)) AS neighbours",
+        # A user's own ratings take part as vetoes.
+        "collect_list(struct(coalesce(cosine, double('-inf')) AS weight, entries)) AS voters",
     )
-    picks = top_n(sums.where("NOT rated"), ["user_id"], [score_key("score").desc(), "item"], count)
-    items = matrix.catalogue.label(picks).groupBy("user_id")
-    items = items.agg(ordered_list("item_id", by="rank").alias("item_ids"))
-    users = union_all(neighbours, matrix.vectors.select("user_id")).groupBy("user_id")
-    users = users.agg(F.sort_array(F.collect_list("neighbour_id")).alias("neighbours"))
-    lists = users.join(items.hint("merge"), "user_id", "left")
-    return lists.withColumn("item_ids", F.coalesce("item_ids", F.array().cast("array<string>")))
+    lists = circles.mapInArrow(task, f"user_id string, neighbours array<string>, {LIST_COLUMNS}")
+    item_ids = F.transform("items", lambda item: matrix.catalogue.id_of(item))
+    return lists.select("user_id", "neighbours", item_ids.alias("item_ids"))
+
+
+def _windows(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Consecutive runs of ``size`` rows. The last one takes the remainder too."""
+    pending = None
+    for batch in batches:
+        pending = pa.Table.from_batches([*(pending.to_batches() if pending else []), batch])
+        while pending.num_rows >= 2 * size:
+            yield pending.slice(0, size)
+            pending = pending.slice(size)
+    if pending:
+        yield pending
+
+
+def _nearest(window: pa.Table, count: int) -> pa.RecordBatch:
+    """For each distinct user of a window, its other users with the greatest positive cosines."""
+    ids = window["user_id"].unique()
+    entries = window["entries"].take(pc.index_in(ids, window["user_id"]))
+    vectors = unit_rows(densify(entries)[1])
+    cosines = vectors @ vectors.T
+    np.fill_diagonal(cosines, 0)
+    others = top_columns(np.ceil(cosines * 1e9), count)
+    best = np.minimum(np.take_along_axis(cosines, others, axis=1), 1.0)
+    found = pa.StructArray.from_arrays([best[best > 0], ids.take(others[best > 0])], ["cosine", "id"])
+    return pa.record_batch({"user_id": ids, "found": split_lists(found, (best > 0).sum(axis=1))})

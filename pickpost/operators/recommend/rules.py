@@ -14,46 +14,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickpost import limits
-from pickpost.functions.blocks import from_lists, row_blocks, unpack
-from pickpost.functions.columns import bucket, ordered_list
-from pickpost.operators.joins import union_all
-from pickpost.operators.matrix.panels import Panels
+from pickpost.functions.blocks import BLOCK_CELLS, from_lists, row_blocks, to_lists, unpack
+from pickpost.functions.expressions import bucket, double
+from pickpost.functions.frames import aggregate, constant_array, union_all
+from pickpost.operators.matrix.panels import ModelPanels, WholeModel
 from pickpost.operators.matrix.ratings import RatingMatrix
 from pickpost.storage.scratch import materialize
 
 
 def association_rules(
-    matrix: RatingMatrix,
-    liked: float = 4,
+    likes: RatingMatrix,
     max_antecedent: int = 3,
     min_support: int = 3,
     min_share: float = 0.005,
     min_confidence: float = 0.3,
 ) -> DataFrame:
-    """Rules with their support, confidence and lift. A rating of ``liked`` or more is a like."""
-    likes = matrix.where(lambda rating: rating >= liked)
-    needed = max(min_support, math.ceil(Fraction(str(min_share)) * matrix.users))
-    singles = likes.moments.where(F.col("raters") >= needed).select("item", "raters")
-    frequent = np.flatnonzero(likes.moment("raters") >= needed).astype(np.int32)
+    """Rules with their support, confidence and lift. Every entry of the matrix is a like."""
+    users, fans = likes.moments.users, likes.moments.raters
+    needed = max(min_support, math.ceil(Fraction(str(min_share)) * users))
+    frequent = np.flatnonzero(fans >= needed).astype(np.int32)
 
     levels = []
-    itemsets = singles.select(F.array("item").alias("itemset"), F.col("raters").alias("holders"))
+    singles = pa.table({"itemset": to_lists(frequent[:, None]), "holders": fans[frequent]})
+    itemsets = likes.spark.createDataFrame(singles)
     for length in range(1, max_antecedent + 1):
-        counts = _extension_counts(likes, itemsets, length, frequent)
-        levels.append(materialize(counts.where(F.col("support") >= needed)))
-        in_order = levels[-1].where(F.col("item") > F.array_max("itemset"))
-        itemsets = in_order.select(F.array_append("itemset", F.col("item")), "support")
-        itemsets = itemsets.toDF("itemset", "holders")
+        level = _extension_counts(likes, itemsets, length, frequent).where(f"support >= {needed}")
+        levels.append(materialize(level) if length < max_antecedent else level)
+        in_order = levels[-1].where("item > array_max(itemset)")
+        itemsets = in_order.selectExpr("array_append(itemset, item) AS itemset", "support AS holders")
 
-    rules = union_all(*levels).withColumn("confidence", F.col("support") / F.col("holders"))
-    rules = rules.where(F.col("confidence") >= min_confidence).join(F.broadcast(singles), "item")
-    rules = rules.withColumn("lift", F.col("confidence") * matrix.users / F.col("raters"))
-    rules = matrix.catalogue.label(rules, "item", "consequent")
-    measures = ["consequent", "support", "confidence", "lift"]
-    members = rules.select("itemset", *measures, F.posexplode("itemset").alias("place", "item"))
-    named = matrix.catalogue.label(members).groupBy("itemset", *measures)
-    return named.agg(ordered_list("item_id", by="place").alias("antecedent")).select(
-        "antecedent", *measures
+    rules = union_all(*levels).where(f"support / holders >= {double(min_confidence)}")
+    described = rules.withColumns(
+        {
+            "antecedent": F.transform("itemset", lambda item: likes.catalogue.id_of(item)),
+            "consequent": likes.catalogue.id_of("item"),
+            "fans": F.get(constant_array(fans.tolist(), "bigint"), "item"),
+        }
+    )
+    return described.selectExpr(
+        "antecedent",
+        "consequent",
+        "support",
+        "support / holders AS confidence",
+        f"support / holders * {users} / fans AS lift",
     )
 
 
@@ -61,13 +64,13 @@ def _extension_counts(
     likes: RatingMatrix, itemsets: DataFrame, length: int, frequent: np.ndarray
 ) -> DataFrame:
     """The ``support`` of every itemset together with every other frequent ``item``."""
-    column_of = np.full(likes.catalogue.size, -1)
+    column_of = np.full(likes.width, -1)
     column_of[frequent] = np.arange(len(frequent))
 
     def count(batches: Iterable[pa.RecordBatch], _: int, panel: pa.Table) -> Iterator[pa.RecordBatch]:
         members = column_of[from_lists(panel["itemset"], length)]
         support = np.zeros((len(members), len(frequent)), np.int64)
-        for block in row_blocks(batches, max(support.shape)):
+        for block in row_blocks(batches, max(support.shape), 4 * BLOCK_CELLS):
             users, items, _ = unpack(block["entries"])
             # The spare last row takes the items that are not frequent.
             liking = np.zeros((len(frequent) + 1, len(block)), bool)
@@ -79,9 +82,13 @@ def _extension_counts(
         found = panel.take(rows).append_column("item", [frequent[columns]])
         yield from found.append_column("support", [support[rows, columns]]).to_batches()
 
-    cells = itemsets.count() * len(frequent)
-    parts = cells // limits.PANEL_CELLS.of(likes.spark) + 1
-    panels = Panels(itemsets.withColumn("panel", bucket(parts, "itemset")), parts)
-    able = likes.vectors.where(F.size("entries") > length)
-    partial = panels.apply(able, count, "itemset array<int>, holders bigint, item int, support bigint")
-    return partial.groupBy("itemset", "holders", "item").agg(F.sum("support").alias("support"))
+    per_panel = limits.PANEL_CELLS.of(likes.spark) // max(1, len(frequent)) + 1
+    head = itemsets.limit(per_panel + 1).toArrow()
+    if head.num_rows <= per_panel:
+        model = WholeModel(likes.spark, head)
+    else:
+        panels = itemsets.count() // per_panel + 1
+        model = ModelPanels(itemsets, bucket(panels, "itemset"), panels)
+    able = likes.vectors.where(f"size(entries) > {length}")
+    partial = model.apply(able, count, "itemset array<int>, holders bigint, item int, support bigint")
+    return aggregate(partial, ["itemset", "holders", "item"], "sum(support) AS support")

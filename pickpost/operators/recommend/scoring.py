@@ -1,162 +1,67 @@
-"""Scores and ranked lists. A user's score for item i sums model(i, j) times their rating of j.
+"""Scores seen from the items' side: all of them, the best users, and percentiles."""
 
-Tasks multiply blocks of users with the model and keep only what is asked for, so the full
-users-by-items matrix is neither stored nor shuffled.
-"""
-
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pickpost.functions.blocks import pack, score_keys, to_lists, top_columns, unpack
-from pickpost.functions.columns import score_key
-from pickpost.operators.joins import shuffle_partitions
-from pickpost.operators.matrix.items import ItemMatrix, multiply
+from pickpost.functions.blocks import from_lists, score_keys, to_lists, top_columns
+from pickpost.functions.expressions import bucket, score_key
+from pickpost.operators.matrix.items import Block, ItemMatrix
 from pickpost.operators.matrix.ratings import RatingMatrix
-from pickpost.operators.ranking import running_total, top_n
-from pickpost.operators.recommend.similarity import neighbours
-from pickpost.sources.catalogue import Catalogue
-from pickpost.storage.scratch import materialize
-
-# Items kept per user by the recommender.
-LIST_LENGTH = 100
-
-# Scores per item that stand for a block of users. Percentiles are off by under 100/128 points.
-SUMMARY_POINTS = 128
-
-
-def top_scores(
-    model: ItemMatrix,
-    vectors: DataFrame,
-    count: int,
-    skip: str | None = None,
-    tie_rank: np.ndarray | None = None,
-) -> DataFrame:
-    """Each user's best items as rows of ``user_id``, ``rank``, ``item`` and ``score``.
-
-    ``skip`` names a vector column whose items are left out. Equal scores are ordered by
-    ``tie_rank``, one number per item, or else by item. ``rated`` tells if the user rated the item.
-    """
-    ties = np.arange(model.size) if tie_rank is None else tie_rank
-
-    def best(block: pa.RecordBatch, first: int, panel: np.ndarray) -> pa.RecordBatch:
-        order = np.argsort(ties[first : first + panel.shape[1]])
-        scores = multiply(block["entries"], panel[:, order])
-        keys = score_keys(scores)
-        if skip:
-            keys[_holds(block[skip], first, len(order))[:, order]] = -np.inf
-        columns = top_columns(keys, count)
-        rows, items = np.arange(len(block))[:, None], order[columns]
-        picks = pack(
-            keys[rows, columns] > -np.inf,
-            item=(items + first).astype(np.int32),
-            score=scores[rows, columns],
-            rated=_holds(block["entries"], first, len(order))[rows, items],
-            tie=ties[items + first].astype(np.int32),
-        )
-        return pa.record_batch({"user_id": block["user_id"], "picks": picks})
-
-    schema = "user_id string, picks array<struct<item: int, score: double, rated: boolean, tie: int>>"
-    picked = model.apply(vectors, best, schema).select("user_id", F.posexplode("picks"))
-    ranked = picked.select("user_id", (F.col("pos") + 1).cast("bigint").alias("rank"), "col.*")
-    if model.is_split:
-        ranked = top_n(ranked, ["user_id"], [score_key("score").desc(), "tie"], count)
-    return ranked.drop("tie")
-
-
-def as_lists(picks: DataFrame, catalogue: Catalogue) -> DataFrame:
-    """Ranked picks with item ids in place of numbers."""
-    return catalogue.label(picks).select("user_id", "rank", "item_id", "score")
-
-
-def recommend(model: ItemMatrix, matrix: RatingMatrix, count: int = LIST_LENGTH) -> DataFrame:
-    """Every user's best items, rated or not. A user without ratings gets the first items by id."""
-    return as_lists(top_scores(model, matrix.vectors, count), matrix.catalogue)
+from pickpost.operators.ranking import top_n
 
+# Evenly spaced scores that stand for a group of users. A summary, and each merge of summaries but
+# the last, moves a percentile by under a quarter of a point.
+SUMMARY_POINTS = 400
 
-def popularity_rank(matrix: RatingMatrix) -> np.ndarray:
-    """Each item's place, from 0, by its number of raters and then by id."""
-    return np.argsort(np.argsort(-matrix.moment("raters"), kind="stable"))
-
-
-def recommend_unrated(model: ItemMatrix, matrix: RatingMatrix, count: int = 10) -> DataFrame:
-    """The best items that a user has not rated. Ties go to popular items, which serves newcomers."""
-    picks = top_scores(model, matrix.vectors, count, "entries", popularity_rank(matrix))
-    return as_lists(picks, matrix.catalogue)
+# Scores that a task sorts at a time, and summaries that one merge takes in.
+SUMMARY_BLOCK_CELLS = 4 << 20
+SUMMARIES_PER_MERGE = 4_000
 
 
 def score_all(model: ItemMatrix, matrix: RatingMatrix) -> DataFrame:
     """The score of every user for every item."""
 
-    def scores(block: pa.RecordBatch, first: int, panel: np.ndarray) -> pa.RecordBatch:
-        values = to_lists(multiply(block["entries"], panel))
-        start = np.full(len(block), first, np.int32)
-        return pa.record_batch({"user_id": block["user_id"], "first": start, "scores": values})
+    def scores(block: Block) -> pa.RecordBatch:
+        first = np.full(len(block.rows), block.first, np.int32)
+        columns = {"user_id": block.rows["user_id"], "first": first, "scores": to_lists(block.scores())}
+        return pa.record_batch(columns)
 
-    rows = model.apply(matrix.vectors, scores, "user_id string, first int, scores array<double>")
-    cells = rows.select("user_id", "first", F.posexplode("scores").alias("offset", "score"))
-    numbered = cells.withColumn("item", F.col("first") + F.col("offset"))
-    return matrix.catalogue.label(numbered).select("user_id", "item_id", "score")
-
-
-def recommend_from_neighbours(
-    model: ItemMatrix, matrix: RatingMatrix, neighbourhood: int = 20, count: int = 10
-) -> DataFrame:
-    """Unrated items, scored only through the closest neighbours of each item the user rated."""
-    # At most `neighbourhood` rows per item of a bounded catalogue.
-    links = neighbours(model, neighbourhood).select("i", "j", "value").toDF("item", "j", "corr")
-    own = matrix.catalogue.items.select("item", F.col("item").alias("j"))
-    links = F.broadcast(links.unionByName(own, allowMissingColumns=True))
-    users = matrix.vectors.repartition(shuffle_partitions(matrix.spark), "user_id")
-    terms = users.select("user_id", F.inline("entries")).join(links, "item")
-    sums = terms.groupBy("user_id", F.col("j").alias("item")).agg(
-        F.sum(F.col("corr") * F.col("value")).alias("score"),
-        F.bool_or(F.isnull("corr")).alias("rated"),
-    )
-    picks = top_n(sums.where("NOT rated"), ["user_id"], [score_key("score").desc(), "item"], count)
-    return as_lists(picks, matrix.catalogue)
-
-
-def explain(model: ItemMatrix, matrix: RatingMatrix, count: int = 10, reasons: int = 3) -> DataFrame:
-    """For each of a user's best items, the ratings that add most to its score."""
-    model = model.materialized()
-    picks = top_scores(model, matrix.vectors, count).select("user_id", F.col("item").alias("i"), "score")
-    users = matrix.vectors.repartition(shuffle_partitions(matrix.spark), "user_id")
-    terms = picks.join(users.hint("merge"), "user_id").select(
-        "user_id", "i", "score", F.inline("entries").alias("j", "rating")
-    )
-    shares = model.join_to(terms).withColumn("contribution", F.col("value") * F.col("rating") + 0.0)
-    best = top_n(shares, ["user_id", "i"], [score_key("contribution").desc(), "j"], reasons)
-    return matrix.catalogue.label_pairs(best).select(
-        "user_id",
-        F.col("item_i").alias("item_id"),
-        F.col("rank").alias("reason_rank"),
-        F.col("item_j").alias("reason_item_id"),
-        "contribution",
-        "score",
-    )
+    schema = "user_id string, first int, scores array<double>"
+    rows = model.apply(matrix.vectors, lambda blocks: map(scores, blocks), schema)
+    cells = rows.selectExpr("user_id", "first", "posexplode(scores) AS (place, score)")
+    return matrix.catalogue.label(cells.selectExpr("user_id", "first + place AS item", "score"))
 
 
 def audience(model: ItemMatrix, matrix: RatingMatrix, count: int = 100) -> DataFrame:
-    """For each item, the users with the best positive scores among those who have not rated it."""
+    """For each item, the users with the best positive scores among those who have not rated it.
 
-    def best(block: pa.RecordBatch, first: int, panel: np.ndarray) -> pa.RecordBatch:
-        block = block.sort_by("user_id")
-        scores = multiply(block["entries"], panel)
-        keys = np.where(_holds(block["entries"], first, panel.shape[1]), 0, score_keys(scores))
-        users = top_columns(np.ascontiguousarray(keys.T), count)
-        items = np.broadcast_to(np.arange(len(users), dtype=np.int32)[:, None], users.shape)
-        positive = keys[users, items] > 0
-        users, items = users[positive], items[positive]
-        ids = block["user_id"].take(users)
-        return pa.record_batch({"item": items + first, "user_id": ids, "score": scores[users, items]})
+    A task keeps only its own leaders, so ``count`` rows per item and task are shuffled. It sees
+    users in id order, which settles ties.
+    """
 
-    candidates = model.apply(matrix.vectors, best, "item int, user_id string, score double")
-    ranked = top_n(candidates, ["item"], [score_key("score").desc(), "user_id"], count)
-    return matrix.catalogue.label(ranked).select("item_id", "rank", "user_id", "score")
+    def leaders(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+        users = scores = None
+        for block in blocks:
+            new_scores = np.where(block.holds(), 0, block.scores()).T
+            best = top_columns(score_keys(new_scores), count)
+            new_users = block.rows["user_id"].to_numpy(zero_copy_only=False)[best]
+            new_scores = np.take_along_axis(new_scores, best, axis=1)
+            if users is not None:
+                new_users, new_scores = np.hstack([users, new_users]), np.hstack([scores, new_scores])
+            best = top_columns(score_keys(new_scores), count)
+            users, scores = (np.take_along_axis(part, best, axis=1) for part in (new_users, new_scores))
+        if users is not None:
+            positive = score_keys(scores) > 0
+            items, ids = np.repeat(block.items, positive.sum(axis=1)), pa.array(users[positive], pa.string())
+            yield pa.record_batch({"item": items, "user_id": ids, "score": scores[positive]})
+
+    candidates = model.apply(matrix.vectors, leaders, "item int, user_id string, score double", ["user_id"])
+    ranked = top_n(candidates, ["item"], [f"{score_key('score')} DESC", "user_id"], count)
+    return matrix.catalogue.label(ranked.select("item", "rank", "user_id", "score"))
 
 
 def score_cutoffs(
@@ -164,30 +69,46 @@ def score_cutoffs(
 ) -> DataFrame:
     """Per item, scores at or less than one percentage point above the given percentiles.
 
-    Each block of users is reduced to evenly spaced order statistics, weighted by the users that
-    they stand for, and the percentiles are read from those.
+    Each block of users is reduced to evenly spaced order statistics. Those are merged in a tree,
+    so no task gets more than a fixed number of summaries, however many users there are.
     """
 
-    def summary(block: pa.RecordBatch, first: int, panel: np.ndarray) -> pa.RecordBatch:
-        scores = np.sort(multiply(block["entries"], panel).T, axis=1)
-        ends = np.unique(np.ceil(np.linspace(0, len(block), SUMMARY_POINTS + 1)).astype(np.int64))
-        points = scores[:, ends[1:] - 1]
-        items = np.repeat(np.arange(len(points), dtype=np.int32) + first, points.shape[1])
-        users = np.tile(np.diff(ends), len(points))
-        return pa.record_batch({"item": items, "score": points.ravel(), "users": users})
-
-    points = materialize(model.apply(matrix.vectors, summary, "item int, score double, users bigint"))
-    reached = running_total(points, ["item"], ["score"], F.col("users"), "reached")
-    asked = reached.withColumn("percentile", F.explode(F.lit(list(percentiles))))
-    beyond = asked.where(F.col("reached") * 100 >= F.col("percentile").cast("bigint") * matrix.users)
-    cutoffs = beyond.groupBy("item", "percentile").agg(F.min("score").alias("cutoff"))
-    return matrix.catalogue.label(cutoffs).select("item_id", "percentile", "cutoff")
-
-
-def _holds(vectors: pa.Array, first: int, width: int) -> np.ndarray:
-    """Which of a panel's items each vector has an entry for."""
-    rows, items, _ = unpack(vectors)
-    inside = (items >= first) & (items < first + width)
-    mask = np.zeros((len(vectors), width), bool)
-    mask[rows[inside], items[inside] - first] = True
-    return mask
+    def summary(block: Block) -> pa.RecordBatch:
+        scores, users = np.sort(np.ascontiguousarray(block.scores().T)), len(block.rows)
+        points = scores[:, -(-np.arange(1, SUMMARY_POINTS + 1) * users // SUMMARY_POINTS) - 1]
+        columns = {"item": block.items, "users": np.full(len(points), users), "points": to_lists(points)}
+        return pa.record_batch(columns | {"first_user": pa.repeat(block.rows["user_id"][0], len(points))})
+
+    summaries = model.apply(
+        matrix.vectors,
+        lambda blocks: map(summary, blocks),
+        "item int, users bigint, points array<double>, first_user string",
+        block_cells=SUMMARY_BLOCK_CELLS,
+    )
+    batch_rows = int(matrix.spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    per_item = matrix.moments.users // max(1, min(batch_rows, SUMMARY_BLOCK_CELLS // max(1, model.size)))
+    while True:
+        per_item = per_item // SUMMARIES_PER_MERGE + 1
+        groups = summaries.groupBy("item", F.expr(bucket(per_item, "first_user")))
+        summaries = groups.applyInArrow(_merge_summaries, summaries.schema)
+        if per_item == 1:
+            break
+    asked = summaries.withColumn("percentile", F.explode(F.lit(list(percentiles))))
+    cutoff = f"points[percentile * {SUMMARY_POINTS // 100} - 1] AS cutoff"
+    return matrix.catalogue.label(asked.selectExpr("item", "percentile", cutoff))
+
+
+def _merge_summaries(summaries: pa.Table) -> pa.Table:
+    """One summary for the users of several, each point weighted by the users behind it."""
+    points, users = from_lists(summaries["points"], SUMMARY_POINTS).ravel(), summaries["users"].to_numpy()
+    order = np.argsort(points)
+    reached = np.cumsum(np.repeat(users, SUMMARY_POINTS)[order])
+    kept = order[np.searchsorted(reached, np.arange(1, SUMMARY_POINTS + 1) * users.sum())]
+    return pa.table(
+        {
+            "item": summaries["item"][:1],
+            "users": [users.sum()],
+            "points": [points[kept]],
+            "first_user": [min(summaries["first_user"].to_pylist())],
+        }
+    )

@@ -2,13 +2,13 @@
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from pickpost.functions.blocks import to_lists, unit_rows
 from pickpost.operators.matrix.ratings import RatingMatrix
 from pickpost.operators.recommend.vectors import unit_vectors, with_ml_vector
-from pickpost.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -20,28 +20,37 @@ class Segments:
 
 
 def taste_segments(matrix: RatingMatrix, count: int = 12, seed: int = 1) -> Segments:
-    """Cluster the users who have a rating, and measure how far each is from their segment's mean."""
-    users = materialize(with_ml_vector(unit_vectors(matrix), matrix.catalogue.size, "features"))
-    if users.isEmpty():
-        assigned = users.withColumn("segment", F.lit(0))
-    else:
-        kmeans = KMeans(k=count, seed=seed, maxIter=40, tol=0.01, predictionCol="segment")
-        assigned = materialize(kmeans.fit(users).transform(users).drop("features"))
+    """Cluster the users of a matrix of positive ratings, with their distance from the segment's mean."""
+    fitted = np.zeros((matrix.width, 1))
+    if not matrix.vectors.isEmpty():
+        features = with_ml_vector(unit_vectors(matrix), matrix.width, "features")
+        model = KMeans(k=count, seed=seed, maxIter=40, tol=0.01).fit(features)
+        fitted = np.column_stack(model.clusterCenters())
 
     # The fitted centres belong to the last assignment but one, so the means are taken anew.
-    cells = assigned.select("user_id", "segment", F.inline("entries"))
-    sizes = assigned.groupBy("segment").count()
-    sums = cells.groupBy("segment", "item").agg(F.sum("value").alias("total"))
-    weight = (F.col("total") / F.col("count")).alias("weight")
-    means = materialize(sums.join(F.broadcast(sizes), "segment").select("segment", "item", weight))
-    lengths = means.groupBy("segment").agg(F.sum(F.col("weight") ** 2).alias("length_sq"))
-
-    # At most `count` weights per item of a bounded catalogue.
-    terms = cells.join(F.broadcast(means), ["segment", "item"]).groupBy("user_id", "segment")
-    dots = terms.agg(F.sum(F.col("value") * F.col("weight")).alias("dot"))
-    distance = F.greatest(1 - 2 * F.col("dot") + F.col("length_sq"), F.lit(0.0))
-    members = dots.join(F.broadcast(lengths), "segment")
-    return Segments(
-        members.select("user_id", "segment", distance.alias("distance_sq")),
-        matrix.catalogue.label(means).select("segment", "item_id", "weight"),
-    )
+    totals = matrix.sum_by_item(lambda *block: _segment_sums(*block, fitted), 2 * fitted.shape[1])
+    sums, squares = np.hsplit(totals, 2)
+    means = sums / np.maximum(np.rint(squares.sum(axis=0)), 1)
+    members = matrix.map_users(lambda *block: _memberships(*block, fitted, means), "segment int, distance_sq double")
+    weights = matrix.catalogue.table_of(weights=to_lists(means))
+    centres = weights.selectExpr("item_id", "posexplode(weights) AS (segment, weight)").where("weight != 0")
+    return Segments(members.drop("entries"), centres.select("segment", "item_id", "weight"))
+
+
+def _distances(items: np.ndarray, points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances of points of length 1 from the centres, which are columns."""
+    return np.maximum(1 - 2 * points @ centres[items] + (centres**2).sum(axis=0), 0)
+
+
+def _segment_sums(items: np.ndarray, ratings: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Sums of each segment's points and of their squares. A point's squares add up to 1, a count."""
+    points = unit_rows(ratings)
+    belongs = np.eye(centres.shape[1])[_distances(items, points, centres).argmin(axis=1)]
+    return np.hstack([points.T @ belongs, (points**2).T @ belongs])
+
+
+def _memberships(items: np.ndarray, ratings: np.ndarray, centres: np.ndarray, means: np.ndarray) -> dict:
+    points = unit_rows(ratings)
+    segments = _distances(items, points, centres).argmin(axis=1)
+    own = _distances(items, points, means)[np.arange(len(points)), segments]
+    return {"segment": segments.astype(np.int32), "distance_sq": own}

@@ -1,13 +1,17 @@
 """How alike items are: Pearson correlation over all users, and related measures."""
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pickpost.functions.columns import score_key
+from pickpost.concurrency import alongside
+from pickpost.functions.blocks import rated
+from pickpost.functions.expressions import double, is_finite, score_key
+from pickpost.functions.frames import aggregate, constant_array
 from pickpost.operators.components import connected_components
-from pickpost.operators.joins import lookup
+from pickpost.operators.joins import hot_key_filter, lookup
 from pickpost.operators.matrix.items import ItemMatrix
-from pickpost.operators.matrix.ratings import CO_RATERS, DOT, RatingMatrix, rated, squared
+from pickpost.operators.matrix.ratings import CO_RATERS, DOT, Factors, RatingMatrix, squared
 from pickpost.operators.ranking import running_total, top_n
 from pickpost.sources.catalogue import Catalogue
 from pickpost.storage.scratch import materialize
@@ -15,50 +19,47 @@ from pickpost.storage.scratch import materialize
 # A spread below this share of the sum of squares is what rounding leaves of equal ratings.
 ROUNDING_NOISE = 1e-13
 
+# Cells of a full matrix that one task lists.
+CELLS_PER_TASK = 1 << 22
+
 
 def correlation(matrix: RatingMatrix) -> ItemMatrix:
     """Pearson correlation of all items, with every user an observation and missing ratings 0.
 
     The zeros add nothing to any sum and enter only through the number of users. An item that
-    everybody rated is measured from its lowest rating, so a large common offset costs no digits.
+    everybody rated is measured without the offset that all its ratings share.
     """
-    origin = matrix.moment("low") * (matrix.moment("raters") == matrix.users)
-    dots = matrix.partial_cross_products(dot=squared(lambda items, block: block - origin[items]))
-    offset = F.when(F.col("raters") == matrix.users, F.col("low") * matrix.users).otherwise(0.0)
-    moments = matrix.moments.withColumn("total", F.col("total") - offset)
-    return correlation_from_sums(dots, moments, matrix.users, matrix.catalogue)
+    moments = matrix.moments
+    origin = moments.common_offset * (moments.raters == moments.users)
+    measure = squared(lambda items, block: block - origin[items]) if origin.any() else DOT
+    dots = matrix.partial_cross_products(dot=measure)
+    return correlation_from_sums(dots, moments.total - origin * moments.users, moments.scale, moments.users)
 
 
-def correlation_from_sums(
-    dots: DataFrame, moments: DataFrame, users: int, catalogue: Catalogue
-) -> ItemMatrix:
-    """The full matrix from item moments and terms of the ``dot`` products for ``i <= j``.
+def correlation_from_sums(dots: DataFrame, total: np.ndarray, scale: np.ndarray, users: int) -> ItemMatrix:
+    """The full matrix from each item's total and scale, and terms of the ``dot`` products for ``i <= j``.
 
     It is 1 on the diagonal and otherwise 0 for a constant item. Left undefined, one unrated item
     would turn every score into NaN.
     """
-    catalogue.require_bounded()
-    later = F.explode(F.sequence("item", F.lit(catalogue.size - 1)))
-    zeros = catalogue.items.select(F.col("item").alias("i"), later.alias("j"), F.lit(0.0).alias("dot"))
-    pairs = dots.select(*zeros.columns).union(zeros).groupBy("i", "j").agg(F.sum("dot").alias("dot"))
-    comoment = F.col("dot") - F.col("total_i") * F.col("total_j") / max(users, 1)
-    value = _within_one(comoment * F.col("scale_i") * F.col("scale_j"))
-    cells = _with_both_items(pairs, moments, "total", "scale").withColumn(
-        "value", F.when(F.col("i") == F.col("j"), 1.0).otherwise(value)
-    )
-    return ItemMatrix.symmetric(cells, catalogue.size)
+    size = len(total)
+    items = dots.sparkSession.range(0, size, 1, size**2 // CELLS_PER_TASK + 1)
+    zeros = items.selectExpr("int(id) AS i", f"explode(sequence(int(id), {size - 1})) AS j", "0D AS dot")
+    pairs = aggregate(dots.unionByName(zeros), ["i", "j"], "sum(dot) AS dot")
+    corr = _within_one(f"(dot - total_i * total_j / {max(users, 1)}) * scale_i * scale_j")
+    cells = _with_both_items(pairs, total=total, scale=scale)
+    return ItemMatrix.symmetric(cells.selectExpr("i", "j", f"if(i = j, 1, {corr}) AS value"), size)
 
 
 def correlation_table(model: ItemMatrix, catalogue: Catalogue) -> DataFrame:
     """A model as rows of ``item_i``, ``item_j`` and ``corr``."""
-    return catalogue.label_pairs(model.cells.withColumnRenamed("value", "corr"))
+    return catalogue.label_pairs(model.cells.toDF("i", "j", "corr"))
 
 
 def model_from_table(pairs: DataFrame, catalogue: Catalogue) -> ItemMatrix:
     """The inverse of :func:`correlation_table`. Refuses a matrix of other items than the list."""
     cells = catalogue.locate(catalogue.locate(pairs, "item_i", "i"), "item_j", "j")
-    finite = F.when(F.abs("corr") < float("inf"), F.col("j"))
-    rows, usable = cells.agg(F.count("*"), F.countDistinct("i", finite)).first()
+    rows, usable = cells.selectExpr("count(*)", f"count(DISTINCT i, if({is_finite('corr')}, j, NULL))").first()
     if not rows == usable == catalogue.size**2:
         raise ValueError(
             f"the matrix does not match the item list: {catalogue.size} items need"
@@ -67,42 +68,44 @@ def model_from_table(pairs: DataFrame, catalogue: Catalogue) -> ItemMatrix:
     return ItemMatrix(cells.withColumnRenamed("corr", "value"), catalogue.size)
 
 
-def rank_correlation(matrix: RatingMatrix) -> ItemMatrix:
+def rank_correlation(ratings: DataFrame, catalogue: Catalogue) -> ItemMatrix:
     """Spearman correlation: Pearson over each item's ranks of all users, ties sharing their mean.
 
-    Ranks are counted on each item's distinct values and measured from the rank of 0. That keeps
+    Ranks are counted on each item's distinct ratings and measured from the rank of 0. That keeps
     missing ratings at 0, so the matrix stays sparse.
     """
-    cells = matrix.cells()
-    counts = materialize(cells.groupBy("item", "value").count())
-    per_item = counts.groupBy("item").agg(
-        F.sum(F.when(F.col("value") < 0, F.col("count")).otherwise(0)).alias("negatives"),
-        (matrix.users - F.sum("count")).alias("zeros"),
-    )
-    reached = running_total(counts, ["item"], ["value"], F.col("count"), "reached")
-    among_raters = F.col("reached") - F.col("count") / 2 - F.col("negatives")
-    ranks = reached.join(F.broadcast(per_item), "item").select(
-        "item", "value", (among_raters + F.signum("value") * F.col("zeros") / 2).alias("rank")
-    )
-    ranked = lookup(cells, ranks, ["item", "value"]).withColumn("value", F.col("rank"))
-    vectors = RatingMatrix.pack(
-        ranked.unionByName(matrix.vectors.select("user_id"), allowMissingColumns=True),
-        matrix.catalogue,
+    catalogue.require_bounded()
+    cells = catalogue.locate(ratings)
+    given = cells.where("item IS NOT NULL AND rating != 0")
+    with alongside(ratings.sparkSession, ratings.select("user_id").distinct().count) as (users,):
+        counts = materialize(aggregate(given, ["item", "rating"], "count(*) AS ties"))
+    zeros = f"{users.result()} - sum(ties) AS zeros"
+    per_item = aggregate(counts, ["item"], "sum(if(rating < 0, ties, 0)) AS negatives", zeros)
+    reached = running_total(counts, ["item"], ["rating"], "ties", "reached", hot_key_filter(counts, ["item"]))
+    ranks = reached.join(F.broadcast(per_item), "item").selectExpr(
+        "item", "rating", "reached - ties / 2 - negatives + sign(rating) * zeros / 2 AS rank"
     )
-    return correlation(vectors)
+    ranked = lookup(cells, ranks, ["item", "rating"], "left")
+    return correlation(RatingMatrix.pack(ranked, catalogue, value="rank").stored())
+
+
+def product_sums(matrix: RatingMatrix) -> DataFrame:
+    """The non-zero sums of products of two items' ratings, in both orders."""
+    gram = ItemMatrix.symmetric(matrix.cross_products(value=DOT), matrix.width)
+    return matrix.catalogue.label_pairs(gram.cells.where("value != 0").toDF("i", "j", "dot"))
 
 
 def cooccurrence(matrix: RatingMatrix) -> DataFrame:
     """Shared raters, product sum, cosine and Jaccard similarity of items with a common rater."""
-    pairs = matrix.cross_products(co_raters=CO_RATERS, dot=DOT).where("i < j")
-    shared = F.col("co_raters")
-    measures = _with_both_items(pairs, matrix.moments, "raters", "total_sq").select(
+    pairs = matrix.cross_products(shared=CO_RATERS, dot=DOT).where("i < j")
+    pairs = _with_both_items(pairs, raters=matrix.moments.raters, length=np.sqrt(matrix.moments.total_sq))
+    measures = pairs.selectExpr(
         "i",
         "j",
-        shared.cast("bigint"),
+        "bigint(shared) AS co_raters",
         "dot",
-        (F.col("dot") / (F.sqrt("total_sq_i") * F.sqrt("total_sq_j"))).alias("cosine"),
-        (shared / (F.col("raters_i") + F.col("raters_j") - shared)).alias("jaccard"),
+        "try_divide(dot, length_i * length_j) AS cosine",
+        "shared / (raters_i + raters_j - shared) AS jaccard",
     )
     return matrix.catalogue.label_pairs(measures)
 
@@ -112,12 +115,12 @@ def corater_correlation(matrix: RatingMatrix) -> DataFrame:
 
     It is null if either item's ratings are all equal among them, to within rounding.
     """
-    lowest = matrix.moment("low")
+    origin = matrix.moments.common_offset
 
-    def powers(left: int, right: int):
-        def factors(items, ratings):
+    def powers(left: int, right: int) -> Factors:
+        def factors(items: np.ndarray, ratings: np.ndarray) -> tuple[np.ndarray, ...]:
             present = rated(ratings)
-            shifted = (ratings - lowest[items]) * present
+            shifted = ratings - origin[items] * present
             return tuple(shifted**power if power else present for power in (left, right))
 
         return factors
@@ -125,46 +128,44 @@ def corater_correlation(matrix: RatingMatrix) -> DataFrame:
     sums = matrix.cross_products(
         n=CO_RATERS, x=powers(1, 0), y=powers(0, 1), xx=powers(2, 0), yy=powers(0, 2), xy=powers(1, 1)
     )
-    n, x, y, xx, yy, xy = map(F.col, ("n", "x", "y", "xx", "yy", "xy"))
-    spread_x, spread_y = n * xx - x * x, n * yy - y * y
-    varies = (spread_x > ROUNDING_NOISE * n * xx) & (spread_y > ROUNDING_NOISE * n * yy)
-    corr = F.round(_within_one((n * xy - x * y) / F.sqrt(spread_x * spread_y)), 9)
-    pairs = sums.where("i < j AND n >= 2").select(
-        "i", "j", n.cast("bigint").alias("co_raters"), F.when(varies, corr).alias("corr")
+    spreads = sums.where("i < j AND n >= 2").selectExpr(
+        "*", "n * xx - x * x AS spread_x", "n * yy - y * y AS spread_y"
+    )
+    varies = f"spread_x > {ROUNDING_NOISE} * n * xx AND spread_y > {ROUNDING_NOISE} * n * yy"
+    corr = _within_one("(n * xy - x * y) / sqrt(spread_x * spread_y)")
+    pairs = spreads.selectExpr(
+        "i", "j", "bigint(n) AS co_raters", f"if({varies}, round({corr}, 9), NULL) AS corr"
     )
     return matrix.catalogue.label_pairs(pairs)
 
 
 def neighbours(model: ItemMatrix, count: int) -> DataFrame:
     """For each item ``i``, the best other items ``j`` with a positive ``value``, ranked."""
-    positive = model.cells.where((F.col("i") != F.col("j")) & (score_key("value") > 0))
-    return top_n(positive, ["i"], [score_key("value").desc(), "j"], count)
+    positive = model.cells.where(f"i != j AND {score_key('value')} > 0")
+    return top_n(positive, ["i"], [f"{score_key('value')} DESC", "j"], count)
 
 
 def similar_items(model: ItemMatrix, catalogue: Catalogue, count: int = 20) -> DataFrame:
     """The most strongly correlated other items for each item's page."""
-    pairs = catalogue.label_pairs(neighbours(model, count))
-    ordered = pairs.select("item_i", "rank", "item_j", "value")
-    return ordered.toDF("item_id", "rank", "similar_item_id", "corr")
+    pairs = neighbours(model, count).selectExpr("i", "rank", "j", "value AS corr")
+    return catalogue.label(pairs, i="item_id", j="similar_item_id")
 
 
 def item_clusters(model: ItemMatrix, catalogue: Catalogue, threshold: float = 0.3) -> DataFrame:
     """Families of items connected by chains of strong correlations, named by their first item."""
-    strong = model.cells.where(score_key("value") >= score_key(F.lit(threshold)))
-    nodes = catalogue.items.select(F.col("item").cast("bigint").alias("node"))
-    clusters = connected_components(nodes, strong.select("i", "j").toDF("a", "b"))
-    labelled = catalogue.label(catalogue.label(clusters, "node"), "component", "cluster_id")
-    return labelled.select("item_id", "cluster_id", F.col("size").alias("cluster_size"))
+    strong = model.cells.where(f"{score_key('value')} >= {score_key(double(threshold))}")
+    nodes = catalogue.items.selectExpr("bigint(item) AS node")
+    clusters = connected_components(nodes, strong.selectExpr("i AS a", "j AS b"))
+    numbers = clusters.selectExpr("int(node) AS item", "int(component) AS first", "size AS cluster_size")
+    return catalogue.label(numbers, item="item_id", first="cluster_id")
 
 
-def _within_one(value: Column) -> Column:
+def _within_one(value: str) -> str:
     """Clip rounding error at -1 and 1, and turn -0 into 0."""
-    return F.greatest(F.least(value, F.lit(1.0)), F.lit(-1.0)) + 0.0
+    return f"greatest(least({value}, 1D), -1D) + 0D"
 
 
-def _with_both_items(pairs: DataFrame, moments: DataFrame, *names: str) -> DataFrame:
-    """Add ``<name>_i`` and ``<name>_j`` from a table with one row per item of a bounded catalogue."""
-    for end in ("i", "j"):
-        side = moments.select("item", *names).toDF(end, *(f"{name}_{end}" for name in names))
-        pairs = pairs.join(F.broadcast(side), end)
-    return pairs
+def _with_both_items(pairs: DataFrame, **per_item: np.ndarray) -> DataFrame:
+    """Add ``<name>_i`` and ``<name>_j`` from arrays with one number per item of a bounded catalogue."""
+    arrays = {name: constant_array(values.tolist(), "double") for name, values in per_item.items()}
+    return pairs.withColumns({f"{name}_{end}": F.get(arrays[name], end) for name in arrays for end in "ij"})

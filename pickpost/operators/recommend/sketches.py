@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pickpost.functions.columns import bucket, utc_day
+from pickpost.functions.expressions import bucket, double, utc_day
+from pickpost.functions.frames import aggregate
 from pickpost.operators.matrix.ratings import DOT, RatingMatrix
 from pickpost.sources.catalogue import Catalogue
 
@@ -16,26 +17,23 @@ _LOTS = 1 << 30
 
 def daily_rater_sketches(puts: DataFrame) -> DataFrame:
     """Per item and UTC day: the distinct valid ``puts`` and a HyperLogLog ``sketch`` of their users."""
-    writes = puts.select(
-        "put_id", "item_id", utc_day("written_at").alias("day"), F.xxhash64("user_id").alias("user")
-    )
-    per_day = writes.distinct().groupBy("item_id", "day")
-    return per_day.agg(F.count("*").alias("puts"), F.hll_sketch_agg("user", SKETCH_BITS).alias("sketch"))
+    day = f"{utc_day('written_at')} AS day"
+    writes = puts.selectExpr("put_id", "item_id", day, "xxhash64(user_id) AS rater").distinct()
+    sketch = f"hll_sketch_agg(rater, {SKETCH_BITS}) AS sketch"
+    return aggregate(writes, ["item_id", "day"], "count(*) AS puts", sketch)
 
 
 def estimate_raters(sketches: DataFrame) -> DataFrame:
     """Estimated ``raters`` of each item on each of the given days, and over all of them."""
-    period = F.explode(F.array(F.col("day").cast("string"), F.lit(ALL_DAYS)))
-    per_period = sketches.withColumn("period", period).groupBy("item_id", "period")
-    return per_period.agg(
-        F.sum("puts").alias("puts"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("raters")
-    )
+    periods = sketches.selectExpr("*", f"explode(array(string(day), '{ALL_DAYS}')) AS period")
+    raters = "hll_sketch_estimate(hll_union_agg(sketch)) AS raters"
+    return aggregate(periods, ["item_id", "period"], "sum(puts) AS puts", raters)
 
 
 def similar_pairs(
     ratings: DataFrame, catalogue: Catalogue, threshold: float = 0.25, grain: float = 1 / 72
 ) -> DataFrame:
-    """Pairs of items whose estimated cosine reaches ``threshold``, from positive ratings.
+    """Pairs of items whose estimated cosine over the positive ratings reaches ``threshold``.
 
     This is the sampling of DIMSUM (Zadeh and Carlsson, 2013). With items scaled to length 1, an
     entry below ``grain`` is rounded to ``grain`` or to 0 by lot, which leaves products unbiased
@@ -43,11 +41,10 @@ def similar_pairs(
     n raters, no more than sqrt(n) / ``grain``.
     """
     catalogue.require_bounded()
-    cells = catalogue.locate(ratings).where(F.col("item").isNotNull())
-    lengths = cells.groupBy("item").agg(F.sqrt(F.sum(F.col("rating") ** 2)).alias("length"))
-    entry = F.col("rating") / F.col("length")
-    lot = bucket(_LOTS, "user_id", "item_id") / _LOTS
-    kept = cells.join(F.broadcast(lengths), "item").where(lot * grain < entry)
-    sample = RatingMatrix.pack(kept.withColumn("value", F.greatest(entry, F.lit(grain))), catalogue)
-    pairs = sample.cross_products(cosine=DOT).where("i < j").where(F.col("cosine") >= threshold)
-    return catalogue.label_pairs(pairs.withColumn("cosine", F.least("cosine", F.lit(1.0))))
+    cells = catalogue.locate(ratings).where("item IS NOT NULL AND rating > 0")
+    lengths = aggregate(cells, ["item"], "greatest(sqrt(sum(rating * rating)), max(rating)) AS length")
+    lot = f"{bucket(_LOTS, 'user_id', 'item_id')} / {_LOTS}"
+    kept = cells.join(F.broadcast(lengths), "item").where(f"{lot} * {double(grain)} < rating / length")
+    sample = RatingMatrix.pack(kept, catalogue, value=f"greatest(rating / length, {double(grain)})")
+    pairs = sample.cross_products(dot=DOT).where(f"i < j AND dot >= {double(threshold)}")
+    return catalogue.label_pairs(pairs.selectExpr("i", "j", "least(dot, 1D) AS cosine"))

@@ -5,26 +5,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from pickpost.functions.columns import with_computed
+from pickpost.functions.frames import with_computed
 from pickpost.operators.matrix.ratings import RatingMatrix
 
 
 def sparse_vectors(matrix: RatingMatrix) -> DataFrame:
     """Each user's non-zero ``ratings`` and their ``indices`` in a catalogue of ``size`` items."""
-    return matrix.vectors.select(
-        "user_id",
-        F.lit(matrix.catalogue.size).alias("size"),
-        F.col("entries.item").alias("indices"),
-        F.col("entries.value").alias("ratings"),
+    return matrix.vectors.selectExpr(
+        "user_id", f"{matrix.width} AS size", "entries.item AS indices", "entries.value AS ratings"
     )
 
 
 def unit_vectors(matrix: RatingMatrix) -> DataFrame:
-    """The non-empty vectors scaled to length 1, so that their products are cosines."""
-    length = F.aggregate("entries", F.lit(0.0), lambda so_far, entry: F.hypot(so_far, entry["value"]))
-    scaled = F.transform("entries", lambda e: e.withField("value", e["value"] / F.col("length")))
-    measured = with_computed(matrix.vectors.where(F.size("entries") > 0), length=length)
-    return measured.select("user_id", scaled.alias("entries"))
+    """The vectors scaled to length 1, so that their products are cosines."""
+    length = "aggregate(entries.value, 0D, (so_far, value) -> hypot(so_far, value))"
+    scaled = "transform(entries, entry -> struct(entry.item AS item, entry.value / length AS value))"
+    return with_computed(matrix.vectors, length=length).selectExpr("user_id", f"{scaled} AS entries")
 
 
 def with_ml_vector(vectors: DataFrame, size: int, name: str) -> DataFrame:
@@ -32,11 +28,7 @@ def with_ml_vector(vectors: DataFrame, size: int, name: str) -> DataFrame:
 
     Spark has no function that builds one, but it parses one from JSON without leaving the JVM.
     """
-    sparse = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        F.col("entries.item").alias("indices"),
-        F.col("entries.value").alias("values"),
-    )
+    sparse = f"struct(0 AS type, {size} AS size, entries.item AS indices, entries.value AS values)"
     wrapper = StructType([StructField(name, VectorUDT())])
-    return vectors.withColumn(name, F.from_json(F.to_json(F.struct(sparse.alias(name))), wrapper)[name])
+    text = F.expr(f"to_json(struct({sparse} AS {name}))")
+    return vectors.withColumn(name, F.from_json(text, wrapper)[name])

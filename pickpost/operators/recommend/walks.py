@@ -3,12 +3,12 @@
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pickpost.functions.blocks import pack
-from pickpost.functions.columns import score_key
-from pickpost.operators.matrix.items import ItemMatrix, multiply
-from pickpost.operators.matrix.ratings import RatingMatrix
+from pickpost.functions.expressions import score_key
+from pickpost.functions.frames import aggregate
+from pickpost.operators.matrix.items import Block, ItemMatrix
+from pickpost.operators.matrix.ratings import ENTRIES, RatingMatrix, squared
 from pickpost.operators.ranking import top_n
 from pickpost.storage.scratch import materialize
 
@@ -25,44 +25,36 @@ def related_by_walk(
     themselves cost the same for any number of users.
     """
     transitions = _transitions(matrix)
-    unit = F.array(F.struct("item", F.lit(1.0).alias("value")))
-    masses = matrix.moments.where("raters > 0").select(F.col("item").alias("i"), unit.alias("entries"))
+    masses = matrix.catalogue.items.selectExpr("item AS i", "array(struct(item, 1D AS value)) AS entries")
     if transitions.is_split:
         for _ in range(moves):
-            parts = _move(transitions, masses, 1, restart).groupBy("i")
-            masses = materialize(parts.agg(F.flatten(F.collect_list("entries")).alias("entries")))
+            parts = _move(transitions, masses, 1, restart)
+            masses = materialize(aggregate(parts, ["i"], "flatten(collect_list(entries)) AS entries"))
     else:
         masses = _move(transitions, masses, moves, restart)
 
-    others = masses.select("i", F.inline("entries").alias("j", "mass")).where("i != j")
-    ranked = top_n(others, ["i"], [score_key("mass", MASS_DECIMALS).desc(), "j"], count)
-    named = matrix.catalogue.label_pairs(ranked).select("item_i", "rank", "item_j", "mass")
-    return named.toDF("item_id", "rank", "related_item_id", "mass")
+    others = masses.selectExpr("i", "inline(entries) AS (j, mass)").where("i != j")
+    ranked = top_n(others, ["i"], [f"{score_key('mass', MASS_DECIMALS)} DESC", "j"], count)
+    return matrix.catalogue.label(ranked.select("i", "rank", "j", "mass"), i="item_id", j="related_item_id")
 
 
 def _transitions(matrix: RatingMatrix) -> ItemMatrix:
     """The share of item ``j``'s mass that one move takes to item ``i``."""
-
-    def through_users(items: np.ndarray, ratings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        totals = ratings.sum(axis=1, keepdims=True)
-        return ratings, ratings / np.where(totals > 0, totals, 1)
-
-    flows = ItemMatrix.symmetric(matrix.cross_products(value=through_users), matrix.catalogue.size)
-    totals = matrix.moments.select(F.col("item").alias("j"), "total")
-    shares = flows.cells.join(F.broadcast(totals), "j")
-    return ItemMatrix(shares.withColumn("value", F.col("value") / F.col("total")), flows.size)
+    through_users = squared(lambda items, ratings: ratings / np.sqrt(ratings.sum(axis=1, keepdims=True)))
+    flows = ItemMatrix.symmetric(matrix.cross_products(value=through_users), matrix.width).cells
+    shares = flows.selectExpr("i", "j", "value / sum(value) OVER (PARTITION BY j) AS value")
+    return ItemMatrix(shares, matrix.width)
 
 
 def _move(transitions: ItemMatrix, masses: DataFrame, moves: int, restart: float) -> DataFrame:
     """Advance the walk from each start item ``i``. Several moves at once need the whole matrix."""
 
-    def advance(block: pa.RecordBatch, first: int, panel: np.ndarray) -> pa.RecordBatch:
-        items = np.arange(panel.shape[1], dtype=np.int32) + first
-        home = restart * (block["i"].to_numpy()[:, None] == items)
-        mass = (1 - restart) * multiply(block["entries"], panel) + home
+    def advance(block: Block) -> pa.RecordBatch:
+        home = restart * (block.rows["i"].to_numpy()[:, None] == block.items)
+        mass = (1 - restart) * block.scores() + home
         for _ in range(moves - 1):
-            mass = (1 - restart) * (mass @ panel) + home
-        entries = pack(mass > 0, item=np.broadcast_to(items, mass.shape), value=mass)
-        return pa.record_batch({"i": block["i"], "entries": entries})
+            mass = (1 - restart) * (mass @ block.panel) + home
+        entries = pack(mass > 0, item=np.broadcast_to(block.items, mass.shape), value=mass)
+        return pa.record_batch({"i": block.rows["i"], "entries": entries})
 
-    return transitions.apply(masses, advance, "i int, entries array<struct<item: int, value: double>>")
+    return transitions.apply(masses, lambda blocks: map(advance, blocks), f"i int, entries {ENTRIES}")

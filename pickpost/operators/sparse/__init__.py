@@ -10,6 +10,7 @@ items-by-items matrix nor the users-by-items matrix is ever built.
 
 * ``model``: the scaled ratings.
 * ``background``: the low-rank part, which also absorbs hot users and items.
+* ``shortlist``: the few items that the background alone can carry into a list.
 * ``neighbourhoods``: brings each block of lists the part of the graph that it can reach.
 * ``block``: ranks such a block inside a task.
 * ``oversized``: plain joins for the few lists that no single task can settle.

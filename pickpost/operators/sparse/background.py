@@ -1,4 +1,4 @@
-"""The low-rank part of all scores, and the few items that it can carry into a list.
+"""The low-rank part of all scores.
 
 An item that everybody rated, or a user who rated everything, would put the whole graph within
 reach of every list. But all paths through one such hub add up to a number per list times a number
@@ -7,13 +7,12 @@ per item. So each hub becomes one more dimension next to the offset, and is left
 
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickpost import limits
-from pickpost.operators.joins import lookup, union_all
+from pickpost.functions.expressions import double
+from pickpost.functions.frames import aggregate, union_all
 from pickpost.operators.sparse.model import SparseModel
 from pickpost.storage.scratch import materialize
 
@@ -23,7 +22,7 @@ MAX_HUBS = 8
 
 @dataclass(frozen=True)
 class Background:
-    """The model's items with their low-rank terms, and the ratings of users who are no hubs.
+    """The model's items with their low-rank terms, and the ratings that remain for each step of a path.
 
     A profile's background score for an item is the item's ``factors`` times the weighted sum of
     the ``loadings`` of the profile's items. The two share a rater through a hub if the item's
@@ -31,106 +30,72 @@ class Background:
     """
 
     items: DataFrame
-    ratings: DataFrame
     dimensions: int
-
-
-@dataclass(frozen=True)
-class Shortlist:
-    """The offered ``items`` with the most extreme factors, and bounds on all the others.
-
-    ``rest_box`` holds the others' lowest and highest factors, and ``rest_first`` their smallest
-    id. Both are empty if there are no others.
-    """
-
-    items: pa.Table
-    rest_box: np.ndarray
-    rest_first: pa.ChunkedArray
+    first_step: DataFrame
+    second_step: DataFrame
 
 
 def split_background(model: SparseModel) -> Background:
     """Dimension 0 is the offset; then come the hub users, then the hub items."""
     hub_users, hub_items = _find_hubs(model)
-    user_dimensions = dict(enumerate(hub_users, start=1))
-    item_dimensions = dict(enumerate(hub_items, start=1 + len(hub_users)))
-    terms = [
-        model.scaled(model.ratings.where(F.col("user_id") == user)).select(
-            F.lit(dimension).alias("owner"), "item_id", F.col("z").alias("weight")
-        )
-        for dimension, user in user_dimensions.items()
-    ]
-    if hub_items:
-        position = F.array_position(F.lit(list(hub_items)), F.col("item_id")).cast("int")
-        starts = model.items.where(position > 0).select(
-            (position + len(hub_users)).alias("owner"), "item_id", F.lit(1.0).alias("weight")
-        )
-        terms.append(model.path_sums(starts))
-
-    items = model.items
-    if terms:
-        by_hub = F.map_from_entries(F.collect_list(F.struct("owner", "weight"))).alias("by_hub")
-        reached = union_all(*terms).groupBy("item_id").agg(by_hub)
-        items = materialize(lookup(items, reached, ["item_id"], "left"))
-
-    offset, is_hub = F.col("offset"), F.col("item_id").isin(list(hub_items))
-    factors, loadings = [offset], [F.when(is_hub, 0.0).otherwise(-offset)]
-    links = via = F.lit(0)
-    for dimension in (*user_dimensions, *item_dimensions):
-        term = F.col("by_hub")[dimension]
-        weight, bit = F.coalesce(term, F.lit(0.0)), term.isNotNull().cast("int") * (1 << dimension)
-        links = links + bit
-        if dimension in user_dimensions:
-            factors.append(weight)
-            loadings.append(F.when(is_hub, 0.0).otherwise(weight))
-            via = via + F.when(is_hub, 0).otherwise(bit)
-        else:
-            # The hub's whole correlation, offset included, which keeps the bounds tight.
-            hub = item_dimensions[dimension]
-            factors.append(weight - offset * hub_items[hub])
-            loadings.append((F.col("item_id") == hub).cast("double"))
-            via = via + (F.col("item_id") == hub).cast("int") * (1 << dimension)
-
-    described = items.withColumns(
-        {
-            "hub": is_hub,
-            "factors": F.array(*factors),
-            "links": links,
-            "loadings": F.array(*loadings),
-            "via": via,
-        }
-    ).drop("by_hub")
-    return Background(described, model.ratings.where(~F.col("user_id").isin(hub_users)), len(factors))
-
-
-def draw_shortlist(background: Background) -> Shortlist:
-    """Take both ends of every dimension, and the smallest ids, which win ties."""
-    offered = background.items.where("offered").select("item_id", "factors", "links")
-    bound = limits.SHORTLIST_ITEMS.of(offered.sparkSession)
-    head = offered.limit(bound + 1).toArrow()
-    if head.num_rows <= bound:
-        return Shortlist(head, np.zeros((0, background.dimensions)), head["item_id"][:0])
-
-    factors = [F.col("factors")[dimension] for dimension in range(background.dimensions)]
-    orders = [[], *([factor.asc()] for factor in factors), *([factor.desc()] for factor in factors)]
-    ends = [offered.orderBy(*order, "item_id").limit(bound // len(orders)) for order in orders]
-    chosen = materialize(union_all(*ends).distinct())
-    rest = offered.join(F.broadcast(chosen), "item_id", "left_anti")
-    box = F.array(*(F.array(*map(end, factors)) for end in (F.min, F.max)))
-    bounds = rest.agg(box.alias("box"), F.min("item_id").alias("first")).toArrow()
-    return Shortlist(chosen.toArrow(), np.array(bounds["box"][0].as_py()), bounds["first"])
+    items, first_step, second_step = model.items.selectExpr("*", "0 AS hub"), model.ratings, model.ratings
+    if hub_users or hub_items:
+        items = _with_hub_terms(model, hub_users, list(hub_items))
+        second_step = model.ratings.where(~F.col("user_id").isin(hub_users))
+        first_step = second_step.where(~F.col("item_id").isin(list(hub_items)))
+
+    # Per dimension: an item's factor, when a profile's item loads on it, and with what.
+    terms = [("offset", "hub = 0", "-offset")]
+    for _ in hub_users:
+        weight = f"coalesce(by_hub[{len(terms)}], 0)"
+        terms.append((weight, f"hub = 0 AND by_hub[{len(terms)}] IS NOT NULL", weight))
+    for offset in hub_items.values():
+        # The hub's whole correlation, offset included, which keeps the bounds tight.
+        factor = f"coalesce(by_hub[{len(terms)}], 0) - offset * {double(offset)}"
+        terms.append((factor, f"hub = {len(terms)}", "1D"))
+
+    hubs = range(1, len(terms))
+    links = ["0", *(f"if(by_hub[{at}] IS NULL, 0, {1 << at})" for at in hubs)]
+    via = ["0", *(f"if({terms[at][1]}, {1 << at}, 0)" for at in hubs)]
+    described = items.selectExpr(
+        "item_id",
+        "offered",
+        "scale",
+        f"array({', '.join(factor for factor, _, _ in terms)}) AS factors",
+        f"array({', '.join(f'if({loads}, {load}, 0)' for _, loads, load in terms)}) AS loadings",
+        f"{' + '.join(links)} AS links",
+        f"{' + '.join(via)} AS via",
+    )
+    return Background(described, len(terms), first_step, second_step)
 
 
 def _find_hubs(model: SparseModel) -> tuple[list, dict]:
     """The users with the most ratings, and the most rated items with their offsets."""
     threshold = limits.HUB_RATINGS.of(model.items.sparkSession)
-    sides = [
-        model.ratings.groupBy("user_id").count(),
-        model.items.select("item_id", "offset", F.col("raters").alias("count")),
-    ]
+    sides = {
+        "user_id": aggregate(model.ratings, ["user_id"], "count(*) AS size"),
+        "item_id": model.items.selectExpr("item_id", "offset", "raters AS size"),
+    }
     largest = [
-        side.where(F.col("count") > threshold).orderBy(F.desc("count"), side[0]).limit(MAX_HUBS)
-        for side in sides
+        side.where(f"size > {threshold}").orderBy(F.desc("size"), key).limit(MAX_HUBS)
+        for key, side in sides.items()
     ]
     hubs = union_all(*largest).collect()
     users = [hub.user_id for hub in hubs if hub.user_id is not None]
     return users, {hub.item_id: hub.offset for hub in hubs if hub.user_id is None}
+
+
+def _with_hub_terms(model: SparseModel, users: list, items: list) -> DataFrame:
+    """The items with their own dimension as a ``hub``, or 0, and what each hub gives them ``by_hub``."""
+
+    def dimension(column: str, hubs: list, first: int):
+        numbers = [F.when(F.col(column) == hub, number) for number, hub in enumerate(hubs, first)]
+        return F.coalesce(*numbers, F.lit(0))
+
+    marked = model.items.withColumn("hub", dimension("item_id", items, 1 + len(users)))
+    rated = model.scaled(model.ratings.where(F.col("user_id").isin(users))).withColumnRenamed("z", "weight")
+    terms = [rated.withColumn("owner", dimension("user_id", users, 1))]
+    if items:
+        terms.append(model.path_sums(marked.where("hub > 0").selectExpr("hub AS owner", "item_id", "1D AS weight")))
+    by_hub = "map_from_entries(collect_list(struct(owner, weight))) AS by_hub"
+    return materialize(marked.join(aggregate(union_all(*terms), ["item_id"], by_hub), "item_id", "left"))

@@ -4,75 +4,97 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pickpost.functions.blocks import from_lists, score_keys
-from pickpost.operators.sparse.background import Shortlist
+from pickpost.functions.blocks import from_lists, score_keys, split_lists
 from pickpost.operators.sparse.model import Selection
+from pickpost.operators.sparse.shortlist import Shortlist
 
+# Scores that round alike differ by less than this.
+_NEAR = 2e-6
 
-def rank_block(
-    items: pa.Table, raters: pa.Table, shortlist: Shortlist, selection: Selection
-) -> pa.Table:
-    """Each ``owner``'s ``picks``, or null if an item that the task cannot see might belong there."""
-    graph = _Neighbourhood(items, raters, shortlist)
+
+def rank_block(items: pa.Table, raters: pa.Table, shortlist: Shortlist, selection: Selection) -> pa.Table:
+    """Each ``owner``'s ``items`` and ``scores``, ``settled`` unless an unseen item might belong there."""
+    if not items.num_rows:
+        return pa.table({})
+    graph = _Neighbourhood(items, raters, shortlist, selection)
     owners = pc.list_flatten(items["owners"]).combine_chunks().dictionary_encode()
     order = np.argsort(owners.indices, kind="stable")
     cuts = np.cumsum(np.bincount(owners.indices))[:-1]
     rows = np.split(pc.list_parent_indices(items["owners"]).to_numpy()[order], cuts)
     weights = np.split(_flat(items["weights"])[order], cuts)
 
-    picked, scores, settled = zip(*(graph.rank(*profile, selection) for profile in zip(rows, weights)))
-    entries = pa.StructArray.from_arrays(
-        [graph.ids.take(np.concatenate(picked)), np.concatenate(scores) + 0.0], ["item_id", "score"]
+    picked, scores, settled = zip(*map(graph.rank, rows, weights))
+    lengths = np.array([len(picks) for picks in picked])
+    return pa.table(
+        {
+            "owner": owners.dictionary,
+            "items": split_lists(graph.ids.take(np.concatenate(picked)), lengths),
+            "scores": split_lists(np.concatenate(scores) + 0.0, lengths),
+            "settled": np.array(settled, bool),
+        }
     )
-    offsets = np.cumsum([0, *map(len, picked)], dtype=np.int32)
-    picks = pa.ListArray.from_arrays(offsets, entries, mask=pa.array(~np.array(settled)))
-    return pa.table({"owner": owners.dictionary, "picks": picks})
 
 
 class _SparseRows:
-    """A sparse matrix whose rows can be added up at the cost of their entries alone."""
+    """A sparse matrix whose rows can be added up at the cost of their entries alone.
+
+    Rows are cut into chunks of equal width, which numpy copies far faster than single entries.
+    A row's last chunk is padded with zeros in a column that the row has anyway.
+    """
 
     def __init__(self, lengths: np.ndarray, columns: np.ndarray, values: np.ndarray):
-        self.lengths = lengths.astype(np.intp)
-        self.ends = np.cumsum(self.lengths)
-        self.columns = columns.astype(np.intp)
-        self.values = values
+        width = int(np.clip(len(columns) // (4 * len(lengths) + 1), 1, 16))
+        self._chunks = -(-lengths.astype(np.intp) // width)
+        self._ends = np.cumsum(self._chunks)
+        padded = np.repeat(np.cumsum(lengths), self._chunks * width - lengths)
+        self._columns = np.insert(columns.astype(np.intp), padded, columns[padded - 1]).reshape(-1, width)
+        self._values = np.insert(values, padded, 0).reshape(-1, width)
         self._slot = np.zeros(columns.max(initial=0) + 1, np.intp)
 
     def combine(self, rows: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The columns that the rows touch, and the weighted sum in each."""
-        lengths = self.lengths[rows]
-        steps = np.arange(lengths.sum())
-        at = steps + np.repeat(self.ends[rows] - np.cumsum(lengths), lengths)
-        columns, terms = self.columns[at], self.values[at] * np.repeat(weights, lengths)
+        chunks = self._chunks[rows]
+        at = (self._ends[rows] - chunks.cumsum()).repeat(chunks)
+        at += np.arange(len(at))
+        columns, terms = self._columns.take(at, axis=0).ravel(), self._values.take(at, axis=0)
+        terms *= weights.repeat(chunks)[:, None]
+        if 4 * len(columns) > len(self._slot):
+            touched = np.zeros(len(self._slot), bool)
+            touched[columns] = True
+            kept = touched.nonzero()[0]
+            return kept, np.bincount(columns, terms.ravel())[kept]
         # Of the terms of one column, one keeps its slot and collects the others.
+        steps = np.arange(len(columns))
         self._slot[columns] = steps
         slots = self._slot[columns]
-        kept = np.flatnonzero(slots == steps)
-        return columns[kept], np.bincount(slots, terms, len(steps))[kept]
+        kept = (slots == steps).nonzero()[0]
+        return columns[kept], np.bincount(slots, terms.ravel(), len(steps))[kept]
 
 
 class _Neighbourhood:
     """A block's part of the graph, with its items numbered in id order."""
 
-    def __init__(self, items: pa.Table, raters: pa.Table, shortlist: Shortlist):
-        dimensions = shortlist.rest_box.shape[1]
-        sources = [pc.list_flatten(raters["items"]), items["item_id"], shortlist.items["item_id"]]
-        chunks = [chunk for ids in (*sources, shortlist.rest_first) for chunk in ids.chunks]
-        self.ids = pc.unique(pa.chunked_array(chunks)).sort()
-        reached, self.own, self.listed = (pc.index_in(ids, self.ids).to_numpy() for ids in sources)
+    def __init__(self, items: pa.Table, raters: pa.Table, shortlist: Shortlist, selection: Selection):
+        self.selection = selection
+        sources = [pc.list_flatten(raters["items"]), *(table["item_id"] for table in (items, *shortlist))]
+        self.ids = pc.unique(pa.chunked_array([chunk for ids in sources for chunk in ids.chunks])).sort()
+        reached, self.own, self.listed, firsts = (pc.index_in(ids, self.ids).to_numpy() for ids in sources)
 
+        dimensions = len(items["loadings"][0])
         self.factors = np.zeros((len(self.ids), dimensions))
         self.links = np.zeros(len(self.ids), np.int32)
-        self.factors[reached] = _flat(raters["factors"]).reshape(-1, dimensions)
+        for dimension in range(dimensions):
+            self.factors[reached, dimension] = _flat(raters[f"factor{dimension}"])
         self.links[reached] = _flat(raters["links"])
         self.factors[self.listed] = from_lists(shortlist.items["factors"], dimensions)
         self.links[self.listed] = shortlist.items["links"].to_numpy()
+        self._marked = np.zeros(len(self.ids), bool)
 
-        self.rest_box = shortlist.rest_box
-        self.rest_first = pc.index_in(shortlist.rest_first, self.ids).to_numpy()
-        corners = np.vstack([self.factors[self.listed], self.rest_box])
-        self.whole_box = np.sort(corners, axis=0)[[0, -1] if len(corners) else []]
+        # Bounds are boxes of factors, each with the lowest item number in it.
+        boxes = _flat(shortlist.rest["box"]).reshape(-1, 2, dimensions)
+        corners = np.sort(np.vstack([self.factors[self.listed], *boxes]), axis=0)
+        self.rest_bounds = boxes, firsts
+        self.whole_bounds = (corners[None, [0, -1]], np.zeros(1)) if len(corners) else self.rest_bounds
 
         self.loadings = from_lists(items["loadings"], dimensions)
         self.via = items["via"].to_numpy()
@@ -86,59 +108,63 @@ class _Neighbourhood:
         self.raters_of = _SparseRows(sizes, users.fill_null(len(raters)).to_numpy(), z)
         self.items_of = _SparseRows(np.append(_lengths(raters["items"]), 0), reached, _flat(raters["z"]))
 
-    def rank(
-        self, rows: np.ndarray, weights: np.ndarray, selection: Selection
-    ) -> tuple[np.ndarray, np.ndarray, bool]:
+    def rank(self, rows: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, bool]:
         """A profile's best items, their scores, and whether no unseen item can displace them."""
         items, sums = self.items_of.combine(*self.raters_of.combine(rows, weights))
-        loadings, via = weights @ self.loadings[rows], np.bitwise_or.reduce(self.via[rows])
         own, constant = self.own[rows], self.only_self[rows]
         if constant.any():
             # A constant item correlates with itself alone, so it scores its own weight.
-            items, sums = _extend(own[constant], weights[constant], items, sums)
-
-        def best(items: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            scores = sums + np.einsum("id,d->i", self.factors.take(items, axis=0), loadings)
-            if selection.skip_own:
-                others = ~np.isin(items, own)
-                items, scores = items[others], scores[others]
-            return _first(items, scores, selection)
-
-        def closed(box: np.ndarray, first_item: int) -> bool:
-            """Whether no item with factors in the box and a number from ``first_item`` gets in."""
-            if not len(box) or (selection.linked_only and not via):
-                return True
-            ceiling = score_keys((box * loadings).max(axis=0).sum())
-            if len(picked) < selection.count:
-                return selection.positive_only and ceiling <= 0
-            return (score_keys(scores[-1]), -picked[-1]) > (ceiling, -first_item)
-
-        picked, scores = best(items, sums)
-        if closed(self.whole_box, 0):
+            items, sums = self._extended(own[constant], weights[constant], items, sums)
+        loadings = weights @ self.loadings[rows]
+        picked, scores = self._best(items, sums, loadings, own)
+
+        via, listed = np.bitwise_or.reduce(self.via[rows]), self.listed
+        if (self.selection.linked_only and not via) or self._closed(picked, scores, loadings, *self.whole_bounds):
             return picked, scores, True
-        listed = self.listed[self.links[self.listed] & via != 0] if selection.linked_only else self.listed
-        picked, scores = best(*_extend(items, sums, listed, np.zeros(len(listed))))
-        return picked, scores, closed(self.rest_box, self.rest_first.sum())
-
-
-def _first(items: np.ndarray, scores: np.ndarray, selection: Selection):
-    """The leading items by rounded score and then number, with their scores."""
-    if len(items) > selection.count:
-        cutoff = np.partition(scores, -selection.count)[-selection.count]
-        # Scores that round alike differ by less than this.
-        near = np.flatnonzero(scores >= cutoff - 2e-6)
-        items, scores = items[near], scores[near]
-    keys = score_keys(scores)
-    order = np.lexsort((items, -keys))[: selection.count]
-    if selection.positive_only:
-        order = order[keys[order] > 0]
-    return items[order], scores[order]
-
-
-def _extend(items: np.ndarray, sums: np.ndarray, more: np.ndarray, more_sums: np.ndarray):
-    """Add those of the further items that are not there yet."""
-    new = ~np.isin(more, items)
-    return np.concatenate([items, more[new]]), np.concatenate([sums, more_sums[new]])
+        if self.selection.linked_only:
+            listed = listed[self.links[listed] & via != 0]
+        picked, scores = self._best(*self._extended(items, sums, listed, np.zeros(len(listed))), loadings, own)
+        return picked, scores, self._closed(picked, scores, loadings, *self.rest_bounds)
+
+    def _best(
+        self, items: np.ndarray, sums: np.ndarray, loadings: np.ndarray, own: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The leading items by rounded score and then number, with their scores."""
+        scores, length = sums + self.factors.take(items, axis=0).dot(loadings), self.selection.length
+        if self.selection.skip_own:
+            others = self._outside(items, own)
+            items, scores = items[others], scores[others]
+        if len(items) > 4 * length:
+            near = (scores >= np.partition(scores, -length)[-length] - _NEAR).nonzero()[0]
+            items, scores = items[near], scores[near]
+        keys = score_keys(scores)
+        order = np.lexsort((items, -keys))[:length]
+        if self.selection.positive_only:
+            order = order[keys[order] > 0]
+        return items[order], scores[order]
+
+    def _closed(
+        self, picked: np.ndarray, scores: np.ndarray, loadings: np.ndarray, boxes: np.ndarray, firsts: np.ndarray
+    ) -> bool:
+        """Whether no item within the bounds could enter the list."""
+        ceilings = (boxes * loadings).max(axis=1).sum(axis=1)
+        if len(picked) < self.selection.length:
+            return not len(boxes) or (self.selection.positive_only and score_keys(ceilings.max()) <= 0)
+        ceilings, last = score_keys(ceilings), score_keys(scores[-1])
+        return ((ceilings < last) | ((ceilings == last) & (firsts > picked[-1]))).all()
+
+    def _extended(
+        self, items: np.ndarray, sums: np.ndarray, more: np.ndarray, more_sums: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Add those of the further items that are not there yet."""
+        new = self._outside(more, items)
+        return np.concatenate([items, more[new]]), np.concatenate([sums, more_sums[new]])
+
+    def _outside(self, items: np.ndarray, group: np.ndarray) -> np.ndarray:
+        self._marked[group] = True
+        outside = ~self._marked[items]
+        self._marked[group] = False
+        return outside
 
 
 def _flat(lists: pa.ChunkedArray) -> np.ndarray:

@@ -4,86 +4,81 @@ A block gets each item's raters and each rater's items once, as packed arrays, h
 profiles reach them. Products along the paths are formed in the task and never shuffled.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pickpost import limits
-from pickpost.functions.columns import bucket
-from pickpost.operators.joins import MAX_SMALL_TASKS, lookup
+from pickpost.functions.expressions import bucket, every_bucket, struct
+from pickpost.functions.frames import aggregate
+from pickpost.operators.joins import lookup, small_partitions
 from pickpost.operators.sparse.background import Background
 from pickpost.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """``profiles`` with their ``block`` number, and the ratings that blocks may need per step.
+    """``profiles`` with their ``block`` number below ``count``, and the graph that they may need.
 
-    ``oversized`` lists the owners who reach too much for one task, if there are any.
+    If a task ``holds_all`` ratings, no block's reach has to be worked out. ``oversized`` lists the
+    owners who reach too much for one task, if there are any.
     """
 
     profiles: DataFrame
     count: int
-    first_step: DataFrame
-    second_step: DataFrame
-    oversized: DataFrame | None
+    background: Background
+    holds_all: bool
+    oversized: DataFrame | None = None
 
 
-def form_blocks(background: Background, profiles: DataFrame) -> Blocks:
+def form_blocks(background: Background, profiles: DataFrame, ratings: int) -> Blocks:
     """Use as many blocks as it takes for what each one reaches to fit in a task."""
-    spark = profiles.sparkSession
-    capacity = limits.ROWS_PER_TASK.of(spark)
-    count = min(spark.sparkContext.defaultParallelism, MAX_SMALL_TASKS)
-    hubs = background.items.where("hub").select("item_id")
-    first_step = background.ratings.join(F.broadcast(hubs), "item_id", "left_anti")
-    if background.ratings.count() <= capacity:
-        blocked = profiles.withColumn("block", bucket(count, "owner"))
-        return Blocks(blocked, count, first_step, background.ratings, None)
-
-    activity = materialize(background.ratings.groupBy("user_id").agg(F.count("*").alias("reach")))
-    total_reach = F.sum(F.coalesce("reach", F.lit(1))).alias("reach")
-    per_item = lookup(first_step, activity, ["user_id"]).groupBy("item_id").agg(total_reach)
-    per_item = materialize(per_item)
-    per_owner = lookup(profiles, per_item, ["item_id"], "left").groupBy("owner").agg(total_reach)
-    per_owner = materialize(per_owner)
+    capacity, count = limits.ROWS_PER_TASK.of(profiles.sparkSession), small_partitions(profiles.sparkSession)
+    if ratings <= capacity:
+        return Blocks(_in_blocks(profiles, count), count, background, holds_all=True)
+
+    total = "sum(coalesce(reach, 1)) AS reach"
+    per_user = materialize(aggregate(background.second_step, ["user_id"], "count(*) AS reach"))
+    per_item = materialize(aggregate(lookup(background.first_step, per_user, ["user_id"]), ["item_id"], total))
+    per_owner = materialize(aggregate(lookup(profiles, per_item, ["item_id"], "left"), ["owner"], total))
 
     # Blocks are filled by hash to half the capacity, from owners of at most an eighth of it.
-    fits = F.col("reach") <= capacity // 8
-    work, too_large = per_owner.agg(F.sum(F.when(fits, F.col("reach"))), F.count_if(~fits)).first()
+    too_far = f"reach > {capacity // 8}"
+    work, oversized = per_owner.selectExpr(f"sum(if({too_far}, 0, reach))", f"count_if({too_far})").first()
     count = max(count, 2 * (work or 0) // capacity)
-    fitting = lookup(profiles, per_owner.where(~fits), ["owner"], "left_anti")
-    return Blocks(
-        fitting.withColumn("block", bucket(count, "owner")),
-        count,
-        lookup(first_step, per_item.where(~fits), ["item_id"], "left_anti"),
-        lookup(background.ratings, activity.where(~fits), ["user_id"], "left_anti"),
-        per_owner.where(~fits).select("owner") if too_large else None,
+    needed = replace(
+        background,
+        first_step=lookup(background.first_step, per_item.where(too_far), ["item_id"], "left_anti"),
+        second_step=lookup(background.second_step, per_user.where(too_far), ["user_id"], "left_anti"),
     )
+    left_out = per_owner.where(too_far).select("owner")
+    fitting = _in_blocks(lookup(profiles, left_out, ["owner"], "left_anti"), count)
+    return Blocks(fitting, count, needed, holds_all=False, oversized=left_out if oversized else None)
 
 
-def gather(background: Background, blocks: Blocks) -> tuple[DataFrame, DataFrame]:
+def gather(blocks: Blocks) -> tuple[DataFrame, DataFrame]:
     """Per block: its profiles' items with their raters, and those raters with their items."""
-    raters = blocks.first_step.groupBy("item_id").agg(_packed("user_id", "rating"))
-    raters = raters.selectExpr("item_id", "packed.user_id AS raters", "packed.rating AS ratings")
-    described = materialize(background.items.drop("raters").join(raters, "item_id", "left"))
-    wanted = blocks.profiles.groupBy("block", "item_id").agg(_packed("owner", "weight"))
-    wanted = wanted.selectExpr("block", "item_id", "packed.owner AS owners", "packed.weight AS weights")
-    items = lookup(wanted, described, ["item_id"])
-
-    offered = lookup(blocks.second_step, background.items.where("offered"), ["item_id"])
-    offered = offered.withColumn("z", F.col("rating") * F.col("scale"))
-    baskets = offered.groupBy("user_id").agg(_packed("item_id", "z", "factors", "links"))
-    baskets = baskets.selectExpr(
-        "user_id",
-        "packed.item_id AS items",
-        "packed.z AS z",
-        "flatten(packed.factors) AS factors",
-        "packed.links AS links",
-    )
-    reached = items.select("block", F.explode("raters").alias("user_id")).distinct()
-    return items, lookup(reached, baskets.hint("merge"), ["user_id"])
-
-
-def _packed(*columns: str):
-    return F.collect_list(F.struct(*columns)).alias("packed")
+    background = blocks.background
+    raters = _packed(background.first_step, ["item_id"], raters="user_id", ratings="rating")
+    described = background.items.drop("factors", "links").join(raters, "item_id", "left")
+    wanted = _packed(blocks.profiles, ["block", "item_id"], owners="owner", weights="weight")
+
+    offered = lookup(background.second_step, background.items.where("offered"), ["item_id"])
+    factors = {f"factor{at}": f"factors[{at}]" for at in range(background.dimensions)}
+    baskets = _packed(offered, ["user_id"], items="item_id", z="rating * scale", links="links", **factors)
+    if blocks.holds_all:
+        return lookup(wanted, described, ["item_id"]), baskets.selectExpr("*", f"{every_bucket(blocks.count)} AS block")
+    items = lookup(wanted, materialize(described), ["item_id"])
+    reached = items.selectExpr("block", "explode(raters) AS user_id").distinct()
+    return items, lookup(reached, baskets, ["user_id"])
+
+
+def _in_blocks(profiles: DataFrame, count: int) -> DataFrame:
+    return profiles.selectExpr("*", f"{bucket(count, 'owner')} AS block")
+
+
+def _packed(rows: DataFrame, keys: list[str], **arrays: str) -> DataFrame:
+    """One row per key with parallel arrays. Spark underestimates those, so it must not broadcast them."""
+    entry = struct(*(f"{value} AS {name}" for name, value in arrays.items()))
+    lists = aggregate(rows, keys, f"collect_list({entry}) AS packed")
+    return lists.select(*keys, *(f"packed.{name}" for name in arrays)).hint("merge")

@@ -1,0 +1,63 @@
+"""The few items that can enter a list without a path to them, and bounds on all the others."""
+
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pickpost import limits
+from pickpost.functions.frames import aggregate, union_all
+from pickpost.operators.ranking import numbered, top_n
+from pickpost.operators.sparse.background import Background
+from pickpost.storage.scratch import materialize
+
+# Spark cuts groups to their first rows before the shuffle only up to this many.
+MAX_PER_BAND = 1_000
+
+
+class Shortlist(NamedTuple):
+    """The shortlisted ``items`` with their ``factors`` and ``links``, and a summary of the ``rest``.
+
+    ``rest`` has a row per band of the other items: their smallest ``item_id``, and a ``box`` of
+    their lowest factors followed by their highest. It is empty if all items are shortlisted.
+    """
+
+    items: pa.Table
+    rest: pa.Table
+
+
+def in_bands(items: DataFrame, offset: str) -> tuple[DataFrame, int]:
+    """The items with their ``position`` in order of the offset and their ``band``, and how many they are.
+
+    Bands double in size from both ends of the order, so there are at most 128 of them.
+    """
+    placed, size = numbered(items, [offset, "item_id"], "position")
+    band = f"if(2 * position < {size}, int(log2(position + 1)), -1 - int(log2({size} - position)))"
+    return placed.selectExpr("*", f"{band} AS band"), size
+
+
+def draw_shortlist(background: Background) -> Shortlist:
+    """Take the smallest ids of every band of offsets, and both ends of every hub's dimension.
+
+    The small outer bands are taken whole. Where rounding ties the scores of many items, the
+    smallest ids win, and the tied items fill most of the bands that they touch.
+    """
+    offered = background.items.where("offered").select("item_id", "factors", "links")
+    bound = limits.SHORTLIST_ITEMS.of(offered.sparkSession)
+    head = offered.limit(bound + 1).toArrow()
+    if head.num_rows <= bound:
+        return Shortlist(head, head.select(["item_id", "factors"]).rename_columns(["item_id", "box"])[:0])
+
+    factors = [f"factors[{dimension}]" for dimension in range(background.dimensions)]
+    banded, size = in_bands(offered, factors[0])
+    per_band = min(max(1, bound // (4 * size.bit_length())), MAX_PER_BAND)
+    picks = [top_n(banded, ["band"], ["item_id"], per_band).select(*offered.columns)]
+    ends = [F.expr(sign + factor) for factor in factors[1:] for sign in "+-"]
+    picks += [offered.orderBy(end, "item_id").limit(bound // (2 * len(ends))) for end in ends]
+    chosen = materialize(union_all(*picks).distinct())
+
+    box = ", ".join(f"{end}({factor})" for end in ("min", "max") for factor in factors)
+    rest = banded.join(F.broadcast(chosen), "item_id", "left_anti")
+    bounds = aggregate(rest, ["band"], "min(item_id) AS item_id", f"array({box}) AS box")
+    return Shortlist(chosen.toArrow(), bounds.toArrow())

@@ -1,22 +1,15 @@
 """Jobs that bring raw deliveries into typed tables and set aside what is broken."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pickpost.operators.joins import union_all
-from pickpost.operators.mail.matching import current_jobs
-from pickpost.operators.recommend.cells import newer_cells, winning_puts
-from pickpost.sources import mail, ratings
+from pickpost.concurrency import alongside
+from pickpost.operators.mail.matching import POSTING_VERSION
+from pickpost.operators.merges import superseding_rows
+from pickpost.operators.store.writes import newer_cells, winning_puts
+from pickpost.sources import ratings
 from pickpost.sources.catalogue import Catalogue
-from pickpost.sources.tables import (
-    CELLS,
-    POSTING_LINES,
-    PUTS,
-    SEARCH_LINES,
-    WIDE_ROWS,
-    read_lines,
-    read_table,
-)
+from pickpost.sources.mail import POSTINGS, RECIPIENTS, SEARCHES, LineFormat
+from pickpost.sources.tables import CELLS, PUTS, WIDE_ROWS, read_table
 from pickpost.storage import layouts
 from pickpost.storage.files import publish_tables
 from pickpost.storage.quarantine import quarantine
@@ -34,11 +27,10 @@ def import_wide_rows(spark: SparkSession, export: str, store: str) -> DataFrame:
     Returns the store's cells, with ``source`` telling which of them this import wrote.
     """
     rows, table = read_table(spark, export, WIDE_ROWS), layouts.cell_store(spark, store)
-    quarantine(ratings.unreadable_cells(rows), f"{store}/quarantine/imports")
-    before = table.latest()
-    table.upsert(newer_cells(table.read(), ratings.decoded_cells(rows)))
-    source = F.when(F.col(VERSION) > before, "import").otherwise("store")
-    return table.read_with_versions().withColumn("source", source).drop(VERSION)
+    source = f"if({VERSION} > {table.latest()}, 'import', 'store') AS source"
+    with alongside(spark, lambda: quarantine(ratings.unreadable_cells(rows), f"{store}/quarantine/imports")):
+        table.upsert(newer_cells(table.read(), ratings.decoded_cells(rows)))
+    return table.read_with_versions().selectExpr(*table.schema.names, source)
 
 
 def load_ratings(spark: SparkSession, cells: str, master: str, output: str) -> DataFrame:
@@ -60,29 +52,34 @@ def apply_rating_puts(
 
     A table that does not exist yet starts from the ratings in ``initial_cells``, or empty.
     """
-    log, catalogue = read_table(spark, puts, PUTS), Catalogue.read(spark, master)
-    table = layouts.rating_table(spark, folder)
+    catalogue = Catalogue.read(spark, master)
     if initial_cells:
-        table.initialize(ratings.valid_ratings(layouts.read_cells(spark, initial_cells), catalogue))
-    merge_puts(log, catalogue, folder)
-    return table.read().drop("replaced")
+        start_rating_table(spark, initial_cells, catalogue, folder)
+    merge_puts(read_table(spark, puts, PUTS), catalogue, folder)
+    return layouts.rating_table(spark, folder).read().drop("replaced")
+
+
+def start_rating_table(spark: SparkSession, cells: str, catalogue: Catalogue, folder: str) -> None:
+    """Fill the rating table in ``folder`` with the ratings among the cells, unless it exists."""
+    stored = ratings.valid_ratings(layouts.read_cells(spark, cells), catalogue)
+    layouts.rating_table(spark, folder).initialize(stored)
 
 
 def merge_puts(log: DataFrame, catalogue: Catalogue, folder: str, tag: str | None = None) -> DataFrame:
     """Quarantine a log's invalid puts, upsert its winning ones, and return those."""
-    table = layouts.rating_table(log.sparkSession, folder)
-    quarantine(ratings.broken_puts(log, catalogue), f"{folder}/quarantine", tag)
-    return table.upsert(winning_puts(table.read(), ratings.valid_puts(log, catalogue)), tag)
+    table, broken = layouts.rating_table(log.sparkSession, folder), ratings.broken_puts(log, catalogue)
+    with alongside(log.sparkSession, lambda: quarantine(broken, f"{folder}/quarantine", tag)):
+        return table.upsert(winning_puts(table.read(), ratings.valid_puts(log, catalogue)), tag)
 
 
 def load_recipients(spark: SparkSession, lines: str, output: str) -> DataFrame:
     """Write a recipient file as typed ``rows`` and a ``quarantine``; return every line's status."""
-    return _publish_lines(mail.check_recipients(read_lines(spark, lines)), output)
+    return _load_lines(spark, RECIPIENTS, lines, output)
 
 
 def load_saved_searches(spark: SparkSession, lines: str, output: str) -> DataFrame:
     """Write a saved-search file as typed ``rows`` and a ``quarantine``; return every line's status."""
-    return _publish_lines(mail.check_searches(read_lines(spark, lines, SEARCH_LINES)), output)
+    return _load_lines(spark, SEARCHES, lines, output)
 
 
 def merge_postings(spark: SparkSession, delivery: str, folder: str) -> DataFrame:
@@ -90,15 +87,13 @@ def merge_postings(spark: SparkSession, delivery: str, folder: str) -> DataFrame
 
     Only lines that beat the stored ones are written, so deliveries may come late or twice.
     """
-    checked = mail.check_postings(read_lines(spark, delivery, POSTING_LINES))
-    quarantine(mail.broken_lines(checked), f"{folder}/quarantine")
-    table, incoming = layouts.job_table(spark, folder), current_jobs(mail.valid_lines(checked))
-    stored = table.read().join(incoming, mail.JOB, "left_semi").withColumn("stored", F.lit(True))
-    table.upsert(current_jobs(union_all(incoming, stored)).where(F.isnull("stored")))
+    lines, table = POSTINGS.read(spark, delivery), layouts.job_table(spark, folder)
+    with alongside(spark, lambda: quarantine(POSTINGS.broken(lines), f"{folder}/quarantine")):
+        table.upsert(superseding_rows(POSTINGS.valid(lines), table.read(), table.keys, POSTING_VERSION))
     return table.read()
 
 
-def _publish_lines(checked: DataFrame, output: str) -> DataFrame:
-    rows, broken = mail.valid_lines(checked), mail.broken_lines(checked)
-    publish_tables(checked.sparkSession, output, rows=rows, quarantine=broken)
-    return checked
+def _load_lines(spark: SparkSession, kind: LineFormat, path: str, output: str) -> DataFrame:
+    lines = kind.read(spark, path)
+    publish_tables(spark, output, rows=kind.valid(lines), quarantine=kind.broken(lines))
+    return kind.check(lines)

@@ -3,15 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickpost.functions.columns import utc_day
+from pickpost.concurrency import alongside
+from pickpost.functions.expressions import utc_day
+from pickpost.functions.frames import aggregate
 from pickpost.operators.mail import digests
+from pickpost.operators.mail.digests import Digests
+from pickpost.operators.mail.matching import ENTRY_TEXT, digest_sizes
 from pickpost.sources.mail import JOB, MEMBER, MailFiles
 from pickpost.storage import files, layouts
-from pickpost.storage.scratch import materialize
 
 # Readers of a text folder skip names that start with an underscore.
 QUARANTINE = "_quarantine"
 
+DAY_PREFIX = "mail_date="
+
 
 def write_digests(
     spark: SparkSession, recipients: str, searches: str, postings: str, output: str
@@ -22,10 +27,11 @@ def write_digests(
     """
     inputs = MailFiles(spark, recipients, searches, postings)
     with files.publishing(spark, output) as folder:
-        entries = materialize(digests.digest_entries(*inputs.read()))
-        digests.digest_lines(entries).write.text(folder)
-        inputs.quarantine().write.parquet(f"{folder}/{QUARANTINE}/lines")
-    return digests.assemble_digests(entries)
+        with alongside(spark, lambda: inputs.quarantine().write.parquet(f"{folder}/{QUARANTINE}/lines")):
+            lines = inputs.read()
+            composed = Digests.compose(digests.digest_entries(*lines), lambda: digest_sizes(*lines))
+        composed.text().write.mode("append").text(folder)
+    return composed.rows()
 
 
 def queue_mails(
@@ -36,10 +42,9 @@ def queue_mails(
     A mail that is queued already, with the same text, is not queued again.
     """
     mails = digests.capped_mails(*MailFiles(spark, recipients, searches, postings).read(), max_jobs)
-    outbox = layouts.outbox(spark, folder)
-    content = F.sha2("body", 256).alias("content")
-    queued = outbox.read().select(MEMBER, "mail", content)
-    outbox.append(mails.select("*", content).join(queued, queued.columns, "left_anti"))
+    outbox, content = layouts.outbox(spark, folder), "sha2(body, 256) AS content"
+    queued = outbox.read().selectExpr(MEMBER, "mail", content)
+    outbox.append(mails.selectExpr("*", content).join(queued, queued.columns, "left_anti"))
     return outbox.read()
 
 
@@ -53,28 +58,31 @@ def backfill_digests(
     writes only the folders that are missing. Returns the digests of all recorded days.
     """
     inputs, sent = MailFiles(spark, recipients, searches, postings), layouts.sent_table(spark, folder)
-    closed_days = _days(sent.read()) if sent.versions() else []
-    fresh = inputs.postings().where(~utc_day("posted_at").isin(closed_days))
+    earlier, fresh = sent.read(), inputs.postings()
+    if sent.versions():
+        closed_days = [row.mail_date for row in earlier.select("mail_date").distinct().collect()]
+        fresh = fresh.where(~F.expr(utc_day("posted_at")).isin(closed_days))
     sendings = digests.first_sendings(inputs.recipients(), inputs.searches(), fresh)
-    sent.append(sendings.join(sent.read(), [MEMBER, JOB], "left_anti"))
+    sent.append(sendings.join(earlier, [MEMBER, JOB], "left_anti"))
 
-    entries = sent.read().withColumn("copies", F.lit(1))
-    _write_missing_days(entries, f"{folder}/days")
-    return digests.assemble_digests(entries, per=["mail_date"]).withColumnRenamed("entries", "jobs")
+    entries, days = sent.read().selectExpr("*", "1L AS copies"), f"{folder}/days"
+    written = [name.removeprefix(DAY_PREFIX) for name in _day_folders(spark, days)]
+    is_written = F.expr("string(mail_date)").isin(written)
+    new = _write_days(entries.where(~is_written), days)
+    old = digests.assemble(entries.where(is_written), ["mail_date"])
+    return new.union(old).withColumnRenamed("entries", "jobs")
 
 
-def _days(entries: DataFrame) -> list:
-    return sorted(row.mail_date for row in entries.select("mail_date").distinct().collect())
+def _day_folders(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in files.list_names(spark, folder) if name.startswith(DAY_PREFIX)]
 
 
-def _write_missing_days(entries: DataFrame, folder: str) -> None:
-    spark = entries.sparkSession
-    written = files.list_names(spark, folder)
-    missing = [day for day in _days(entries) if f"mail_date={day}" not in written]
-    if not missing:
-        return
-    lines = digests.digest_lines(entries.where(F.col("mail_date").isin(missing)), per=["mail_date"])
+def _write_days(entries: DataFrame, folder: str) -> DataFrame:
+    """Give every day of the entries its text folder, and return the digests."""
+    spark, size = entries.sparkSession, f"sum(octet_length({ENTRY_TEXT}) + 1) AS bytes"
+    composed = Digests.compose(entries, lambda: aggregate(entries, ["mail_date", MEMBER], size), ("mail_date",))
     with files.staging(spark, folder) as unfinished:
-        lines.write.partitionBy("mail_date").text(f"{unfinished}/days")
-        for day in missing:
-            files.move(spark, f"{unfinished}/days/mail_date={day}", f"{folder}/mail_date={day}")
+        composed.text().write.partitionBy("mail_date").text(unfinished)
+        for day in _day_folders(spark, unfinished):
+            files.move(spark, f"{unfinished}/{day}", f"{folder}/{day}")
+    return composed.rows()

@@ -1,22 +1,23 @@
 """Jobs that learn a model or a summary from ratings and save it in a new folder."""
 
 import logging
-from dataclasses import replace
+from dataclasses import fields, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from pickpost.concurrency import alongside
 from pickpost.operators.matrix.ratings import RatingMatrix
-from pickpost.operators.recommend import factors
-from pickpost.operators.recommend.evaluation import compare_lists, popular_unrated, target_sets
-from pickpost.operators.recommend.scoring import as_lists
+from pickpost.operators.recommend.evaluation import TEST_CASE, compare_lists, with_test_cases
+from pickpost.operators.recommend.factors import TasteModel, unseen_lists
+from pickpost.operators.recommend.lists import list_rows
 from pickpost.operators.recommend.segments import taste_segments
 from pickpost.operators.recommend.sketches import daily_rater_sketches
+from pickpost.operators.recommend.stars import RatingModel
 from pickpost.sources.catalogue import Catalogue
-from pickpost.sources.ratings import valid_puts, valid_ratings
+from pickpost.sources.ratings import cell_ratings, valid_puts, valid_ratings, written_before
 from pickpost.sources.tables import PUTS, read_table
-from pickpost.storage.files import publish_tables, publishing, write_table
+from pickpost.storage.files import publish_tables, publishing, write_table, write_tables
 from pickpost.storage.layouts import read_cells
 
 log = logging.getLogger(__name__)
@@ -32,10 +33,10 @@ def train_rating_model(
     """
     with publishing(spark, output) as folder:
         training, held_out = _split(spark, cells, master, cutoff)
-        model = _saved(factors.fit_rating_model(training), folder)
+        model = _saved(spark, RatingModel.fit(training), folder)
         predictions = model.predict(held_out.select("user_id", "item_id", "rating"))
         _report(model.errors(write_table(predictions, f"{folder}/predictions")), folder)
-    return spark.read.schema(predictions.schema).parquet(f"{output}/predictions")
+    return read_table(spark, f"{output}/predictions", predictions.schema)
 
 
 def train_taste_model(
@@ -48,46 +49,44 @@ def train_taste_model(
     """
     with publishing(spark, output) as folder:
         training, held_out = _split(spark, cells, master, cutoff)
-        catalogue, model = training.catalogue, _saved(factors.fit_taste_model(training), folder)
-        lists = as_lists(model.top_unseen(catalogue, list_length), catalogue)
-        methods = {
-            "factors": catalogue.locate(write_table(lists, f"{folder}/lists")),
-            "popularity": popular_unrated(training, training.vectors, list_length),
-        }
-        _report(compare_lists(methods, target_sets(held_out, catalogue), list_length), folder)
-    return spark.read.schema(lists.schema).parquet(f"{output}/lists")
-
-
-def segment_users(
-    spark: SparkSession, cells: str, master: str, output: str, segments: int = 12
-) -> DataFrame:
+        catalogue, model = training.catalogue, _saved(spark, TasteModel.fit(training), folder)
+        factors = model.item_matrix(catalogue)
+        lists = list_rows(unseen_lists(factors, model.users, list_length), catalogue)
+        with alongside(spark, lambda: lists.write.parquet(f"{folder}/lists")):
+            cases = with_test_cases(model.users, held_out, catalogue, training.moments, list_length)
+            tested = unseen_lists(factors, cases, list_length, carry=TEST_CASE)
+            _report(compare_lists(tested, {"factors": "items", "popularity": "popular"}, list_length), folder)
+    return read_table(spark, f"{output}/lists", lists.schema)
+
+
+def segment_users(spark: SparkSession, cells: str, master: str, output: str, segments: int = 12) -> DataFrame:
     """Cluster users by their positive ratings. Saves ``centres`` and ``members``; returns the latter."""
-    catalogue = Catalogue.read(spark, master)
-    found = taste_segments(RatingMatrix.of(_stars(spark, cells, catalogue), catalogue), segments)
-    return publish_tables(spark, output, **vars(found))["members"]
+    matrix = RatingMatrix.of_positive(cell_ratings(read_cells(spark, cells)), Catalogue.read(spark, master))
+    found = taste_segments(matrix.stored(), segments)
+    publish_tables(spark, output, members=found.members, centres=found.centres)
+    return read_table(spark, f"{output}/members", found.members.schema)
 
 
 def sketch_raters(spark: SparkSession, puts: str, master: str, output: str) -> DataFrame:
     """Save and return ``daily`` sketches of each item's raters, which combine without the log."""
-    log_rows = valid_puts(read_table(spark, puts, PUTS), Catalogue.read(spark, master))
-    return publish_tables(spark, output, daily=daily_rater_sketches(log_rows))["daily"]
-
-
-def _stars(spark: SparkSession, cells: str, catalogue: Catalogue) -> DataFrame:
-    return valid_ratings(read_cells(spark, cells), catalogue).where(F.col("rating") > 0)
+    sketches = daily_rater_sketches(valid_puts(read_table(spark, puts, PUTS), Catalogue.read(spark, master)))
+    publish_tables(spark, output, daily=sketches)
+    return read_table(spark, f"{output}/daily", sketches.schema)
 
 
-def _split(
-    spark: SparkSession, cells: str, master: str, cutoff: datetime
-) -> tuple[RatingMatrix, DataFrame]:
-    catalogue = Catalogue.read(spark, master)
-    stars, is_early = _stars(spark, cells, catalogue), F.col("written_at") < cutoff
-    return RatingMatrix.of(stars.where(is_early), catalogue), stars.where(~is_early)
+def _split(spark: SparkSession, cells: str, master: str, cutoff: datetime) -> tuple[RatingMatrix, DataFrame]:
+    """The positive ratings before the cutoff as a matrix, and the later ones as rows."""
+    scan, catalogue, is_early = read_cells(spark, cells), Catalogue.read(spark, master), written_before(cutoff)
+    training = RatingMatrix.of_positive(cell_ratings(scan).where(is_early), catalogue)
+    return training.stored(), valid_ratings(scan, catalogue).where(f"rating > 0 AND NOT {is_early}")
 
 
-def _saved[Model](model: Model, folder: str) -> Model:
+def _saved[Model](spark: SparkSession, model: Model, folder: str) -> Model:
     """Write a model's tables, and return the model that reads them back."""
-    return replace(model, **{name: write_table(rows, f"{folder}/{name}") for name, rows in vars(model).items()})
+    tables = {field.name: getattr(model, field.name) for field in fields(model)}
+    write_tables(spark, folder, **tables)
+    stored = {name: read_table(spark, f"{folder}/{name}", rows.schema) for name, rows in tables.items()}
+    return replace(model, **stored)
 
 
 def _report(figures: DataFrame, folder: str) -> None:

@@ -4,19 +4,21 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from pickpost.concurrency import alongside
 from pickpost.operators.matrix.items import ItemMatrix
 from pickpost.operators.matrix.ratings import RatingMatrix
-from pickpost.operators.recommend import cells as store_cells
-from pickpost.operators.recommend.scoring import LIST_LENGTH, recommend
+from pickpost.operators.recommend.lists import LIST_LENGTH, recommend
 from pickpost.operators.recommend.similarity import correlation, correlation_table, model_from_table
 from pickpost.operators.recommend.vectors import sparse_vectors
 from pickpost.operators.sparse import lists as sparse
+from pickpost.operators.store.audits import user_keys
+from pickpost.operators.store.gaps import find_gaps, missing_pairs, zero_cells
+from pickpost.operators.store.scores import score_cells
+from pickpost.sources import ratings
 from pickpost.sources.catalogue import Catalogue
-from pickpost.sources.ratings import broken_cells, cell_ratings, known_before, rating_family, valid_ratings
 from pickpost.sources.tables import read_table
-from pickpost.storage.files import publish_tables
+from pickpost.storage.files import publish_tables, refuse_existing
 from pickpost.storage.layouts import cell_store, read_cells
 from pickpost.storage.quarantine import quarantine
 from pickpost.storage.scratch import materialize
@@ -24,6 +26,8 @@ from pickpost.storage.table import VersionedTable
 
 log = logging.getLogger(__name__)
 
+CORRELATION = "item_i string, item_j string, corr double"
+
 
 def run_recommender(
     spark: SparkSession,
@@ -41,18 +45,18 @@ def run_recommender(
     """
     table, catalogue = cell_store(spark, store), Catalogue.read(spark, master)
     cells = table.read()
-    quarantine(broken_cells(cells, catalogue), f"{store}/quarantine/ratings")
-    if catalogue.bounded:
-        matrix = RatingMatrix.of(cell_ratings(cells), catalogue, partitions)
-        _require_two_users(matrix.users)
-        lists = recommend(correlation(matrix), matrix, list_length)
-    else:
-        users = store_cells.user_keys(cells)
-        _require_two_users(users.limit(2).count())
-        lists = sparse.recommend(valid_ratings(cells, catalogue), users, catalogue.items, list_length)
+    _require_two_users(cells)
+    side_steps = [lambda: quarantine(ratings.broken_cells(cells, catalogue), f"{store}/quarantine/ratings")]
     if fill_zeros:
-        _fill(table, catalogue)
-    return table.upsert(store_cells.score_cells(lists))
+        side_steps.append(lambda: _fill(table, catalogue))
+    with alongside(spark, *side_steps):
+        if catalogue.bounded:
+            matrix = RatingMatrix.of(ratings.cell_ratings(cells), catalogue).stored(partitions)
+            picks = recommend(correlation(matrix), matrix, list_length)
+        else:
+            given = ratings.valid_ratings(cells, catalogue)
+            picks = sparse.recommend(given, user_keys(cells), catalogue.items, list_length)
+    return table.upsert(score_cells(picks))
 
 
 def fill_store(spark: SparkSession, store: str, master: str) -> int:
@@ -67,18 +71,21 @@ def save_model(
 
     With ``before``, ratings written from then on count as 0.
     """
-    ratings, catalogue = cell_ratings(read_cells(spark, cells)), Catalogue.read(spark, master)
-    matrix = RatingMatrix.of(known_before(ratings, before) if before else ratings, catalogue)
-    _require_two_users(matrix.users)
-    pairs = correlation_table(correlation(matrix), catalogue)
-    return publish_tables(spark, model, items=catalogue.items, correlation=pairs)["correlation"]
+    refuse_existing(spark, model)
+    scan, catalogue = read_cells(spark, cells), Catalogue.read(spark, master)
+    given = ratings.cell_ratings(scan)
+    if before:
+        given = ratings.blank_unless(given, ratings.written_before(before))
+    with alongside(spark, lambda: _require_two_users(scan)):
+        pairs = correlation_table(correlation(RatingMatrix.of(given, catalogue).stored()), catalogue)
+    publish_tables(spark, model, correlation=pairs, items=catalogue.items.coalesce(1))
+    return read_table(spark, f"{model}/correlation", CORRELATION)
 
 
 def load_model(spark: SparkSession, items: str, matrix: str) -> tuple[Catalogue, ItemMatrix]:
     """Read a saved item list and matrix, refusing them if they do not belong together."""
     catalogue = Catalogue.of(read_table(spark, items, "item_id string"))
-    pairs = read_table(spark, matrix, "item_i string, item_j string, corr double")
-    return catalogue, model_from_table(pairs, catalogue)
+    return catalogue, model_from_table(read_table(spark, matrix, CORRELATION), catalogue)
 
 
 def score_store(
@@ -90,27 +97,30 @@ def score_store(
     """
     catalogue, model = load_model(spark, items, matrix)
     table = cell_store(spark, store)
-    ratings = RatingMatrix.of(cell_ratings(table.read()), catalogue)
-    return table.upsert(store_cells.score_cells(recommend(model, ratings, list_length)))
+    current = RatingMatrix.of(ratings.cell_ratings(table.read()), catalogue)
+    return table.upsert(score_cells(recommend(model, current, list_length)))
 
 
 def export_vectors(spark: SparkSession, cells: str, master: str, output: str) -> DataFrame:
     """Write sparse rating ``vectors`` in user order, with the numbered ``items`` beside them."""
     catalogue = Catalogue.read(spark, master)
-    vectors = sparse_vectors(RatingMatrix.of(cell_ratings(read_cells(spark, cells)), catalogue))
-    tables = publish_tables(spark, output, vectors=vectors.orderBy("user_id"), items=catalogue.items)
-    return tables["vectors"]
+    vectors = sparse_vectors(RatingMatrix.of(ratings.cell_ratings(read_cells(spark, cells)), catalogue))
+    publish_tables(spark, output, vectors=vectors.orderBy("user_id"), items=catalogue.items.coalesce(1))
+    return read_table(spark, f"{output}/vectors", vectors.schema)
 
 
 def _fill(table: VersionedTable, catalogue: Catalogue) -> int:
-    gaps = materialize(store_cells.find_gaps(rating_family(table.read()), catalogue))
-    missing = gaps.agg(F.sum("missing")).first()[0] or 0
+    gaps = materialize(find_gaps(ratings.rating_family(table.read()), catalogue))
+    missing = gaps.selectExpr("sum(missing)").first()[0] or 0
     log.info("%d user-item pairs have no cell in %s", missing, table.path)
     if missing:
-        table.append(store_cells.zero_cells(store_cells.missing_pairs(gaps, catalogue)))
+        table.append(zero_cells(missing_pairs(gaps, catalogue)))
     return missing
 
 
-def _require_two_users(users: int) -> None:
-    if users < 2:
-        raise ValueError(f"correlation needs at least two users, but the ratings have {users}")
+def _require_two_users(cells: DataFrame) -> None:
+    """Fail unless there is a user, and another one. Reads only as far as it takes to find them."""
+    users = ratings.rating_family(cells).select("user_id")
+    first = users.first()
+    if first is None or users.where(users.user_id != first.user_id).isEmpty():
+        raise ValueError(f"correlation needs at least two users, but the ratings have {int(first is not None)}")

@@ -4,89 +4,61 @@ The model is kept as sums over users. An update takes back the old terms of the
 ratings changed and adds their new ones; all other users are left alone.
 """
 
-from dataclasses import dataclass
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pickpost.operators.joins import lookup, union_all
-from pickpost.operators.matrix.moments import merge_counts, over_all_users, summarize_counts
-from pickpost.operators.matrix.ratings import DOT, RatingMatrix
-from pickpost.operators.recommend.cells import undated_if_blank
-from pickpost.operators.recommend.similarity import correlation_from_sums, correlation_table
+from pickpost.operators.joins import lookup
+from pickpost.operators.matrix.ratings import RatingMatrix
+from pickpost.operators.recommend import running_sums
+from pickpost.operators.recommend.running_sums import RunningSums
+from pickpost.operators.recommend.similarity import correlation, correlation_table
+from pickpost.operators.store.writes import undated_if_blank
 from pickpost.plans.loading import merge_puts
 from pickpost.sources.catalogue import Catalogue
 from pickpost.sources.ratings import cell_ratings
 from pickpost.sources.tables import PUTS, read_table
 from pickpost.storage import files, layouts
-from pickpost.storage.scratch import materialize
-from pickpost.storage.table import VERSION
-
-# Sums lose precision with all that was ever added to them or taken back. Once that exceeds an
-# item's present sum of squares by this factor, as after correcting an absurd rating, they are redone.
-MAX_TURNOVER = 1e5
-
-
-@dataclass(frozen=True)
-class _Sums:
-    """Product sums per pair of items, how often each item has each rating, and the user count."""
-
-    dots: DataFrame
-    counts: DataFrame
-    users: int
-
-    @classmethod
-    def of(cls, ratings: DataFrame, catalogue: Catalogue, sign: int = 1) -> "_Sums":
-        matrix = RatingMatrix.of(ratings, catalogue)
-        signed = {"dot": sign * F.col("dot"), "turnover": F.abs("dot")}
-        dots = matrix.partial_cross_products(dot=DOT).withColumns(signed)
-        counts = matrix.cells().select("item", "value", F.lit(sign).cast("bigint").alias("count"))
-        return cls(dots, counts, sign * matrix.users)
-
-    def is_worn(self) -> bool:
-        own = self.dots.where("i = j").selectExpr("i AS item", "turnover")
-        squares = self.counts.selectExpr("item", "count * value * value AS present")
-        per_item = union_all(own, squares).groupBy("item")
-        wear = per_item.agg(F.try_divide(F.sum("turnover"), F.sum("present")).alias("wear"))
-        return not wear.where(F.col("wear") > MAX_TURNOVER).isEmpty()
 
 
 def start_model(spark: SparkSession, cells: str, master: str, folder: str) -> None:
     """Save the state of a refreshable model. Steps that an earlier run finished are skipped."""
-    if not files.exists(spark, f"{folder}/catalogue"):
-        files.publish_tables(spark, f"{folder}/catalogue", items=Catalogue.read(spark, master).items)
+    if files.exists(spark, f"{folder}/catalogue"):
+        catalogue = _catalogue(spark, folder)
+    else:
+        catalogue = Catalogue.read(spark, master)
+        files.publish_tables(spark, f"{folder}/catalogue", items=catalogue.items.coalesce(1))
     table = layouts.rating_table(spark, folder)
     table.initialize(undated_if_blank(cell_ratings(layouts.read_cells(spark, cells))))
     if not _summed_version(spark, folder):
-        _save(folder, table.latest(), _Sums.of(table.read(), _catalogue(spark, folder)))
+        _save(folder, table.latest(), running_sums.terms(table.read(), catalogue))
 
 
 def refresh_model(spark: SparkSession, puts: str, folder: str) -> DataFrame:
     """Apply a write log to a saved model, and return its correlation matrix.
 
     The sums are named after the version of the ratings that they reflect. If a run stops between
-    the two writes, the next one sees that the sums are behind and catches up.
+    the two writes, the next one sees that the sums are behind and catches up. All users are read
+    again only where the sums have lost too many digits.
     """
     summed = _summed_version(spark, folder)
     if not summed:
         raise FileNotFoundError(f"{folder} holds no model; create one with start_model")
     catalogue, table = _catalogue(spark, folder), layouts.rating_table(spark, folder)
     merge_puts(read_table(spark, puts, PUTS), catalogue, folder)
-    recent = table.read_with_versions().where(F.col(VERSION) > summed)
-    changed = materialize(recent.select("user_id").distinct())
-    sums = _load(spark, folder, summed)
-    if not changed.isEmpty():
-        old = _Sums.of(lookup(table.read(summed), changed, ["user_id"]), catalogue, sign=-1)
-        new = _Sums.of(lookup(table.read(), changed, ["user_id"]), catalogue)
-        sums = _save(folder, table.latest(), sums, old, new)
-    if sums.is_worn():
-        table.compact()
-        sums = _save(folder, table.latest(), _Sums.of(table.read(), catalogue))
 
-    per_item = union_all(sums.counts, catalogue.items).groupBy("item")
-    moments = over_all_users(per_item.agg(*summarize_counts("value", "count")), sums.users)
-    return correlation_table(correlation_from_sums(sums.dots, moments, sums.users, catalogue), catalogue)
+    pairs, changes = _load(spark, folder, summed), table.written_after(summed)
+    if not changes.isEmpty():
+        users = changes.select("user_id").distinct()
+        old, new = (lookup(table.read(as_of), users, ["user_id"], "left_semi") for as_of in (summed, None))
+        moved = running_sums.terms(old, catalogue, sign=-1), running_sums.terms(new, catalogue)
+        pairs = _save(folder, table.latest(), pairs, *moved)
+    sums = RunningSums(pairs, catalogue.size)
+    if sums.is_worn:
+        table.compact()
+        pairs = _save(folder, table.latest(), running_sums.terms(table.read(), catalogue))
+        sums = RunningSums(pairs, catalogue.size)
+    if sums.is_ill_conditioned:
+        return correlation_table(correlation(RatingMatrix.of(table.read(), catalogue).stored()), catalogue)
+    return correlation_table(sums.correlation(), catalogue)
 
 
 def _catalogue(spark: SparkSession, folder: str) -> Catalogue:
@@ -98,23 +70,11 @@ def _summed_version(spark: SparkSession, folder: str) -> int:
     return max((int(name) for name in names if name.isdigit()), default=0)
 
 
-def _load(spark: SparkSession, folder: str, version: int) -> _Sums:
-    path = f"{folder}/sums/{version}"
-    return _Sums(
-        read_table(spark, f"{path}/dots", "i int, j int, dot double, turnover double"),
-        read_table(spark, f"{path}/counts", "item int, value double, count bigint"),
-        read_table(spark, f"{path}/users", "users bigint").first().users,
-    )
-
-
-def _save(folder: str, version: int, *terms: _Sums) -> _Sums:
-    dots = union_all(*(term.dots for term in terms))
-    spark, users = dots.sparkSession, sum(term.users for term in terms)
-    stored = files.publish_tables(
-        spark,
-        f"{folder}/sums/{version}",
-        dots=dots.groupBy("i", "j").agg(F.sum("dot").alias("dot"), F.sum("turnover").alias("turnover")),
-        counts=merge_counts(*(term.counts for term in terms)),
-        users=spark.createDataFrame(pa.table({"users": [users]})),
-    )
-    return _Sums(stored["dots"], stored["counts"], users)
+def _load(spark: SparkSession, folder: str, version: int) -> DataFrame:
+    return read_table(spark, f"{folder}/sums/{version}/pairs", running_sums.SCHEMA)
+
+
+def _save(folder: str, version: int, *terms: DataFrame) -> DataFrame:
+    spark = terms[0].sparkSession
+    files.publish_tables(spark, f"{folder}/sums/{version}", pairs=running_sums.add_up(*terms))
+    return _load(spark, folder, version)

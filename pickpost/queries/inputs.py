@@ -4,9 +4,12 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pickpost.operators.matrix.items import ItemMatrix
 from pickpost.operators.matrix.ratings import RatingMatrix
+from pickpost.operators.recommend.similarity import correlation
 from pickpost.sources.catalogue import Catalogue
 from pickpost.sources.mail import MailFiles
+from pickpost.sources.purchases import Purchases
 from pickpost.sources.ratings import cell_ratings
 from pickpost.sources.tables import CELLS, PUTS, read_table
 
@@ -38,10 +41,21 @@ class Inputs:
     def catalogue(self) -> Catalogue:
         return Catalogue.read(self.spark, self.master_path)
 
+    def ratings(self) -> DataFrame:
+        return cell_ratings(self.cells())
+
     def matrix(self) -> RatingMatrix:
         """All users with all their ratings."""
-        return RatingMatrix.of(cell_ratings(self.cells()), self.catalogue())
+        return RatingMatrix.of(self.ratings(), self.catalogue())
 
     def positive_matrix(self) -> RatingMatrix:
         """Only the ratings above 0, and only the users who have one."""
-        return self.matrix().where(lambda rating: rating > 0)
+        return RatingMatrix.of_positive(self.ratings(), self.catalogue())
+
+    def model(self) -> tuple[ItemMatrix, RatingMatrix]:
+        """The correlation model, and the stored rating matrix that it comes from."""
+        matrix = self.matrix().stored()
+        return correlation(matrix), matrix
+
+    def purchases(self) -> Purchases:
+        return Purchases(*(self.spark.read.parquet(self.path(name)) for name in ("orders", "lineitem", "part")))

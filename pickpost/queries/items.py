@@ -1,42 +1,30 @@
 """What the ratings say about items and how they relate."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pickpost.operators.matrix.items import ItemMatrix
-from pickpost.operators.matrix.ratings import DOT
+from pickpost.operators.matrix.ratings import RatingMatrix
 from pickpost.operators.recommend import bias, factors, rules, similarity, sketches, walks
+from pickpost.operators.store import audits
 from pickpost.plans import models, recommender, refresh
 from pickpost.queries.inputs import Inputs
-from pickpost.sources.ratings import cell_ratings
+from pickpost.sources.ratings import blank_unless
 from pickpost.storage.scratch import scratch_path
 
 
 def item_rating_moments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each item's raters, sums, mean and standard deviation over all users."""
-    matrix = Inputs(spark, sf_dir).matrix()
-    users = F.lit(matrix.users).cast("bigint")
-    return matrix.catalogue.label(matrix.moments).select(
-        "item_id",
-        users.alias("users"),
-        "raters",
-        "total",
-        "total_sq",
-        F.try_divide("total", users).alias("mean"),
-        F.sqrt(F.try_divide("spread", F.lit(max(matrix.users - 1, 0)))).alias("stddev"),
-    )
+    inputs = Inputs(spark, sf_dir)
+    return audits.item_profiles(inputs.cells(), inputs.catalogue())
 
 
 def item_gram(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The non-zero sums of products of two items' ratings, from which the model is computed."""
-    matrix = Inputs(spark, sf_dir).matrix()
-    gram = ItemMatrix.symmetric(matrix.cross_products(value=DOT), matrix.catalogue.size)
-    return matrix.catalogue.label_pairs(gram.cells.where("value != 0")).withColumnRenamed("value", "dot")
+    return similarity.product_sums(Inputs(spark, sf_dir).matrix())
 
 
 def item_cooccurrence(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Shared raters, cosine and Jaccard similarity of items that were rated together."""
-    return similarity.cooccurrence(Inputs(spark, sf_dir).matrix())
+    return similarity.cooccurrence(Inputs(spark, sf_dir).matrix().stored())
 
 
 def item_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -54,37 +42,40 @@ def refresh_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def item_rank_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Spearman correlation of each pair of items, for scales where only the order counts."""
-    matrix = Inputs(spark, sf_dir).matrix()
-    pairs = similarity.correlation_table(similarity.rank_correlation(matrix), matrix.catalogue)
-    return pairs.where("item_i < item_j")
+    inputs = Inputs(spark, sf_dir)
+    catalogue = inputs.catalogue()
+    model = similarity.rank_correlation(inputs.ratings(), catalogue)
+    return similarity.correlation_table(model, catalogue).where("item_i < item_j")
 
 
 def corater_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Correlation of each pair of items over only the users who rated both."""
-    return similarity.corater_correlation(Inputs(spark, sf_dir).matrix())
+    return similarity.corater_correlation(Inputs(spark, sf_dir).matrix().stored())
 
 
 def similar_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 most strongly correlated other items of each item."""
-    matrix = Inputs(spark, sf_dir).matrix()
-    return similarity.similar_items(similarity.correlation(matrix), matrix.catalogue)
+    model, matrix = Inputs(spark, sf_dir).model()
+    return similarity.similar_items(model, matrix.catalogue)
 
 
 def item_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Families of items connected by correlations of 0.3 or more."""
-    matrix = Inputs(spark, sf_dir).matrix()
-    return similarity.item_clusters(similarity.correlation(matrix), matrix.catalogue)
+    model, matrix = Inputs(spark, sf_dir).model()
+    return similarity.item_clusters(model, matrix.catalogue)
 
 
 def item_principal_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five coordinates per item that capture most of the correlation model."""
-    matrix = Inputs(spark, sf_dir).matrix()
-    return factors.principal_components(similarity.correlation(matrix), matrix.catalogue)
+    model, matrix = Inputs(spark, sf_dir).model()
+    return factors.principal_components(model, matrix.catalogue)
 
 
 def item_association_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rules from up to three liked items to another, with support, confidence and lift."""
-    return rules.association_rules(Inputs(spark, sf_dir).matrix())
+    """Rules from up to three items rated 4 or more to another, with support, confidence and lift."""
+    inputs = Inputs(spark, sf_dir)
+    likes = RatingMatrix.of(blank_unless(inputs.ratings(), "rating >= 4"), inputs.catalogue())
+    return rules.association_rules(likes.stored())
 
 
 def related_items_by_walk(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -94,13 +85,13 @@ def related_items_by_walk(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rating_bias_baseline(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's generosity and each item's quality, separated from one another."""
-    return bias.rating_baselines(Inputs(spark, sf_dir).positive_matrix())
+    return bias.rating_baselines(Inputs(spark, sf_dir).positive_matrix().stored())
 
 
 def approx_similar_item_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Strongly similar pairs of items, estimated from a weighted sample of the ratings."""
     inputs = Inputs(spark, sf_dir)
-    return sketches.similar_pairs(cell_ratings(inputs.cells()).where("rating > 0"), inputs.catalogue())
+    return sketches.similar_pairs(inputs.ratings(), inputs.catalogue())
 
 
 def approx_item_raters(spark: SparkSession, sf_dir: str) -> DataFrame:

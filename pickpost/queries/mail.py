@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pickpost.operators.mail import areas, identity, matching, reports
 from pickpost.plans import loading, mailer
 from pickpost.queries.inputs import Inputs
-from pickpost.sources.mail import POSTING_FIELDS, RECIPIENT_FIELDS, SEARCH_FIELDS
+from pickpost.sources.mail import POSTING_FIELDS, POSTINGS, RECIPIENT_FIELDS, SEARCH_FIELDS
 from pickpost.storage.scratch import scratch_path
 
 
@@ -25,7 +25,8 @@ def load_saved_searches(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def scan_jobs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every posting line with its status and, if it is valid, its fields."""
-    return Inputs(spark, sf_dir).mail.checked_postings().select("line_id", "status", *POSTING_FIELDS)
+    lines = POSTINGS.read(spark, Inputs(spark, sf_dir).mail.postings_path)
+    return POSTINGS.check(lines).select("line_id", "status", *POSTING_FIELDS)
 
 
 def upsert_job_postings(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -42,8 +43,7 @@ def recipient_searches(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def wildcard_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which posting reaches which recipient through which search, ranked per member."""
-    postings = Inputs(spark, sf_dir).mail.postings()
-    return matching.rank_matches(matching.match_rows(recipient_searches(spark, sf_dir), postings))
+    return matching.ranked_matches(*Inputs(spark, sf_dir).mail.read())
 
 
 def saved_search_digest_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def match_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_digest_sizes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Percentiles of digest length in entries and bytes, for choosing a cap."""
-    return reports.digest_size_percentiles(reports.digest_sizes(*Inputs(spark, sf_dir).mail.read()))
+    return reports.digest_size_percentiles(matching.digest_sizes(*Inputs(spark, sf_dir).mail.read()))
 
 
 def recipient_identity_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,16 +3,24 @@
 from pickpost.queries.items_sql import NEIGHBOURS, correlation_of
 from pickpost.queries.recommendations_sql import scores_of, top_100
 
-_MODEL = f"""
-catalogue AS (SELECT p_partkey AS item_id FROM part),
+
+def _model_of(item: str) -> str:
+    """The ratings and the model, with a column of the part table as the item."""
+    return f"""
+catalogue AS (SELECT DISTINCT {item} AS item_id FROM part WHERE item_id::TEXT <> ''),
 users AS (SELECT DISTINCT o_custkey AS user_id FROM orders WHERE o_custkey IS NOT NULL),
 ratings AS (
-    SELECT o_custkey AS user_id, p_partkey AS item_id, sum(l_quantity) AS rating
+    SELECT o_custkey AS user_id, {item} AS item_id, sum(l_quantity) AS rating
     FROM lineitem JOIN orders ON o_orderkey = l_orderkey JOIN part ON p_partkey = l_partkey
     WHERE o_custkey IS NOT NULL AND isfinite(l_quantity) GROUP BY ALL),
 model AS {correlation_of("ratings", "users")}
 """
 
-PURCHASE_LISTS = f"WITH {_MODEL} {top_100(scores_of('model', 'ratings', 'users'))}"
 
-SIMILAR_PARTS = f"WITH {_MODEL} {NEIGHBOURS}"
+_TOP_100 = top_100(scores_of("model", "ratings", "users"))
+
+PURCHASE_LISTS = f"WITH {_model_of('p_partkey')} {_TOP_100}"
+
+SIMILAR_PARTS = f"WITH {_model_of('p_partkey')} {NEIGHBOURS}"
+
+BRAND_LISTS = f"WITH {_model_of('p_brand')} FROM ({_TOP_100}) WHERE rank <= 10"

@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pickpost.concurrency import alongside
 from pickpost.operators.matrix.ratings import RatingMatrix
-from pickpost.operators.recommend import cells, evaluation, lookalikes, scoring
+from pickpost.operators.recommend import evaluation, lists, lookalikes, reasons, scoring
 from pickpost.operators.recommend.similarity import correlation
+from pickpost.operators.store.scores import parse_score_cells, wide_score_rows
+from pickpost.operators.store.writes import with_puts
 from pickpost.plans import models, recommender
 from pickpost.queries.inputs import HOLDOUT_START, Inputs
 from pickpost.queries.store import working_store
-from pickpost.sources.ratings import cell_ratings, valid_puts
+from pickpost.sources.ratings import valid_puts
 from pickpost.storage.scratch import scratch_path
 
 
@@ -16,96 +19,94 @@ def recommend_scores_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole recommender: each user's 100 best items, as it wrote them into the store."""
     inputs = Inputs(spark, sf_dir)
     stored = recommender.run_recommender(spark, working_store(inputs), inputs.master_path)
-    return cells.parse_score_cells(stored).drop("rank")
+    return parse_score_cells(stored).drop("rank")
 
 
 def score_with_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's 100 best items by their current ratings and a model saved a month earlier."""
     inputs, model = Inputs(spark, sf_dir), scratch_path(spark, "model")
-    store = working_store(inputs)
-    recommender.save_model(spark, store, inputs.master_path, model, before=HOLDOUT_START)
-    stored = recommender.score_store(spark, store, f"{model}/items", f"{model}/correlation")
-    return cells.parse_score_cells(stored).drop("qualifier")
+    with alongside(spark, lambda: working_store(inputs)) as (store,):
+        recommender.save_model(spark, inputs.cells_path, inputs.master_path, model, before=HOLDOUT_START)
+    stored = recommender.score_store(spark, store.result(), f"{model}/items", f"{model}/correlation")
+    return parse_score_cells(stored).drop("qualifier")
 
 
 def recommend_top_k(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's 100 best items as a plain table, without writing to the store."""
-    matrix = Inputs(spark, sf_dir).matrix()
-    return scoring.recommend(correlation(matrix), matrix)
+    return lists.recommend(*Inputs(spark, sf_dir).model())
 
 
 def scores_wide(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per user with ``item:score`` in the columns ``score0`` to ``score99``."""
-    stored = cells.score_cells(recommend_top_k(spark, sf_dir))
-    return cells.wide_score_rows(stored, scoring.LIST_LENGTH)
+    model, matrix = Inputs(spark, sf_dir).model()
+    return wide_score_rows(lists.top_lists(model, matrix.vectors), matrix.catalogue, lists.LIST_LENGTH)
 
 
 def score_all_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The score of every user for every item."""
-    matrix = Inputs(spark, sf_dir).matrix()
-    return scoring.score_all(correlation(matrix), matrix)
+    return scoring.score_all(*Inputs(spark, sf_dir).model())
 
 
 def recommend_unrated_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten items that each user has not rated; popular ones for users without ratings."""
-    matrix = Inputs(spark, sf_dir).matrix()
-    return scoring.recommend_unrated(correlation(matrix), matrix)
+    model, matrix = Inputs(spark, sf_dir).model()
+    return lists.list_rows(lists.unrated_lists(model, matrix), matrix.catalogue)
 
 
 def recommend_from_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten unrated items per user from a model pruned to 20 neighbours per item."""
-    matrix = Inputs(spark, sf_dir).matrix()
-    return scoring.recommend_from_neighbours(correlation(matrix), matrix)
+    model, matrix = Inputs(spark, sf_dir).model()
+    return lists.list_rows(lists.neighbour_lists(model, matrix), matrix.catalogue)
 
 
 def explain_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The three ratings that contribute most to each of a user's ten best items."""
-    matrix = Inputs(spark, sf_dir).matrix()
-    return scoring.explain(correlation(matrix), matrix)
+    return reasons.explain(*Inputs(spark, sf_dir).model())
 
 
 def item_audience(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For a campaign on each item, the 100 best-scoring users who have not rated it."""
-    matrix = Inputs(spark, sf_dir).matrix()
-    return scoring.audience(correlation(matrix), matrix)
+    return scoring.audience(*Inputs(spark, sf_dir).model())
 
 
 def approx_score_cutoffs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per item, the scores that mark off the top half, tenth and twentieth of the users."""
-    matrix = Inputs(spark, sf_dir).matrix()
-    return scoring.score_cutoffs(correlation(matrix), matrix)
+    return scoring.score_cutoffs(*Inputs(spark, sf_dir).model())
 
 
 def recommendation_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often and how high each item appears in the top-100 lists."""
-    matrix = Inputs(spark, sf_dir).matrix()
-    return evaluation.coverage(correlation(matrix), matrix)
+    return evaluation.coverage(*Inputs(spark, sf_dir).model())
 
 
 def recommendation_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The places in the top-10 lists that change once the write log is applied."""
     inputs = Inputs(spark, sf_dir)
-    before = inputs.matrix()
-    puts = valid_puts(inputs.puts(), before.catalogue)
-    after = RatingMatrix.of(cells.with_puts(cell_ratings(inputs.cells()), puts), before.catalogue)
-    old, new = (scoring.recommend(correlation(matrix), matrix, 10) for matrix in (before, after))
-    return evaluation.list_changes(old, new)
+    stored, catalogue = inputs.ratings(), inputs.catalogue()
+
+    def top_ten(ratings: DataFrame) -> DataFrame:
+        matrix = RatingMatrix.of(ratings, catalogue).stored()
+        return lists.top_lists(correlation(matrix), matrix.vectors, 10)
+
+    with alongside(spark, lambda: top_ten(stored)) as (old,):
+        new = top_ten(with_puts(stored, valid_puts(inputs.puts(), catalogue)))
+    return evaluation.list_changes(old.result(), new, catalogue)
 
 
 def holdout_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The recommender against a popularity baseline, tested on the last month's ratings."""
     inputs = Inputs(spark, sf_dir)
-    return evaluation.holdout_evaluation(cell_ratings(inputs.cells()), inputs.catalogue(), HOLDOUT_START)
+    return evaluation.holdout_evaluation(inputs.ratings(), inputs.catalogue(), HOLDOUT_START)
 
 
 def approx_similar_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten look-alike users for every user, found without comparing all pairs."""
-    return lookalikes.similar_users(Inputs(spark, sf_dir).positive_matrix())
+    return lookalikes.similar_users(Inputs(spark, sf_dir).positive_matrix().stored())
 
 
 def recommend_from_similar_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's look-alikes, and the ten unrated items that those rated best."""
-    matrix = Inputs(spark, sf_dir).positive_matrix()
+    matrix = Inputs(spark, sf_dir).positive_matrix().stored()
     return lookalikes.recommend_from_users(matrix, lookalikes.similar_users(matrix))
 
 

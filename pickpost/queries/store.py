@@ -1,9 +1,8 @@
 """Reading, auditing, filling and merging the rating store."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pickpost.operators.recommend import cells
+from pickpost.operators.store import audits, gaps
 from pickpost.plans import loading, recommender
 from pickpost.queries.inputs import Inputs
 from pickpost.sources.ratings import check_wide_rows, rating_family
@@ -22,7 +21,7 @@ def working_store(inputs: Inputs) -> str:
 
 def user_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The users of the recommender: all row keys with a cell in the rating family."""
-    return cells.user_keys(Inputs(spark, sf_dir).cells())
+    return audits.user_keys(Inputs(spark, sf_dir).cells())
 
 
 def explode_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -53,32 +52,32 @@ def apply_rating_puts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def user_rating_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of the catalogue each user has rated, and how."""
     inputs = Inputs(spark, sf_dir)
-    return cells.user_profiles(inputs.cells(), inputs.catalogue())
+    return audits.user_profiles(inputs.cells(), inputs.catalogue())
 
 
 def catalogue_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The item master reconciled with the store."""
     inputs = Inputs(spark, sf_dir)
-    return cells.catalogue_audit(inputs.cells(), read_lines(spark, inputs.master_path))
+    return audits.catalogue_audit(inputs.cells(), read_lines(spark, inputs.master_path))
 
 
 def missing_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pairs of user and item for which the store has no cell."""
     inputs = Inputs(spark, sf_dir)
     catalogue = inputs.catalogue()
-    return cells.missing_pairs(cells.find_gaps(rating_family(inputs.cells()), catalogue), catalogue)
+    return gaps.missing_pairs(gaps.find_gaps(rating_family(inputs.cells()), catalogue), catalogue)
 
 
 def missing_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many cells a zero fill would add, without listing them."""
     profiles = user_rating_profiles(spark, sf_dir)
-    return profiles.agg(F.count("*").alias("users"), F.sum("missing").alias("missing")).fillna(0)
+    return profiles.selectExpr("count(*) AS users", "coalesce(sum(missing), 0) AS missing")
 
 
 def zero_fill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The dense rating matrix that the model describes, as a view over the unchanged store."""
     inputs = Inputs(spark, sf_dir)
-    return cells.zero_filled(inputs.cells(), inputs.catalogue())
+    return gaps.zero_filled(inputs.cells(), inputs.catalogue())
 
 
 def zero_fill_store(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -86,9 +85,9 @@ def zero_fill_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     inputs = Inputs(spark, sf_dir)
     store = working_store(inputs)
     table = cell_store(spark, store)
-    added = F.col(VERSION) > table.latest()
+    added = f"{VERSION} > {table.latest()} AS added"
     recommender.fill_store(spark, store, inputs.master_path)
-    return table.read_with_versions().select(*cells.CELL_KEY, "value", added.alias("added"))
+    return table.read_with_versions().selectExpr(*table.keys, "value", added)
 
 
 def rating_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,12 +1,15 @@
 """The item master: which items exist, and their positions in vectors and matrices."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickpost import limits
+from pickpost.functions.frames import constant_array
 from pickpost.operators.joins import lookup
 from pickpost.operators.ranking import numbered
 from pickpost.sources.tables import read_lines
@@ -17,31 +20,36 @@ class Catalogue:
     """Distinct ``item_id`` values with their ``item`` number, from 0 in UTF-8 byte order.
 
     Numbers order like ids, so a tie settled by number is settled by id, and the order of the
-    master file has no effect. A ``bounded`` catalogue was checked to be small enough to broadcast.
+    master file has no effect. ``ids`` lists a catalogue that was checked to be small enough to
+    broadcast, and is None for a larger one.
     """
 
     items: DataFrame
     size: int
-    bounded: bool
+    ids: list[str] | None
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "Catalogue":
         """Read a master file. Every non-empty line is an id, never split or trimmed."""
-        lines = read_lines(spark, path).where(F.col("line") != "")
-        return cls.of(lines.select(F.col("line").alias("item_id")))
+        return cls.of(read_lines(spark, path).selectExpr("line AS item_id"))
 
     @classmethod
     def of(cls, item_ids: DataFrame) -> "Catalogue":
         spark = item_ids.sparkSession
-        ids = item_ids.select("item_id").dropna().distinct()
         bound = limits.CATALOGUE_ITEMS.of(spark)
-        head = ids.limit(bound + 1).toArrow()
+        listed = item_ids.select("item_id").where("item_id != ''")
+        head = listed.limit(bound + 1).toArrow()
         if head.num_rows > bound:
-            items = numbered(ids, ["item_id"], "item")
-            return cls(items, items.count(), bounded=False)
-        numbers = pa.array(range(head.num_rows), pa.int32())
-        items = spark.createDataFrame(head.sort_by("item_id").append_column("item", numbers))
-        return cls(items, head.num_rows, bounded=True)
+            head = listed.distinct().limit(bound + 1).toArrow()
+        if head.num_rows > bound:
+            return cls(*numbered(listed.distinct(), ["item_id"], "item"), ids=None)
+        ids = head["item_id"].unique().sort()
+        items = pa.table({"item_id": ids, "item": pa.array(range(len(ids)), pa.int32())})
+        return cls(spark.createDataFrame(items), len(ids), ids.to_pylist())
+
+    @property
+    def bounded(self) -> bool:
+        return self.ids is not None
 
     def require_bounded(self) -> None:
         if not self.bounded:
@@ -52,19 +60,36 @@ class Catalogue:
 
     def locate(self, rows: DataFrame, id_column: str = "item_id", name: str = "item") -> DataFrame:
         """Add the number of each row's item, or null if it is not listed."""
-        return self._join(rows, self.items.toDF(id_column, name), id_column, "left")
+        numbers = self.items.toDF(id_column, name)
+        if self.bounded:
+            return rows.join(F.broadcast(numbers), id_column, "left")
+        return lookup(rows, numbers, [id_column], "left")
 
-    def label(self, rows: DataFrame, number_column: str = "item", name: str = "item_id") -> DataFrame:
-        """Replace a column of item numbers with the ids."""
-        ids = self.items.toDF(name, number_column)
-        return self._join(rows, ids, number_column, "inner").drop(number_column)
+    def label(self, rows: DataFrame, **names: str) -> DataFrame:
+        """Replace columns of item numbers, by default ``item="item_id"``, with columns of ids."""
+        names = names or {"item": "item_id"}
+        columns = [names.get(column, column) for column in rows.columns]
+        if self.bounded:
+            return rows.withColumns({number: self.id_of(number) for number in names}).toDF(*columns)
+        for number, name in names.items():
+            rows = lookup(rows, self.items.toDF(name, number), [number])
+        return rows.select(*columns)
 
     def label_pairs(self, pairs: DataFrame) -> DataFrame:
-        """Replace the item numbers ``i`` and ``j`` with leading columns ``item_i`` and ``item_j``."""
-        labelled = self.label(self.label(pairs, "i", "item_i"), "j", "item_j")
-        return labelled.select("item_i", "item_j", *pairs.drop("i", "j").columns)
+        """Replace the item numbers ``i`` and ``j`` with ``item_i`` and ``item_j``."""
+        return self.label(pairs, i="item_i", j="item_j")
 
-    def _join(self, rows: DataFrame, items: DataFrame, key: str, how: str) -> DataFrame:
-        if self.bounded:
-            return rows.join(F.broadcast(items), key, how)
-        return lookup(rows, items, [key], how)
+    def id_of(self, number: Column | str) -> Column:
+        """The id of an item number, in a bounded catalogue."""
+        return F.get(self._id_array, number)
+
+    def table_of(self, **columns: np.ndarray | pa.Array) -> DataFrame:
+        """Arrays that are indexed by item number as a table with item ids."""
+        self.require_bounded()
+        table = pa.table({"item_id": pa.array(self.ids, pa.string()), **columns})
+        return self.items.sparkSession.createDataFrame(table).coalesce(1)
+
+    @cached_property
+    def _id_array(self) -> Column:
+        self.require_bounded()
+        return constant_array(self.ids, "string")

@@ -4,16 +4,15 @@ Lines are split by hand because the formats have no quoting, and an empty field
 missing one. The CSV reader would blur both.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from pickpost.functions.columns import with_computed
-from pickpost.functions.text import split_fields, to_integer
-from pickpost.operators.joins import union_all
-from pickpost.sources.status import OK, accepted, first_fault, rejected
-from pickpost.sources.tables import POSTING_LINES, SEARCH_LINES, read_lines
+from pickpost.functions.frames import union_all, with_computed
+from pickpost.functions.text import is_integer, split_fields
+from pickpost.sources.status import HEADER, OK, first_fault, rejected
+from pickpost.sources.tables import LINES, POSTING_LINES, SEARCH_LINES, read_lines
 
 # Field names of the files in their order, and the text that marks a recipient header line.
 PLACE = ("tdfk_cd", "area1_cd", "area2_cd", "sarea_cd")
@@ -26,44 +25,75 @@ MEMBER = "usr_mgr_no"
 JOB = "job_mgr_no"
 
 
-def check_recipients(lines: DataFrame) -> DataFrame:
-    """Add the status (header, short, bad_integer, ok) and typed fields of recipient lines."""
-    split = _split(lines, ",")
-    split = with_computed(split, _member=to_integer(_field(0)), _mailing=to_integer(_field(2)))
-    status = first_fault(
-        header=F.col("line").contains(HEADER_MARK),
-        short=F.size("_fields") < len(RECIPIENT_FIELDS),
-        bad_integer=F.isnull("_member") | F.isnull("_mailing"),
-    )
-    typed = {MEMBER: F.col("_member"), "mail_management_id": F.col("_mailing")}
-    return _with_fields(split, lines.columns, status, RECIPIENT_FIELDS, typed)
-
-
-def check_searches(lines: DataFrame) -> DataFrame:
-    """Add the status (short, bad_integer, ok) and fields of saved-search lines.
+@dataclass(frozen=True)
+class LineFormat:
+    """How one kind of line is split, checked and typed. Its methods take streams too.
 
-    The member number may be padded with spaces or zeros. All other fields stay as written.
+    ``faults`` names the conditions that make a line invalid, in the order in which they are
+    reported. They see the ``line`` and the array of its ``fields``.
     """
-    split = with_computed(_split(lines, ","), _member=to_integer(F.trim(_field(0))))
-    status = first_fault(
-        short=F.size("_fields") < len(SEARCH_FIELDS), bad_integer=F.isnull("_member")
-    )
-    return _with_fields(split, lines.columns, status, SEARCH_FIELDS, {MEMBER: F.col("_member")})
-
-
-def check_postings(lines: DataFrame) -> DataFrame:
-    """Add the status (short, ok) and fields of tab-separated posting lines."""
-    status = first_fault(short=F.size("_fields") < len(POSTING_FIELDS))
-    return _with_fields(_split(lines, "\t"), lines.columns, status, POSTING_FIELDS, {})
 
-
-def valid_lines(checked: DataFrame) -> DataFrame:
-    """The typed rows of checked lines, without their raw text."""
-    return accepted(checked).drop("line")
-
-
-def broken_lines(checked: DataFrame) -> DataFrame:
-    return rejected(checked, "line_id", "line")
+    schema: str
+    separator: str
+    names: tuple[str, ...]
+    faults: Mapping[str, str]
+    integers: tuple[str, ...] = ()
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        return read_lines(spark, path, self.schema)
+
+    def check(self, lines: DataFrame) -> DataFrame:
+        """Every line with its ``status`` and its named fields, which are null unless it is valid."""
+        checked = with_computed(self._split(lines), status=first_fault(**self.faults))
+        fields = [f"if(status = '{OK}', {self._field(name)}, NULL) AS {name}" for name in self.names]
+        return checked.selectExpr(*lines.columns, "status", *fields)
+
+    def valid(self, lines: DataFrame) -> DataFrame:
+        """The valid lines with their named fields in place of their text."""
+        usable = self._split(lines).where(f"{first_fault(**self.faults)} = '{OK}'")
+        fields = [f"{self._field(name)} AS {name}" for name in self.names]
+        return usable.selectExpr("* EXCEPT (line, fields)", *fields)
+
+    def broken(self, lines: DataFrame) -> DataFrame:
+        """The invalid lines other than headers, with their text and the ``reason``."""
+        checked = self._split(lines).selectExpr("*", f"{first_fault(**self.faults)} AS status")
+        return rejected(checked, "line_id", "line")
+
+    def _split(self, lines: DataFrame) -> DataFrame:
+        return with_computed(lines, fields=split_fields("coalesce(line, '')", self.separator))
+
+    def _field(self, name: str) -> str:
+        text = f"get(fields, {self.names.index(name)})"
+        return f"try_cast({text} AS BIGINT)" if name in self.integers else text
+
+
+RECIPIENTS = LineFormat(
+    LINES,
+    ",",
+    RECIPIENT_FIELDS,
+    faults={
+        HEADER: f"contains(line, '{HEADER_MARK}')",
+        "short": f"size(fields) < {len(RECIPIENT_FIELDS)}",
+        "bad_integer": f"NOT ({is_integer('get(fields, 0)')} AND {is_integer('get(fields, 2)')})",
+    },
+    integers=(MEMBER, "mail_management_id"),
+)
+
+# A search's member number may be padded with spaces. All other fields stay as written.
+SEARCHES = LineFormat(
+    SEARCH_LINES,
+    ",",
+    SEARCH_FIELDS,
+    faults={
+        "short": f"size(fields) < {len(SEARCH_FIELDS)}",
+        "bad_integer": f"NOT {is_integer('trim(get(fields, 0))')}",
+    },
+    integers=(MEMBER,),
+)
+
+POSTINGS = LineFormat(
+    POSTING_LINES, "\t", POSTING_FIELDS, faults={"short": f"size(fields) < {len(POSTING_FIELDS)}"}
+)
 
 
 @dataclass(frozen=True)
@@ -75,23 +105,14 @@ class MailFiles:
     searches_path: str
     postings_path: str
 
-    def checked_recipients(self) -> DataFrame:
-        return check_recipients(read_lines(self.spark, self.recipients_path))
-
-    def checked_searches(self) -> DataFrame:
-        return check_searches(read_lines(self.spark, self.searches_path, SEARCH_LINES))
-
-    def checked_postings(self) -> DataFrame:
-        return check_postings(read_lines(self.spark, self.postings_path, POSTING_LINES))
-
     def recipients(self) -> DataFrame:
-        return valid_lines(self.checked_recipients())
+        return RECIPIENTS.valid(RECIPIENTS.read(self.spark, self.recipients_path))
 
     def searches(self) -> DataFrame:
-        return valid_lines(self.checked_searches())
+        return SEARCHES.valid(SEARCHES.read(self.spark, self.searches_path))
 
     def postings(self) -> DataFrame:
-        return valid_lines(self.checked_postings())
+        return POSTINGS.valid(POSTINGS.read(self.spark, self.postings_path))
 
     def read(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The valid recipients, searches and postings."""
@@ -99,33 +120,12 @@ class MailFiles:
 
     def quarantine(self) -> DataFrame:
         """The broken lines of all three files, each with the ``file`` it came from."""
-        checked = {
-            "recipients": self.checked_recipients(),
-            "searches": self.checked_searches(),
-            "postings": self.checked_postings(),
-        }
-        return union_all(
-            *(broken_lines(rows).withColumn("file", F.lit(name)) for name, rows in checked.items())
-        )
-
-
-def _split(lines: DataFrame, separator: str) -> DataFrame:
-    text = F.coalesce("line", F.lit(""))
-    return with_computed(lines, _fields=split_fields(text, separator))
 
+        def broken(name: str, kind: LineFormat, path: str) -> DataFrame:
+            return kind.broken(kind.read(self.spark, path)).selectExpr("*", f"'{name}' AS file")
 
-def _field(position: int) -> Column:
-    return F.get("_fields", position)
-
-
-def _with_fields(
-    split: DataFrame,
-    kept: list[str],
-    status: Column,
-    names: tuple[str, ...],
-    typed: dict[str, Column],
-) -> DataFrame:
-    """Name the fields of valid lines; those of other lines are null."""
-    valid = F.col("status") == OK
-    fields = [F.when(valid, typed.get(name, _field(at))).alias(name) for at, name in enumerate(names)]
-    return with_computed(split, status=status).select(*kept, "status", *fields)
+        return union_all(
+            broken("recipients", RECIPIENTS, self.recipients_path),
+            broken("searches", SEARCHES, self.searches_path),
+            broken("postings", POSTINGS, self.postings_path),
+        )

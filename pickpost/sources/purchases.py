@@ -1,32 +1,50 @@
-"""Purchases as implicit ratings: how much of each part a customer has bought."""
+"""Purchases as implicit ratings: how much of each part, or of each brand, a customer has bought."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from pickpost.functions.expressions import is_finite
+from pickpost.functions.frames import aggregate, union_all
 from pickpost.operators.joins import lookup
 
 
-def customers(orders: DataFrame) -> DataFrame:
-    """Every ``user_id`` with an order, whatever it held."""
-    return orders.select(F.col("o_custkey").cast("bigint").alias("user_id")).dropna().distinct()
+@dataclass(frozen=True)
+class Purchases:
+    """Orders, their lines, and the parts on sale. Lines of unknown orders or parts do not count."""
+
+    orders: DataFrame
+    lines: DataFrame
+    parts: DataFrame
+
+    def customers(self) -> DataFrame:
+        """Every ``user_id`` with an order, whatever it held."""
+        return self._buyers().select("user_id").distinct()
+
+    def listed_parts(self) -> DataFrame:
+        return self.parts.selectExpr("bigint(p_partkey) AS item_id")
+
+    def brands(self) -> DataFrame:
+        return self.parts.selectExpr("p_brand AS item_id").distinct()
 
+    def part_ratings(self) -> DataFrame:
+        """The total quantity per customer and part."""
+        totals = aggregate(self._bought(), ["user_id", "part"], "sum(quantity) AS rating")
+        return lookup(totals.toDF("user_id", "item_id", "rating"), self.listed_parts(), ["item_id"])
 
-def listed_parts(parts: DataFrame) -> DataFrame:
-    return parts.select(F.col("p_partkey").cast("bigint").alias("item_id"))
+    def brand_ratings(self) -> DataFrame:
+        """The total quantity per customer and brand, and a blank row that makes every customer count."""
+        brands = self.parts.selectExpr("bigint(p_partkey) AS part", "p_brand AS item_id")
+        branded = lookup(self._bought(), brands, ["part"]).select("user_id", "item_id", "quantity")
+        everybody = union_all(branded, self._buyers().select("user_id"))
+        return aggregate(everybody, ["user_id", "item_id"], "sum(quantity) AS rating")
 
+    def _buyers(self) -> DataFrame:
+        known = self.orders.where("o_custkey IS NOT NULL")
+        return known.selectExpr("bigint(o_orderkey) AS order_id", "bigint(o_custkey) AS user_id")
 
-def purchase_ratings(orders: DataFrame, order_lines: DataFrame, parts: DataFrame) -> DataFrame:
-    """The total quantity per customer and listed part, leaving out non-finite quantities."""
-    quantity = F.col("l_quantity").cast("double")
-    lines = order_lines.where(F.abs(quantity) < float("inf")).select(
-        F.col("l_orderkey").cast("bigint").alias("order_id"),
-        F.col("l_partkey").cast("bigint").alias("item_id"),
-        quantity.alias("quantity"),
-    )
-    buyers = orders.select(
-        F.col("o_orderkey").cast("bigint").alias("order_id"),
-        F.col("o_custkey").cast("bigint").alias("user_id"),
-    ).dropna()
-    bought = lines.join(buyers, "order_id").groupBy("user_id", "item_id")
-    totals = bought.agg(F.sum("quantity").alias("rating"))
-    return lookup(totals, listed_parts(parts), ["item_id"], "left_semi")
+    def _bought(self) -> DataFrame:
+        lines = self.lines.selectExpr(
+            "bigint(l_orderkey) AS order_id", "bigint(l_partkey) AS part", "double(l_quantity) AS quantity"
+        )
+        return lines.where(is_finite("quantity")).join(self._buyers(), "order_id")

@@ -2,10 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from pickpost.functions.columns import with_computed
+from pickpost.functions.expressions import timestamp
+from pickpost.functions.frames import with_computed
 from pickpost.functions.text import decode_utf8, to_number
 from pickpost.sources.catalogue import Catalogue
 from pickpost.sources.status import accepted, first_fault, rejected
@@ -16,18 +16,22 @@ RATING_FAMILY = "evaluation"
 
 def rating_family(cells: DataFrame) -> DataFrame:
     """The cells that are meant as ratings, with their qualifier as ``item_id``."""
-    family = cells.where(F.col("family") == RATING_FAMILY)
-    return family.select("user_id", F.col("qualifier").alias("item_id"), "value", "written_at")
+    family = cells.where(f"family = '{RATING_FAMILY}'")
+    return family.selectExpr("user_id", "qualifier AS item_id", "value", "written_at")
 
 
 def cell_ratings(cells: DataFrame) -> DataFrame:
     """The rating family, with a ``rating`` where a cell's text is a number."""
-    return with_computed(rating_family(cells), rating=to_number(F.col("value")))
+    return with_computed(rating_family(cells), rating=to_number("value"))
 
 
-def known_before(ratings: DataFrame, cutoff: datetime) -> DataFrame:
-    """Blank the ratings written from ``cutoff`` on. Their rows stay, so their users still count."""
-    return ratings.withColumn("rating", F.when(F.col("written_at") < cutoff, F.col("rating")))
+def blank_unless(ratings: DataFrame, condition: str) -> DataFrame:
+    """Blank the ratings that fail a condition. Their rows stay, so their users still count."""
+    return ratings.selectExpr("* EXCEPT (rating)", f"if({condition}, rating, NULL) AS rating")
+
+
+def written_before(cutoff: datetime) -> str:
+    return f"written_at < {timestamp(cutoff)}"
 
 
 def check_cells(cells: DataFrame, catalogue: Catalogue) -> DataFrame:
@@ -36,8 +40,8 @@ def check_cells(cells: DataFrame, catalogue: Catalogue) -> DataFrame:
 
 
 def valid_ratings(cells: DataFrame, catalogue: Catalogue) -> DataFrame:
-    checked = accepted(check_cells(cells, catalogue))
-    return checked.select("user_id", "item_id", "rating", "written_at")
+    """The cells that hold a number for a listed item."""
+    return accepted(check_cells(cells, catalogue), "user_id", "item_id", "rating", "written_at")
 
 
 def broken_cells(cells: DataFrame, catalogue: Catalogue) -> DataFrame:
@@ -46,13 +50,14 @@ def broken_cells(cells: DataFrame, catalogue: Catalogue) -> DataFrame:
 
 def check_puts(puts: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Logged writes with their ``rating`` and a status. Works on streams too."""
-    parsed = with_computed(puts, rating=to_number(F.col("value")))
-    return _with_status(parsed, catalogue, no_user=F.isnull("user_id"), no_time=F.isnull("written_at"))
+    parsed = with_computed(puts, rating=to_number("value"))
+    return _with_status(parsed, catalogue, no_user="user_id IS NULL", no_time="written_at IS NULL")
 
 
 def valid_puts(puts: DataFrame, catalogue: Catalogue) -> DataFrame:
     """The usable writes. One that was delivered twice is still there twice."""
-    return accepted(check_puts(puts, catalogue)).drop("value")
+    checked = check_puts(puts, catalogue)
+    return accepted(checked, "put_id", "user_id", "item_id", "rating", "written_at", "arrived_at")
 
 
 def broken_puts(puts: DataFrame, catalogue: Catalogue) -> DataFrame:
@@ -64,25 +69,22 @@ def check_wide_rows(rows: DataFrame) -> DataFrame:
 
     The bytes stay in ``row_key``, ``raw_qualifier`` and ``raw_value`` for the quarantine.
     """
-    cells = rows.select("row_key", F.inline("cells")).withColumnsRenamed(
-        {"qualifier": "raw_qualifier", "value": "raw_value"}
-    )
+    cells = rows.selectExpr("row_key", "inline(cells) AS (family, raw_qualifier, raw_value, written_at)")
     decoded = with_computed(
         cells,
-        user_id=decode_utf8(F.col("row_key")),
-        qualifier=decode_utf8(F.col("raw_qualifier")),
-        value=decode_utf8(F.col("raw_value")),
+        user_id=decode_utf8("row_key"),
+        qualifier=decode_utf8("raw_qualifier"),
+        value=decode_utf8("raw_value"),
     )
     status = first_fault(
         null_field=_any_null(*cells.columns), bad_utf8=_any_null("user_id", "qualifier", "value")
     )
-    return decoded.withColumn("status", status)
+    return decoded.selectExpr("*", f"{status} AS status")
 
 
 def decoded_cells(rows: DataFrame) -> DataFrame:
     """The readable cells of a wide export, in the layout of the store."""
-    cells = accepted(check_wide_rows(rows))
-    return cells.select("user_id", "family", "qualifier", "value", "written_at")
+    return accepted(check_wide_rows(rows), "user_id", "family", "qualifier", "value", "written_at")
 
 
 def unreadable_cells(rows: DataFrame) -> DataFrame:
@@ -90,10 +92,10 @@ def unreadable_cells(rows: DataFrame) -> DataFrame:
     return rejected(checked, "row_key", "family", "raw_qualifier", "raw_value", "written_at")
 
 
-def _any_null(*names: str) -> Column:
-    return F.array_contains(F.array(*map(F.isnull, names)), True)
+def _any_null(*names: str) -> str:
+    return " OR ".join(f"{name} IS NULL" for name in names)
 
 
-def _with_status(parsed: DataFrame, catalogue: Catalogue, **faults: Column) -> DataFrame:
-    status = first_fault(**faults, unknown_item=F.isnull("item"), bad_value=F.isnull("rating"))
-    return catalogue.locate(parsed).select(*parsed.columns, status.alias("status"))
+def _with_status(parsed: DataFrame, catalogue: Catalogue, **faults: str) -> DataFrame:
+    status = first_fault(**faults, unknown_item="item IS NULL", bad_value="rating IS NULL")
+    return catalogue.locate(parsed).selectExpr("* EXCEPT (item)", f"{status} AS status")

@@ -1,26 +1,22 @@
 """Every check keeps all rows and gives each a ``status``: ``ok`` or why it cannot be used."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 OK = "ok"
 HEADER = "header"
 
 
-def first_fault(**faults: Column) -> Column:
-    """The name of the first condition that holds, or ``ok``."""
-    status = F.lit(OK)
-    for name, condition in reversed(faults.items()):
-        status = F.when(condition, name).otherwise(status)
-    return status
+def first_fault(**faults: str) -> str:
+    """An expression for the name of the first condition that holds, or ``ok``."""
+    cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in faults.items())
+    return f"CASE {cases} ELSE '{OK}' END"
 
 
-def accepted(checked: DataFrame) -> DataFrame:
-    """The usable rows."""
-    return checked.where(F.col("status") == OK).drop("status")
+def accepted(checked: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of the usable rows."""
+    return checked.where(f"status = '{OK}'").selectExpr(*columns)
 
 
 def rejected(checked: DataFrame, *raw_columns: str) -> DataFrame:
     """The broken rows as they came in, with the ``reason``. Header lines are not broken."""
-    broken = checked.where(~F.col("status").isin(OK, HEADER))
-    return broken.select(*raw_columns, F.col("status").alias("reason"))
+    return checked.where(f"status NOT IN ('{OK}', '{HEADER}')").selectExpr(*raw_columns, "status AS reason")

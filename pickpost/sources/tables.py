@@ -1,7 +1,7 @@
 """Declared schemas of the raw inputs, and batch and stream readers for them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pickpost.storage import files
 
@@ -18,28 +18,30 @@ LINES = "line_id bigint, line string"
 SEARCH_LINES = f"{LINES}, saved_at timestamp"
 POSTING_LINES = f"{LINES}, posted_at timestamp"
 
+# Text has no times: its searches count as saved long ago, its postings as published with the file.
+_TEXT_TIMES = {
+    LINES: [],
+    SEARCH_LINES: ["timestamp(NULL) AS saved_at"],
+    POSTING_LINES: ["_metadata.file_modification_time AS posted_at"],
+}
+
 # Input taken into one micro-batch, which bounds what a hot key can bring to a task.
 BYTES_PER_BATCH = 8 << 30
 
 
-def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
 def read_lines(spark: SparkSession, path: str, schema: str = LINES) -> DataFrame:
     """The lines of a UTF-8 text file or folder, or of a line table if the path ends in .parquet.
 
-    Text lines get ids that are unique within this read. Text has no times: its searches count
-    as saved long ago, and its postings as published when the file was last changed.
+    Text lines get ids that are unique within this read.
     """
     if path.rstrip("/").endswith(".parquet"):
         return read_table(spark, path, schema)
-    columns = [F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line")]
-    if schema == SEARCH_LINES:
-        columns.append(F.lit(None).cast("timestamp").alias("saved_at"))
-    if schema == POSTING_LINES:
-        columns.append(F.col("_metadata.file_modification_time").alias("posted_at"))
-    return spark.read.text(path).select(*columns)
+    text = spark.read.text(path)
+    return text.selectExpr("monotonically_increasing_id() AS line_id", "value AS line", *_TEXT_TIMES[schema])
 
 
 def stream_table(

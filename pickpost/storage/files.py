@@ -3,12 +3,16 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pickpost.concurrency import alongside
+
 
 def _open(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    """Hadoop's file system for a path, and the path in its terms. PySpark has no wrapper for them."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -36,33 +40,33 @@ def refuse_existing(spark: SparkSession, path: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder to a path that is still free."""
+    """Rename a folder to a path that is still free, in a folder that exists."""
     refuse_existing(spark, target)
-    system, location = _open(spark, target)
-    system.mkdirs(location.getParent())
-    if not system.rename(_open(spark, source)[1], location):
+    system, location = _open(spark, source)
+    if not system.rename(location, _open(spark, target)[1]):
         raise OSError(f"could not rename {source} to {target}")
 
 
 class WorkFolder:
-    """A new folder with a unique name. It is the only kind of path this library removes."""
+    """A folder under a new, unique name. It is the only kind of path this library removes."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self._spark = spark
         self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-        self._system, self._location = _open(spark, self.path)
-        self._system.mkdirs(self._location)
 
     def remove(self) -> None:
-        self._system.cancelDeleteOnExit(self._location)
-        self._system.delete(self._location, True)
+        system, location = _open(self._spark, self.path)
+        system.delete(location, True)
 
     def remove_on_exit(self) -> None:
-        self._system.deleteOnExit(self._location)
+        system, location = _open(self._spark, self.path)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
 
 
 @contextmanager
 def staging(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A hidden folder in ``parent`` for unfinished output, gone after the block."""
+    """A hidden, unused path in ``parent`` for unfinished output, gone after the block."""
     folder = WorkFolder(spark, parent, "_staging")
     try:
         yield folder.path
@@ -80,8 +84,8 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     refuse_existing(spark, path)
     system, location = _open(spark, path)
     with staging(spark, system.makeQualified(location).getParent().toString()) as folder:
-        yield f"{folder}/output"
-        move(spark, f"{folder}/output", path)
+        yield folder
+        move(spark, folder, path)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -90,9 +94,14 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def publish_tables(spark: SparkSession, path: str, **tables: DataFrame) -> dict[str, DataFrame]:
-    """Publish Parquet tables together as ``path/<name>``, and return them as stored."""
+def write_tables(spark: SparkSession, folder: str, **tables: DataFrame) -> None:
+    """Write new Parquet tables as ``folder/<name>``, all at the same time."""
+    first, *others = (partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items())
+    with alongside(spark, *others):
+        first()
+
+
+def publish_tables(spark: SparkSession, path: str, **tables: DataFrame) -> None:
+    """Publish Parquet tables together as ``path/<name>``."""
     with publishing(spark, path) as folder:
-        for name, rows in tables.items():
-            rows.write.parquet(f"{folder}/{name}")
-    return {name: spark.read.schema(rows.schema).parquet(f"{path}/{name}") for name, rows in tables.items()}
+        write_tables(spark, folder, **tables)

@@ -1,18 +1,19 @@
 """Keeping rejected input for inspection."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pickpost.storage.table import VERSION, VersionedTable
 
+_CONTENT = "to_json(struct(*), map('timestampFormat', 'yyyyMMddHHmmssSSSSSS', 'timeZone', 'UTC'))"
+
 
 def quarantine(rows: DataFrame, path: str, tag: str | None = None) -> None:
     """Add rows to a quarantine table. A row that is rejected again is still there once."""
-    content = F.to_json(F.struct(*rows.columns), {"timestampFormat": "yyyyMMddHHmmssSSSSSSX"})
-    keyed = rows.distinct().withColumn("fingerprint", F.sha2(content, 256))
+    keyed = rows.distinct().selectExpr("*", f"sha2({_CONTENT}, 256) AS fingerprint")
     VersionedTable(rows.sparkSession, path, keyed.schema, ["fingerprint"]).upsert(keyed, tag)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that were rejected so far, each with its ``reason``."""
     schema = spark.read.parquet(f"{path}/v*").drop(VERSION).schema
     return VersionedTable(spark, path, schema, ["fingerprint"]).read().drop("fingerprint")

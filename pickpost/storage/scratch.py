@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,11 +29,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path in the shared folder. It lasts until its scope or the application ends."""
-    folder = WorkFolder(spark, shared_folder(spark), "scratch")
-    folder.remove_on_exit()
+    folder = WorkFolder(spark, _session_folder(spark), name)
     if (scope := _scope.get()) is not None:
         scope.append(folder)
-    return f"{folder.path}/{name}"
+    return folder.path
 
 
 @contextmanager
@@ -54,3 +54,10 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@cache
+def _session_folder(spark: SparkSession) -> str:
+    folder = WorkFolder(spark, shared_folder(spark), "scratch")
+    folder.remove_on_exit()
+    return folder.path

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from pickpost.functions.frames import no_rows
 from pickpost.storage import files
 
 SNAPSHOT, APPEND, UPSERT = "snapshot", "append", "upsert"
@@ -35,7 +36,8 @@ class VersionedTable:
 
     A write costs as much as the rows it brings and appears all at once, so a stop leaves the
     earlier table readable. A write with a ``tag`` happens once, however often it is repeated.
-    Every write returns its rows as stored. Keys must not be null. Old versions are never removed.
+    Every write returns its rows as stored: columns beyond the schema are left out, and missing
+    ones are null. Keys must not be null. Old versions are never removed.
     """
 
     def __init__(
@@ -64,6 +66,10 @@ class VersionedTable:
         """The current rows, or those after the write numbered ``as_of``."""
         return self.read_with_versions(as_of).drop(VERSION)
 
+    def read_before(self, tag: str) -> DataFrame:
+        """The rows as they were before the write with this tag, whether or not it has happened."""
+        return self.read(next((v.number - 1 for v in self.versions() if v.tag == tag), None))
+
     def read_with_versions(self, as_of: int | None = None) -> DataFrame:
         """Like :meth:`read`, with the number of the write that brought each row in ``_version``."""
         live = _live([v for v in self.versions() if as_of is None or v.number <= as_of])
@@ -71,10 +77,15 @@ class VersionedTable:
         if not upserts:
             return self._scan(live)
         last = live.index(upserts[-1])
-        replaced = [F.col(f"old.{key}") == F.col(f"new.{key}") for key in self.keys]
-        replaced.append(F.col(f"old.{VERSION}") < F.col(f"new.{VERSION}"))
+        replaced = [f"old.{key} = new.{key}" for key in self.keys] + [f"old.{VERSION} < new.{VERSION}"]
         older, newer = self._scan(live[:last]).alias("old"), self._scan(upserts).alias("new")
-        return older.join(newer, replaced, "left_anti").unionByName(self._scan(live[last:]))
+        kept = older.join(newer, F.expr(" AND ".join(replaced)), "left_anti")
+        return kept.union(self._scan(live[last:]))
+
+    def written_after(self, number: int) -> DataFrame:
+        """The rows of all writes after the one with this number, even if replaced since."""
+        later = [version for version in self.versions() if version.number > number]
+        return self._scan(later).where(f"{VERSION} > {number}").drop(VERSION)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make these rows the whole table."""
@@ -83,7 +94,7 @@ class VersionedTable:
     def initialize(self, rows: DataFrame) -> None:
         """Give a table that was never written its first rows."""
         if not self.versions():
-            self.replace(rows)
+            self._publish(self._conform(rows, 1), Version(1, SNAPSHOT))
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add rows whose keys the table does not hold."""
@@ -93,23 +104,27 @@ class VersionedTable:
         """Add rows, in place of all stored rows that have one of their keys."""
         if not self.keys:
             raise ValueError(f"{self.path} has no keys to upsert by")
-        written = self._write(rows, UPSERT, tag)
-        if sum(version.kind == UPSERT for version in _live(self.versions())) >= self.compact_after:
-            self.compact()
-        return written
+        return self._write(rows, UPSERT, tag)
 
     def compact(self) -> None:
         """Write the current rows as a snapshot, so that reads need no earlier version."""
         self._publish(self.read_with_versions(), Version(self.latest() + 1, SNAPSHOT))
 
     def _write(self, rows: DataFrame, kind: str, tag: str | None) -> DataFrame:
-        version = next((v for v in self.versions() if tag and v.tag == tag), None)
+        earlier = self.versions()
+        version = next((v for v in earlier if tag and v.tag == tag), None)
         if version is None:
-            version = Version(self.latest() + 1, kind, tag)
-            number = F.lit(version.number).cast("bigint")
-            self._publish(rows.to(self.schema.toNullable()).withColumn(VERSION, number), version)
+            version = Version(earlier[-1].number + 1 if earlier else 1, kind, tag)
+            self._publish(self._conform(rows, version.number), version)
+            if sum(v.kind == UPSERT for v in _live([*earlier, version])) >= self.compact_after:
+                self.compact()
         return self._scan([version]).drop(VERSION)
 
+    def _conform(self, rows: DataFrame, number: int) -> DataFrame:
+        given = [field for field in self.schema if field.name in rows.columns]
+        typed = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in given]
+        return rows.selectExpr(*typed, f"{number}L AS {VERSION}")
+
     def _publish(self, rows: DataFrame, version: Version) -> None:
         with files.publishing(self.spark, f"{self.path}/{version.folder}") as folder:
             rows.write.parquet(folder)
@@ -117,9 +132,7 @@ class VersionedTable:
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         schema = StructType([*self.schema, StructField(VERSION, LongType())])
         folders = [f"{self.path}/{version.folder}" for version in versions]
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)
 
 
 def _live(versions: list[Version]) -> list[Version]:

@@ -2,11 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pickpost.functions.columns import micros, time_slot
+from pickpost.functions.expressions import micros, time_slot
+from pickpost.functions.frames import aggregate, union_all
 from pickpost.operators.joins import lookup
 from pickpost.operators.ranking import top_n
 from pickpost.sources.catalogue import Catalogue
@@ -35,20 +36,20 @@ def follow_trends(
 ) -> StreamingQuery:
     """Count timely positive ratings per item in sliding one-day windows of their writing time."""
     writes = valid_puts(pace.follow(spark, puts, PUTS), Catalogue.read(spark, master))
-    delay = F.unix_micros("arrived_at") - F.unix_micros("written_at")
-    counted = writes.where((F.col("rating") > 0) & (delay <= micros(MAX_DELAY)))
+    timely = f"unix_micros(arrived_at) - unix_micros(written_at) <= {micros(MAX_DELAY)}"
     windows = (
-        counted.dropDuplicates(["put_id"])
+        writes.where(f"rating > 0 AND {timely}")
+        .dropDuplicates(["put_id"])
         .groupBy(F.window("written_at", WINDOW, SLIDE), "item_id")
         .agg(F.count("*").alias("puts"), F.avg("rating").alias("mean_rating"))
-        .withColumn("window_start", F.col("window.start"))
+        .selectExpr("window.start AS window_start", "item_id", "puts", "mean_rating")
     )
-    return for_each_batch(windows, folder, pace, window_counts(spark, folder).upsert, mode="update")
+    return for_each_batch(windows, folder, pace, window_counts(spark, folder).upsert, "update", store=False)
 
 
 def trending_items(counts: DataFrame, count: int = 10) -> DataFrame:
     """The most rated items of each window of :func:`window_counts`."""
-    ranked = top_n(counts, ["window_start"], [F.desc("puts"), "item_id"], count)
+    ranked = top_n(counts, ["window_start"], ["puts DESC", "item_id"], count)
     return ranked.select("window_start", "rank", "item_id", "puts", "mean_rating")
 
 
@@ -61,7 +62,7 @@ def session_table(spark: SparkSession, folder: str) -> VersionedTable:
 def read_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The sessions so far, each with its number of ``distinct_items``."""
     sessions = session_table(spark, folder).read()
-    return sessions.withColumn("distinct_items", F.size("items").cast("bigint")).drop("items")
+    return sessions.selectExpr("* EXCEPT (items)", "bigint(size(items)) AS distinct_items")
 
 
 def follow_sessions(
@@ -77,14 +78,16 @@ def follow_sessions(
     catalogue.require_bounded()
 
     def extend(batch: DataFrame, tag: str) -> None:
-        slots = batch.groupBy("user_id", time_slot("written_at", SESSION_GAP).alias("slot")).agg(
-            F.min("written_at").alias("first_at"),
-            F.max("written_at").alias("last_at"),
-            F.count("*").alias("puts"),
-            F.collect_set("item_id").alias("items"),
+        slots = aggregate(
+            batch.selectExpr("*", f"{time_slot('written_at', SESSION_GAP)} AS slot"),
+            ["user_id", "slot"],
+            "min(written_at) AS first_at",
+            "max(written_at) AS last_at",
+            "count(*) AS puts",
+            "collect_set(item_id) AS items",
         )
         earlier = lookup(table.read(), batch.select("user_id").distinct(), ["user_id"], "left_semi")
-        table.upsert(merge_sessions(slots.drop("slot").unionByName(earlier)), tag)
+        table.upsert(merge_sessions(union_all(slots, earlier)), tag)
 
     writes = valid_puts(pace.follow(spark, puts, PUTS), catalogue).dropDuplicates(["put_id"])
     return for_each_batch(writes.select("user_id", "item_id", "written_at"), folder, pace, extend)
@@ -92,15 +95,16 @@ def follow_sessions(
 
 def merge_sessions(parts: DataFrame) -> DataFrame:
     """Join a user's partial sessions wherever they overlap or are no more than the gap apart."""
-    in_order = Window.partitionBy("user_id").orderBy("first_at", "last_at")
-    latest_end = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    pause = F.unix_micros("first_at") - F.unix_micros(latest_end)
-    opened = parts.withColumn("opens", pause > micros(SESSION_GAP))
-    sessions = opened.withColumn("session", F.count_if("opens").over(in_order))
-    merged = sessions.groupBy("user_id", "session").agg(
-        F.min("first_at").alias("first_at"),
-        F.max("last_at").alias("last_at"),
-        F.sum("puts").alias("puts"),
-        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
+    in_order = "PARTITION BY user_id ORDER BY first_at, last_at"
+    latest_end = f"max(last_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    pause = f"unix_micros(first_at) - unix_micros({latest_end})"
+    opened = parts.selectExpr("*", f"{pause} > {micros(SESSION_GAP)} AS opens")
+    merged = aggregate(
+        opened.selectExpr("*", f"count_if(opens) OVER ({in_order}) AS session"),
+        ["user_id", "session"],
+        "min(first_at) AS first_at",
+        "max(last_at) AS last_at",
+        "sum(puts) AS puts",
+        "array_distinct(flatten(collect_list(items))) AS items",
     )
     return merged.drop("session")

@@ -3,22 +3,16 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pickpost.functions.columns import micros, time_slot, utc_day
-from pickpost.operators.joins import balanced_join, lookup, union_all
-from pickpost.operators.mail.digests import best_jobs
-from pickpost.operators.mail.matching import (
-    PATTERN,
-    fit,
-    prefix_searches,
-    standing_patterns,
-    with_fitting_patterns,
-)
-from pickpost.sources import mail
-from pickpost.sources.mail import JOB, MEMBER, PLACE, MailFiles
-from pickpost.sources.tables import POSTING_LINES, SEARCH_LINES, read_table
+from pickpost.concurrency import alongside
+from pickpost.functions.expressions import micros, time_slot, utc_day
+from pickpost.functions.frames import aggregate, union_all
+from pickpost.operators.joins import balanced_join, lookup
+from pickpost.operators.mail.digests import count_and_best_jobs
+from pickpost.operators.mail.matching import fit, standing_patterns, with_fitting_patterns, with_pattern
+from pickpost.sources.mail import JOB, MEMBER, PLACE, POSTINGS, SEARCHES, MailFiles
+from pickpost.sources.tables import read_table
 from pickpost.storage.scratch import materialize
 from pickpost.storage.table import VersionedTable
 from pickpost.streaming.runner import Pace, for_each_batch
@@ -39,13 +33,12 @@ def follow_job_alerts(
 
     A second query appends short lines to ``quarantine``. Searches are read once, at the start.
     """
-    checked = mail.check_postings(pace.follow(spark, postings, POSTING_LINES))
+    lines = pace.follow(spark, postings, POSTINGS.schema)
     patterns = _standing(MailFiles(spark, recipients, searches, postings))
-    matches = fit(patterns, mail.valid_lines(checked), [JOB]).select(MEMBER, JOB)
-    outputs = {"alerts": matches.dropDuplicates(), "quarantine": mail.broken_lines(checked)}
+    alerts = fit(patterns, POSTINGS.valid(lines), [JOB]).select(MEMBER, JOB).dropDuplicates()
     return tuple(
         pace.writer(rows, f"{folder}/progress/{name}").start(f"{folder}/{name}", format="parquet")
-        for name, rows in outputs.items()
+        for name, rows in {"alerts": alerts, "quarantine": POSTINGS.broken(lines)}.items()
     )
 
 
@@ -68,26 +61,23 @@ def follow_daily_top_jobs(
     patterns, lists = _standing(MailFiles(spark, recipients, searches, postings)), daily_lists(spark, folder)
     schema = f"{MEMBER} bigint, mail_date date, {JOB} string, kyubo_sort string"
     hits = VersionedTable(spark, f"{folder}/hits", schema)
-    best_key = F.max("kyubo_sort").alias("kyubo_sort")
+    offer, best_key = ["mail_date", JOB, "kyubo_sort"], "max(kyubo_sort) AS kyubo_sort"
 
     def update(batch: DataFrame, tag: str) -> None:
-        offers = batch.groupBy(*PLACE, "mail_date", JOB).agg(best_key)
-        new = hits.append(fit(patterns, offers, ["mail_date", JOB, "kyubo_sort"]), tag)
-        days = [row.mail_date for row in batch.select("mail_date").distinct().collect()]
-        recent = hits.read().where(F.col("mail_date").isin(days))
-        touched = lookup(recent, new.select(*lists.keys).distinct(), lists.keys, "left_semi")
-        jobs = materialize(touched.groupBy(*lists.keys, JOB).agg(best_key))
-        lists.upsert(best_jobs(jobs, lists.keys, list_length, F.col(JOB)), tag)
+        new = hits.append(fit(patterns, aggregate(batch, [JOB, "mail_date", *PLACE], best_key), offer), tag)
+        earlier = _within_span(hits.read_before(tag), batch, "mail_date")
+        touched = lookup(earlier, new.select(*lists.keys).distinct(), lists.keys, "left_semi")
+        jobs = aggregate(union_all(new, touched), [*lists.keys, JOB], best_key)
+        lists.upsert(count_and_best_jobs(jobs, lists.keys, list_length), tag)
 
-    dated = _posting_stream(spark, postings, pace).withColumn("mail_date", utc_day("posted_at"))
-    return for_each_batch(dated.select(*PLACE, "mail_date", JOB, "kyubo_sort"), folder, pace, update)
+    dated = _dated_postings(spark, postings, pace).selectExpr("*", f"{utc_day('posted_at')} AS mail_date")
+    return for_each_batch(dated.select(*PLACE, *offer), folder, pace, update)
 
 
 def fresh_matches(spark: SparkSession, folder: str) -> VersionedTable:
     """What :func:`follow_new_searches` appends to."""
     schema = (
-        f"search_line_id bigint, posting_line_id bigint, {MEMBER} bigint, knsk_mgr_no string,"
-        f" {JOB} string"
+        f"search_line_id bigint, posting_line_id bigint, {MEMBER} bigint, knsk_mgr_no string, {JOB} string"
     )
     return VersionedTable(spark, f"{folder}/matches", schema)
 
@@ -101,22 +91,19 @@ def follow_new_searches(
     table, of which a batch reads only its own time span. Spark's stream-stream join would hold
     all lines of a popular pattern in one state partition, where they cannot be split.
     """
-    saved = mail.valid_lines(mail.check_searches(pace.follow(spark, searches, SEARCH_LINES)))
+    saved = SEARCHES.valid(pace.follow(spark, searches, SEARCHES.schema)).where("saved_at IS NOT NULL")
+    posted = _dated_postings(spark, postings, pace)
     arrivals = union_all(
-        saved.select("line_id", F.col("saved_at").alias("at"), *PLACE, MEMBER, "knsk_mgr_no"),
-        _posting_stream(spark, postings, pace).select("line_id", F.col("posted_at").alias("at"), *PLACE, JOB),
-    ).where(F.col("at").isNotNull())
-    seen = VersionedTable(spark, f"{folder}/lines", arrivals.withColumn("batch", F.lit("")).schema)
+        saved.selectExpr("line_id", "unix_micros(saved_at) AS moment", *PLACE, MEMBER, "knsk_mgr_no"),
+        posted.selectExpr("line_id", "unix_micros(posted_at) AS moment", *PLACE, JOB),
+    )
+    seen, matches = VersionedTable(spark, f"{folder}/lines", arrivals.schema), fresh_matches(spark, folder)
 
     def match(batch: DataFrame, tag: str) -> None:
-        first, last = batch.agg(F.unix_micros(F.min("at")), F.unix_micros(F.max("at"))).first()
-        if first is None:
-            return
-        span = [F.timestamp_micros(F.lit(at)) for at in (first - micros(FRESH_FOR), last + micros(FRESH_FOR))]
-        earlier = seen.read().where((F.col("batch") != tag) & F.col("at").between(*span))
-        pairs = union_all(_fresh_pairs(batch, union_all(batch, earlier)), _fresh_pairs(earlier, batch))
-        fresh_matches(spark, folder).append(pairs, tag)
-        seen.append(batch.withColumn("batch", F.lit(tag)).sortWithinPartitions("at"), tag)
+        earlier = _within_span(seen.read_before(tag), batch, "moment", micros(FRESH_FOR))
+        with alongside(spark, lambda: seen.append(batch.sortWithinPartitions("moment"), tag)):
+            with_new_searches = _fresh_pairs(batch, batch.union(earlier))
+            matches.append(with_new_searches.union(_fresh_pairs(earlier, batch)), tag)
 
     return for_each_batch(arrivals, folder, pace, match)
 
@@ -127,30 +114,34 @@ def _fresh_pairs(with_searches: DataFrame, with_postings: DataFrame) -> DataFram
     Time is part of the join key: a search's period touches two slots of the period's length.
     """
     reach = micros(FRESH_FOR)
-    first_slot = time_slot(F.timestamp_micros(F.unix_micros("at") - reach), 2 * FRESH_FOR)
-    searches = prefix_searches(with_searches.where(F.col(MEMBER).isNotNull())).select(
-        *PATTERN,
-        F.explode(F.array(first_slot, first_slot + 1)).alias("slot"),
-        F.unix_micros("at").alias("saved"),
-        F.col("line_id").alias("search_line_id"),
+    first_slot = time_slot(f"timestamp_micros(moment - {reach})", 2 * FRESH_FOR)
+    searches = with_pattern(
+        with_searches.where(f"{MEMBER} IS NOT NULL"),
+        f"explode(array({first_slot}, {first_slot} + 1)) AS slot",
+        "moment AS saved",
+        "line_id AS search_line_id",
         MEMBER,
-        F.col("ms_knsk_mgr_no").alias("knsk_mgr_no"),
+        "knsk_mgr_no",
     )
-    postings = with_fitting_patterns(with_postings.where(F.col(JOB).isNotNull())).select(
-        *PATTERN,
-        time_slot("at", 2 * FRESH_FOR).alias("slot"),
-        F.unix_micros("at").alias("posted"),
-        F.col("line_id").alias("posting_line_id"),
+    postings = with_fitting_patterns(
+        with_postings.where(f"{JOB} IS NOT NULL"),
+        f"{time_slot('timestamp_micros(moment)', 2 * FRESH_FOR)} AS slot",
+        "moment AS posted",
+        "line_id AS posting_line_id",
         JOB,
     )
-    pairs = balanced_join(searches, postings.hint("merge"), [*PATTERN, "slot"])
-    return pairs.where(F.abs(F.col("posted") - F.col("saved")) <= reach)
+    return balanced_join(searches, postings, ["pattern", "slot"]).where(f"abs(posted - saved) <= {reach}")
+
+
+def _within_span(stored: DataFrame, batch: DataFrame, column: str, margin: int = 0) -> DataFrame:
+    """The stored rows within the batch's range of a column, as a filter that reaches the scan."""
+    low, high = batch.selectExpr(f"min({column}) - {margin}", f"max({column}) + {margin}").first()
+    return stored.where(stored[column].between(low, high))
 
 
 def _standing(inputs: MailFiles) -> DataFrame:
-    return materialize(standing_patterns(inputs.recipients(), inputs.searches()).drop("saved_at"))
+    return materialize(standing_patterns(inputs.recipients(), inputs.searches()).select(MEMBER, "pattern"))
 
 
-def _posting_stream(spark: SparkSession, postings: str, pace: Pace) -> DataFrame:
-    lines = mail.valid_lines(mail.check_postings(pace.follow(spark, postings, POSTING_LINES)))
-    return lines.where(F.col("posted_at").isNotNull())
+def _dated_postings(spark: SparkSession, postings: str, pace: Pace) -> DataFrame:
+    return POSTINGS.valid(pace.follow(spark, postings, POSTINGS.schema)).where("posted_at IS NOT NULL")

@@ -1,17 +1,17 @@
 """Keeping ratings, item totals and recommendation lists current from the write log."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pickpost.operators.joins import lookup, union_all
-from pickpost.operators.matrix.moments import merge_counts, summarize_counts
+from pickpost.concurrency import alongside
+from pickpost.functions.frames import aggregate, union_all
+from pickpost.operators.joins import lookup
 from pickpost.operators.matrix.ratings import RatingMatrix
-from pickpost.operators.recommend.scoring import LIST_LENGTH, recommend
-from pickpost.plans.loading import merge_puts
+from pickpost.operators.recommend.lists import LIST_LENGTH, recommend
+from pickpost.plans.loading import merge_puts, start_rating_table
 from pickpost.plans.recommender import load_model
 from pickpost.sources.catalogue import Catalogue
-from pickpost.sources.ratings import valid_puts, valid_ratings
+from pickpost.sources.ratings import valid_puts
 from pickpost.sources.tables import PUTS
 from pickpost.storage import layouts
 from pickpost.storage.table import VersionedTable
@@ -42,27 +42,20 @@ def follow_item_totals(
     """Publish every item's rating totals after each batch, starting from the ratings in ``cells``.
 
     The state is how often each item has each rating. A changed rating moves one count, so the
-    totals are never recomputed from all ratings and a replaced value leaves no trace.
+    totals are never recomputed from all ratings, and a replaced value leaves no rounding error.
     """
     catalogue, totals = Catalogue.read(spark, master), item_totals(spark, folder)
-    counts = VersionedTable(spark, f"{folder}/counts", "item_id string, rating double, count bigint")
-
-    def tally(rows: DataFrame, rating: str, sign: int) -> DataFrame:
-        signed = rows.select("item_id", F.col(rating).alias("rating"), F.lit(sign).alias("count"))
-        return signed.where(F.col("rating") != 0)
-
-    def summed(current: DataFrame) -> DataFrame:
-        per_item = union_all(current, catalogue.items).groupBy("item_id")
-        return per_item.agg(*summarize_counts("rating", "count")).fillna(0)
+    counts = VersionedTable(spark, f"{folder}/counts", "item_id string, rating double, raters bigint")
 
     def update(batch: DataFrame, tag: str) -> None:
         changes = merge_puts(batch, catalogue, folder, tag)
-        moved = merge_counts(counts.read(), tally(changes, "rating", 1), tally(changes, "replaced", -1))
-        totals.replace(summed(counts.replace(moved, tag)), tag)
+        moves = changes.selectExpr("item_id", "stack(2, rating, 1, replaced, -1) AS (rating, raters)")
+        current = counts.replace(_tally(union_all(counts.read(), moves)), tag)
+        totals.replace(_totals(current, catalogue), tag)
 
-    ratings = _start_ratings(spark, cells, catalogue, folder)
-    counts.initialize(merge_counts(tally(ratings.read(), "rating", 1)))
-    totals.initialize(summed(counts.read()))
+    start_rating_table(spark, cells, catalogue, folder)
+    counts.initialize(_tally(layouts.rating_table(spark, folder).read().selectExpr("*", "1 AS raters")))
+    totals.initialize(_totals(counts.read(), catalogue))
     return for_each_batch(pace.follow(spark, puts, PUTS), folder, pace, update)
 
 
@@ -77,19 +70,30 @@ def follow_lists(
 ) -> StreamingQuery:
     """Replace the stored list of every user who writes a rating, using a saved model."""
     catalogue, correlations = load_model(spark, f"{model}/items", f"{model}/correlation")
-    ratings = _start_ratings(spark, cells, catalogue, folder)
-    correlations.prepare()
+    ratings, lists = layouts.rating_table(spark, folder), layouts.list_table(spark, folder)
+    with alongside(spark, correlations.prepare):
+        start_rating_table(spark, cells, catalogue, folder)
 
     def rescore(batch: DataFrame, tag: str) -> None:
         merge_puts(batch, catalogue, folder, tag)
         writers = valid_puts(batch, catalogue).select("user_id").distinct()
         matrix = RatingMatrix.of(lookup(ratings.read(), writers, ["user_id"], "left_semi"), catalogue)
-        layouts.list_table(spark, folder).upsert(recommend(correlations, matrix, list_length), tag)
+        lists.upsert(recommend(correlations, matrix, list_length), tag)
 
     return for_each_batch(pace.follow(spark, puts, PUTS), folder, pace, rescore)
 
 
-def _start_ratings(spark: SparkSession, cells: str, catalogue: Catalogue, folder: str) -> VersionedTable:
-    table = layouts.rating_table(spark, folder)
-    table.initialize(valid_ratings(layouts.read_cells(spark, cells), catalogue))
-    return table
+def _tally(counts: DataFrame) -> DataFrame:
+    """Add up signed numbers of ``raters`` per item and non-zero rating, and drop what cancels."""
+    merged = aggregate(counts.where("rating != 0"), ["item_id", "rating"], "sum(raters) AS raters")
+    return merged.where("raters != 0")
+
+
+def _totals(counts: DataFrame, catalogue: Catalogue) -> DataFrame:
+    return aggregate(
+        counts.union(catalogue.items.selectExpr("item_id", "0D", "0L")),
+        ["item_id"],
+        "sum(raters) AS raters",
+        "sum(raters * rating) AS total",
+        "sum(raters * rating * rating) AS total_sq",
+    )

@@ -27,7 +27,7 @@ SCHEMAS = {
     "posting_lines": {"line_id": LONG, "line": TEXT, "posted_at": TIME},
     "orders": {"o_orderkey": LONG, "o_custkey": LONG},
     "lineitem": {"l_orderkey": LONG, "l_partkey": LONG, "l_quantity": pa.float64()},
-    "part": {"p_partkey": LONG},
+    "part": {"p_partkey": LONG, "p_brand": TEXT},
 }
 
 MAY = datetime(2024, 5, 1, tzinfo=timezone.utc)
@@ -164,5 +164,5 @@ def _odd_purchases(chance: random.Random) -> dict[str, list[tuple]]:
     return {
         "orders": [*orders, (500, 77)],
         "lineitem": [*bought, *bought[:15]],
-        "part": [(part,) for part in range(-2, 150)],
+        "part": [*((part, [None, "", *ITEMS][part % 15]) for part in range(-2, 149)), (149, "unsold")],
     }
