@@ -1,17 +1,21 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from pickpost import limits
 from pickpost.session import build_session
 from pickpost.storage import files
+from tests.support import TINY_LIMITS, Stopped, configured
 from tests.tables import odd_rows, write_tables
 
-pytest.register_assert_rewrite("tests.support")
-
-
-class Stopped(Exception):
-    """Stands for a job that is ended from outside."""
+# Thousands of tiny jobs run faster without the optimising compiler, and with generated code kept.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
 
 @pytest.fixture(scope="session")
@@ -19,14 +23,14 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Far from UTC and with summer time, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("pickpost tests", settings)
+    session = build_session("pickpost tests", settings | QUICK_START)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -50,34 +54,13 @@ def odd_tables(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def apply(settings: dict) -> None:
-        for setting, value in settings.items():
-            key = getattr(setting, "key", setting)
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, str(value))
-
-    yield apply
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(configured(spark, settings))
 
 
 @pytest.fixture
 def tiny_limits(configure):
-    """Make small tables count as large: hot keys are split, and models cut into panels."""
-    configure(
-        {
-            limits.SMALL_INPUT_BYTES: 0,
-            limits.ROWS_PER_TASK: 10,
-            limits.PANEL_CELLS: 100,
-            limits.HUB_RATINGS: 20,
-            limits.SHORTLIST_ITEMS: 10,
-        }
-    )
+    configure(TINY_LIMITS)
 
 
 @pytest.fixture(params=["default limits", "tiny limits"])

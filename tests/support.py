@@ -1,13 +1,47 @@
-"""Running SQL over a folder of tables, and comparing results."""
+"""Changing settings, running SQL over a folder of tables, and comparing results."""
 
 import contextlib
 import io
+from collections.abc import Iterator
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from pickpost import limits
+
+# Make small tables count as large: hot keys are split, digests streamed, models cut into panels.
+TINY_LIMITS = {
+    limits.SMALL_INPUT_BYTES: 0,
+    limits.ROWS_PER_TASK: 10,
+    limits.DIGEST_BYTES: 40_000,
+    limits.PANEL_CELLS: 100,
+    limits.HUB_RATINGS: 20,
+    limits.SHORTLIST_ITEMS: 10,
+}
+
+
+class Stopped(Exception):
+    """Stands for a job that is ended from outside."""
+
+
+@contextlib.contextmanager
+def configured(spark: SparkSession, settings: dict) -> Iterator[None]:
+    """Change session settings, named by their key or their limit, for the length of the block."""
+    wanted = {getattr(setting, "key", setting): str(value) for setting, value in settings.items()}
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:

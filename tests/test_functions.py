@@ -1,16 +1,19 @@
 from datetime import date, datetime, timezone
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from pickpost.functions.blocks import score_keys, top_columns
-from pickpost.functions.columns import score_key, utc_day
-from pickpost.functions.text import decode_utf8, split_fields, to_integer, to_number
+from pickpost.functions.blocks import score_keys, top_columns, top_votes
+from pickpost.functions.expressions import score_key, utc_day
+from pickpost.functions.frames import constant_array
+from pickpost.functions.text import decode_utf8, is_integer, split_fields, to_number
+from tests.support import plan_of
 
 
 def check(spark, function, cases: dict, kind: str = "string"):
     frame = spark.createDataFrame([(given,) for given in cases], f"given {kind}")
-    found = [row[0] for row in frame.select(function(F.col("given"))).collect()]
+    found = [row[0] for row in frame.selectExpr(function("given")).collect()]
     assert dict(zip(cases, map(repr, found))) == {given: repr(wanted) for given, wanted in cases.items()}
 
 
@@ -22,7 +25,8 @@ def test_numbers_are_plain_finite_decimals(spark):
 
 def test_integers_have_at_most_eighteen_digits_and_no_spaces(spark):
     good = {"02": 2, "+7": 7, "-0": 0, "9" * 18: 10**18 - 1}
-    check(spark, to_integer, good | dict.fromkeys([None, "", " 2", "2\n", "2.0", "x2", "0" * 19, "２"]))
+    bad = [None, "", " 2", "2\n", "2.0", "x2", "0" * 19, "２"]
+    check(spark, lambda text: f"if({is_integer(text)}, bigint({text}), NULL)", good | dict.fromkeys(bad))
 
 
 def test_fields_ignore_quotes_and_lose_only_trailing_empties(spark):
@@ -50,7 +54,23 @@ def test_both_forms_of_the_score_key_take_halves_away_from_zero(spark):
     assert score_keys(np.array(list(cases))).tolist() == list(cases.values())
 
 
-def test_top_columns_equal_a_stable_sort():
-    keys = np.random.default_rng(1).choice([-np.inf, -1.0, 0.0, -0.0, 2.0, 3.0], (200, 17))
+def test_a_constant_array_is_exact_and_parsed_once(spark):
+    texts, numbers = ["it's", '"\\', "${env:HOME}", "\n\x00", "😀", "null"], [0.1, 1 / 3, 5e-324, np.inf]
+    arrays = constant_array(texts, "string"), constant_array(numbers, "double")
+    frame = spark.range(1).select(*arrays).toDF("texts", "numbers")
+    assert tuple(frame.first()) == (texts, numbers)
+    assert "from_json" not in plan_of(frame) and "Json" not in plan_of(frame)
+
+
+def test_votes_are_summed_and_a_veto_removes_an_item():
+    votes = [(0, 7, 1.0), (0, 9, -2.0), (0, 7, 1.0), (0, 4, 2.0), (0, 3, 9.0), (0, 3, -np.inf), (2, 9, 0.0)]
+    lists = top_votes(3, *map(np.array, zip(*votes)), count=3)
+    assert lists["items"].to_pylist() == [[4, 7, 9], [], [9]]
+    assert lists["scores"].to_pylist() == [[2.0, 2.0, -2.0], [], [0.0]]
+
+
+@pytest.mark.parametrize("magnitude", [1, 1e15, 1e300])
+def test_top_columns_equal_a_stable_sort(magnitude):
+    keys = np.random.default_rng(1).choice([-np.inf, -1.0, 0.0, -0.0, 2.0, 3.0], (200, 17)) * magnitude
     for count in (1, 5, 17, 30):
         assert (top_columns(keys, count) == np.argsort(-keys, axis=1, kind="stable")[:, :count]).all()

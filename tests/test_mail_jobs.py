@@ -5,12 +5,12 @@ from pathlib import Path
 
 import pytest
 
+from pickpost import limits
 from pickpost.operators.mail import digests
 from pickpost.plans import mailer
 from pickpost.queries import mail_sql
 from pickpost.queries.inputs import Inputs
-from tests.conftest import Stopped
-from tests.support import assert_matches_sql, rows_of, run_sql
+from tests.support import Stopped, assert_matches_sql, rows_of, run_sql
 from tests.tables import JULY, write_tables
 
 RECIPIENTS = [
@@ -86,7 +86,8 @@ def test_a_rerun_queues_only_mails_that_are_new(spark, tmp_path):
     assert second == [*first, (2, "new@x.test", 1, "J4 shop")]
 
 
-def test_a_stopped_backfill_finishes_the_missing_days(spark, odd_tables, tmp_path, stop_before):
+def test_a_stopped_backfill_finishes_the_missing_days(spark, odd_tables, tmp_path, stop_before, configure):
+    configure({limits.SMALL_INPUT_BYTES: 0, limits.DIGEST_BYTES: 2_000})
     inputs = Inputs(spark, odd_tables).mail_paths
     stop_before("days/mail_date=2024-07-03")
     with pytest.raises(Stopped):

@@ -8,15 +8,14 @@ import pytest
 from pyspark.ml.stat import Correlation
 
 from pickpost import limits
-from pickpost.operators.recommend.cells import parse_score_cells
 from pickpost.operators.recommend.vectors import with_ml_vector
+from pickpost.operators.store.scores import parse_score_cells
 from pickpost.plans import loading, recommender, refresh
 from pickpost.queries import items, items_sql, recommendations, store
 from pickpost.queries.inputs import Inputs
 from pickpost.storage.layouts import cell_store
 from pickpost.storage.quarantine import read_quarantine
-from tests.conftest import Stopped
-from tests.support import assert_matches_sql, plan_of, rows_of
+from tests.support import Stopped, assert_matches_sql, plan_of, rows_of
 from tests.tables import JULY, MAY, cells, lines, odd_rows, write_table, write_tables
 
 RATINGS = {
@@ -135,7 +134,8 @@ def test_constant_items_and_large_offsets(spark, tmp_path, any_limits):
     folder = write_tables(tmp_path, item_master=lines("a", "b", "c", "same"), rating_cells=cells(ratings))
     expected = np.eye(4)
     expected[:3, :3] = np.corrcoef(stars.T)
-    np.testing.assert_allclose(as_matrix(items.item_correlation(spark, folder)), expected, atol=1e-12)
+    for query in (items.item_correlation, items.refresh_correlation):
+        np.testing.assert_allclose(as_matrix(query(spark, folder)), expected, atol=1e-12)
     among_raters = {row[:2]: row[3] for row in rows_of(items.corater_correlation(spark, folder))}
     assert among_raters["a", "b"] == round(expected[0, 1], 9) and among_raters["c", "same"] is None
     assert ("same", 1, 7, 0, "constant") in rows_of(store.catalogue_audit(spark, folder))

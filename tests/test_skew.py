@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pickpost import limits
 from pickpost.operators.components import connected_components
-from pickpost.operators.joins import balanced_join, lookup
+from pickpost.operators.joins import balanced_join, hot_key_filter, lookup
 from pickpost.operators.ranking import numbered, running_total, top_n
 from tests.support import plan_of, rows_of
 
@@ -63,14 +63,14 @@ def test_running_totals_of_hot_groups_equal_a_plain_window(spark, large):
     rows = skewed(spark, 3_000).unionByName(spark.range(900).selectExpr("NULL AS key", "id"))
     order, weight = [F.desc(F.col("id") % 7), "id"], F.col("id") % 5
     expected = rows.withColumn("total", F.sum(weight).over(Window.partitionBy("key").orderBy(*order)))
-    found = running_total(rows, ["key"], order, weight, "total")
+    found = running_total(rows, ["key"], ["id % 7 DESC", "id"], "id % 5", "total", hot_key_filter(rows, ["key"]))
     assert rows_of(found) == rows_of(expected)
     assert largest_share(found.where("key = 0 AND total >= 0")) < 0.6
 
 
 def test_numbering_runs_across_partitions(spark, large):
-    rows = numbered(spark.range(1_000), [F.desc("id")], "place")
-    assert rows_of(rows) == [(number, 999 - number) for number in range(1_000)]
+    rows, count = numbered(spark.range(1_000), ["id DESC"], "place")
+    assert count == 1_000 and rows_of(rows) == [(number, 999 - number) for number in range(1_000)]
 
 
 def test_top_rows_are_cut_before_the_shuffle(spark):

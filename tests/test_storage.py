@@ -7,8 +7,7 @@ from pickpost.storage.files import publishing
 from pickpost.storage.quarantine import quarantine, read_quarantine
 from pickpost.storage.scratch import materialize, scratch_scope, shared_folder
 from pickpost.storage.table import VersionedTable
-from tests.conftest import Stopped
-from tests.support import rows_of
+from tests.support import Stopped, rows_of
 
 SCHEMA = "key string, value int"
 
@@ -76,10 +75,10 @@ def test_rejecting_a_row_again_keeps_one_copy(spark, tmp_path, frame):
 def test_a_scope_releases_only_its_own_scratch_tables(spark, frame):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     outer = materialize(frame(("a", 1)))
-    before = set(shared.iterdir())
+    before = set(shared.glob("*/*"))
     with scratch_scope():
         assert str(shared) in materialize(outer).inputFiles()[0]
-    assert set(shared.iterdir()) == before
+    assert set(shared.glob("*/*")) == before
     assert rows_of(outer) == [("a", 1)]
 
 
