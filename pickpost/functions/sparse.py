@@ -1,0 +1,86 @@
+"""Products of sparse matrices in numpy, used inside tasks."""
+
+from typing import NamedTuple
+
+import numpy as np
+
+
+class Cells(NamedTuple):
+    """Entries of a sparse matrix. An entry's code holds its row, and its column in the lowest ``bits``."""
+
+    codes: np.ndarray
+    values: np.ndarray
+    bits: int
+
+    @property
+    def rows(self) -> np.ndarray:
+        return self.codes >> self.bits
+
+    @property
+    def columns(self) -> np.ndarray:
+        return self.codes & ((1 << self.bits) - 1)
+
+    def take(self, which: np.ndarray | slice) -> "Cells":
+        return Cells(self.codes[which], self.values[which], self.bits)
+
+    def plus(self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> "Cells":
+        """The sum of a summed matrix and further entries."""
+        if not len(rows):
+            return self
+        codes = np.concatenate([self.codes, rows << self.bits | columns])
+        return Cells(codes, np.concatenate([self.values, values]), self.bits).summed()
+
+    def summed(self) -> "Cells":
+        """One entry per cell, in order of row and column. A sum of 0 keeps its entry."""
+        count, span = len(self.codes), int(self.codes.max(initial=0)) + 1
+        if span < 4 * count:
+            touched = np.zeros(span, bool)
+            touched[self.codes] = True
+            codes = touched.nonzero()[0]
+            return Cells(codes, np.bincount(self.codes, self.values)[codes], self.bits)
+        codes, order = sorted_with_order(self.codes, span)
+        starts = np.ones(count, bool)
+        np.not_equal(codes[1:], codes[:-1], out=starts[1:])
+        return Cells(codes[starts], np.bincount(starts.cumsum(), self.values[order])[1:], self.bits)
+
+
+class SparseRows:
+    """A sparse matrix whose rows can be added up at the cost of their entries alone.
+
+    Rows are cut into chunks of equal width, which numpy copies far faster than single entries.
+    A row's last chunk is padded with zeros in a column that the row has anyway.
+    """
+
+    def __init__(self, lengths: np.ndarray, columns: np.ndarray, values: np.ndarray, width: int):
+        chunk = int(np.clip(len(columns) // (4 * len(lengths) + 1), 1, 16))
+        self._bits = width.bit_length()
+        self._chunks = -(-lengths.astype(np.int64) // chunk)
+        self._ends = np.cumsum(self._chunks)
+        padded = np.repeat(np.cumsum(lengths), self._chunks * chunk - lengths)
+        self._columns = np.insert(columns, padded, columns[padded - 1]).reshape(-1, chunk)
+        self._values = np.insert(values, padded, 0).reshape(-1, chunk)
+
+    def combine(self, weights: Cells) -> Cells:
+        """The product of the weights with this matrix."""
+        rows, sources = weights.rows, weights.columns
+        chunks = self._chunks[sources]
+        at = (self._ends[sources] - chunks.cumsum()).repeat(chunks)
+        at += np.arange(len(at))
+        codes, terms = self._columns.take(at, axis=0).astype(np.int64), self._values.take(at, axis=0)
+        terms *= weights.values.repeat(chunks)[:, None]
+        if rows.any():
+            codes += (rows << self._bits).repeat(chunks)[:, None]
+        return Cells(codes.ravel(), terms.ravel(), self._bits).summed()
+
+
+def sorted_with_order(numbers: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers below ``span`` in ascending order, and where each of them came from."""
+    bits = len(numbers).bit_length()
+    if span.bit_length() + bits > 63:
+        order = np.argsort(numbers, kind="stable")
+        return numbers[order], order
+    # Sorting numbers that carry their position is several times faster than sorting positions.
+    packed = numbers.astype(np.int64, copy=False) << bits
+    packed |= np.arange(len(numbers))
+    packed.sort()
+    return packed >> bits, packed & ((1 << bits) - 1)

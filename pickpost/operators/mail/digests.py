@@ -99,7 +99,8 @@ def best_jobs(jobs: DataFrame, group: Sequence[str], count: int, shown: str = JO
 
 def count_and_best_jobs(jobs: DataFrame, group: Sequence[str], count: int, shown: str = JOB) -> DataFrame:
     """:func:`best_jobs`, with the number of all the group's ``jobs``."""
-    sizes = aggregate(jobs, group, "count(*) AS jobs")
+    # Counting the sort key keeps both branches on the same columns, so Spark computes the jobs once.
+    sizes = aggregate(jobs, group, "count(kyubo_sort) AS jobs")
     return sizes.join(best_jobs(jobs, group, count, shown).hint("merge"), list(group))
 
 

@@ -59,9 +59,9 @@ class RatingMatrix:
     @classmethod
     def pack(cls, cells: DataFrame, catalogue: Catalogue, value: str = "rating") -> "RatingMatrix":
         """Build from rows with a ``user_id``, an ``item`` number and an expression for the value."""
-        narrow = spread_small(cells.selectExpr("user_id", "item", f"{value} AS value"), "user_id")
-        entry = "if(item IS NOT NULL AND value != 0, struct(item, value), NULL)"
-        return cls(aggregate(narrow, ["user_id"], f"sort_array(collect_list({entry})) AS entries"), catalogue)
+        entry = f"if(item IS NOT NULL AND {value} != 0, struct(item, {value} AS value), NULL)"
+        vectors = aggregate(cells, ["user_id"], f"sort_array(collect_list({entry})) AS entries")
+        return cls(spread_small(vectors, "user_id"), catalogue)
 
     def stored(self, partitions: int | None = None) -> "RatingMatrix":
         """The same matrix, computed once into a scratch table."""

@@ -87,6 +87,14 @@ def recommend_from_users(matrix: RatingMatrix, neighbours: DataFrame, count: int
     return lists.select("user_id", "neighbours", item_ids.alias("item_ids"))
 
 
+def identical_users(matrix: RatingMatrix) -> DataFrame:
+    """The users whose non-zero ratings equal another's, in groups named by their first user."""
+    raters = matrix.vectors.where("size(entries) > 0")
+    groups = aggregate(raters, ["entries"], "min(user_id) AS group_id", "count(*) AS group_size")
+    members = lookup(raters, groups.where("group_size > 1"), ["entries"])
+    return members.selectExpr("user_id", "group_id", "group_size", "bigint(size(entries)) AS ratings")
+
+
 def _windows(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     """Consecutive runs of ``size`` rows. The last one takes the remainder too."""
     pending = None

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from pickpost.functions.blocks import to_lists, unit_rows
 from pickpost.operators.matrix.ratings import RatingMatrix
-from pickpost.operators.recommend.vectors import unit_vectors, with_ml_vector
+from pickpost.operators.recommend.vectors import ml_vectors
 
 
 @dataclass(frozen=True)
@@ -23,8 +23,7 @@ def taste_segments(matrix: RatingMatrix, count: int = 12, seed: int = 1) -> Segm
     """Cluster the users of a matrix of positive ratings, with their distance from the segment's mean."""
     fitted = np.zeros((matrix.width, 1))
     if not matrix.vectors.isEmpty():
-        features = with_ml_vector(unit_vectors(matrix), matrix.width, "features")
-        model = KMeans(k=count, seed=seed, maxIter=40, tol=0.01).fit(features)
+        model = KMeans(k=count, seed=seed, maxIter=40, tol=0.01).fit(ml_vectors(matrix, unit_length=True))
         fitted = np.column_stack(model.clusterCenters())
 
     # The fitted centres belong to the last assignment but one, so the means are taken anew.

@@ -8,7 +8,6 @@ from pickpost.concurrency import alongside
 from pickpost.functions.blocks import rated
 from pickpost.functions.expressions import double, is_finite, score_key
 from pickpost.functions.frames import aggregate, constant_array
-from pickpost.operators.components import connected_components
 from pickpost.operators.joins import hot_key_filter, lookup
 from pickpost.operators.matrix.items import ItemMatrix
 from pickpost.operators.matrix.ratings import CO_RATERS, DOT, Factors, RatingMatrix, squared
@@ -23,32 +22,34 @@ ROUNDING_NOISE = 1e-13
 CELLS_PER_TASK = 1 << 22
 
 
-def correlation(matrix: RatingMatrix) -> ItemMatrix:
+def correlation(matrix: RatingMatrix, undefined: float = 0.0) -> ItemMatrix:
     """Pearson correlation of all items, with every user an observation and missing ratings 0.
 
     The zeros add nothing to any sum and enter only through the number of users. An item that
     everybody rated is measured without the offset that all its ratings share.
+
+    The diagonal is 1. A constant item's other correlations are ``undefined``: MLlib gives NaN
+    there, with which a single unrated item would turn every score into NaN.
     """
     moments = matrix.moments
     origin = moments.common_offset * (moments.raters == moments.users)
     measure = squared(lambda items, block: block - origin[items]) if origin.any() else DOT
-    dots = matrix.partial_cross_products(dot=measure)
-    return correlation_from_sums(dots, moments.total - origin * moments.users, moments.scale, moments.users)
-
+    dots, total = matrix.partial_cross_products(dot=measure), moments.total - origin * moments.users
+    return correlation_from_sums(dots, total, moments.scale, moments.users, undefined)
 
-def correlation_from_sums(dots: DataFrame, total: np.ndarray, scale: np.ndarray, users: int) -> ItemMatrix:
-    """The full matrix from each item's total and scale, and terms of the ``dot`` products for ``i <= j``.
 
-    It is 1 on the diagonal and otherwise 0 for a constant item. Left undefined, one unrated item
-    would turn every score into NaN.
-    """
+def correlation_from_sums(
+    dots: DataFrame, total: np.ndarray, scale: np.ndarray, users: int, undefined: float = 0.0
+) -> ItemMatrix:
+    """The full matrix from each item's total and scale, and terms of the ``dot`` products for ``i <= j``."""
     size = len(total)
     items = dots.sparkSession.range(0, size, 1, size**2 // CELLS_PER_TASK + 1)
     zeros = items.selectExpr("int(id) AS i", f"explode(sequence(int(id), {size - 1})) AS j", "0D AS dot")
     pairs = aggregate(dots.unionByName(zeros), ["i", "j"], "sum(dot) AS dot")
     corr = _within_one(f"(dot - total_i * total_j / {max(users, 1)}) * scale_i * scale_j")
+    value = f"CASE WHEN i = j THEN 1 WHEN scale_i = 0 OR scale_j = 0 THEN {double(undefined)} ELSE {corr} END"
     cells = _with_both_items(pairs, total=total, scale=scale)
-    return ItemMatrix.symmetric(cells.selectExpr("i", "j", f"if(i = j, 1, {corr}) AS value"), size)
+    return ItemMatrix.symmetric(cells.selectExpr("i", "j", f"{value} AS value"), size)
 
 
 def correlation_table(model: ItemMatrix, catalogue: Catalogue) -> DataFrame:
@@ -151,13 +152,26 @@ def similar_items(model: ItemMatrix, catalogue: Catalogue, count: int = 20) -> D
     return catalogue.label(pairs, i="item_id", j="similar_item_id")
 
 
-def item_clusters(model: ItemMatrix, catalogue: Catalogue, threshold: float = 0.3) -> DataFrame:
-    """Families of items connected by chains of strong correlations, named by their first item."""
-    strong = model.cells.where(f"{score_key('value')} >= {score_key(double(threshold))}")
-    nodes = catalogue.items.selectExpr("bigint(item) AS node")
-    clusters = connected_components(nodes, strong.selectExpr("i AS a", "j AS b"))
-    numbers = clusters.selectExpr("int(node) AS item", "int(component) AS first", "size AS cluster_size")
-    return catalogue.label(numbers, item="item_id", first="cluster_id")
+def drift(old: ItemMatrix, new: ItemMatrix, catalogue: Catalogue, count: int = 20) -> DataFrame:
+    """Per item, how far its correlations with the other items moved from one model to another.
+
+    ``kept_neighbours`` counts those of its new ``neighbours`` that it had in the old model too.
+    """
+
+    def is_neighbour(value: str) -> str:
+        rank = f"row_number() OVER (PARTITION BY i ORDER BY {score_key(value)} DESC, j)"
+        return f"{score_key(value)} > 0 AND {rank} <= {count} AS is_{value}"
+
+    pairs = old.cells.toDF("i", "j", "old").join(new.cells.toDF("i", "j", "new").hint("merge"), ["i", "j"])
+    changes = aggregate(
+        pairs.where("i != j").selectExpr("*", is_neighbour("old"), is_neighbour("new")),
+        ["i"],
+        "avg(abs(new - old)) AS mean_change",
+        "max(abs(new - old)) AS max_change",
+        "count_if(is_new) AS neighbours",
+        "count_if(is_new AND is_old) AS kept_neighbours",
+    )
+    return catalogue.label(changes, i="item_id")
 
 
 def _within_one(value: str) -> str:

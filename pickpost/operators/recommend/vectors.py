@@ -1,11 +1,14 @@
-"""Other shapes of the rating matrix: exported, scaled to length 1, or as MLlib vectors."""
+"""Other shapes of the rating matrix: plain arrays for export, and MLlib vectors."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from pickpost.functions.frames import with_computed
+from pickpost.functions.blocks import densify, row_blocks, split_lists, unit_rows
 from pickpost.operators.matrix.ratings import RatingMatrix
 
 
@@ -16,19 +19,25 @@ def sparse_vectors(matrix: RatingMatrix) -> DataFrame:
     )
 
 
-def unit_vectors(matrix: RatingMatrix) -> DataFrame:
-    """The vectors scaled to length 1, so that their products are cosines."""
-    length = "aggregate(entries.value, 0D, (so_far, value) -> hypot(so_far, value))"
-    scaled = "transform(entries, entry -> struct(entry.item AS item, entry.value / length AS value))"
-    return with_computed(matrix.vectors, length=length).selectExpr("user_id", f"{scaled} AS entries")
-
-
-def with_ml_vector(vectors: DataFrame, size: int, name: str) -> DataFrame:
-    """Add the ``entries`` as a sparse MLlib vector.
+def ml_vectors(matrix: RatingMatrix, unit_length: bool = False) -> DataFrame:
+    """Each user's ratings as sparse MLlib ``features``, optionally scaled to length 1.
 
-    Spark has no function that builds one, but it parses one from JSON without leaving the JVM.
+    Spark has no function that builds a sparse vector, so tasks fill in its stored form.
     """
-    sparse = f"struct(0 AS type, {size} AS size, entries.item AS indices, entries.value AS values)"
-    wrapper = StructType([StructField(name, VectorUDT())])
-    text = F.expr(f"to_json(struct({sparse} AS {name}))")
-    return vectors.withColumn(name, F.from_json(text, wrapper)[name])
+    width = matrix.width
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in row_blocks(batches, width):
+            items, ratings = densify(block["entries"])
+            cells, lengths = np.nonzero(ratings), np.count_nonzero(ratings, axis=1)
+            stored = {
+                "type": np.zeros(len(block), np.int8),
+                "size": np.full(len(block), width, np.int32),
+                "indices": split_lists(items[cells[1]].astype(np.int32), lengths),
+                "values": split_lists((unit_rows(ratings) if unit_length else ratings)[cells], lengths),
+            }
+            features = pa.record_batch(stored).to_struct_array()
+            yield pa.record_batch({"user_id": block["user_id"], "features": features})
+
+    schema = StructType([matrix.vectors.schema["user_id"], StructField("features", VectorUDT())])
+    return matrix.vectors.mapInArrow(task, schema)

@@ -1,13 +1,20 @@
 """Ranking one block of profiles from its neighbourhood, inside a task."""
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from pickpost.functions.blocks import from_lists, score_keys, split_lists
+from pickpost.functions.sparse import Cells, SparseRows
 from pickpost.operators.sparse.model import Selection
 from pickpost.operators.sparse.shortlist import Shortlist
 
+# Paths that are followed at a time, few enough to stay in cache.
+PATHS_PER_STEP = 1 << 17
+
 # Scores that round alike differ by less than this.
 _NEAR = 2e-6
 
@@ -16,155 +23,131 @@ def rank_block(items: pa.Table, raters: pa.Table, shortlist: Shortlist, selectio
     """Each ``owner``'s ``items`` and ``scores``, ``settled`` unless an unseen item might belong there."""
     if not items.num_rows:
         return pa.table({})
-    graph = _Neighbourhood(items, raters, shortlist, selection)
-    owners = pc.list_flatten(items["owners"]).combine_chunks().dictionary_encode()
-    order = np.argsort(owners.indices, kind="stable")
-    cuts = np.cumsum(np.bincount(owners.indices))[:-1]
-    rows = np.split(pc.list_parent_indices(items["owners"]).to_numpy()[order], cuts)
-    weights = np.split(_flat(items["weights"])[order], cuts)
-
-    picked, scores, settled = zip(*map(graph.rank, rows, weights))
-    lengths = np.array([len(picks) for picks in picked])
+    block = _Block(items, raters, shortlist, selection)
+    steps = np.flatnonzero(np.diff(block.paths.cumsum() // PATHS_PER_STEP)) + 1
+    parts = [part for owners in pairwise([0, *steps, len(block.owners)]) for part in block.rank(*owners)]
+    codes, scores, _ = zip(*parts)
+    picks = Cells(np.concatenate(codes), np.concatenate(scores), block.bits)
+    picks = picks.take(np.argsort(picks.rows, kind="stable"))
+    lengths = np.bincount(picks.rows, minlength=len(block.owners))
     return pa.table(
         {
-            "owner": owners.dictionary,
-            "items": split_lists(graph.ids.take(np.concatenate(picked)), lengths),
-            "scores": split_lists(np.concatenate(scores) + 0.0, lengths),
-            "settled": np.array(settled, bool),
+            "owner": block.owners,
+            "items": split_lists(block.ids.take(picks.columns), lengths),
+            "scores": split_lists(picks.values + 0.0, lengths),
+            "settled": block.is_closed(picks, np.arange(len(lengths)), *block.rest_bounds),
         }
     )
 
 
-class _SparseRows:
-    """A sparse matrix whose rows can be added up at the cost of their entries alone.
-
-    Rows are cut into chunks of equal width, which numpy copies far faster than single entries.
-    A row's last chunk is padded with zeros in a column that the row has anyway.
-    """
-
-    def __init__(self, lengths: np.ndarray, columns: np.ndarray, values: np.ndarray):
-        width = int(np.clip(len(columns) // (4 * len(lengths) + 1), 1, 16))
-        self._chunks = -(-lengths.astype(np.intp) // width)
-        self._ends = np.cumsum(self._chunks)
-        padded = np.repeat(np.cumsum(lengths), self._chunks * width - lengths)
-        self._columns = np.insert(columns.astype(np.intp), padded, columns[padded - 1]).reshape(-1, width)
-        self._values = np.insert(values, padded, 0).reshape(-1, width)
-        self._slot = np.zeros(columns.max(initial=0) + 1, np.intp)
-
-    def combine(self, rows: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The columns that the rows touch, and the weighted sum in each."""
-        chunks = self._chunks[rows]
-        at = (self._ends[rows] - chunks.cumsum()).repeat(chunks)
-        at += np.arange(len(at))
-        columns, terms = self._columns.take(at, axis=0).ravel(), self._values.take(at, axis=0)
-        terms *= weights.repeat(chunks)[:, None]
-        if 4 * len(columns) > len(self._slot):
-            touched = np.zeros(len(self._slot), bool)
-            touched[columns] = True
-            kept = touched.nonzero()[0]
-            return kept, np.bincount(columns, terms.ravel())[kept]
-        # Of the terms of one column, one keeps its slot and collects the others.
-        steps = np.arange(len(columns))
-        self._slot[columns] = steps
-        slots = self._slot[columns]
-        kept = (slots == steps).nonzero()[0]
-        return columns[kept], np.bincount(slots, terms.ravel(), len(steps))[kept]
-
-
-class _Neighbourhood:
-    """A block's part of the graph, with its items numbered in id order."""
+class _Block:
+    """A block's profiles and its part of the graph, with the items numbered in id order."""
 
     def __init__(self, items: pa.Table, raters: pa.Table, shortlist: Shortlist, selection: Selection):
         self.selection = selection
         sources = [pc.list_flatten(raters["items"]), *(table["item_id"] for table in (items, *shortlist))]
-        self.ids = pc.unique(pa.chunked_array([chunk for ids in sources for chunk in ids.chunks])).sort()
-        reached, self.own, self.listed, firsts = (pc.index_in(ids, self.ids).to_numpy() for ids in sources)
+        self.ids, (reached, self.own, self.listed, firsts) = _numbered(sources)
+        self.bits = len(self.ids).bit_length()
 
         dimensions = len(items["loadings"][0])
-        self.factors = np.zeros((len(self.ids), dimensions))
+        self.factors = np.zeros((dimensions, len(self.ids)))
         self.links = np.zeros(len(self.ids), np.int32)
-        for dimension in range(dimensions):
-            self.factors[reached, dimension] = _flat(raters[f"factor{dimension}"])
+        for dimension, factor in enumerate(self.factors):
+            factor[reached] = _flat(raters[f"factor{dimension}"])
         self.links[reached] = _flat(raters["links"])
-        self.factors[self.listed] = from_lists(shortlist.items["factors"], dimensions)
+        self.factors[:, self.listed] = from_lists(shortlist.items["factors"], dimensions).T
         self.links[self.listed] = shortlist.items["links"].to_numpy()
-        self._marked = np.zeros(len(self.ids), bool)
 
         # Bounds are boxes of factors, each with the lowest item number in it.
         boxes = _flat(shortlist.rest["box"]).reshape(-1, 2, dimensions)
-        corners = np.sort(np.vstack([self.factors[self.listed], *boxes]), axis=0)
+        corners = np.sort(np.vstack([self.factors.T[self.listed], *boxes]), axis=0)
         self.rest_bounds = boxes, firsts
         self.whole_bounds = (corners[None, [0, -1]], np.zeros(1)) if len(corners) else self.rest_bounds
 
-        self.loadings = from_lists(items["loadings"], dimensions)
-        self.via = items["via"].to_numpy()
-        scale = items["scale"].to_numpy()
-        self.only_self = (scale == 0) & items["offered"].to_numpy()
-
         # Raters who have no offered item share an empty last row.
         users = pc.index_in(pc.list_flatten(items["raters"]), raters["user_id"].combine_chunks())
-        sizes = _lengths(items["raters"])
-        z = _flat(items["ratings"]) * np.repeat(scale, sizes)
-        self.raters_of = _SparseRows(sizes, users.fill_null(len(raters)).to_numpy(), z)
-        self.items_of = _SparseRows(np.append(_lengths(raters["items"]), 0), reached, _flat(raters["z"]))
-
-    def rank(self, rows: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, bool]:
-        """A profile's best items, their scores, and whether no unseen item can displace them."""
-        items, sums = self.items_of.combine(*self.raters_of.combine(rows, weights))
-        own, constant = self.own[rows], self.only_self[rows]
-        if constant.any():
-            # A constant item correlates with itself alone, so it scores its own weight.
-            items, sums = self._extended(own[constant], weights[constant], items, sums)
-        loadings = weights @ self.loadings[rows]
-        picked, scores = self._best(items, sums, loadings, own)
-
-        via, listed = np.bitwise_or.reduce(self.via[rows]), self.listed
-        if (self.selection.linked_only and not via) or self._closed(picked, scores, loadings, *self.whole_bounds):
-            return picked, scores, True
-        if self.selection.linked_only:
-            listed = listed[self.links[listed] & via != 0]
-        picked, scores = self._best(*self._extended(items, sums, listed, np.zeros(len(listed))), loadings, own)
-        return picked, scores, self._closed(picked, scores, loadings, *self.rest_bounds)
-
-    def _best(
-        self, items: np.ndarray, sums: np.ndarray, loadings: np.ndarray, own: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The leading items by rounded score and then number, with their scores."""
-        scores, length = sums + self.factors.take(items, axis=0).dot(loadings), self.selection.length
-        if self.selection.skip_own:
-            others = self._outside(items, own)
-            items, scores = items[others], scores[others]
-        if len(items) > 4 * length:
-            near = (scores >= np.partition(scores, -length)[-length] - _NEAR).nonzero()[0]
-            items, scores = items[near], scores[near]
-        keys = score_keys(scores)
-        order = np.lexsort((items, -keys))[:length]
+        users, baskets = users.fill_null(len(raters)).to_numpy(), np.append(_lengths(raters["items"]), 0)
+        rated, scale = pc.list_parent_indices(items["raters"]).to_numpy(), items["scale"].to_numpy()
+        z = _flat(items["ratings"]) * scale[rated]
+        self.raters_of = SparseRows(_lengths(items["raters"]), users, z, len(baskets))
+        self.items_of = SparseRows(baskets, reached, _flat(raters["z"]), len(self.ids))
+        self.only_self = (scale == 0) & items["offered"].to_numpy()
+        self._read_profiles(items, reach=np.bincount(rated, baskets[users], len(items)))
+
+    def _read_profiles(self, items: pa.Table, reach: np.ndarray) -> None:
+        """A matrix of owners by rows of ``items``, and per owner what their items add up to."""
+        owners = pc.list_flatten(items["owners"]).combine_chunks().dictionary_encode()
+        bits, rows = len(items).bit_length(), pc.list_parent_indices(items["owners"]).to_numpy()
+        codes = owners.indices.to_numpy().astype(np.int64) << bits | rows
+        self.owners, self.profiles = owners.dictionary, Cells(codes, _flat(items["weights"]), bits).summed()
+        self.starts = np.searchsorted(self.profiles.rows, np.arange(len(self.owners) + 1))
+        rows, starts = self.profiles.columns, self.starts[:-1]
+        loadings = from_lists(items["loadings"], len(self.factors))[rows] * self.profiles.values[:, None]
+        self.loadings = np.add.reduceat(loadings, starts)
+        self.via = np.bitwise_or.reduceat(items["via"].to_numpy()[rows], starts)
+        self.paths = np.add.reduceat(reach[rows], starts)
+
+    def rank(self, first: int, end: int) -> Iterator[Cells]:
+        """The picks of a range of owners. Lists that paths alone do not close look at the shortlist too."""
+        profiles = self.profiles.take(slice(self.starts[first], self.starts[end]))
+        profiles = profiles._replace(codes=profiles.codes - (first << profiles.bits))
+        # A constant item correlates with itself alone, so it scores its own weight.
+        constant = profiles.take(self.only_self[profiles.columns])
+        sums = self.items_of.combine(self.raters_of.combine(profiles))
+        sums = sums.plus(constant.rows, self.own[constant.columns], constant.values)
+        own, owners = profiles.rows << self.bits | self.own[profiles.columns], np.arange(first, end)
+
+        picks = self._best(sums, owners, own)
+        closed = self.is_closed(picks, owners, *self.whole_bounds)
+        yield picks.take(closed[picks.rows - first])
+        still_open, at_a_time = np.flatnonzero(~closed), PATHS_PER_STEP // (len(self.listed) + 1) + 1
+        for start in range(0, len(still_open), at_a_time):
+            rows = still_open[start : start + at_a_time]
+            allowed = self.via[owners[rows], None] & self.links[self.listed] != 0
+            row, item = np.nonzero(allowed | (not self.selection.linked_only))
+            part = sums.take(slice(*np.searchsorted(sums.codes, np.array([rows[0], rows[-1] + 1]) << self.bits)))
+            part = part.take(~closed[part.rows]).plus(rows[row], self.listed[item], np.zeros(len(row)))
+            yield self._best(part, owners, own)
+
+    def is_closed(self, picks: Cells, owners: np.ndarray, boxes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        """For each of the owners, whether no item within the bounds could enter their picks."""
+        start, end = (np.searchsorted(picks.rows, owners, side) for side in ("left", "right"))
+        full = end - start == self.selection.length
+        last_key = np.full((len(owners), 1), 0.0 if self.selection.positive_only else -np.inf)
+        last_item = np.full((len(owners), 1), -1)
+        last = picks.take(end[full] - 1)
+        last_key[full, 0], last_item[full, 0] = score_keys(last.values), last.columns
+        loadings = self.loadings[owners]
+        ceilings = score_keys(np.minimum(loadings, 0) @ boxes[:, 0].T + np.maximum(loadings, 0) @ boxes[:, 1].T)
+        beaten = (ceilings < last_key) | ((ceilings == last_key) & (firsts > last_item))
+        return beaten.all(axis=1) | (self.selection.linked_only & (self.via[owners] == 0))
+
+    def _best(self, sums: Cells, owners: np.ndarray, own: np.ndarray) -> Cells:
+        """Each owner's leading items by rounded score and then number. Rows of the sums index the owners."""
+        bounds = np.searchsorted(sums.codes, np.arange(len(owners) + 1) << self.bits)
+        sizes, scores, items, length = np.diff(bounds), sums.values, sums.columns, self.selection.length
+        for factor, loadings in zip(self.factors, self.loadings[owners].T):
+            scores = scores + factor[items] * loadings.repeat(sizes)
+        if self.selection.skip_own and len(scores):
+            at = np.searchsorted(sums.codes, own) % len(scores)
+            scores[at[sums.codes[at] == own]] = -np.inf
+
+        cutoffs = np.full(len(owners), -np.inf)
+        for row in np.flatnonzero(sizes > length + 64):
+            cutoffs[row] = np.partition(scores[bounds[row] : bounds[row + 1]], -length)[-length] - _NEAR
+        near = Cells(sums.codes, scores, self.bits).take((scores > cutoffs.repeat(sizes)).nonzero()[0])
         if self.selection.positive_only:
-            order = order[keys[order] > 0]
-        return items[order], scores[order]
-
-    def _closed(
-        self, picked: np.ndarray, scores: np.ndarray, loadings: np.ndarray, boxes: np.ndarray, firsts: np.ndarray
-    ) -> bool:
-        """Whether no item within the bounds could enter the list."""
-        ceilings = (boxes * loadings).max(axis=1).sum(axis=1)
-        if len(picked) < self.selection.length:
-            return not len(boxes) or (self.selection.positive_only and score_keys(ceilings.max()) <= 0)
-        ceilings, last = score_keys(ceilings), score_keys(scores[-1])
-        return ((ceilings < last) | ((ceilings == last) & (firsts > picked[-1]))).all()
-
-    def _extended(
-        self, items: np.ndarray, sums: np.ndarray, more: np.ndarray, more_sums: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Add those of the further items that are not there yet."""
-        new = self._outside(more, items)
-        return np.concatenate([items, more[new]]), np.concatenate([sums, more_sums[new]])
-
-    def _outside(self, items: np.ndarray, group: np.ndarray) -> np.ndarray:
-        self._marked[group] = True
-        outside = ~self._marked[items]
-        self._marked[group] = False
-        return outside
+            near = near.take(score_keys(near.values) > 0)
+        near = near.take(np.lexsort((-score_keys(near.values), near.rows)))
+        best = near.take(np.arange(len(near.codes)) - np.searchsorted(near.rows, near.rows) < length)
+        return best._replace(codes=best.codes + (owners[0] << self.bits))
+
+
+def _numbered(sources: list[pa.ChunkedArray]) -> tuple[pa.Array, list[np.ndarray]]:
+    """The distinct ids of all the sources in order, and each source as positions among them."""
+    encoded = pa.concat_arrays([chunk for ids in sources for chunk in ids.chunks]).dictionary_encode()
+    positions = (pc.rank(encoded.dictionary).to_numpy() - 1).astype(np.int32)[encoded.indices.to_numpy()]
+    return encoded.dictionary.sort(), np.split(positions, np.cumsum([len(ids) for ids in sources[:-1]]))
 
 
 def _flat(lists: pa.ChunkedArray) -> np.ndarray:

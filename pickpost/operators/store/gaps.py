@@ -26,13 +26,13 @@ def find_gaps(pairs: DataFrame, catalogue: Catalogue) -> DataFrame:
         rows = union_all(rows, pairs.select("user_id").distinct().selectExpr("user_id", starts))
     end = f"least(first + {length}, {catalogue.size})"
     ranges = aggregate(
-        spread_small(rows, "user_id"),
+        rows,
         ["user_id", "first"],
         f"{end} - 1 AS last",
         "collect_list(item) AS filled",
         f"{end} - first - count(item) AS missing",
     )
-    return ranges.where("missing > 0")
+    return spread_small(ranges.where("missing > 0"), "user_id")
 
 
 def missing_pairs(gaps: DataFrame, catalogue: Catalogue) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pickpost.concurrency import alongside
+from pickpost.operators.matrix.items import ItemMatrix
 from pickpost.operators.matrix.ratings import RatingMatrix
-from pickpost.operators.recommend import bias, factors, rules, similarity, sketches, walks
+from pickpost.operators.recommend import bias, factors, families, rules, sequences, similarity, sketches, walks
 from pickpost.operators.store import audits
 from pickpost.plans import models, recommender, refresh
-from pickpost.queries.inputs import Inputs
-from pickpost.sources.ratings import blank_unless
+from pickpost.queries.inputs import HOLDOUT_START, Inputs
+from pickpost.sources.ratings import blank_unless, written_before
 from pickpost.storage.scratch import scratch_path
 
 
@@ -40,6 +42,19 @@ def refresh_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
     return refresh.refresh_model(spark, inputs.puts_path, folder)
 
 
+def correlation_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much the last month changed each item's correlations, which tells when a saved model is stale."""
+    inputs = Inputs(spark, sf_dir)
+    ratings, catalogue = inputs.ratings(), inputs.catalogue()
+
+    def model_of(known: DataFrame) -> ItemMatrix:
+        return similarity.correlation(RatingMatrix.of(known, catalogue).stored())
+
+    with alongside(spark, lambda: model_of(ratings)) as (current,):
+        earlier = model_of(blank_unless(ratings, written_before(HOLDOUT_START)))
+    return similarity.drift(earlier, current.result(), catalogue)
+
+
 def item_rank_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Spearman correlation of each pair of items, for scales where only the order counts."""
     inputs = Inputs(spark, sf_dir)
@@ -62,7 +77,7 @@ def similar_items(spark: SparkSession, sf_dir: str) -> DataFrame:
 def item_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Families of items connected by correlations of 0.3 or more."""
     model, matrix = Inputs(spark, sf_dir).model()
-    return similarity.item_clusters(model, matrix.catalogue)
+    return families.item_clusters(model, matrix.catalogue)
 
 
 def item_principal_components(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -78,6 +93,12 @@ def item_association_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rules.association_rules(likes.stored())
 
 
+def next_rated_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten items that users most often rate right after each item."""
+    inputs = Inputs(spark, sf_dir)
+    return sequences.next_rated(inputs.ratings(), inputs.catalogue())
+
+
 def related_items_by_walk(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten related items per item by a random walk, which also finds items without shared raters."""
     return walks.related_by_walk(Inputs(spark, sf_dir).positive_matrix())

@@ -26,6 +26,8 @@ def correlation_of(ratings: str, users: str) -> str:
 
 MODEL = f"{STORE}, model AS {correlation_of('ratings', 'users')}"
 
+EARLY = "early AS (FROM ratings WHERE written_at < TIMESTAMPTZ '2024-06-01 00:00:00+00')"
+
 # The 20 best neighbours of each item in a table named model.
 NEIGHBOURS = """
 SELECT item_i AS item_id,
@@ -123,3 +125,25 @@ SELECT antecedent, consequent, s.support, s.support / a.support AS confidence,
 FROM splits s JOIN frequent a ON a.items = antecedent JOIN frequent c ON c.items = [consequent]
 WHERE confidence >= 0.3
 """
+
+CORRELATION_DRIFT = f"""
+WITH {MODEL}, {EARLY},
+earlier AS {correlation_of("early", "users")},
+old_neighbours AS (WITH model AS (FROM earlier) {NEIGHBOURS})
+SELECT item_i AS item_id, avg(abs(m.corr - e.corr)) AS mean_change, max(abs(m.corr - e.corr)) AS max_change,
+    count(n.rank) AS neighbours, count(n.rank + o.rank) AS kept_neighbours
+FROM model m JOIN earlier e USING (item_i, item_j)
+LEFT JOIN ({NEIGHBOURS}) n ON n.item_id = item_i AND n.similar_item_id = item_j
+LEFT JOIN old_neighbours o ON o.item_id = item_i AND o.similar_item_id = item_j
+WHERE item_i <> item_j GROUP BY item_i
+"""
+
+NEXT_RATED = f"""
+WITH {STORE},
+steps AS (
+    SELECT item_id, lead(item_id) OVER (PARTITION BY user_id ORDER BY written_at, item_id) AS next_item_id
+    FROM ratings WHERE rating <> 0)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY count(*) DESC, next_item_id) AS rank,
+    next_item_id, count(*) AS users, count(*) / sum(count(*)) OVER (PARTITION BY item_id) AS share
+FROM steps WHERE next_item_id IS NOT NULL GROUP BY item_id, next_item_id QUALIFY rank <= 10
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pickpost.operators.mail import areas, identity, matching, reports
+from pickpost.operators.mail import areas, history, identity, matching, reports
 from pickpost.plans import loading, mailer
 from pickpost.queries.inputs import Inputs
 from pickpost.sources.mail import POSTING_FIELDS, POSTINGS, RECIPIENT_FIELDS, SEARCH_FIELDS
@@ -35,6 +35,11 @@ def upsert_job_postings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return loading.merge_postings(spark, delivery, scratch_path(spark, "jobs"))
 
 
+def job_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every version of every job with the period in which it counted, for tracing what a mail showed."""
+    return history.job_history(Inputs(spark, sf_dir).mail.postings())
+
+
 def recipient_searches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mailing list with its saved searches attached."""
     files = Inputs(spark, sf_dir).mail

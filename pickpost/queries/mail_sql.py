@@ -73,6 +73,14 @@ _CURRENT = """SELECT * FROM postings QUALIFY
 
 CURRENT_JOBS = f"WITH {MAIL_FILES} {_CURRENT}"
 
+JOB_VERSIONS = f"""
+WITH {MAIL_FILES}
+SELECT job_mgr_no, row_number() OVER in_time AS version, posted_at AS valid_from,
+    lead(posted_at) OVER in_time AS valid_to, * EXCLUDE (job_mgr_no, posted_at)
+FROM (FROM postings QUALIFY line_id = max(line_id) OVER (PARTITION BY job_mgr_no, posted_at))
+WINDOW in_time AS (PARTITION BY job_mgr_no ORDER BY posted_at NULLS FIRST)
+"""
+
 RECIPIENT_SEARCHES = f"""
 WITH {MAIL_FILES}
 SELECT r.line_id AS recipient_line_id, s.line_id AS search_line_id, usr_mgr_no, mail,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pickpost.concurrency import alongside
 from pickpost.operators.matrix.ratings import RatingMatrix
-from pickpost.operators.recommend import evaluation, lists, lookalikes, reasons, scoring
+from pickpost.operators.recommend import evaluation, families, lists, lookalikes, reasons, scoring
 from pickpost.operators.recommend.similarity import correlation
 from pickpost.operators.store.scores import parse_score_cells, wide_score_rows
 from pickpost.operators.store.writes import with_puts
@@ -59,6 +59,11 @@ def recommend_from_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lists.list_rows(lists.neighbour_lists(model, matrix), matrix.catalogue)
 
 
+def varied_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ten items from each user's top 100, no two of them from one family of correlated items."""
+    return families.varied_picks(*Inputs(spark, sf_dir).model())
+
+
 def explain_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The three ratings that contribute most to each of a user's ten best items."""
     return reasons.explain(*Inputs(spark, sf_dir).model())
@@ -110,6 +115,11 @@ def recommend_from_similar_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lookalikes.recommend_from_users(matrix, lookalikes.similar_users(matrix))
 
 
+def identical_rating_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Users with exactly the same ratings as others; with many ratings, a sign of cloned accounts."""
+    return lookalikes.identical_users(Inputs(spark, sf_dir).matrix())
+
+
 def factor_rating_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The last month's ratings, with the stars that a factor model of earlier ones predicts."""
     inputs, output = Inputs(spark, sf_dir), scratch_path(spark, "stars")

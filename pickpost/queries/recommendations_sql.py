@@ -1,6 +1,6 @@
 """The results of :mod:`pickpost.queries.recommendations` in plain DuckDB SQL."""
 
-from pickpost.queries.items_sql import MODEL, NEIGHBOURS, correlation_of
+from pickpost.queries.items_sql import EARLY, ITEM_CLUSTERS, MODEL, NEIGHBOURS, correlation_of
 from pickpost.queries.store_sql import STORE, STORE_AND_LOG
 
 
@@ -22,9 +22,7 @@ def top_100(scores: str) -> str:
 
 _SCORES = f"{MODEL}, scores AS {scores_of('model', 'ratings', 'users')}"
 
-_EARLY_MODEL = f"""{STORE},
-early AS (FROM ratings WHERE written_at < TIMESTAMPTZ '2024-06-01 00:00:00+00'),
-model AS {correlation_of("early", "users")}"""
+_EARLY_MODEL = f"{STORE}, {EARLY}, model AS {correlation_of('early', 'users')}"
 
 TOP_LISTS = f"WITH {_SCORES} {top_100('scores')}"
 
@@ -54,6 +52,24 @@ SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 6)
 FROM sums ANTI JOIN (FROM ratings WHERE rating <> 0) USING (user_id, item_id) QUALIFY rank <= 10
 """
 
+VARIED_LISTS = f"""
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY list_rank) AS rank,
+    item_id, cluster_id, list_rank, score
+FROM (
+    SELECT * EXCLUDE (rank), rank AS list_rank FROM ({TOP_LISTS}) JOIN ({ITEM_CLUSTERS}) USING (item_id)
+    QUALIFY rank = min(rank) OVER (PARTITION BY user_id, cluster_id))
+QUALIFY rank <= 10
+"""
+
+IDENTICAL_USERS = f"""
+WITH {STORE},
+profiles AS (
+    SELECT user_id, list((item_id, rating) ORDER BY item_id) AS given
+    FROM ratings WHERE rating <> 0 GROUP BY user_id)
+SELECT user_id, min(user_id) OVER same AS group_id, count(*) OVER same AS group_size, len(given) AS ratings
+FROM profiles WINDOW same AS (PARTITION BY given) QUALIFY group_size > 1
+"""
+
 REASONS = f"""
 WITH {_SCORES}
 SELECT user_id, s.item_id,

@@ -1,6 +1,7 @@
 """Declared schemas of the raw inputs, and batch and stream readers for them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from pickpost.storage import files
@@ -38,20 +39,38 @@ def read_lines(spark: SparkSession, path: str, schema: str = LINES) -> DataFrame
 
     Text lines get ids that are unique within this read.
     """
-    if path.rstrip("/").endswith(".parquet"):
+    if _is_table(path):
         return read_table(spark, path, schema)
-    text = spark.read.text(path)
-    return text.selectExpr("monotonically_increasing_id() AS line_id", "value AS line", *_TEXT_TIMES[schema])
+    return _as_lines(spark.read.text(path), schema, line_id="monotonically_increasing_id()")
 
 
-def stream_table(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: int | None) -> DataFrame:
     """Follow a folder into which Parquet files are delivered, or replay a single file."""
-    if files.is_file(spark, path):
-        # The file source takes folders and patterns only, so name the file by a pattern.
-        path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if files_per_batch:
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
-    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(path)
+    return _follower(spark, files_per_batch).schema(schema).parquet(_folder_or_pattern(spark, path))
+
+
+def stream_lines(spark: SparkSession, path: str, schema: str, files_per_batch: int | None) -> DataFrame:
+    """:func:`read_lines` as a stream. A text line's id is a hash of its file's path and its text."""
+    if _is_table(path):
+        return stream_table(spark, path, schema, files_per_batch)
+    text = _follower(spark, files_per_batch).text(_folder_or_pattern(spark, path))
+    return _as_lines(text, schema, line_id="xxhash64(_metadata.file_path, value)")
+
+
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
+def _as_lines(text: DataFrame, schema: str, line_id: str) -> DataFrame:
+    return text.selectExpr(f"{line_id} AS line_id", "value AS line", *_TEXT_TIMES[schema])
+
+
+def _follower(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes every file, however old its modification time."""
+    size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    return spark.readStream.options(maxFileAge="36500d", **size)
+
+
+def _folder_or_pattern(spark: SparkSession, path: str) -> str:
+    """The file source takes folders and patterns only, so a single file is named by a pattern."""
+    return f"{path[:-1]}[{path[-1]}]" if files.is_file(spark, path) else path

@@ -29,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path in the shared folder. It lasts until its scope or the application ends."""
-    folder = WorkFolder(spark, _session_folder(spark), name)
+    folder = WorkFolder(spark, _session_folder(spark, shared_folder(spark)), name)
     if (scope := _scope.get()) is not None:
         scope.append(folder)
     return folder.path
@@ -57,7 +57,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
 
 
 @cache
-def _session_folder(spark: SparkSession) -> str:
-    folder = WorkFolder(spark, shared_folder(spark), "scratch")
+def _session_folder(spark: SparkSession, parent: str) -> str:
+    folder = WorkFolder(spark, parent, "scratch")
     folder.remove_on_exit()
     return folder.path

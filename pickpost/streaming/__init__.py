@@ -1,4 +1,4 @@
-"""Streaming jobs. Each follows a folder of Parquet deliveries and keeps its state in one folder.
+"""Streaming jobs. Each follows a folder of deliveries and keeps its state in one folder.
 
 None of them sets a watermark, because no row may be dropped for being late. Results do not depend
 on arrival order or batch boundaries, and a stopped job resumes without losing or repeating a row.

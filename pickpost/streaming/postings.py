@@ -33,7 +33,7 @@ def follow_job_alerts(
 
     A second query appends short lines to ``quarantine``. Searches are read once, at the start.
     """
-    lines = pace.follow(spark, postings, POSTINGS.schema)
+    lines = pace.follow_lines(spark, postings, POSTINGS.schema)
     patterns = _standing(MailFiles(spark, recipients, searches, postings))
     alerts = fit(patterns, POSTINGS.valid(lines), [JOB]).select(MEMBER, JOB).dropDuplicates()
     return tuple(
@@ -89,9 +89,10 @@ def follow_new_searches(
 
     A pair is written in the batch that brings the later of its lines. Earlier lines are kept in a
     table, of which a batch reads only its own time span. Spark's stream-stream join would hold
-    all lines of a popular pattern in one state partition, where they cannot be split.
+    all lines of a popular pattern in one state partition, where they cannot be split. Searches
+    must come as a line table, since text does not say when they were saved.
     """
-    saved = SEARCHES.valid(pace.follow(spark, searches, SEARCHES.schema)).where("saved_at IS NOT NULL")
+    saved = SEARCHES.valid(pace.follow_lines(spark, searches, SEARCHES.schema)).where("saved_at IS NOT NULL")
     posted = _dated_postings(spark, postings, pace)
     arrivals = union_all(
         saved.selectExpr("line_id", "unix_micros(saved_at) AS moment", *PLACE, MEMBER, "knsk_mgr_no"),
@@ -144,4 +145,4 @@ def _standing(inputs: MailFiles) -> DataFrame:
 
 
 def _dated_postings(spark: SparkSession, postings: str, pace: Pace) -> DataFrame:
-    return POSTINGS.valid(pace.follow(spark, postings, POSTINGS.schema)).where("posted_at IS NOT NULL")
+    return POSTINGS.valid(pace.follow_lines(spark, postings, POSTINGS.schema)).where("posted_at IS NOT NULL")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pickpost.sources.tables import stream_table
+from pickpost.sources.tables import stream_lines, stream_table
 from pickpost.storage.scratch import materialize, scratch_scope
 
 
@@ -24,6 +24,9 @@ class Pace:
     def follow(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
         return stream_table(spark, path, schema, self.files_per_batch)
 
+    def follow_lines(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
+        return stream_lines(spark, path, schema, self.files_per_batch)
+
     def writer(self, stream: DataFrame, progress: str) -> DataStreamWriter:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return stream.writeStream.option("checkpointLocation", progress).trigger(**trigger)

@@ -8,7 +8,8 @@ import pytest
 from pyspark.ml.stat import Correlation
 
 from pickpost import limits
-from pickpost.operators.recommend.vectors import with_ml_vector
+from pickpost.operators.recommend.similarity import correlation
+from pickpost.operators.recommend.vectors import ml_vectors
 from pickpost.operators.store.scores import parse_score_cells
 from pickpost.plans import loading, recommender, refresh
 from pickpost.queries import items, items_sql, recommendations, store
@@ -142,10 +143,12 @@ def test_constant_items_and_large_offsets(spark, tmp_path, any_limits):
 
 
 def test_the_model_agrees_with_mllib(spark, sample_tables):
-    matrix = Inputs(spark, sample_tables).matrix()
-    vectors = with_ml_vector(matrix.vectors, matrix.catalogue.size, "ratings")
-    expected = np.nan_to_num(Correlation.corr(vectors, "ratings").first()[0].toArray())
-    np.testing.assert_allclose(as_matrix(items.item_correlation(spark, sample_tables)), expected, atol=1e-12)
+    matrix = Inputs(spark, sample_tables).matrix().stored()
+    expected = Correlation.corr(ml_vectors(matrix), "features").first()[0].toArray()
+    assert np.isnan(expected).any()
+    np.testing.assert_allclose(as_matrix(correlation(matrix, undefined=np.nan).cells), expected, atol=1e-12)
+    saved = as_matrix(items.item_correlation(spark, sample_tables))
+    np.testing.assert_allclose(saved, np.nan_to_num(expected), atol=1e-12)
 
 
 def test_vectors_are_exported_in_user_order(spark, odd_tables, tmp_path, configure):

@@ -19,6 +19,7 @@ from tests.tables import odd_rows, write_table
 
 ONE_FILE = Pace(files_per_batch=1)
 DELIVERIES = 3
+STREAMED = ("rating_puts", "search_lines", "posting_lines")
 
 
 class Feed:
@@ -28,15 +29,13 @@ class Feed:
         self.folder = folder
         self.state = str(folder / "state")
         self.stop_before = stop_before
-        self.puts, self.searches, self.postings = (
-            str(folder / table) for table in ("rating_puts", "search_lines", "posting_lines")
-        )
+        self.puts, self.searches, self.postings = (f"{folder}/{table}.parquet" for table in STREAMED)
 
     def deliver(self, number: int) -> None:
-        for table in ("rating_puts", "search_lines", "posting_lines"):
+        for table in STREAMED:
             rows = odd_rows()[table]
             random.Random(5).shuffle(rows)
-            write_table(self.folder / table / f"{number}.parquet", table, rows[number::DELIVERIES])
+            write_table(self.folder / f"{table}.parquet/{number}.parquet", table, rows[number::DELIVERIES])
 
     def run(self, start: Callable, last_table: str) -> None:
         """Stop the second batch just before its write to ``last_table``, then finish the work."""
@@ -115,3 +114,12 @@ def test_job_alerts(spark, inputs, feed):
     assert 0 < alerts[0] < alerts[1] < alerts[2]
     assert_matches_sql(postings.read_alerts(spark, feed.state), streams_sql.JOB_ALERTS, inputs.folder)
     assert spark.read.parquet(f"{feed.state}/quarantine").count() == 2
+
+
+def test_job_alerts_from_text_deliveries(spark, inputs, tmp_path):
+    texts, folder, state = [row[1] for row in odd_rows()["posting_lines"]], tmp_path / "new", f"{tmp_path}/state"
+    folder.mkdir()
+    for number in range(2):
+        (folder / f"{number}.tsv").write_text("\n".join(texts[number::2]), "utf-8")
+    await_all(*postings.follow_job_alerts(spark, *inputs.mail_paths[:2], str(folder), state, ONE_FILE))
+    assert_matches_sql(postings.read_alerts(spark, state), streams_sql.JOB_ALERTS, inputs.folder)
