@@ -23,12 +23,18 @@ class Cells(NamedTuple):
     def take(self, which: np.ndarray | slice) -> "Cells":
         return Cells(self.codes[which], self.values[which], self.bits)
 
-    def plus(self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> "Cells":
-        """The sum of a summed matrix and further entries."""
-        if not len(rows):
+    def between(self, first: int, end: int) -> "Cells":
+        """A range of rows of a summed matrix."""
+        return self.take(slice(*np.searchsorted(self.codes, [first << self.bits, end << self.bits])))
+
+    def shifted(self, rows: int) -> "Cells":
+        return Cells(self.codes + (rows << self.bits), self.values, self.bits)
+
+    def plus(self, other: "Cells") -> "Cells":
+        """A summed matrix with further entries added."""
+        if not len(other.codes):
             return self
-        codes = np.concatenate([self.codes, rows << self.bits | columns])
-        return Cells(codes, np.concatenate([self.values, values]), self.bits).summed()
+        return Cells(np.append(self.codes, other.codes), np.append(self.values, other.values), self.bits).summed()
 
     def summed(self) -> "Cells":
         """One entry per cell, in order of row and column. A sum of 0 keeps its entry."""
@@ -38,7 +44,7 @@ class Cells(NamedTuple):
             touched[self.codes] = True
             codes = touched.nonzero()[0]
             return Cells(codes, np.bincount(self.codes, self.values)[codes], self.bits)
-        codes, order = sorted_with_order(self.codes, span)
+        codes, order = _sorted_with_order(self.codes, span)
         starts = np.ones(count, bool)
         np.not_equal(codes[1:], codes[:-1], out=starts[1:])
         return Cells(codes[starts], np.bincount(starts.cumsum(), self.values[order])[1:], self.bits)
@@ -51,10 +57,12 @@ class SparseRows:
     A row's last chunk is padded with zeros in a column that the row has anyway.
     """
 
-    def __init__(self, lengths: np.ndarray, columns: np.ndarray, values: np.ndarray, width: int):
-        chunk = int(np.clip(len(columns) // (4 * len(lengths) + 1), 1, 16))
-        self._bits = width.bit_length()
-        self._chunks = -(-lengths.astype(np.int64) // chunk)
+    def __init__(self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, shape: tuple[int, int]):
+        _, order = _sorted_with_order(rows, shape[0])
+        lengths, columns, values = np.bincount(rows, minlength=shape[0]), columns[order], values[order]
+        chunk = int(np.clip(len(rows) // (4 * np.count_nonzero(lengths) + 1), 1, 16))
+        self._bits = shape[1].bit_length()
+        self._chunks = -(-lengths // chunk)
         self._ends = np.cumsum(self._chunks)
         padded = np.repeat(np.cumsum(lengths), self._chunks * chunk - lengths)
         self._columns = np.insert(columns, padded, columns[padded - 1]).reshape(-1, chunk)
@@ -73,7 +81,7 @@ class SparseRows:
         return Cells(codes.ravel(), terms.ravel(), self._bits).summed()
 
 
-def sorted_with_order(numbers: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
+def _sorted_with_order(numbers: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
     """Numbers below ``span`` in ascending order, and where each of them came from."""
     bits = len(numbers).bit_length()
     if span.bit_length() + bits > 63:

@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,12 +33,15 @@ def small_partitions(spark: SparkSession) -> int:
     return min(spark.sparkContext.defaultParallelism, MAX_SMALL_TASKS)
 
 
-def spread_small(rows: DataFrame, *keys: str) -> DataFrame:
+def spread_small(rows: DataFrame, key: str) -> DataFrame:
     """Give a small input one partition per core, before a step that multiplies its rows.
 
-    Spark sizes partitions by their bytes and would leave all that work to one or two tasks.
+    Spark sizes partitions by their bytes and would leave all that work to one or two tasks. It would
+    also skip a repartition by the key that the rows were just grouped by, hence the key's hash.
     """
-    return rows.repartition(small_partitions(rows.sparkSession), *keys) if is_small(rows) else rows
+    if not is_small(rows):
+        return rows
+    return rows.repartition(small_partitions(rows.sparkSession), F.xxhash64(key))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -52,13 +55,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return _hashed(rows, keys).join(_hashed(table, keys), ["_key", *keys], how).drop("_key")
 
 
+def sharing_keys(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A filter for other tables that keeps their rows with a key among these rows'."""
+    wanted = rows.select(*keys).distinct()
+    return lambda table: lookup(table, wanted, keys, "left_semi").select(*table.columns)
+
+
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join on keys that may repeat on both sides.
 
     A key can be light on the way in and heavy on the way out, which adaptive execution does not
     see. So the keys are counted first, and the pairs of each heavy key are laid out as a grid of
     tiles: a left row goes to one row of tiles, a right row to one column, and they meet once.
+    A large left side stays where it is if the right one is measured to be small.
     """
+    if not right.isStreaming and not is_small(left) and _can_broadcast(right):
+        return left.join(F.broadcast(right), list(keys))
     grids = _heavy_key_grids(left, right, keys)
     if grids is None:
         return lookup(left, right, keys)
@@ -99,6 +111,14 @@ def _hashed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.selectExpr("*", f"{fingerprint(*keys)} AS _key")
 
 
+def _can_broadcast(rows: DataFrame) -> bool:
+    """Whether rows from small sources are small themselves, measured uncompressed."""
+    if not is_small(rows):
+        return False
+    size = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+    return size <= limits.SMALL_INPUT_BYTES.of(rows.sparkSession)
+
+
 def _heavy_key_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """For each key with too many pairs for one task, into how many parts to cut each side."""
     sides = {"left": left, "right": right}

@@ -16,7 +16,7 @@ from pickpost import limits
 from pickpost.functions.blocks import BLOCK_CELLS, densify, rated, row_blocks, runs
 from pickpost.functions.expressions import bucket
 from pickpost.functions.frames import aggregate
-from pickpost.operators.joins import shuffle_partitions, spread_small
+from pickpost.operators.joins import shuffle_partitions
 from pickpost.operators.matrix.moments import Moments, summarize
 from pickpost.sources.catalogue import Catalogue
 from pickpost.storage.scratch import materialize
@@ -60,8 +60,7 @@ class RatingMatrix:
     def pack(cls, cells: DataFrame, catalogue: Catalogue, value: str = "rating") -> "RatingMatrix":
         """Build from rows with a ``user_id``, an ``item`` number and an expression for the value."""
         entry = f"if(item IS NOT NULL AND {value} != 0, struct(item, {value} AS value), NULL)"
-        vectors = aggregate(cells, ["user_id"], f"sort_array(collect_list({entry})) AS entries")
-        return cls(spread_small(vectors, "user_id"), catalogue)
+        return cls(aggregate(cells, ["user_id"], f"sort_array(collect_list({entry})) AS entries"), catalogue)
 
     def stored(self, partitions: int | None = None) -> "RatingMatrix":
         """The same matrix, computed once into a scratch table."""

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from pickpost.functions.expressions import struct
 from pickpost.functions.frames import aggregate
-from pickpost.operators.joins import is_small
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -27,9 +26,6 @@ def superseding_rows(
 
     A tie goes to the stored row, so merging the same rows again changes nothing.
     """
-    if not is_small(stored):
-        # Keeps a small delivery from shuffling a large table.
-        stored = stored.join(incoming.select(*keys).distinct(), list(keys), "left_semi")
     rivals = stored.selectExpr(*keys, "struct(*) AS stored")
     contests = latest_rows(incoming, keys, version).join(rivals, list(keys), "left")
     stored_version = struct(*(f"stored.{name}" for name in version))

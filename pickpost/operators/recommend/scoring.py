@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pickpost.functions.blocks import from_lists, score_keys, to_lists, top_columns
 from pickpost.functions.expressions import bucket, score_key
+from pickpost.operators.joins import spread_small
 from pickpost.operators.matrix.items import Block, ItemMatrix
 from pickpost.operators.matrix.ratings import RatingMatrix
 from pickpost.operators.ranking import top_n
@@ -31,7 +32,7 @@ def score_all(model: ItemMatrix, matrix: RatingMatrix) -> DataFrame:
         return pa.record_batch(columns)
 
     schema = "user_id string, first int, scores array<double>"
-    rows = model.apply(matrix.vectors, lambda blocks: map(scores, blocks), schema)
+    rows = model.apply(spread_small(matrix.vectors, "user_id"), lambda blocks: map(scores, blocks), schema)
     cells = rows.selectExpr("user_id", "first", "posexplode(scores) AS (place, score)")
     return matrix.catalogue.label(cells.selectExpr("user_id", "first + place AS item", "score"))
 

@@ -7,7 +7,7 @@ per item. So each hub becomes one more dimension next to the offset, and is left
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pickpost import limits
@@ -22,27 +22,26 @@ MAX_HUBS = 8
 
 @dataclass(frozen=True)
 class Background:
-    """The model's items with their low-rank terms, and the ratings that remain for each step of a path.
+    """The model's items with their low-rank terms, and the ``ratings`` of users who are no hubs.
 
     A profile's background score for an item is the item's ``factors`` times the weighted sum of
     the ``loadings`` of the profile's items. The two share a rater through a hub if the item's
-    ``links`` have a bit in common with the ``via`` of one of the profile's items.
+    ``links`` have a bit in common with the ``via`` of one of the profile's items. ``first_steps``
+    lead from the items that are no hubs to their raters.
     """
 
     items: DataFrame
     dimensions: int
-    first_step: DataFrame
-    second_step: DataFrame
+    ratings: DataFrame
+    first_steps: DataFrame
 
 
 def split_background(model: SparseModel) -> Background:
     """Dimension 0 is the offset; then come the hub users, then the hub items."""
     hub_users, hub_items = _find_hubs(model)
-    items, first_step, second_step = model.items.selectExpr("*", "0 AS hub"), model.ratings, model.ratings
-    if hub_users or hub_items:
-        items = _with_hub_terms(model, hub_users, list(hub_items))
-        second_step = model.ratings.where(~F.col("user_id").isin(hub_users))
-        first_step = second_step.where(~F.col("item_id").isin(list(hub_items)))
+    items = _with_hub_terms(model, hub_users, list(hub_items))
+    ratings = model.ratings.where(~F.col("user_id").isin(hub_users))
+    first_steps = ratings.where(~F.col("item_id").isin(list(hub_items))).select("item_id", "user_id")
 
     # Per dimension: an item's factor, when a profile's item loads on it, and with what.
     terms = [("offset", "hub = 0", "-offset")]
@@ -61,12 +60,13 @@ def split_background(model: SparseModel) -> Background:
         "item_id",
         "offered",
         "scale",
+        "hub > 0 AS is_hub",
         f"array({', '.join(factor for factor, _, _ in terms)}) AS factors",
         f"array({', '.join(f'if({loads}, {load}, 0)' for _, loads, load in terms)}) AS loadings",
         f"{' + '.join(links)} AS links",
         f"{' + '.join(via)} AS via",
     )
-    return Background(described, len(terms), first_step, second_step)
+    return Background(described, len(terms), ratings, first_steps)
 
 
 def _find_hubs(model: SparseModel) -> tuple[list, dict]:
@@ -87,8 +87,10 @@ def _find_hubs(model: SparseModel) -> tuple[list, dict]:
 
 def _with_hub_terms(model: SparseModel, users: list, items: list) -> DataFrame:
     """The items with their own dimension as a ``hub``, or 0, and what each hub gives them ``by_hub``."""
+    if not users and not items:
+        return model.items.selectExpr("*", "0 AS hub")
 
-    def dimension(column: str, hubs: list, first: int):
+    def dimension(column: str, hubs: list, first: int) -> Column:
         numbers = [F.when(F.col(column) == hub, number) for number, hub in enumerate(hubs, first)]
         return F.coalesce(*numbers, F.lit(0))
 
@@ -96,6 +98,7 @@ def _with_hub_terms(model: SparseModel, users: list, items: list) -> DataFrame:
     rated = model.scaled(model.ratings.where(F.col("user_id").isin(users))).withColumnRenamed("z", "weight")
     terms = [rated.withColumn("owner", dimension("user_id", users, 1))]
     if items:
-        terms.append(model.path_sums(marked.where("hub > 0").selectExpr("hub AS owner", "item_id", "1D AS weight")))
+        starts = marked.where("hub > 0").selectExpr("hub AS owner", "item_id", "1D AS weight")
+        terms.append(model.path_sums(starts))
     by_hub = "map_from_entries(collect_list(struct(owner, weight))) AS by_hub"
     return materialize(marked.join(aggregate(union_all(*terms), ["item_id"], by_hub), "item_id", "left"))

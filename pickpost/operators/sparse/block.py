@@ -1,7 +1,8 @@
-"""Ranking one block of profiles from its neighbourhood, inside a task."""
+"""Ranking one block of profiles from the baskets that it reaches, inside a task."""
 
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,11 @@ PATHS_PER_STEP = 1 << 17
 _NEAR = 2e-6
 
 
-def rank_block(items: pa.Table, raters: pa.Table, shortlist: Shortlist, selection: Selection) -> pa.Table:
+def rank_block(profiles: pa.Table, baskets: pa.Table, shortlist: Shortlist, selection: Selection) -> pa.Table:
     """Each ``owner``'s ``items`` and ``scores``, ``settled`` unless an unseen item might belong there."""
-    if not items.num_rows:
+    if not profiles.num_rows:
         return pa.table({})
-    block = _Block(items, raters, shortlist, selection)
+    block = _Block(profiles, baskets, shortlist, selection)
     steps = np.flatnonzero(np.diff(block.paths.cumsum() // PATHS_PER_STEP)) + 1
     parts = [part for owners in pairwise([0, *steps, len(block.owners)]) for part in block.rank(*owners)]
     codes, scores, _ = zip(*parts)
@@ -35,81 +36,80 @@ def rank_block(items: pa.Table, raters: pa.Table, shortlist: Shortlist, selectio
             "owner": block.owners,
             "items": split_lists(block.ids.take(picks.columns), lengths),
             "scores": split_lists(picks.values + 0.0, lengths),
-            "settled": block.is_closed(picks, np.arange(len(lengths)), *block.rest_bounds),
+            "settled": block.is_closed(picks, np.arange(len(lengths)), block.unlisted),
         }
     )
 
 
-class _Block:
-    """A block's profiles and its part of the graph, with the items numbered in id order."""
+class _Bounds(NamedTuple):
+    """Per group of items: their lowest and highest factors, and their lowest number."""
+
+    low: np.ndarray
+    high: np.ndarray
+    first: np.ndarray
 
-    def __init__(self, items: pa.Table, raters: pa.Table, shortlist: Shortlist, selection: Selection):
-        self.selection = selection
-        sources = [pc.list_flatten(raters["items"]), *(table["item_id"] for table in (items, *shortlist))]
-        self.ids, (reached, self.own, self.listed, firsts) = _numbered(sources)
-        self.bits = len(self.ids).bit_length()
 
-        dimensions = len(items["loadings"][0])
-        self.factors = np.zeros((dimensions, len(self.ids)))
-        self.links = np.zeros(len(self.ids), np.int32)
+class _Block:
+    """A block's profiles and its part of the graph, with owners and items numbered in id order."""
+
+    def __init__(self, profiles: pa.Table, baskets: pa.Table, shortlist: Shortlist, selection: Selection):
+        sources = [pc.list_flatten(baskets["items"]), *(table["item_id"] for table in (profiles, *shortlist))]
+        self.ids, (rated, own, self.listed, firsts) = _numbered(sources)
+        self.bits, self.selection = len(self.ids).bit_length(), selection
+        self._read_factors(baskets, rated, shortlist, firsts, dimensions=len(profiles["loadings"][0]))
+
+        self.owners, (owners,) = _numbered([profiles["owner"]])
+        weights = profiles["weight"].to_numpy()
+        self.profiles = Cells(owners.astype(np.int64) << self.bits | own, weights, self.bits).summed()
+        self.loadings = np.zeros((len(self.owners), len(self.factors)))
+        np.add.at(self.loadings, owners, from_lists(profiles["loadings"], len(self.factors)) * weights[:, None])
+        self.via = np.zeros(len(self.owners), np.int32)
+        np.bitwise_or.at(self.via, owners, profiles["via"].to_numpy())
+        self.alone, starts_paths = np.zeros((2, len(self.ids)), bool)
+        self.alone[own], starts_paths[own] = profiles["alone"].to_numpy(), ~profiles["is_hub"].to_numpy()
+
+        users, z = pc.list_parent_indices(baskets["items"]).to_numpy().astype(np.int32), _flat(baskets["z"])
+        out, back, shape = starts_paths[rated], _flat(baskets["offered"]), (len(self.ids), len(baskets))
+        self.raters_of = SparseRows(rated[out], users[out], z[out], shape)
+        self.items_of = SparseRows(users[back], rated[back], z[back], shape[::-1])
+        reach = np.bincount(rated[out], np.bincount(users)[users[out]], len(self.ids))
+        self.paths = np.bincount(owners, reach[own] + 1)
+
+    def _read_factors(
+        self, baskets: pa.Table, rated: np.ndarray, shortlist: Shortlist, firsts: np.ndarray, dimensions: int
+    ) -> None:
+        """The background of the items at hand, and bounds on that of the unlisted and of all items."""
+        self.factors, self.links = np.zeros((dimensions, len(self.ids))), np.zeros(len(self.ids), np.int32)
         for dimension, factor in enumerate(self.factors):
-            factor[reached] = _flat(raters[f"factor{dimension}"])
-        self.links[reached] = _flat(raters["links"])
+            factor[rated] = _flat(baskets[f"factor{dimension}"])
         self.factors[:, self.listed] = from_lists(shortlist.items["factors"], dimensions).T
-        self.links[self.listed] = shortlist.items["links"].to_numpy()
-
-        # Bounds are boxes of factors, each with the lowest item number in it.
-        boxes = _flat(shortlist.rest["box"]).reshape(-1, 2, dimensions)
-        corners = np.sort(np.vstack([self.factors.T[self.listed], *boxes]), axis=0)
-        self.rest_bounds = boxes, firsts
-        self.whole_bounds = (corners[None, [0, -1]], np.zeros(1)) if len(corners) else self.rest_bounds
-
-        # Raters who have no offered item share an empty last row.
-        users = pc.index_in(pc.list_flatten(items["raters"]), raters["user_id"].combine_chunks())
-        users, baskets = users.fill_null(len(raters)).to_numpy(), np.append(_lengths(raters["items"]), 0)
-        rated, scale = pc.list_parent_indices(items["raters"]).to_numpy(), items["scale"].to_numpy()
-        z = _flat(items["ratings"]) * scale[rated]
-        self.raters_of = SparseRows(_lengths(items["raters"]), users, z, len(baskets))
-        self.items_of = SparseRows(baskets, reached, _flat(raters["z"]), len(self.ids))
-        self.only_self = (scale == 0) & items["offered"].to_numpy()
-        self._read_profiles(items, reach=np.bincount(rated, baskets[users], len(items)))
-
-    def _read_profiles(self, items: pa.Table, reach: np.ndarray) -> None:
-        """A matrix of owners by rows of ``items``, and per owner what their items add up to."""
-        owners = pc.list_flatten(items["owners"]).combine_chunks().dictionary_encode()
-        bits, rows = len(items).bit_length(), pc.list_parent_indices(items["owners"]).to_numpy()
-        codes = owners.indices.to_numpy().astype(np.int64) << bits | rows
-        self.owners, self.profiles = owners.dictionary, Cells(codes, _flat(items["weights"]), bits).summed()
-        self.starts = np.searchsorted(self.profiles.rows, np.arange(len(self.owners) + 1))
-        rows, starts = self.profiles.columns, self.starts[:-1]
-        loadings = from_lists(items["loadings"], len(self.factors))[rows] * self.profiles.values[:, None]
-        self.loadings = np.add.reduceat(loadings, starts)
-        self.via = np.bitwise_or.reduceat(items["via"].to_numpy()[rows], starts)
-        self.paths = np.add.reduceat(reach[rows], starts)
+        self.links[rated], self.links[self.listed] = _flat(baskets["links"]), shortlist.items["links"]
+
+        low, high = np.hsplit(from_lists(shortlist.rest["box"], 2 * dimensions), 2)
+        corners = np.sort(np.vstack([self.factors.T[self.listed], low, high]), axis=0)
+        self.unlisted = _Bounds(low, high, firsts)
+        self.everything = _Bounds(corners[:1], corners[-1:], np.zeros(1))
 
     def rank(self, first: int, end: int) -> Iterator[Cells]:
         """The picks of a range of owners. Lists that paths alone do not close look at the shortlist too."""
-        profiles = self.profiles.take(slice(self.starts[first], self.starts[end]))
-        profiles = profiles._replace(codes=profiles.codes - (first << profiles.bits))
+        owners, profiles = np.arange(first, end), self.profiles.between(first, end).shifted(-first)
         # A constant item correlates with itself alone, so it scores its own weight.
-        constant = profiles.take(self.only_self[profiles.columns])
-        sums = self.items_of.combine(self.raters_of.combine(profiles))
-        sums = sums.plus(constant.rows, self.own[constant.columns], constant.values)
-        own, owners = profiles.rows << self.bits | self.own[profiles.columns], np.arange(first, end)
-
-        picks = self._best(sums, owners, own)
-        closed = self.is_closed(picks, owners, *self.whole_bounds)
+        constants = profiles.take(self.alone[profiles.columns])
+        sums = self.items_of.combine(self.raters_of.combine(profiles)).plus(constants)
+        picks = self._best(sums, owners, profiles)
+        closed = self.is_closed(picks, owners, self.everything)
         yield picks.take(closed[picks.rows - first])
+
         still_open, at_a_time = np.flatnonzero(~closed), PATHS_PER_STEP // (len(self.listed) + 1) + 1
         for start in range(0, len(still_open), at_a_time):
             rows = still_open[start : start + at_a_time]
-            allowed = self.via[owners[rows], None] & self.links[self.listed] != 0
-            row, item = np.nonzero(allowed | (not self.selection.linked_only))
-            part = sums.take(slice(*np.searchsorted(sums.codes, np.array([rows[0], rows[-1] + 1]) << self.bits)))
-            part = part.take(~closed[part.rows]).plus(rows[row], self.listed[item], np.zeros(len(row)))
-            yield self._best(part, owners, own)
+            is_linked = self.via[owners[rows], None] & self.links[self.listed] != 0
+            codes = (rows[:, None] << self.bits | self.listed)[is_linked | (not self.selection.linked_only)]
+            reached = sums.between(rows[0], rows[-1] + 1)
+            candidates = reached.take(~closed[reached.rows]).plus(Cells(codes, np.zeros(len(codes)), self.bits))
+            yield self._best(candidates, owners, profiles)
 
-    def is_closed(self, picks: Cells, owners: np.ndarray, boxes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    def is_closed(self, picks: Cells, owners: np.ndarray, bounds: _Bounds) -> np.ndarray:
         """For each of the owners, whether no item within the bounds could enter their picks."""
         start, end = (np.searchsorted(picks.rows, owners, side) for side in ("left", "right"))
         full = end - start == self.selection.length
@@ -118,41 +118,37 @@ class _Block:
         last = picks.take(end[full] - 1)
         last_key[full, 0], last_item[full, 0] = score_keys(last.values), last.columns
         loadings = self.loadings[owners]
-        ceilings = score_keys(np.minimum(loadings, 0) @ boxes[:, 0].T + np.maximum(loadings, 0) @ boxes[:, 1].T)
-        beaten = (ceilings < last_key) | ((ceilings == last_key) & (firsts > last_item))
+        ceilings = score_keys(np.minimum(loadings, 0) @ bounds.low.T + np.maximum(loadings, 0) @ bounds.high.T)
+        beaten = (ceilings < last_key) | ((ceilings == last_key) & (bounds.first > last_item))
         return beaten.all(axis=1) | (self.selection.linked_only & (self.via[owners] == 0))
 
-    def _best(self, sums: Cells, owners: np.ndarray, own: np.ndarray) -> Cells:
+    def _best(self, sums: Cells, owners: np.ndarray, profiles: Cells) -> Cells:
         """Each owner's leading items by rounded score and then number. Rows of the sums index the owners."""
-        bounds = np.searchsorted(sums.codes, np.arange(len(owners) + 1) << self.bits)
-        sizes, scores, items, length = np.diff(bounds), sums.values, sums.columns, self.selection.length
+        edges = np.searchsorted(sums.codes, np.arange(len(owners) + 1) << self.bits)
+        sizes, scores, items, length = np.diff(edges), sums.values, sums.columns, self.selection.length
         for factor, loadings in zip(self.factors, self.loadings[owners].T):
             scores = scores + factor[items] * loadings.repeat(sizes)
         if self.selection.skip_own and len(scores):
-            at = np.searchsorted(sums.codes, own) % len(scores)
-            scores[at[sums.codes[at] == own]] = -np.inf
+            at = np.searchsorted(sums.codes, profiles.codes) % len(scores)
+            scores[at[sums.codes[at] == profiles.codes]] = -np.inf
 
-        cutoffs = np.full(len(owners), -np.inf)
+        cutoffs = np.full(len(owners), np.finfo(float).min)
         for row in np.flatnonzero(sizes > length + 64):
-            cutoffs[row] = np.partition(scores[bounds[row] : bounds[row + 1]], -length)[-length] - _NEAR
-        near = Cells(sums.codes, scores, self.bits).take((scores > cutoffs.repeat(sizes)).nonzero()[0])
+            cutoffs[row] = max(cutoffs[row], np.partition(scores[edges[row] : edges[row + 1]], -length)[-length])
+        near = Cells(sums.codes, scores, self.bits).take((scores >= (cutoffs - _NEAR).repeat(sizes)).nonzero()[0])
         if self.selection.positive_only:
             near = near.take(score_keys(near.values) > 0)
         near = near.take(np.lexsort((-score_keys(near.values), near.rows)))
-        best = near.take(np.arange(len(near.codes)) - np.searchsorted(near.rows, near.rows) < length)
-        return best._replace(codes=best.codes + (owners[0] << self.bits))
+        places = np.arange(len(near.codes)) - np.searchsorted(near.rows, near.rows)
+        return near.take(places < length).shifted(owners[0])
 
 
 def _numbered(sources: list[pa.ChunkedArray]) -> tuple[pa.Array, list[np.ndarray]]:
     """The distinct ids of all the sources in order, and each source as positions among them."""
     encoded = pa.concat_arrays([chunk for ids in sources for chunk in ids.chunks]).dictionary_encode()
     positions = (pc.rank(encoded.dictionary).to_numpy() - 1).astype(np.int32)[encoded.indices.to_numpy()]
-    return encoded.dictionary.sort(), np.split(positions, np.cumsum([len(ids) for ids in sources[:-1]]))
+    return encoded.dictionary.sort(), np.split(positions, np.cumsum([len(ids) for ids in sources])[:-1])
 
 
 def _flat(lists: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
-
-
-def _lengths(lists: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_value_length(lists).fill_null(0).to_numpy()

@@ -1,84 +1,74 @@
 """Grouping profiles into blocks, and bringing each block the ratings within two steps of it.
 
-A block gets each item's raters and each rater's items once, as packed arrays, however many of its
-profiles reach them. Products along the paths are formed in the task and never shuffled.
+A block gets the *basket* of every rater of its items: that user's ratings as packed arrays, once,
+however many of its profiles reach them. Products along the paths are formed in the task and never
+shuffled.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from pickpost import limits
 from pickpost.functions.expressions import bucket, every_bucket, struct
 from pickpost.functions.frames import aggregate
-from pickpost.operators.joins import lookup, small_partitions
+from pickpost.operators.joins import balanced_join, lookup, small_partitions
 from pickpost.operators.sparse.background import Background
 from pickpost.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """``profiles`` with their ``block`` number below ``count``, and the graph that they may need.
+    """``profiles`` and the ``baskets`` that they need, both with a ``block`` number below ``count``.
 
-    If a task ``holds_all`` ratings, no block's reach has to be worked out. ``oversized`` lists the
-    owners who reach too much for one task, if there are any.
+    ``oversized`` lists the owners who reach too much for one task, if there are any.
     """
 
-    profiles: DataFrame
     count: int
-    background: Background
-    holds_all: bool
+    profiles: DataFrame
+    baskets: DataFrame
     oversized: DataFrame | None = None
 
 
 def form_blocks(background: Background, profiles: DataFrame, ratings: int) -> Blocks:
-    """Use as many blocks as it takes for what each one reaches to fit in a task."""
+    """Use as many blocks as it takes for what each one reaches to fit in a task.
+
+    If a task can hold all the model's ``ratings``, no block's reach has to be worked out.
+    """
     capacity, count = limits.ROWS_PER_TASK.of(profiles.sparkSession), small_partitions(profiles.sparkSession)
     if ratings <= capacity:
-        return Blocks(_in_blocks(profiles, count), count, background, holds_all=True)
+        baskets = _baskets(background, background.ratings).selectExpr("*", f"{every_bucket(count)} AS block")
+        return Blocks(count, _in_blocks(background, profiles, count), baskets)
 
     total = "sum(coalesce(reach, 1)) AS reach"
-    per_user = materialize(aggregate(background.second_step, ["user_id"], "count(*) AS reach"))
-    per_item = materialize(aggregate(lookup(background.first_step, per_user, ["user_id"]), ["item_id"], total))
+    per_user = materialize(aggregate(background.ratings, ["user_id"], "count(*) AS reach"))
+    per_item = aggregate(lookup(background.first_steps, per_user, ["user_id"]), ["item_id"], total)
     per_owner = materialize(aggregate(lookup(profiles, per_item, ["item_id"], "left"), ["owner"], total))
 
     # Blocks are filled by hash to half the capacity, from owners of at most an eighth of it.
     too_far = f"reach > {capacity // 8}"
     work, oversized = per_owner.selectExpr(f"sum(if({too_far}, 0, reach))", f"count_if({too_far})").first()
     count = max(count, 2 * (work or 0) // capacity)
-    needed = replace(
-        background,
-        first_step=lookup(background.first_step, per_item.where(too_far), ["item_id"], "left_anti"),
-        second_step=lookup(background.second_step, per_user.where(too_far), ["user_id"], "left_anti"),
-    )
     left_out = per_owner.where(too_far).select("owner")
-    fitting = _in_blocks(lookup(profiles, left_out, ["owner"], "left_anti"), count)
-    return Blocks(fitting, count, needed, holds_all=False, oversized=left_out if oversized else None)
+    fitting = materialize(_in_blocks(background, lookup(profiles, left_out, ["owner"], "left_anti"), count))
 
+    wanted = fitting.select("block", "item_id").distinct()
+    raters = balanced_join(wanted, background.first_steps, ["item_id"]).select("block", "user_id").distinct()
+    ordinary = lookup(background.ratings, per_user.where(too_far), ["user_id"], "left_anti")
+    baskets = lookup(raters, _baskets(background, ordinary).hint("merge"), ["user_id"])
+    return Blocks(count, fitting, baskets, left_out if oversized else None)
 
-def gather(blocks: Blocks) -> tuple[DataFrame, DataFrame]:
-    """Per block: its profiles' items with their raters, and those raters with their items."""
-    background = blocks.background
-    raters = _packed(background.first_step, ["item_id"], raters="user_id", ratings="rating")
-    described = background.items.drop("factors", "links").join(raters, "item_id", "left")
-    wanted = _packed(blocks.profiles, ["block", "item_id"], owners="owner", weights="weight")
-
-    offered = lookup(background.second_step, background.items.where("offered"), ["item_id"])
-    factors = {f"factor{at}": f"factors[{at}]" for at in range(background.dimensions)}
-    baskets = _packed(offered, ["user_id"], items="item_id", z="rating * scale", links="links", **factors)
-    if blocks.holds_all:
-        return lookup(wanted, described, ["item_id"]), baskets.selectExpr("*", f"{every_bucket(blocks.count)} AS block")
-    items = lookup(wanted, materialize(described), ["item_id"])
-    reached = items.selectExpr("block", "explode(raters) AS user_id").distinct()
-    return items, lookup(reached, baskets, ["user_id"])
 
+def _in_blocks(background: Background, profiles: DataFrame, count: int) -> DataFrame:
+    items = background.items.selectExpr("item_id", "is_hub", "loadings", "via", "offered AND scale = 0 AS alone")
+    return lookup(profiles.selectExpr("*", f"{bucket(count, 'owner')} AS block"), items, ["item_id"])
 
-def _in_blocks(profiles: DataFrame, count: int) -> DataFrame:
-    return profiles.selectExpr("*", f"{bucket(count, 'owner')} AS block")
 
-
-def _packed(rows: DataFrame, keys: list[str], **arrays: str) -> DataFrame:
-    """One row per key with parallel arrays. Spark underestimates those, so it must not broadcast them."""
+def _baskets(background: Background, ratings: DataFrame) -> DataFrame:
+    """One row per user, with parallel arrays of their items' ids, scaled ratings and properties."""
+    factors = {f"factor{at}": f"factors[{at}]" for at in range(background.dimensions)}
+    arrays = {"items": "item_id", "z": "rating * scale", "offered": "offered", "links": "links", **factors}
     entry = struct(*(f"{value} AS {name}" for name, value in arrays.items()))
-    lists = aggregate(rows, keys, f"collect_list({entry}) AS packed")
-    return lists.select(*keys, *(f"packed.{name}" for name in arrays)).hint("merge")
+    described = lookup(ratings, background.items, ["item_id"])
+    packed = aggregate(described, ["user_id"], f"collect_list({entry}) AS packed")
+    return packed.select("user_id", *(f"packed.{name}" for name in arrays))

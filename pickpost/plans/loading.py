@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pickpost.concurrency import alongside
+from pickpost.operators.joins import is_small, sharing_keys
 from pickpost.operators.mail.matching import POSTING_VERSION
 from pickpost.operators.merges import superseding_rows
 from pickpost.operators.store.writes import newer_cells, winning_puts
@@ -13,7 +14,7 @@ from pickpost.sources.tables import CELLS, PUTS, WIDE_ROWS, read_table
 from pickpost.storage import layouts
 from pickpost.storage.files import publish_tables
 from pickpost.storage.quarantine import quarantine
-from pickpost.storage.table import VERSION
+from pickpost.storage.table import VERSION, VersionedTable
 
 
 def create_store(spark: SparkSession, cells: str, store: str) -> None:
@@ -29,7 +30,8 @@ def import_wide_rows(spark: SparkSession, export: str, store: str) -> DataFrame:
     rows, table = read_table(spark, export, WIDE_ROWS), layouts.cell_store(spark, store)
     source = f"if({VERSION} > {table.latest()}, 'import', 'store') AS source"
     with alongside(spark, lambda: quarantine(ratings.unreadable_cells(rows), f"{store}/quarantine/imports")):
-        table.upsert(newer_cells(table.read(), ratings.decoded_cells(rows)))
+        cells = ratings.decoded_cells(rows)
+        table.upsert(newer_cells(_rivals(table, cells), cells))
     return table.read_with_versions().selectExpr(*table.schema.names, source)
 
 
@@ -69,7 +71,7 @@ def merge_puts(log: DataFrame, catalogue: Catalogue, folder: str, tag: str | Non
     """Quarantine a log's invalid puts, upsert its winning ones, and return those."""
     table, broken = layouts.rating_table(log.sparkSession, folder), ratings.broken_puts(log, catalogue)
     with alongside(log.sparkSession, lambda: quarantine(broken, f"{folder}/quarantine", tag)):
-        return table.upsert(winning_puts(table.read(), ratings.valid_puts(log, catalogue)), tag)
+        return table.upsert(winning_puts(_rivals(table, log), ratings.valid_puts(log, catalogue)), tag)
 
 
 def load_recipients(spark: SparkSession, lines: str, output: str) -> DataFrame:
@@ -89,10 +91,17 @@ def merge_postings(spark: SparkSession, delivery: str, folder: str) -> DataFrame
     """
     lines, table = POSTINGS.read(spark, delivery), layouts.job_table(spark, folder)
     with alongside(spark, lambda: quarantine(POSTINGS.broken(lines), f"{folder}/quarantine")):
-        table.upsert(superseding_rows(POSTINGS.valid(lines), table.read(), table.keys, POSTING_VERSION))
+        postings = POSTINGS.valid(lines)
+        table.upsert(superseding_rows(postings, _rivals(table, postings), table.keys, POSTING_VERSION))
     return table.read()
 
 
+def _rivals(table: VersionedTable, incoming: DataFrame) -> DataFrame:
+    """The stored rows that a delivery competes with. A large table is filtered before any shuffle."""
+    stored = table.read()
+    return stored if is_small(stored) else table.read(only=sharing_keys(incoming, table.keys))
+
+
 def _load_lines(spark: SparkSession, kind: LineFormat, path: str, output: str) -> DataFrame:
     lines = kind.read(spark, path)
     publish_tables(spark, output, rows=kind.valid(lines), quarantine=kind.broken(lines))

@@ -6,7 +6,7 @@ ratings changed and adds their new ones; all other users are left alone.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pickpost.operators.joins import lookup
+from pickpost.operators.joins import sharing_keys
 from pickpost.operators.matrix.ratings import RatingMatrix
 from pickpost.operators.recommend import running_sums
 from pickpost.operators.recommend.running_sums import RunningSums
@@ -47,8 +47,8 @@ def refresh_model(spark: SparkSession, puts: str, folder: str) -> DataFrame:
 
     pairs, changes = _load(spark, folder, summed), table.written_after(summed)
     if not changes.isEmpty():
-        users = changes.select("user_id").distinct()
-        old, new = (lookup(table.read(as_of), users, ["user_id"], "left_semi") for as_of in (summed, None))
+        writers = sharing_keys(changes, ["user_id"])
+        old, new = table.read(as_of=summed, only=writers), table.read(only=writers)
         moved = running_sums.terms(old, catalogue, sign=-1), running_sums.terms(new, catalogue)
         pairs = _save(folder, table.latest(), pairs, *moved)
     sums = RunningSums(pairs, catalogue.size)

@@ -1,7 +1,7 @@
 """Parquet tables that take upserts without being rewritten."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,9 @@ VERSION = "_version"
 # Upserts after which a snapshot is written, to keep reads cheap.
 COMPACT_AFTER = 32
 
+# Keeps or drops rows by their keys alone.
+type KeyFilter = Callable[[DataFrame], DataFrame]
+
 _FOLDER = re.compile(r"v(\d+)-(snapshot|append|upsert)(?:-(.+))?")
 
 
@@ -62,25 +65,28 @@ class VersionedTable:
         """The number of the last write, 0 if there was none."""
         return max((version.number for version in self.versions()), default=0)
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The current rows, or those after the write numbered ``as_of``."""
-        return self.read_with_versions(as_of).drop(VERSION)
+    def read(self, as_of: int | None = None, only: KeyFilter | None = None) -> DataFrame:
+        """The current rows, or those after the write numbered ``as_of``.
+
+        ``only`` is applied before versions are compared, so reading a few keys shuffles only those.
+        """
+        return self.read_with_versions(as_of, only).drop(VERSION)
 
     def read_before(self, tag: str) -> DataFrame:
         """The rows as they were before the write with this tag, whether or not it has happened."""
         return self.read(next((v.number - 1 for v in self.versions() if v.tag == tag), None))
 
-    def read_with_versions(self, as_of: int | None = None) -> DataFrame:
+    def read_with_versions(self, as_of: int | None = None, only: KeyFilter | None = None) -> DataFrame:
         """Like :meth:`read`, with the number of the write that brought each row in ``_version``."""
         live = _live([v for v in self.versions() if as_of is None or v.number <= as_of])
         upserts = [version for version in live[1:] if version.kind == UPSERT]
         if not upserts:
-            return self._scan(live)
+            return self._scan(live, only)
         last = live.index(upserts[-1])
         replaced = [f"old.{key} = new.{key}" for key in self.keys] + [f"old.{VERSION} < new.{VERSION}"]
-        older, newer = self._scan(live[:last]).alias("old"), self._scan(upserts).alias("new")
+        older, newer = self._scan(live[:last], only).alias("old"), self._scan(upserts, only).alias("new")
         kept = older.join(newer, F.expr(" AND ".join(replaced)), "left_anti")
-        return kept.union(self._scan(live[last:]))
+        return kept.union(self._scan(live[last:], only))
 
     def written_after(self, number: int) -> DataFrame:
         """The rows of all writes after the one with this number, even if replaced since."""
@@ -129,10 +135,12 @@ class VersionedTable:
         with files.publishing(self.spark, f"{self.path}/{version.folder}") as folder:
             rows.write.parquet(folder)
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+    def _scan(self, versions: Sequence[Version], only: KeyFilter | None = None) -> DataFrame:
         schema = StructType([*self.schema, StructField(VERSION, LongType())])
-        folders = [f"{self.path}/{version.folder}" for version in versions]
-        return self.spark.read.schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)
+        if not versions:
+            return no_rows(self.spark, schema)
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{v.folder}" for v in versions))
+        return only(rows) if only else rows
 
 
 def _live(versions: list[Version]) -> list[Version]:

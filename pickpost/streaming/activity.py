@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pickpost.functions.expressions import micros, time_slot
 from pickpost.functions.frames import aggregate, union_all
-from pickpost.operators.joins import lookup
+from pickpost.operators.joins import sharing_keys
 from pickpost.operators.ranking import top_n
 from pickpost.sources.catalogue import Catalogue
 from pickpost.sources.ratings import valid_puts
@@ -86,7 +86,7 @@ def follow_sessions(
             "count(*) AS puts",
             "collect_set(item_id) AS items",
         )
-        earlier = lookup(table.read(), batch.select("user_id").distinct(), ["user_id"], "left_semi")
+        earlier = table.read(only=sharing_keys(batch, table.keys))
         table.upsert(merge_sessions(union_all(slots, earlier)), tag)
 
     writes = valid_puts(pace.follow(spark, puts, PUTS), catalogue).dropDuplicates(["put_id"])

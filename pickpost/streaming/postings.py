@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pickpost.concurrency import alongside
 from pickpost.functions.expressions import micros, time_slot, utc_day
 from pickpost.functions.frames import aggregate, union_all
-from pickpost.operators.joins import balanced_join, lookup
+from pickpost.operators.joins import balanced_join, sharing_keys
 from pickpost.operators.mail.digests import count_and_best_jobs
 from pickpost.operators.mail.matching import fit, standing_patterns, with_fitting_patterns, with_pattern
 from pickpost.sources.mail import JOB, MEMBER, PLACE, POSTINGS, SEARCHES, MailFiles
@@ -66,7 +66,7 @@ def follow_daily_top_jobs(
     def update(batch: DataFrame, tag: str) -> None:
         new = hits.append(fit(patterns, aggregate(batch, [JOB, "mail_date", *PLACE], best_key), offer), tag)
         earlier = _within_span(hits.read_before(tag), batch, "mail_date")
-        touched = lookup(earlier, new.select(*lists.keys).distinct(), lists.keys, "left_semi")
+        touched = earlier.transform(sharing_keys(new, lists.keys))
         jobs = aggregate(union_all(new, touched), [*lists.keys, JOB], best_key)
         lists.upsert(count_and_best_jobs(jobs, lists.keys, list_length), tag)
 

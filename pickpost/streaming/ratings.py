@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pickpost.concurrency import alongside
 from pickpost.functions.frames import aggregate, union_all
-from pickpost.operators.joins import lookup
+from pickpost.operators.joins import sharing_keys
 from pickpost.operators.matrix.ratings import RatingMatrix
 from pickpost.operators.recommend.lists import LIST_LENGTH, recommend
 from pickpost.plans.loading import merge_puts, start_rating_table
@@ -76,8 +76,8 @@ def follow_lists(
 
     def rescore(batch: DataFrame, tag: str) -> None:
         merge_puts(batch, catalogue, folder, tag)
-        writers = valid_puts(batch, catalogue).select("user_id").distinct()
-        matrix = RatingMatrix.of(lookup(ratings.read(), writers, ["user_id"], "left_semi"), catalogue)
+        writers = sharing_keys(valid_puts(batch, catalogue), ["user_id"])
+        matrix = RatingMatrix.of(ratings.read(only=writers), catalogue)
         lists.upsert(recommend(correlations, matrix, list_length), tag)
 
     return for_each_batch(pace.follow(spark, puts, PUTS), folder, pace, rescore)
