@@ -34,7 +34,8 @@ class Cells(NamedTuple):
         """A summed matrix with further entries added."""
         if not len(other.codes):
             return self
-        return Cells(np.append(self.codes, other.codes), np.append(self.values, other.values), self.bits).summed()
+        codes, values = np.append(self.codes, other.codes), np.append(self.values, other.values)
+        return Cells(codes, values, self.bits).summed()
 
     def summed(self) -> "Cells":
         """One entry per cell, in order of row and column. A sum of 0 keeps its entry."""
@@ -49,6 +50,23 @@ class Cells(NamedTuple):
         np.not_equal(codes[1:], codes[:-1], out=starts[1:])
         return Cells(codes[starts], np.bincount(starts.cumsum(), self.values[order])[1:], self.bits)
 
+    def leading(self, count: int, slack: np.ndarray) -> "Cells":
+        """Like :meth:`summed`, but free to leave out sums far below their row's ``count`` largest.
+
+        Far means by more than the row's ``slack``. If it leaves any out, 0 is that far below too.
+        """
+        height, groups = len(slack), 1 << (8 * count).bit_length()
+        if groups > 1 << self.bits or height << self.bits > 16 * len(self.codes):
+            return self.summed()
+        sums = np.bincount(self.codes, self.values, height << self.bits).reshape(height, -1)
+        # The leaders of groups of columns are different cells, so they bound the largest from below.
+        leaders = sums.reshape(height, -1, groups).max(axis=1)
+        floor = np.partition(leaders, -count, axis=1)[:, -count] - slack
+        if floor.min() <= 0:
+            return self.summed()
+        codes = np.flatnonzero(sums >= floor[:, None])
+        return Cells(codes, sums.ravel()[codes], self.bits)
+
 
 class SparseRows:
     """A sparse matrix whose rows can be added up at the cost of their entries alone.
@@ -68,8 +86,8 @@ class SparseRows:
         self._columns = np.insert(columns, padded, columns[padded - 1]).reshape(-1, chunk)
         self._values = np.insert(values, padded, 0).reshape(-1, chunk)
 
-    def combine(self, weights: Cells) -> Cells:
-        """The product of the weights with this matrix."""
+    def terms(self, weights: Cells) -> Cells:
+        """The terms of the product of the weights with this matrix, not yet summed."""
         rows, sources = weights.rows, weights.columns
         chunks = self._chunks[sources]
         at = (self._ends[sources] - chunks.cumsum()).repeat(chunks)
@@ -78,7 +96,7 @@ class SparseRows:
         terms *= weights.values.repeat(chunks)[:, None]
         if rows.any():
             codes += (rows << self._bits).repeat(chunks)[:, None]
-        return Cells(codes.ravel(), terms.ravel(), self._bits).summed()
+        return Cells(codes.ravel(), terms.ravel(), self._bits)
 
 
 def _sorted_with_order(numbers: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:

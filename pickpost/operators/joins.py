@@ -61,17 +61,23 @@ def sharing_keys(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame],
     return lambda table: lookup(table, wanted, keys, "left_semi").select(*table.columns)
 
 
-def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def balanced_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], partners: str | None = None
+) -> DataFrame:
     """Inner join on keys that may repeat on both sides.
 
     A key can be light on the way in and heavy on the way out, which adaptive execution does not
     see. So the keys are counted first, and the pairs of each heavy key are laid out as a grid of
     tiles: a left row goes to one row of tiles, a right row to one column, and they meet once.
-    A large left side stays where it is if the right one is measured to be small.
+
+    ``partners`` may name a left column that already counts the key's right rows. A large left side
+    stays where it is if the right one, which may be a stream, is measured to be small.
     """
-    if not right.isStreaming and not is_small(left) and _can_broadcast(right):
+    if is_small(left) and (right.isStreaming or is_small(right)):
+        return lookup(left, right, keys)
+    if _can_broadcast(right):
         return left.join(F.broadcast(right), list(keys))
-    grids = _heavy_key_grids(left, right, keys)
+    grids = _heavy_key_grids(_key_counts(left, right, keys, partners))
     if grids is None:
         return lookup(left, right, keys)
     tiled = ["_key", *keys, "_left", "_right"]
@@ -94,16 +100,15 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     return pairs.drop("_key", "_left", "_right")
 
 
-def hot_key_filter(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> str | None:
-    """A condition that picks the keys too large for one task; None without such keys.
+def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> str | None:
+    """A condition that picks the keys with too many rows for one task; None without such keys."""
+    return None if is_small(rows) else oversized_keys(aggregate(rows, keys, "count(*) AS size"), keys, "size")
 
-    Each of the rows stands for ``weight`` rows of its key.
-    """
-    if is_small(rows):
-        return None
-    sizes = aggregate(_hashed(rows, keys), ["_key"], f"sum({weight}) AS size")
-    hot = sizes.where(f"size > {limits.ROWS_PER_TASK.of(rows.sparkSession)}")
-    found = [f"{row['_key']}L" for row in hot.orderBy(F.desc("size")).take(MAX_HOT_KEYS)]
+
+def oversized_keys(sizes: DataFrame, keys: Sequence[str], size: str) -> str | None:
+    """:func:`hot_key_filter` from a table that has each key's number of rows in ``size``."""
+    hot = _hashed(sizes.where(f"{size} > {limits.ROWS_PER_TASK.of(sizes.sparkSession)}"), keys)
+    found = [f"{row['_key']}L" for row in hot.orderBy(F.desc(size)).take(MAX_HOT_KEYS)]
     return f"{fingerprint(*keys)} IN ({', '.join(found)})" if found else None
 
 
@@ -113,29 +118,32 @@ def _hashed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _can_broadcast(rows: DataFrame) -> bool:
     """Whether rows from small sources are small themselves, measured uncompressed."""
-    if not is_small(rows):
+    if rows.isStreaming or not is_small(rows):
         return False
     size = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
     return size <= limits.SMALL_INPUT_BYTES.of(rows.sparkSession)
 
 
-def _heavy_key_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def _key_counts(left: DataFrame, right: DataFrame, keys: Sequence[str], partners: str | None) -> DataFrame:
+    """The ``left_rows`` and ``right_rows`` of every ``_key``. A stream counts as one row per key."""
+    if partners or right.isStreaming:
+        counts = ["count(*) AS left_rows", f"max({partners or 1}) AS right_rows"]
+        return aggregate(_hashed(left, keys), ["_key"], *counts)
+    sides, key = {"left": left, "right": right}, f"{fingerprint(*keys)} AS _key"
+    marked = union_all(*(rows.selectExpr(key, f"'{name}' AS side") for name, rows in sides.items()))
+    return aggregate(marked, ["_key"], *(f"count_if(side = '{name}') AS {name}_rows" for name in sides))
+
+
+def _heavy_key_grids(counts: DataFrame) -> DataFrame | None:
     """For each key with too many pairs for one task, into how many parts to cut each side."""
-    sides = {"left": left, "right": right}
-    measured = {name: rows for name, rows in sides.items() if not rows.isStreaming}
-    if all(map(is_small, measured.values())):
-        return None
-    spark = left.sparkSession
+    spark = counts.sparkSession
     budget = limits.ROWS_PER_TASK.of(spark)
-    key = f"{fingerprint(*keys)} AS key"
-    marked = union_all(*(rows.selectExpr(key, f"'{name}' AS side") for name, rows in measured.items()))
-    counts = [f"greatest(count_if(side = '{name}'), 1D) AS {name}_rows" for name in sides]
-    sizes = aggregate(marked, ["key"], *counts).selectExpr("*", "left_rows * right_rows AS pairs")
+    heavy = counts.selectExpr("*", "double(left_rows) * right_rows AS pairs").where(f"pairs > {budget}")
     grids = []
-    for row in sizes.where(f"pairs > {budget}").orderBy(F.desc("pairs")).take(MAX_HOT_KEYS):
+    for row in heavy.orderBy(F.desc("pairs")).take(MAX_HOT_KEYS):
         tiles = min(math.ceil(row.pairs / budget), 4 * shuffle_partitions(spark))
         parts = min(max(round(math.sqrt(tiles * row.left_rows / row.right_rows)), 1), tiles)
-        grids.append({"_key": row.key, "left_parts": parts, "right_parts": math.ceil(tiles / parts)})
+        grids.append({"_key": row["_key"], "left_parts": parts, "right_parts": math.ceil(tiles / parts)})
     if not grids:
         return None
     return spark.createDataFrame(pa.Table.from_pylist(grids), "_key bigint, left_parts int, right_parts int")

@@ -4,7 +4,7 @@ A digest is the member number, a comma, and one line per entry: the job number,
 business name.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,8 +12,15 @@ from pyspark.sql import DataFrame
 from pickpost import limits
 from pickpost.functions.expressions import ordered_list, utc_day
 from pickpost.functions.frames import aggregate, union_all
-from pickpost.operators.joins import is_small, lookup
-from pickpost.operators.mail.matching import BEST_FIRST, ENTRY_TEXT, current_jobs, fit, standing_patterns
+from pickpost.operators.joins import lookup
+from pickpost.operators.mail.matching import (
+    BEST_FIRST,
+    ENTRY_TEXT,
+    current_jobs,
+    fit,
+    fit_and_measure,
+    standing_patterns,
+)
 from pickpost.operators.ranking import top_n
 from pickpost.sources.mail import JOB, MEMBER, PLACE
 from pickpost.storage.scratch import materialize
@@ -27,19 +34,11 @@ _ENTRY_ORDER = ", ".join([*BEST_FIRST, "gyo_name"])
 _SALUTATION = f"concat({MEMBER}, ',')"
 
 
-def digest_entries(recipients: DataFrame, searches: DataFrame, postings: DataFrame) -> DataFrame:
-    """Each member's entries, with the number of ``copies`` that a row stands for.
+def assemble(entries: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """One row per member and ``per`` group, with the number of ``entries`` and the ``digest``.
 
-    Repeated lines repeat entries. They are counted before the join and multiplied, so a flood of
-    equal lines costs no more than one.
+    Each row of the entries stands for a number of ``copies``.
     """
-    offers = aggregate(postings, [*PLACE, *ENTRY], "count(*) AS lines")
-    matches = fit(standing_patterns(recipients, searches), offers, [*ENTRY, "lines"])
-    return matches.selectExpr(MEMBER, *ENTRY, "weight * lines AS copies")
-
-
-def assemble(entries: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """One row per member and ``per`` group, with the number of ``entries`` and the ``digest``."""
     body = f"listagg({_repeated_entry('copies')}, chr(10)) WITHIN GROUP (ORDER BY {_ENTRY_ORDER})"
     return aggregate(entries, [*per, MEMBER], "sum(copies) AS entries", f"{_SALUTATION} || {body} AS digest")
 
@@ -53,16 +52,15 @@ class Digests:
     long_entries: DataFrame | None
 
     @classmethod
-    def compose(
-        cls, entries: DataFrame, sizes: Callable[[], DataFrame], per: tuple[str, ...] = ()
-    ) -> "Digests":
-        """``sizes`` gives the ``bytes`` of every digest. It is called only for a large input."""
+    def compose(cls, entries: DataFrame, sizes: DataFrame | None, per: tuple[str, ...] = ()) -> "Digests":
+        """``sizes`` has the ``bytes`` of every digest. A small input can do without."""
         key, long_entries = [*per, MEMBER], None
-        if not is_small(entries):
+        if sizes is not None:
             limit = limits.DIGEST_BYTES.of(entries.sparkSession)
-            long = materialize(sizes().where(f"bytes > {limit}").select(*key))
+            long = materialize(sizes.where(f"bytes > {limit}").select(*key))
             if not long.isEmpty():
-                entries, long_entries = (lookup(entries, long, key, how) for how in ("anti", "semi"))
+                long_entries = materialize(lookup(entries, long, key, "left_semi"))
+                entries = lookup(entries, long, key, "left_anti")
         return cls(per, materialize(assemble(entries, per)), long_entries)
 
     def rows(self) -> DataFrame:
@@ -84,13 +82,24 @@ class Digests:
 
     def _long_lines(self) -> DataFrame:
         digest = f"PARTITION BY {', '.join([*self.per, MEMBER])} ORDER BY {_ENTRY_ORDER}"
-        numbered = self.long_entries.selectExpr("*", f"sum(1) OVER ({digest} ROWS UNBOUNDED PRECEDING) AS position")
+        numbered = self.long_entries.selectExpr("*", f"row_number() OVER ({digest}) AS position")
         rows = numbered.selectExpr("*", f"explode(sequence(0L, copies - 1, {COPIES_PER_ROW})) AS written")
         opening = f"if(position = 1 AND written = 0, {_SALUTATION}, '')"
         text = _repeated_entry(f"least(copies - written, {COPIES_PER_ROW})")
         return rows.selectExpr(*self.per, MEMBER, "position", "written", f"{opening} || {text} AS text")
 
 
+def full_digests(recipients: DataFrame, searches: DataFrame, postings: DataFrame) -> Digests:
+    """Each member's digest, with an entry for every match.
+
+    Repeated lines repeat entries. They are counted before the join and multiplied, so a flood of
+    equal lines costs no more than one.
+    """
+    offers = aggregate(postings, [*PLACE, *ENTRY], "count(*) AS lines")
+    matches, sizes = fit_and_measure(standing_patterns(recipients, searches), offers, [*ENTRY, "lines"])
+    return Digests.compose(matches.selectExpr(MEMBER, *ENTRY, "weight * lines AS copies"), sizes)
+
+
 def best_jobs(jobs: DataFrame, group: Sequence[str], count: int, shown: str = JOB) -> DataFrame:
     """Per group of distinct jobs, the expression ``shown`` for each of its ``top_jobs``."""
     first = top_n(jobs, group, BEST_FIRST, count)

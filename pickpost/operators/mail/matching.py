@@ -15,10 +15,11 @@ from itertools import product
 from pyspark.sql import DataFrame
 
 from pickpost.functions.frames import aggregate, union_all
-from pickpost.operators.joins import balanced_join, hot_key_filter, is_small, lookup
+from pickpost.operators.joins import balanced_join, is_small, lookup, oversized_keys
 from pickpost.operators.merges import latest_rows
 from pickpost.operators.ranking import running_total
 from pickpost.sources.mail import JOB, MEMBER, PLACE, SEARCH_FIELDS
+from pickpost.storage.scratch import materialize
 
 # The code that means "any" in a search, and the prefix of search fields next to posting fields.
 WILDCARD = "null"
@@ -32,8 +33,9 @@ BEST_FIRST = ("kyubo_sort DESC", JOB)
 # The latest line of a job counts. A line without a time is the oldest.
 POSTING_VERSION = ("posted_at", "line_id")
 
-# What a match adds to a digest.
+# What a match adds to a digest, and its size with the line end.
 ENTRY_TEXT = f"concat({JOB}, ' ', gyo_name)"
+ENTRY_BYTES = f"(octet_length({ENTRY_TEXT}) + 1)"
 
 _ANY = f"'{WILDCARD}'"
 
@@ -70,6 +72,23 @@ def fit(patterns: DataFrame, postings: DataFrame, keep: Sequence[str]) -> DataFr
     return balanced_join(patterns, with_fitting_patterns(postings, *keep), ["pattern"])
 
 
+def fit_and_measure(
+    patterns: DataFrame, postings: DataFrame, keep: Sequence[str]
+) -> tuple[DataFrame, DataFrame | None]:
+    """:func:`fit`, and unless the input is small, each member's ``entries`` and ``bytes`` of matches.
+
+    A match counts its pattern's ``weight`` times its posting's ``lines``. One counting pass, which
+    forms no pairs, finds both the heavy patterns and the heavy members.
+    """
+    if is_small(patterns) and is_small(postings):
+        return fit(patterns, postings, keep), None
+    served = materialize(lookup(patterns, _supply(postings), ["pattern"]))
+    listed = with_fitting_patterns(postings, *keep)
+    matches = balanced_join(served.drop("entries", "bytes"), listed, ["pattern"], partners="offers")
+    sizes = aggregate(served, [MEMBER], "sum(weight * entries) AS entries", "sum(weight * bytes) AS bytes")
+    return matches, sizes
+
+
 def standing_patterns(recipients: DataFrame, searches: DataFrame) -> DataFrame:
     """Each recipient's distinct patterns, with the earliest ``saved_at``; null is earliest.
 
@@ -104,8 +123,7 @@ def recipient_searches(recipients: DataFrame, searches: DataFrame) -> DataFrame:
 
 def digest_sizes(recipients: DataFrame, searches: DataFrame, postings: DataFrame) -> DataFrame:
     """The ``entries`` and ``bytes`` of every member's digest, counted without listing a match."""
-    listed = with_fitting_patterns(postings, f"octet_length({ENTRY_TEXT}) + 1 AS bytes")
-    supply = aggregate(listed, ["pattern"], "count(*) AS entries", "sum(bytes) AS bytes")
+    supply = _supply(postings.selectExpr("*", "1L AS lines"))
     found = lookup(with_pattern(searches, MEMBER), supply, ["pattern"])
     both = union_all(found, recipients.select(MEMBER, "mail"))
     sizes = [f"sum({name}) * count(mail) AS {name}" for name in ("entries", "bytes")]
@@ -118,13 +136,20 @@ def ranked_matches(recipients: DataFrame, searches: DataFrame, postings: DataFra
     offer = [JOB, "kyubo_sort", *FINER_CODES, "gyo_name"]
     subscribed = recipient_searches(recipients, searches)
     pattern = pattern_of(*(SEARCH_PREFIX + code for code in PLACE))
-    matches = fit(
-        subscribed.selectExpr("*", f"{pattern} AS pattern"), postings, ["line_id AS posting_line_id", *offer]
+    matches, sizes = fit_and_measure(
+        subscribed.selectExpr("*", f"{pattern} AS pattern", "1L AS weight"),
+        postings.selectExpr("*", "line_id AS posting_line_id", "1L AS lines"),
+        ["posting_line_id", *offer],
     )
-    is_hot = None
-    if not is_small(matches):
-        is_hot = hot_key_filter(digest_sizes(recipients, searches, postings), [MEMBER], "entries")
+    fields = [*(name for name in subscribed.columns if name not in (*line_ids, MEMBER)), *offer]
     order = [*BEST_FIRST, "gyo_name", *reversed(line_ids)]
-    ranked = running_total(matches.drop("pattern", "wildcards"), [MEMBER], order, "1", "rank", is_hot)
-    search = [name for name in subscribed.columns if name not in (*line_ids, MEMBER)]
-    return ranked.select(*line_ids, MEMBER, "rank", *search, *offer)
+    is_hot = None if sizes is None else oversized_keys(sizes, [MEMBER], "entries")
+    ranked = running_total(matches.select(*line_ids, MEMBER, *fields), [MEMBER], order, "1", "rank", is_hot)
+    return ranked.select(*line_ids, MEMBER, "rank", *fields)
+
+
+def _supply(postings: DataFrame) -> DataFrame:
+    """Per pattern: the fitting rows as ``offers``, and the ``entries`` and ``bytes`` of their ``lines``."""
+    listed = with_fitting_patterns(postings, "lines", f"lines * {ENTRY_BYTES} AS bytes")
+    totals = ["count(*) AS offers", "sum(lines) AS entries", "sum(bytes) AS bytes"]
+    return aggregate(listed, ["pattern"], *totals)

@@ -131,7 +131,8 @@ def area_supply_demand(searches: DataFrame, postings: DataFrame) -> DataFrame:
 def match_funnel(recipients: DataFrame, searches: DataFrame, postings: DataFrame) -> DataFrame:
     """Per searched region, the digest entries that are left after each area code is checked."""
     subscriptions = aggregate(recipients, [MEMBER], "count(*) AS subscriptions")
-    demand = aggregate(lookup(searches, subscriptions, [MEMBER], "left"), PLACE, "sum(subscriptions) AS weight")
+    subscribed = lookup(searches, subscriptions, [MEMBER], "left")
+    demand = aggregate(subscribed, PLACE, "sum(subscriptions) AS weight")
     supply = aggregate(with_fitting_patterns(postings), ["pattern"], "count(*) AS lines")
     matched = lookup(with_widenings(demand, REGION, "weight"), supply, ["pattern"], "left")
     stages = [
@@ -147,5 +148,6 @@ def digest_size_percentiles(sizes: DataFrame, percentiles: Sequence[int] = (50,
     shares = ", ".join(f"{percentile} / 100" for percentile in percentiles)
     estimates = f"percentile_approx(size, array({shares}), 10000) AS estimates"
     summary = aggregate(measures, ["measure"], "count(*) AS members", estimates)
-    pairs = f"inline(arrays_zip(array({', '.join(map(str, percentiles))}), estimates)) AS (percentile, estimate)"
+    asked = ", ".join(map(str, percentiles))
+    pairs = f"inline(arrays_zip(array({asked}), estimates)) AS (percentile, estimate)"
     return summary.selectExpr("*", pairs).select("measure", "percentile", "members", "estimate")

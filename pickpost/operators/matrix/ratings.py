@@ -62,6 +62,11 @@ class RatingMatrix:
         entry = f"if(item IS NOT NULL AND {value} != 0, struct(item, {value} AS value), NULL)"
         return cls(aggregate(cells, ["user_id"], f"sort_array(collect_list({entry})) AS entries"), catalogue)
 
+    @property
+    def user_type(self) -> str:
+        """The SQL type of the user ids."""
+        return dict(self.vectors.dtypes)["user_id"]
+
     def stored(self, partitions: int | None = None) -> "RatingMatrix":
         """The same matrix, computed once into a scratch table."""
         vectors = self.vectors.repartition(partitions, "user_id") if partitions else self.vectors
@@ -89,7 +94,7 @@ class RatingMatrix:
                 added = compute(*densify(block["entries"]))
                 yield pa.record_batch({"user_id": block["user_id"], "entries": block["entries"], **added})
 
-        return self.vectors.mapInArrow(task, f"user_id string, entries {ENTRIES}, {columns}")
+        return self.vectors.mapInArrow(task, f"user_id {self.user_type}, entries {ENTRIES}, {columns}")
 
     def sum_by_item(self, compute: PerBlock[np.ndarray], count: int) -> np.ndarray:
         """Sum what ``compute`` returns, ``count`` numbers for each item of a block, over all blocks."""

@@ -33,7 +33,8 @@ def varied_picks(
     family_of = constant_array(families["family"].to_pylist(), "int")
     lists = top_lists(model, matrix.vectors)
     lists = lists.withColumn("families", F.transform("items", lambda item: F.get(family_of, item)))
-    firsts = lists.selectExpr("*", f"posexplode(slice(array_distinct(families), 1, {count})) AS (place, family)")
+    leading = f"slice(array_distinct(families), 1, {count})"
+    firsts = lists.selectExpr("*", f"posexplode({leading}) AS (place, family)")
     position = "int(array_position(families, family))"
     picks = firsts.selectExpr(
         "user_id",

@@ -108,7 +108,7 @@ def neighbour_lists(
             lists = top_votes(len(block), voters, linked.ravel(), votes.ravel(), count)
             yield pa.record_batch({"user_id": block["user_id"], **lists})
 
-    return matrix.vectors.mapInArrow(task, f"user_id string, {LIST_COLUMNS}")
+    return matrix.vectors.mapInArrow(task, f"user_id {matrix.user_type}, {LIST_COLUMNS}")
 
 
 def list_places(lists: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def similar_users(matrix: RatingMatrix, count: int = 10, filings: int = 3, windo
         "user_id",
     )
     in_order = filed.repartitionByRange(*filed.columns).sortWithinPartitions(*filed.columns)
-    schema = "user_id string, found array<struct<cosine: double, id: string>>"
+    schema = f"user_id {matrix.user_type}, found array<struct<cosine: double, id: {matrix.user_type}>>"
     found = in_order.drop("signature").mapInArrow(task, schema)
 
     # A user has one short list per filing, and may have met the same neighbour in several.
@@ -82,7 +82,7 @@ def recommend_from_users(matrix: RatingMatrix, neighbours: DataFrame, count: int
         # A user's own ratings take part as vetoes.
         "collect_list(struct(coalesce(cosine, double('-inf')) AS weight, entries)) AS voters",
     )
-    lists = circles.mapInArrow(task, f"user_id string, neighbours array<string>, {LIST_COLUMNS}")
+    lists = circles.mapInArrow(task, f"user_id {matrix.user_type}, neighbours array<string>, {LIST_COLUMNS}")
     item_ids = F.transform("items", lambda item: matrix.catalogue.id_of(item))
     return lists.select("user_id", "neighbours", item_ids.alias("item_ids"))
 

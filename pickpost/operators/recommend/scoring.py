@@ -31,7 +31,7 @@ def score_all(model: ItemMatrix, matrix: RatingMatrix) -> DataFrame:
         columns = {"user_id": block.rows["user_id"], "first": first, "scores": to_lists(block.scores())}
         return pa.record_batch(columns)
 
-    schema = "user_id string, first int, scores array<double>"
+    schema = f"user_id {matrix.user_type}, first int, scores array<double>"
     rows = model.apply(spread_small(matrix.vectors, "user_id"), lambda blocks: map(scores, blocks), schema)
     cells = rows.selectExpr("user_id", "first", "posexplode(scores) AS (place, score)")
     return matrix.catalogue.label(cells.selectExpr("user_id", "first + place AS item", "score"))
@@ -57,10 +57,12 @@ def audience(model: ItemMatrix, matrix: RatingMatrix, count: int = 100) -> DataF
             users, scores = (np.take_along_axis(part, best, axis=1) for part in (new_users, new_scores))
         if users is not None:
             positive = score_keys(scores) > 0
-            items, ids = np.repeat(block.items, positive.sum(axis=1)), pa.array(users[positive], pa.string())
+            items = np.repeat(block.items, positive.sum(axis=1))
+            ids = pa.array(users[positive], block.rows["user_id"].type)
             yield pa.record_batch({"item": items, "user_id": ids, "score": scores[positive]})
 
-    candidates = model.apply(matrix.vectors, leaders, "item int, user_id string, score double", ["user_id"])
+    schema = f"item int, user_id {matrix.user_type}, score double"
+    candidates = model.apply(matrix.vectors, leaders, schema, order=["user_id"])
     ranked = top_n(candidates, ["item"], [f"{score_key('score')} DESC", "user_id"], count)
     return matrix.catalogue.label(ranked.select("item", "rank", "user_id", "score"))
 
@@ -83,7 +85,7 @@ def score_cutoffs(
     summaries = model.apply(
         matrix.vectors,
         lambda blocks: map(summary, blocks),
-        "item int, users bigint, points array<double>, first_user string",
+        f"item int, users bigint, points array<double>, first_user {matrix.user_type}",
         block_cells=SUMMARY_BLOCK_CELLS,
     )
     batch_rows = int(matrix.spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
@@ -110,6 +112,6 @@ def _merge_summaries(summaries: pa.Table) -> pa.Table:
             "item": summaries["item"][:1],
             "users": [users.sum()],
             "points": [points[kept]],
-            "first_user": [min(summaries["first_user"].to_pylist())],
+            "first_user": summaries["first_user"].sort()[:1],
         }
     )

@@ -30,7 +30,9 @@ def taste_segments(matrix: RatingMatrix, count: int = 12, seed: int = 1) -> Segm
     totals = matrix.sum_by_item(lambda *block: _segment_sums(*block, fitted), 2 * fitted.shape[1])
     sums, squares = np.hsplit(totals, 2)
     means = sums / np.maximum(np.rint(squares.sum(axis=0)), 1)
-    members = matrix.map_users(lambda *block: _memberships(*block, fitted, means), "segment int, distance_sq double")
+    members = matrix.map_users(
+        lambda *block: _memberships(*block, fitted, means), "segment int, distance_sq double"
+    )
     weights = matrix.catalogue.table_of(weights=to_lists(means))
     centres = weights.selectExpr("item_id", "posexplode(weights) AS (segment, weight)").where("weight != 0")
     return Segments(members.drop("entries"), centres.select("segment", "item_id", "weight"))

@@ -14,8 +14,10 @@ def next_rated(ratings: DataFrame, catalogue: Catalogue, count: int = 10) -> Dat
     """
     catalogue.require_bounded()
     given = catalogue.locate(ratings).where("item IS NOT NULL AND rating != 0")
-    steps = given.selectExpr("item", "lead(item) OVER (PARTITION BY user_id ORDER BY written_at, item) AS next")
+    in_order = "PARTITION BY user_id ORDER BY written_at, item"
+    steps = given.selectExpr("item", f"lead(item) OVER ({in_order}) AS next")
     counts = aggregate(steps.where("next IS NOT NULL"), ["item", "next"], "count(*) AS users")
     shares = counts.selectExpr("*", "users / sum(users) OVER (PARTITION BY item) AS share")
     ranked = top_n(shares, ["item"], ["users DESC", "next"], count)
-    return catalogue.label(ranked.select("item", "rank", "next", "users", "share"), item="item_id", next="next_item_id")
+    in_place = ranked.select("item", "rank", "next", "users", "share")
+    return catalogue.label(in_place, item="item_id", next="next_item_id")

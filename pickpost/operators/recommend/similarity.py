@@ -60,7 +60,8 @@ def correlation_table(model: ItemMatrix, catalogue: Catalogue) -> DataFrame:
 def model_from_table(pairs: DataFrame, catalogue: Catalogue) -> ItemMatrix:
     """The inverse of :func:`correlation_table`. Refuses a matrix of other items than the list."""
     cells = catalogue.locate(catalogue.locate(pairs, "item_i", "i"), "item_j", "j")
-    rows, usable = cells.selectExpr("count(*)", f"count(DISTINCT i, if({is_finite('corr')}, j, NULL))").first()
+    finite_cells = f"count(DISTINCT i, if({is_finite('corr')}, j, NULL))"
+    rows, usable = cells.selectExpr("count(*)", finite_cells).first()
     if not rows == usable == catalogue.size**2:
         raise ValueError(
             f"the matrix does not match the item list: {catalogue.size} items need"

@@ -48,6 +48,10 @@ class _Bounds(NamedTuple):
     high: np.ndarray
     first: np.ndarray
 
+    def ceilings(self, loadings: np.ndarray) -> np.ndarray:
+        """The highest background score that each group can have for each row of loadings."""
+        return np.minimum(loadings, 0) @ self.low.T + np.maximum(loadings, 0) @ self.high.T
+
 
 class _Block:
     """A block's profiles and its part of the graph, with owners and items numbered in id order."""
@@ -61,8 +65,8 @@ class _Block:
         self.owners, (owners,) = _numbered([profiles["owner"]])
         weights = profiles["weight"].to_numpy()
         self.profiles = Cells(owners.astype(np.int64) << self.bits | own, weights, self.bits).summed()
-        self.loadings = np.zeros((len(self.owners), len(self.factors)))
-        np.add.at(self.loadings, owners, from_lists(profiles["loadings"], len(self.factors)) * weights[:, None])
+        loadings = from_lists(profiles["loadings"], len(self.factors))
+        self.loadings = np.column_stack([np.bincount(owners, weights * column) for column in loadings.T])
         self.via = np.zeros(len(self.owners), np.int32)
         np.bitwise_or.at(self.via, owners, profiles["via"].to_numpy())
         self.alone, starts_paths = np.zeros((2, len(self.ids)), bool)
@@ -93,9 +97,7 @@ class _Block:
     def rank(self, first: int, end: int) -> Iterator[Cells]:
         """The picks of a range of owners. Lists that paths alone do not close look at the shortlist too."""
         owners, profiles = np.arange(first, end), self.profiles.between(first, end).shifted(-first)
-        # A constant item correlates with itself alone, so it scores its own weight.
-        constants = profiles.take(self.alone[profiles.columns])
-        sums = self.items_of.combine(self.raters_of.combine(profiles)).plus(constants)
+        sums = self._path_sums(owners, profiles)
         picks = self._best(sums, owners, profiles)
         closed = self.is_closed(picks, owners, self.everything)
         yield picks.take(closed[picks.rows - first])
@@ -106,22 +108,30 @@ class _Block:
             is_linked = self.via[owners[rows], None] & self.links[self.listed] != 0
             codes = (rows[:, None] << self.bits | self.listed)[is_linked | (not self.selection.linked_only)]
             reached = sums.between(rows[0], rows[-1] + 1)
-            candidates = reached.take(~closed[reached.rows]).plus(Cells(codes, np.zeros(len(codes)), self.bits))
-            yield self._best(candidates, owners, profiles)
+            unreached = Cells(codes, np.zeros(len(codes)), self.bits)
+            yield self._best(reached.take(~closed[reached.rows]).plus(unreached), owners, profiles)
 
     def is_closed(self, picks: Cells, owners: np.ndarray, bounds: _Bounds) -> np.ndarray:
         """For each of the owners, whether no item within the bounds could enter their picks."""
         start, end = (np.searchsorted(picks.rows, owners, side) for side in ("left", "right"))
         full = end - start == self.selection.length
-        last_key = np.full((len(owners), 1), 0.0 if self.selection.positive_only else -np.inf)
+        last_key = np.full((len(owners), 1), self.selection.lowest_key)
         last_item = np.full((len(owners), 1), -1)
         last = picks.take(end[full] - 1)
         last_key[full, 0], last_item[full, 0] = score_keys(last.values), last.columns
-        loadings = self.loadings[owners]
-        ceilings = score_keys(np.minimum(loadings, 0) @ bounds.low.T + np.maximum(loadings, 0) @ bounds.high.T)
+        ceilings = score_keys(bounds.ceilings(self.loadings[owners]))
         beaten = (ceilings < last_key) | ((ceilings == last_key) & (bounds.first > last_item))
         return beaten.all(axis=1) | (self.selection.linked_only & (self.via[owners] == 0))
 
+    def _path_sums(self, owners: np.ndarray, profiles: Cells) -> Cells:
+        """What paths carry to the items, except to some that no background could lift into a list."""
+        terms = self.items_of.terms(self.raters_of.terms(profiles).summed())
+        skipped = int(np.bincount(profiles.rows).max()) if self.selection.skip_own else 0
+        background_range = np.abs(self.loadings[owners]) @ (self.everything.high - self.everything.low).T
+        sums = terms.leading(self.selection.length + skipped, background_range.sum(axis=1) + _NEAR)
+        # A constant item correlates with itself alone, so it scores its own weight.
+        return sums.plus(profiles.take(self.alone[profiles.columns]))
+
     def _best(self, sums: Cells, owners: np.ndarray, profiles: Cells) -> Cells:
         """Each owner's leading items by rounded score and then number. Rows of the sums index the owners."""
         edges = np.searchsorted(sums.codes, np.arange(len(owners) + 1) << self.bits)
@@ -132,12 +142,12 @@ class _Block:
             at = np.searchsorted(sums.codes, profiles.codes) % len(scores)
             scores[at[sums.codes[at] == profiles.codes]] = -np.inf
 
-        cutoffs = np.full(len(owners), np.finfo(float).min)
+        # Long rows are thinned out first, which is cheaper than sorting them.
+        cutoffs = np.full(len(owners), -np.inf)
         for row in np.flatnonzero(sizes > length + 64):
-            cutoffs[row] = max(cutoffs[row], np.partition(scores[edges[row] : edges[row + 1]], -length)[-length])
-        near = Cells(sums.codes, scores, self.bits).take((scores >= (cutoffs - _NEAR).repeat(sizes)).nonzero()[0])
-        if self.selection.positive_only:
-            near = near.take(score_keys(near.values) > 0)
+            cutoffs[row] = np.partition(scores[edges[row] : edges[row + 1]], -length)[-length] - _NEAR
+        near = Cells(sums.codes, scores, self.bits).take(np.flatnonzero(scores >= cutoffs.repeat(sizes)))
+        near = near.take(score_keys(near.values) > self.selection.lowest_key)
         near = near.take(np.lexsort((-score_keys(near.values), near.rows)))
         places = np.arange(len(near.codes)) - np.searchsorted(near.rows, near.rows)
         return near.take(places < length).shifted(owners[0])

@@ -60,7 +60,8 @@ def form_blocks(background: Background, profiles: DataFrame, ratings: int) -> Bl
 
 
 def _in_blocks(background: Background, profiles: DataFrame, count: int) -> DataFrame:
-    items = background.items.selectExpr("item_id", "is_hub", "loadings", "via", "offered AND scale = 0 AS alone")
+    alone = "offered AND scale = 0 AS alone"
+    items = background.items.selectExpr("item_id", "is_hub", "loadings", "via", alone)
     return lookup(profiles.selectExpr("*", f"{bucket(count, 'owner')} AS block"), items, ["item_id"])
 
 

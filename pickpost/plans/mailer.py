@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from pickpost.concurrency import alongside
 from pickpost.functions.expressions import utc_day
 from pickpost.functions.frames import aggregate
+from pickpost.operators.joins import is_small
 from pickpost.operators.mail import digests
-from pickpost.operators.mail.digests import Digests
-from pickpost.operators.mail.matching import ENTRY_TEXT, digest_sizes
+from pickpost.operators.mail.matching import ENTRY_BYTES
 from pickpost.sources.mail import JOB, MEMBER, MailFiles
 from pickpost.storage import files, layouts
 
@@ -28,8 +28,7 @@ def write_digests(
     inputs = MailFiles(spark, recipients, searches, postings)
     with files.publishing(spark, output) as folder:
         with alongside(spark, lambda: inputs.quarantine().write.parquet(f"{folder}/{QUARANTINE}/lines")):
-            lines = inputs.read()
-            composed = Digests.compose(digests.digest_entries(*lines), lambda: digest_sizes(*lines))
+            composed = digests.full_digests(*inputs.read())
         composed.text().write.mode("append").text(folder)
     return composed.rows()
 
@@ -79,8 +78,9 @@ def _day_folders(spark: SparkSession, folder: str) -> list[str]:
 
 def _write_days(entries: DataFrame, folder: str) -> DataFrame:
     """Give every day of the entries its text folder, and return the digests."""
-    spark, size = entries.sparkSession, f"sum(octet_length({ENTRY_TEXT}) + 1) AS bytes"
-    composed = Digests.compose(entries, lambda: aggregate(entries, ["mail_date", MEMBER], size), ("mail_date",))
+    spark = entries.sparkSession
+    sizes = aggregate(entries, ["mail_date", MEMBER], f"sum({ENTRY_BYTES}) AS bytes")
+    composed = digests.Digests.compose(entries, None if is_small(entries) else sizes, per=("mail_date",))
     with files.staging(spark, folder) as unfinished:
         composed.text().write.partitionBy("mail_date").text(unfinished)
         for day in _day_folders(spark, unfinished):

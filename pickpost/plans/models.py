@@ -76,7 +76,8 @@ def sketch_raters(spark: SparkSession, puts: str, master: str, output: str) -> D
 
 def _split(spark: SparkSession, cells: str, master: str, cutoff: datetime) -> tuple[RatingMatrix, DataFrame]:
     """The positive ratings before the cutoff as a matrix, and the later ones as rows."""
-    scan, catalogue, is_early = read_cells(spark, cells), Catalogue.read(spark, master), written_before(cutoff)
+    scan, catalogue = read_cells(spark, cells), Catalogue.read(spark, master)
+    is_early = written_before(cutoff)
     training = RatingMatrix.of_positive(cell_ratings(scan).where(is_early), catalogue)
     return training.stored(), valid_ratings(scan, catalogue).where(f"rating > 0 AND NOT {is_early}")
 

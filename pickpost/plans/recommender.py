@@ -123,4 +123,4 @@ def _require_two_users(cells: DataFrame) -> None:
     users = ratings.rating_family(cells).select("user_id")
     first = users.first()
     if first is None or users.where(users.user_id != first.user_id).isEmpty():
-        raise ValueError(f"correlation needs at least two users, but the ratings have {int(first is not None)}")
+        raise ValueError(f"correlation needs at least two users, but the ratings have {1 if first else 0}")

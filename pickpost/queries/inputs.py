@@ -58,4 +58,5 @@ class Inputs:
         return correlation(matrix), matrix
 
     def purchases(self) -> Purchases:
-        return Purchases(*(self.spark.read.parquet(self.path(name)) for name in ("orders", "lineitem", "part")))
+        paths = map(self.path, ("orders", "lineitem", "part"))
+        return Purchases(*(self.spark.read.parquet(path) for path in paths))

@@ -5,7 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pickpost.concurrency import alongside
 from pickpost.operators.matrix.items import ItemMatrix
 from pickpost.operators.matrix.ratings import RatingMatrix
-from pickpost.operators.recommend import bias, factors, families, rules, sequences, similarity, sketches, walks
+from pickpost.operators.recommend import (
+    bias,
+    factors,
+    families,
+    rules,
+    sequences,
+    similarity,
+    sketches,
+    walks,
+)
 from pickpost.operators.store import audits
 from pickpost.plans import models, recommender, refresh
 from pickpost.queries.inputs import HOLDOUT_START, Inputs

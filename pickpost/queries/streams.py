@@ -1,7 +1,6 @@
 """The streaming jobs, run until they have worked off a folder's tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pickpost.plans.recommender import save_model
 from pickpost.queries.inputs import Inputs

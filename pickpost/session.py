@@ -9,12 +9,15 @@ STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreP
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every column expression doubles the time to build a plan.
+    # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream's batches repeat the same stages, whose generated code outgrows the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.streaming.stateStore.providerClass": STATE_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",

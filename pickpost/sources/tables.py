@@ -67,8 +67,10 @@ def _as_lines(text: DataFrame, schema: str, line_id: str) -> DataFrame:
 
 def _follower(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A reader that takes every file, however old its modification time."""
-    size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
-    return spark.readStream.options(maxFileAge="36500d", **size)
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
 
 
 def _folder_or_pattern(spark: SparkSession, path: str) -> str:

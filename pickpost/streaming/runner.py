@@ -38,19 +38,18 @@ def for_each_batch(
     pace: Pace,
     process: Callable[[DataFrame, str], object],
     mode: str = "append",
-    store: bool = True,
 ) -> StreamingQuery:
     """Call ``process(rows, tag)`` for every micro-batch.
 
     A batch that is replayed after a stop has the same tag, so tagged table writes happen once.
-    The rows are stored first, unless ``process`` reads them just once and ``store`` is off. That
-    runs stateful steps a single time, and lets joins be planned from the batch's real size.
+    The rows are stored first. That runs stateful steps exactly once, even where a replay has
+    nothing left to write, and lets joins be planned from the batch's real size.
     """
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, number: int) -> None:
         with scratch_scope():
-            process(materialize(batch, reader=spark) if store else batch, f"batch{number}")
+            process(materialize(batch, reader=spark), f"batch{number}")
 
     return pace.writer(stream, f"{folder}/progress").outputMode(mode).foreachBatch(handle).start()
 

@@ -8,12 +8,11 @@ from pickpost.storage import files
 from tests.support import TINY_LIMITS, Stopped, configured
 from tests.tables import odd_rows, write_tables
 
-# Thousands of tiny jobs run faster without the optimising compiler, and with generated code kept.
+# Thousands of tiny jobs run faster without the optimising compiler, and with one class loader.
 QUICK_START = {
     "spark.driver.extraJavaOptions": (
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     ),
-    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.artifact.isolation.enabled": "false",
 }
 

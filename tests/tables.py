@@ -77,7 +77,8 @@ def _odd_ratings(chance: random.Random) -> dict[str, list[tuple]]:
         return chance.choice(BAD_VALUES if chance.random() < 0.1 else VALUES)
 
     users = ["", "U1", "ü", *(f"u{number}" for number in range(45))]
-    rated = {user: ["hot", *chance.sample([*ITEMS[1:], "unlisted", ""], chance.randrange(7))] for user in users}
+    others = [*ITEMS[1:], "unlisted", ""]
+    rated = {user: ["hot", *chance.sample(others, chance.randrange(7))] for user in users}
     stored = [
         (user, "evaluation", item, value(), chance.choice([MAY, MAY, MAY, JUNE, JUNE + timedelta(9)]))
         for user, items in (rated | {"crawler": ITEMS}).items()
@@ -105,7 +106,8 @@ def _odd_ratings(chance: random.Random) -> dict[str, list[tuple]]:
         written = chance.choice([MAY, JUNE, JULY, None])
         return dict(zip(WIDE_CELL.names, (family, qualifier, text, written)))
 
-    wide = [(chance.choice([b"u1", b"u2", b"U1", b"fresh", b"\xff"]), [wide_cell() for _ in range(5)]) for _ in range(30)]
+    row_keys = [b"u1", b"u2", b"U1", b"fresh", b"\xff"]
+    wide = [(chance.choice(row_keys), [wide_cell() for _ in range(5)]) for _ in range(30)]
     return {
         "item_master": lines(*reversed(ITEMS), "", "a", "nobody"),
         "rating_cells": stored,
@@ -137,7 +139,8 @@ def _odd_mail(chance: random.Random) -> dict[str, list[tuple]]:
         for number in range(170)
     ]
     searches += [f"{member},k0,1,13,null,null,null" for member in range(1, 26)]
-    searches += [*searches[:8], "", "1,k1,1,13,01,01,", "2,k1,1,13,01,01,01,extra", "28,k1,1,47,null,null,null"]
+    searches += [*searches[:8], "", "1,k1,1,13,01,01,", "2,k1,1,13,01,01,01,extra"]
+    searches += ["28,k1,1,47,null,null,null"]
     chance.shuffle(searches)
 
     def posting(at: list[str]) -> str:
@@ -145,7 +148,8 @@ def _odd_mail(chance: random.Random) -> dict[str, list[tuple]]:
         name = chance.choice(["cafe", ' "bar", grill ', "☕", "ｚ", "😀", "long " * 400])
         return "\t".join([f"J{chance.randrange(90)}", key, *at, name])
 
-    postings = [posting(place(wild=1)) for _ in range(90)] + [posting(["13", "01", "01", "01"]) for _ in range(45)]
+    postings = [posting(place(wild=1)) for _ in range(90)]
+    postings += [posting(["13", "01", "01", "01"]) for _ in range(45)]
     postings += [*postings[:8], "", "J1\t9\t13\t01\t01\t01\t", "\t9\t13\t01\t01\t01\tnameless\textra"]
     return {
         "recipient_lines": lines(*recipients),

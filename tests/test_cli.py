@@ -25,7 +25,8 @@ def test_a_batch_job_with_options(spark, odd_tables, tmp_path):
     cli.main(["create-store", inputs.cells_path, store])
     cli.main(["run-recommender", store, inputs.master_path, "--list-length", "2", "--no-fill-zeros"])
     cells = cell_store(spark, store).read()
-    assert rows_of(cells.where("family = 'score'").select("qualifier").distinct()) == [("score0",), ("score1",)]
+    qualifiers = cells.where("family = 'score'").select("qualifier").distinct()
+    assert rows_of(qualifiers) == [("score0",), ("score1",)]
     assert cells.where("family != 'score'").count() == inputs.cells().count()
 
 

@@ -68,6 +68,7 @@ def test_an_import_beats_filled_zeros_and_a_second_one_changes_nothing(spark, tm
     recommender.fill_store(spark, store, inputs.master_path)
     for source in ("import", "store"):
         merged = loading.import_wide_rows(spark, inputs.path("rating_rows"), store)
-        assert rows_of(merged.select("qualifier", "value", "source")) == [("a", "1", "store"), ("b", "2", source)]
+        found = rows_of(merged.select("qualifier", "value", "source"))
+        assert found == [("a", "1", "store"), ("b", "2", source)]
     rejected = read_quarantine(spark, f"{store}/quarantine/imports")
     assert rows_of(rejected.select("row_key", "raw_value", "reason")) == [(b"u", b"\xff", "bad_utf8")]

@@ -66,7 +66,10 @@ def test_digests_from_text_files_across_a_stop(spark, tmp_path, stop_before):
     assert_holds_exactly(output, [digest for _, _, digest in DIGESTS])
     assert spark.read.text(str(output)).count() == 5
     rejected = spark.read.parquet(f"{output}/_quarantine/lines").select("file", "line", "reason")
-    assert rows_of(rejected) == [("recipients", RECIPIENTS[-1], "bad_integer"), ("searches", SEARCHES[-1], "short")]
+    assert rows_of(rejected) == [
+        ("recipients", RECIPIENTS[-1], "bad_integer"),
+        ("searches", SEARCHES[-1], "short"),
+    ]
     with pytest.raises(FileExistsError):
         mailer.write_digests(spark, *inputs, str(output))
 
@@ -100,7 +103,8 @@ def test_a_stopped_backfill_finishes_the_missing_days(spark, odd_tables, tmp_pat
     assert finished == {part: part.stat().st_mtime_ns for part in finished}
     rows = result.collect()
     for day in {row.mail_date for row in rows}:
-        assert_holds_exactly(tmp_path / f"days/mail_date={day}", [r.digest for r in rows if r.mail_date == day])
+        sent = [row.digest for row in rows if row.mail_date == day]
+        assert_holds_exactly(tmp_path / f"days/mail_date={day}", sent)
 
 
 def test_a_later_backfill_leaves_sent_days_and_jobs_alone(spark, tmp_path):

@@ -1,15 +1,19 @@
 """Queries that SQL cannot state, against brute force or held-out ratings."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 
-from pickpost.operators.recommend import lookalikes, sketches
+from pickpost.operators.matrix.ratings import RatingMatrix
+from pickpost.operators.recommend import lookalikes, scoring, sketches
 from pickpost.plans import models
 from pickpost.queries import items, mail, mail_sql, recommendations
 from pickpost.queries.inputs import HOLDOUT_START, Inputs
 from pickpost.queries.store_sql import STORE, STORE_AND_LOG
 from pickpost.sources.catalogue import Catalogue
-from tests.support import rows_of, run_sql
+from tests.support import assert_same_table, rows_of, run_sql
+from tests.tables import odd_rows, write_tables
 
 
 class Dense:
@@ -72,8 +76,8 @@ def test_biases_solve_the_ridge_regression(spark, tables):
     rated = dense.stars > 0
     mean, counts = dense.stars[rated].mean(), np.concatenate([rated.sum(axis=0), rated.sum(axis=1)])
     surplus = (dense.stars - mean) * rated
-    system = np.diag(counts + 5.0)
-    system[len(dense.item) :, : len(dense.item)], system[: len(dense.item), len(dense.item) :] = rated, rated.T
+    system, size = np.diag(counts + 5.0), len(dense.item)
+    system[size:, :size], system[:size, size:] = rated, rated.T
     biases = np.linalg.solve(system, np.concatenate([surplus.sum(axis=0), surplus.sum(axis=1)]))
     names = [("item", item) for item in dense.item] + [("user", user) for user in dense.user]
     found = rows_of(items.rating_bias_baseline(spark, tables))
@@ -90,7 +94,11 @@ def test_principal_components_are_the_leading_eigenpairs(spark, tables):
     np.testing.assert_allclose(dense.model @ vectors, vectors * values, atol=1e-6)
 
 
-def test_score_cutoffs_are_within_a_percentile(spark, tables):
+@pytest.mark.parametrize("in_a_tree", [False, True])
+def test_score_cutoffs_are_within_a_percentile(spark, tables, configure, monkeypatch, in_a_tree):
+    if in_a_tree:
+        configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 23})
+        monkeypatch.setattr(scoring, "SUMMARIES_PER_MERGE", 6)
     dense = Dense(tables)
     scores, found = dense.ratings @ dense.model, rows_of(recommendations.approx_score_cutoffs(spark, tables))
     assert [row[:2] for row in found] == [(item, percent) for item in dense.item for percent in (50, 90, 95)]
@@ -103,7 +111,7 @@ def test_score_cutoffs_are_within_a_percentile(spark, tables):
 def test_digest_sizes_are_within_a_percentile(spark, tables):
     sql = f"SELECT strlen(digest) - strlen(usr_mgr_no::TEXT) AS bytes, entries FROM ({mail_sql.DIGESTS})"
     sizes, found = run_sql(sql, tables), rows_of(mail.approx_digest_sizes(spark, tables))
-    assert [row[:3] for row in found] == [(m, p, len(sizes)) for m in sizes.column_names for p in (50, 90, 95, 99)]
+    assert [row[:3] for row in found] == list(product(sizes.column_names, (50, 90, 95, 99), [len(sizes)]))
     for measure, percent, _, estimate in found:
         assert percentile(sizes[measure], percent - 1) <= estimate <= percentile(sizes[measure], percent + 1)
 
@@ -124,17 +132,22 @@ def assert_finds_similar_pairs(found: list[tuple], stars: np.ndarray, number: di
     estimates = {(number[i], number[j]): cosine for i, j, cosine in found}
     strong = set(map(tuple, np.argwhere(cosines >= 0.3)))
     assert strong and strong <= set(estimates)
-    assert all(cosines[pair] >= 0.2 and abs(cosines[pair] - value) <= 0.05 for pair, value in estimates.items())
+    for pair, value in estimates.items():
+        assert cosines[pair] >= 0.2 and abs(cosines[pair] - value) <= 0.05
 
 
 def test_similar_item_pairs(spark, tables):
-    dense = Dense(tables)
-    assert_finds_similar_pairs(rows_of(items.approx_similar_item_pairs(spark, tables)), dense.stars, dense.item)
+    dense, found = Dense(tables), rows_of(items.approx_similar_item_pairs(spark, tables))
+    assert_finds_similar_pairs(found, dense.stars, dense.item)
 
 
 def test_similar_item_pairs_when_most_ratings_are_left_out(spark):
-    cells = spark.range(2_400_000).selectExpr("id DIV 8 AS user", "id % 8 AS item", "pmod(hash(id), 100) AS lot")
-    cells = cells.where("lot < if(user % 2 = item % 2, 20 + 10 * item, 5)").selectExpr("*", "1D + lot % 5 AS rating")
+    cells = (
+        spark.range(2_400_000)
+        .selectExpr("id DIV 8 AS user", "id % 8 AS item", "pmod(hash(id), 100) AS lot")
+        .where("lot < if(user % 2 = item % 2, 20 + 10 * item, 5)")
+        .selectExpr("*", "1D + lot % 5 AS rating")
+    )
     ratings = cells.selectExpr("string(user) AS user_id", "string(item) AS item_id", "rating")
     stars, table = np.zeros((300_000, 8)), cells.toArrow()
     stars[table["user"], table["item"]] = table["rating"]
@@ -165,6 +178,13 @@ def test_small_windows_still_find_good_neighbours(spark, larger_tables):
     assert found.groupBy().sum("cosine").first()[0] >= 0.9 * exact
 
 
+def test_a_crowd_of_identical_users_is_searched_in_windows(spark):
+    ratings = spark.range(20_000).selectExpr("string(id) AS user_id", "'hot' AS item_id", "5D AS rating")
+    found = lookalikes.similar_users(RatingMatrix.of(ratings, Catalogue.of(ratings)).stored())
+    figures = found.selectExpr("count(DISTINCT user_id, neighbour_id)", "max(rank)", "min(cosine)").first()
+    assert tuple(figures) == (200_000, 10, 1.0)
+
+
 def test_recommendations_follow_from_the_returned_neighbours(spark, tables):
     dense = Dense(tables)
     cosines, ids, total = user_cosines(dense), list(dense.item), 0
@@ -199,7 +219,8 @@ def test_segments_are_compact_and_stable(spark, tables, tmp_path):
 def test_predicted_stars_beat_the_mean(spark, tables, tmp_path):
     dense, inputs = Dense(tables), Inputs(spark, tables)
     training, held_out = (dense.stars[(dense.stars > 0) & part] for part in (dense.early, ~dense.early))
-    found = models.train_rating_model(spark, inputs.cells_path, inputs.master_path, HOLDOUT_START, f"{tmp_path}/out")
+    paths = inputs.cells_path, inputs.master_path
+    found = models.train_rating_model(spark, *paths, HOLDOUT_START, f"{tmp_path}/out")
     ratings, predictions = np.array([row[2:] for row in rows_of(found)]).T
     assert ratings.tolist() == held_out.tolist()
     assert training.min() <= predictions.min() and predictions.max() <= training.max()
@@ -213,7 +234,8 @@ def test_predicted_stars_beat_the_mean(spark, tables, tmp_path):
 def test_taste_factors_beat_popularity(spark, tables, tmp_path):
     dense, inputs = Dense(tables), Inputs(spark, tables)
     seen, held_out = ((dense.stars > 0) & part for part in (dense.early, ~dense.early))
-    found = models.train_taste_model(spark, inputs.cells_path, inputs.master_path, HOLDOUT_START, f"{tmp_path}/out")
+    paths = inputs.cells_path, inputs.master_path
+    found = models.train_taste_model(spark, *paths, HOLDOUT_START, f"{tmp_path}/out")
     lists = {user: [] for user in np.flatnonzero(seen.any(axis=1))}
     for user, rank, item, score in rows_of(found):
         lists[dense.user[user]].append((rank, dense.item[item], score))
@@ -230,3 +252,15 @@ def test_taste_factors_beat_popularity(spark, tables, tmp_path):
     assert dict(spark.read.parquet(f"{tmp_path}/out/report").select("method", "hits").collect()) == hits
     if seen.sum() >= 10_000:
         assert hits["factors"] >= 1.6 * hits["popularity"]
+
+
+def test_held_out_ratings_do_not_reach_the_models(spark, odd_tables, tmp_path):
+    rows = odd_rows()
+    rows["rating_cells"] = [
+        (user, family, item, "1" if written >= HOLDOUT_START and value == "5" else value, written)
+        for user, family, item, value, written in rows["rating_cells"]
+    ]
+    changed = write_tables(tmp_path, **rows)
+    for query in (recommendations.factor_rating_model, recommendations.factor_recommendations):
+        results = [query(spark, tables).drop("rating").toArrow() for tables in (odd_tables, changed)]
+        assert_same_table(*results)

@@ -8,11 +8,12 @@ import pytest
 from pyspark.ml.stat import Correlation
 
 from pickpost import limits
+from pickpost.operators.matrix import panels
 from pickpost.operators.recommend.similarity import correlation
 from pickpost.operators.recommend.vectors import ml_vectors
 from pickpost.operators.store.scores import parse_score_cells
 from pickpost.plans import loading, recommender, refresh
-from pickpost.queries import items, items_sql, recommendations, store
+from pickpost.queries import items, items_sql, recommendations, recommendations_sql, store, store_sql
 from pickpost.queries.inputs import Inputs
 from pickpost.storage.layouts import cell_store
 from pickpost.storage.quarantine import read_quarantine
@@ -82,6 +83,36 @@ def test_a_catalogue_beyond_the_limit_gives_the_same_store(spark, tmp_path, conf
     assert cell_store(spark, path).read().where("family = 'evaluation'").distinct().count() == 26
 
 
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (store.load_ratings, store_sql.CHECKED_RATINGS),
+        (store.apply_rating_puts, store_sql.MERGED_RATINGS),
+        (store.user_rating_profiles, store_sql.USER_PROFILES),
+        (store.zero_fill, store_sql.ZERO_FILLED_RATINGS),
+        (items.item_rating_moments, items_sql.ITEM_MOMENTS),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_loads_audits_and_the_fill_take_any_catalogue(spark, odd_tables, configure, query, sql):
+    configure({limits.CATALOGUE_ITEMS: 5})
+    assert_matches_sql(query(spark, odd_tables), sql, odd_tables)
+
+
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (recommendations.item_audience, recommendations_sql.AUDIENCES),
+        (recommendations.explain_recommendations, recommendations_sql.REASONS),
+    ],
+    ids=["audiences", "reasons"],
+)
+def test_many_blocks_shards_and_panels(spark, larger_tables, configure, monkeypatch, query, sql):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 50, limits.PANEL_CELLS: 30_000})
+    monkeypatch.setattr(panels, "SHARD_ROWS", 900)
+    assert_matches_sql(query(spark, larger_tables), sql, larger_tables)
+
+
 def test_fewer_than_two_users_fail_before_the_store_changes(spark, tmp_path):
     path, master = make_store(spark, tmp_path, {"u1": RATINGS["u1"]})
     with pytest.raises(ValueError, match="at least two users"):
@@ -105,7 +136,7 @@ def test_scoring_uses_the_matrix_it_is_given_and_refuses_a_foreign_one(spark, tm
     pairs = [("a:b", "a:b", 1.0), ("a:b", "c", 10.0), ("c", "a:b", 0.0), ("c", "c", 1.0)]
 
     def score(name: str, rows: list[tuple]) -> None:
-        spark.createDataFrame(rows, "item_i string, item_j string, corr double").write.parquet(f"{tmp_path}/{name}")
+        spark.createDataFrame(rows, recommender.CORRELATION).write.parquet(f"{tmp_path}/{name}")
         recommender.score_store(spark, path, f"{tmp_path}/items", f"{tmp_path}/{name}")
 
     wrong = {"short": pairs[:3], "extra": [*pairs, ("d", "d", 1.0)], "repeated": [*pairs[:3], pairs[0]]}
@@ -131,7 +162,9 @@ def test_wide_rows_hold_the_score_cells(spark, tmp_path):
 
 def test_constant_items_and_large_offsets(spark, tmp_path, any_limits):
     stars = np.array([[1, 2, 0], [2, 1, 4], [5, 4, 0], [3, 3, 1], [4, 1, 2], [1, 1, 5], [2, 5, 3]])
-    ratings = {f"u{n}": {"a": 1e9 + a, "b": 1e9 + b, "c": c, "same": 0.1} for n, (a, b, c) in enumerate(stars)}
+    ratings = {
+        f"u{n}": {"a": 1e9 + a, "b": 1e9 + b, "c": c, "same": 0.1} for n, (a, b, c) in enumerate(stars)
+    }
     folder = write_tables(tmp_path, item_master=lines("a", "b", "c", "same"), rating_cells=cells(ratings))
     expected = np.eye(4)
     expected[:3, :3] = np.corrcoef(stars.T)
@@ -175,10 +208,12 @@ def test_refreshing_in_parts_with_a_stop_equals_a_rebuild(spark, odd_tables, tmp
     stop_before("/sums/")
     with pytest.raises(Stopped):
         refresh.refresh_model(spark, late, folder)
-    assert_matches_sql(refresh.refresh_model(spark, early, folder), items_sql.CORRELATION_AFTER_PUTS, odd_tables)
+    caught_up = refresh.refresh_model(spark, early, folder)
+    assert_matches_sql(caught_up, items_sql.CORRELATION_AFTER_PUTS, odd_tables)
 
     saved = set(Path(folder, "sums").iterdir())
-    assert_matches_sql(refresh.refresh_model(spark, late, folder), items_sql.CORRELATION_AFTER_PUTS, odd_tables)
+    repeated = refresh.refresh_model(spark, late, folder)
+    assert_matches_sql(repeated, items_sql.CORRELATION_AFTER_PUTS, odd_tables)
     assert set(Path(folder, "sums").iterdir()) == saved
 
 

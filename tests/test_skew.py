@@ -44,6 +44,17 @@ def test_a_balanced_join_spreads_the_pairs_of_a_hot_key(spark, large, left_rows,
     assert largest_share(plain) > 0.9 and largest_share(balanced) < 0.3
 
 
+@pytest.mark.parametrize("text_length, broadcast", [(10, True), (10_000, False)])
+def test_a_side_from_a_small_source_is_broadcast_only_if_it_stays_small(
+    spark, large, configure, text_length, broadcast
+):
+    configure({limits.SMALL_INPUT_BYTES: 10_000})
+    right = spark.range(50).selectExpr("id AS key", f"repeat('x', {text_length}) AS text")
+    joined = balanced_join(skewed(spark, 3_000), right, ["key"])
+    assert joined.count() == 3_000
+    assert ("SortMergeJoin" not in plan_of(joined)) == broadcast
+
+
 def test_a_lookup_in_a_grouped_table_can_be_split_at_run_time(spark, large, configure):
     configure(
         {
@@ -63,7 +74,8 @@ def test_running_totals_of_hot_groups_equal_a_plain_window(spark, large):
     rows = skewed(spark, 3_000).unionByName(spark.range(900).selectExpr("NULL AS key", "id"))
     order, weight = [F.desc(F.col("id") % 7), "id"], F.col("id") % 5
     expected = rows.withColumn("total", F.sum(weight).over(Window.partitionBy("key").orderBy(*order)))
-    found = running_total(rows, ["key"], ["id % 7 DESC", "id"], "id % 5", "total", hot_key_filter(rows, ["key"]))
+    is_hot = hot_key_filter(rows, ["key"])
+    found = running_total(rows, ["key"], ["id % 7 DESC", "id"], "id % 5", "total", is_hot)
     assert rows_of(found) == rows_of(expected)
     assert largest_share(found.where("key = 0 AND total >= 0")) < 0.6
 

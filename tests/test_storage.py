@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from pickpost.operators.joins import sharing_keys
 from pickpost.storage.files import publishing
 from pickpost.storage.quarantine import quarantine, read_quarantine
 from pickpost.storage.scratch import materialize, scratch_scope, shared_folder
@@ -32,6 +33,16 @@ def test_an_upsert_replaces_all_rows_of_its_keys(table, frame):
     assert rows_of(table.read(as_of=2)) == [("a", 4), ("b", 3), ("c", 5), ("c", 6)]
 
 
+def test_reading_some_keys_or_some_writes(spark, table, frame):
+    table.replace(frame(("a", 1), ("b", 2)))
+    table.upsert(frame(("a", 3), ("c", 4)), tag="second")
+    table.append(spark.createDataFrame([("d", "ignored")], "key string, extra string"))
+    assert rows_of(table.read(only=sharing_keys(frame(("a", 0), ("a", 0)), ["key"]))) == [("a", 3)]
+    assert rows_of(table.read_before("second")) == [("a", 1), ("b", 2)]
+    assert rows_of(table.read_before("not written yet")) == rows_of(table.read())
+    assert rows_of(table.written_after(1)) == [("a", 3), ("c", 4), ("d", None)]
+
+
 def test_compaction_keeps_rows_their_versions_and_the_tags(table, frame):
     for number, key in enumerate("aba", start=1):
         table.upsert(frame((key, number)), tag=f"batch{number}")

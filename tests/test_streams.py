@@ -10,11 +10,11 @@ from pyspark.errors import StreamingQueryException
 from pickpost.plans.recommender import save_model
 from pickpost.queries import streams_sql
 from pickpost.queries.inputs import Inputs
-from pickpost.storage import layouts
+from pickpost.storage import files, layouts
 from pickpost.storage.quarantine import read_quarantine
 from pickpost.streaming import activity, postings, ratings
 from pickpost.streaming.runner import Pace, await_all
-from tests.support import assert_matches_sql
+from tests.support import Stopped, assert_matches_sql
 from tests.tables import odd_rows, write_table
 
 ONE_FILE = Pace(files_per_batch=1)
@@ -25,7 +25,8 @@ STREAMED = ("rating_puts", "search_lines", "posting_lines")
 class Feed:
     """Delivers tables in shuffled parts, and takes a stream through them."""
 
-    def __init__(self, folder: Path, stop_before: Callable):
+    def __init__(self, spark, folder: Path, stop_before: Callable):
+        self.spark = spark
         self.folder = folder
         self.state = str(folder / "state")
         self.stop_before = stop_before
@@ -37,20 +38,20 @@ class Feed:
             random.Random(5).shuffle(rows)
             write_table(self.folder / f"{table}.parquet/{number}.parquet", table, rows[number::DELIVERIES])
 
-    def run(self, start: Callable, last_table: str) -> None:
-        """Stop the second batch just before its write to ``last_table``, then finish the work."""
+    def run(self, job: Callable, *inputs: str, stop_at: str) -> None:
+        """Stop the second batch just before its write to the table ``stop_at``, then finish the work."""
         self.deliver(0)
         self.deliver(1)
-        self.stop_before(f"/{last_table}/", "batch1")
+        self.stop_before(f"/{stop_at}/", "batch1")
         with pytest.raises(StreamingQueryException, match="Stopped"):
-            await_all(start())
+            await_all(job(self.spark, *inputs, self.state, pace=ONE_FILE))
         self.deliver(2)
-        await_all(start())
+        await_all(job(self.spark, *inputs, self.state, pace=ONE_FILE))
 
 
 @pytest.fixture
-def feed(tmp_path, stop_before):
-    return Feed(tmp_path, stop_before)
+def feed(spark, tmp_path, stop_before):
+    return Feed(spark, tmp_path, stop_before)
 
 
 @pytest.fixture
@@ -59,7 +60,7 @@ def inputs(spark, odd_tables):
 
 
 def test_rating_upserts(spark, inputs, feed):
-    feed.run(lambda: ratings.follow_ratings(spark, feed.puts, inputs.master_path, feed.state, ONE_FILE), "ratings")
+    feed.run(ratings.follow_ratings, feed.puts, inputs.master_path, stop_at="ratings")
     table = layouts.rating_table(spark, feed.state).read().drop("replaced")
     assert_matches_sql(table, streams_sql.LATEST_PUTS, inputs.folder)
     rejected = [row.put_id for row in read_quarantine(spark, f"{feed.state}/quarantine").collect()]
@@ -67,42 +68,60 @@ def test_rating_upserts(spark, inputs, feed):
 
 
 def test_item_totals(spark, inputs, feed):
-    paths = feed.puts, inputs.cells_path, inputs.master_path, feed.state
-    feed.run(lambda: ratings.follow_item_totals(spark, *paths, ONE_FILE), "totals")
+    feed.run(ratings.follow_item_totals, feed.puts, inputs.cells_path, inputs.master_path, stop_at="totals")
     totals = ratings.item_totals(spark, feed.state)
     assert_matches_sql(totals.read(), streams_sql.ITEM_TOTALS, inputs.folder)
     assert [version.tag for version in totals.versions()] == [None, "batch0", "batch1", "batch2"]
 
 
 def test_rescored_lists(spark, inputs, feed, tiny_limits):
-    save_model(spark, inputs.cells_path, inputs.master_path, f"{feed.folder}/model")
-    paths = feed.puts, inputs.cells_path, f"{feed.folder}/model", feed.state
-    feed.run(lambda: ratings.follow_lists(spark, *paths, pace=ONE_FILE), "lists")
-    assert_matches_sql(layouts.list_table(spark, feed.state).read(), streams_sql.RESCORED_LISTS, inputs.folder)
+    model = f"{feed.folder}/model"
+    save_model(spark, inputs.cells_path, inputs.master_path, model)
+    feed.run(ratings.follow_lists, feed.puts, inputs.cells_path, model, stop_at="lists")
+    lists = layouts.list_table(spark, feed.state).read()
+    assert_matches_sql(lists, streams_sql.RESCORED_LISTS, inputs.folder)
 
 
 def test_trends(spark, inputs, feed):
-    feed.run(lambda: activity.follow_trends(spark, feed.puts, inputs.master_path, feed.state, ONE_FILE), "windows")
+    feed.run(activity.follow_trends, feed.puts, inputs.master_path, stop_at="windows")
+    trends = activity.trending_items(activity.window_counts(spark, feed.state).read())
+    assert_matches_sql(trends, streams_sql.TRENDING_ITEMS, inputs.folder)
+
+
+def test_a_stop_after_the_write_but_before_the_batch_is_recorded(spark, inputs, feed, monkeypatch):
+    move = files.move
+
+    def move_and_stop(spark, source, target):
+        move(spark, source, target)
+        raise Stopped(target)
+
+    feed.deliver(0)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        patch.setattr(files, "move", move_and_stop)
+        await_all(activity.follow_trends(spark, feed.puts, inputs.master_path, feed.state))
+    feed.deliver(1)
+    feed.deliver(2)
+    await_all(activity.follow_trends(spark, feed.puts, inputs.master_path, feed.state))
     trends = activity.trending_items(activity.window_counts(spark, feed.state).read())
     assert_matches_sql(trends, streams_sql.TRENDING_ITEMS, inputs.folder)
 
 
 def test_sessions(spark, inputs, feed):
-    paths = feed.puts, inputs.master_path, feed.state
-    feed.run(lambda: activity.follow_sessions(spark, *paths, ONE_FILE), "sessions")
+    feed.run(activity.follow_sessions, feed.puts, inputs.master_path, stop_at="sessions")
     assert_matches_sql(activity.read_sessions(spark, feed.state), streams_sql.SESSIONS, inputs.folder)
 
 
 def test_daily_top_jobs(spark, inputs, feed):
-    paths = *inputs.mail_paths[:2], feed.postings, feed.state
-    feed.run(lambda: postings.follow_daily_top_jobs(spark, *paths, pace=ONE_FILE), "lists")
-    assert_matches_sql(postings.daily_lists(spark, feed.state).read(), streams_sql.DAILY_TOP_JOBS, inputs.folder)
+    feed.run(postings.follow_daily_top_jobs, *inputs.mail_paths[:2], feed.postings, stop_at="lists")
+    lists = postings.daily_lists(spark, feed.state).read()
+    assert_matches_sql(lists, streams_sql.DAILY_TOP_JOBS, inputs.folder)
 
 
-def test_new_search_matches(spark, inputs, feed):
-    paths = feed.searches, feed.postings, feed.state
-    feed.run(lambda: postings.follow_new_searches(spark, *paths, ONE_FILE), "matches")
-    assert_matches_sql(postings.fresh_matches(spark, feed.state).read(), streams_sql.FRESH_MATCHES, inputs.folder)
+@pytest.mark.parametrize("table", ["matches", "lines"])
+def test_new_search_matches(spark, inputs, feed, table):
+    feed.run(postings.follow_new_searches, feed.searches, feed.postings, stop_at=table)
+    matches = postings.fresh_matches(spark, feed.state).read()
+    assert_matches_sql(matches, streams_sql.FRESH_MATCHES, inputs.folder)
 
 
 def test_job_alerts(spark, inputs, feed):
@@ -116,10 +135,10 @@ def test_job_alerts(spark, inputs, feed):
     assert spark.read.parquet(f"{feed.state}/quarantine").count() == 2
 
 
-def test_job_alerts_from_text_deliveries(spark, inputs, tmp_path):
-    texts, folder, state = [row[1] for row in odd_rows()["posting_lines"]], tmp_path / "new", f"{tmp_path}/state"
+def test_job_alerts_from_text_deliveries(spark, inputs, feed):
+    texts, folder = [line for _, line, _ in odd_rows()["posting_lines"]], feed.folder / "text"
     folder.mkdir()
     for number in range(2):
         (folder / f"{number}.tsv").write_text("\n".join(texts[number::2]), "utf-8")
-    await_all(*postings.follow_job_alerts(spark, *inputs.mail_paths[:2], str(folder), state, ONE_FILE))
-    assert_matches_sql(postings.read_alerts(spark, state), streams_sql.JOB_ALERTS, inputs.folder)
+    await_all(*postings.follow_job_alerts(spark, *inputs.mail_paths[:2], str(folder), feed.state, ONE_FILE))
+    assert_matches_sql(postings.read_alerts(spark, feed.state), streams_sql.JOB_ALERTS, inputs.folder)
