@@ -4,45 +4,17 @@ import math
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickpost import limits
 from pickpost.functions.expressions import bucket, every_bucket, fingerprint
 from pickpost.functions.frames import aggregate, union_all
+from pickpost.operators.sizing import is_small, most_tasks, shuffle_partitions
 
 # At most this many keys are split. Any other key holds under 1/10,000 of the work.
 MAX_HOT_KEYS = 10_000
 
-# Tasks over which a small input is spread at most.
-MAX_SMALL_TASKS = 32
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether all sources behind the rows are known to be small. Runs no job."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(sources.apply(at).stats().sizeInBytes())) for at in range(sources.size()))
-    return size <= limits.SMALL_INPUT_BYTES.of(rows.sparkSession)
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def small_partitions(spark: SparkSession) -> int:
-    return min(spark.sparkContext.defaultParallelism, MAX_SMALL_TASKS)
-
-
-def spread_small(rows: DataFrame, key: str) -> DataFrame:
-    """Give a small input one partition per core, before a step that multiplies its rows.
-
-    Spark sizes partitions by their bytes and would leave all that work to one or two tasks. It would
-    also skip a repartition by the key that the rows were just grouped by, hence the key's hash.
-    """
-    if not is_small(rows):
-        return rows
-    return rows.repartition(small_partitions(rows.sparkSession), F.xxhash64(key))
-
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, whose keys may be hot, to a table with few rows per key.
@@ -141,7 +113,7 @@ def _heavy_key_grids(counts: DataFrame) -> DataFrame | None:
     heavy = counts.selectExpr("*", "double(left_rows) * right_rows AS pairs").where(f"pairs > {budget}")
     grids = []
     for row in heavy.orderBy(F.desc("pairs")).take(MAX_HOT_KEYS):
-        tiles = min(math.ceil(row.pairs / budget), 4 * shuffle_partitions(spark))
+        tiles = min(math.ceil(row.pairs / budget), most_tasks(spark))
         parts = min(max(round(math.sqrt(tiles * row.left_rows / row.right_rows)), 1), tiles)
         grids.append({"_key": row["_key"], "left_parts": parts, "right_parts": math.ceil(tiles / parts)})
     if not grids:

@@ -15,9 +15,10 @@ from itertools import product
 from pyspark.sql import DataFrame
 
 from pickpost.functions.frames import aggregate, union_all
-from pickpost.operators.joins import balanced_join, is_small, lookup, oversized_keys
+from pickpost.operators.joins import balanced_join, lookup, oversized_keys
 from pickpost.operators.merges import latest_rows
 from pickpost.operators.ranking import running_total
+from pickpost.operators.sizing import is_small
 from pickpost.sources.mail import JOB, MEMBER, PLACE, SEARCH_FIELDS
 from pickpost.storage.scratch import materialize
 
@@ -57,8 +58,10 @@ def with_fitting_patterns(placed: DataFrame, *keep: str) -> DataFrame:
     choices = [(f"if({code} = {_ANY}, NULL, {code})", _ANY) for code in FINER_CODES]
     patterns = ", ".join(pattern_of(REGION, *codes) for codes in product(*choices))
     listed = placed.selectExpr(*keep, f"posexplode(array({patterns})) AS (wildcards, pattern)")
-    # Spark's size estimate misses the eightfold listing, so it must not choose a broadcast.
-    return listed.where("pattern IS NOT NULL").hint("merge")
+    distinct = listed.where("pattern IS NOT NULL")
+    # Spark's size estimate misses the eightfold listing, so it is kept from choosing a broadcast.
+    # In a stream it may, or every small batch would shuffle all the standing searches.
+    return distinct if placed.isStreaming else distinct.hint("merge")
 
 
 def with_widenings(searches: DataFrame, *keep: str) -> DataFrame:

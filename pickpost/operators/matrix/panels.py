@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pickpost.functions.blocks import runs
 from pickpost.functions.expressions import bucket, every_bucket
 from pickpost.functions.frames import aggregate, union_all
-from pickpost.operators.joins import shuffle_partitions
+from pickpost.operators.sizing import shuffle_partitions
 from pickpost.storage.scratch import materialize
 
 # Takes batches of rows, the number of a panel and that panel's part of the model.

@@ -16,8 +16,8 @@ from pickpost import limits
 from pickpost.functions.blocks import BLOCK_CELLS, densify, rated, row_blocks, runs
 from pickpost.functions.expressions import bucket
 from pickpost.functions.frames import aggregate
-from pickpost.operators.joins import shuffle_partitions
 from pickpost.operators.matrix.moments import Moments, summarize
+from pickpost.operators.sizing import shuffle_partitions
 from pickpost.sources.catalogue import Catalogue
 from pickpost.storage.scratch import materialize
 

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pickpost.functions.blocks import row_blocks, score_keys, split_lists, top_columns, top_votes, unpack
 from pickpost.functions.expressions import ordered_list, score_key
 from pickpost.functions.frames import aggregate, constant_array
-from pickpost.operators.joins import spread_small
 from pickpost.operators.matrix.items import Block, ItemMatrix
 from pickpost.operators.matrix.ratings import RatingMatrix
 from pickpost.operators.ranking import top_n
 from pickpost.operators.recommend.similarity import neighbours
+from pickpost.operators.sizing import make_room
 from pickpost.sources.catalogue import Catalogue
 
 # Items kept per user by the recommender.
@@ -73,7 +73,8 @@ def top_lists(
     types = dict(vectors.dtypes)
     fields = [*(f"{name} {types[name]}" for name in carry), LIST_COLUMNS]
     fields += [f"details array<{detail.type}>"] if detail else []
-    lists = model.apply(spread_small(vectors, "user_id"), lambda blocks: map(best, blocks), ", ".join(fields))
+    users = make_room(vectors, "user_id", growth=count)
+    lists = model.apply(users, lambda blocks: map(best, blocks), ", ".join(fields))
     return _merge_panels(lists, carry, ties, count) if model.is_split else lists
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from pickpost.functions.blocks import from_lists, score_keys, to_lists, top_columns
 from pickpost.functions.expressions import bucket, score_key
-from pickpost.operators.joins import spread_small
 from pickpost.operators.matrix.items import Block, ItemMatrix
 from pickpost.operators.matrix.ratings import RatingMatrix
 from pickpost.operators.ranking import top_n
+from pickpost.operators.sizing import make_room
 
 # Evenly spaced scores that stand for a group of users. A summary, and each merge of summaries but
 # the last, moves a percentile by under a quarter of a point.
@@ -32,7 +32,8 @@ def score_all(model: ItemMatrix, matrix: RatingMatrix) -> DataFrame:
         return pa.record_batch(columns)
 
     schema = f"user_id {matrix.user_type}, first int, scores array<double>"
-    rows = model.apply(spread_small(matrix.vectors, "user_id"), lambda blocks: map(scores, blocks), schema)
+    users = make_room(matrix.vectors, "user_id", growth=model.size)
+    rows = model.apply(users, lambda blocks: map(scores, blocks), schema)
     cells = rows.selectExpr("user_id", "first", "posexplode(scores) AS (place, score)")
     return matrix.catalogue.label(cells.selectExpr("user_id", "first + place AS item", "score"))
 

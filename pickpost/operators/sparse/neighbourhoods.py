@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pickpost import limits
 from pickpost.functions.expressions import bucket, every_bucket, struct
 from pickpost.functions.frames import aggregate
-from pickpost.operators.joins import balanced_join, lookup, small_partitions
+from pickpost.operators.joins import balanced_join, lookup
+from pickpost.operators.sizing import fewest_tasks
 from pickpost.operators.sparse.background import Background
 from pickpost.storage.scratch import materialize
 
@@ -35,7 +36,7 @@ def form_blocks(background: Background, profiles: DataFrame, ratings: int) -> Bl
 
     If a task can hold all the model's ``ratings``, no block's reach has to be worked out.
     """
-    capacity, count = limits.ROWS_PER_TASK.of(profiles.sparkSession), small_partitions(profiles.sparkSession)
+    capacity, count = limits.ROWS_PER_TASK.of(profiles.sparkSession), fewest_tasks(profiles.sparkSession)
     if ratings <= capacity:
         baskets = _baskets(background, background.ratings).selectExpr("*", f"{every_bucket(count)} AS block")
         return Blocks(count, _in_blocks(background, profiles, count), baskets)

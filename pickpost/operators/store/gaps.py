@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from pickpost import limits
 from pickpost.functions.frames import aggregate, union_all
-from pickpost.operators.joins import spread_small
+from pickpost.operators.sizing import make_room
 from pickpost.sources.catalogue import Catalogue
 from pickpost.sources.ratings import RATING_FAMILY, cell_ratings, valid_ratings
 
@@ -32,7 +32,7 @@ def find_gaps(pairs: DataFrame, catalogue: Catalogue) -> DataFrame:
         "collect_list(item) AS filled",
         f"{end} - first - count(item) AS missing",
     )
-    return spread_small(ranges.where("missing > 0"), "user_id")
+    return ranges.where("missing > 0")
 
 
 def missing_pairs(gaps: DataFrame, catalogue: Catalogue) -> DataFrame:
@@ -41,7 +41,7 @@ def missing_pairs(gaps: DataFrame, catalogue: Catalogue) -> DataFrame:
     Each row yields its own complement, so no users-by-items grid is built or shuffled.
     """
     lacking = "explode(array_except(sequence(first, last), filled)) AS item"
-    return catalogue.label(gaps.selectExpr("user_id", lacking))
+    return catalogue.label(make_room(gaps, "user_id", growth=catalogue.size).selectExpr("user_id", lacking))
 
 
 def zero_cells(pairs: DataFrame) -> DataFrame:

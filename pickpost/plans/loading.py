@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pickpost.concurrency import alongside
-from pickpost.operators.joins import is_small, sharing_keys
+from pickpost.operators.joins import sharing_keys
 from pickpost.operators.mail.matching import POSTING_VERSION
 from pickpost.operators.merges import superseding_rows
+from pickpost.operators.sizing import is_small
 from pickpost.operators.store.writes import newer_cells, winning_puts
 from pickpost.sources import ratings
 from pickpost.sources.catalogue import Catalogue

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from pickpost.concurrency import alongside
 from pickpost.functions.expressions import utc_day
 from pickpost.functions.frames import aggregate
-from pickpost.operators.joins import is_small
 from pickpost.operators.mail import digests
 from pickpost.operators.mail.matching import ENTRY_BYTES
+from pickpost.operators.sizing import is_small
 from pickpost.sources.mail import JOB, MEMBER, MailFiles
 from pickpost.storage import files, layouts
 

@@ -14,8 +14,10 @@ from pickpost.storage import files
 SNAPSHOT, APPEND, UPSERT = "snapshot", "append", "upsert"
 VERSION = "_version"
 
-# Upserts after which a snapshot is written, to keep reads cheap.
+# To keep reads cheap, a snapshot is considered after so many upserts. It is written if the changes
+# amount to this share of the last one, so a trickle of writes does not rewrite a large table.
 COMPACT_AFTER = 32
+COMPACT_SHARE = 0.1
 
 # Keeps or drops rows by their keys alone.
 type KeyFilter = Callable[[DataFrame], DataFrame]
@@ -122,10 +124,16 @@ class VersionedTable:
         if version is None:
             version = Version(earlier[-1].number + 1 if earlier else 1, kind, tag)
             self._publish(self._conform(rows, version.number), version)
-            if sum(v.kind == UPSERT for v in _live([*earlier, version])) >= self.compact_after:
+            if kind == UPSERT and self._is_worth_compacting(_live([*earlier, version])):
                 self.compact()
         return self._scan([version]).drop(VERSION)
 
+    def _is_worth_compacting(self, live: list[Version]) -> bool:
+        if sum(version.kind == UPSERT for version in live) % self.compact_after:
+            return False
+        base, *changes = (files.size_of(self.spark, f"{self.path}/{version.folder}") for version in live)
+        return sum(changes) >= COMPACT_SHARE * base
+
     def _conform(self, rows: DataFrame, number: int) -> DataFrame:
         given = [field for field in self.schema if field.name in rows.columns]
         typed = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in given]

@@ -10,6 +10,7 @@ from pickpost import limits
 from pickpost.operators.components import connected_components
 from pickpost.operators.joins import balanced_join, hot_key_filter, lookup
 from pickpost.operators.ranking import numbered, running_total, top_n
+from pickpost.operators.sizing import fewest_tasks, make_room, most_tasks
 from tests.support import plan_of, rows_of
 
 
@@ -80,6 +81,15 @@ def test_running_totals_of_hot_groups_equal_a_plain_window(spark, large):
     assert largest_share(found.where("key = 0 AND total >= 0")) < 0.6
 
 
+def test_rows_that_will_multiply_get_more_tasks(spark):
+    def tasks(users: int, growth: int) -> int:
+        grouped = spark.range(users).groupBy("id").count()
+        return make_room(grouped, "id", growth).select(F.spark_partition_id()).distinct().count()
+
+    assert tasks(1_000, growth=10) == fewest_tasks(spark)
+    assert tasks(1_000, growth=10**9) == most_tasks(spark)
+
+
 def test_numbering_runs_across_partitions(spark, large):
     rows, count = numbered(spark.range(1_000), ["id DESC"], "place")
     assert count == 1_000 and rows_of(rows) == [(number, 999 - number) for number in range(1_000)]

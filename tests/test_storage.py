@@ -51,6 +51,13 @@ def test_compaction_keeps_rows_their_versions_and_the_tags(table, frame):
     assert rows_of(table.read_with_versions()) == [("a", 3, 3), ("b", 2, 2)]
 
 
+def test_a_trickle_of_upserts_does_not_rewrite_a_large_table(spark, table, frame):
+    table.replace(spark.range(50_000).selectExpr("md5(string(id)) AS key", "id AS value"))
+    for number in range(table.compact_after):
+        table.upsert(frame(("a", number)))
+    assert [version.kind for version in table.versions()] == ["snapshot", "upsert", "upsert", "upsert"]
+
+
 def test_a_stopped_write_leaves_the_earlier_table(table, frame, stop_before):
     table.replace(frame(("a", 1)))
     stop_before("upsert")
