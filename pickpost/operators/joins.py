@@ -43,7 +43,7 @@ def balanced_join(
     tiles: a left row goes to one row of tiles, a right row to one column, and they meet once.
 
     ``partners`` may name a left column that already counts the key's right rows. A large left side
-    stays where it is if the right one, which may be a stream, is measured to be small.
+    stays where it is if the right one is measured to be small. The right side may be a stream.
     """
     if is_small(left) and (right.isStreaming or is_small(right)):
         return lookup(left, right, keys)

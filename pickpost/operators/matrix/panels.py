@@ -9,12 +9,13 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pickpost.functions.blocks import runs
-from pickpost.functions.expressions import bucket, every_bucket
+from pickpost.functions.expressions import bucket, every_bucket, struct
 from pickpost.functions.frames import aggregate, union_all
-from pickpost.operators.sizing import shuffle_partitions
+from pickpost.operators.sizing import fewest_tasks, most_tasks
 from pickpost.storage.scratch import materialize
 
 # Takes batches of rows, the number of a panel and that panel's part of the model.
@@ -23,7 +24,7 @@ Kernel = Callable[[Iterable[pa.RecordBatch], int, pa.Table], Iterator[pa.RecordB
 # Rows that share one shuffled copy of a panel.
 SHARD_ROWS = 1 << 20
 
-# Lists into which a panel is packed for the shuffle.
+# Rows of arrays into which a panel is packed for the shuffle.
 PANEL_CHUNKS = 64
 
 
@@ -53,10 +54,12 @@ class ModelPanels:
         cells = model.selectExpr(
             f"{panel} AS panel", f"{bucket(PANEL_CHUNKS, '*')} AS chunk", "struct(*) AS cell"
         )
-        self._chunks = materialize(aggregate(cells, ["panel", "chunk"], "collect_list(cell) AS cells"))
+        chunks = aggregate(cells, ["panel", "chunk"], "collect_list(cell) AS cells")
+        by_column = struct(*(f"cells.{name} AS {name}" for name in model.columns))
+        self._chunks = materialize(chunks.selectExpr("panel", f"{by_column} AS cells"))
 
     def apply(self, rows: DataFrame, kernel: Kernel, schema: str, order: Sequence[str] = ()) -> DataFrame:
-        count, empty, columns = self._count, self._empty, rows.columns
+        spark, count, empty, columns = rows.sparkSession, self._count, self._empty, rows.columns
 
         def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held = {}
@@ -66,15 +69,16 @@ class ModelPanels:
                     shard = (piece.select(columns) for piece in pieces)
                     yield from kernel(shard, tile % count, held.get(tile, empty))
                 else:
-                    cells = pa.concat_arrays([pc.list_flatten(piece["cells"]) for piece in pieces])
-                    held = {tile: pa.Table.from_struct_array(cells)}
+                    lists = pa.chunked_array([piece["cells"] for piece in pieces]).flatten()
+                    held = {tile: pa.table([pc.list_flatten(column) for column in lists], empty.column_names)}
 
-        shards = rows.count() // SHARD_ROWS + 1
+        shards = max(rows.count() // SHARD_ROWS, (fewest_tasks(spark) - 1) // count) + 1
         both = union_all(
             rows.selectExpr("*", f"{bucket(shards, columns[0])} AS shard", f"{every_bucket(count)} AS panel"),
             self._chunks.selectExpr("panel", "cells", f"{every_bucket(shards)} AS shard"),
         )
         # A tile is one panel and one shard. Its panel sorts just before its rows.
         parts = both.selectExpr("*", f"2 * (shard * {count}L + panel) + int(cells IS NULL) AS part")
-        tiles = parts.repartition(shuffle_partitions(rows.sparkSession), "panel", "shard")
+        tasks = min(count * shards, most_tasks(spark))
+        tiles = parts.repartitionById(tasks, F.expr(f"int(part DIV 2 % {tasks})"))
         return tiles.sortWithinPartitions("part", *order).mapInArrow(task, schema)

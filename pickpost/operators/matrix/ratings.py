@@ -23,6 +23,8 @@ from pickpost.storage.scratch import materialize
 
 ENTRIES = "array<struct<item: int, value: double>>"
 
+NARROW_CATALOGUE = 1_000
+
 # Runs in a task on a block of users: the item numbers that it uses, and its ratings of those.
 type PerBlock[Result] = Callable[[np.ndarray, np.ndarray], Result]
 
@@ -141,8 +143,10 @@ class RatingMatrix:
         if self.width <= height:
             return self.vectors.selectExpr("0 AS stripe", "entries")
         touched = f"explode(array_distinct(transform(entries.item, item -> item DIV {height}))) AS stripe"
-        shard = F.expr(bucket(shuffle_partitions(self.spark), "user_id"))
-        rows = self.vectors.selectExpr("*", touched).repartition("stripe", shard)
+        # Every shard sends on sums for its whole stripe, so there are only enough to fill the tasks.
+        tasks = shuffle_partitions(self.spark)
+        shard = F.expr(bucket(2 * tasks * height // self.width + 1, "user_id"))
+        rows = self.vectors.selectExpr("*", touched).repartition(tasks, "stripe", shard)
         return rows.sortWithinPartitions("stripe").select("stripe", "entries")
 
 
@@ -164,7 +168,8 @@ def _stripe_products(
     batches: Iterable[pa.RecordBatch], measures: dict[str, Callable], first: int, height: int, width: int
 ) -> pa.RecordBatch:
     sums = np.zeros((len(measures), height, width))
-    for block in row_blocks(batches, width, 4 * BLOCK_CELLS):
+    # In a wide catalogue every further user brings further items, so small blocks waste least.
+    for block in row_blocks(batches, width, cells=4 * BLOCK_CELLS if width <= NARROW_CATALOGUE else 0):
         items, ratings = densify(block["entries"])
         inside = slice(*np.searchsorted(items, [first, first + height]))
         for total, factors in zip(sums, measures.values()):

@@ -74,7 +74,8 @@ def score_cutoffs(
     """Per item, scores at or less than one percentage point above the given percentiles.
 
     Each block of users is reduced to evenly spaced order statistics. Those are merged in a tree,
-    so no task gets more than a fixed number of summaries, however many users there are.
+    so no task gets more than a fixed number of summaries, however many users there are. Users are
+    taken in order, so that a retried task forms the same blocks.
     """
 
     def summary(block: Block) -> pa.RecordBatch:
@@ -87,6 +88,7 @@ def score_cutoffs(
         matrix.vectors,
         lambda blocks: map(summary, blocks),
         f"item int, users bigint, points array<double>, first_user {matrix.user_type}",
+        order=["user_id"],
         block_cells=SUMMARY_BLOCK_CELLS,
     )
     batch_rows = int(matrix.spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))

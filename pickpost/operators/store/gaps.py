@@ -6,12 +6,23 @@ from pickpost import limits
 from pickpost.functions.frames import aggregate, union_all
 from pickpost.operators.sizing import make_room
 from pickpost.sources.catalogue import Catalogue
-from pickpost.sources.ratings import RATING_FAMILY, cell_ratings, valid_ratings
+from pickpost.sources.ratings import RATING_FAMILY, cell_ratings, rating_family, valid_ratings
 
 # The cell text that marks an item as unrated.
 UNRATED = "0"
 
 
+def missing_counts(cells: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """Every user, with the number of catalogue items for which their cell is ``missing``."""
+    located = catalogue.locate(rating_family(cells))
+    return aggregate(located, ["user_id"], f"{catalogue.size} - count(item) AS missing")
+
+
+def missing_total(counts: DataFrame) -> DataFrame:
+    """One row with all the ``users`` and ``missing`` cells of :func:`missing_counts`."""
+    return counts.selectExpr("count(*) AS users", "coalesce(sum(missing), 0) AS missing")
+
+
 def find_gaps(pairs: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Describe which items each user of the ``user_id``, ``item_id`` pairs lacks.
 

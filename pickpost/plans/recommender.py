@@ -1,19 +1,21 @@
 """The recommender as a whole, and its stages on their own."""
 
 import logging
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pickpost.concurrency import alongside
+from pickpost.functions.frames import union_all
+from pickpost.operators.joins import lookup
 from pickpost.operators.matrix.items import ItemMatrix
 from pickpost.operators.matrix.ratings import RatingMatrix
 from pickpost.operators.recommend.lists import LIST_LENGTH, recommend
 from pickpost.operators.recommend.similarity import correlation, correlation_table, model_from_table
 from pickpost.operators.recommend.vectors import sparse_vectors
 from pickpost.operators.sparse import lists as sparse
-from pickpost.operators.store.audits import user_keys
-from pickpost.operators.store.gaps import find_gaps, missing_pairs, zero_cells
+from pickpost.operators.store import gaps
 from pickpost.operators.store.scores import score_cells
 from pickpost.sources import ratings
 from pickpost.sources.catalogue import Catalogue
@@ -43,25 +45,25 @@ def run_recommender(
     readers of the store. Returns the score cells as stored. Each step is a single write, so a
     stopped run leaves the store readable and can be repeated.
     """
-    table, catalogue = cell_store(spark, store), Catalogue.read(spark, master)
-    cells = table.read()
-    _require_two_users(cells)
+    found = _StoreScan.take(spark, store, Catalogue.read(spark, master))
+    cells, catalogue = found.cells, found.catalogue
+    _require_two_users(found.users)
     side_steps = [lambda: quarantine(ratings.broken_cells(cells, catalogue), f"{store}/quarantine/ratings")]
     if fill_zeros:
-        side_steps.append(lambda: _fill(table, catalogue))
+        side_steps.append(found.fill)
     with alongside(spark, *side_steps):
         if catalogue.bounded:
-            matrix = RatingMatrix.of(ratings.cell_ratings(cells), catalogue).stored(partitions)
+            matrix = found.matrix().stored(partitions)
             picks = recommend(correlation(matrix), matrix, list_length)
         else:
-            given = ratings.valid_ratings(cells, catalogue)
-            picks = sparse.recommend(given, user_keys(cells), catalogue.items, list_length)
-    return table.upsert(score_cells(picks))
+            given, users = ratings.valid_ratings(cells, catalogue), found.per_user.select("user_id")
+            picks = sparse.recommend(given, users, catalogue.items, list_length)
+    return found.table.upsert(score_cells(picks))
 
 
 def fill_store(spark: SparkSession, store: str, master: str) -> int:
     """Add a zero cell for every user and item without a cell. Returns how many were missing."""
-    return _fill(cell_store(spark, store), Catalogue.read(spark, master))
+    return _StoreScan.take(spark, store, Catalogue.read(spark, master)).fill()
 
 
 def save_model(
@@ -72,13 +74,13 @@ def save_model(
     With ``before``, ratings written from then on count as 0.
     """
     refuse_existing(spark, model)
-    scan, catalogue = read_cells(spark, cells), Catalogue.read(spark, master)
-    given = ratings.cell_ratings(scan)
+    given, catalogue = ratings.cell_ratings(read_cells(spark, cells)), Catalogue.read(spark, master)
     if before:
         given = ratings.blank_unless(given, ratings.written_before(before))
-    with alongside(spark, lambda: _require_two_users(scan)):
-        pairs = correlation_table(correlation(RatingMatrix.of(given, catalogue).stored()), catalogue)
-    publish_tables(spark, model, correlation=pairs, items=catalogue.items.coalesce(1))
+    matrix = RatingMatrix.of(given, catalogue).stored()
+    _require_two_users(matrix.moments.users)
+    pairs = correlation_table(correlation(matrix), catalogue)
+    publish_tables(spark, model, correlation=pairs, items=catalogue.listing())
     return read_table(spark, f"{model}/correlation", CORRELATION)
 
 
@@ -96,31 +98,56 @@ def score_store(
     Returns the score cells as stored.
     """
     catalogue, model = load_model(spark, items, matrix)
-    table = cell_store(spark, store)
-    current = RatingMatrix.of(ratings.cell_ratings(table.read()), catalogue)
-    return table.upsert(score_cells(recommend(model, current, list_length)))
+    with alongside(spark, model.prepare):
+        found = _StoreScan.take(spark, store, catalogue)
+    return found.table.upsert(score_cells(recommend(model, found.matrix(), list_length)))
 
 
 def export_vectors(spark: SparkSession, cells: str, master: str, output: str) -> DataFrame:
     """Write sparse rating ``vectors`` in user order, with the numbered ``items`` beside them."""
     catalogue = Catalogue.read(spark, master)
     vectors = sparse_vectors(RatingMatrix.of(ratings.cell_ratings(read_cells(spark, cells)), catalogue))
-    publish_tables(spark, output, vectors=vectors.orderBy("user_id"), items=catalogue.items.coalesce(1))
+    publish_tables(spark, output, vectors=vectors.orderBy("user_id"), items=catalogue.listing())
     return read_table(spark, f"{output}/vectors", vectors.schema)
 
 
-def _fill(table: VersionedTable, catalogue: Catalogue) -> int:
-    gaps = materialize(find_gaps(ratings.rating_family(table.read()), catalogue))
-    missing = gaps.selectExpr("sum(missing)").first()[0] or 0
-    log.info("%d user-item pairs have no cell in %s", missing, table.path)
-    if missing:
-        table.append(zero_cells(missing_pairs(gaps, catalogue)))
-    return missing
+@dataclass(frozen=True)
+class _StoreScan:
+    """A store's rating cells as they were found, counted ``per_user`` and in total.
 
+    A filled store is nearly all zeros. Counting is the one thing that they are needed for.
+    """
 
-def _require_two_users(cells: DataFrame) -> None:
-    """Fail unless there is a user, and another one. Reads only as far as it takes to find them."""
-    users = ratings.rating_family(cells).select("user_id")
-    first = users.first()
-    if first is None or users.where(users.user_id != first.user_id).isEmpty():
-        raise ValueError(f"correlation needs at least two users, but the ratings have {1 if first else 0}")
+    table: VersionedTable
+    catalogue: Catalogue
+    cells: DataFrame
+    per_user: DataFrame
+    users: int
+    missing: int
+
+    @classmethod
+    def take(cls, spark: SparkSession, store: str, catalogue: Catalogue) -> "_StoreScan":
+        table = cell_store(spark, store)
+        if not table.versions():
+            raise FileNotFoundError(f"{store} holds no cell store; create one with create_store")
+        cells = read_cells(spark, store)
+        per_user = materialize(gaps.missing_counts(cells, catalogue))
+        return cls(table, catalogue, cells, per_user, *gaps.missing_total(per_user).first())
+
+    def matrix(self) -> RatingMatrix:
+        given = ratings.cell_ratings(self.cells.where(f"value != '{gaps.UNRATED}'"))
+        return RatingMatrix.of(union_all(given, self.per_user), self.catalogue)
+
+    def fill(self) -> int:
+        log.info("%d user-item pairs have no cell in %s", self.missing, self.table.path)
+        if self.missing:
+            incomplete = self.per_user.where("missing > 0")
+            held = lookup(ratings.rating_family(self.cells), incomplete, ["user_id"], "left_semi")
+            pairs = gaps.missing_pairs(gaps.find_gaps(held, self.catalogue), self.catalogue)
+            self.table.append(gaps.zero_cells(pairs))
+        return self.missing
+
+
+def _require_two_users(users: int) -> None:
+    if users < 2:
+        raise ValueError(f"correlation needs at least two users, but the ratings have {users}")

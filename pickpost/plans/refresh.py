@@ -25,7 +25,7 @@ def start_model(spark: SparkSession, cells: str, master: str, folder: str) -> No
         catalogue = _catalogue(spark, folder)
     else:
         catalogue = Catalogue.read(spark, master)
-        files.publish_tables(spark, f"{folder}/catalogue", items=catalogue.items.coalesce(1))
+        files.publish_tables(spark, f"{folder}/catalogue", items=catalogue.listing())
     table = layouts.rating_table(spark, folder)
     table.initialize(undated_if_blank(cell_ratings(layouts.read_cells(spark, cells))))
     if not _summed_version(spark, folder):

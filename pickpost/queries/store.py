@@ -70,8 +70,8 @@ def missing_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def missing_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many cells a zero fill would add, without listing them."""
-    profiles = user_rating_profiles(spark, sf_dir)
-    return profiles.selectExpr("count(*) AS users", "coalesce(sum(missing), 0) AS missing")
+    inputs = Inputs(spark, sf_dir)
+    return gaps.missing_total(gaps.missing_counts(inputs.cells(), inputs.catalogue()))
 
 
 def zero_fill(spark: SparkSession, sf_dir: str) -> DataFrame:

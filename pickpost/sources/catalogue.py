@@ -84,11 +84,15 @@ class Catalogue:
         return F.get(self._id_array, number)
 
     def table_of(self, **columns: np.ndarray | pa.Array) -> DataFrame:
-        """Arrays that are indexed by item number as a table with item ids."""
+        """Arrays indexed by the item numbers of a bounded catalogue, as a one-file table with item ids."""
         self.require_bounded()
         table = pa.table({"item_id": pa.array(self.ids, pa.string()), **columns})
         return self.items.sparkSession.createDataFrame(table).coalesce(1)
 
+    def listing(self) -> DataFrame:
+        """A bounded catalogue's ids and numbers, to be saved beside a model."""
+        return self.table_of(item=np.arange(self.size, dtype=np.int32))
+
     @cached_property
     def _id_array(self) -> Column:
         self.require_bounded()

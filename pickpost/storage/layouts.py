@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pickpost.sources.mail import JOB, MEMBER, POSTING_FIELDS
+from pickpost.sources.ratings import RATING_FAMILY
 from pickpost.sources.tables import CELLS, read_table
 from pickpost.storage.table import VersionedTable
 
@@ -17,9 +18,11 @@ def cell_store(spark: SparkSession, folder: str) -> VersionedTable:
 
 
 def read_cells(spark: SparkSession, path: str) -> DataFrame:
-    """The cells of a cell store, or of a plain Parquet scan of one."""
-    store = cell_store(spark, path)
-    return store.read() if store.versions() else read_table(spark, path, CELLS)
+    """The cells in the rating family of a cell store, or of a plain Parquet scan of one."""
+    store, in_family = cell_store(spark, path), f"family = '{RATING_FAMILY}'"
+    if store.versions():
+        return store.read_where(in_family)
+    return read_table(spark, path, CELLS).where(in_family)
 
 
 def rating_table(spark: SparkSession, folder: str) -> VersionedTable:

@@ -74,6 +74,17 @@ class VersionedTable:
         """
         return self.read_with_versions(as_of, only).drop(VERSION)
 
+    def read_where(self, condition: str) -> DataFrame:
+        """The current rows that meet a condition on their keys: a plain scan, if no upsert had any."""
+
+        def only(rows: DataFrame) -> DataFrame:
+            return rows.where(condition)
+
+        live = _live(self.versions())
+        if _upserts(live) and not self._scan(_upserts(live), only).isEmpty():
+            return self.read(only=only)
+        return self._scan(live, only).drop(VERSION)
+
     def read_before(self, tag: str) -> DataFrame:
         """The rows as they were before the write with this tag, whether or not it has happened."""
         return self.read(next((v.number - 1 for v in self.versions() if v.tag == tag), None))
@@ -81,7 +92,7 @@ class VersionedTable:
     def read_with_versions(self, as_of: int | None = None, only: KeyFilter | None = None) -> DataFrame:
         """Like :meth:`read`, with the number of the write that brought each row in ``_version``."""
         live = _live([v for v in self.versions() if as_of is None or v.number <= as_of])
-        upserts = [version for version in live[1:] if version.kind == UPSERT]
+        upserts = _upserts(live)
         if not upserts:
             return self._scan(live, only)
         last = live.index(upserts[-1])
@@ -151,6 +162,11 @@ class VersionedTable:
         return only(rows) if only else rows
 
 
+def _upserts(live: list[Version]) -> list[Version]:
+    """The writes that may have replaced earlier rows."""
+    return [version for version in live[1:] if version.kind == UPSERT]
+
+
 def _live(versions: list[Version]) -> list[Version]:
     """The last snapshot and everything after it."""
     start = max((at for at, v in enumerate(versions) if v.kind == SNAPSHOT), default=0)

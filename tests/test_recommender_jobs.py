@@ -15,7 +15,8 @@ from pickpost.operators.store.scores import parse_score_cells
 from pickpost.plans import loading, recommender, refresh
 from pickpost.queries import items, items_sql, recommendations, recommendations_sql, store, store_sql
 from pickpost.queries.inputs import Inputs
-from pickpost.storage.layouts import cell_store
+from pickpost.sources.tables import CELLS
+from pickpost.storage.layouts import cell_store, read_cells
 from pickpost.storage.quarantine import read_quarantine
 from tests.support import Stopped, assert_matches_sql, plan_of, rows_of
 from tests.tables import JULY, MAY, cells, lines, odd_rows, write_table, write_tables
@@ -122,6 +123,21 @@ def test_fewer_than_two_users_fail_before_the_store_changes(spark, tmp_path):
     assert cell_store(spark, path).latest() == 1
 
 
+def test_stored_lists_do_not_slow_down_reading_the_ratings(spark, tmp_path):
+    path, master = make_store(spark, tmp_path, RATINGS)
+    recommender.run_recommender(spark, path, master)
+    assert "Join" not in plan_of(read_cells(spark, path))
+    changed = spark.createDataFrame(cells({"u1": {"i1": 1}}, JULY), CELLS)
+    cell_store(spark, path).upsert(changed)
+    assert rows_of(read_cells(spark, path).where("user_id = 'u1' AND qualifier = 'i1'")) == rows_of(changed)
+
+
+def test_a_folder_without_a_store_is_refused(spark, tmp_path):
+    _, master = make_store(spark, tmp_path, RATINGS)
+    with pytest.raises(FileNotFoundError, match="no cell store"):
+        recommender.fill_store(spark, f"{tmp_path}/mistyped", master)
+
+
 def test_a_second_fill_writes_nothing(spark, tmp_path):
     path, master = make_store(spark, tmp_path, RATINGS)
     assert recommender.fill_store(spark, path, master) == 10
