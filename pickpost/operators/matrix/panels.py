@@ -5,9 +5,11 @@ rows of each of its calls ascend in those columns.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cached_property
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -34,13 +36,16 @@ class WholeModel:
     def __init__(self, spark: SparkSession, table: pa.Table):
         self.table = table
         self._context = spark.sparkContext
-        self._shared = None
 
     def apply(self, rows: DataFrame, kernel: Kernel, schema: str, order: Sequence[str] = ()) -> DataFrame:
-        shared = self._shared = self._shared or self._context.broadcast(self.table)
+        shared = self._shared
         ordered = rows.sortWithinPartitions(*order) if order else rows
         return ordered.mapInArrow(lambda batches: kernel(batches, 0, shared.value), schema)
 
+    @cached_property
+    def _shared(self) -> Broadcast:
+        return self._context.broadcast(self.table)
+
 
 class ModelPanels:
     """A model that the ``panel`` expression cuts into ``count`` parts, each of which fits in a task.

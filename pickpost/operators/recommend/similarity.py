@@ -84,6 +84,7 @@ def rank_correlation(ratings: DataFrame, catalogue: Catalogue) -> ItemMatrix:
     zeros = f"{users.result()} - sum(ties) AS zeros"
     per_item = aggregate(counts, ["item"], "sum(if(rating < 0, ties, 0)) AS negatives", zeros)
     reached = running_total(counts, ["item"], ["rating"], "ties", "reached", hot_key_filter(counts, ["item"]))
+    # One row per item of a bounded catalogue is broadcast.
     ranks = reached.join(F.broadcast(per_item), "item").selectExpr(
         "item", "rating", "reached - ties / 2 - negatives + sign(rating) * zeros / 2 AS rank"
     )

@@ -44,6 +44,7 @@ def similar_pairs(
     cells = catalogue.locate(ratings).where("item IS NOT NULL AND rating > 0")
     lengths = aggregate(cells, ["item"], "greatest(sqrt(sum(rating * rating)), max(rating)) AS length")
     lot = f"{bucket(_LOTS, 'user_id', 'item_id')} / {_LOTS}"
+    # One row per item of a bounded catalogue is broadcast.
     kept = cells.join(F.broadcast(lengths), "item").where(f"{lot} * {double(grain)} < rating / length")
     sample = RatingMatrix.pack(kept, catalogue, value=f"greatest(rating / length, {double(grain)})")
     pairs = sample.cross_products(dot=DOT).where(f"i < j AND dot >= {double(threshold)}")

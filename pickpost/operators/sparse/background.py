@@ -5,7 +5,9 @@ reach of every list. But all paths through one such hub add up to a number per l
 per item. So each hub becomes one more dimension next to the offset, and is left out of the graph.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,37 +38,54 @@ class Background:
     first_steps: DataFrame
 
 
+class _Dimension(NamedTuple):
+    """Expressions over an item: as a candidate, its ``factor`` and whether the hub ``reaches`` it;
+    as part of a profile, whether it ``loads`` on the dimension and with what ``loading``.
+    """
+
+    factor: str
+    reaches: str
+    loads: str
+    loading: str
+
+
 def split_background(model: SparseModel) -> Background:
     """Dimension 0 is the offset; then come the hub users, then the hub items."""
     hub_users, hub_items = _find_hubs(model)
-    items = _with_hub_terms(model, hub_users, list(hub_items))
-    ratings = model.ratings.where(~F.col("user_id").isin(hub_users))
-    first_steps = ratings.where(~F.col("item_id").isin(list(hub_items))).select("item_id", "user_id")
+    hubs = [_user_dimension(number) for number, _ in enumerate(hub_users, 1)]
+    hubs += [_item_dimension(*hub) for hub in enumerate(hub_items.values(), 1 + len(hub_users))]
+    dimensions = [_Dimension("offset", "false", "hub = 0", "-offset"), *hubs]
+
+    def array(values: Iterable[str]) -> str:
+        return f"array({', '.join(values)})"
 
-    # Per dimension: an item's factor, when a profile's item loads on it, and with what.
-    terms = [("offset", "hub = 0", "-offset")]
-    for _ in hub_users:
-        weight = f"coalesce(by_hub[{len(terms)}], 0)"
-        terms.append((weight, f"hub = 0 AND by_hub[{len(terms)}] IS NOT NULL", weight))
-    for offset in hub_items.values():
-        # The hub's whole correlation, offset included, which keeps the bounds tight.
-        factor = f"coalesce(by_hub[{len(terms)}], 0) - offset * {double(offset)}"
-        terms.append((factor, f"hub = {len(terms)}", "1D"))
-
-    hubs = range(1, len(terms))
-    links = ["0", *(f"if(by_hub[{at}] IS NULL, 0, {1 << at})" for at in hubs)]
-    via = ["0", *(f"if({terms[at][1]}, {1 << at}, 0)" for at in hubs)]
-    described = items.selectExpr(
+    def bits(conditions: Iterable[str]) -> str:
+        return " + ".join(["0", *(f"if({holds}, {1 << at}, 0)" for at, holds in enumerate(conditions))])
+
+    items = _with_hub_terms(model, hub_users, list(hub_items)).selectExpr(
         "item_id",
         "offered",
         "scale",
         "hub > 0 AS is_hub",
-        f"array({', '.join(factor for factor, _, _ in terms)}) AS factors",
-        f"array({', '.join(f'if({loads}, {load}, 0)' for _, loads, load in terms)}) AS loadings",
-        f"{' + '.join(links)} AS links",
-        f"{' + '.join(via)} AS via",
+        array(dimension.factor for dimension in dimensions) + " AS factors",
+        array(f"if({dimension.loads}, {dimension.loading}, 0)" for dimension in dimensions) + " AS loadings",
+        bits(hub.reaches for hub in hubs) + " AS links",
+        bits(hub.loads for hub in hubs) + " AS via",
     )
-    return Background(described, len(terms), ratings, first_steps)
+    ratings = model.ratings.where(~F.col("user_id").isin(hub_users))
+    first_steps = ratings.where(~F.col("item_id").isin(list(hub_items))).select("item_id", "user_id")
+    return Background(items, len(dimensions), ratings, first_steps)
+
+
+def _user_dimension(number: int) -> _Dimension:
+    rating, rated = f"coalesce(by_hub[{number}], 0)", f"by_hub[{number}] IS NOT NULL"
+    return _Dimension(rating, rated, f"hub = 0 AND {rated}", rating)
+
+
+def _item_dimension(number: int, offset: float) -> _Dimension:
+    """The factor is the hub's whole correlation, offset included, which keeps the bounds tight."""
+    correlation = f"coalesce(by_hub[{number}], 0) - offset * {double(offset)}"
+    return _Dimension(correlation, f"by_hub[{number}] IS NOT NULL", f"hub = {number}", "1D")
 
 
 def _find_hubs(model: SparseModel) -> tuple[list, dict]:

@@ -45,9 +45,9 @@ def draw_shortlist(background: Background) -> Shortlist:
     """
     offered = background.items.where("offered").select("item_id", "factors", "links")
     bound = limits.SHORTLIST_ITEMS.of(offered.sparkSession)
-    head = offered.limit(bound + 1).toArrow()
-    if head.num_rows <= bound:
-        return Shortlist(head, head.select(["item_id", "factors"]).rename_columns(["item_id", "box"])[:0])
+    if offered.count() <= bound:
+        items = offered.toArrow()
+        return Shortlist(items, rest=items.rename_columns({"factors": "box"})[:0])
 
     factors = [f"factors[{dimension}]" for dimension in range(background.dimensions)]
     banded, size = in_bands(offered, factors[0])

@@ -9,16 +9,20 @@ from pyspark.ml.stat import Correlation
 
 from pickpost import limits
 from pickpost.operators.matrix import panels
+from pickpost.operators.matrix.ratings import RatingMatrix
+from pickpost.operators.recommend import lookalikes, scoring
+from pickpost.operators.recommend.lists import recommend
 from pickpost.operators.recommend.similarity import correlation
 from pickpost.operators.recommend.vectors import ml_vectors
 from pickpost.operators.store.scores import parse_score_cells
 from pickpost.plans import loading, recommender, refresh
 from pickpost.queries import items, items_sql, recommendations, recommendations_sql, store, store_sql
 from pickpost.queries.inputs import Inputs
+from pickpost.sources.catalogue import Catalogue
 from pickpost.sources.tables import CELLS
 from pickpost.storage.layouts import cell_store, read_cells
 from pickpost.storage.quarantine import read_quarantine
-from tests.support import Stopped, assert_matches_sql, plan_of, rows_of
+from tests.support import Stopped, assert_matches_sql, assert_same_table, plan_of, rows_of
 from tests.tables import JULY, MAY, cells, lines, odd_rows, write_table, write_tables
 
 RATINGS = {
@@ -191,6 +195,27 @@ def test_constant_items_and_large_offsets(spark, tmp_path, any_limits):
     assert ("same", 1, 7, 0, "constant") in rows_of(store.catalogue_audit(spark, folder))
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [
+        recommend,
+        scoring.audience,
+        scoring.score_cutoffs,
+        lambda _, matrix: lookalikes.recommend_from_users(matrix, lookalikes.similar_users(matrix)),
+    ],
+)
+def test_user_ids_may_be_numbers(spark, operator):
+    def run(user: str):
+        ratings = spark.range(23).selectExpr(user, "string(id % 7)", "id + 1D")
+        ratings = ratings.toDF("user_id", "item_id", "rating")
+        matrix = RatingMatrix.of(ratings, Catalogue.of(ratings))
+        return operator(correlation(matrix), matrix)
+
+    by_text, by_number = run("string(id % 5)"), run("id % 5")
+    as_text = by_number.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in by_text.dtypes))
+    assert_same_table(as_text.toArrow(), by_text.toArrow())
+
+
 def test_the_model_agrees_with_mllib(spark, sample_tables):
     matrix = Inputs(spark, sample_tables).matrix().stored()
     expected = Correlation.corr(ml_vectors(matrix), "features").first()[0].toArray()
