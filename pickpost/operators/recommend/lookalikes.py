@@ -82,7 +82,8 @@ def recommend_from_users(matrix: RatingMatrix, neighbours: DataFrame, count: int
         # A user's own ratings take part as vetoes.
         "collect_list(struct(coalesce(cosine, double('-inf')) AS weight, entries)) AS voters",
     )
-    lists = circles.mapInArrow(task, f"user_id {matrix.user_type}, neighbours array<string>, {LIST_COLUMNS}")
+    schema = f"user_id {matrix.user_type}, neighbours array<{matrix.user_type}>, {LIST_COLUMNS}"
+    lists = circles.mapInArrow(task, schema)
     item_ids = F.transform("items", lambda item: matrix.catalogue.id_of(item))
     return lists.select("user_id", "neighbours", item_ids.alias("item_ids"))
 
