@@ -28,7 +28,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         links = _distinct_links(links.selectExpr("a_leader AS a", "b_leader AS b"))
 
     schema = "node bigint, component bigint, size bigint"
-    linked = links.groupBy(F.lit("all")).applyInArrow(_resolve, schema)
+    linked = links.groupBy(F.lit("all")).applyInArrow(label_graph, schema)
     if passes:
         linked = _undo_passes(linked.selectExpr("node", "component AS label"), passes)
     return nodes.join(linked, "node", "left").selectExpr(
@@ -36,6 +36,18 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def label_graph(links: pa.Table) -> pa.Table:
+    """Label a graph that fits in memory, by hooking roots together and shortening paths."""
+    nodes, ends = np.unique([links["a"].to_numpy(), links["b"].to_numpy()], return_inverse=True)
+    a, b = ends.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return pa.table({"node": nodes, "component": nodes[root], "size": np.bincount(root)[root]})
+
+
 def _distinct_links(links: DataFrame) -> DataFrame:
     ordered = links.where("a != b").selectExpr("bigint(least(a, b)) AS a", "bigint(greatest(a, b)) AS b")
     return materialize(ordered.distinct())
@@ -55,15 +67,3 @@ def _undo_passes(labels: DataFrame, passes: list[DataFrame]) -> DataFrame:
         labels = materialize(led.selectExpr("node", "coalesce(label, leader) AS label"))
     components = aggregate(labels, ["label"], "min(node) AS component", "count(*) AS size")
     return lookup(labels, components, ["label"])
-
-
-def _resolve(links: pa.Table) -> pa.Table:
-    """Label a graph that fits in memory, by hooking roots together and shortening paths."""
-    nodes, ends = np.unique([links["a"].to_numpy(), links["b"].to_numpy()], return_inverse=True)
-    a, b = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    return pa.table({"node": nodes, "component": nodes[root], "size": np.bincount(root)[root]})
