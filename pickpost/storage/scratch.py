@@ -48,11 +48,11 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None, **options: str) -> DataFrame:
     """Compute rows once into a scratch table, which cuts lineage and tells Spark their size."""
     spark = reader or rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
