@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pickpost.functions.frames import aggregate
 from pickpost.llm.arrays import varbyte
 from pickpost.llm.arrays.ragged import Ragged, runs_within
-from pickpost.llm.tokenizing import ID_TYPE
+from pickpost.llm.tokenizing import Tokens
 from pickpost.operators.ranking import running_total
 from pickpost.operators.sizing import shuffle_partitions
 from pickpost.storage.files import full_uri, publishing, write_table
@@ -37,6 +37,7 @@ from pickpost.storage.scratch import materialize, scratch_scope
 
 MAGIC = b"PPT1"
 HEADER = "<4sIII"
+ID_TYPE = np.dtype("<u4")
 
 # A block is closed with the document that takes it beyond this many tokens.
 BLOCK_TOKENS = 1 << 18
@@ -50,19 +51,19 @@ BLOCKS = pa.schema(
 )
 
 
-def write_token_files(tokens: DataFrame, path: str) -> None:
-    """Publish rows of ``doc_id, ids`` from :func:`pickpost.llm.tokenizing.tokenize` as a new folder.
+def write_token_files(tokens: Tokens, path: str) -> None:
+    """Publish the tokens as a new folder.
 
     Documents are written by ascending id, with null ids first. Rows with one id are all written,
     in the order of a hash of their tokens. Tasks reach the folder through ``pyarrow.fs``.
     """
-    spark = tokens.sparkSession
+    spark = tokens.rows.sparkSession
     with publishing(spark, path) as folder, scratch_scope():
-        rows = materialize(tokens.selectExpr("doc_id", "ids", "monotonically_increasing_id() AS copy"))
-        counts = rows.select("ids").mapInArrow(_count_ids, "id bigint, count bigint")
-        vocabulary = write_table(aggregate(counts, ["id"], "sum(count) AS count"), f"{folder}/vocabulary")
+        rows = tokens.rows.selectExpr("doc_id", "ids", "monotonically_increasing_id() AS copy")
+        rows = materialize(rows, compression="zstd")
+        vocabulary = write_table(_count_ids(tokens._replace(rows=rows)), f"{folder}/vocabulary")
         order = ["doc_id", F.xxhash64("ids"), "copy"]
-        in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("copy")
+        in_order = tokens._replace(rows=rows.repartitionByRange(*order).sortWithinPartitions(*order))
         blocks = _write_blocks(in_order, _ids_by_rank(vocabulary), full_uri(spark, f"{folder}/tokens"))
         blocks = materialize(blocks).selectExpr("*", "0 AS whole")
         ends = running_total(blocks, ["whole"], ["part", "offset"], "n_tokens", "end", is_hot="true")
@@ -70,7 +71,10 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each document's ``doc_id``, the tokens before it as ``start``, its ``n_tokens`` and its ``ids``."""
+    """Each document's ``doc_id``, the tokens before it as ``start``, its ``n_tokens`` and its ``ids``.
+
+    The ids are the bytes of little-endian 32-bit integers.
+    """
     by_rank = _ids_by_rank(spark.read.parquet(f"{path}/vocabulary"))
     uri = full_uri(spark, f"{path}/tokens")
 
@@ -95,23 +99,31 @@ def _open(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
+def _in_blocks(
+    batches: Iterator[pa.RecordBatch], id_type: np.dtype
+) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
     for batch in batches:
-        sizes = pc.binary_length(batch["ids"]).fill_null(0).to_numpy() // ID_TYPE.itemsize
+        sizes = pc.binary_length(batch["ids"]).fill_null(0).to_numpy() // id_type.itemsize
         for run in runs_within(sizes, BLOCK_TOKENS):
-            ids = Ragged.of_texts(batch["ids"][run]).values.view(ID_TYPE)
+            ids = Ragged.of_texts(batch["ids"][run]).values.view(id_type)
             yield batch[run], Ragged.of_lengths(ids, sizes[run])
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, np.int64)
-    for _, ids in _in_blocks(batches):
-        if ids.values.max(initial=0) >= ID_LIMIT:
-            raise ValueError(f"token ids must be below {ID_LIMIT}")
-        found = np.bincount(ids.values, minlength=len(counts))
-        found[: len(counts)] += counts
-        counts = found
-    yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
+def _count_ids(tokens: Tokens) -> DataFrame:
+    rows, id_type = tokens
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(0, np.int64)
+        for _, ids in _in_blocks(batches, id_type):
+            if ids.values.max(initial=0) >= ID_LIMIT:
+                raise ValueError(f"token ids must be below {ID_LIMIT}")
+            found = np.bincount(ids.values, minlength=len(counts))
+            found[: len(counts)] += counts
+            counts = found
+        yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+    partial = rows.select("ids").mapInArrow(run, "id bigint, count bigint")
+    return aggregate(partial, ["id"], "sum(count) AS count")
 
 
 def _ids_by_rank(vocabulary: DataFrame) -> np.ndarray:
@@ -119,8 +131,9 @@ def _ids_by_rank(vocabulary: DataFrame) -> np.ndarray:
     return ranked["id"].to_numpy().astype(ID_TYPE)
 
 
-def _write_blocks(rows: DataFrame, by_rank: np.ndarray, uri: str) -> DataFrame:
+def _write_blocks(tokens: Tokens, by_rank: np.ndarray, uri: str) -> DataFrame:
     """Write each partition as one file, and describe its blocks."""
+    rows, id_type = tokens
     rank_of = np.zeros(by_rank.max(initial=0) + 1, ID_TYPE)
     rank_of[by_rank] = np.arange(len(by_rank))
 
@@ -129,7 +142,7 @@ def _write_blocks(rows: DataFrame, by_rank: np.ndarray, uri: str) -> DataFrame:
         name, entries = f"part-{task.partitionId():06}-{task.taskAttemptId()}.bin", []
         system.create_dir(folder)
         with system.open_output_stream(f"{folder}/{name}") as file:
-            for batch, ids in _in_blocks(batches):
+            for batch, ids in _in_blocks(batches, id_type):
                 block = _pack_block(batch["doc_id"], Ragged(rank_of.take(ids.values), ids.bounds))
                 place = [task.partitionId(), name, file.tell(), len(block), zlib.crc32(block)]
                 content = [batch["doc_id"][0].as_py(), batch["doc_id"][-1].as_py(), len(ids.values)]

@@ -3,48 +3,58 @@
 import json
 from collections.abc import Iterator
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from pickpost.llm.arrays.ragged import Ragged, distinct_chunks, runs_within, spell_out, text_slices
 from pickpost.llm.arrays.words import between
 
-# How a column of ids is laid out in bytes.
-ID_TYPE = np.dtype("<u4")
-
 # Words whose ids a task remembers, at some 150 bytes each.
 REMEMBERED_WORDS = 500_000
 
 # Text that a task cuts into words at once, and that one call of the library gets.
-SLICE_BYTES, CALL_BYTES = 2 << 20, 2 << 10
+SLICE_BYTES, CALL_BYTES = 4 << 20, 2 << 10
+
+# Signs that end the word before them, and the sign with which special tokens begin.
+WORD_ENDS, SPECIAL_START = "\n!\"#$%&'()*+,-./:;?", "<"
+
+# A control character that parts words without ever being merged, and how a byte-level vocabulary spells it.
+SEPARATOR, SEPARATOR_TOKEN = "\x01", "\u0101"
+
 
-# Signs that end the word before them, whatever follows.
-WORD_ENDS = b".,\n"
+class Tokens(NamedTuple):
+    """``rows`` of ``doc_id`` and ``ids``, the bytes of integers of the ``id_type``."""
 
+    rows: DataFrame
+    id_type: np.dtype
 
-def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """For each row its ``doc_id`` and its ``ids`` as little-endian 32-bit integers, with the end id last.
+
+def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> Tokens:
+    """Each row's ids with the end id last, in 16 bits if the vocabulary allows and else in 32.
 
     The file is read on the submitting machine. No other special token is added, and a null or
     empty text has only the end id.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     kind = _WordEncoder if _works_by_word(json.loads(definition)) else _TextEncoder
+    largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
+    id_type = np.dtype("<u2" if largest < 1 << 16 else "<u4")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in text_slices(batches, SLICE_BYTES):
-            encoder = encoder or kind(definition)
-            ids = encoder.encode(batch["text"])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids.to_binary()})
+            encoder = encoder or kind(definition, id_type)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder.encode(batch["text"])})
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
-    end = F.lit(np.array(end_id, ID_TYPE).tobytes())
-    return texts.mapInArrow(run, "doc_id bigint, ids binary").withColumn("ids", F.concat("ids", end))
+    ended = F.concat("ids", F.lit(np.array(end_id, id_type).tobytes()))
+    return Tokens(texts.mapInArrow(run, "doc_id bigint, ids binary").withColumn("ids", ended), id_type)
 
 
 def _works_by_word(definition: dict) -> bool:
@@ -53,75 +63,75 @@ def _works_by_word(definition: dict) -> bool:
     if splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True) or "merges" not in model:
         return False
     extras = [definition["normalizer"], splitter["add_prefix_space"]]
-    extras += [model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
+    extras += map(model.get, ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix"))
     for token in definition["added_tokens"]:
         extras += [token[option] for option in ("lstrip", "rstrip", "single_word")]
-        extras += [sign in token["content"].encode() for sign in b" " + WORD_ENDS]
-    return not any(extras)
+        extras += [sign in token["content"] for sign in f" {SEPARATOR}{WORD_ENDS}"]
+        extras.append(not token["content"].startswith(SPECIAL_START))
+    separating = [token for token in model["vocab"] if SEPARATOR_TOKEN in token]
+    return not any(extras) and separating == [SEPARATOR_TOKEN]
 
 
 class _TextEncoder:
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, definition: str, id_type: np.dtype):
+        self.tokenizer, self._id_type = Tokenizer.from_str(definition), id_type
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
-    def encode(self, texts: pa.Array) -> Ragged:
-        ids = [self.ids_of([text]) for text in texts.to_pylist()]
-        return Ragged.of_lengths(np.concatenate(ids), list(map(len, ids)))
+    def encode(self, texts: pa.Array) -> pa.BinaryArray:
+        return pa.array([self.ids_of(text).tobytes() for text in texts.to_pylist()], pa.binary())
+
+    def ids_of(self, text: str) -> np.ndarray:
+        (encoded,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, self._id_type)
 
-    def ids_of(self, parts: list[str]) -> np.ndarray:
-        """The ids of texts that are encoded one by one, end to end."""
-        encoded = self.tokenizer.encode_batch_fast([parts], is_pretokenized=True, add_special_tokens=False)
-        return np.array(encoded[0].ids, ID_TYPE)
 
+class _WordEncoder:
+    """Gives the same ids several times faster, by asking the library once for each different word.
 
-class _WordEncoder(_TextEncoder):
-    """Gives the same ids several times faster, by asking the library once for each different word."""
+    Words of letters alone need no further splitting, so many are handed over as one text.
+    """
 
-    def __init__(self, definition: str):
-        super().__init__(definition)
-        self._known: dict[bytes, bytes] = {}
-        vocabulary = self.tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        for token, added in self.tokenizer.get_added_tokens_decoder().items():
-            self._token_bytes[token] = len(added.content.encode())
+    def __init__(self, definition: str, id_type: np.dtype):
+        self._splitting, self._whole = (_TextEncoder(definition, id_type) for _ in range(2))
+        unsplit = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._whole.tokenizer.pre_tokenizer = unsplit
+        self._id_type, self._known = id_type, {}
 
-    def encode(self, texts: pa.Array) -> Ragged:
+    def encode(self, texts: pa.Array) -> pa.BinaryArray:
         content = Ragged.of_texts(texts)
         distinct, numbers = distinct_chunks(content, _word_starts(content))
         words = distinct.to_numpy(zero_copy_only=False)
         ids = np.fromiter(map(self._known.get, words), object, len(words))
         new = np.flatnonzero(~ids.astype(bool))
-        if len(new):
-            answers = self._ask(Ragged.of_texts(distinct.take(new)))
-            ids[new] = answers.to_binary().to_numpy(zero_copy_only=False)
-            kept = new[: REMEMBERED_WORDS - len(self._known)]
-            self._known.update(zip(words[kept], ids[kept]))
-        return spell_out(numbers, pa.array(ids, pa.binary()), ID_TYPE)
-
-    def _ask(self, words: Ragged) -> Ragged:
-        """Each word's ids. Words that the library would part anyway are handed over as one text."""
-        parted = _word_starts(Ragged(words.values, words.bounds[[0, -1]]))[words.firsts]
-        parted[[run.start for run in runs_within(words.lengths, CALL_BYTES)]] = False
-        parts = Ragged(words.values, np.append(words.firsts[~parted], len(words.values)))
-        texts = parts.to_binary().cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        ids = np.concatenate([self.ids_of(texts[run]) for run in runs_within(parts.lengths, CALL_BYTES)])
-        covered = np.cumulative_sum(self._token_bytes[ids], include_initial=True)
-        if covered[-1] != len(words.values):
-            raise ValueError("the tokenizer's vocabulary does not cover every byte")
-        return Ragged(ids, np.searchsorted(covered, words.bounds))
+        asked = distinct.take(new).cast(pa.string())
+        is_plain = pc.match_substring_regex(asked, r"^ ?\pL+$").to_numpy(zero_copy_only=False)
+        for chosen, encode in ((is_plain, self._encode_plain), (~is_plain, self._splitting.encode)):
+            if chosen.any():
+                ids[new[chosen]] = encode(asked.filter(chosen)).to_numpy(zero_copy_only=False)
+        kept = new[: REMEMBERED_WORDS - len(self._known)]
+        self._known.update(zip(words[kept], ids[kept]))
+        return spell_out(numbers, pa.array(ids, pa.binary())).to_binary()
+
+    def _encode_plain(self, words: pa.Array) -> pa.BinaryArray:
+        listed = words.to_numpy(zero_copy_only=False)
+        calls = runs_within(Ragged.of_texts(words).lengths, CALL_BYTES)
+        ids = np.concatenate([self._whole.ids_of(SEPARATOR.join(listed[call]) + SEPARATOR) for call in calls])
+        is_end = ids == self._whole.tokenizer.token_to_id(SEPARATOR_TOKEN)
+        return Ragged.of_lengths(ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1).to_binary()
 
 
 def _word_starts(texts: Ragged) -> np.ndarray:
     """Bytes before which the byte-level pattern always parts a text.
 
-    They are a sign after an ASCII letter, and a space before anything but white space. Unicode's
-    other spaces begin with the bytes C2 and E1 to E3.
+    A text is parted between a Latin-1 letter and a sign. Unless white space or a special token follows,
+    it is also parted before a space and on both sides of a line end. Unicode's other spaces begin with
+    the bytes C2 and E1 to E3, and the two signs among Latin-1's letters are C3 97 and C3 B7.
     """
     data = texts.values
     is_solid = (data > ord(" ")) & (data != 0xC2) & ~between(data, "\xe1", "\xe3")
-    is_solid[texts.firsts] = False
-    is_sign = np.logical_or.reduce([data == sign for sign in WORD_ENDS])
-    return (data == ord(" ")) & np.roll(is_solid, -1) | is_sign & np.roll(between(data | 32, "a", "z"), 1)
+    is_solid[texts.firsts] = is_solid[data == ord(SPECIAL_START)] = False
+    space, line_end = ((data == gap) & np.roll(is_solid, -1) for gap in b" \n")
+    ends_letter = between(data | 32, "a", "z") | np.roll(data == 0xC3, 1) & (data | 32 != 0xB7)
+    is_sign = np.logical_or.reduce([data == sign for sign in WORD_ENDS.encode()])
+    return space | line_end | np.roll(line_end, 1) | is_sign & np.roll(ends_letter, 1)

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from pickpost.llm import queries, token_files, tokenizing
 from pickpost.llm.arrays import varbyte
 from pickpost.llm.token_files import read_token_files, write_token_files
-from pickpost.llm.tokenizing import tokenize
+from pickpost.llm.tokenizing import Tokens, tokenize
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose, table
 
 
@@ -24,7 +24,7 @@ def library_ids(name: str, texts: list[str | None]) -> list[bytes]:
 
 def tokens(spark, rows):
     packed = [(at, np.array(ids, "<u4").tobytes()) for at, ids in rows]
-    return table(spark, packed, doc_id=pa.int64(), ids=pa.binary())
+    return Tokens(table(spark, packed, doc_id=pa.int64(), ids=pa.binary()), np.dtype("<u4"))
 
 
 def test_control_bytes_give_the_lengths_of_four_integers():
@@ -45,11 +45,13 @@ def test_ids_are_those_of_the_library_for_whole_texts(spark, monkeypatch, name):
     monkeypatch.setattr(tokenizing, "SLICE_BYTES", 3000)
     monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 500)
     draw = random.Random(0)
-    bits = [*"   \n\n\t\r.,.'!1aZéß日😀\x00\x1c\x7f\x85\xa0\u1680\u2003\u3000", "'s", "'ll", "the", "<|endoftext|>"]
+    bits = [*"   \n\n\t\r.,.'!1aZéß×÷日😀\x00\x01\x1c\x7f\x85\xa0\u1680\u2003\u3000"]
+    bits += ["'s", "'ll", "the", "<|endoftext|>"]
     texts = [*ODD_TEXTS, *("".join(draw.choices(bits, k=draw.randrange(30))) for _ in range(4000))]
     texts += [" ".join(prose(1, 60_000)), " " * 5000, "a" * 5000]
     found = tokenize(documents(spark, enumerate(texts)), queries.tokenizer_file(name), end_id=2)
-    assert dict(found.collect()) == dict(enumerate(library_ids(name, texts)))
+    wide = {at: np.frombuffer(ids, found.id_type).astype("<u4").tobytes() for at, ids in found.rows.collect()}
+    assert wide == dict(enumerate(library_ids(name, texts)))
 
 
 def test_the_query_reads_back_what_the_library_encodes(spark, sample_tables):
@@ -68,7 +70,7 @@ def test_odd_rows_come_back_in_order_from_many_files_and_blocks(spark, configure
     given, path = tokens(spark, rows), f"{tmp_path}/my tokens"
     write_token_files(given, path)
     found = sorted(read_token_files(spark, path).collect(), key=lambda row: (row.start, row.n_tokens))
-    assert in_order((row.doc_id, row.ids) for row in found) == in_order(given)
+    assert in_order((row.doc_id, row.ids) for row in found) == in_order(given.rows)
     assert [row.start for row in found[1:]] == list(accumulate(row.n_tokens for row in found[:-1]))
     ids = [row.doc_id for row in found if row.n_tokens]
     assert ids == [None, None, *sorted(ids[2:])]
