@@ -1,13 +1,23 @@
 """Naming document rows, so that verdicts can travel without the text and find their way back."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pickpost.functions.expressions import ordered_list
+from pickpost.functions.frames import aggregate, union_all
 from pickpost.operators.joins import lookup
+from pickpost.storage.scratch import materialize
 
 # An id alone may be null or repeated. Rows that agree in this key get the same verdict anyway.
 ROW_KEY = "named_struct('doc_id', bigint(doc_id), 'text_hash', xxhash64(text)) AS row_key"
 ROW_KEY_FIELD = "row_key struct<doc_id: bigint, text_hash: bigint>"
 
+# A Bloom filter of row keys gives a 64-bit word to so many keys, each of which sets so many bits.
+KEYS_PER_WORD, BITS_PER_KEY = 4, 4
+
+# Its words at most: 64 MiB. With more keys it lets more rows through, and still loses none.
+FILTER_WORDS = 1 << 23
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
@@ -22,6 +32,28 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.selectExpr(ROW_KEY, "struct(*) AS row")
 
 
+def join_verdicts(rows: DataFrame, verdicts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows that hold text to stored verdicts on ``row_key``, as inner, left or left_anti.
+
+    Most rows have no verdict. A Bloom filter tells so at the scan, and their text is never shuffled.
+    """
+    may_match = _bloom_filter(verdicts)
+    joined = lookup(rows.where(may_match), verdicts, ["row_key"], how)
+    return joined if how == "inner" else union_all(joined, rows.where(~may_match))
+
+
 def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose ``row_key`` is not among the unwanted."""
-    return lookup(keyed_rows(docs), unwanted.select("row_key"), ["row_key"], "left_anti").select("row.*")
+    """The documents whose ``row_key`` is not in a stored table."""
+    return join_verdicts(keyed_rows(docs), unwanted.select("row_key"), "left_anti").select("row.*")
+
+
+def _bloom_filter(keys: DataFrame) -> Column:
+    """A condition that holds for every ``row_key`` among the keys, and for few others."""
+    size = min(keys.count() // KEYS_PER_WORD + 1, FILTER_WORDS)
+    place = F.pmod(F.xxhash64("row_key"), F.lit(size)).cast("int")
+    probes = [f"shiftleft(1L, hash(row_key, {seed}) & 63)" for seed in range(BITS_PER_KEY)]
+    bits = F.expr(" | ".join(probes))
+    blank = keys.sparkSession.range(size).selectExpr("int(id) AS place", "0L AS bits")
+    words = aggregate(blank.union(keys.select(place, bits)), ["place"], "bit_or(bits) AS bits")
+    table = materialize(words.selectExpr(f"{ordered_list('bits', by='place')} AS words"))
+    return F.get(table.scalar(), place).bitwiseAND(bits) == bits

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pickpost.functions.expressions import ordered_list
 from pickpost.functions.frames import aggregate
-from pickpost.llm.corpus import keyed_rows, keyed_texts
+from pickpost.llm.corpus import join_verdicts, keyed_rows, keyed_texts
 from pickpost.operators.joins import lookup
 from pickpost.storage.scratch import materialize
 
@@ -99,7 +99,7 @@ def redact_secrets(docs: DataFrame, mask: str = MASK, reach: int = REACH) -> Dat
     # Bytes can be sliced without counting characters, and a lambda's argument is not copied for each slice.
     text = F.transform(F.array(F.col("row.text").cast("binary")), masked)[0]
     row = F.when(F.col("gaps").isNull(), F.col("row")).otherwise(F.col("row").withField("text", text))
-    return lookup(keyed_rows(docs), materialize(gaps), ["row_key"], "left").select(F.inline(F.array(row)))
+    return join_verdicts(keyed_rows(docs), materialize(gaps), "left").select(F.inline(F.array(row)))
 
 
 def _reported(docs: DataFrame, reach: int) -> DataFrame:

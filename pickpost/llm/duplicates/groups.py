@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from pickpost.functions.frames import aggregate
 from pickpost.limits import Limit
-from pickpost.llm.corpus import keyed_rows, keyed_texts, without_rows
+from pickpost.llm.corpus import join_verdicts, keyed_rows, keyed_texts, without_rows
 from pickpost.llm.duplicates.crowds import remaining_links
 from pickpost.llm.duplicates.signatures import Similarity, sign
 from pickpost.llm.duplicates.tiles import verified_links, with_blocks
@@ -40,7 +40,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     rows = _with_keepers(docs, similarity).where("n_shingles > 0")
     counted = aggregate(rows, ["row_key"], "count(*) > 1 AS repeated", "bool_or(row_key = keeper) AS kept")
     surplus = materialize(counted.where("repeated OR NOT kept"))
-    repeats = lookup(keyed_rows(docs), materialize(surplus.where("kept")), ["row_key"], "left_semi")
+    repeats = join_verdicts(keyed_rows(docs), materialize(surplus.where("kept")))
     singled = top_n(repeats, ["row_key"], ["to_json(row)"], 1).select("row.*")
     return without_rows(docs, surplus).union(singled)
 
@@ -81,7 +81,7 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     members = _bucket_members(nodes)
     candidates = members.select("node").distinct()
     wanted = materialize(lookup(nodes.select("node", "row_key"), candidates, ["node"]))
-    found = lookup(keyed_texts(docs), wanted, ["row_key"])
+    found = join_verdicts(keyed_texts(docs), wanted)
     texts = materialize(aggregate(found, ["node"], "any_value(text) AS text"))
 
     links = verified_links(members, texts, similarity)
