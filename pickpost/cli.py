@@ -8,7 +8,6 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from pickpost.plans import loading, mailer, models, recommender, refresh
 from pickpost.queries import items, mail, purchases, recommendations, store, streams
@@ -74,7 +73,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("pickpost").setLevel(logging.INFO)
     result = job(build_session(f"pickpost {job.__name__}"), **arguments)
     if "pace" in arguments:
-        await_all(*([result] if isinstance(result, StreamingQuery) else result))
+        await_all(result)
 
 
 def build_parser() -> argparse.ArgumentParser:

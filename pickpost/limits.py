@@ -18,8 +18,8 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# Sources up to this size, half of what Spark gives one task, are not searched for hot keys.
-SMALL_INPUT_BYTES = Limit("spark.pickpost.smallInputBytes", 64 << 20)
+# Measured size up to which one side of a join is broadcast, so that a larger one stays where it is.
+BROADCAST_BYTES = Limit("spark.pickpost.broadcastBytes", 64 << 20)
 
 # Rows of one key, or of one in-memory group, beyond which the work is split over tasks.
 ROWS_PER_TASK = Limit("spark.pickpost.rowsPerTask", 8_000_000)
@@ -27,6 +27,9 @@ ROWS_PER_TASK = Limit("spark.pickpost.rowsPerTask", 8_000_000)
 # Size beyond which a digest is streamed to its file line by line, not built in memory.
 DIGEST_BYTES = Limit("spark.pickpost.digestBytes", 16 << 20)
 
+# Size of the buckets into which a stored table is compacted. A small batch reads only its own.
+BUCKET_BYTES = Limit("spark.pickpost.bucketBytes", 128 << 20)
+
 # Items up to which per-item tables are broadcast and a user's ratings are packed into one row.
 CATALOGUE_ITEMS = Limit("spark.pickpost.catalogueItems", 100_000)
 

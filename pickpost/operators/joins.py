@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pickpost import limits
@@ -15,6 +15,12 @@ from pickpost.operators.sizing import is_small, most_tasks, shuffle_partitions
 # At most this many keys are split. Any other key holds under 1/10,000 of the work.
 MAX_HOT_KEYS = 10_000
 
+# A key with fewer than this share of a task's pairs hardly multiplies its rows.
+LIGHT_SHARE = 0.001
+
+# Partners that a row of a heavy key may find in a broadcast table.
+MAX_FAN_OUT = 16
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, whose keys may be hot, to a table with few rows per key.
@@ -22,15 +28,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     Spark broadcasts the table if it measures it as small. Otherwise adaptive execution splits
     the hot partitions, but only if both sides were shuffled for this very join, which a table
     just grouped by the same keys is not. Joining on the keys' hash as well sees to that, and lets
-    the join sort by a number where it would compare text.
+    the join sort by a number where it would compare text. Keys of two types come out in the wider.
     """
+    rows, table = _with_common_types(rows, table, keys)
     return _hashed(rows, keys).join(_hashed(table, keys), ["_key", *keys], how).drop("_key")
 
 
 def sharing_keys(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A filter for other tables that keeps their rows with a key among these rows'."""
     wanted = rows.select(*keys).distinct()
-    return lambda table: lookup(table, wanted, keys, "left_semi").select(*table.columns)
+
+    def only(table: DataFrame) -> DataFrame:
+        unchanged = [F.col(field.name).cast(field.dataType) for field in table.schema]
+        return lookup(table, wanted, keys, "left_semi").select(*unchanged)
+
+    return only
 
 
 def balanced_join(
@@ -39,20 +51,20 @@ def balanced_join(
     """Inner join on keys that may repeat on both sides.
 
     A key can be light on the way in and heavy on the way out, which adaptive execution does not
-    see. So the keys are counted first, and the pairs of each heavy key are laid out as a grid of
-    tiles: a left row goes to one row of tiles, a right row to one column, and they meet once.
+    see. So the keys are counted first, however small the input, and the pairs of each heavy key are
+    laid out as a grid of tiles: a left row goes to one row of tiles, a right row to one column, and
+    they meet once.
 
     ``partners`` may name a left column that already counts the key's right rows. A large left side
-    stays where it is if the right one is measured to be small. The right side may be a stream.
+    stays where it is if the right one is measured to be small and multiplies no heavy key much.
     """
-    if is_small(left) and (right.isStreaming or is_small(right)):
-        return lookup(left, right, keys)
-    if _can_broadcast(right):
+    left, right = _with_common_types(left, right, keys)
+    heavy = _heavy_keys(_key_counts(left, right, keys, partners))
+    if all(key.right_rows <= MAX_FAN_OUT for key in heavy) and not is_small(left) and _can_broadcast(right):
         return left.join(F.broadcast(right), list(keys))
-    grids = _heavy_key_grids(_key_counts(left, right, keys, partners))
-    if grids is None:
+    if not heavy:
         return lookup(left, right, keys)
-    tiled = ["_key", *keys, "_left", "_right"]
+    grids, tiled = _grids(left.sparkSession, heavy), ["_key", *keys, "_left", "_right"]
 
     def tile(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_parts, other_parts = (f"coalesce({side}_parts, 1)" for side in (own, other))
@@ -74,7 +86,7 @@ def balanced_join(
 
 def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> str | None:
     """A condition that picks the keys with too many rows for one task; None without such keys."""
-    return None if is_small(rows) else oversized_keys(aggregate(rows, keys, "count(*) AS size"), keys, "size")
+    return oversized_keys(aggregate(rows, keys, "count(*) AS size"), keys, "size")
 
 
 def oversized_keys(sizes: DataFrame, keys: Sequence[str], size: str) -> str | None:
@@ -88,34 +100,47 @@ def _hashed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.selectExpr("*", f"{fingerprint(*keys)} AS _key")
 
 
+def _with_common_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Cast the keys to the types in which a plain join compares them. Equal values then hash alike."""
+    differing = [key for key in keys if dict(left.dtypes)[key] != dict(right.dtypes)[key]]
+    if not differing:
+        return left, right
+    common = left.select(*differing).union(right.select(*differing)).schema
+    casts = {field.name: F.col(field.name).cast(field.dataType) for field in common}
+    return left.withColumns(casts), right.withColumns(casts)
+
+
 def _can_broadcast(rows: DataFrame) -> bool:
     """Whether rows from small sources are small themselves, measured uncompressed."""
-    if rows.isStreaming or not is_small(rows):
+    if not is_small(rows):
         return False
     size = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
-    return size <= limits.SMALL_INPUT_BYTES.of(rows.sparkSession)
+    return size <= limits.BROADCAST_BYTES.of(rows.sparkSession)
 
 
 def _key_counts(left: DataFrame, right: DataFrame, keys: Sequence[str], partners: str | None) -> DataFrame:
-    """The ``left_rows`` and ``right_rows`` of every ``_key``. A stream counts as one row per key."""
-    if partners or right.isStreaming:
-        counts = ["count(*) AS left_rows", f"max({partners or 1}) AS right_rows"]
+    """The ``left_rows`` and ``right_rows`` of every ``_key``."""
+    if partners:
+        counts = ["count(*) AS left_rows", f"max({partners}) AS right_rows"]
         return aggregate(_hashed(left, keys), ["_key"], *counts)
     sides, key = {"left": left, "right": right}, f"{fingerprint(*keys)} AS _key"
     marked = union_all(*(rows.selectExpr(key, f"'{name}' AS side") for name, rows in sides.items()))
     return aggregate(marked, ["_key"], *(f"count_if(side = '{name}') AS {name}_rows" for name in sides))
 
 
-def _heavy_key_grids(counts: DataFrame) -> DataFrame | None:
-    """For each key with too many pairs for one task, into how many parts to cut each side."""
-    spark = counts.sparkSession
-    budget = limits.ROWS_PER_TASK.of(spark)
-    heavy = counts.selectExpr("*", "double(left_rows) * right_rows AS pairs").where(f"pairs > {budget}")
-    grids = []
-    for row in heavy.orderBy(F.desc("pairs")).take(MAX_HOT_KEYS):
-        tiles = min(math.ceil(row.pairs / budget), most_tasks(spark))
+def _heavy_keys(counts: DataFrame) -> list[Row]:
+    """The keys with the most ``pairs``; none if one task could take them all."""
+    budget = limits.ROWS_PER_TASK.of(counts.sparkSession)
+    sized = counts.selectExpr("*", "double(left_rows) * right_rows AS pairs")
+    heavy = sized.where(f"pairs > {LIGHT_SHARE * budget}").orderBy(F.desc("pairs")).take(MAX_HOT_KEYS)
+    return heavy if sum(key.pairs for key in heavy) > budget else []
+
+
+def _grids(spark: SparkSession, heavy: list[Row]) -> DataFrame:
+    """Into how many parts to cut each side of each heavy key."""
+    budget, most, grids = limits.ROWS_PER_TASK.of(spark), most_tasks(spark), []
+    for row in heavy:
+        tiles = min(math.ceil(row.pairs / budget), most)
         parts = min(max(round(math.sqrt(tiles * row.left_rows / row.right_rows)), 1), tiles)
         grids.append({"_key": row["_key"], "left_parts": parts, "right_parts": math.ceil(tiles / parts)})
-    if not grids:
-        return None
     return spark.createDataFrame(pa.Table.from_pylist(grids), "_key bigint, left_parts int, right_parts int")

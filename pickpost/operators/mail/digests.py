@@ -52,15 +52,14 @@ class Digests:
     long_entries: DataFrame | None
 
     @classmethod
-    def compose(cls, entries: DataFrame, sizes: DataFrame | None, per: tuple[str, ...] = ()) -> "Digests":
-        """``sizes`` has the ``bytes`` of every digest. A small input can do without."""
+    def compose(cls, entries: DataFrame, sizes: DataFrame, per: tuple[str, ...] = ()) -> "Digests":
+        """``sizes`` has the ``bytes`` of every digest."""
         key, long_entries = [*per, MEMBER], None
-        if sizes is not None:
-            limit = limits.DIGEST_BYTES.of(entries.sparkSession)
-            long = materialize(sizes.where(f"bytes > {limit}").select(*key))
-            if not long.isEmpty():
-                long_entries = materialize(lookup(entries, long, key, "left_semi"))
-                entries = lookup(entries, long, key, "left_anti")
+        long = sizes.where(f"bytes > {limits.DIGEST_BYTES.of(entries.sparkSession)}").select(*key)
+        if not long.isEmpty():
+            long = materialize(long)
+            long_entries = materialize(lookup(entries, long, key, "left_semi"))
+            entries = lookup(entries, long, key, "left_anti")
         return cls(per, materialize(assemble(entries, per)), long_entries)
 
     def rows(self) -> DataFrame:

@@ -18,7 +18,6 @@ from pickpost.functions.frames import aggregate, union_all
 from pickpost.operators.joins import balanced_join, lookup, oversized_keys
 from pickpost.operators.merges import latest_rows
 from pickpost.operators.ranking import running_total
-from pickpost.operators.sizing import is_small
 from pickpost.sources.mail import JOB, MEMBER, PLACE, SEARCH_FIELDS
 from pickpost.storage.scratch import materialize
 
@@ -58,10 +57,8 @@ def with_fitting_patterns(placed: DataFrame, *keep: str) -> DataFrame:
     choices = [(f"if({code} = {_ANY}, NULL, {code})", _ANY) for code in FINER_CODES]
     patterns = ", ".join(pattern_of(REGION, *codes) for codes in product(*choices))
     listed = placed.selectExpr(*keep, f"posexplode(array({patterns})) AS (wildcards, pattern)")
-    distinct = listed.where("pattern IS NOT NULL")
     # Spark's size estimate misses the eightfold listing, so it is kept from choosing a broadcast.
-    # In a stream it may, or every small batch would shuffle all the standing searches.
-    return distinct if placed.isStreaming else distinct.hint("merge")
+    return listed.where("pattern IS NOT NULL").hint("merge")
 
 
 def with_widenings(searches: DataFrame, *keep: str) -> DataFrame:
@@ -77,14 +74,12 @@ def fit(patterns: DataFrame, postings: DataFrame, keep: Sequence[str]) -> DataFr
 
 def fit_and_measure(
     patterns: DataFrame, postings: DataFrame, keep: Sequence[str]
-) -> tuple[DataFrame, DataFrame | None]:
-    """:func:`fit`, and unless the input is small, each member's ``entries`` and ``bytes`` of matches.
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`fit`, and each member's ``entries`` and ``bytes`` of matches.
 
     A match counts its pattern's ``weight`` times its posting's ``lines``. One counting pass, which
     forms no pairs, finds both the heavy patterns and the heavy members.
     """
-    if is_small(patterns) and is_small(postings):
-        return fit(patterns, postings, keep), None
     served = materialize(lookup(patterns, _supply(postings), ["pattern"]))
     listed = with_fitting_patterns(postings, *keep)
     matches = balanced_join(served.drop("entries", "bytes"), listed, ["pattern"], partners="offers")
@@ -146,7 +141,7 @@ def ranked_matches(recipients: DataFrame, searches: DataFrame, postings: DataFra
     )
     fields = [*(name for name in subscribed.columns if name not in (*line_ids, MEMBER)), *offer]
     order = [*BEST_FIRST, "gyo_name", *reversed(line_ids)]
-    is_hot = None if sizes is None else oversized_keys(sizes, [MEMBER], "entries")
+    is_hot = oversized_keys(sizes, [MEMBER], "entries")
     ranked = running_total(matches.select(*line_ids, MEMBER, *fields), [MEMBER], order, "1", "rank", is_hot)
     return ranked.select(*line_ids, MEMBER, "rank", *fields)
 

@@ -24,7 +24,8 @@ def source_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    return source_bytes(rows) <= limits.SMALL_INPUT_BYTES.of(rows.sparkSession)
+    """Whether the rows are cheap to read. That says nothing about what a join makes of them."""
+    return source_bytes(rows) <= limits.BROADCAST_BYTES.of(rows.sparkSession)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -98,9 +98,9 @@ def merge_postings(spark: SparkSession, delivery: str, folder: str) -> DataFrame
 
 
 def _rivals(table: VersionedTable, incoming: DataFrame) -> DataFrame:
-    """The stored rows that a delivery competes with. A large table is filtered before any shuffle."""
+    """The stored rows that a delivery competes with. Of a large table, only their buckets are read."""
     stored = table.read()
-    return stored if is_small(stored) else table.read(only=sharing_keys(incoming, table.keys))
+    return stored if is_small(stored) else table.read(only=sharing_keys(incoming, table.keys), near=incoming)
 
 
 def _load_lines(spark: SparkSession, kind: LineFormat, path: str, output: str) -> DataFrame:

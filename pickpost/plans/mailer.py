@@ -8,7 +8,6 @@ from pickpost.functions.expressions import utc_day
 from pickpost.functions.frames import aggregate
 from pickpost.operators.mail import digests
 from pickpost.operators.mail.matching import ENTRY_BYTES
-from pickpost.operators.sizing import is_small
 from pickpost.sources.mail import JOB, MEMBER, MailFiles
 from pickpost.storage import files, layouts
 
@@ -80,7 +79,7 @@ def _write_days(entries: DataFrame, folder: str) -> DataFrame:
     """Give every day of the entries its text folder, and return the digests."""
     spark = entries.sparkSession
     sizes = aggregate(entries, ["mail_date", MEMBER], f"sum({ENTRY_BYTES}) AS bytes")
-    composed = digests.Digests.compose(entries, None if is_small(entries) else sizes, per=("mail_date",))
+    composed = digests.Digests.compose(entries, sizes, per=("mail_date",))
     with files.staging(spark, folder) as unfinished:
         composed.text().write.partitionBy("mail_date").text(unfinished)
         for day in _day_folders(spark, unfinished):

@@ -48,7 +48,7 @@ def refresh_model(spark: SparkSession, puts: str, folder: str) -> DataFrame:
     pairs, changes = _load(spark, folder, summed), table.written_after(summed)
     if not changes.isEmpty():
         writers = sharing_keys(changes, ["user_id"])
-        old, new = table.read(as_of=summed, only=writers), table.read(only=writers)
+        old, new = (table.read(version, only=writers, near=changes) for version in (summed, None))
         moved = running_sums.terms(old, catalogue, sign=-1), running_sums.terms(new, catalogue)
         pairs = _save(folder, table.latest(), pairs, *moved)
     sums = RunningSums(pairs, catalogue.size)

@@ -51,8 +51,8 @@ def stream_rating_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_job_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One alert per recipient and job, raised as postings arrive."""
     folder = scratch_path(spark, "stream")
-    await_all(*postings.follow_job_alerts(spark, *Inputs(spark, sf_dir).mail_paths, folder))
-    return postings.read_alerts(spark, folder)
+    await_all(postings.follow_job_alerts(spark, *Inputs(spark, sf_dir).mail_paths, folder))
+    return postings.alert_table(spark, folder).read()
 
 
 def stream_daily_top_jobs(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def read_lines(spark: SparkSession, path: str, schema: str = LINES) -> DataFrame
 
     Text lines get ids that are unique within this read.
     """
-    if _is_table(path):
+    if is_table(path):
         return read_table(spark, path, schema)
     return _as_lines(spark.read.text(path), schema, line_id="monotonically_increasing_id()")
 
@@ -50,14 +50,14 @@ def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: i
 
 
 def stream_lines(spark: SparkSession, path: str, schema: str, files_per_batch: int | None) -> DataFrame:
-    """:func:`read_lines` as a stream. A text line's id is a hash of its file's path and its text."""
-    if _is_table(path):
+    """:func:`read_lines` as a stream. A text line's id hashes its file and its text, so copies share it."""
+    if is_table(path):
         return stream_table(spark, path, schema, files_per_batch)
     text = _follower(spark, files_per_batch).text(_folder_or_pattern(spark, path))
     return _as_lines(text, schema, line_id="xxhash64(_metadata.file_path, value)")
 
 
-def _is_table(path: str) -> bool:
+def is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 

@@ -15,5 +15,5 @@ def quarantine(rows: DataFrame, path: str, tag: str | None = None) -> None:
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The rows that were rejected so far, each with its ``reason``."""
-    schema = spark.read.parquet(f"{path}/v*").drop(VERSION).schema
+    schema = spark.read.parquet(f"{path}/v*", recursiveFileLookup=True).drop(VERSION).schema
     return VersionedTable(spark, path, schema, ["fingerprint"]).read().drop("fingerprint")

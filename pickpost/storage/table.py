@@ -8,25 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from pickpost import limits
+from pickpost.functions.expressions import bucket
 from pickpost.functions.frames import no_rows
+from pickpost.operators.sizing import source_bytes
 from pickpost.storage import files
 
-SNAPSHOT, APPEND, UPSERT = "snapshot", "append", "upsert"
-VERSION = "_version"
+SNAPSHOT, APPEND, UPSERT, SWAP, MERGE = "snapshot", "append", "upsert", "swap", "merge"
+VERSION, BUCKET = "_version", "bucket"
 
-# To keep reads cheap, a snapshot is considered after so many upserts. It is written if the changes
-# amount to this share of the last one, so a trickle of writes does not rewrite a large table.
+# To keep reads cheap, writes are merged after so many. Earlier folders join the merge while it has
+# this share of their size, so a trickle of writes does not rewrite a large table.
 COMPACT_AFTER = 32
 COMPACT_SHARE = 0.1
 
+MAX_BUCKETS = 1 << 14
+
 # Keeps or drops rows by their keys alone.
 type KeyFilter = Callable[[DataFrame], DataFrame]
 
-_FOLDER = re.compile(r"v(\d+)-(snapshot|append|upsert)(?:-(.+))?")
+_FOLDER = re.compile(r"v(\d+)-(snapshot|append|upsert|swap|merge)(?:-(.+))?")
 
 
 @dataclass(frozen=True)
 class Version:
+    """One folder of a table. A merge stands for all before it from the number in its tag on."""
+
     number: int
     kind: str
     tag: str | None = None
@@ -43,6 +50,9 @@ class VersionedTable:
     earlier table readable. A write with a ``tag`` happens once, however often it is repeated.
     Every write returns its rows as stored: columns beyond the schema are left out, and missing
     ones are null. Keys must not be null. Old versions are never removed.
+
+    Large first and compacted folders are bucketed by the first key, or without keys sorted by the
+    column ``order``, so that readers of a few keys or of a short range skip most files.
     """
 
     def __init__(
@@ -52,12 +62,14 @@ class VersionedTable:
         schema: StructType | str,
         keys: Sequence[str] = (),
         compact_after: int = COMPACT_AFTER,
+        order: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.compact_after = compact_after
+        self.order = order
 
     def versions(self) -> list[Version]:
         found = map(_FOLDER.fullmatch, files.list_names(self.spark, self.path))
@@ -67,43 +79,52 @@ class VersionedTable:
         """The number of the last write, 0 if there was none."""
         return max((version.number for version in self.versions()), default=0)
 
-    def read(self, as_of: int | None = None, only: KeyFilter | None = None) -> DataFrame:
+    def read(
+        self, as_of: int | None = None, only: KeyFilter | None = None, near: DataFrame | None = None
+    ) -> DataFrame:
         """The current rows, or those after the write numbered ``as_of``.
 
         ``only`` is applied before versions are compared, so reading a few keys shuffles only those.
+        If it keeps no first key that the rows ``near`` lack, give them, and other buckets stay unread.
         """
-        return self.read_with_versions(as_of, only).drop(VERSION)
+        return self.read_with_versions(as_of, only, near).drop(VERSION)
 
     def read_where(self, condition: str) -> DataFrame:
-        """The current rows that meet a condition on their keys: a plain scan, if no upsert had any."""
+        """The current rows that meet a condition on the leading keys: a plain scan, if none was replaced."""
 
         def only(rows: DataFrame) -> DataFrame:
             return rows.where(condition)
 
         live = _live(self.versions())
-        if _upserts(live) and not self._scan(_upserts(live), only).isEmpty():
+        if self._replacing(live) and not self._scan(self._replacing(live), only).isEmpty():
             return self.read(only=only)
         return self._scan(live, only).drop(VERSION)
 
     def read_before(self, tag: str) -> DataFrame:
         """The rows as they were before the write with this tag, whether or not it has happened."""
-        return self.read(next((v.number - 1 for v in self.versions() if v.tag == tag), None))
+        write = _tagged(self.versions(), tag)
+        return self.read(write.number - 1 if write else None)
 
-    def read_with_versions(self, as_of: int | None = None, only: KeyFilter | None = None) -> DataFrame:
+    def read_with_versions(
+        self, as_of: int | None = None, only: KeyFilter | None = None, near: DataFrame | None = None
+    ) -> DataFrame:
         """Like :meth:`read`, with the number of the write that brought each row in ``_version``."""
         live = _live([v for v in self.versions() if as_of is None or v.number <= as_of])
-        upserts = _upserts(live)
-        if not upserts:
-            return self._scan(live, only)
-        last = live.index(upserts[-1])
-        replaced = [f"old.{key} = new.{key}" for key in self.keys] + [f"old.{VERSION} < new.{VERSION}"]
-        older, newer = self._scan(live[:last], only).alias("old"), self._scan(upserts, only).alias("new")
-        kept = older.join(newer, F.expr(" AND ".join(replaced)), "left_anti")
-        return kept.union(self._scan(live[last:], only))
+        replacing = self._replacing(live)
+        if not replacing:
+            return self._scan(live, only, near)
+        last = live.index(replacing[-1])
+        kept = self._scan(live[:last], only, near)
+        if upserts := [version for version in replacing if version.kind != SWAP]:
+            kept = _not_replaced(kept, self._scan(upserts, only, near), self.keys)
+        if swaps := [version for version in replacing if version.kind == SWAP]:
+            groups = self._scan(swaps).select(*self.keys[:-1], VERSION).distinct()
+            kept = _not_replaced(kept, groups, self.keys[:-1])
+        return kept.union(self._scan(live[last:], only, near))
 
     def written_after(self, number: int) -> DataFrame:
         """The rows of all writes after the one with this number, even if replaced since."""
-        later = [version for version in self.versions() if version.number > number]
+        later = [version for version in self.versions() if version.number > number and version.kind != MERGE]
         return self._scan(later).where(f"{VERSION} > {number}").drop(VERSION)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
@@ -113,7 +134,8 @@ class VersionedTable:
     def initialize(self, rows: DataFrame) -> None:
         """Give a table that was never written its first rows."""
         if not self.versions():
-            self._publish(self._conform(rows, 1), Version(1, SNAPSHOT))
+            size = source_bytes(rows) if rows.inputFiles() else 0
+            self._publish(self._conform(rows, 1), Version(1, SNAPSHOT), size)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add rows whose keys the table does not hold."""
@@ -125,49 +147,102 @@ class VersionedTable:
             raise ValueError(f"{self.path} has no keys to upsert by")
         return self._write(rows, UPSERT, tag)
 
+    def swap(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        """Add rows, in place of all stored rows that agree with one of them in every key but the last."""
+        if len(self.keys) < 2:
+            raise ValueError(f"{self.path} has no groups of keys to swap")
+        return self._write(rows, SWAP, tag)
+
     def compact(self) -> None:
         """Write the current rows as a snapshot, so that reads need no earlier version."""
-        self._publish(self.read_with_versions(), Version(self.latest() + 1, SNAPSHOT))
+        size = sum(map(self._size, _live(self.versions())))
+        self._publish(self.read_with_versions(), Version(self.latest() + 1, SNAPSHOT), size)
 
     def _write(self, rows: DataFrame, kind: str, tag: str | None) -> DataFrame:
         earlier = self.versions()
-        version = next((v for v in earlier if tag and v.tag == tag), None)
+        version = _tagged(earlier, tag)
         if version is None:
             version = Version(earlier[-1].number + 1 if earlier else 1, kind, tag)
             self._publish(self._conform(rows, version.number), version)
-            if kind == UPSERT and self._is_worth_compacting(_live([*earlier, version])):
-                self.compact()
+            self._merge_if_due(_live([*earlier, version]))
         return self._scan([version]).drop(VERSION)
 
-    def _is_worth_compacting(self, live: list[Version]) -> bool:
-        if sum(version.kind == UPSERT for version in live) % self.compact_after:
-            return False
-        base, *changes = (files.size_of(self.spark, f"{self.path}/{version.folder}") for version in live)
-        return sum(changes) >= COMPACT_SHARE * base
+    def _merge_if_due(self, live: list[Version]) -> None:
+        writes = sum(version.kind not in (SNAPSHOT, MERGE) for version in live)
+        if writes < self.compact_after:
+            return
+        sizes, first = list(map(self._size, live)), len(live) - writes
+        while first and sum(sizes[first:]) >= COMPACT_SHARE * sizes[first - 1]:
+            first -= 1
+        if not first:
+            self.compact()
+        elif all(version.kind != SWAP for version in live[first:]):
+            since = live[first - 1].number + 1
+            changes = self.read_with_versions().where(f"{VERSION} >= {since}")
+            self._publish(changes, Version(live[-1].number + 1, MERGE, str(since)), sum(sizes[first:]))
+
+    def _size(self, version: Version) -> int:
+        return files.size_of(self.spark, f"{self.path}/{version.folder}")
+
+    def _replacing(self, live: list[Version]) -> list[Version]:
+        """The writes that may have replaced earlier rows."""
+        return [version for version in live[1:] if self.keys and version.kind != APPEND]
 
     def _conform(self, rows: DataFrame, number: int) -> DataFrame:
         given = [field for field in self.schema if field.name in rows.columns]
         typed = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in given]
         return rows.selectExpr(*typed, f"{number}L AS {VERSION}")
 
-    def _publish(self, rows: DataFrame, version: Version) -> None:
+    def _publish(self, rows: DataFrame, version: Version, size: int = 0) -> None:
+        """Write a version. A bucket's folder is named by its number plus the count, a power of two."""
+        count = min(1 << (size // limits.BUCKET_BYTES.of(self.spark)).bit_length(), MAX_BUCKETS)
+        writer = rows.write
+        if count > 1 and self.keys:
+            placed = rows.selectExpr("*", f"{count} + {bucket(count, self.keys[0])} AS {BUCKET}")
+            writer = placed.hint("rebalance", BUCKET).write.partitionBy(BUCKET)
+        elif count > 1 and self.order:
+            writer = rows.repartitionByRange(count, self.order, F.xxhash64(*rows.columns)).write
         with files.publishing(self.spark, f"{self.path}/{version.folder}") as folder:
-            rows.write.parquet(folder)
+            writer.parquet(folder)
 
-    def _scan(self, versions: Sequence[Version], only: KeyFilter | None = None) -> DataFrame:
+    def _scan(
+        self, versions: Sequence[Version], only: KeyFilter | None = None, near: DataFrame | None = None
+    ) -> DataFrame:
         schema = StructType([*self.schema, StructField(VERSION, LongType())])
-        if not versions:
+        folders = [folder for version in versions for folder in self._folders(version, near)]
+        if not folders:
             return no_rows(self.spark, schema)
-        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{v.folder}" for v in versions))
+        rows = self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
         return only(rows) if only else rows
 
+    def _folders(self, version: Version, near: DataFrame | None) -> list[str]:
+        """A version's folder, or only its buckets that the first keys of the rows ``near`` fall into."""
+        folder = f"{self.path}/{version.folder}"
+        names = [] if near is None else files.list_names(self.spark, folder)
+        held = {int(name.removeprefix(f"{BUCKET}=")) for name in names if name.startswith(BUCKET)}
+        if not held:
+            return [folder]
+        count, key = 1 << max(held).bit_length() - 1, self.schema[self.keys[0]]
+        place = bucket(count, f"CAST({key.name} AS {key.dataType.simpleString()})")
+        wanted = {count + number for (number,) in near.selectExpr(place).distinct().collect()}
+        return [f"{folder}/{BUCKET}={number}" for number in sorted(held & wanted)]
+
+
+def _not_replaced(older: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
+    replaced = [f"old.{key} = new.{key}" for key in keys] + [f"old.{VERSION} < new.{VERSION}"]
+    return older.alias("old").join(newer.alias("new"), F.expr(" AND ".join(replaced)), "left_anti")
+
 
-def _upserts(live: list[Version]) -> list[Version]:
-    """The writes that may have replaced earlier rows."""
-    return [version for version in live[1:] if version.kind == UPSERT]
+def _tagged(versions: list[Version], tag: str | None) -> Version | None:
+    return next((v for v in versions if tag and v.tag == tag and v.kind != MERGE), None)
 
 
 def _live(versions: list[Version]) -> list[Version]:
-    """The last snapshot and everything after it."""
-    start = max((at for at, v in enumerate(versions) if v.kind == SNAPSHOT), default=0)
-    return versions[start:]
+    """The versions that no later snapshot or merge stands for."""
+    live: list[Version] = []
+    for version in versions:
+        covered_from = {SNAPSHOT: 0, MERGE: version.tag}.get(version.kind, version.number)
+        while live and live[-1].number >= int(covered_from):
+            live.pop()
+        live.append(version)
+    return live

@@ -75,7 +75,6 @@ def follow_sessions(
     slots as long as the gap, which never span two sessions, so a user has 48 rows a day at most.
     """
     catalogue, table = Catalogue.read(spark, master), session_table(spark, folder)
-    catalogue.require_bounded()
 
     def extend(batch: DataFrame, tag: str) -> None:
         slots = aggregate(
@@ -86,7 +85,7 @@ def follow_sessions(
             "count(*) AS puts",
             "collect_set(item_id) AS items",
         )
-        earlier = table.read(only=sharing_keys(batch, table.keys))
+        earlier = table.read(only=sharing_keys(batch, table.keys), near=batch)
         table.upsert(merge_sessions(union_all(slots, earlier)), tag)
 
     writes = valid_puts(pace.follow(spark, puts, PUTS), catalogue).dropDuplicates(["put_id"])

@@ -3,16 +3,19 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pickpost.concurrency import alongside
 from pickpost.functions.expressions import micros, time_slot, utc_day
 from pickpost.functions.frames import aggregate, union_all
-from pickpost.operators.joins import balanced_join, sharing_keys
+from pickpost.operators.joins import balanced_join, hot_key_filter, sharing_keys
 from pickpost.operators.mail.digests import count_and_best_jobs
 from pickpost.operators.mail.matching import fit, standing_patterns, with_fitting_patterns, with_pattern
+from pickpost.operators.ranking import running_total
 from pickpost.sources.mail import JOB, MEMBER, PLACE, POSTINGS, SEARCHES, MailFiles
-from pickpost.sources.tables import read_table
+from pickpost.sources.tables import is_table
+from pickpost.storage.quarantine import quarantine
 from pickpost.storage.scratch import materialize
 from pickpost.storage.table import VersionedTable
 from pickpost.streaming.runner import Pace, for_each_batch
@@ -21,25 +24,30 @@ from pickpost.streaming.runner import Pace, for_each_batch
 FRESH_FOR = timedelta(hours=72)
 
 
-def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """What :func:`follow_job_alerts` has appended so far."""
-    return read_table(spark, f"{folder}/alerts", f"{MEMBER} bigint, {JOB} string")
+def alert_table(spark: SparkSession, folder: str) -> VersionedTable:
+    """What :func:`follow_job_alerts` appends to."""
+    return VersionedTable(spark, f"{folder}/alerts", f"{MEMBER} bigint, {JOB} string", [JOB, MEMBER])
 
 
 def follow_job_alerts(
     spark: SparkSession, recipients: str, searches: str, postings: str, folder: str, pace: Pace = Pace()
-) -> tuple[StreamingQuery, ...]:
+) -> StreamingQuery:
     """Append to ``alerts`` the first time a job fits one of a recipient's searches.
 
-    A second query appends short lines to ``quarantine``. Searches are read once, at the start.
+    Short lines go to ``quarantine``. Searches are read once, at the start. Every batch counts both
+    sides of its join, and looks up earlier alerts only for its own jobs.
     """
-    lines = pace.follow_lines(spark, postings, POSTINGS.schema)
-    patterns = _standing(MailFiles(spark, recipients, searches, postings))
-    alerts = fit(patterns, POSTINGS.valid(lines), [JOB]).select(MEMBER, JOB).dropDuplicates()
-    return tuple(
-        pace.writer(rows, f"{folder}/progress/{name}").start(f"{folder}/{name}", format="parquet")
-        for name, rows in {"alerts": alerts, "quarantine": POSTINGS.broken(lines)}.items()
-    )
+    patterns, alerts = _standing(MailFiles(spark, recipients, searches, postings)), alert_table(spark, folder)
+
+    def alert(lines: DataFrame, tag: str) -> None:
+        lines = _with_own_ids(lines, postings)
+        with alongside(spark, lambda: quarantine(POSTINGS.broken(lines), f"{folder}/quarantine", tag)):
+            offers = POSTINGS.valid(lines)
+            sent = alerts.read(only=sharing_keys(offers, [JOB]), near=offers)
+            found = fit(patterns, offers, [JOB]).select(MEMBER, JOB).distinct()
+            alerts.append(found.join(sent, [MEMBER, JOB], "left_anti"), tag)
+
+    return for_each_batch(pace.follow_lines(spark, postings, POSTINGS.schema), folder, pace, alert)
 
 
 def daily_lists(spark: SparkSession, folder: str) -> VersionedTable:
@@ -60,7 +68,7 @@ def follow_daily_top_jobs(
     """Keep each recipient's best jobs per UTC day. A batch rewrites only the lists it touches."""
     patterns, lists = _standing(MailFiles(spark, recipients, searches, postings)), daily_lists(spark, folder)
     schema = f"{MEMBER} bigint, mail_date date, {JOB} string, kyubo_sort string"
-    hits = VersionedTable(spark, f"{folder}/hits", schema)
+    hits = VersionedTable(spark, f"{folder}/hits", schema, order="mail_date")
     offer, best_key = ["mail_date", JOB, "kyubo_sort"], "max(kyubo_sort) AS kyubo_sort"
 
     def update(batch: DataFrame, tag: str) -> None:
@@ -92,15 +100,19 @@ def follow_new_searches(
     all lines of a popular pattern in one state partition, where they cannot be split. Searches
     must come as a line table, since text does not say when they were saved.
     """
+    if not is_table(searches):
+        raise ValueError(f"{searches} is text, which has no saving times; give a .parquet table of lines")
     saved = SEARCHES.valid(pace.follow_lines(spark, searches, SEARCHES.schema)).where("saved_at IS NOT NULL")
     posted = _dated_postings(spark, postings, pace)
     arrivals = union_all(
         saved.selectExpr("line_id", "unix_micros(saved_at) AS moment", *PLACE, MEMBER, "knsk_mgr_no"),
         posted.selectExpr("line_id", "unix_micros(posted_at) AS moment", *PLACE, JOB),
     )
-    seen, matches = VersionedTable(spark, f"{folder}/lines", arrivals.schema), fresh_matches(spark, folder)
+    seen = VersionedTable(spark, f"{folder}/lines", arrivals.schema, order="moment")
+    matches = fresh_matches(spark, folder)
 
     def match(batch: DataFrame, tag: str) -> None:
+        batch = _with_own_ids(batch, postings)
         earlier = _within_span(seen.read_before(tag), batch, "moment", micros(FRESH_FOR))
         with alongside(spark, lambda: seen.append(batch.sortWithinPartitions("moment"), tag)):
             with_new_searches = _fresh_pairs(batch, batch.union(earlier))
@@ -140,6 +152,16 @@ def _within_span(stored: DataFrame, batch: DataFrame, column: str, margin: int =
     return stored.where(stored[column].between(low, high))
 
 
+def _with_own_ids(lines: DataFrame, source: str) -> DataFrame:
+    """Tell apart the equal lines of a text file, which arrive under one id, alike on every replay."""
+    if is_table(source):
+        return lines
+    rows = lines.selectExpr("*", "monotonically_increasing_id() AS place")
+    counted = running_total(rows, ["line_id"], ["place"], "1", "copy", hot_key_filter(lines, ["line_id"]))
+    own_id = F.expr("if(copy = 1, line_id, xxhash64(line_id, copy))")
+    return materialize(counted.withColumn("line_id", own_id).select(*lines.columns))
+
+
 def _standing(inputs: MailFiles) -> DataFrame:
     return materialize(standing_patterns(inputs.recipients(), inputs.searches()).select(MEMBER, "pattern"))
 

@@ -77,7 +77,7 @@ def follow_lists(
     def rescore(batch: DataFrame, tag: str) -> None:
         merge_puts(batch, catalogue, folder, tag)
         writers = sharing_keys(valid_puts(batch, catalogue), ["user_id"])
-        matrix = RatingMatrix.of(ratings.read(only=writers), catalogue).stored()
+        matrix = RatingMatrix.of(ratings.read(only=writers, near=batch), catalogue).stored()
         lists.upsert(recommend(correlations, matrix, list_length), tag)
 
     return for_each_batch(pace.follow(spark, puts, PUTS), folder, pace, rescore)

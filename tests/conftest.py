@@ -35,14 +35,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -68,6 +74,20 @@ def any_limits(request):
         request.getfixturevalue("tiny_limits")
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plans of all that a test writes, scratch tables included."""
+    frame, plans = type(spark.range(0)), []
+    writer = frame.write
+
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return writer.fget(rows)
+
+    monkeypatch.setattr(frame, "write", property(recording))
+    return plans
+
+
 @pytest.fixture
 def stop_before(monkeypatch):
     """Stop a job once, just before it publishes a path that contains the given texts."""

@@ -14,7 +14,7 @@ from pickpost import limits
 
 # Make small tables count as large: hot keys are split, digests streamed, models cut into panels.
 TINY_LIMITS = {
-    limits.SMALL_INPUT_BYTES: 0,
+    limits.BROADCAST_BYTES: 0,
     limits.ROWS_PER_TASK: 10,
     limits.DIGEST_BYTES: 40_000,
     limits.PANEL_CELLS: 100,

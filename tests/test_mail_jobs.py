@@ -7,6 +7,7 @@ import pytest
 
 from pickpost import limits
 from pickpost.operators.mail import digests
+from pickpost.operators.mail.digests import full_digests
 from pickpost.plans import mailer
 from pickpost.queries import mail_sql
 from pickpost.queries.inputs import Inputs
@@ -80,6 +81,19 @@ def test_long_digests_with_many_copies_stay_unbroken(spark, odd_tables, tmp_path
     assert_holds_exactly(tmp_path / "out", run_sql(mail_sql.DIGESTS, odd_tables)["digest"].to_pylist())
 
 
+def test_a_long_digest_from_a_tiny_input_is_streamed_under_the_default_limits(spark, tmp_path):
+    tables = write_tables(
+        tmp_path,
+        recipient_lines=[(at, RECIPIENTS[1]) for at in range(200)],
+        search_lines=[(at, SEARCHES[0], None) for at in range(200)],
+        posting_lines=[(at, POSTINGS[0], None) for at in range(100)],
+    )
+    composed = full_digests(*Inputs(spark, tables).mail.read())
+    total, longest = composed.text().selectExpr("sum(octet_length(text) + 1)", "max(length(text))").first()
+    assert composed.ordinary.isEmpty() and longest < 10_000
+    assert total == len("1,") + 200 * 200 * 100 * len("J1 café\n".encode())
+
+
 def test_a_rerun_queues_only_mails_that_are_new(spark, tmp_path):
     inputs, folder = text_files(tmp_path), f"{tmp_path}/outbox"
     first = [(1, "a@x.test", 3, "J1 café\nJ3 bar"), (2, "b@x.test", 1, "J4 shop")]
@@ -90,7 +104,7 @@ def test_a_rerun_queues_only_mails_that_are_new(spark, tmp_path):
 
 
 def test_a_stopped_backfill_finishes_the_missing_days(spark, odd_tables, tmp_path, stop_before, configure):
-    configure({limits.SMALL_INPUT_BYTES: 0, limits.DIGEST_BYTES: 2_000})
+    configure({limits.DIGEST_BYTES: 2_000})
     inputs = Inputs(spark, odd_tables).mail_paths
     stop_before("days/mail_date=2024-07-03")
     with pytest.raises(Stopped):

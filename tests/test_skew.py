@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pickpost import limits
 from pickpost.operators.components import connected_components
-from pickpost.operators.joins import balanced_join, hot_key_filter, lookup
+from pickpost.operators.joins import balanced_join, hot_key_filter, lookup, sharing_keys
 from pickpost.operators.ranking import numbered, running_total, top_n
 from pickpost.operators.sizing import fewest_tasks, make_room, most_tasks
 from tests.support import plan_of, rows_of
@@ -19,7 +19,7 @@ def large(configure):
     """Nothing is small enough to broadcast, and partitions are left as they fall."""
     configure(
         {
-            limits.SMALL_INPUT_BYTES: 0,
+            limits.BROADCAST_BYTES: 0,
             limits.ROWS_PER_TASK: 500,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -45,11 +45,28 @@ def test_a_balanced_join_spreads_the_pairs_of_a_hot_key(spark, large, left_rows,
     assert largest_share(plain) > 0.9 and largest_share(balanced) < 0.3
 
 
+@pytest.mark.parametrize("keys, rows", [(1, 6_000), (40, 24_000)])
+def test_a_small_input_with_many_pairs_is_spread_under_the_default_limits(spark, keys, rows):
+    side = spark.range(rows, numPartitions=1).selectExpr(f"id % {keys} AS key", "id")
+    assert largest_share(balanced_join(side, side.toDF("key", "other"), ["key"])) < 0.55
+
+
+@pytest.mark.parametrize("other_type", ["bigint", "double", "string"])
+def test_keys_of_two_types_match_as_in_a_plain_join(spark, large, other_type):
+    left = skewed(spark, 90).selectExpr("int(key) AS key", "id")
+    right = skewed(spark, 60).selectExpr(f"CAST(key AS {other_type}) AS key", "id AS other")
+    expected = rows_of(left.join(right, "key").drop("key"))
+    for join in (lookup, balanced_join):
+        assert rows_of(join(left, right, ["key"]).drop("key")) == expected
+    shared = left.transform(sharing_keys(right, ["key"]))
+    assert shared.dtypes == left.dtypes and shared.count() == left.join(right, "key", "left_semi").count()
+
+
 @pytest.mark.parametrize("text_length, broadcast", [(10, True), (10_000, False)])
 def test_a_side_from_a_small_source_is_broadcast_only_if_it_stays_small(
     spark, large, configure, text_length, broadcast
 ):
-    configure({limits.SMALL_INPUT_BYTES: 10_000})
+    configure({limits.BROADCAST_BYTES: 10_000})
     right = spark.range(50).selectExpr("id AS key", f"repeat('x', {text_length}) AS text")
     joined = balanced_join(skewed(spark, 3_000), right, ["key"])
     assert joined.count() == 3_000

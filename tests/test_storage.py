@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from pickpost import limits
 from pickpost.operators.joins import sharing_keys
 from pickpost.storage.files import publishing
 from pickpost.storage.quarantine import quarantine, read_quarantine
@@ -55,7 +56,40 @@ def test_a_trickle_of_upserts_does_not_rewrite_a_large_table(spark, table, frame
     table.replace(spark.range(50_000).selectExpr("md5(string(id)) AS key", "id AS value"))
     for number in range(table.compact_after):
         table.upsert(frame(("a", number)))
-    assert [version.kind for version in table.versions()] == ["snapshot", "upsert", "upsert", "upsert"]
+    assert [version.kind for version in table.versions()] == ["snapshot", *["upsert"] * 3, "merge"]
+    assert spark.read.parquet(f"{table.path}/{table.versions()[-1].folder}").count() == 1
+    assert rows_of(table.read().where("key = 'a'")) == [("a", 2)]
+
+
+def test_appends_are_merged_so_that_reads_open_few_folders(spark, tmp_path, frame, configure):
+    configure({limits.BUCKET_BYTES: 1_000})
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, compact_after=3, order="value")
+    table.replace(spark.range(50_000).selectExpr("md5(string(id)) AS key", "-1 AS value"))
+    for number in range(7):
+        table.append(frame(("a", number), ("a", number)), tag=str(number))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    assert rows_of(table.read().where("key = 'a'")) == [("a", number // 2) for number in range(14)]
+    assert table.read_before("5").where("key = 'a'").count() == 10
+
+
+def test_a_bucketed_table_gives_the_same_rows_from_fewer_files(spark, table, frame, configure):
+    configure({limits.BUCKET_BYTES: 1_000})
+    table.replace(spark.range(500).selectExpr("string(id) AS key", "id AS value"))
+    table.compact()
+    table.upsert(frame(("7", -1)))
+    wanted = frame(("7", 0), ("8", 0), ("absent", 0))
+    few = table.read(only=sharing_keys(wanted, ["key"]), near=wanted)
+    assert rows_of(few) == [("7", -1), ("8", 8)] and table.read().count() == 500
+    assert sum("bucket=" in file for file in few.inputFiles()) <= 3 < len(table.read(as_of=2).inputFiles())
+
+
+def test_a_swap_replaces_a_whole_group_and_an_upsert_one_key(spark, tmp_path, frame):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key", "value"])
+    table.replace(frame(("a", 1), ("a", 2), ("b", 1)))
+    table.swap(frame(("a", 3)))
+    table.upsert(frame(("a", 4), ("b", 1)))
+    assert rows_of(table.read()) == [("a", 3), ("a", 4), ("b", 1)]
+    assert rows_of(table.read(only=sharing_keys(frame(("a", 2)), table.keys))) == []
 
 
 def test_a_stopped_write_leaves_the_earlier_table(table, frame, stop_before):

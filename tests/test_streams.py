@@ -2,11 +2,14 @@
 
 import random
 from collections.abc import Callable
+from datetime import datetime, timezone
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pickpost import limits
+from pickpost.plans.loading import start_rating_table
 from pickpost.plans.recommender import save_model
 from pickpost.queries import streams_sql
 from pickpost.queries.inputs import Inputs
@@ -14,8 +17,8 @@ from pickpost.storage import files, layouts
 from pickpost.storage.quarantine import read_quarantine
 from pickpost.streaming import activity, postings, ratings
 from pickpost.streaming.runner import Pace, await_all
-from tests.support import Stopped, assert_matches_sql
-from tests.tables import odd_rows, write_table
+from tests.support import Stopped, assert_matches_sql, rows_of
+from tests.tables import JULY, odd_rows, write_table, write_tables
 
 ONE_FILE = Pace(files_per_batch=1)
 DELIVERIES = 3
@@ -125,14 +128,11 @@ def test_new_search_matches(spark, inputs, feed, table):
 
 
 def test_job_alerts(spark, inputs, feed):
-    alerts = []
-    for number in range(DELIVERIES):
-        feed.deliver(number)
-        await_all(*postings.follow_job_alerts(spark, *inputs.mail_paths[:2], feed.postings, feed.state))
-        alerts.append(postings.read_alerts(spark, feed.state).count())
-    assert 0 < alerts[0] < alerts[1] < alerts[2]
-    assert_matches_sql(postings.read_alerts(spark, feed.state), streams_sql.JOB_ALERTS, inputs.folder)
-    assert spark.read.parquet(f"{feed.state}/quarantine").count() == 2
+    feed.run(postings.follow_job_alerts, *inputs.mail_paths[:2], feed.postings, stop_at="alerts")
+    alerts = postings.alert_table(spark, feed.state)
+    assert 0 < alerts.read(as_of=1).count() < alerts.read(as_of=2).count() < alerts.read().count()
+    assert_matches_sql(alerts.read(), streams_sql.JOB_ALERTS, inputs.folder)
+    assert read_quarantine(spark, f"{feed.state}/quarantine").count() == 2
 
 
 def test_job_alerts_from_text_deliveries(spark, inputs, feed):
@@ -140,5 +140,46 @@ def test_job_alerts_from_text_deliveries(spark, inputs, feed):
     folder.mkdir()
     for number in range(2):
         (folder / f"{number}.tsv").write_text("\n".join(texts[number::2]), "utf-8")
-    await_all(*postings.follow_job_alerts(spark, *inputs.mail_paths[:2], str(folder), feed.state, ONE_FILE))
-    assert_matches_sql(postings.read_alerts(spark, feed.state), streams_sql.JOB_ALERTS, inputs.folder)
+    await_all(postings.follow_job_alerts(spark, *inputs.mail_paths[:2], str(folder), feed.state, ONE_FILE))
+    assert_matches_sql(postings.alert_table(spark, feed.state).read(), streams_sql.JOB_ALERTS, inputs.folder)
+
+
+def test_job_alerts_split_a_pattern_that_only_the_batch_makes_hot(spark, feed, configure, written_plans):
+    configure({limits.ROWS_PER_TASK: 500})
+    tables = write_tables(
+        feed.folder / "hot",
+        recipient_lines=[(at, f"{at},a@x.test,1") for at in range(10)],
+        search_lines=[(at, f"{at},S,0,13,null,null,null", None) for at in range(10)],
+        posting_lines=[(at, f"J{at}\t1\t13\ta\tb\tc\tshop", None) for at in range(300)],
+    )
+    await_all(postings.follow_job_alerts(spark, *Inputs(spark, tables).mail_paths, feed.state))
+    assert postings.alert_table(spark, feed.state).read().count() == 3_000
+    assert any("right_parts" in plan for plan in written_plans)
+
+
+def test_equal_text_postings_count_separately_and_text_searches_are_refused(spark, feed):
+    text = feed.folder / "postings.tsv"
+    text.write_text("J1\t1\t13\ta\tb\tc\tshop\n" * 3)
+    saved = [(1, "7,S,0,13,null,null,null", datetime.now(timezone.utc))]
+    searches = write_table(feed.folder / "saved.parquet", "search_lines", saved)
+    await_all(postings.follow_new_searches(spark, searches, str(text), feed.state))
+    matches = postings.fresh_matches(spark, feed.state).read()
+    assert matches.count() == matches.select("posting_line_id").distinct().count() == 3
+    with pytest.raises(ValueError, match="no saving times"):
+        postings.follow_new_searches(spark, str(text), str(text), feed.state)
+
+
+def test_a_batch_of_one_user_reads_only_their_bucket_of_the_ratings(spark, sample_tables, feed, configure):
+    configure({limits.BUCKET_BYTES: 4_000, limits.BROADCAST_BYTES: 0})
+    inputs, table = Inputs(spark, sample_tables), layouts.rating_table(spark, feed.state)
+    start_rating_table(spark, inputs.cells_path, inputs.catalogue(), feed.state)
+    old = table.read().selectExpr("*", "input_file_name() AS file").first()
+    others = [file for file in Path(table.path).glob("*/*/*.parquet") if str(file) not in old.file]
+    assert len(others) >= 7
+    # Deliberately corrupted, so that reading any of them would fail the batch.
+    for file in others:
+        file.write_bytes(b"not Parquet")
+    put = (1, old.user_id, old.item_id, "9", JULY, JULY)
+    write_table(Path(feed.puts) / "0.parquet", "rating_puts", [put])
+    await_all(ratings.follow_ratings(spark, feed.puts, inputs.master_path, feed.state))
+    assert rows_of(table.written_after(1).select("rating", "replaced")) == [(9, old.rating)]
