@@ -149,5 +149,7 @@ def top_votes(
 
 def _renumber(positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct positions in ascending order, and each position's place among them."""
+    if positions.max(initial=0) > 64 * len(positions):
+        return np.unique(positions, return_inverse=True)
     used = np.bincount(positions) > 0
     return np.flatnonzero(used), (np.cumsum(used) - 1)[positions]

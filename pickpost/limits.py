@@ -1,7 +1,7 @@
 """Size limits at which operators switch to a more distributed strategy.
 
 Each limit is a Spark setting (``--conf spark.pickpost.rowsPerTask=...``). A limit decides how
-work is laid out, never which rows come out.
+work is laid out, never which rows come out. Only ``VECTOR_ITEMS`` has no strategy beyond it.
 """
 
 from dataclasses import dataclass
@@ -30,14 +30,17 @@ DIGEST_BYTES = Limit("spark.pickpost.digestBytes", 16 << 20)
 # Size of the buckets into which a stored table is compacted. A small batch reads only its own.
 BUCKET_BYTES = Limit("spark.pickpost.bucketBytes", 128 << 20)
 
-# Items up to which per-item tables are broadcast and a user's ratings are packed into one row.
+# Items up to which per-item tables are broadcast, not joined, and lists come from the full matrix.
 CATALOGUE_ITEMS = Limit("spark.pickpost.catalogueItems", 100_000)
 
 # Cells of a model that one task holds. A larger model is cut into panels and shuffled.
 PANEL_CELLS = Limit("spark.pickpost.panelCells", 4 << 20)
 
-# Ratings beyond which a user or item of a sparse model is treated as a hub.
+# Ratings beyond which a user of a sparse model may be a hub, whose pairs of items are never listed.
 HUB_RATINGS = Limit("spark.pickpost.hubRatings", 1_000)
 
-# Items of a sparse model that are broadcast as likely picks for everybody.
-SHORTLIST_ITEMS = Limit("spark.pickpost.shortlistItems", 65_536)
+# Neighbours of a popular item that a list of the sparse model looks at first.
+ROW_DEPTH = Limit("spark.pickpost.rowDepth", 4_096)
+
+# Items for which solvers and full matrices may hold a few numbers each in memory. Beyond, they refuse.
+VECTOR_ITEMS = Limit("spark.pickpost.vectorItems", 5_000_000)

@@ -24,12 +24,11 @@ def related_areas(searches: DataFrame, count: int = 5) -> DataFrame:
     """For each area, the areas that correlate best with it over all searching members."""
     model = _area_model(searches)
     pairs = similar_items(model, count).toDF("a", "rank", "b", "corr")
-    terms = model.items.select("item_id", "scale", "offset")
-    for end in "ab":
-        pairs = lookup(pairs, terms.toDF(end, f"scale_{end}", f"offset_{end}"), [end])
-    # With ratings of 1, undoing the offsets and scales leaves the number of shared members.
-    shared = "bigint(rint((corr + offset_a * offset_b) / (scale_a * scale_b))) AS shared_members"
-    return pairs.selectExpr(*_codes("a"), "rank", *_codes("b", prefix="related_"), shared, "corr")
+    searched = model.ratings.select("user_id", "item_id")
+    members = lookup(searched.toDF("user_id", "a"), pairs, ["a"])
+    both = members.join(searched.toDF("user_id", "b"), ["user_id", "b"])
+    pairs = aggregate(both, pairs.columns, "count(*) AS shared_members")
+    return pairs.selectExpr(*_codes("a"), "rank", *_codes("b", prefix="related_"), "shared_members", "corr")
 
 
 def suggest_jobs(

@@ -74,8 +74,9 @@ class ItemMatrix:
         schema: str,
         order: Sequence[str] = (),
         block_cells: int = BLOCK_CELLS,
+        tasks: int | None = None,
     ) -> DataFrame:
-        """Run the kernel on all rows with every panel of the matrix."""
+        """Run the kernel on all rows with every panel of the matrix, in so many ``tasks`` if given."""
         size, width, height = self.size, self.width, self._height
 
         def task(batches: Iterable[pa.RecordBatch], number: int, cells: pa.Table) -> Iterator:
@@ -84,7 +85,7 @@ class ItemMatrix:
             blocks = row_blocks(batches, max(panel.shape), block_cells)
             return kernel(Block(block, first, panel) for block in blocks)
 
-        return self._shipment.apply(rows, task, schema, order)
+        return self._shipment.apply(rows, task, schema, order, tasks)
 
     def times(self, columns: np.ndarray) -> np.ndarray:
         """The product with a few dense columns, for iterative solvers."""

@@ -34,7 +34,7 @@ def inverse_root(spreads: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Moments:
-    """The columns of :func:`summarize` for a bounded catalogue, indexed by item number."""
+    """The columns of :func:`summarize` as arrays indexed by item number."""
 
     users: int
     raters: np.ndarray

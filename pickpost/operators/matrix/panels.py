@@ -37,8 +37,11 @@ class WholeModel:
         self.table = table
         self._context = spark.sparkContext
 
-    def apply(self, rows: DataFrame, kernel: Kernel, schema: str, order: Sequence[str] = ()) -> DataFrame:
+    def apply(
+        self, rows: DataFrame, kernel: Kernel, schema: str, order: Sequence = (), tasks: int | None = None
+    ) -> DataFrame:
         shared = self._shared
+        rows = rows.repartition(tasks, F.xxhash64(rows.columns[0])) if tasks else rows
         ordered = rows.sortWithinPartitions(*order) if order else rows
         return ordered.mapInArrow(lambda batches: kernel(batches, 0, shared.value), schema)
 
@@ -63,7 +66,9 @@ class ModelPanels:
         by_column = struct(*(f"cells.{name} AS {name}" for name in model.columns))
         self._chunks = materialize(chunks.selectExpr("panel", f"{by_column} AS cells"))
 
-    def apply(self, rows: DataFrame, kernel: Kernel, schema: str, order: Sequence[str] = ()) -> DataFrame:
+    def apply(
+        self, rows: DataFrame, kernel: Kernel, schema: str, order: Sequence = (), tasks: int | None = None
+    ) -> DataFrame:
         spark, count, empty, columns = rows.sparkSession, self._count, self._empty, rows.columns
 
         def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,13 +82,13 @@ class ModelPanels:
                     lists = pa.chunked_array([piece["cells"] for piece in pieces]).flatten()
                     held = {tile: pa.table([pc.list_flatten(column) for column in lists], empty.column_names)}
 
-        shards = max(rows.count() // SHARD_ROWS, (fewest_tasks(spark) - 1) // count) + 1
+        shards = max(rows.count() // SHARD_ROWS, ((tasks or fewest_tasks(spark)) - 1) // count) + 1
         both = union_all(
             rows.selectExpr("*", f"{bucket(shards, columns[0])} AS shard", f"{every_bucket(count)} AS panel"),
             self._chunks.selectExpr("panel", "cells", f"{every_bucket(shards)} AS shard"),
         )
         # A tile is one panel and one shard. Its panel sorts just before its rows.
         parts = both.selectExpr("*", f"2 * (shard * {count}L + panel) + int(cells IS NULL) AS part")
-        tasks = min(count * shards, most_tasks(spark))
+        tasks = tasks or min(count * shards, most_tasks(spark))
         tiles = parts.repartitionById(tasks, F.expr(f"int(part DIV 2 % {tasks})"))
         return tiles.sortWithinPartitions("part", *order).mapInArrow(task, schema)

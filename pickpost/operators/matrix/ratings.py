@@ -18,7 +18,7 @@ from pickpost.functions.expressions import bucket
 from pickpost.functions.frames import aggregate
 from pickpost.operators.matrix.moments import Moments, summarize
 from pickpost.operators.sizing import shuffle_partitions
-from pickpost.sources.catalogue import Catalogue
+from pickpost.sources.catalogue import Catalogue, require_vectors
 from pickpost.storage.scratch import materialize
 
 ENTRIES = "array<struct<item: int, value: double>>"
@@ -39,7 +39,6 @@ class RatingMatrix:
     """
 
     def __init__(self, vectors: DataFrame, catalogue: Catalogue, width: int | None = None):
-        catalogue.require_bounded()
         self.vectors = vectors
         self.catalogue = catalogue
         self.width = catalogue.size if width is None else width
@@ -61,18 +60,20 @@ class RatingMatrix:
     @classmethod
     def pack(cls, cells: DataFrame, catalogue: Catalogue, value: str = "rating") -> "RatingMatrix":
         """Build from rows with a ``user_id``, an ``item`` number and an expression for the value."""
-        entry = f"if(item IS NOT NULL AND {value} != 0, struct(item, {value} AS value), NULL)"
-        return cls(aggregate(cells, ["user_id"], f"sort_array(collect_list({entry})) AS entries"), catalogue)
+        return cls(aggregate(cells, ["user_id"], packed_entries(value)), catalogue)
 
     @property
     def user_type(self) -> str:
         """The SQL type of the user ids."""
         return dict(self.vectors.dtypes)["user_id"]
 
-    def stored(self, partitions: int | None = None) -> "RatingMatrix":
+    def stored(self) -> "RatingMatrix":
         """The same matrix, computed once into a scratch table."""
-        vectors = self.vectors.repartition(partitions, "user_id") if partitions else self.vectors
-        return RatingMatrix(materialize(vectors), self.catalogue, self.width)
+        return RatingMatrix(materialize(self.vectors), self.catalogue, self.width)
+
+    def cells(self) -> DataFrame:
+        """One row of ``user_id``, ``item`` and ``value`` for each entry."""
+        return self.vectors.selectExpr("user_id", "inline(entries)")
 
     def with_constant_item(self) -> "RatingMatrix":
         """Add a last item that everybody rates 1. Its products are the item totals and the user count."""
@@ -81,6 +82,7 @@ class RatingMatrix:
 
     @cached_property
     def moments(self) -> Moments:
+        require_vectors(self.spark, self.width)
         cells = self.with_constant_item().vectors.selectExpr("inline(entries)")
         found = aggregate(cells, ["item"], *summarize("value")).toArrow().to_pandas().set_index("item")
         per_item = found.reindex(range(self.width), fill_value=0)
@@ -100,6 +102,7 @@ class RatingMatrix:
 
     def sum_by_item(self, compute: PerBlock[np.ndarray], count: int) -> np.ndarray:
         """Sum what ``compute`` returns, ``count`` numbers for each item of a block, over all blocks."""
+        require_vectors(self.spark, self.width)
         width = self.width
 
         def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,10 +133,14 @@ class RatingMatrix:
         """
         width = self.width
         height = max(1, min(width, limits.PANEL_CELLS.of(self.spark) // max(1, width)))
+        is_dense = self.catalogue.bounded
 
         def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for stripe, rows in runs(batches, "stripe"):
-                yield _stripe_products(rows, measures, stripe * height, height, width)
+                blocks = _block_products(rows, measures, stripe * height, height, width)
+                # In a large catalogue few pairs recur, so a stripe of sums would be nearly all zeros.
+                for block in [_added_up(blocks, stripe * height, height, width)] if is_dense else blocks:
+                    yield _upper_cells(*block, list(measures))
 
         schema = ", ".join(["i int", "j int", *(f"{name} double" for name in measures)])
         return self._striped(height).mapInArrow(task, schema)
@@ -150,6 +157,12 @@ class RatingMatrix:
         return rows.sortWithinPartitions("stripe").select("stripe", "entries")
 
 
+def packed_entries(value: str) -> str:
+    """The aggregate that makes ``entries`` of rows with an ``item`` number and this expression."""
+    entry = f"if(item IS NOT NULL AND {value} != 0, struct(item, {value} AS value), NULL)"
+    return f"sort_array(collect_list({entry})) AS entries"
+
+
 def squared(transform: PerBlock[np.ndarray]) -> Factors:
     """The measure that multiplies a transformed block with itself."""
 
@@ -164,17 +177,27 @@ DOT = squared(lambda items, ratings: ratings)
 CO_RATERS = squared(lambda items, ratings: rated(ratings))
 
 
-def _stripe_products(
+def _block_products(
     batches: Iterable[pa.RecordBatch], measures: dict[str, Callable], first: int, height: int, width: int
-) -> pa.RecordBatch:
-    sums = np.zeros((len(measures), height, width))
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each block of users: its items within the stripe, all its items, and each measure over the two."""
     # In a wide catalogue every further user brings further items, so small blocks waste least.
     for block in row_blocks(batches, width, cells=4 * BLOCK_CELLS if width <= NARROW_CATALOGUE else 0):
         items, ratings = densify(block["entries"])
         inside = slice(*np.searchsorted(items, [first, first + height]))
-        for total, factors in zip(sums, measures.values()):
-            left, right = factors(items, ratings)
-            total[np.ix_(items[inside] - first, items)] += left[:, inside].T @ right
-    row, j = np.nonzero(np.triu(sums.any(axis=0), first))
-    pairs = {"i": (row + first).astype(np.int32), "j": j.astype(np.int32)}
-    return pa.record_batch(pairs | {name: total[row, j] for name, total in zip(measures, sums)})
+        sides = (factors(items, ratings) for factors in measures.values())
+        yield items[inside], items, np.stack([left[:, inside].T @ right for left, right in sides])
+
+
+def _added_up(blocks: Iterator[tuple], first: int, height: int, width: int) -> tuple[np.ndarray, ...]:
+    totals = None
+    for rows, columns, sums in blocks:
+        totals = np.zeros((len(sums), height, width)) if totals is None else totals
+        totals[:, rows[:, None] - first, columns] += sums
+    return np.arange(first, first + height), np.arange(width), totals
+
+
+def _upper_cells(rows: np.ndarray, columns: np.ndarray, sums: np.ndarray, names: list[str]) -> pa.RecordBatch:
+    row, column = np.nonzero(sums.any(axis=0) & (rows[:, None] <= columns))
+    pairs = {"i": rows[row].astype(np.int32), "j": columns[column].astype(np.int32)}
+    return pa.record_batch(pairs | {name: total[row, column] for name, total in zip(names, sums)})

@@ -5,6 +5,7 @@ from collections.abc import Callable
 import numpy as np
 
 from pickpost.operators.matrix.items import ItemMatrix
+from pickpost.sources.catalogue import require_vectors
 
 MAX_ITERATIONS = 2_000
 
@@ -19,6 +20,7 @@ def leading_eigenpairs(
 
     Each vector is signed so that its largest loading is positive.
     """
+    require_vectors(matrix.cells.sparkSession, matrix.size)
     count = min(count, matrix.size)
     if count == 0:
         return np.zeros(0), np.zeros((matrix.size, 0))

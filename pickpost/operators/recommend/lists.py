@@ -11,17 +11,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pickpost.functions.blocks import row_blocks, score_keys, split_lists, top_columns, top_votes, unpack
 from pickpost.functions.expressions import ordered_list, score_key
-from pickpost.functions.frames import aggregate, constant_array
+from pickpost.functions.frames import aggregate
+from pickpost.operators.joins import lookup
 from pickpost.operators.matrix.items import Block, ItemMatrix
 from pickpost.operators.matrix.ratings import RatingMatrix
 from pickpost.operators.ranking import top_n
-from pickpost.operators.recommend.similarity import neighbours
 from pickpost.operators.sizing import make_room
-from pickpost.sources.catalogue import Catalogue
+from pickpost.sources.catalogue import Catalogue, with_item_values
 
 # Items kept per user by the recommender.
 LIST_LENGTH = 100
@@ -48,20 +47,21 @@ def top_lists(
     tie_rank: np.ndarray | None = None,
     detail: Detail | None = None,
     carry: Sequence[str] = ("user_id",),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Each user's best items, beside the ``carry`` columns of their vector.
 
     ``exclude`` masks the items that a user may not get. Equal scores are ordered by ``tie_rank``,
-    one number per item, or else by item. A ``detail`` adds an array of ``details``.
+    one number per item, or else by item. A ``detail`` adds an array of ``details``. Users are scored
+    in so many ``tasks``, or in as many as the size of their lists asks for.
     """
-    ties = np.arange(model.size) if tie_rank is None else tie_rank
 
     def best(block: Block) -> pa.RecordBatch:
         scores = block.scores()
         keys = score_keys(scores)
         if exclude:
             keys[exclude(block)] = -np.inf
-        order = np.argsort(ties[block.items])
+        order = np.argsort(block.items if tie_rank is None else tie_rank[block.items])
         columns = order[top_columns(keys if tie_rank is None else keys[:, order], count)]
         keep = np.take_along_axis(keys, columns, axis=1) > -np.inf
         picks = {"items": block.items[columns[keep]], "scores": np.take_along_axis(scores, columns, 1)[keep]}
@@ -73,9 +73,9 @@ def top_lists(
     types = dict(vectors.dtypes)
     fields = [*(f"{name} {types[name]}" for name in carry), LIST_COLUMNS]
     fields += [f"details array<{detail.type}>"] if detail else []
-    users = make_room(vectors, "user_id", growth=count)
-    lists = model.apply(users, lambda blocks: map(best, blocks), ", ".join(fields))
-    return _merge_panels(lists, carry, ties, count) if model.is_split else lists
+    users = vectors if tasks else make_room(vectors, "user_id", growth=count)
+    lists = model.apply(users, lambda blocks: map(best, blocks), ", ".join(fields), tasks=tasks)
+    return _merge_panels(lists, carry, tie_rank, count) if model.is_split else lists
 
 
 def unrated_lists(model: ItemMatrix, matrix: RatingMatrix, count: int = 10) -> DataFrame:
@@ -84,32 +84,17 @@ def unrated_lists(model: ItemMatrix, matrix: RatingMatrix, count: int = 10) -> D
     return top_lists(model, matrix.vectors, count, exclude=Block.holds, tie_rank=places)
 
 
-def neighbour_lists(
-    model: ItemMatrix, matrix: RatingMatrix, neighbourhood: int = 20, count: int = 10
-) -> DataFrame:
-    """Unrated items, scored only through the closest neighbours of each item the user rated.
-
-    The pruned model has ``neighbourhood`` links per item of a bounded catalogue, so it is
-    broadcast even where the full one would have to be cut into panels.
-    """
-    links = neighbours(model, neighbourhood).toArrow()
-    cells = links["i"].to_numpy(), links["rank"].to_numpy()
-    # Rank 0 and every unused rank link an item to itself with a veto, which keeps it off the list.
-    targets = np.tile(np.arange(model.size)[:, None], neighbourhood + 1)
-    weights = np.zeros(targets.shape)
-    targets[cells], weights[cells] = links["j"].to_numpy(), links["value"].to_numpy()
-    size, pruned = model.size, matrix.spark.sparkContext.broadcast((targets, weights))
-
-    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in row_blocks(batches, size):
-            rows, items, ratings = unpack(block["entries"])
-            linked, strengths = (table[items] for table in pruned.value)
-            votes = np.where(strengths > 0, strengths * ratings[:, None], -np.inf)
-            voters = np.repeat(rows, neighbourhood + 1)
-            lists = top_votes(len(block), voters, linked.ravel(), votes.ravel(), count)
-            yield pa.record_batch({"user_id": block["user_id"], **lists})
-
-    return matrix.vectors.mapInArrow(task, f"user_id {matrix.user_type}, {LIST_COLUMNS}")
+def neighbour_picks(neighbours: DataFrame, matrix: RatingMatrix, count: int = 10) -> DataFrame:
+    """Unrated items, scored only through the few ranked ``neighbours`` of each item that the user rated."""
+    if matrix.catalogue.bounded:
+        return list_rows(_lists_from_broadcast(neighbours.toArrow(), matrix, count), matrix.catalogue)
+    given = matrix.cells().toDF("user_id", "i", "rating")
+    votes = lookup(given, neighbours, ["i"]).selectExpr("user_id", "j AS item", "value * rating AS vote")
+    vetoes = given.selectExpr("user_id", "i AS item", "double('-inf') AS vote")
+    sums = aggregate(votes.union(vetoes), ["user_id", "item"], "sum(vote) AS score")
+    order = [f"{score_key('score')} DESC", "item"]
+    picks = top_n(sums.where("score > double('-inf')"), ["user_id"], order, count)
+    return matrix.catalogue.label(picks.select("user_id", "rank", "item", "score"))
 
 
 def list_places(lists: DataFrame) -> DataFrame:
@@ -128,10 +113,31 @@ def recommend(model: ItemMatrix, matrix: RatingMatrix, count: int = LIST_LENGTH)
     return list_rows(top_lists(model, matrix.vectors, count), matrix.catalogue)
 
 
-def _merge_panels(lists: DataFrame, carry: Sequence[str], ties: np.ndarray, count: int) -> DataFrame:
+def _merge_panels(lists: DataFrame, carry: Sequence[str], ties: np.ndarray | None, count: int) -> DataFrame:
     """Make one list out of the lists that a user got from the panels of a split model."""
     arrays = [name for name in lists.columns if name not in carry]
     picks = lists.selectExpr(*carry, f"inline(arrays_zip({', '.join(arrays)}))")
-    picks = picks.withColumn("tie", F.get(constant_array(ties.tolist(), "int"), "items"))
-    ranked = top_n(picks, ["user_id"], [f"{score_key('scores')} DESC", "tie"], count)
+    picks, tie = (picks, "items") if ties is None else (with_item_values(picks, "items", tie=ties), "tie")
+    ranked = top_n(picks, ["user_id"], [f"{score_key('scores')} DESC", tie], count)
     return aggregate(ranked, carry, *(f"{ordered_list(name, by='rank')} AS {name}" for name in arrays))
+
+
+def _lists_from_broadcast(links: pa.Table, matrix: RatingMatrix, count: int) -> DataFrame:
+    size, neighbourhood = matrix.width, links["rank"].to_numpy().max(initial=0)
+    cells = links["i"].to_numpy(), links["rank"].to_numpy()
+    # Rank 0 and every unused rank link an item to itself with a veto, which keeps it off the list.
+    targets = np.tile(np.arange(size)[:, None], neighbourhood + 1)
+    weights = np.zeros(targets.shape)
+    targets[cells], weights[cells] = links["j"].to_numpy(), links["value"].to_numpy()
+    pruned = matrix.spark.sparkContext.broadcast((targets, weights))
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in row_blocks(batches, size):
+            rows, items, ratings = unpack(block["entries"])
+            linked, strengths = (table[items] for table in pruned.value)
+            votes = np.where(strengths > 0, strengths * ratings[:, None], -np.inf)
+            voters = np.repeat(rows, neighbourhood + 1)
+            lists = top_votes(len(block), voters, linked.ravel(), votes.ravel(), count)
+            yield pa.record_batch({"user_id": block["user_id"], **lists})
+
+    return matrix.vectors.mapInArrow(task, f"user_id {matrix.user_type}, {LIST_COLUMNS}")

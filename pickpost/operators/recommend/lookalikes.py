@@ -6,11 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pickpost.functions.blocks import (
     densify,
     row_blocks,
+    runs,
     split_lists,
     top_columns,
     top_votes,
@@ -20,6 +20,7 @@ from pickpost.functions.blocks import (
 from pickpost.functions.frames import aggregate, union_all, with_computed
 from pickpost.operators.joins import lookup
 from pickpost.operators.matrix.ratings import RatingMatrix
+from pickpost.operators.ranking import numbered
 from pickpost.operators.recommend.lists import LIST_COLUMNS
 
 # Best-rated items of a user that make up their place in the sort order.
@@ -33,10 +34,11 @@ def similar_users(matrix: RatingMatrix, count: int = 10, filings: int = 3, windo
     best-rated items, followed by their other favourites, and searches the ``window`` filings
     around that place. The more users share an item, the more further items the users of a window
     share. Windows have a fixed size, so work is linear even if everybody rated the same item.
+    They are cut from the numbered filings, so they do not depend on the partitioning.
     """
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_nearest(users, count) for users in _windows(batches, window))
+        return (_nearest(pa.Table.from_batches(rows), count) for _, rows in runs(batches, "window"))
 
     by_rating = "sort_array(arrays_zip(entries.value, entries.item), false).item"
     users = with_computed(matrix.vectors, best=f"slice({by_rating}, 1, {SIGNATURE_ITEMS})")
@@ -46,7 +48,9 @@ def similar_users(matrix: RatingMatrix, count: int = 10, filings: int = 3, windo
         "entries",
         "user_id",
     )
-    in_order = filed.repartitionByRange(*filed.columns).sortWithinPartitions(*filed.columns)
+    placed, size = numbered(filed, filed.columns, "place")
+    windows = placed.selectExpr("*", f"least(place DIV {window}, {max(size // window - 1, 0)}) AS window")
+    in_order = windows.repartition("window").sortWithinPartitions("place")
     schema = f"user_id {matrix.user_type}, found array<struct<cosine: double, id: {matrix.user_type}>>"
     found = in_order.drop("signature").mapInArrow(task, schema)
 
@@ -84,8 +88,8 @@ def recommend_from_users(matrix: RatingMatrix, neighbours: DataFrame, count: int
     )
     schema = f"user_id {matrix.user_type}, neighbours array<{matrix.user_type}>, {LIST_COLUMNS}"
     lists = circles.mapInArrow(task, schema)
-    item_ids = F.transform("items", lambda item: matrix.catalogue.id_of(item))
-    return lists.select("user_id", "neighbours", item_ids.alias("item_ids"))
+    named = matrix.catalogue.label_lists(lists.drop("scores"), "items", ["user_id"])
+    return named.withColumnRenamed("items", "item_ids")
 
 
 def identical_users(matrix: RatingMatrix) -> DataFrame:
@@ -96,18 +100,6 @@ def identical_users(matrix: RatingMatrix) -> DataFrame:
     return members.selectExpr("user_id", "group_id", "group_size", "bigint(size(entries)) AS ratings")
 
 
-def _windows(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    """Consecutive runs of ``size`` rows. The last one takes the remainder too."""
-    pending = None
-    for batch in batches:
-        pending = pa.Table.from_batches([*(pending.to_batches() if pending else []), batch])
-        while pending.num_rows >= 2 * size:
-            yield pending.slice(0, size)
-            pending = pending.slice(size)
-    if pending:
-        yield pending
-
-
 def _nearest(window: pa.Table, count: int) -> pa.RecordBatch:
     """For each distinct user of a window, its other users with the greatest positive cosines."""
     ids = window["user_id"].unique()

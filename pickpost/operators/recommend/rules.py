@@ -11,14 +11,14 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pickpost import limits
 from pickpost.functions.blocks import BLOCK_CELLS, from_lists, row_blocks, to_lists, unpack
 from pickpost.functions.expressions import bucket, double
-from pickpost.functions.frames import aggregate, constant_array, union_all
+from pickpost.functions.frames import aggregate, union_all
 from pickpost.operators.matrix.panels import ModelPanels, WholeModel
 from pickpost.operators.matrix.ratings import RatingMatrix
+from pickpost.sources.catalogue import with_item_values
 from pickpost.storage.scratch import materialize
 
 
@@ -44,13 +44,9 @@ def association_rules(
         itemsets = in_order.selectExpr("array_append(itemset, item) AS itemset", "support AS holders")
 
     rules = union_all(*levels).where(f"support / holders >= {double(min_confidence)}")
-    described = rules.withColumns(
-        {
-            "antecedent": F.transform("itemset", lambda item: likes.catalogue.id_of(item)),
-            "consequent": likes.catalogue.id_of("item"),
-            "fans": F.get(constant_array(fans.tolist(), "bigint"), "item"),
-        }
-    )
+    rules = with_item_values(rules, "item", fans=fans).selectExpr("*", "itemset AS antecedent")
+    described = likes.catalogue.label_lists(rules, "antecedent", ["itemset", "item"])
+    described = likes.catalogue.label(described, item="consequent")
     return described.selectExpr(
         "antecedent",
         "consequent",

@@ -13,7 +13,7 @@ from pickpost.operators.matrix.items import ItemMatrix
 from pickpost.operators.matrix.moments import inverse_root
 from pickpost.operators.matrix.ratings import CO_RATERS, DOT, RatingMatrix
 from pickpost.operators.recommend.similarity import correlation_from_sums
-from pickpost.sources.catalogue import Catalogue
+from pickpost.sources.catalogue import Catalogue, require_vectors
 
 SCHEMA = "i int, j int, shared double, dot double, turnover double"
 
@@ -36,9 +36,10 @@ def add_up(*parts: DataFrame) -> DataFrame:
 
 
 class RunningSums:
-    """The sums of a bounded catalogue of ``size`` items, with their per-item part at hand."""
+    """The sums of a catalogue of ``size`` items, with their per-item part at hand."""
 
     def __init__(self, pairs: DataFrame, size: int):
+        require_vectors(pairs.sparkSession, size)
         self._dots = pairs.where(f"j < {size}").select("i", "j", "dot")
         edges = pairs.where(f"j IN (i, {size})").toArrow().to_pandas()
         own, with_all = (

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pickpost.functions.blocks import to_lists, unit_rows
 from pickpost.operators.matrix.ratings import RatingMatrix
 from pickpost.operators.recommend.vectors import ml_vectors
+from pickpost.sources.catalogue import require_vectors
 
 
 @dataclass(frozen=True)
@@ -21,6 +22,7 @@ class Segments:
 
 def taste_segments(matrix: RatingMatrix, count: int = 12, seed: int = 1) -> Segments:
     """Cluster the users of a matrix of positive ratings, with their distance from the segment's mean."""
+    require_vectors(matrix.spark, matrix.width)
     fitted = np.zeros((matrix.width, 1))
     if not matrix.vectors.isEmpty():
         model = KMeans(k=count, seed=seed, maxIter=40, tol=0.01).fit(ml_vectors(matrix, unit_length=True))

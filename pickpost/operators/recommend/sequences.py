@@ -12,7 +12,6 @@ def next_rated(ratings: DataFrame, catalogue: Catalogue, count: int = 10) -> Dat
 
     Ratings of one instant follow each other in id order. Both windows hold a row per item at most.
     """
-    catalogue.require_bounded()
     given = catalogue.locate(ratings).where("item IS NOT NULL AND rating != 0")
     in_order = "PARTITION BY user_id ORDER BY written_at, item"
     steps = given.selectExpr("item", f"lead(item) OVER ({in_order}) AS next")

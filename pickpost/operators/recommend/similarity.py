@@ -2,21 +2,23 @@
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pickpost.concurrency import alongside
 from pickpost.functions.blocks import rated
 from pickpost.functions.expressions import double, is_finite, score_key
-from pickpost.functions.frames import aggregate, constant_array
-from pickpost.operators.joins import hot_key_filter, lookup
+from pickpost.functions.frames import aggregate, union_all
+from pickpost.operators.joins import balanced_join, hot_key_filter, lookup
 from pickpost.operators.matrix.items import ItemMatrix
 from pickpost.operators.matrix.ratings import CO_RATERS, DOT, Factors, RatingMatrix, squared
 from pickpost.operators.ranking import running_total, top_n
-from pickpost.sources.catalogue import Catalogue
+from pickpost.sources.catalogue import Catalogue, with_item_values
 from pickpost.storage.scratch import materialize
 
-# A spread below this share of the sum of squares is what rounding leaves of equal ratings.
-ROUNDING_NOISE = 1e-13
+# A spread below this share of the sum of squares has lost too many digits to be trusted.
+LEAST_SPREAD = 1e-3
+
+# Powers of two beyond which an item's ratings are rescaled, so that their squares stay in range.
+TAME_EXPONENT = 200
 
 # Cells of a full matrix that one task lists.
 CELLS_PER_TASK = 1 << 22
@@ -31,6 +33,7 @@ def correlation(matrix: RatingMatrix, undefined: float = 0.0) -> ItemMatrix:
     The diagonal is 1. A constant item's other correlations are ``undefined``: MLlib gives NaN
     there, with which a single unrated item would turn every score into NaN.
     """
+    matrix = _tamed(matrix)
     moments = matrix.moments
     origin = moments.common_offset * (moments.raters == moments.users)
     measure = squared(lambda items, block: block - origin[items]) if origin.any() else DOT
@@ -76,7 +79,6 @@ def rank_correlation(ratings: DataFrame, catalogue: Catalogue) -> ItemMatrix:
     Ranks are counted on each item's distinct ratings and measured from the rank of 0. That keeps
     missing ratings at 0, so the matrix stays sparse.
     """
-    catalogue.require_bounded()
     cells = catalogue.locate(ratings)
     given = cells.where("item IS NOT NULL AND rating != 0")
     with alongside(ratings.sparkSession, ratings.select("user_id").distinct().count) as (users,):
@@ -84,8 +86,7 @@ def rank_correlation(ratings: DataFrame, catalogue: Catalogue) -> ItemMatrix:
     zeros = f"{users.result()} - sum(ties) AS zeros"
     per_item = aggregate(counts, ["item"], "sum(if(rating < 0, ties, 0)) AS negatives", zeros)
     reached = running_total(counts, ["item"], ["rating"], "ties", "reached", hot_key_filter(counts, ["item"]))
-    # One row per item of a bounded catalogue is broadcast.
-    ranks = reached.join(F.broadcast(per_item), "item").selectExpr(
+    ranks = catalogue.join_by_item(reached, per_item).selectExpr(
         "item", "rating", "reached - ties / 2 - negatives + sign(rating) * zeros / 2 AS rank"
     )
     ranked = lookup(cells, ranks, ["item", "rating"], "left")
@@ -101,7 +102,9 @@ def product_sums(matrix: RatingMatrix) -> DataFrame:
 def cooccurrence(matrix: RatingMatrix) -> DataFrame:
     """Shared raters, product sum, cosine and Jaccard similarity of items with a common rater."""
     pairs = matrix.cross_products(shared=CO_RATERS, dot=DOT).where("i < j")
-    pairs = _with_both_items(pairs, raters=matrix.moments.raters, length=np.sqrt(matrix.moments.total_sq))
+    sizes = materialize(aggregate(matrix.cells(), ["item"], "count(*)", "sqrt(sum(value * value))"))
+    for end in "ij":
+        pairs = matrix.catalogue.join_by_item(pairs, sizes.toDF(end, f"raters_{end}", f"length_{end}"), end)
     measures = pairs.selectExpr(
         "i",
         "j",
@@ -116,30 +119,32 @@ def cooccurrence(matrix: RatingMatrix) -> DataFrame:
 def corater_correlation(matrix: RatingMatrix) -> DataFrame:
     """Pearson correlation over only the users who rated both items, where there are two or more.
 
-    It is null if either item's ratings are all equal among them, to within rounding.
+    It is null if either item's ratings are all equal among them. Sums of powers settle the pairs
+    for which they are exact or keep enough digits, and the others are measured again.
     """
-    origin = matrix.moments.common_offset
 
     def powers(left: int, right: int) -> Factors:
-        def factors(items: np.ndarray, ratings: np.ndarray) -> tuple[np.ndarray, ...]:
-            present = rated(ratings)
-            shifted = ratings - origin[items] * present
-            return tuple(shifted**power if power else present for power in (left, right))
-
-        return factors
+        return lambda _, block: tuple(block**power if power else rated(block) for power in (left, right))
 
+    quarters = squared(lambda _, ratings: rated(ratings) * (ratings % 0.25 == 0))
     sums = matrix.cross_products(
-        n=CO_RATERS, x=powers(1, 0), y=powers(0, 1), xx=powers(2, 0), yy=powers(0, 2), xy=powers(1, 1)
+        n=CO_RATERS, x=powers(1, 0), y=powers(0, 1), xx=powers(2, 0), yy=powers(0, 2), xy=DOT, even=quarters
+    )
+    is_exact = f"even = n AND n * greatest(xx, yy) < {2**49}"
+    keeps_digits = " AND ".join(
+        f"spread_{end} BETWEEN greatest({LEAST_SPREAD} * n * {end}{end}, 1e-150) AND 1e150" for end in "xy"
     )
     spreads = sums.where("i < j AND n >= 2").selectExpr(
         "*", "n * xx - x * x AS spread_x", "n * yy - y * y AS spread_y"
     )
-    varies = f"spread_x > {ROUNDING_NOISE} * n * xx AND spread_y > {ROUNDING_NOISE} * n * yy"
-    corr = _within_one("(n * xy - x * y) / sqrt(spread_x * spread_y)")
-    pairs = spreads.selectExpr(
-        "i", "j", "bigint(n) AS co_raters", f"if({varies}, round({corr}, 9), NULL) AS corr"
+    spreads = materialize(spreads.selectExpr("*", f"{is_exact} OR {keeps_digits} AS settled"))
+    pairs = spreads.where("settled").selectExpr(
+        "i", "j", "bigint(n) AS co_raters", "try_divide(n * xy - x * y, sqrt(spread_x * spread_y)) AS corr"
     )
-    return matrix.catalogue.label_pairs(pairs)
+    if not (doubtful := spreads.where("NOT settled").select("i", "j")).isEmpty():
+        pairs = pairs.union(_centred_correlation(doubtful, matrix.cells()))
+    corr = f"if(corr IS NULL, NULL, round({_within_one('corr')}, 9)) AS corr"
+    return matrix.catalogue.label_pairs(pairs.selectExpr("i", "j", "co_raters", corr))
 
 
 def neighbours(model: ItemMatrix, count: int) -> DataFrame:
@@ -148,12 +153,6 @@ def neighbours(model: ItemMatrix, count: int) -> DataFrame:
     return top_n(positive, ["i"], [f"{score_key('value')} DESC", "j"], count)
 
 
-def similar_items(model: ItemMatrix, catalogue: Catalogue, count: int = 20) -> DataFrame:
-    """The most strongly correlated other items for each item's page."""
-    pairs = neighbours(model, count).selectExpr("i", "rank", "j", "value AS corr")
-    return catalogue.label(pairs, i="item_id", j="similar_item_id")
-
-
 def drift(old: ItemMatrix, new: ItemMatrix, catalogue: Catalogue, count: int = 20) -> DataFrame:
     """Per item, how far its correlations with the other items moved from one model to another.
 
@@ -182,6 +181,28 @@ def _within_one(value: str) -> str:
 
 
 def _with_both_items(pairs: DataFrame, **per_item: np.ndarray) -> DataFrame:
-    """Add ``<name>_i`` and ``<name>_j`` from arrays with one number per item of a bounded catalogue."""
-    arrays = {name: constant_array(values.tolist(), "double") for name, values in per_item.items()}
-    return pairs.withColumns({f"{name}_{end}": F.get(arrays[name], end) for name in arrays for end in "ij"})
+    """Add ``<name>_i`` and ``<name>_j`` from arrays with one number per item."""
+    for end in "ij":
+        pairs = with_item_values(pairs, end, **{f"{name}_{end}": values for name, values in per_item.items()})
+    return pairs
+
+
+def _tamed(matrix: RatingMatrix) -> RatingMatrix:
+    """Divide items with huge or tiny ratings by a power of two, which changes no correlation."""
+    exponents = np.frexp(np.maximum(-matrix.moments.low, matrix.moments.high))[1] - 1
+    exponents[np.abs(exponents) <= TAME_EXPONENT] = 0
+    if not exponents.any():
+        return matrix
+    cells = with_item_values(matrix.cells(), "item", unit=np.ldexp(1.0, exponents))
+    everybody = union_all(cells, matrix.vectors.select("user_id"))
+    return RatingMatrix.pack(everybody, matrix.catalogue, value="value / unit").stored()
+
+
+def _centred_correlation(pairs: DataFrame, cells: DataFrame) -> DataFrame:
+    """The ``co_raters`` and ``corr`` of some pairs, with each pair's ratings mapped to the range 0 to 1."""
+    firsts = balanced_join(cells.toDF("user_id", "i", "x"), pairs, ["i"])
+    both = materialize(firsts.join(cells.toDF("user_id", "j", "y"), ["user_id", "j"]))
+    extremes = [f"{pick}({end}) AS {pick}_{end}" for pick in ("min", "max") for end in "xy"]
+    x, y = (f"try_divide({end} / 2 - min_{end} / 2, max_{end} / 2 - min_{end} / 2)" for end in "xy")
+    mapped = lookup(both, aggregate(both, ["i", "j"], *extremes), ["i", "j"])
+    return aggregate(mapped, ["i", "j"], "count(*) AS co_raters", f"corr({x}, {y}) AS corr")

@@ -1,7 +1,6 @@
 """Estimates from small summaries: distinct raters, and strongly similar pairs of items."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pickpost.functions.expressions import bucket, double, utc_day
 from pickpost.functions.frames import aggregate
@@ -40,12 +39,10 @@ def similar_pairs(
     with a standard error of about ``grain``. Only the survivors are shuffled: of an item with
     n raters, no more than sqrt(n) / ``grain``.
     """
-    catalogue.require_bounded()
     cells = catalogue.locate(ratings).where("item IS NOT NULL AND rating > 0")
     lengths = aggregate(cells, ["item"], "greatest(sqrt(sum(rating * rating)), max(rating)) AS length")
     lot = f"{bucket(_LOTS, 'user_id', 'item_id')} / {_LOTS}"
-    # One row per item of a bounded catalogue is broadcast.
-    kept = cells.join(F.broadcast(lengths), "item").where(f"{lot} * {double(grain)} < rating / length")
+    kept = catalogue.join_by_item(cells, lengths).where(f"{lot} * {double(grain)} < rating / length")
     sample = RatingMatrix.pack(kept, catalogue, value=f"greatest(rating / length, {double(grain)})")
     pairs = sample.cross_products(dot=DOT).where(f"i < j AND dot >= {double(threshold)}")
     return catalogue.label_pairs(pairs.selectExpr("i", "j", "least(dot, 1D) AS cosine"))

@@ -5,14 +5,12 @@ The Pearson correlation over all users, with missing ratings as 0, is then
 
     corr(i, j) = sum of z(v, i) * z(v, j) over their shared raters v  -  offset(i) * offset(j)
 
-So a score is a sum over the paths item -> rater -> item, plus a low-rank background. Neither the
-items-by-items matrix nor the users-by-items matrix is ever built.
+So the model is one sparse row of products per item, and a score is a weighted sum of such rows less
+one multiple of the offsets. Neither the items-by-items matrix nor the users-by-items matrix is built.
 
-* ``model``: the scaled ratings.
-* ``background``: the low-rank part, which also absorbs hot users and items.
-* ``shortlist``: the few items that the background alone can carry into a list.
-* ``neighbourhoods``: brings each block of lists the part of the graph that it can reach.
-* ``block``: ranks such a block inside a task.
-* ``oversized``: plain joins for the few lists that no single task can settle.
-* ``lists``: the entry points.
+* ``model``: the scaled ratings, and the rows as a join and an aggregate over them.
+* ``heads``: cuts the long rows of popular items to their strongest cells, and bounds the rest.
+* ``tiles``: joins blocks of profiles to their rows, and adds those up.
+* ``leftovers``: plain joins for the lists that items without a shared rater can get into.
+* ``lists``: the entry points, which prove a list final or look deeper.
 """

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 
 from pickpost import limits
-from pickpost.functions.frames import aggregate, union_all
+from pickpost.functions.frames import aggregate
 from pickpost.operators.sizing import make_room
 from pickpost.sources.catalogue import Catalogue
 from pickpost.sources.ratings import RATING_FAMILY, cell_ratings, rating_family, valid_ratings
+from pickpost.storage.scratch import materialize
 
 # The cell text that marks an item as unrated.
 UNRATED = "0"
@@ -23,27 +24,30 @@ def missing_total(counts: DataFrame) -> DataFrame:
     return counts.selectExpr("count(*) AS users", "coalesce(sum(missing), 0) AS missing")
 
 
-def find_gaps(pairs: DataFrame, catalogue: Catalogue) -> DataFrame:
-    """Describe which items each user of the ``user_id``, ``item_id`` pairs lacks.
+def cell_ranges(cells: DataFrame, catalogue: Catalogue, *aggregates: str) -> DataFrame:
+    """Describe which items each user has among the ``user_id``, ``item_id`` cells, with further aggregates.
 
-    A row stands for a user and the item numbers from ``first`` to ``last``, of which some are
-    ``filled`` and the others ``missing``. A catalogue of bounded size is a single range.
+    A row stands for a user and the item numbers from ``first`` to ``last``, of which some may be
+    ``missing``; the others are then listed as ``filled``. A catalogue of bounded size is a single range.
     """
-    length = limits.CATALOGUE_ITEMS.of(pairs.sparkSession)
-    first = f"coalesce(item - item % {length}, 0) AS first"
-    rows = catalogue.locate(pairs).selectExpr("user_id", first, "item")
+    length = limits.CATALOGUE_ITEMS.of(cells.sparkSession)
+    rows = catalogue.locate(cells).selectExpr("*", f"coalesce(item - item % {length}, 0) AS first")
+    ranges = aggregate(rows, ["user_id", "first"], "collect_list(item) AS held", *aggregates)
     if catalogue.size > length:
-        starts = f"explode(sequence(0, {catalogue.size - 1}, {length})) AS first"
-        rows = union_all(rows, pairs.select("user_id").distinct().selectExpr("user_id", starts))
-    end = f"least(first + {length}, {catalogue.size})"
-    ranges = aggregate(
-        rows,
-        ["user_id", "first"],
-        f"{end} - 1 AS last",
-        "collect_list(item) AS filled",
-        f"{end} - first - count(item) AS missing",
+        ranges, starts = materialize(ranges), f"explode(sequence(0, {catalogue.size - 1}, {length})) AS first"
+        every_range = ranges.select("user_id").distinct().selectExpr("user_id", starts)
+        ranges = every_range.join(ranges, ["user_id", "first"], "left")
+    return ranges.selectExpr(
+        "* EXCEPT (held)",
+        f"least(first + {length}, {catalogue.size}) - 1 AS last",
+        "last + 1L - first - coalesce(array_size(held), 0) AS missing",
+        "if(missing > 0, coalesce(held, array()), NULL) AS filled",
     )
-    return ranges.where("missing > 0")
+
+
+def find_gaps(pairs: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """The :func:`cell_ranges` in which a user lacks an item."""
+    return cell_ranges(pairs, catalogue).where("missing > 0")
 
 
 def missing_pairs(gaps: DataFrame, catalogue: Catalogue) -> DataFrame:

@@ -1,7 +1,6 @@
 """Recommendation lists in the store's layout."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pickpost.sources.catalogue import Catalogue
 
@@ -36,10 +35,7 @@ def parse_score_cells(cells: DataFrame) -> DataFrame:
 
 def wide_score_rows(lists: DataFrame, catalogue: Catalogue, length: int) -> DataFrame:
     """Lists as one row per user, with a column of cell text for each of the first ``length`` places."""
-    texts = F.zip_with(
-        "items",
-        "scores",
-        lambda item, score: F.concat_ws(SCORE_SEPARATOR, catalogue.id_of(item), score.cast("string")),
-    )
+    texts = f"zip_with(items, scores, (item, score) -> concat(item, '{SCORE_SEPARATOR}', string(score)))"
     places = [f"get(texts, {place}) AS {SCORE_QUALIFIER}{place}" for place in range(length)]
-    return lists.withColumn("texts", texts).selectExpr("user_id", *places)
+    named = catalogue.label_lists(lists, "items", ["user_id"])
+    return named.selectExpr("user_id", f"{texts} AS texts").selectExpr("user_id", *places)

@@ -3,18 +3,17 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from pickpost.concurrency import alongside
-from pickpost.functions.frames import union_all
-from pickpost.operators.joins import lookup
 from pickpost.operators.matrix.items import ItemMatrix
-from pickpost.operators.matrix.ratings import RatingMatrix
+from pickpost.operators.matrix.ratings import RatingMatrix, packed_entries
 from pickpost.operators.recommend.lists import LIST_LENGTH, recommend
+from pickpost.operators.recommend.routes import best_items
 from pickpost.operators.recommend.similarity import correlation, correlation_table, model_from_table
 from pickpost.operators.recommend.vectors import sparse_vectors
-from pickpost.operators.sparse import lists as sparse
 from pickpost.operators.store import gaps
 from pickpost.operators.store.scores import score_cells
 from pickpost.sources import ratings
@@ -42,23 +41,19 @@ def run_recommender(
     """Score every user of a cell store against the item master, and store their best items.
 
     Scores come from the ratings as they were found, so ``fill_zeros`` only matters to other
-    readers of the store. Returns the score cells as stored. Each step is a single write, so a
-    stopped run leaves the store readable and can be repeated.
+    readers of the store. Users are scored in so many ``partitions``, and each gets a whole new score
+    family. Returns the score cells as stored. Each step is a single write, so a stopped run leaves
+    the store readable and can be repeated.
     """
     found = _StoreScan.take(spark, store, Catalogue.read(spark, master))
     cells, catalogue = found.cells, found.catalogue
-    _require_two_users(found.users)
+    _require_two_users(found.totals.users)
     side_steps = [lambda: quarantine(ratings.broken_cells(cells, catalogue), f"{store}/quarantine/ratings")]
     if fill_zeros:
         side_steps.append(found.fill)
     with alongside(spark, *side_steps):
-        if catalogue.bounded:
-            matrix = found.matrix().stored(partitions)
-            picks = recommend(correlation(matrix), matrix, list_length)
-        else:
-            given, users = ratings.valid_ratings(cells, catalogue), found.per_user.select("user_id")
-            picks = sparse.recommend(given, users, catalogue.items, list_length)
-    return found.table.upsert(score_cells(picks))
+        picks = best_items(found.matrix(), list_length, partitions)
+    return found.table.swap(score_cells(picks))
 
 
 def fill_store(spark: SparkSession, store: str, master: str) -> int:
@@ -67,18 +62,25 @@ def fill_store(spark: SparkSession, store: str, master: str) -> int:
 
 
 def save_model(
-    spark: SparkSession, cells: str, master: str, model: str, before: datetime | None = None
+    spark: SparkSession,
+    cells: str,
+    master: str,
+    model: str,
+    before: datetime | None = None,
+    require_two_users: bool = True,
 ) -> DataFrame:
     """Save the ``items`` and their ``correlation`` matrix in a new folder; return the matrix.
 
-    With ``before``, ratings written from then on count as 0.
+    With ``before``, ratings written from then on count as 0. Fewer than two users are refused, or
+    else give a model in which every item correlates only with itself.
     """
     refuse_existing(spark, model)
     given, catalogue = ratings.cell_ratings(read_cells(spark, cells)), Catalogue.read(spark, master)
     if before:
         given = ratings.blank_unless(given, ratings.written_before(before))
     matrix = RatingMatrix.of(given, catalogue).stored()
-    _require_two_users(matrix.moments.users)
+    if require_two_users:
+        _require_two_users(matrix.moments.users)
     pairs = correlation_table(correlation(matrix), catalogue)
     publish_tables(spark, model, correlation=pairs, items=catalogue.listing())
     return read_table(spark, f"{model}/correlation", CORRELATION)
@@ -100,7 +102,7 @@ def score_store(
     catalogue, model = load_model(spark, items, matrix)
     with alongside(spark, model.prepare):
         found = _StoreScan.take(spark, store, catalogue)
-    return found.table.upsert(score_cells(recommend(model, found.matrix(), list_length)))
+    return found.table.swap(score_cells(recommend(model, found.matrix(), list_length)))
 
 
 def export_vectors(spark: SparkSession, cells: str, master: str, output: str) -> DataFrame:
@@ -113,17 +115,16 @@ def export_vectors(spark: SparkSession, cells: str, master: str, output: str) ->
 
 @dataclass(frozen=True)
 class _StoreScan:
-    """A store's rating cells as they were found, counted ``per_user`` and in total.
+    """A store's rating cells as they were found, and one stored pass over them.
 
-    A filled store is nearly all zeros. Counting is the one thing that they are needed for.
+    A filled store is nearly all zeros, which are read only once: the ``ranges`` hold each user's
+    non-zero ratings and their gaps.
     """
 
     table: VersionedTable
     catalogue: Catalogue
     cells: DataFrame
-    per_user: DataFrame
-    users: int
-    missing: int
+    ranges: DataFrame
 
     @classmethod
     def take(cls, spark: SparkSession, store: str, catalogue: Catalogue) -> "_StoreScan":
@@ -131,21 +132,27 @@ class _StoreScan:
         if not table.versions():
             raise FileNotFoundError(f"{store} holds no cell store; create one with create_store")
         cells = read_cells(spark, store)
-        per_user = materialize(gaps.missing_counts(cells, catalogue))
-        return cls(table, catalogue, cells, per_user, *gaps.missing_total(per_user).first())
+        ranges = gaps.cell_ranges(ratings.cell_ratings(cells), catalogue, packed_entries("rating"))
+        return cls(table, catalogue, cells, materialize(ranges))
+
+    @cached_property
+    def totals(self) -> Row:
+        """The number of ``users`` and of ``missing`` cells."""
+        return self.ranges.selectExpr("count_if(first = 0) AS users", "sum(missing) AS missing").first()
 
     def matrix(self) -> RatingMatrix:
-        given = ratings.cell_ratings(self.cells.where(f"value != '{gaps.UNRATED}'"))
-        return RatingMatrix.of(union_all(given, self.per_user), self.catalogue)
+        if self.catalogue.bounded:
+            return RatingMatrix(self.ranges.select("user_id", "entries"), self.catalogue)
+        cells = self.ranges.selectExpr("user_id", "inline_outer(entries)")
+        return RatingMatrix.pack(cells, self.catalogue, "value").stored()
 
     def fill(self) -> int:
-        log.info("%d user-item pairs have no cell in %s", self.missing, self.table.path)
-        if self.missing:
-            incomplete = self.per_user.where("missing > 0")
-            held = lookup(ratings.rating_family(self.cells), incomplete, ["user_id"], "left_semi")
-            pairs = gaps.missing_pairs(gaps.find_gaps(held, self.catalogue), self.catalogue)
+        missing = self.totals.missing or 0
+        log.info("%d user-item pairs have no cell in %s", missing, self.table.path)
+        if missing:
+            pairs = gaps.missing_pairs(self.ranges.where("missing > 0"), self.catalogue)
             self.table.append(gaps.zero_cells(pairs))
-        return self.missing
+        return missing
 
 
 def _require_two_users(users: int) -> None:

@@ -9,6 +9,7 @@ from pickpost.operators.recommend import (
     bias,
     factors,
     families,
+    routes,
     rules,
     sequences,
     similarity,
@@ -79,8 +80,7 @@ def corater_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def similar_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 most strongly correlated other items of each item."""
-    model, matrix = Inputs(spark, sf_dir).model()
-    return similarity.similar_items(model, matrix.catalogue)
+    return routes.similar_items(Inputs(spark, sf_dir).matrix().stored())
 
 
 def item_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:

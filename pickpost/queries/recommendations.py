@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pickpost.concurrency import alongside
 from pickpost.operators.matrix.ratings import RatingMatrix
-from pickpost.operators.recommend import evaluation, families, lists, lookalikes, reasons, scoring
-from pickpost.operators.recommend.similarity import correlation
+from pickpost.operators.recommend import evaluation, families, lists, lookalikes, reasons, routes, scoring
 from pickpost.operators.store.scores import parse_score_cells, wide_score_rows
 from pickpost.operators.store.writes import with_puts
 from pickpost.plans import models, recommender
@@ -26,20 +25,21 @@ def score_with_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's 100 best items by their current ratings and a model saved a month earlier."""
     inputs, model = Inputs(spark, sf_dir), scratch_path(spark, "model")
     with alongside(spark, lambda: working_store(inputs)) as (store,):
-        recommender.save_model(spark, inputs.cells_path, inputs.master_path, model, before=HOLDOUT_START)
+        paths = inputs.cells_path, inputs.master_path, model
+        recommender.save_model(spark, *paths, before=HOLDOUT_START, require_two_users=False)
     stored = recommender.score_store(spark, store.result(), f"{model}/items", f"{model}/correlation")
     return parse_score_cells(stored).drop("qualifier")
 
 
 def recommend_top_k(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's 100 best items as a plain table, without writing to the store."""
-    return lists.recommend(*Inputs(spark, sf_dir).model())
+    return routes.best_items(Inputs(spark, sf_dir).matrix().stored())
 
 
 def scores_wide(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per user with ``item:score`` in the columns ``score0`` to ``score99``."""
-    model, matrix = Inputs(spark, sf_dir).model()
-    return wide_score_rows(lists.top_lists(model, matrix.vectors), matrix.catalogue, lists.LIST_LENGTH)
+    matrix = Inputs(spark, sf_dir).matrix().stored()
+    return wide_score_rows(routes.best_lists(matrix), matrix.catalogue, lists.LIST_LENGTH)
 
 
 def score_all_items(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -55,8 +55,8 @@ def recommend_unrated_items(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def recommend_from_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten unrated items per user from a model pruned to 20 neighbours per item."""
-    model, matrix = Inputs(spark, sf_dir).model()
-    return lists.list_rows(lists.neighbour_lists(model, matrix), matrix.catalogue)
+    matrix = Inputs(spark, sf_dir).matrix().stored()
+    return lists.neighbour_picks(routes.best_neighbours(matrix), matrix)
 
 
 def varied_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -90,8 +90,7 @@ def recommendation_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     stored, catalogue = inputs.ratings(), inputs.catalogue()
 
     def top_ten(ratings: DataFrame) -> DataFrame:
-        matrix = RatingMatrix.of(ratings, catalogue).stored()
-        return lists.top_lists(correlation(matrix), matrix.vectors, 10)
+        return routes.best_lists(RatingMatrix.of(ratings, catalogue).stored(), 10)
 
     with alongside(spark, lambda: top_ten(stored)) as (old,):
         new = top_ten(with_puts(stored, valid_puts(inputs.puts(), catalogue)))

@@ -29,7 +29,7 @@ def stream_rescore_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fresh top-100 lists for the users who write, from the model of the stored ratings."""
     inputs, folder = Inputs(spark, sf_dir), scratch_path(spark, "stream")
     model = scratch_path(spark, "model")
-    save_model(spark, inputs.cells_path, inputs.master_path, model)
+    save_model(spark, inputs.cells_path, inputs.master_path, model, require_two_users=False)
     await_all(ratings.follow_lists(spark, inputs.puts_path, inputs.cells_path, model, folder))
     return layouts.list_table(spark, folder).read()
 

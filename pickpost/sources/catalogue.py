@@ -1,5 +1,6 @@
 """The item master: which items exist, and their positions in vectors and matrices."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -9,10 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickpost import limits
-from pickpost.functions.frames import constant_array
+from pickpost.functions.expressions import ordered_list
+from pickpost.functions.frames import aggregate, constant_array
 from pickpost.operators.joins import lookup
 from pickpost.operators.ranking import numbered
 from pickpost.sources.tables import read_lines
+from pickpost.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -42,7 +45,8 @@ class Catalogue:
         if head.num_rows > bound:
             head = listed.distinct().limit(bound + 1).toArrow()
         if head.num_rows > bound:
-            return cls(*numbered(listed.distinct(), ["item_id"], "item"), ids=None)
+            items, size = numbered(listed.distinct(), ["item_id"], "item")
+            return cls(materialize(items.selectExpr("item_id", "int(item) AS item")), size, ids=None)
         ids = head["item_id"].unique().sort()
         items = pa.table({"item_id": ids, "item": pa.array(range(len(ids)), pa.int32())})
         return cls(spark.createDataFrame(items), len(ids), ids.to_pylist())
@@ -51,13 +55,6 @@ class Catalogue:
     def bounded(self) -> bool:
         return self.ids is not None
 
-    def require_bounded(self) -> None:
-        if not self.bounded:
-            raise ValueError(
-                f"{self.size} items are more than {limits.CATALOGUE_ITEMS.key} allows in one row"
-                " per user; pickpost.operators.sparse handles catalogues of any size"
-            )
-
     def locate(self, rows: DataFrame, id_column: str = "item_id", name: str = "item") -> DataFrame:
         """Add the number of each row's item, or null if it is not listed."""
         numbers = self.items.toDF(id_column, name)
@@ -65,12 +62,17 @@ class Catalogue:
             return rows.join(F.broadcast(numbers), id_column, "left")
         return lookup(rows, numbers, [id_column], "left")
 
+    def join_by_item(self, rows: DataFrame, per_item: DataFrame, item: str = "item") -> DataFrame:
+        """Add the columns of a table with one short row per item number."""
+        return rows.join(F.broadcast(per_item), item) if self.bounded else lookup(rows, per_item, [item])
+
     def label(self, rows: DataFrame, **names: str) -> DataFrame:
         """Replace columns of item numbers, by default ``item="item_id"``, with columns of ids."""
         names = names or {"item": "item_id"}
         columns = [names.get(column, column) for column in rows.columns]
         if self.bounded:
-            return rows.withColumns({number: self.id_of(number) for number in names}).toDF(*columns)
+            ids = {number: F.get(self._id_array, number) for number in names}
+            return rows.withColumns(ids).toDF(*columns)
         for number, name in names.items():
             rows = lookup(rows, self.items.toDF(name, number), [number])
         return rows.select(*columns)
@@ -79,21 +81,48 @@ class Catalogue:
         """Replace the item numbers ``i`` and ``j`` with ``item_i`` and ``item_j``."""
         return self.label(pairs, i="item_i", j="item_j")
 
-    def id_of(self, number: Column | str) -> Column:
-        """The id of an item number, in a bounded catalogue."""
-        return F.get(self._id_array, number)
+    def label_lists(self, rows: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
+        """Replace the item numbers in a column of arrays with ids. The ``keys`` tell the rows apart."""
+        if self.bounded:
+            return rows.withColumn(column, F.transform(column, lambda item: F.get(self._id_array, item)))
+        rows = materialize(rows)
+        places = self.label(rows.selectExpr(*keys, f"posexplode({column}) AS (_place, _item)"), _item="_id")
+        ids = aggregate(places, keys, f"{ordered_list('_id', by='_place')} AS _ids")
+        named = rows.join(ids, list(keys), "left").withColumn(column, F.expr("coalesce(_ids, array())"))
+        return named.select(*rows.columns)
 
     def table_of(self, **columns: np.ndarray | pa.Array) -> DataFrame:
-        """Arrays indexed by the item numbers of a bounded catalogue, as a one-file table with item ids."""
-        self.require_bounded()
-        table = pa.table({"item_id": pa.array(self.ids, pa.string()), **columns})
-        return self.items.sparkSession.createDataFrame(table).coalesce(1)
+        """Arrays indexed by item number as a table with item ids."""
+        spark = self.items.sparkSession
+        if self.bounded:
+            table = pa.table({"item_id": pa.array(self.ids, pa.string()), **columns})
+            return spark.createDataFrame(table).coalesce(1)
+        return self.label(spark.createDataFrame(pa.table({"item": np.arange(self.size), **columns})))
 
     def listing(self) -> DataFrame:
-        """A bounded catalogue's ids and numbers, to be saved beside a model."""
-        return self.table_of(item=np.arange(self.size, dtype=np.int32))
+        """The ids and numbers, to be saved beside a model."""
+        return self.items.coalesce(1) if self.bounded else self.items
 
     @cached_property
     def _id_array(self) -> Column:
-        self.require_bounded()
         return constant_array(self.ids, "string")
+
+
+def require_vectors(spark: SparkSession, items: int) -> None:
+    """Check that arrays with a few numbers per item can be held in memory."""
+    if items > limits.VECTOR_ITEMS.of(spark):
+        raise ValueError(
+            f"this model holds a vector over all {items} items in memory; raise {limits.VECTOR_ITEMS.key},"
+            " or take lists and neighbours from pickpost.operators.recommend.routes"
+        )
+
+
+def with_item_values(rows: DataFrame, item: str, **arrays: np.ndarray) -> DataFrame:
+    """Add columns from arrays indexed by item number: as constants of the plan if short, else by a join."""
+    spark, (size,) = rows.sparkSession, set(map(len, arrays.values()))
+    if size > limits.CATALOGUE_ITEMS.of(spark):
+        table = pa.table({item: np.arange(size, dtype=np.int32), **arrays})
+        return lookup(rows, spark.createDataFrame(table), [item])
+    types = {name: "bigint" if values.dtype.kind == "i" else "double" for name, values in arrays.items()}
+    constants = {name: constant_array(values.tolist(), types[name]) for name, values in arrays.items()}
+    return rows.withColumns({name: F.get(values, item) for name, values in constants.items()})

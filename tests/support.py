@@ -19,7 +19,7 @@ TINY_LIMITS = {
     limits.DIGEST_BYTES: 40_000,
     limits.PANEL_CELLS: 100,
     limits.HUB_RATINGS: 20,
-    limits.SHORTLIST_ITEMS: 10,
+    limits.ROW_DEPTH: 10,
 }
 
 

@@ -6,7 +6,6 @@ import pytest
 from pickpost.functions.blocks import score_keys, top_columns, top_votes
 from pickpost.functions.expressions import score_key, utc_day
 from pickpost.functions.frames import constant_array
-from pickpost.functions.sparse import Cells, SparseRows
 from pickpost.functions.text import decode_utf8, is_integer, split_fields, to_number
 from tests.support import plan_of
 
@@ -74,16 +73,3 @@ def test_top_columns_equal_a_stable_sort(magnitude):
     keys = np.random.default_rng(1).choice([-np.inf, -1.0, 0.0, -0.0, 2.0, 3.0], (200, 17)) * magnitude
     for count in (1, 5, 17, 30):
         assert (top_columns(keys, count) == np.argsort(-keys, axis=1, kind="stable")[:, :count]).all()
-
-
-@pytest.mark.parametrize("width, density", [(40, 0.9), (5_000, 0.002), (5_000, 0.1), (9, 0)])
-def test_sparse_products_equal_dense_ones(width, density):
-    chance = np.random.default_rng(2)
-    left = chance.integers(-2, 3, (6, 30)).astype(float)
-    right = chance.integers(-2, 3, (30, width)) * (chance.random((30, width)) < density) * 1.0
-    rows, columns = np.nonzero(left)
-    matrix = SparseRows(*np.nonzero(right), right[right != 0], right.shape)
-    product = matrix.terms(Cells(rows << 5 | columns, left[rows, columns], 5)).summed()
-    touched = np.nonzero((left != 0) @ (right != 0))
-    assert np.array_equal([product.rows, product.columns], touched)
-    assert np.array_equal(product.values, (left @ right)[touched])

@@ -5,6 +5,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from pickpost import limits
 from pickpost.operators.matrix.ratings import RatingMatrix
 from pickpost.operators.recommend import lookalikes, scoring, sketches
 from pickpost.plans import models
@@ -12,7 +13,7 @@ from pickpost.queries import items, mail, mail_sql, recommendations
 from pickpost.queries.inputs import HOLDOUT_START, Inputs
 from pickpost.queries.store_sql import STORE, STORE_AND_LOG
 from pickpost.sources.catalogue import Catalogue
-from tests.support import assert_same_table, rows_of, run_sql
+from tests.support import TINY_LIMITS, assert_same_table, rows_of, run_sql
 from tests.tables import odd_rows, write_tables
 
 
@@ -45,11 +46,11 @@ def percentile(values: np.ndarray, percent: int) -> float:
     return np.sort(values)[-(-percent * len(values) // 100) - 1]
 
 
-@pytest.fixture(params=["sample", "odd with tiny limits"])
+@pytest.fixture(params=["sample", "odd with tiny limits and a large catalogue"])
 def tables(request, larger_tables, odd_tables):
     if request.param == "sample":
         return larger_tables
-    request.getfixturevalue("tiny_limits")
+    request.getfixturevalue("configure")(TINY_LIMITS | {limits.CATALOGUE_ITEMS: 5})
     return odd_tables
 
 
@@ -172,6 +173,12 @@ def test_similar_users_come_close_to_the_exact_neighbours(spark, tables):
         assert (rank == before[1] + 1 <= 10 and cosine <= before[3]) if before[0] == user else rank == 1
 
 
+def test_similar_users_do_not_depend_on_the_partitioning(spark, larger_tables, configure):
+    expected = rows_of(recommendations.approx_similar_users(spark, larger_tables))
+    configure({"spark.sql.shuffle.partitions": 200, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert rows_of(recommendations.approx_similar_users(spark, larger_tables)) == expected
+
+
 def test_small_windows_still_find_good_neighbours(spark, larger_tables):
     found = lookalikes.similar_users(Inputs(spark, larger_tables).positive_matrix(), window=32)
     exact = np.sort(user_cosines(Dense(larger_tables)))[:, -10:].sum()

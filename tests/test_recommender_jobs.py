@@ -12,11 +12,20 @@ from pickpost.operators.matrix import panels
 from pickpost.operators.matrix.ratings import RatingMatrix
 from pickpost.operators.recommend import lookalikes, scoring
 from pickpost.operators.recommend.lists import recommend
-from pickpost.operators.recommend.similarity import correlation
+from pickpost.operators.recommend.similarity import corater_correlation, correlation
 from pickpost.operators.recommend.vectors import ml_vectors
 from pickpost.operators.store.scores import parse_score_cells
 from pickpost.plans import loading, recommender, refresh
-from pickpost.queries import items, items_sql, recommendations, recommendations_sql, store, store_sql
+from pickpost.queries import (
+    items,
+    items_sql,
+    recommendations,
+    recommendations_sql,
+    store,
+    store_sql,
+    streams,
+    streams_sql,
+)
 from pickpost.queries.inputs import Inputs
 from pickpost.sources.catalogue import Catalogue
 from pickpost.sources.tables import CELLS
@@ -66,7 +75,7 @@ def as_matrix(pairs) -> np.ndarray:
 
 def test_the_job_fills_scores_and_keeps_other_cells_across_a_stop(spark, tmp_path, stop_before):
     path, master = make_store(spark, tmp_path, RATINGS)
-    stop_before("cells/", "upsert")
+    stop_before("cells/", "swap")
     with pytest.raises(Stopped):
         recommender.run_recommender(spark, path, master, partitions=3)
     assert stored_lists(spark, path) == []
@@ -88,20 +97,69 @@ def test_a_catalogue_beyond_the_limit_gives_the_same_store(spark, tmp_path, conf
     assert cell_store(spark, path).read().where("family = 'evaluation'").distinct().count() == 26
 
 
-@pytest.mark.parametrize(
-    "query, sql",
-    [
-        (store.load_ratings, store_sql.CHECKED_RATINGS),
-        (store.apply_rating_puts, store_sql.MERGED_RATINGS),
-        (store.user_rating_profiles, store_sql.USER_PROFILES),
-        (store.zero_fill, store_sql.ZERO_FILLED_RATINGS),
-        (items.item_rating_moments, items_sql.ITEM_MOMENTS),
-    ],
-    ids=lambda value: getattr(value, "__name__", "sql"),
-)
-def test_loads_audits_and_the_fill_take_any_catalogue(spark, odd_tables, configure, query, sql):
-    configure({limits.CATALOGUE_ITEMS: 5})
-    assert_matches_sql(query(spark, odd_tables), sql, odd_tables)
+def test_only_models_with_a_vector_over_all_items_refuse_a_huge_catalogue(spark, odd_tables, configure):
+    configure({limits.CATALOGUE_ITEMS: 5, limits.VECTOR_ITEMS: 5})
+    assert_matches_sql(items.similar_items(spark, odd_tables), items_sql.SIMILAR_ITEMS, odd_tables)
+    assert_matches_sql(store.rating_vectors(spark, odd_tables), store_sql.RATING_VECTORS, odd_tables)
+    with pytest.raises(ValueError, match="vectorItems"):
+        items.item_principal_components(spark, odd_tables)
+
+
+def test_a_rerun_with_a_smaller_master_leaves_no_stale_score_cell(spark, tmp_path):
+    path, master = make_store(spark, tmp_path, RATINGS)
+    recommender.run_recommender(spark, path, master)
+    Path(master).write_text("i1\ni2")
+    recommender.run_recommender(spark, path, master)
+    found = stored_lists(spark, path)
+    assert [row[:2] for row in found] == [(user, f"score{place}") for user in RATINGS for place in (0, 1)]
+    assert {row[2] for row in found} == {"i1", "i2"}
+
+
+@pytest.mark.parametrize("settings", [{}, {limits.PANEL_CELLS: 10}, {limits.CATALOGUE_ITEMS: 2}])
+def test_the_job_scores_in_the_given_partitions_and_scans_the_store_twice(
+    spark, tmp_path, configure, written_plans, settings
+):
+    configure(settings)
+    path, master = make_store(spark, tmp_path, RATINGS)
+    recommender.run_recommender(spark, path, master, partitions=13)
+    assert any(", 13), REPARTITION_BY_NUM" in plan and "InArrow" in plan for plan in written_plans)
+    assert sum(plan.count("EqualTo(family,evaluation)") for plan in written_plans) == 2
+
+
+def test_one_stored_user_is_enough_to_score_with_a_model(spark, tmp_path):
+    puts = [(1, "u9", "i1", "3", JULY, JULY)]
+    given = cells({"u1": RATINGS["u1"]})
+    tables = write_tables(tmp_path, item_master=lines(*MASTER), rating_cells=given, rating_puts=puts)
+    found = recommendations.score_with_saved_model(spark, tables)
+    assert_matches_sql(found, recommendations_sql.LISTS_FROM_EARLIER_MODEL, tables)
+    assert_matches_sql(streams.stream_rescore_users(spark, tables), streams_sql.RESCORED_LISTS, tables)
+
+
+def matrix_of(spark, columns: dict[str, list[float]]) -> RatingMatrix:
+    rows = [(user, item, float(value)) for item in columns for user, value in enumerate(columns[item])]
+    ratings = spark.createDataFrame(rows, "user_id int, item_id string, rating double")
+    return RatingMatrix.of(ratings, Catalogue.of(ratings)).stored()
+
+
+def test_huge_and_tiny_ratings_correlate_like_any_others(spark):
+    plain = np.array([[1, 2, 5, 0], [0, 0, 9, 1], [3, 1, 0, -2.0]])
+    model = correlation(matrix_of(spark, dict(zip("abc", plain * [[1], [1e160], [1e-170]]))))
+    np.testing.assert_allclose(as_matrix(model.cells), np.corrcoef(plain), atol=1e-12)
+
+
+def test_corater_correlation_keeps_its_digits_far_from_the_other_ratings(spark):
+    columns = {
+        "a": [1, 2, 5],
+        "b": [5.0001, 5.0002, 5.0004, 1],
+        "c": [100000.1, 100000.2, 100000.4, 1],
+        "d": [1e8 + 1, 1e8 + 2, 1e8 + 4, 1],
+        "e": [1e160, 2e160, 4e160, 1],
+        "f": [1e-170, 2e-170, 4e-170, 1],
+        "g": [0.1, 0.1, 0.1, 1],
+        "h": [3, 3, 3, 1],
+    }
+    found = corater_correlation(matrix_of(spark, columns)).where("item_i = 'a'")
+    assert [row[-1] for row in rows_of(found)] == [0.995870595] * 5 + [None] * 2
 
 
 @pytest.mark.parametrize(
