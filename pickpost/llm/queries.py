@@ -7,7 +7,6 @@ come from the folder that the environment variable ``TOKENIZER_DIR`` names, unle
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pickpost.llm.corpus import read_corpus_table
 from pickpost.llm.credentials import find_secrets

@@ -12,11 +12,8 @@ from tests.llm.support import ODD_TEXTS, assert_keeps, documents, in_order
 # Every credential in this file is made up for the test.
 ACCESS, HEX, RANDOM = "AKIA" + "MADEUP00" * 2, "0123456789abcdef" * 2, "MadeUp0/" * 5
 
-STRONG = [
-    ("assign", r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
-    ("access", "(AKIA[A-Z0-9]+)", 20),
-    ("hex", "([0-9a-f]+)", 24),
-]
+ASSIGN = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+STRONG = [("assign", ASSIGN, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
 
 
 def strong_spans(text: str | None) -> list[tuple]:
@@ -42,8 +39,8 @@ def test_the_query_equals_a_plain_scan(spark, larger_tables):
 
 def test_strong_spans_and_masks_equal_a_plain_scan_of_odd_rows(spark):
     draw = random.Random(0)
-    bits = ["token", "ToKen", "toKen", "api_key", "ſecret", "=", " = ", ":", '"', "'", "abc", "😀", "é", "\n\n"]
-    bits += [" ", "AKIA", ACCESS, ACCESS[:-1], HEX, HEX[:23], "password=", "user=", RANDOM]
+    bits = ["token", "ToKen", "to\u212aen", "api_key", "ſecret", "=", " = ", ":", '"', "'", "abc"]
+    bits += ["😀", "é", "\n\n", " ", "AKIA", ACCESS, ACCESS[:-1], HEX, HEX[:23], "password=", "user=", RANDOM]
     texts = [*ODD_TEXTS, *("".join(draw.choices(bits, k=25)) for _ in range(400))]
     rows = [*enumerate(texts), (None, HEX), (9, HEX), (9, HEX), (900, f"é token={HEX} user=a " * 8000)]
     found = find_secrets(documents(spark, rows)).collect()

@@ -80,7 +80,8 @@ def test_a_leak_in_most_documents_goes_and_odd_clean_rows_stay(spark):
     leaked = [(at, " ".join(prose(at, 9) + ITEM)) for at in range(100, 400)]
     clean = [*enumerate(ODD_TEXTS), (None, "yes or no"), (100, "same id"), (100, "same id")]
     items = benchmark(spark, [(1, " ".join(ITEM)), (2, None), (3, ""), (4, "yes or no")])
-    assert_keeps(drop_leaks(documents(spark, [*leaked, *leaked[:3], (None, leaked[0][1]), *clean]), items), clean)
+    docs = documents(spark, [*leaked, *leaked[:3], (None, leaked[0][1]), *clean])
+    assert_keeps(drop_leaks(docs, items), clean)
 
 
 @pytest.mark.parametrize("rows, items", [([], [(1, " ".join(ITEM))]), ([(1, " ".join(ITEM))], [])])

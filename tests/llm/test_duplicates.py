@@ -53,8 +53,8 @@ def test_the_query_equals_brute_force(spark, larger_tables):
 
 def test_odd_rows_equal_brute_force(spark):
     base, long = prose(1, 24), prose(2, 150_000)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "A b\tC", "a B  c", "a b c d", "É b", "é b", "a b\u00a0c", "w " * 900, "w " * 5]
-    texts += [" ".join(base[:count]) for count in (24, 21, 17)]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "A b\tC", "a B  c", "a b c d", "É b", "é b", "a b\u00a0c"]
+    texts += ["w " * 900, "w " * 5, *(" ".join(base[:count]) for count in (24, 21, 17))]
     texts += [" ".join(long), " ".join(long[9000:]), " ".join(long[:70_000] + prose(3, 80_000))]
     rows = [*enumerate(texts), (None, "a b c"), (None, "alone"), (3, "x"), (3, "other"), (-(2**63), "É b")]
     found = near_duplicate_groups(documents(spark, rows), Similarity(percent=85))

@@ -30,7 +30,8 @@ def verdicts(spark, model, rows):
 
 def test_held_out_texts_are_identified_without_other_evidence(spark, larger_tables):
     docs = spark.read.parquet(f"{larger_tables}/documents.parquet")
-    held_out = docs.where("doc_id % 5 = 0").selectExpr("doc_id AS page_id", "'' AS url", "text AS html", "lang")
+    bare = docs.selectExpr("doc_id AS page_id", "'' AS url", "text AS html", "lang")
+    held_out = bare.where("page_id % 5 = 0")
     found = identify_languages(held_out, TextModel.fit(docs.where("doc_id % 5 != 0")))
     assert np.mean([row.language == row.lang for row in found.join(held_out, "page_id").collect()]) > 0.97
 
@@ -60,7 +61,8 @@ def test_each_kind_of_evidence_decides_where_the_text_is_silent(spark, model):
 
 
 def test_the_host_prior_is_smoothed_through_its_domain(spark, model):
-    rows = [(1, "//a.site.1", ""), *[(2, "//a.site.1", GERMAN * 9)] * 3, *[(3, "//b.site.1", ENGLISH * 9)] * 2]
+    rows = [(1, "//a.site.1", ""), *[(2, "//a.site.1", GERMAN * 9)] * 3]
+    rows += [(3, "//b.site.1", ENGLISH * 9)] * 2
     corpus = (3 + 1) / (5 + 2)
     domain = (3 + PRIOR_PAGES * corpus) / (5 + PRIOR_PAGES)
     host = (3 + PRIOR_PAGES * domain) / (3 + PRIOR_PAGES)

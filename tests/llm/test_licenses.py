@@ -20,8 +20,8 @@ def bigrams(text: str) -> set:
 
 
 def test_the_query_names_the_notices_in_the_sample(spark, larger_tables):
-    cues = {"GNU General": "GPL-3.0", "CC BY-NC": "CC-BY-NC-4.0", "MIT License": "MIT", "Apache": "Apache-2.0"}
-    cues["rights reserved"] = "LicenseRef-All-Rights-Reserved"
+    cues = {"GNU General": "GPL-3.0", "CC BY-NC": "CC-BY-NC-4.0", "MIT License": "MIT"}
+    cues |= {"Apache": "Apache-2.0", "rights reserved": "LicenseRef-All-Rights-Reserved"}
     docs = pq.read_table(f"{larger_tables}/documents.parquet").to_pylist()
     expected = [(doc["doc_id"], sorted(cues[cue] for cue in cues if cue in doc["text"])) for doc in docs]
     found = queries.document_licenses(spark, larger_tables).select("doc_id", "licenses")

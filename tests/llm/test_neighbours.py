@@ -45,9 +45,9 @@ def test_the_query_recalls_the_true_neighbours(spark, larger_tables):
 def test_a_larger_factor_compares_less_and_keeps_its_bound():
     vectors = np.random.default_rng(0).normal(size=(20_000, 6))
     order, radii = build_tree(Points.of(np.arange(len(vectors)), vectors).units)
-    searches = {}
+    rows, asked, searches = Points.of(order, vectors[order]), Points.of(np.arange(200), vectors[:200]), {}
     for factor in (1, 2, 8):
-        searches[factor] = TreeSearch(Points.of(order, vectors[order]), radii, Points.of(np.arange(200), vectors[:200]), 5)
+        searches[factor] = TreeSearch(rows, radii, asked, 5)
         searches[factor].run(factor)
         assert (1 - searches[factor].scores <= factor**2 * (1 - searches[1].scores)).all()
     assert searches[8].compared < searches[2].compared < searches[1].compared < 0.2 * 200 * len(vectors)

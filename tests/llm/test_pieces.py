@@ -29,7 +29,8 @@ def all_segmentations(library: SentencePieceProcessor, text: str) -> list[list[i
 
 @pytest.mark.parametrize("count", [1, 2, 4, 30])
 def test_the_best_segmentations_equal_an_enumeration_of_all(spark, model, library, count):
-    texts = ["the cat sat on", "an an an an an", "unbelievable", "a", "aaaaaaaaaa", "é𐍈 über\n12", "a    b", "7"]
+    texts = ["the cat sat on", "an an an an an", "unbelievable", "a", "aaaaaaaaaa"]
+    texts += ["é𐍈 über\n12", "a    b", "7"]
     found = segmentations(model.encode(documents(spark, enumerate(texts)), count)).collect()
     for at, text in enumerate(texts):
         paths = all_segmentations(library, library.normalize(text))
@@ -41,7 +42,8 @@ def test_the_best_segmentations_equal_an_enumeration_of_all(spark, model, librar
 
 
 def test_every_segmentation_of_odd_texts_decodes_to_the_text(spark, model, library):
-    texts = [*ODD_TEXTS, " lead", "▁ own▁marks", "<s> <0x41> <unk>", "a" * 20_000, " ".join(prose(1, 150_000))]
+    texts = [*ODD_TEXTS, " lead", "▁ own▁marks", "<s> <0x41> <unk>"]
+    texts += ["a" * 20_000, " ".join(prose(1, 150_000))]
     rows = [*enumerate(texts), (None, "x"), (3, "x")]
     encoded = model.encode(documents(spark, rows))
     assert in_order(encoded.select("doc_id", "lossless")) == in_order((at, True) for at, _ in rows)

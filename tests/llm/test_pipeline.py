@@ -6,7 +6,7 @@ from pickpost.llm import queries
 from pickpost.llm.pieces import PieceModel
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose, table
 from tests.llm.test_quality import LABELS, ROWS, good
-from tests.support import Stopped, plan_of
+from tests.support import Stopped
 
 ITEM = " ".join(prose(9000, 20))
 
@@ -17,7 +17,8 @@ SECRET = "0123456789abcdef" * 2
 def write_inputs(spark, folder, docs, labels) -> str:
     docs.write.parquet(f"{folder}/documents.parquet")
     table(spark, labels, doc_id=pa.int64(), quality=pa.int32()).write.parquet(f"{folder}/labels.parquet")
-    table(spark, [(1, ITEM)], item_id=pa.int64(), text=pa.string()).write.parquet(f"{folder}/benchmark.parquet")
+    items = table(spark, [(1, ITEM)], item_id=pa.int64(), text=pa.string())
+    items.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
@@ -50,15 +51,7 @@ def test_odd_and_empty_tables_pass_through(spark, tmp_path, rows):
 
 
 @pytest.mark.parametrize("query", [queries.balanced_shards, queries.secret_spans, queries.document_licenses])
-def test_built_in_operators_run_no_python_on_executors(spark, sample_tables, monkeypatch, query):
-    frame, plans = type(spark.range(0)), []
-    writer = frame.write
-
-    def recording(rows):
-        plans.append(plan_of(rows))
-        return writer.fget(rows)
-
-    monkeypatch.setattr(frame, "write", property(recording))
+def test_built_in_operators_run_no_python_on_executors(spark, sample_tables, written_plans, query):
     query(spark, sample_tables).write.format("noop").mode("append").save()
     for node in ("Python", "Pandas", "Arrow", "ExistingRDD", "Cartesian", "NestedLoop"):
-        assert not any(node in plan for plan in plans)
+        assert not any(node in plan for plan in written_plans)
