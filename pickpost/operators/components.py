@@ -11,16 +11,18 @@ from pickpost.operators.joins import lookup
 from pickpost.storage.scratch import materialize
 
 
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame, task_links: int | None = None) -> DataFrame:
     """For each integer ``node``, the smallest node of its ``component`` and the component's ``size``.
 
     ``links`` has the columns ``a`` and ``b``. Every pass merges nodes into a pseudo-randomly
     chosen neighbour and removes a constant share of them, so even a long chain takes a
-    logarithmic number of passes. Once the links that are left fit in a task, it resolves them.
+    logarithmic number of passes. Once at most ``task_links`` are left, by default as many as a
+    task takes rows, one task resolves them.
     """
     links = _distinct_links(links)
     passes: list[DataFrame] = []
-    while links.count() > limits.ROWS_PER_TASK.of(links.sparkSession):
+    most = limits.ROWS_PER_TASK.of(links.sparkSession) if task_links is None else task_links
+    while links.count() > most:
         leaders = materialize(_choose_leaders(links, seed=len(passes)))
         passes.append(leaders)
         links = lookup(links, leaders.toDF("a", "a_leader"), ["a"])
