@@ -55,6 +55,10 @@ class Ragged:
         """The row of each value."""
         return np.repeat(np.arange(len(self)), self.lengths)
 
+    def rows(self, first: int, end: int) -> "Ragged":
+        bounds = self.bounds[first : end + 1]
+        return Ragged(self.values[bounds[0] : bounds[-1]], bounds - bounds[0])
+
     def sums(self, weights: np.ndarray, dtype: type = np.int64) -> np.ndarray:
         """Add up one weight per value, row by row."""
         totals = np.zeros(len(self), dtype)

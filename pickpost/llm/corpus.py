@@ -18,6 +18,9 @@ KEYS_PER_WORD, BITS_PER_KEY = 4, 4
 # Its words at most: 64 MiB. With more keys it lets more rows through, and still loses none.
 FILTER_WORDS = 1 << 23
 
+# Words that are packed into an array before all are put together.
+PAGE_WORDS = 1 << 12
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
@@ -55,5 +58,7 @@ def _bloom_filter(keys: DataFrame) -> Column:
     bits = F.expr(" | ".join(probes))
     blank = keys.sparkSession.range(size).selectExpr("int(id) AS place", "0L AS bits")
     words = aggregate(blank.union(keys.select(place, bits)), ["place"], "bit_or(bits) AS bits")
-    table = materialize(words.selectExpr(f"{ordered_list('bits', by='place')} AS words"))
+    paged = words.selectExpr("*", f"place DIV {PAGE_WORDS} AS page")
+    pages = aggregate(paged, ["page"], f"{ordered_list('bits', by='place')} AS words")
+    table = materialize(pages.selectExpr(f"flatten({ordered_list('words', by='page')}) AS words"))
     return F.get(table.scalar(), place).bitwiseAND(bits) == bits

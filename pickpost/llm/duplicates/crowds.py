@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pickpost.functions.frames import aggregate
 from pickpost.llm.arrays.ragged import text_slices
 from pickpost.llm.duplicates.signatures import Similarity
-from pickpost.llm.duplicates.tiles import verified_links, with_blocks
+from pickpost.llm.duplicates.tiles import trips_around_leaders, verified_links, with_blocks
 from pickpost.operators.joins import lookup
 from pickpost.storage.scratch import materialize
 
@@ -25,19 +25,23 @@ def remaining_links(
     crowded: DataFrame, components: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """Links for every similar pair that shares a crowded bucket but not yet a component."""
-    members = lookup(crowded.select("bucket", "node"), components.select("node", "component"), ["node"])
+    members = crowded.select("bucket", "node").join(components.select("node", "component"), "node")
     unsettled = aggregate(members, ["bucket"], IS_MIXED).where("mixed")
-    nodes = lookup(members, unsettled, ["bucket"]).select("node", "component").distinct()
-    shingles = materialize(_shingles(lookup(texts, nodes, ["node"]), similarity))
+    nodes = aggregate(lookup(members, unsettled, ["bucket"]), ["node"], "min(component) AS component")
+    shingles = materialize(_shingles(texts.select("node", "text").join(nodes, "node"), similarity))
     members = materialize(_rarest(shingles, similarity.percent))
 
     sizes = aggregate(members, ["bucket", "component"], "count(*) AS size", "min(node) AS first")
     largest = "max_by(component, (size, component)) AS largest"
     buckets = aggregate(sizes, ["bucket"], IS_MIXED, largest, "min(first) AS first").where("mixed")
-    members = lookup(members, buckets, ["bucket"]).selectExpr(
-        "bucket", "node", "n_shingles", "component != largest AS leads", "(NOT leads, first) AS anchor"
+    nodes = aggregate(
+        lookup(members, buckets, ["bucket"]),
+        ["node", "n_shingles"],
+        "min((component = largest, first)) AS anchor",
+        "collect_list(struct(bucket, component != largest AS leads)) AS roles",
     )
-    return verified_links(materialize(with_blocks(materialize(members))), texts, similarity)
+    members = materialize(with_blocks(nodes).selectExpr("node", "block", "inline(roles)"))
+    return verified_links(trips_around_leaders(members), texts, similarity)
 
 
 def _shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -1,13 +1,16 @@
 """Groups of near-duplicate documents, and keeping one document of each."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from pickpost.functions.frames import aggregate
+from pickpost.functions.expressions import ordered_list
+from pickpost.functions.frames import aggregate, union_all
 from pickpost.limits import Limit
 from pickpost.llm.corpus import join_verdicts, keyed_rows, keyed_texts, without_rows
 from pickpost.llm.duplicates.crowds import remaining_links
 from pickpost.llm.duplicates.signatures import Similarity, sign
-from pickpost.llm.duplicates.tiles import verified_links, with_blocks
+from pickpost.llm.duplicates.tiles import trips_around_leaders, verified_links, with_blocks
 from pickpost.operators.components import connected_components
 from pickpost.operators.joins import lookup
 from pickpost.operators.ranking import top_n
@@ -16,6 +19,9 @@ from pickpost.storage.scratch import materialize
 # Blocks up to which all members of a bucket are compared. Beyond, rare shingles say which need be.
 BUCKET_BLOCKS = Limit("spark.pickpost.bucketBlocks", 16)
 
+# Links to which the graph is contracted across the cluster before one task finishes it.
+TASK_LINKS = Limit("spark.pickpost.taskLinks", 1_000_000)
+
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
@@ -59,7 +65,7 @@ def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
         "any_value(buckets) AS buckets",
     )
     nodes = materialize(merged.selectExpr("*", "monotonically_increasing_id() AS node"))
-    labelled = lookup(nodes.drop("buckets"), _components(docs, nodes, similarity), ["node"], "left")
+    labelled = nodes.drop("buckets").join(_components(docs, nodes, similarity), "node", "left")
     grouped = materialize(
         labelled.where("copies > 1 OR size > 1").selectExpr(
             "fingerprint", "row_key", "coalesce(component, node) AS component"
@@ -77,31 +83,34 @@ def _first(row_key: str) -> str:
 
 
 def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``component`` and its ``size`` for each node that shares a bucket with another."""
-    members = _bucket_members(nodes)
-    candidates = members.select("node").distinct()
-    wanted = materialize(lookup(nodes.select("node", "row_key"), candidates, ["node"]))
-    found = join_verdicts(keyed_texts(docs), wanted)
-    texts = materialize(aggregate(found, ["node"], "any_value(text) AS text"))
-
-    links = verified_links(members, texts, similarity)
-    crowded = members.where("crowded")
-    if not crowded.isEmpty():
-        so_far = materialize(connected_components(candidates, links))
-        links = so_far.selectExpr("component AS a", "node AS b")
-        links = links.union(remaining_links(crowded, so_far, texts, similarity))
-    return connected_components(candidates, links)
-
-
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """The members of all buckets with more than one. In a ``crowded`` bucket only one block leads."""
-    filed = nodes.selectExpr("node", "n_shingles", "explode(buckets) AS bucket")
-    buckets = aggregate(filed, ["bucket"], "min(node) AS anchor", "count(*) AS size")
-    shared = materialize(lookup(filed, buckets.where("size > 1").drop("size"), ["bucket"]))
-    placed = materialize(with_blocks(shared))
-    crowded = f"count(DISTINCT block) > {BUCKET_BLOCKS.of(nodes.sparkSession)} AS crowded"
-    spread = aggregate(placed, ["bucket"], crowded, "min_by(block, node) AS first")
-    members = lookup(placed, spread, ["bucket"])
-    return materialize(
-        members.selectExpr("bucket", "node", "block", "crowded", "block = first OR NOT crowded AS leads")
-    )
+    """The ``component`` and its ``size`` for each node that shares a bucket with another.
+
+    All members of a bucket meet, unless it is crowded. Its fullest block then meets all others
+    first, which connects most of a flood of copies, and rare shingles settle the rest.
+    """
+    texts, most = _candidates(docs, nodes), BUCKET_BLOCKS.of(docs.sparkSession)
+    connect = partial(connected_components, texts.select("node"), task_links=TASK_LINKS.of(docs.sparkSession))
+    members = texts.selectExpr("node", "block", "explode(buckets) AS bucket")
+    filled = aggregate(members, ["bucket", "block"], "count(*) AS size")
+    fullest = top_n(filled, ["bucket"], ["size DESC", "block"], most + 1)
+    blocks = aggregate(fullest, ["bucket"], f"{ordered_list('block', by='rank')} AS blocks")
+    members = materialize(lookup(members, blocks, ["bucket"]))
+    crowded = members.where(f"size(blocks) > {most}").selectExpr("*", "block = blocks[0] AS leads")
+    if crowded.isEmpty():
+        return connect(verified_links(members, texts, similarity))
+    trips = union_all(members.where(f"size(blocks) <= {most}"), trips_around_leaders(crowded))
+    so_far = materialize(connect(verified_links(trips, texts, similarity)))
+    remaining = remaining_links(crowded, so_far, texts, similarity)
+    return connect(so_far.selectExpr("component AS a", "node AS b").union(remaining))
+
+
+def _candidates(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each node that shares a bucket, with those ``buckets``, its ``block`` and its ``text``."""
+    filed = nodes.selectExpr("node", "explode(buckets) AS bucket")
+    buckets = aggregate(filed, ["bucket"], "min(node) AS anchor", "count(*) AS size").where("size > 1")
+    shared = lookup(filed, buckets, ["bucket"])
+    anchored = aggregate(shared, ["node"], "min(anchor) AS anchor", "collect_list(bucket) AS buckets")
+    wanted = materialize(anchored.join(nodes.select("node", "row_key", "n_shingles"), "node"))
+    found = join_verdicts(keyed_texts(docs), wanted.select("row_key", "node"))
+    texts = aggregate(found, ["node"], "any_value(text) AS text")
+    return materialize(texts.join(with_blocks(wanted.drop("row_key")), "node"))

@@ -5,13 +5,16 @@ tile, to which each sends only the texts that have a reason to go. A task compar
 shingle sets, and returns just enough links to join what it found to be connected.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pickpost.functions.frames import aggregate
 from pickpost.limits import Limit
-from pickpost.llm.arrays.ragged import Ragged
+from pickpost.llm.arrays.ragged import SLICE_BYTES, Ragged, runs_within
 from pickpost.llm.duplicates.signatures import Similarity
 from pickpost.operators.components import label_graph
 from pickpost.operators.joins import balanced_join, lookup
@@ -24,42 +27,60 @@ SHINGLES_PER_TEXT = 1024
 PRODUCT_COLUMNS = 2048
 
 
-def with_blocks(members: DataFrame) -> DataFrame:
-    """Add the ``block`` of each ``node``. Nodes with the same least ``anchor`` share blocks."""
-    weight = f"greatest(1, max(n_shingles) / {SHINGLES_PER_TEXT}) AS weight"
-    nodes = aggregate(members, ["node"], "min(anchor) AS anchor", weight)
-    parts = f"ceil(sum(weight) / {BLOCK_TEXTS.of(members.sparkSession)}) AS parts"
-    sizes = aggregate(nodes, ["anchor"], parts)
+def with_blocks(nodes: DataFrame) -> DataFrame:
+    """Add the ``block`` of each ``node``. Nodes with the same ``anchor`` share blocks."""
+    weight = f"sum(greatest(1, n_shingles / {SHINGLES_PER_TEXT}))"
+    sizes = aggregate(nodes, ["anchor"], f"ceil({weight} / {BLOCK_TEXTS.of(nodes.sparkSession)}) AS parts")
     block = "xxhash64(anchor, pmod(xxhash64(node), parts)) AS block"
-    return lookup(members, lookup(nodes, sizes, ["anchor"]).selectExpr("node", block), ["node"])
-
+    return lookup(nodes, sizes, ["anchor"]).selectExpr("* EXCEPT (anchor, parts)", block)
 
-def verified_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links ``a, b`` that connect the same nodes as all similar pairs among those compared.
 
-    ``members`` lists each ``bucket`` and ``node`` with its ``block``. A node is compared with its
-    own block, and a member that ``leads`` also with everything else in that bucket.
-    """
+def trips_around_leaders(members: DataFrame) -> DataFrame:
+    """Trips by which each member of a ``bucket`` meets its own block and every member that ``leads``."""
 
     def visits(guests: DataFrame, hosts: DataFrame) -> DataFrame:
         blocks = hosts.selectExpr("bucket", "block AS other").distinct()
-        return balanced_join(guests.select("bucket", "node", "block"), blocks, ["bucket"]).drop("bucket")
+        pairs = balanced_join(guests.select("bucket", "node", "block"), blocks, ["bucket"])
+        return pairs.selectExpr("node", "block", "array(block, other) AS blocks")
+
+    leaders = members.where("leads")
+    return visits(members, leaders).union(visits(leaders, members))
+
 
-    leaders, at_home = members.where("leads"), members.selectExpr("node", "block", "block AS other")
-    trips = at_home.union(visits(members, leaders)).union(visits(leaders, members)).distinct()
-    tiles = lookup(trips, texts, ["node"]).selectExpr(
-        "least(block, other) AS low", "greatest(block, other) AS high", "node", "text"
+def verified_links(trips: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links ``a, b`` that connect the same nodes as all similar pairs among those that meet.
+
+    A trip sends a ``node`` to the tiles of its own ``block`` with each of some ``blocks``.
+    """
+    routes = aggregate(trips, ["node"], "min(block) AS block", "flatten(collect_set(blocks)) AS blocks")
+    sent = texts.select("node", "text").join(routes, "node").selectExpr(
+        "node", "text", "block", "explode(array_distinct(blocks)) AS other"
+    )
+    tiles = aggregate(
+        sent.selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high"),
+        ["low", "high"],
+        "collect_list(struct(node, text)) AS members",
+        "sum(octet_length(text)) AS bytes",
     )
 
-    def verify(tile: pa.Table) -> pa.Table:
-        nodes, sets = tile["node"].to_numpy(), similarity.shingle_sets(tile["text"].combine_chunks())
-        common = _intersections(sets)
-        union = sets.lengths[:, None] + sets.lengths - common
-        a, b = np.nonzero(np.triu(100 * common >= similarity.percent * union, 1))
-        labels = label_graph(pa.table({"a": nodes[a], "b": nodes[b]}))
-        return pa.table({"a": labels["component"], "b": labels["node"]})
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run in runs_within(batch["bytes"].to_numpy(), SLICE_BYTES):
+                yield from _spanning_links(batch["members"][run], similarity).to_batches()
+
+    return tiles.mapInArrow(verify, "a bigint, b bigint").where("a != b")
+
 
-    return tiles.groupBy("low", "high").applyInArrow(verify, "a bigint, b bigint").where("a != b")
+def _spanning_links(tiles: pa.ListArray, similarity: Similarity) -> pa.Table:
+    members, pairs = tiles.flatten(), []
+    nodes, sets = members.field("node").to_numpy(), similarity.shingle_sets(members.field("text"))
+    for first, last in pairwise(np.cumulative_sum(tiles.value_lengths().to_numpy(), include_initial=True)):
+        tile = sets.rows(first, last)
+        common = _intersections(tile)
+        union = tile.lengths[:, None] + tile.lengths - common
+        pairs.append(first + np.argwhere(np.triu(100 * common >= similarity.percent * union, 1)))
+    labels = label_graph(pa.table(list(nodes[np.concatenate(pairs).T]), ["a", "b"]))
+    return pa.table({"a": labels["component"], "b": labels["node"]})
 
 
 def _intersections(sets: Ragged) -> np.ndarray:

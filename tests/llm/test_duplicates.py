@@ -10,7 +10,7 @@ import pytest
 from pickpost import limits
 from pickpost.llm import queries
 from pickpost.llm.duplicates import Similarity, crowds, drop_near_duplicates, near_duplicate_groups
-from pickpost.llm.duplicates.groups import BUCKET_BLOCKS
+from pickpost.llm.duplicates.groups import BUCKET_BLOCKS, TASK_LINKS
 from pickpost.llm.duplicates.signatures import PLACES, CirculantHasher
 from pickpost.llm.duplicates.tiles import BLOCK_TEXTS
 from tests.llm.support import ODD_TEXTS, assert_keeps, documents, in_order, prose
@@ -63,7 +63,7 @@ def test_odd_rows_equal_brute_force(spark):
 
 @pytest.mark.parametrize("bucket_blocks", [1, 100])
 def test_no_link_is_lost_in_a_group_that_fills_many_blocks(spark, configure, bucket_blocks):
-    configure({BLOCK_TEXTS: 6, BUCKET_BLOCKS: bucket_blocks, limits.ROWS_PER_TASK: 150})
+    configure({BLOCK_TEXTS: 6, BUCKET_BLOCKS: bucket_blocks, TASK_LINKS: 50, limits.ROWS_PER_TASK: 150})
     rows = list(enumerate(edited_copies(220, words=90, most_edits=3)))
     expected = brute_force(rows, 85)
     assert 20 < len({row[2] for row in expected}) < 200
