@@ -4,14 +4,11 @@ from pyspark.sql import DataFrame
 
 from pickpost.concurrency import alongside
 from pickpost.functions.expressions import double, score_key
-from pickpost.functions.frames import aggregate
 from pickpost.operators.components import connected_components
 from pickpost.operators.matrix.items import ItemMatrix
 from pickpost.operators.matrix.ratings import RatingMatrix
-from pickpost.operators.ranking import top_n
-from pickpost.operators.recommend.lists import list_places, top_lists
+from pickpost.operators.recommend.lists import top_lists
 from pickpost.sources.catalogue import Catalogue
-from pickpost.storage.scratch import materialize
 
 # The correlation from which two items belong to one family.
 FAMILY_LINK = 0.3
@@ -30,16 +27,20 @@ def varied_picks(
     ``list_rank`` is where an item stood before the rest of the better families was taken out.
     """
     with alongside(matrix.spark, model.prepare):
-        families = materialize(_families(model, matrix.catalogue, threshold).drop("cluster_size"))
-    places = list_places(top_lists(model, matrix.vectors))
-    listed = places.selectExpr("user_id", "item", "place + 1L AS list_rank", "scores[place] AS score")
-    firsts = aggregate(
-        matrix.catalogue.join_by_item(listed, families),
-        ["user_id", "family"],
-        *(f"min_by({name}, list_rank) AS {name}" for name in ("item", "list_rank", "score")),
+        families = _families(model, matrix.catalogue, threshold).select("item", "family")
+    lists = top_lists(model, matrix.vectors).selectExpr("*", "items AS families")
+    lists = matrix.catalogue.map_lists(lists, "families", ["user_id"], families)
+    leading = f"slice(array_distinct(families), 1, {count})"
+    firsts = lists.selectExpr("*", f"posexplode({leading}) AS (place, family)")
+    position = "int(array_position(families, family))"
+    picks = firsts.selectExpr(
+        "user_id",
+        "place + 1L AS rank",
+        f"element_at(items, {position}) AS item",
+        "family",
+        f"bigint({position}) AS list_rank",
+        f"element_at(scores, {position}) AS score",
     )
-    picks = top_n(firsts, ["user_id"], ["list_rank"], count)
-    picks = picks.select("user_id", "rank", "item", "family", "list_rank", "score")
     return matrix.catalogue.label(picks, item="item_id", family="cluster_id")
 
 

@@ -82,14 +82,24 @@ class Catalogue:
         return self.label(pairs, i="item_i", j="item_j")
 
     def label_lists(self, rows: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
-        """Replace the item numbers in a column of arrays with ids. The ``keys`` tell the rows apart."""
+        """:meth:`map_lists` to the items' ids."""
+        return self.map_lists(rows, column, keys, self.items.select("item", "item_id"))
+
+    def map_lists(self, rows: DataFrame, column: str, keys: Sequence[str], values: DataFrame) -> DataFrame:
+        """Replace the item numbers in a column of arrays, given rows of every number and a short value.
+
+        The ``keys`` tell the rows apart.
+        """
+        values = values.toDF("_item", "_value")
         if self.bounded:
-            return rows.withColumn(column, F.transform(column, lambda item: F.get(self._id_array, item)))
+            in_order = values.toArrow().sort_by("_item")["_value"].to_pylist()
+            table = constant_array(in_order, dict(values.dtypes)["_value"])
+            return rows.withColumn(column, F.transform(column, lambda item: F.get(table, item)))
         rows = materialize(rows)
-        places = self.label(rows.selectExpr(*keys, f"posexplode({column}) AS (_place, _item)"), _item="_id")
-        ids = aggregate(places, keys, f"{ordered_list('_id', by='_place')} AS _ids")
-        named = rows.join(ids, list(keys), "left").withColumn(column, F.expr("coalesce(_ids, array())"))
-        return named.select(*rows.columns)
+        places = lookup(rows.selectExpr(*keys, f"posexplode({column}) AS (_place, _item)"), values, ["_item"])
+        lists = aggregate(places, keys, f"{ordered_list('_value', by='_place')} AS _values")
+        mapped = rows.join(lists, list(keys), "left").withColumn(column, F.expr("coalesce(_values, array())"))
+        return mapped.select(*rows.columns)
 
     def table_of(self, **columns: np.ndarray | pa.Array) -> DataFrame:
         """Arrays indexed by item number as a table with item ids."""
