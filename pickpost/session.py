@@ -11,6 +11,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark describes the whole plan anew after every adaptive step, which adds up over many joins.
+    "spark.sql.ui.explainMode": "simple",
     # A stream's batches repeat the same stages, whose generated code outgrows the default of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
