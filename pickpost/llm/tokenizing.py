@@ -15,7 +15,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from pickpost.llm.arrays.ragged import Ragged, distinct_chunks, runs_within, spell_out, text_slices
 from pickpost.llm.arrays.words import between
 
-# Words whose ids a task remembers, at some 150 bytes each.
+# Words whose ids a worker remembers, at some 150 bytes each.
 REMEMBERED_WORDS = 500_000
 
 # Text that a task cuts into words at once, and that one call of the library gets.
@@ -42,14 +42,21 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> Tokens:
     empty text has only the end id.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    kind = _WordEncoder if _works_by_word(json.loads(definition)) else _TextEncoder
+    by_word = _works_by_word(json.loads(definition))
     largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     id_type = np.dtype("<u2" if largest < 1 << 16 else "<u4")
+    # A Python worker keeps its copy of a broadcast from task to task, and with it the words it has met.
+    known = docs.sparkSession.sparkContext.broadcast({})
+
+    def start() -> _TextEncoder | _WordEncoder:
+        if by_word:
+            return _WordEncoder(definition, id_type, known.value)
+        return _TextEncoder(definition, id_type)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in text_slices(batches, SLICE_BYTES):
-            encoder = encoder or kind(definition, id_type)
+            encoder = encoder or start()
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder.encode(batch["text"])})
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
@@ -92,11 +99,11 @@ class _WordEncoder:
     Words of letters alone need no further splitting, so many are handed over as one text.
     """
 
-    def __init__(self, definition: str, id_type: np.dtype):
+    def __init__(self, definition: str, id_type: np.dtype, known: dict[bytes, bytes]):
         self._splitting, self._whole = (_TextEncoder(definition, id_type) for _ in range(2))
         unsplit = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._whole.tokenizer.pre_tokenizer = unsplit
-        self._id_type, self._known = id_type, {}
+        self._id_type, self._known = id_type, known
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         content = Ragged.of_texts(texts)
