@@ -40,23 +40,19 @@ class Rule:
         assignment = rf"""(?i:{self.names})["']?\x20*[:=]\x20*["']?""" if self.names else ""
         return f"{assignment}({self.value})"
 
-    def occurs(self) -> Column:
-        text = F.col("text")
-        matches = text.rlike(self.pattern)
-        return (text.contains("=") | text.contains(":")) & matches if self.names else matches
-
 
 VALUE = "[A-Za-z0-9+/_.=-]"
 BASE64 = "[A-Za-z0-9+/_-]"
 MIXED = "".join(f"(?={BASE64}*[{needed}])" for needed in ("A-Z", "a-z", "0-9"))
+RANDOM = f"(?<!{BASE64})(?={BASE64}{{32}}){MIXED}{BASE64}++={{0,2}}"
 SERVICES = r"amqps?|ftps?|jdbc:\w+|ldaps?|mongodb(?:\+srv)?|mysql|postgres(?:ql)?|rediss?|s3|sftp|smtps?|ssh"
 PHRASE_NAMES = "(?<![a-z])(?:pass(?:code|phrase|wd|word)?|pin|pwd)"
 
 RULES = (
     Rule("assign", "secret", f"{VALUE}+", "password|passwd|secret|token|api_?key", shortest=6),
-    Rule("access", "identifier", "AKIA[A-Z0-9]{16,}"),
-    Rule("hex", "secret", "[0-9a-f]{24,}"),
-    Rule("random", "secret", f"(?<!{BASE64})(?={BASE64}{{32}}){MIXED}{BASE64}++={{0,2}}", weak=True),
+    Rule("access", "identifier", "AKIA[A-Z0-9]+", shortest=20),
+    Rule("hex", "secret", "[0-9a-f]{24,}", shortest=24),
+    Rule("random", "secret", RANDOM, shortest=32, weak=True),
     Rule("phrase", "secret", r"""[^\s"',;\[]+""", PHRASE_NAMES, shortest=4, weak=True),
     Rule("account", "identifier", r"[\w.@-]+", "user(?:_?name)?|login|account|(?:client|key)_?id", weak=True),
     Rule("url", "endpoint", rf"""\b(?:(?:{SERVICES})://|https?://api\.)[^\s"'<>]+""", weak=True),
@@ -128,8 +124,7 @@ def _parts(docs: DataFrame) -> DataFrame:
     A weak part with the very span of a strong one says nothing new, and is left out.
     """
     rules = (*RULES, SCOPE_BREAK)
-    telling = [rule.occurs() for rule in RULES if rule.role == "secret" or not rule.weak]
-    suspects = keyed_texts(docs).where(reduce(operator.or_, telling))
+    suspects = keyed_texts(docs).where(_may_hold_secret(F.col("text")))
     found = F.concat(*(_matches(rule, number) for number, rule in enumerate(rules)))
     matches = suspects.select("row_key", F.inline(found)).distinct().repartition("row_key")
     so_far = "OVER (PARTITION BY row_key, rule ORDER BY place)"
@@ -148,6 +143,22 @@ def _parts(docs: DataFrame) -> DataFrame:
     return scoped.where("role != 'break' AND weak = only_weak").drop("long_enough", "only_weak")
 
 
+def _may_hold_secret(text: Column) -> Column:
+    """Whether a text has a strong part or a weak secret, without which nothing is reported.
+
+    Such a part needs an assignment sign or a long word, which most prose is quickly seen to lack.
+    """
+    telling = [rule for rule in RULES if rule.role == "secret" or not rule.weak]
+    assigned, bare = ([rule for rule in telling if bool(rule.names) == named] for named in (True, False))
+    has_sign = text.contains("=") | text.contains(":")
+    has_long_word = F.concat(F.lit(" "), text).rlike(f" [^ ]{{{min(rule.shortest for rule in bare)}}}")
+
+    def matches_any(rules: list[Rule]) -> Column:
+        return reduce(operator.or_, (text.rlike(rule.pattern) for rule in rules))
+
+    return has_sign & matches_any(assigned) | has_long_word & matches_any(bare)
+
+
 def _matches(rule: Rule, number: int) -> Column:
     """A rule's matches in order, each with the ``step`` from the end of the one before to its own."""
     pattern = F.lit(rule.pattern)
@@ -170,4 +181,4 @@ def _matches(rule: Rule, number: int) -> Column:
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     described = F.transform(F.filter(found, lambda match: match.whole.isNotNull()), describe)
-    return F.when(rule.occurs(), described).otherwise(F.array())
+    return F.when(F.col("text").rlike(rule.pattern), described).otherwise(F.array())
