@@ -79,13 +79,13 @@ def _dealt(vectors: DataFrame, part: str) -> DataFrame:
     single = aggregate(usable, ["vec_id"], "min(embedding) AS embedding")
     single = materialize(single.selectExpr("*", "size(embedding) AS width"))
     parts = f"int(ceil(count(*) * width / {SHARD_CELLS.of(vectors.sparkSession)})) AS {part}s"
-    counted = lookup(single, aggregate(single, ["width"], parts), ["width"])
+    counted = lookup(single, materialize(aggregate(single, ["width"], parts)), ["width"])
     return counted.selectExpr("*", f"{bucket(f'{part}s', 'vec_id')} AS {part}")
 
 
 def _for_each(rows: DataFrame, other: DataFrame, part: str) -> GroupedData:
     """The rows once for each part of the other side, grouped into the tiles where the two meet."""
-    counts = other.select("width", f"{part}s").distinct()
+    counts = materialize(other.select("width", f"{part}s").distinct())
     copies = lookup(rows, counts, ["width"]).selectExpr("*", f"{every_bucket(f'{part}s')} AS {part}")
     tile = ["width", "shard", "block"]
     spread = copies.drop("shards", "blocks").repartition(shuffle_partitions(rows.sparkSession), *tile)
