@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pickpost.functions.frames import aggregate, constant_array
-from pickpost.llm.arrays.ragged import Ragged, text_slices
+from pickpost.llm.arrays.ragged import Ragged, ranges, text_slices
 from pickpost.llm.arrays.words import between
 from pickpost.operators.joins import lookup
 from pickpost.storage.scratch import materialize
@@ -27,6 +27,9 @@ TRIGRAM_BITS, MAX_LANGUAGES = 16, 256
 # The share of each language's probability that is spread evenly over all trigrams.
 UNSEEN_SHARE = 0.01
 
+# Letters that are judged together, and the chance that they are in any language, as adverts and quotes are.
+STRETCH_LETTERS, STRAY_SHARE = 16, 0.3
+
 # A group's own votes outweigh what is expected of it once it has more pages than this.
 PRIOR_PAGES = 5
 
@@ -82,17 +85,20 @@ class TextModel:
     def likelihoods(self, text: Column | str) -> Column:
         """A text's likelihood under each language, scaled to sum to 1; null if it has no letters.
 
-        Trigrams overlap and words recur, so the evidence grows with the root of the length.
+        Any stretch of it may be a stray, so a short or mixed text leaves room for other evidence.
         """
         log_chances = self.log_chances
 
         def weigh(part: pa.RecordBatch) -> pa.Array:
             trigrams = _trigrams(part["text"])
-            logs = np.column_stack([trigrams.sums(row[trigrams.values], np.float64) for row in log_chances])
-            logs /= np.sqrt(np.maximum(trigrams.lengths, 1))[:, None]
-            odds = np.exp(logs - logs.max(axis=1, keepdims=True))
-            shares = list(odds / odds.sum(axis=1, keepdims=True))
-            return pa.array(shares, pa.list_(pa.float64()), mask=trigrams.lengths == 0)
+            counts = -(-trigrams.lengths // STRETCH_LETTERS)
+            starts = trigrams.bounds[:-1].repeat(counts) + STRETCH_LETTERS * ranges(0, counts)
+            # Every letter is in three trigrams.
+            logs = np.array([np.add.reduceat(row[trigrams.values], starts) / 3 for row in log_chances])
+            logs = np.log((1 - STRAY_SHARE) * _softmax(logs) + STRAY_SHARE / len(logs))
+            stretches = Ragged.of_lengths(starts, counts)
+            shares = _softmax(np.array([stretches.sums(row, np.float64) for row in logs]))
+            return pa.array(list(shares.T), pa.list_(pa.float64()), mask=counts == 0)
 
         def likelihoods(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays(list(map(weigh, text_slices([pa.record_batch({"text": texts})]))))
@@ -189,6 +195,11 @@ def _verdicts(rows: DataFrame, names: Column) -> DataFrame:
     )
 
 
+def _softmax(logs: np.ndarray) -> np.ndarray:
+    odds = np.exp(logs - logs.max(axis=0))
+    return odds / odds.sum(axis=0)
+
+
 def _trigrams(column: pa.Array) -> Ragged:
     """A hash of each byte of a letter with its two neighbours, where all else counts as a space."""
     texts = Ragged.of_texts(pc.utf8_lower(column))

@@ -69,6 +69,13 @@ def test_the_host_prior_is_smoothed_through_its_domain(spark, model):
     assert verdicts(spark, model, rows)[1].probability == pytest.approx(host)
 
 
+def test_a_reliable_tag_decides_a_mixed_text_but_not_a_clear_one(spark, model):
+    rows = [(1, None, f"<html lang=de>{ENGLISH} {GERMAN[:75]}"), (2, None, f"<html lang=de>{ENGLISH * 2}")]
+    rows += [(3, None, f"<html lang=de>{GERMAN}"), (4, None, f"<html lang=en>{ENGLISH}")] * 20
+    found = verdicts(spark, model, rows)
+    assert [(found[at].text_language, found[at].language) for at in (1, 2)] == [("en", "de"), ("en", "en")]
+
+
 def test_a_tag_that_is_mostly_wrong_loses_its_weight(spark, model):
     rows = [(1, None, "<html lang=en>"), *[(2, None, f"<html lang=en>{GERMAN}")] * 40]
     assert verdicts(spark, model, rows)[1].language == "de"
