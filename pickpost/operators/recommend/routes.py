@@ -33,7 +33,7 @@ def best_items(matrix: RatingMatrix, count: int = LIST_LENGTH, tasks: int | None
 def best_neighbours(matrix: RatingMatrix, count: int = 20) -> DataFrame:
     """For each item ``i``, the best other items ``j`` with a positive correlation as ``value``, ranked."""
     if matrix.catalogue.bounded:
-        return neighbours(correlation(matrix), count)
+        return neighbours(correlation(matrix, for_positive=True), count)
     model = SparseModel.fit(*_ratings_and_users(matrix))
     return sparse.similar_items(model, count).toDF("i", "rank", "j", "value")
 

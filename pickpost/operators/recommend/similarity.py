@@ -24,31 +24,39 @@ TAME_EXPONENT = 200
 CELLS_PER_TASK = 1 << 22
 
 
-def correlation(matrix: RatingMatrix, undefined: float = 0.0) -> ItemMatrix:
+def correlation(matrix: RatingMatrix, undefined: float = 0.0, for_positive: bool = False) -> ItemMatrix:
     """Pearson correlation of all items, with every user an observation and missing ratings 0.
 
     The zeros add nothing to any sum and enter only through the number of users. An item that
     everybody rated is measured without the offset that all its ratings share.
 
     The diagonal is 1. A constant item's other correlations are ``undefined``: MLlib gives NaN
-    there, with which a single unrated item would turn every score into NaN.
+    there, with which a single unrated item would turn every score into NaN. A matrix that is only
+    ``for_positive`` correlations leaves out pairs without a shared rater where none can have one.
     """
     matrix = _tamed(matrix)
     moments = matrix.moments
     origin = moments.common_offset * (moments.raters == moments.users)
     measure = squared(lambda items, block: block - origin[items]) if origin.any() else DOT
     dots, total = matrix.partial_cross_products(dot=measure), moments.total - origin * moments.users
-    return correlation_from_sums(dots, total, moments.scale, moments.users, undefined)
+    return correlation_from_sums(dots, total, moments.scale, moments.users, undefined, for_positive)
 
 
 def correlation_from_sums(
-    dots: DataFrame, total: np.ndarray, scale: np.ndarray, users: int, undefined: float = 0.0
+    dots: DataFrame,
+    total: np.ndarray,
+    scale: np.ndarray,
+    users: int,
+    undefined: float = 0.0,
+    for_positive: bool = False,
 ) -> ItemMatrix:
     """The full matrix from each item's total and scale, and terms of the ``dot`` products for ``i <= j``."""
     size = len(total)
     items = dots.sparkSession.range(0, size, 1, size**2 // CELLS_PER_TASK + 1)
     zeros = items.selectExpr("int(id) AS i", f"explode(sequence(int(id), {size - 1})) AS j", "0D AS dot")
-    pairs = aggregate(dots.unionByName(zeros), ["i", "j"], "sum(dot) AS dot")
+    has_one_sign = (total >= 0).all() or (total <= 0).all()
+    terms = dots if for_positive and has_one_sign else dots.unionByName(zeros)
+    pairs = aggregate(terms, ["i", "j"], "sum(dot) AS dot")
     corr = _within_one(f"(dot - total_i * total_j / {max(users, 1)}) * scale_i * scale_j")
     value = f"CASE WHEN i = j THEN 1 WHEN scale_i = 0 OR scale_j = 0 THEN {double(undefined)} ELSE {corr} END"
     cells = _with_both_items(pairs, total=total, scale=scale)

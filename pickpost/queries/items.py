@@ -85,8 +85,8 @@ def similar_items(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def item_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Families of items connected by correlations of 0.3 or more."""
-    model, matrix = Inputs(spark, sf_dir).model()
-    return families.item_clusters(model, matrix.catalogue)
+    matrix = Inputs(spark, sf_dir).matrix().stored()
+    return families.item_clusters(similarity.correlation(matrix, for_positive=True), matrix.catalogue)
 
 
 def item_principal_components(spark: SparkSession, sf_dir: str) -> DataFrame:
