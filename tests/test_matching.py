@@ -32,7 +32,7 @@ def test_recipient_lines_are_judged_field_by_field(spark):
     fields = ["", "7", "-07", " 7", "7\r", "9" * 19, "a@b.test", '"', "x_management_id"]
     lines = [",".join(parts) for length in range(1, 5) for parts in product(fields, repeat=length)]
 
-    def judge(line: str) -> tuple:
+    def expected(line: str) -> tuple:
         parts = line.rstrip(",").split(",")
         if "management_id" in line:
             return "header", None, None, None
@@ -43,4 +43,4 @@ def test_recipient_lines_are_judged_field_by_field(spark):
         return "ok", int(parts[0]), parts[1], int(parts[2])
 
     checked = RECIPIENTS.check(spark.createDataFrame(list(enumerate(lines)), RECIPIENTS.schema))
-    assert rows_of(checked) == [(at, line, *judge(line)) for at, line in enumerate(lines)]
+    assert rows_of(checked) == [(at, line, *expected(line)) for at, line in enumerate(lines)]
