@@ -22,9 +22,13 @@ from pickpost.session import build_session
 from pickpost.storage.files import exists, publishing
 from pickpost.storage.scratch import scratch_path, scratch_scope
 
+# Text goes to Python in batches of this size. Spark's default holds several times 64 MiB in every task.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier learnt from ``labels`` rejects. Without labels all stay."""
+    _prefer_small_batches(spark)
     return QualityClassifier.fit(docs, read_corpus_table(spark, sf_dir, "labels")).keep_good(docs)
 
 
@@ -33,11 +37,13 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Repeated rows are such a group. Texts without words are in none, and stay.
     """
+    _prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that holds an item of ``benchmark``, edited or not. Empty texts stay."""
+    _prefer_small_batches(spark)
     return drop_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -53,6 +59,7 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's best segmentations, checked by decoding. An empty text has no ids."""
+    _prefer_small_batches(spark)
     return PieceModel.load(tokenizer_file(PIECE_MODEL)).encode(docs)
 
 
@@ -82,6 +89,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_into(spark, sf_dir, scratch_path(spark, "corpus"))
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables")
