@@ -26,19 +26,22 @@ MASK = "[REDACTED]"
 
 @dataclass(frozen=True)
 class Rule:
-    """A part is a ``value`` of at least ``shortest`` characters, assigned to one of the ``names`` if any."""
+    """A part is a ``value`` of at least ``shortest`` characters. Any ``lead`` before it holds : or =."""
 
     kind: str
     role: str
     value: str
-    names: str | None = None
+    lead: str = ""
     shortest: int = 1
     weak: bool = False
 
     @property
     def pattern(self) -> str:
-        assignment = rf"""(?i:{self.names})["']?\x20*[:=]\x20*["']?""" if self.names else ""
-        return f"{assignment}({self.value})"
+        return f"{self.lead}({self.value})"
+
+
+def assigned_to(names: str) -> str:
+    return rf"""(?i:{names})["']?\x20*[:=]\x20*["']?"""
 
 
 VALUE = "[A-Za-z0-9+/_.=-]"
@@ -47,16 +50,26 @@ MIXED = "".join(f"(?={BASE64}*[{needed}])" for needed in ("A-Z", "a-z", "0-9"))
 RANDOM = f"(?<!{BASE64})(?={BASE64}{{32}}){MIXED}{BASE64}++={{0,2}}"
 SERVICES = r"amqps?|ftps?|jdbc:\w+|ldaps?|mongodb(?:\+srv)?|mysql|postgres(?:ql)?|rediss?|s3|sftp|smtps?|ssh"
 PHRASE_NAMES = "(?<![a-z])(?:pass(?:code|phrase|wd|word)?|pin|pwd)"
+ACCOUNT_NAMES = "user(?:_?name)?|login|account|(?:client|key)_?id"
+HOST_NAMES = "endpoint|host(?:name)?|server"
+AUTHORIZATION = assigned_to("authorization") + r"(?i:basic|bearer)\x20++"
+
+# The signs of the two parts in ://user:password@host. A password in brackets or braces is a placeholder.
+URL_USER, URL_PASSWORD = r"""[^\s/?#"':]""", r"""[^\s/?#"'\[<{]"""
 
 RULES = (
-    Rule("assign", "secret", f"{VALUE}+", "password|passwd|secret|token|api_?key", shortest=6),
+    Rule("assign", "secret", f"{VALUE}+", assigned_to("password|passwd|secret|token|api_?key"), shortest=6),
     Rule("access", "identifier", "AKIA[A-Z0-9]+", shortest=20),
     Rule("hex", "secret", "[0-9a-f]{24,}", shortest=24),
     Rule("random", "secret", RANDOM, shortest=32, weak=True),
-    Rule("phrase", "secret", r"""[^\s"',;\[]+""", PHRASE_NAMES, shortest=4, weak=True),
-    Rule("account", "identifier", r"[\w.@-]+", "user(?:_?name)?|login|account|(?:client|key)_?id", weak=True),
+    Rule("phrase", "secret", r"""[^\s"',;\[]+""", assigned_to(PHRASE_NAMES), shortest=4, weak=True),
+    Rule("header", "secret", f"{VALUE}+", AUTHORIZATION, shortest=12, weak=True),
+    Rule("account", "identifier", r"[\w.@-]+", assigned_to(ACCOUNT_NAMES), weak=True),
     Rule("url", "endpoint", rf"""\b(?:(?:{SERVICES})://|https?://api\.)[^\s"'<>]+""", weak=True),
-    Rule("host", "endpoint", r"[\w.:/-]+", "endpoint|host(?:name)?|server", shortest=4, weak=True),
+    Rule("host", "endpoint", r"[\w.:/-]+", assigned_to(HOST_NAMES), shortest=4, weak=True),
+    Rule("url_user", "identifier", f"{URL_USER}++(?=:{URL_PASSWORD}+@)", "://", weak=True),
+    Rule("url_password", "secret", f"{URL_PASSWORD}+(?=@)", f"://{URL_USER}*+:", weak=True),
+    Rule("url_host", "endpoint", r"[\w.-]+", f"://{URL_USER}*+:{URL_PASSWORD}+@", weak=True),
 )
 
 # An empty line or a section header starts a new scope.
@@ -149,7 +162,7 @@ def _may_hold_secret(text: Column) -> Column:
     Such a part needs an assignment sign or a long word, which most prose is quickly seen to lack.
     """
     telling = [rule for rule in RULES if rule.role == "secret" or not rule.weak]
-    assigned, bare = ([rule for rule in telling if bool(rule.names) == named] for named in (True, False))
+    assigned, bare = ([rule for rule in telling if bool(rule.lead) == led] for led in (True, False))
     has_sign = text.contains("=") | text.contains(":")
     has_long_word = F.concat(F.lit(" "), text).rlike(f" [^ ]{{{min(rule.shortest for rule in bare)}}}")
 

@@ -69,6 +69,12 @@ LINKS = {
     f"{'é' * 333} {RANDOM}{' ' * REACH}{ACCESS}": ["random", "access"],
     f"{ACCESS}\r\n \r\n{RANDOM}": ["access"],
     f"[one]\n{ACCESS}\n[two]\n{RANDOM}": ["access"],
+    "postgres://made.up:s3!x@db.example:5432/shop": ["url_user", "url_password", "url_host"],
+    "redis://:s3!x@db.example": ["url_password", "url_host"],
+    "mysql://made.up:${PASSWORD}@db.example and ssh://made.up@db.example:22/": [],
+    "https://example.org:8080?to=made.up@example.org": [],
+    "curl -H 'Authorization: Bearer made.up.token' https://api.example.org/v1": ["header", "url"],
+    "Authorization: Bearer made.up.token": [],
 }
 
 
@@ -85,6 +91,12 @@ def test_redaction_keeps_every_row_and_leaves_nothing_to_find(spark):
     assert find_secrets(result).where("size(spans) > 0").collect() == []
 
 
+def test_a_connection_string_loses_its_whole_password(spark):
+    hostile = "://a:" * 50_000 + "://a:" + "b:" * 100_000
+    result = redact_secrets(documents(spark, [(1, f"amqp://made.up:s3@é:x@db.example/shop {hostile}")]))
+    assert_keeps(result, [(1, f"amqp://[REDACTED]:[REDACTED]@[REDACTED]/shop {hostile}")])
+
+
 @pytest.mark.parametrize("operator", [find_secrets, redact_secrets])
 def test_an_empty_table_stays_empty(spark, operator):
     assert operator(documents(spark, [])).collect() == []
