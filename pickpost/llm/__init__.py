@@ -3,6 +3,7 @@
 Documents are rows with a ``doc_id`` and a ``text``. Unless an operator says otherwise:
 
 - every row is judged by its own whole text, and a null text counts as empty;
+- bytes that are no UTF-8 count as the replacement character U+FFFD;
 - ids may be null or repeated, and a repeated row gets the same answer each time;
 - other columns are ignored, whatever their names, and filters hand them on unchanged;
 - an empty table gives an empty result.

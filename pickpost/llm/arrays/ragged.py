@@ -86,12 +86,23 @@ def runs_within(sizes: np.ndarray, budget: int) -> Iterator[slice]:
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], budget: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with a bounded amount of ``text``. No text is cut."""
-    for batch in batches:
+    """The same rows in batches with a bounded amount of valid ``text``. No text is cut."""
+    for batch in map(_with_valid_text, batches):
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         yield from (batch[run] for run in runs_within(sizes, budget))
 
 
+def _with_valid_text(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Spark hands on bytes that are no UTF-8 unchecked. They become U+FFFD."""
+    try:
+        batch["text"].validate(full=True)
+    except pa.ArrowInvalid:
+        raw = batch["text"].cast(pa.large_binary()).to_pylist()
+        texts = pa.array([text and text.decode(errors="replace") for text in raw], batch["text"].type)
+        return batch.set_column(batch.schema.get_field_index("text"), "text", texts)
+    return batch
+
+
 def distinct_chunks(texts: Ragged, is_cut: np.ndarray) -> tuple[pa.BinaryArray, Ragged]:
     """Cut texts before the marked bytes. Returns the different chunks, and each text's numbers of them."""
     is_start = is_cut.copy()

@@ -106,7 +106,7 @@ def redact_secrets(docs: DataFrame, mask: str = MASK, reach: int = REACH) -> Dat
         return F.array_join(kept.cast("array<string>"), mask)
 
     # Bytes can be sliced without counting characters, and a lambda's argument is not copied for each slice.
-    text = F.transform(F.array(F.col("row.text").cast("binary")), masked)[0]
+    text = F.transform(F.array(F.make_valid_utf8("row.text").cast("binary")), masked)[0]
     row = F.when(F.col("gaps").isNull(), F.col("row")).otherwise(F.col("row").withField("text", text))
     return join_verdicts(keyed_rows(docs), materialize(gaps), "left").select(F.inline(F.array(row)))
 
@@ -138,6 +138,7 @@ def _parts(docs: DataFrame) -> DataFrame:
     """
     rules = (*RULES, SCOPE_BREAK)
     suspects = keyed_texts(docs).where(_may_hold_secret(F.col("text")))
+    suspects = suspects.withColumn("text", F.make_valid_utf8("text"))
     found = F.concat(*(_matches(rule, number) for number, rule in enumerate(rules)))
     matches = suspects.select("row_key", F.inline(found)).distinct().repartition("row_key")
     so_far = "OVER (PARTITION BY row_key, rule ORDER BY place)"
