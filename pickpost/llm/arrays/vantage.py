@@ -8,9 +8,15 @@ within the point's radius, and the half that lies beyond.
 from typing import NamedTuple
 
 import numpy as np
+from numpy.typing import ArrayLike
+
+from pickpost.llm.arrays.ragged import Ragged
 
 LEAF_ROWS = 128
 
+# Components of the pairs that are scored at once. All rows of a leaf may tie for all queries.
+PAIR_CELLS = 1 << 20
+
 # Rounding can move a computed distance by less than this.
 SLACK = 1e-6
 
@@ -46,14 +52,36 @@ def build_tree(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, radii
 
 
+def leaves_within(tree: np.ndarray, radii: np.ndarray, units: np.ndarray, reaches: np.ndarray) -> Ragged:
+    """For each unit vector, the first places of the leaves within its reach. A reach of 0 gives just one."""
+    leaves, nodes = {}, [(0, len(radii), np.arange(len(units), dtype=np.int32))]
+    while nodes:
+        low, high, points = nodes.pop()
+        if high - low <= LEAF_ROWS:
+            leaves[low] = points
+        elif len(points):
+            outside, middle = _distance(units[points] @ tree[low]) - radii[low], _middle(low, high)
+            inner, outer = points[outside <= reaches[points]], points[-outside < reaches[points]]
+            nodes += [(low + 1, middle, inner), (middle, high, outer)]
+    is_open = np.zeros((len(units), len(leaves)), bool)
+    for column, points in enumerate(leaves.values()):
+        is_open[points, column] = True
+    places = np.broadcast_to(np.fromiter(leaves, np.int32), is_open.shape)
+    return Ragged.of_lengths(places[is_open], is_open.sum(axis=1))
+
+
 class TreeSearch:
     """A block of queries that descend one tree together.
 
     ``ids`` and ``scores`` hold each query's best rows so far; a score of minus infinity is a free place.
+    Rows that score below a query's floor are not looked for.
     """
 
-    def __init__(self, rows: Points, radii: np.ndarray, queries: Points, count: int):
+    def __init__(
+        self, rows: Points, radii: np.ndarray, queries: Points, count: int, floors: ArrayLike = -np.inf
+    ):
         self._rows, self._radii, self._queries = rows, radii, queries
+        self._floors = np.broadcast_to(floors, len(queries.ids))
         self._home = np.full(len(queries.ids), -1)
         self.ids = np.zeros((len(queries.ids), count), np.int64)
         self.scores = np.full(self.ids.shape, -np.inf)
@@ -82,18 +110,24 @@ class TreeSearch:
         self._offer(low, low + 1, queries)
         # By the triangle inequality, nothing in a branch is nearer than the gap to its edge.
         for start, end, gap in ((low + 1, middle, outside), (middle, high, -outside)):
-            is_open = factor * (gap - SLACK) <= _distance(self.scores[queries, -1])
+            is_open = factor * (gap - SLACK) <= _distance(self._to_beat(queries))
             self._visit(start, end, queries[is_open], factor)
 
+    def _to_beat(self, queries: np.ndarray) -> np.ndarray:
+        return np.maximum(self.scores[queries, -1], self._floors[queries])
+
+    def _cosines(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        products = (self._queries.vectors[queries] * self._rows.vectors[rows]).sum(axis=1)
+        return products / (self._queries.norms[queries] * self._rows.norms[rows])
+
     def _offer(self, low: int, high: int, queries: np.ndarray) -> None:
         """Shortlist rows by a matrix product, then score them pair by pair so that equal rows tie."""
         rough = self._queries.units[queries] @ self._rows.units[low:high].T
         self.compared += rough.size
-        others = self._queries.ids[queries, None] != self._rows.ids[low:high]
-        asking, rows = np.nonzero(others & (rough >= self.scores[queries, -1:] - SLACK))
+        asking, rows = np.nonzero(rough >= self._to_beat(queries)[:, None] - SLACK)
         asking, rows = queries[asking], rows + low
-        products = (self._queries.vectors[asking] * self._rows.vectors[rows]).sum(axis=1)
-        cosines = products / (self._queries.norms[asking] * self._rows.norms[rows])
+        pairs, parts = np.stack([asking, rows]), len(rows) * self._rows.units.shape[1] // PAIR_CELLS + 1
+        cosines = np.concatenate([self._cosines(*part) for part in np.array_split(pairs, parts, axis=1)])
 
         changed, count = np.unique(asking), self.ids.shape[1]
         owners = np.concatenate([changed.repeat(count), asking])

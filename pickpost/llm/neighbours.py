@@ -1,7 +1,9 @@
 """Nearest neighbours by cosine, from one vantage-point tree per shard of the vectors.
 
-Rows are dealt to shards by a hash of their id, so copies of one vector make no shard hot. Each block
-of queries searches each shard in a task of its own, and Spark merges the shards' short lists.
+A further tree over a sample, the atlas, parts the space into regions, and a region's rows are dealt to
+as many shards as they fill. A query searches its own region first, and then only those that the triangle
+inequality leaves open. Each block of queries meets each of its shards in a task of its own, and Spark
+merges their short lists. Equal vectors are one row of a tree, however many they are.
 """
 
 from dataclasses import dataclass
@@ -9,11 +11,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-from pickpost.functions.expressions import bucket, every_bucket, is_finite
+from pickpost.functions.expressions import bucket, double, every_bucket, is_finite
 from pickpost.functions.frames import aggregate
 from pickpost.limits import Limit
-from pickpost.llm.arrays.vantage import Points, TreeSearch, build_tree
+from pickpost.llm.arrays.vantage import LEAF_ROWS, SLACK, Points, TreeSearch, build_tree, leaves_within
 from pickpost.operators.joins import lookup
 from pickpost.operators.ranking import top_n
 from pickpost.operators.sizing import shuffle_partitions
@@ -22,72 +25,142 @@ from pickpost.storage.scratch import materialize
 # Components of all vectors in one shard, and in one block of queries.
 SHARD_CELLS = Limit("spark.pickpost.vectorShardCells", 1 << 20)
 
+REGION = ("width", "region")
+NEAREST_FIRST = ("score DESC", "vec_id")
+
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_NO_FLOOR = double("-inf")
 
 
 @dataclass(frozen=True)
 class VantageIndex:
-    """``rows`` is a plain table, which can be written and read back to keep the index."""
+    """Three plain tables, which can be written and read back to keep the index.
+
+    ``rows`` holds each different vector under its smallest id, and ``copies`` all ids of the repeated ones.
+    """
 
     rows: DataFrame
+    copies: DataFrame
+    atlas: DataFrame
 
     @classmethod
-    def of(cls, vectors: DataFrame) -> "VantageIndex":
-        """Index every row of ``vec_id, embedding``.
+    def of(cls, vectors: DataFrame, sample_cells: int = 1 << 22) -> "VantageIndex":
+        """Index every row of ``vec_id, embedding``. The atlas holds at most ``sample_cells`` components.
 
         Rows take no part if the id or the vector is null, or if the vector is zero or has a null or
         non-finite component. A repeated id counts once, with the least of its vectors.
         """
-        shards = _dealt(vectors, "shard")
-        tree = "width int, shard int, shards int, place bigint, radius double"
-        schema = f"{tree}, vec_id bigint, embedding array<double>"
-        return cls(materialize(shards.groupBy("width", "shard").applyInArrow(_arrange, schema)))
+        usable = _usable(vectors)
+        merged = aggregate(usable, ["width", "embedding"], "min(vec_id) AS vec_id", "count(*) AS size")
+        merged = materialize(merged)
+        named = usable.selectExpr("embedding", "vec_id AS copy_id")
+        copies = lookup(named, merged.where("size > 1"), ["embedding"]).select("vec_id", "copy_id")
+        different = merged.drop("size")
+        atlas = _trees(_sample(different, sample_cells), "width")
+        shards = _dealt(_located(different, atlas, reach="0D"), "shard")
+        return cls(_trees(shards, *REGION, "shard"), materialize(copies), atlas)
 
     def search(self, queries: DataFrame, count: int, factor: float = 2.0) -> DataFrame:
         """Each query's nearest rows with another id, as ``query_id, rank, vec_id, score``.
 
         Queries are rows as for the index, and meet only vectors of their own length. The score is the
-        cosine in double precision, and ties go to the smaller id. A branch is skipped unless it could
-        hold a row ``factor`` times nearer than the last one found. So no distance exceeds the true
-        one by more than that factor, and 1 makes the search exact.
+        cosine in double precision, and ties go to the smaller id. A region or a branch is skipped unless
+        it could hold a row ``factor`` times nearer than the last one found. So no distance exceeds the
+        true one by more than that factor, and 1 makes the search exact.
         """
         if count < 1 or factor < 1:
             raise ValueError("count and factor must be at least 1")
-        blocks = materialize(_dealt(queries, "block"))
+        with_own = count + 1
+        at_home = _located(_usable(queries), self.atlas, reach="0D")
+        near = materialize(self._nearest(at_home.selectExpr("*", f"{_NO_FLOOR} AS floor"), with_own, factor))
+        far = self._nearest(self._onward(at_home, near.where(f"rank = {with_own}"), factor), with_own, factor)
+
+        copies = top_n(self.copies, ["vec_id"], ["copy_id"], with_own).drop("rank")
+        found = lookup(near.union(far), copies, ["vec_id"], "left")
+        found = found.selectExpr("query_id", "coalesce(copy_id, vec_id) AS vec_id", "score")
+        nearest = top_n(found.where("vec_id != query_id"), ["query_id"], NEAREST_FIRST, count)
+        return nearest.selectExpr("query_id", "int(rank) AS rank", "vec_id", "score")
+
+    def _onward(self, at_home: DataFrame, last: DataFrame, factor: float) -> DataFrame:
+        """Each query in every other ``region`` that may beat its ``floor``, the last score found at home."""
+        scores = last.selectExpr("query_id AS vec_id", "score")
+        floored = at_home.join(scores, "vec_id", "left").selectExpr(
+            "vec_id", "embedding", "width", "region AS home", f"coalesce(score, {_NO_FLOOR}) AS floor"
+        )
+        reach = f"sqrt(greatest(2 - 2 * floor, 0)) / {double(factor)} + {double(SLACK)}"
+        return _located(floored, self.atlas, reach).where("region != home").drop("home")
+
+    def _nearest(self, visits: DataFrame, count: int, factor: float) -> DataFrame:
+        """The nearest different vectors of each query, over all shards of the regions that it visits."""
 
         def search_shard(asked: pa.Table, tree: pa.Table) -> pa.Table:
             if not (len(asked) and len(tree)):
                 return _FOUND.empty_table()
-            tree = tree.sort_by("place")
-            search = TreeSearch(_points(tree), tree["radius"].to_numpy(), _points(asked), count)
+            tree, floors = tree.sort_by("place"), asked["floor"].to_numpy()
+            search = TreeSearch(_points(tree), tree["radius"].to_numpy(), _points(asked), count, floors)
             search.run(factor)
             found = search.scores > -np.inf
             query_ids = asked["vec_id"].to_numpy().repeat(found.sum(axis=1))
             return pa.table([query_ids, search.ids[found], search.scores[found]], schema=_FOUND)
 
+        blocks = _dealt(visits, "block")
         tiles = _for_each(blocks, self.rows, "shard").cogroup(_for_each(self.rows, blocks, "block"))
         found = tiles.applyInArrow(search_shard, "query_id bigint, vec_id bigint, score double")
-        nearest = top_n(found, ["query_id"], ["score DESC", "vec_id"], count)
-        return nearest.selectExpr("query_id", "int(rank) AS rank", "vec_id", "score")
+        return top_n(found, ["query_id"], NEAREST_FIRST, count)
 
 
-def _dealt(vectors: DataFrame, part: str) -> DataFrame:
-    """The usable vectors with their ``width``, their part, and the number of parts of that width."""
+def _usable(vectors: DataFrame) -> DataFrame:
+    """One usable vector for each id, with its ``width``."""
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS embedding")
     finite = f"forall(embedding, value -> coalesce({is_finite('value')}, false))"
     usable = rows.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, value -> value != 0)")
     single = aggregate(usable, ["vec_id"], "min(embedding) AS embedding")
-    single = materialize(single.selectExpr("*", "size(embedding) AS width"))
-    parts = f"int(ceil(count(*) * width / {SHARD_CELLS.of(vectors.sparkSession)})) AS {part}s"
-    counted = lookup(single, materialize(aggregate(single, ["width"], parts)), ["width"])
+    return materialize(single.selectExpr("*", "size(embedding) AS width"))
+
+
+def _sample(rows: DataFrame, cells: int) -> DataFrame:
+    """Rows of the commonest width, drawn by hash: a leaf for each shard, as far as the cells allow."""
+    widths = aggregate(rows, ["width"], "count(*) AS total")
+    width, total = widths.orderBy(F.desc("total"), "width").first() or (1, 1)
+    size = min(LEAF_ROWS * total * width // SHARD_CELLS.of(rows.sparkSession), cells // width)
+    drawn = rows.where(f"width = {width} AND pmod(xxhash64(vec_id, width), {total}) < {size}")
+    return drawn.orderBy("vec_id").limit(size)
+
+
+def _trees(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows with their ``place`` in the tree of their group, and its ``radius`` there."""
+    schema = rows.selectExpr("*", "bigint(NULL) AS place", "double(NULL) AS radius").schema
+    return materialize(rows.groupBy(*keys).applyInArrow(_arrange, schema))
+
+
+def _located(rows: DataFrame, atlas: DataFrame, reach: str) -> DataFrame:
+    """Each row once for every ``region`` within reach. A width that the atlas lacks is a single region."""
+    tree, located = atlas.toArrow().sort_by("place"), rows.selectExpr("*", "array(0) AS regions")
+    if len(tree) > LEAF_ROWS:
+        units, radii = _points(tree).units, tree["radius"].to_numpy()
+
+        def regions(ids: pa.Array, embeddings: pa.Array, reaches: pa.Array) -> pa.Array:
+            points = _points(pa.table({"vec_id": ids, "embedding": embeddings}))
+            return leaves_within(units, radii, points.units, reaches.to_numpy()).to_lists()
+
+        is_charted = F.col("width") == units.shape[1]
+        found = F.arrow_udf(regions, "array<int>")("vec_id", "embedding", F.expr(reach))
+        located = materialize(located.where(~is_charted).union(rows.where(is_charted).select("*", found)))
+    return located.selectExpr(*rows.columns, "explode(regions) AS region")
+
+
+def _dealt(rows: DataFrame, part: str) -> DataFrame:
+    """The rows with their part, and the number of parts in their region."""
+    parts = f"int(ceil(count(*) * width / {SHARD_CELLS.of(rows.sparkSession)})) AS {part}s"
+    counted = lookup(rows, materialize(aggregate(rows, REGION, parts)), REGION)
     return counted.selectExpr("*", f"{bucket(f'{part}s', 'vec_id')} AS {part}")
 
 
 def _for_each(rows: DataFrame, other: DataFrame, part: str) -> GroupedData:
     """The rows once for each part of the other side, grouped into the tiles where the two meet."""
-    counts = materialize(other.select("width", f"{part}s").distinct())
-    copies = lookup(rows, counts, ["width"]).selectExpr("*", f"{every_bucket(f'{part}s')} AS {part}")
-    tile = ["width", "shard", "block"]
+    counts = materialize(other.select(*REGION, f"{part}s").distinct())
+    copies = lookup(rows, counts, REGION).selectExpr("*", f"{every_bucket(f'{part}s')} AS {part}")
+    tile = [*REGION, "shard", "block"]
     spread = copies.drop("shards", "blocks").repartition(shuffle_partitions(rows.sparkSession), *tile)
     return spread.groupBy(*tile)
 

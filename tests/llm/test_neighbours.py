@@ -3,7 +3,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from pickpost.llm import queries
+from pickpost.llm import neighbours, queries
 from pickpost.llm.arrays.vantage import Points, TreeSearch, build_tree
 from pickpost.llm.neighbours import SHARD_CELLS, VantageIndex
 from tests.llm.support import table, with_clashes
@@ -29,8 +29,29 @@ def test_factor_one_is_exact_over_many_shards_with_a_hot_vector(spark, configure
     vectors[::3] = vectors[0]
     ids = np.arange(len(vectors)) - 1000
     rows = embeddings(spark, zip(ids, vectors))
-    found = VantageIndex.of(rows).search(rows.where("vec_id % 4 = 0"), 5, factor=1)
+    index = VantageIndex.of(rows)
+    found = index.search(rows.where("vec_id % 4 = 0"), 5, factor=1)
     assert rows_of(found) == brute_force(ids, vectors, ids % 4 == 0, 5)
+    assert index.rows.count() == 2401
+
+
+def test_queries_skip_far_regions_and_full_regions_are_split(spark, configure, monkeypatch):
+    configure({SHARD_CELLS: 600})
+    vectors, ids = np.random.default_rng(0).normal(size=(6000, 3)), np.arange(6000)
+    rows = embeddings(spark, [*zip(ids, vectors), (-10, [1.0, 0.0]), (-1, [0.0, 1.0])])
+    index, dealt, visits = VantageIndex.of(rows, sample_cells=5000), neighbours._dealt, []
+    assert index.atlas.count() * 3 <= 5000
+    shards = index.rows.where("width = 3").groupBy("region", "shard").count().collect()
+    assert len({shard.region for shard in shards}) == 16 and max(shard["count"] for shard in shards) < 250
+
+    def counting(located, part):
+        visits.append(located.count())
+        return dealt(located, part)
+
+    monkeypatch.setattr(neighbours, "_dealt", counting)
+    found = index.search(rows.where("vec_id % 10 = 0"), 5, factor=1)
+    assert rows_of(found) == [(-10, 1, -1, 0), *brute_force(ids, vectors, ids % 10 == 0, 5)]
+    assert 601 < sum(visits) < 2 * 601
 
 
 def test_the_query_recalls_the_true_neighbours(spark, larger_tables):
@@ -45,7 +66,8 @@ def test_the_query_recalls_the_true_neighbours(spark, larger_tables):
 def test_a_larger_factor_compares_less_and_keeps_its_bound():
     vectors = np.random.default_rng(0).normal(size=(20_000, 6))
     order, radii = build_tree(Points.of(np.arange(len(vectors)), vectors).units)
-    rows, asked, searches = Points.of(order, vectors[order]), Points.of(np.arange(200), vectors[:200]), {}
+    rows, searches = Points.of(order, vectors[order]), {}
+    asked = Points.of(np.arange(200), np.random.default_rng(1).normal(size=(200, 6)))
     for factor in (1, 2, 8):
         searches[factor] = TreeSearch(rows, radii, asked, 5)
         searches[factor].run(factor)
