@@ -24,7 +24,7 @@ BROADCAST_BYTES = Limit("spark.pickpost.broadcastBytes", 64 << 20)
 # Rows of one key, or of one in-memory group, beyond which the work is split over tasks.
 ROWS_PER_TASK = Limit("spark.pickpost.rowsPerTask", 8_000_000)
 
-# Size beyond which a digest is streamed to its file line by line, not built in memory.
+# Size beyond which a digest is streamed to its file piece by piece, not built in memory.
 DIGEST_BYTES = Limit("spark.pickpost.digestBytes", 16 << 20)
 
 # Size of the buckets into which a stored table is compacted. A small batch reads only its own.

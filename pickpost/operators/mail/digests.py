@@ -15,13 +15,14 @@ from pickpost.functions.frames import aggregate, union_all
 from pickpost.operators.joins import lookup
 from pickpost.operators.mail.matching import (
     BEST_FIRST,
+    ENTRY_BYTES,
     ENTRY_TEXT,
     current_jobs,
     fit,
     fit_and_measure,
     standing_patterns,
 )
-from pickpost.operators.ranking import top_n
+from pickpost.operators.ranking import running_total, top_n
 from pickpost.sources.mail import JOB, MEMBER, PLACE
 from pickpost.storage.scratch import materialize
 
@@ -30,7 +31,10 @@ ENTRY = ("kyubo_sort", JOB, "gyo_name")
 # Copies of one entry that are streamed from a single row.
 COPIES_PER_ROW = 1_000
 
-_ENTRY_ORDER = ", ".join([*BEST_FIRST, "gyo_name"])
+# Size of the pieces in which a long digest reaches the task that writes it.
+PIECE_BYTES = 1 << 18
+
+_ENTRY_ORDER = (*BEST_FIRST, "gyo_name")
 _SALUTATION = f"concat({MEMBER}, ',')"
 
 
@@ -39,7 +43,8 @@ def assemble(entries: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
     Each row of the entries stands for a number of ``copies``.
     """
-    body = f"listagg({_repeated_entry('copies')}, chr(10)) WITHIN GROUP (ORDER BY {_ENTRY_ORDER})"
+    lines, order = _repeated(ENTRY_TEXT, "copies"), ", ".join(_ENTRY_ORDER)
+    body = f"listagg({lines}, chr(10)) WITHIN GROUP (ORDER BY {order})"
     return aggregate(entries, [*per, MEMBER], "sum(copies) AS entries", f"{_SALUTATION} || {body} AS digest")
 
 
@@ -71,21 +76,31 @@ class Digests:
     def text(self) -> DataFrame:
         """``text`` rows for a text sink, each digest unbroken within one partition.
 
-        A long digest is sorted and streamed, never collected, so it may be larger than memory.
+        A long digest is never collected, so it may be larger than memory. Its entries are sorted
+        across the cluster, and the task that writes it only lines up numbered pieces.
         """
         lines = self.ordinary.selectExpr(*self.per, MEMBER, "digest AS text")
         if self.long_entries is not None:
             lines = union_all(lines, self._long_lines())
-            lines = lines.sortWithinPartitions(*self.per, MEMBER, "position", "written")
+            if self.per:
+                # A partitioned sink would otherwise sort by its own columns alone, which is not stable.
+                lines = lines.sortWithinPartitions(*self.per, MEMBER, "start")
         return lines.select(*self.per, "text")
 
     def _long_lines(self) -> DataFrame:
-        digest = f"PARTITION BY {', '.join([*self.per, MEMBER])} ORDER BY {_ENTRY_ORDER}"
-        numbered = self.long_entries.selectExpr("*", f"row_number() OVER ({digest}) AS position")
-        rows = numbered.selectExpr("*", f"explode(sequence(0L, copies - 1, {COPIES_PER_ROW})) AS written")
-        opening = f"if(position = 1 AND written = 0, {_SALUTATION}, '')"
-        text = _repeated_entry(f"least(copies - written, {COPIES_PER_ROW})")
-        return rows.selectExpr(*self.per, MEMBER, "position", "written", f"{opening} || {text} AS text")
+        key, size = [*self.per, MEMBER], f"copies * {ENTRY_BYTES}"
+        ends = running_total(self.long_entries, key, _ENTRY_ORDER, size, "end", is_hot="true")
+        runs = ends.selectExpr("*", f"explode(sequence(copies, 1L, -{COPIES_PER_ROW})) AS remaining")
+        runs = runs.selectExpr(
+            *key,
+            f"end - remaining * {ENTRY_BYTES} AS start",
+            f"start DIV {PIECE_BYTES} AS piece",
+            f"struct(start AS start, {ENTRY_TEXT} AS line, least(remaining, {COPIES_PER_ROW}) AS copies) AS run",
+        )
+        pieces = aggregate(runs, [*key, "piece"], f"{ordered_list('run', by='start')} AS runs")
+        in_order = pieces.repartition(*key).sortWithinPartitions(*key, "piece")
+        text = f"if(start = 0, {_SALUTATION}, '') || {_repeated('line', 'copies')} AS text"
+        return in_order.selectExpr(*key, "inline(runs)").selectExpr(*key, "start", text)
 
 
 def full_digests(recipients: DataFrame, searches: DataFrame, postings: DataFrame) -> Digests:
@@ -138,6 +153,5 @@ def first_sendings(recipients: DataFrame, searches: DataFrame, postings: DataFra
     )
 
 
-def _repeated_entry(copies: str) -> str:
-    further = f"repeat(chr(10) || {ENTRY_TEXT}, int({copies} - 1))"
-    return f"if({copies} = 1, {ENTRY_TEXT}, {ENTRY_TEXT} || {further})"
+def _repeated(line: str, copies: str) -> str:
+    return f"if({copies} = 1, {line}, {line} || repeat(chr(10) || {line}, int({copies} - 1)))"

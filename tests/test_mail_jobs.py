@@ -81,6 +81,23 @@ def test_long_digests_with_many_copies_stay_unbroken(spark, odd_tables, tmp_path
     assert_holds_exactly(tmp_path / "out", run_sql(mail_sql.DIGESTS, odd_tables)["digest"].to_pylist())
 
 
+def test_a_long_digest_is_sorted_by_several_tasks_and_written_from_few_pieces(
+    spark, tmp_path, configure, written_plans
+):
+    configure({limits.DIGEST_BYTES: 0, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    fields = ["string(id % 7) AS kyubo_sort", "'J' || id AS job_mgr_no", "'café' AS gyo_name"]
+    entries = spark.range(50_000).selectExpr("1L AS usr_mgr_no", *fields, "id % 3 + 1 AS copies")
+    text = digests.Digests.compose(entries, spark.sql("SELECT 1L AS usr_mgr_no, 1 AS bytes")).text()
+    text.write.text(f"{tmp_path}/out")
+    jobs = sorted(range(50_000), key=lambda job: (-(job % 7), str(job)))
+    lines = [f"J{job} café" for job in jobs for _ in range(job % 3 + 1)]
+    assert_holds_exactly(tmp_path / "out", ["1," + "\n".join(lines)])
+    assert any("rangepartitioning" in plan for plan in written_plans)
+    writer = written_plans[-1].partition("Exchange")[0]
+    (sort,) = (step for step in writer.splitlines() if "Sort [" in step)
+    assert "piece" in sort and writer.index("Generate inline") < writer.index(sort)
+
+
 def test_a_long_digest_from_a_tiny_input_is_streamed_under_the_default_limits(spark, tmp_path):
     tables = write_tables(
         tmp_path,
