@@ -95,7 +95,8 @@ class Digests:
             *key,
             f"end - remaining * {ENTRY_BYTES} AS start",
             f"start DIV {PIECE_BYTES} AS piece",
-            f"struct(start AS start, {ENTRY_TEXT} AS line, least(remaining, {COPIES_PER_ROW}) AS copies) AS run",
+            f"struct(start AS start, {ENTRY_TEXT} AS line,"
+            f" least(remaining, {COPIES_PER_ROW}) AS copies) AS run",
         )
         pieces = aggregate(runs, [*key, "piece"], f"{ordered_list('run', by='start')} AS runs")
         in_order = pieces.repartition(*key).sortWithinPartitions(*key, "piece")
