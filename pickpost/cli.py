@@ -16,6 +16,8 @@ from pickpost.storage.files import publishing
 from pickpost.streaming import activity, postings, ratings
 from pickpost.streaming.runner import Pace, await_all
 
+type Jobs = Sequence[Callable]
+
 QUERIES = {
     name: function
     for module in (items, mail, purchases, recommendations, store, streams)
@@ -64,22 +66,22 @@ JOBS = (
 )
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS, program: str = "pickpost") -> None:
+    arguments = vars(build_parser(jobs, program).parse_args(argv))
     job = arguments.pop("job")
     if "every" in arguments:
         arguments["pace"] = Pace(arguments.pop("every"), arguments.pop("files_per_batch"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("pickpost").setLevel(logging.INFO)
-    result = job(build_session(f"pickpost {job.__name__}"), **arguments)
+    result = job(build_session(f"{program} {job.__name__}"), **arguments)
     if "pace" in arguments:
         await_all(result)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="pickpost")
+def build_parser(jobs: Jobs = JOBS, program: str = "pickpost") -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for job in JOBS:
+    for job in jobs:
         text = inspect.getdoc(job).replace("``", "")
         name = job.__name__.replace("_", "-")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
