@@ -8,12 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from pickpost import limits
-from pickpost.llm import queries
+from pickpost.llm import queries, queries_sql
 from pickpost.llm.duplicates import Similarity, crowds, drop_near_duplicates, near_duplicate_groups
 from pickpost.llm.duplicates.groups import BUCKET_BLOCKS, TASK_LINKS
 from pickpost.llm.duplicates.signatures import PLACES, CirculantHasher
 from pickpost.llm.duplicates.tiles import BLOCK_TEXTS
 from tests.llm.support import ODD_TEXTS, assert_keeps, documents, in_order, prose
+from tests.support import assert_matches_sql
 
 
 def shingles(text: str | None) -> set:
@@ -51,6 +52,11 @@ def test_the_query_equals_brute_force(spark, larger_tables):
     assert in_order(queries.near_duplicates(spark, larger_tables)) == brute_force(rows, 85)
 
 
+def test_the_query_equals_its_sql(spark, larger_tables):
+    found = queries.near_duplicates(spark, larger_tables)
+    assert_matches_sql(found, queries_sql.NEAR_DUPLICATE_GROUPS, larger_tables)
+
+
 def test_odd_rows_equal_brute_force(spark):
     base, long = prose(1, 24), prose(2, 150_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "A b\tC", "a B  c", "a b c d", "É b", "é b", "a b\u00a0c"]
