@@ -76,14 +76,16 @@ RULES = (
 SCOPE_BREAK = Rule("break", "break", r"\n[\x20\t\r]*+(?=\n|\[[^\[\]\n]++\][\x20\t\r]*+\n)", weak=True)
 
 
-def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
+def find_secrets(docs: DataFrame, reach: int = REACH, whole_matches: bool = False) -> DataFrame:
     """For each row its ``doc_id`` and its ``spans`` of ``kind, start, end, weak``.
 
     Positions count code points from 0, with the end left out. Each kind is matched on its own,
-    leftmost first and without overlap, and an assignment's span is its value. Spans are ordered by
-    start, then as in ``RULES``. A null or empty text has none.
+    leftmost first and without overlap, and an assignment's span is its value. With ``whole_matches``
+    a strong span is all that its pattern matched, so an assignment starts at its name. Spans are
+    ordered by start, then as in ``RULES``. A null or empty text has none.
     """
-    listed = ordered_list("struct(kind, start, end, weak)", by="(start, rule)")
+    start = "if(weak, start, match_start)" if whole_matches else "start"
+    listed = ordered_list(f"struct(kind, {start} AS start, end, weak)", by=f"struct({start}, rule)")
     found = aggregate(_reported(docs, reach), ["row_key"], f"{listed} AS spans")
     rows = lookup(keyed_texts(docs).drop("text"), found, ["row_key"], "left")
     return rows.selectExpr("row_key.doc_id AS doc_id", "coalesce(spans, array()) AS spans")
@@ -147,6 +149,7 @@ def _parts(docs: DataFrame) -> DataFrame:
         f"int(sum(step) {so_far}) AS end",
         f"int(sum(byte_step) {so_far}) AS byte_end",
         "end - length AS start",
+        "end - matched AS match_start",
         "byte_end - bytes AS byte_start",
     )
     scoped = spans.where("long_enough").selectExpr(
@@ -188,6 +191,7 @@ def _matches(rule: Rule, number: int) -> Column:
             "place": place,
             "step": F.length(match.gap) + F.length(match.whole),
             "byte_step": F.octet_length(match.gap) + F.octet_length(match.whole),
+            "matched": F.length(match.whole),
             "length": F.length(match.value),
             "bytes": F.octet_length(match.value),
             "long_enough": F.length(match.value) >= rule.shortest,

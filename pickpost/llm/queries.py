@@ -76,7 +76,7 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
 
     kinds = ("assign", "access", "hex")
-    return find_secrets(read_corpus_table(spark, sf_dir, "documents")).selectExpr(
+    return find_secrets(read_corpus_table(spark, sf_dir, "documents"), whole_matches=True).selectExpr(
         "doc_id",
         *(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in kinds),
         f"sha2({listed('filter(spans, span -> NOT span.weak)')}, 256) AS base_sha256",

@@ -16,9 +16,9 @@ ASSIGN = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A
 STRONG = [("assign", ASSIGN, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
 
 
-def strong_spans(text: str | None) -> list[tuple]:
+def strong_spans(text: str | None, group: int = 1) -> list[tuple]:
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, pattern, shortest in STRONG
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
@@ -29,7 +29,7 @@ def strong_spans(text: str | None) -> list[tuple]:
 def test_the_query_equals_a_plain_scan(spark, larger_tables):
     expected = []
     for doc in pq.read_table(f"{larger_tables}/documents.parquet").to_pylist():
-        spans = strong_spans(doc["text"])
+        spans = strong_spans(doc["text"], group=0)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in STRONG]
         expected.append((doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
@@ -37,6 +37,17 @@ def test_the_query_equals_a_plain_scan(spark, larger_tables):
     assert in_order(queries.secret_spans(spark, larger_tables)) == in_order(expected)
 
 
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    listed = {
+        f'😀 Token = "{HEX}"': "assign:2:43,hex:11:43",
+        f"api_key:{ACCESS} secret=short": "assign:0:28,access:8:28",
+        None: "",
+    }
+    documents(spark, enumerate(listed)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.secret_spans(spark, tmp_path).orderBy("doc_id").select("spans", "base_sha256").collect()
+    assert found == [(spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in listed.values()]
+
+
 def test_strong_spans_and_masks_equal_a_plain_scan_of_odd_rows(spark):
     draw = random.Random(0)
     bits = ["token", "ToKen", "to\u212aen", "api_key", "ſecret", "=", " = ", ":", '"', "'", "abc"]
