@@ -21,6 +21,9 @@ LIGHT_SHARE = 0.001
 # Partners that a row of a heavy key may find in a broadcast table.
 MAX_FAN_OUT = 16
 
+# What a key of a few short texts takes in a broadcast hash table.
+KEY_BYTES = 256
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, whose keys may be hot, to a table with few rows per key.
@@ -35,8 +38,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def sharing_keys(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A filter for other tables that keeps their rows with a key among these rows'."""
-    wanted = rows.select(*keys).distinct()
+    """A filter for other tables that keeps their rows with a key among these rows'.
+
+    The keys may be broadcast only if they are counted to be few. Spark estimates rows that were
+    unpacked from arrays or lines at a fraction of their file, however many they are.
+    """
+    wanted, few = rows.select(*keys).distinct(), limits.BROADCAST_BYTES.of(rows.sparkSession) // KEY_BYTES
+    if rows.select(F.lit(1)).limit(few + 1).count() > few:
+        wanted = wanted.hint("merge")
 
     def only(table: DataFrame) -> DataFrame:
         unchanged = [F.col(field.name).cast(field.dataType) for field in table.schema]

@@ -24,6 +24,9 @@ COMPACT_SHARE = 0.1
 
 MAX_BUCKETS = 1 << 14
 
+# Compressed keys take up to about so many times their size as a broadcast hash table.
+BROADCAST_GROWTH = 32
+
 # Keeps or drops rows by their keys alone.
 type KeyFilter = Callable[[DataFrame], DataFrame]
 
@@ -116,7 +119,10 @@ class VersionedTable:
         last = live.index(replacing[-1])
         kept = self._scan(live[:last], only, near)
         if upserts := [version for version in replacing if version.kind != SWAP]:
-            kept = _not_replaced(kept, self._scan(upserts, only, near), self.keys)
+            newer = self._scan(upserts, only, near)
+            if BROADCAST_GROWTH * sum(map(self._size, upserts)) > limits.BROADCAST_BYTES.of(self.spark):
+                newer = newer.hint("merge")
+            kept = _not_replaced(kept, newer, self.keys)
         if swaps := [version for version in replacing if version.kind == SWAP]:
             groups = self._scan(swaps).select(*self.keys[:-1], VERSION).distinct()
             kept = _not_replaced(kept, groups, self.keys[:-1])

@@ -1,7 +1,10 @@
 """Loads set broken input aside, and merges do not depend on order or repetition."""
 
+import re
+
 import pytest
 
+from pickpost import limits
 from pickpost.plans import loading, recommender
 from pickpost.queries import mail_sql, store_sql
 from pickpost.queries.inputs import Inputs
@@ -72,3 +75,18 @@ def test_an_import_beats_filled_zeros_and_a_second_one_changes_nothing(spark, tm
         assert found == [("a", "1", "store"), ("b", "2", source)]
     rejected = read_quarantine(spark, f"{store}/quarantine/imports")
     assert rows_of(rejected.select("row_key", "raw_value", "reason")) == [(b"u", b"\xff", "bad_utf8")]
+
+
+def test_a_large_import_broadcasts_none_of_its_keys(spark, tmp_path, configure, written_plans):
+    configure({limits.BROADCAST_BYTES: 1_000})
+    cell = {"family": "evaluation", "value": b"2", "written_at": JUNE}
+    cells = [cell | {"qualifier": b"%d" % item} for item in range(50)]
+    export = [(b"u%d" % user, cells) for user in range(20)]
+    stored = [("u0", "evaluation", "0", "1", JULY), ("u0", "evaluation", "1", "1", MAY)]
+    inputs = Inputs(spark, write_tables(tmp_path, rating_rows=export, rating_cells=stored))
+    loading.create_store(spark, inputs.cells_path, f"{tmp_path}/store")
+    merged = loading.import_wide_rows(spark, inputs.path("rating_rows"), f"{tmp_path}/store")
+    merged.write.parquet(f"{tmp_path}/merged")
+    key_joins = set(re.findall(r"(\w+Join) .*(LeftSemi|LeftAnti)", "".join(written_plans)))
+    assert key_joins == {("SortMergeJoin", "LeftSemi"), ("SortMergeJoin", "LeftAnti")}
+    assert rows_of(merged.groupBy("source", "value").count()) == [("import", "2", 999), ("store", "1", 1)]
