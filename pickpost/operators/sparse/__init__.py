@@ -11,6 +11,7 @@ one multiple of the offsets. Neither the items-by-items matrix nor the users-by-
 * ``model``: the scaled ratings, and the rows as a join and an aggregate over them.
 * ``heads``: cuts the long rows of popular items to their strongest cells, and bounds the rest.
 * ``tiles``: joins blocks of profiles to their rows, and adds those up.
+* ``placement``: puts profiles that share raters into one block, where rows are too many to copy freely.
 * ``leftovers``: plain joins for the lists that items without a shared rater can get into.
 * ``lists``: the entry points, which prove a list final or look deeper.
 """
